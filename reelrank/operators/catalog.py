@@ -103,11 +103,12 @@ def attach_metadata(
     return lookup(ranked, catalog.select("movie_id", *columns), "movie_id", costly=True)
 
 
-def resolve_titles(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add to rows with a ``title`` the first ``movie_id`` of exactly that title and ``n_matches``."""
-    by_title = catalog.groupBy(title_key()).agg(
-        F.min_by("movie_id", "row_id").alias("movie_id"), F.count("*").alias("n_matches")
-    )
+def resolve_titles(
+    catalog: DataFrame, requests: DataFrame, columns: Sequence[str] = ("movie_id",)
+) -> DataFrame:
+    """Add ``n_matches`` and columns of the first movie whose ``title`` equals the request's."""
+    first = (F.min_by(name, "row_id").alias(name) for name in columns)
+    by_title = catalog.groupBy(title_key()).agg(*first, F.count("*").alias("n_matches"))
     resolved = lookup(requests.select("*", title_key()), by_title, "title_key", "left")
     return resolved.drop("title_key").fillna(0, ["n_matches"])
 

@@ -9,17 +9,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import best_first, sparse_dot
 from reelrank.functions.text import terms
-from reelrank.operators.catalog import attach_metadata, requested_movies, resolve_titles
-from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import first_free_positions, top_k, with_position_in_group
+from reelrank.operators.catalog import attach_metadata, resolve_titles
+from reelrank.operators.joins import SkewedFacts, lookup
+from reelrank.operators.ranking import first_free_positions, top_k, with_position
 from reelrank.operators.search.sparse import likely_close_pairs, similarity_matrix, sparse_top_k
-from reelrank.operators.tfidf import fit_idf, tfidf, to_vectors, unit_length
-from reelrank.runtime import materialize, spread, store_with_count
+from reelrank.operators.tfidf import fit_idf, unit_vectors, weigh
+from reelrank.runtime import materialize, materialize_all, spread, store_with_count
 
 
 @dataclass(frozen=True)
@@ -55,23 +55,21 @@ def fit_content_model(
 ) -> ContentModel:
     """Fit the vocabulary and the distinct vectors of one text column, taken as plain text."""
     bag = F.array_join(F.sort_array(terms(F.col(text), stop_words)), " ")
-    tokenized = spread(catalog, "movie_id").withColumn("bag", bag)
+    tokenized = spread(catalog, "row_id").withColumn("bag", bag)
     movies, n_movies = store_with_count(tokenized.withColumn("text_key", F.md5("bag")))
+    held = movies.where("bag != ''").selectExpr("explode(array_distinct(split(bag, ' '))) AS term")
+    idf = fit_idf(held, n_movies)
+
     texts = movies.groupBy("text_key").agg(
-        F.min("bag").alias("bag"),
         F.count("*").alias("n_movies"),
         F.min("row_id").alias("first_row_id"),
         F.min("movie_id").alias("first_movie_id"),
+        F.min("bag").alias("bag"),
     )
-    counts = (
-        texts.select("text_key", "n_movies", F.explode(F.split("bag", " ")).alias("term"))
-        .where("term != ''")
-        .groupBy("text_key", "n_movies", "term")
-        .agg(F.count("*").alias("tf"))
-    )
-    idf = fit_idf(counts, n_movies, copies=F.col("n_movies"))
-    vectors = texts.join(to_vectors(tfidf(counts, idf, "text_key"), "text_key"), "text_key", "left")
-    vectors = vectors.drop("bag").withColumn("vector", F.coalesce("vector", _empty_vector()))
+    key = texts.drop("bag").columns
+    found = texts.selectExpr(*key, "explode(split(bag, ' ')) AS term")
+    counts = found.groupBy(*key, "term").agg(F.count("*").alias("tf"))
+    vectors = unit_vectors(weigh(counts, idf, "left"), *key)
     return ContentModel(movies.drop("bag"), materialize(vectors), idf)
 
 
@@ -102,12 +100,10 @@ def similar_items(
     """
     if exclude not in ("first", "self"):
         raise ValueError(f"exclude must be 'first' or 'self', not {exclude!r}")
-    seed_movies, queries = model.movies, model.vectors
     if seeds is not None:
-        seed_movies = seed_movies.join(seeds.select("movie_id"), "movie_id", "left_semi")
-        queries = queries.join(seed_movies.select("text_key").distinct(), "text_key", "left_semi")
-    queries = queries.selectExpr("text_key AS query_id", "vector")
-    return _lists_per_seed(seed_movies, closest_movies(model, queries, k + 1, keep_zeros), k, exclude)
+        seeds = materialize(model.with_text_key(seeds.select("movie_id").distinct()))
+    lists = _lists_per_text(model, seeds, k + 1, keep_zeros)
+    return _lists_per_seed(model.movies if seeds is None else seeds, lists, k, exclude)
 
 
 def approx_similar_items(model: ContentModel, min_score: float, k: int = 10) -> DataFrame:
@@ -129,8 +125,11 @@ def recommend_by_title(model: ContentModel, requests: DataFrame, k: int = 10) ->
     The title gives way to ``seed_id`` and the neighbour's ``rank``, ``movie_id``, ``title``,
     ``genres`` and ``score``. A request without neighbours keeps one row, with rank 0.
     """
-    neighbours = similar_items(model, requested_movies(model.movies, requests), k)
-    return answer_titles(model.movies, attach_metadata(neighbours, model.movies), requests)
+    resolved = resolve_titles(model.movies, requests, ["movie_id", "text_key"])
+    resolved = materialize(resolved.drop("title", "n_matches").withColumnRenamed("movie_id", "seed_id"))
+    lists = _without_first(_lists_per_text(model, resolved, k + 1, keep_zeros=True))
+    described = attach_metadata(lists, model.movies).withColumnRenamed("query_id", "text_key")
+    return lookup(resolved, described, "text_key", "left").drop("text_key").fillna(0, ["rank"])
 
 
 def answer_titles(catalog: DataFrame, neighbours: DataFrame, requests: DataFrame) -> DataFrame:
@@ -147,7 +146,7 @@ def taste_profiles(model: ContentModel, liked: DataFrame) -> DataFrame:
         "user_id", "count", F.explode("vector").alias("term", "weight")
     )
     summed = entries.groupBy("user_id", "term").agg(F.sum(F.expr("count * weight")).alias("weight"))
-    return to_vectors(unit_length(summed, "user_id"), "user_id")
+    return unit_vectors(summed, "user_id")
 
 
 def recommend_unseen(
@@ -158,28 +157,36 @@ def recommend_unseen(
     A text competes through its first movie. Where the user has seen that one, the text is left out
     of the search and scored directly, so no history is too long for an exact result.
     """
-    members = with_position_in_group(
-        model.movies["movie_id", "row_id", "text_key"], "text_key", ["row_id"]
-    )
+    members = _members_in_order(model)
     texts = members.where("position = 0").join(model.vectors["text_key", "vector"], "text_key")
-    texts = texts.selectExpr("row_id AS item_id", "text_key", "length", "vector")
-    queries = materialize(profiles.selectExpr("user_id AS query_id", "vector"))
-    taken = lookup(seen.selectExpr("user_id AS query_id", "movie_id"), members, "movie_id")
-    begun = taken.where("position = 0").withColumnRenamed("row_id", "item_id")
-
-    fresh = sparse_top_k(queries, texts, k, excluded=begun, keep_zeros=True)
-    resumed = begun.where("length > 1").select("query_id", "text_key", "length").distinct()
-    resumed = lookup(resumed, queries.withColumnRenamed("vector", "profile"), "query_id")
-    resumed = lookup(resumed, model.vectors["text_key", "vector"], "text_key")
-    columns = ["query_id", "text_key", "length", "score"]
-    lists = fresh[columns].union(resumed.withColumn("score", sparse_dot("vector", "profile"))[columns])
-
-    free = first_free_positions(lists, taken, ["query_id", "text_key"], k)
-    candidates = lookup(free, members, ["text_key", "position"], costly=True)
+    seen = lookup(seen.selectExpr("user_id AS query_id", "movie_id"), members, "movie_id")
+    queries, texts, taken = materialize_all(
+        profiles.selectExpr("user_id AS query_id", "vector"),
+        texts.selectExpr("row_id AS item_id", "length", "vector"),
+        seen["query_id", "item_id", "position"],
+    )
+    begun = taken.where("position = 0")["query_id", "item_id"]
+    fresh = sparse_top_k(queries, texts, k, excluded=begun, keep_zeros=True).drop("rank")
+    resumed = lookup(begun.distinct(), texts.where("length > 1"), "item_id")
+    resumed = SkewedFacts(resumed, "query_id", begun).join(queries.toDF("query_id", "profile"))
+    lists = fresh.union(resumed.withColumn("score", sparse_dot("vector", "profile"))[fresh.columns])
+
+    free = first_free_positions(lists, taken, ["query_id", "item_id"], k)
+    candidates = lookup(free, members.drop("text_key"), ["item_id", "position"], costly=True)
     ranked = top_k(candidates, "query_id", best_first("score", "row_id"), k)
     return ranked.selectExpr("query_id AS user_id", "rank", "movie_id", "score")
 
 
+def _members_in_order(model: ContentModel) -> DataFrame:
+    """Each movie's ``position`` among the ``length`` of its text; ``item_id`` is the first's row."""
+    movies, _ = with_position(model.movies["movie_id", "row_id", "text_key"], ["text_key", "row_id"])
+    texts = movies.groupBy("text_key").agg(
+        F.min("row_id").alias("item_id"), F.min("position").alias("start"), F.expr("count(*) length")
+    )
+    joined = lookup(movies, texts, "text_key")
+    return materialize(joined.withColumn("position", F.expr("position - start")).drop("start"))
+
+
 def _best_members(model: ContentModel, scored_texts: DataFrame, k: int) -> DataFrame:
     """Turn scored texts into ranked movies; only the first ``k`` movies of a text can place."""
     leaders = top_k(model.movies["text_key", "movie_id", "row_id"], "text_key", ["row_id"], k)
@@ -189,16 +196,26 @@ def _best_members(model: ContentModel, scored_texts: DataFrame, k: int) -> DataF
     return ranked["query_id", "rank", "movie_id", "score"]
 
 
+def _lists_per_text(
+    model: ContentModel, wanted: DataFrame | None, k: int, keep_zeros: bool
+) -> DataFrame:
+    """The ``closest_movies`` of all texts, or of the ``text_key`` values in ``wanted``."""
+    texts = model.vectors
+    if wanted is not None:
+        texts = texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi")
+    return closest_movies(model, texts.selectExpr("text_key AS query_id", "vector"), k, keep_zeros)
+
+
+def _without_first(lists: DataFrame) -> DataFrame:
+    return lists.where("rank > 1").withColumn("rank", F.col("rank") - 1)
+
+
 def _lists_per_seed(seeds: DataFrame, lists: DataFrame, k: int, exclude: str) -> DataFrame:
     """Hand each seed the ``k + 1`` neighbours of its text, less the excluded one."""
     listed = lookup(seeds.selectExpr("movie_id AS seed_id", "text_key AS query_id"), lists, "query_id")
     if exclude == "first":
-        listed = listed.where("rank > 1").withColumn("rank", F.col("rank") - 1)
+        listed = _without_first(listed)
     else:
         others = listed.where("movie_id != seed_id").withColumnRenamed("rank", "place")
         listed = top_k(others, "seed_id", ["place"], k)
     return listed["seed_id", "rank", "movie_id", "score"]
-
-
-def _empty_vector() -> Column:
-    return F.create_map().cast("map<string, double>")

@@ -1,16 +1,19 @@
 """Top-k selection and row numbering that never sort an unbounded group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize
 
 Order = Sequence[Column | str]
 
-PAGE_SIZE = 1024
+PAGE_SIZE = 64
+
+# A monotonically increasing id is the partition number followed by this many bits of row number.
+_ROW_BITS = 33
 
 
 def top_k(rows: DataFrame, group: str | list[str], order: Order, k: int) -> DataFrame:
@@ -33,61 +36,43 @@ def dedupe_first(rows: DataFrame, key: str | list[str], order: Order = ("row_id"
     return top_k(rows, key, order, 1).drop("rank")
 
 
-def number_runs(rows: DataFrame, run: Column) -> DataFrame:
-    """Add ``position``, from 0, to rows that lie in order within runs such as file splits.
+def with_position(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with their ``position``, from 0, in a total order, and their number.
 
-    ``run`` sorts the runs. Each lies in one partition, so only one row per run is sorted.
+    The sort is distributed; only one count per partition is collected.
     """
-    rows = materialize(rows.withColumns({"_run": run, "_seq": F.monotonically_increasing_id()}))
-    runs = rows.groupBy("_run").agg(F.count("*").alias("size"), F.min("_seq").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("_run")) - F.col("size")
-    shifts = runs.select("_run", (rows_before - F.col("first")).alias("_shift"))
-    numbered = rows.join(F.broadcast(shifts), "_run")
-    return numbered.withColumn("position", F.col("_seq") + F.col("_shift")).drop(
-        "_run", "_seq", "_shift"
-    )
-
-
-def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Add each row's ``position``, from 0, in a total order, by a distributed sort."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(number_runs(ordered, F.spark_partition_id()))
-
-
-def with_position_in_group(rows: DataFrame, group: str, order: Order) -> DataFrame:
-    """Add each row's ``position``, from 0, in its group and the group's ``length``."""
-    placed = with_position(rows, [group, *order])
-    groups = placed.groupBy(group).agg(
-        F.min("position").alias("start"), F.count("*").alias("length")
-    )
-    joined = lookup(placed, groups, group)
-    return materialize(joined.withColumn("position", F.expr("position - start")).drop("start"))
+    stored = materialize(ordered.withColumn("position", F.monotonically_increasing_id()))
+    partition = F.shiftright("position", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0))
+    position = F.lit(starts).cast("array<bigint>")[partition] + F.col("position") % 2**_ROW_BITS
+    return stored.withColumn("position", position), sum(sizes.values())
 
 
 def first_free_positions(lists: DataFrame, taken: DataFrame, key: list[str], k: int) -> DataFrame:
     """For each row of ``lists``, positions below its ``length`` that ``taken`` does not hold.
 
     The result has the first ``k`` free positions of each key and may have some later ones. Taken
-    positions are gathered in pages of bounded size, and a page is opened only when the one before
-    it is nearly full, so a key costs about ``k`` rows however much it has taken.
+    positions are kept as bits in pages, and a page after the first is opened only when the one
+    before it has fewer than ``k`` free. No task ever holds all that one key has taken.
     """
-    page_size = max(PAGE_SIZE, 2 * k)
-    pages = taken.groupBy(*key, F.expr(f"position div {page_size}").alias("page")).agg(
-        F.collect_set("position").alias("taken")
-    )
-    overflow = pages.where(F.size("taken") > page_size - k).select(
-        *key, (F.col("page") + 1).alias("page")
-    )
-    opened = lists.withColumn("page", F.lit(0).cast("bigint")).unionByName(
-        lists.join(overflow, key)
+    if k > PAGE_SIZE:
+        raise ValueError(f"lists of unseen movies can hold at most {PAGE_SIZE} entries")
+    page, bit = f"position div {PAGE_SIZE}", f"shiftleft(1L, int(position % {PAGE_SIZE}))"
+    marks = f"stack(3, {page}, {bit}, 0L, {page} + 1, 0L, {bit}, 0L, 0L, -1L) AS (page, own, before)"
+    opened = (
+        taken.selectExpr(*key, marks)
+        .groupBy(*key, "page")
+        .agg(F.bit_or("own").alias("taken"), F.bit_count(F.bit_or("before")).alias("n_before"))
+        .where(F.col("n_before") > PAGE_SIZE - k)
     )
-    start = F.col("page") * page_size
-    held = F.coalesce("taken", F.array().cast("array<bigint>"))
-    end = F.least(start + k + F.size(held), start + page_size, F.col("length"))
-    free = F.slice(F.array_except(F.sequence(start, end - 1), held), 1, k)
+    slots = F.expr(f"explode(sequence(0, least({k} + bit_count(taken), {PAGE_SIZE}) - 1))")
     return (
-        opened.where(start < F.col("length"))
-        .join(pages, [*key, "page"], "left")
-        .withColumn("position", F.explode(free))
-        .drop("page", "taken", "length")
+        lists.join(opened.hint("merge"), key, "left")
+        .fillna(0, ["page", "taken"])
+        .withColumn("slot", slots)
+        .withColumn("position", F.expr(f"page * {PAGE_SIZE} + slot"))
+        .where("getbit(taken, slot) = 0 AND position < length")
+        .select(*lists.drop("length").columns, "position")
     )

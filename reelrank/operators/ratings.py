@@ -124,9 +124,9 @@ def popular_unseen(counts: DataFrame, users: DataFrame, seen: DataFrame, k: int
     Ties go to the lowest ``row_id`` if ``counts`` has that column, else to the lowest ``movie_id``.
     """
     tiebreak = "row_id" if "row_id" in counts.columns else "movie_id"
-    chart = with_position(counts, [F.desc("n_ratings"), tiebreak])
+    chart, n_movies = with_position(counts, [F.desc("n_ratings"), tiebreak])
     taken = lookup(seen["user_id", "movie_id"], chart["movie_id", "position"], "movie_id")
-    lists = users.select("user_id", F.lit(chart.count()).alias("length"))
+    lists = users.select("user_id", F.lit(n_movies).alias("length"))
     free = first_free_positions(lists, taken, ["user_id"], k)
     ranked = top_k(free, "user_id", ["position"], k)
     return lookup(ranked, chart, "position", costly=True).select(

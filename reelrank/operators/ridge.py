@@ -6,6 +6,7 @@ split over several, whose normal equations Spark then adds up.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup
-from reelrank.operators.tiles import flat, map_tiles, slices, to_lists, to_matrix
+from reelrank.operators.tiles import flat, map_tiles, slices, to_lists, to_matrix, to_packed
 from reelrank.runtime import checkpoint, parallelism, store_with_totals
 
-ROWS_PER_TILE = 250_000
+ROWS_PER_TILE = 750_000
 MIN_ROWS_PER_TILE = 10_000
 MAX_ROWS_PER_ID = 65_536
 
+_ENCODERS = {"array<double>": to_lists, "binary": to_packed}
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -76,53 +79,54 @@ class Regressions:
         )
 
     def solve(self, fixed: DataFrame, penalty: Penalty) -> DataFrame:
-        """The best ``features`` of every id, given the ``features`` of all their others."""
+        """The best ``features`` of every id, given the ``features`` of all their others.
+
+        They come as they were given: as double arrays, or packed in single precision.
+        """
+        kind = fixed.schema["features"].dataType.simpleString()
         routes = self._tiles.select("tile", F.explode("needed").alias("id"))
-        vectors = routes.join(fixed.select(F.col(self._other).alias("id"), "features"), "id")
+        vectors = fixed.select(F.col(self._other).alias("id"), "features")
         solved = map_tiles(
             self._tiles.drop("needed"),
-            vectors,
-            partial(_solve_tile, penalty=penalty),
-            "id bigint, features array<double>, is_partial boolean",
+            routes.join(vectors.hint("merge"), "id"),
+            partial(_solve_tile, penalty=penalty, encode=_ENCODERS[kind]),
+            f"id bigint, features {kind}, equations array<double>",
             self._n_tiles,
         )
         if self._splits_ids:
             solved = checkpoint(solved)
-            merged = _solve_split_ids(solved.where("is_partial"), penalty)
-            solved = solved.where("NOT is_partial").select("id", "features").union(merged)
+            merged = _solve_split_ids(solved.where("equations IS NOT NULL"), penalty, kind)
+            solved = solved.where("equations IS NULL").select("id", "features").union(merged)
         return solved.select(F.col("id").alias(self._key), "features")
 
 
-def _solve_tile(tile: pa.Table, vectors: pa.Table, penalty: Penalty) -> pa.Table:
-    """Solutions of the tile's whole ids, and ``[n, A'A, A'b]`` for its parts of split ids."""
-    vectors = vectors.sort_by("id")
-    features = to_matrix(vectors["features"])
+def _solve_tile(
+    tile: pa.Table, vectors: pa.Table, penalty: Penalty, encode: Callable[[np.ndarray], pa.Array]
+) -> pa.Table:
+    """``features`` of the tile's whole ids, and ``equations`` [n, A'A, A'b] of its split ones."""
+    features, vector_ids = to_matrix(vectors["features"]), vectors["id"].to_numpy()
     width = features.shape[1]
-    by_id = np.argsort(flat(tile["ids"]))
-    others = vectors["id"].to_numpy().searchsorted(flat(tile["others"]))[by_id]
+    by_id, by_vector_id = np.argsort(flat(tile["ids"])), np.argsort(vector_ids)
+    others = by_vector_id[vector_ids[by_vector_id].searchsorted(flat(tile["others"]))][by_id]
     targets = flat(tile["targets"])[by_id]
     ids, starts, counts = np.unique(flat(tile["ids"])[by_id], return_index=True, return_counts=True)
     is_split = np.isin(ids, flat(tile["split_ids"]))
 
-    solutions = np.empty((len(ids), width))
+    solutions = np.zeros((len(ids), width))
     for n in np.unique(counts[~is_split]):
-        matrix = penalty.matrix(n, width)
+        matrix = penalty.matrix(n, width).astype(features.dtype)
         for batch in slices(np.flatnonzero((counts == n) & ~is_split), n * width):
             rows = starts[batch, None] + np.arange(n)
-            solutions[batch] = _ridge(features[others[rows]], targets[rows, None], matrix)[..., 0]
-
-    equations = []
-    for start, n in zip(starts[is_split], counts[is_split]):
-        design = features[others[start : start + n]]
-        equations.append(np.r_[n, (design.T @ design).ravel(), targets[start : start + n] @ design])
-    whole = to_lists(solutions[~is_split])
-    return pa.table(
-        {
-            "id": np.r_[ids[~is_split], ids[is_split]],
-            "features": pa.concat_arrays([whole, pa.array(equations, whole.type)]),
-            "is_partial": np.sort(is_split),
-        }
-    )
+            designs, values = features[others[rows]], targets[rows, None].astype(features.dtype)
+            solutions[batch] = _ridge(designs, values, matrix)[..., 0]
+
+    equations = [None] * len(ids)
+    for at in np.flatnonzero(is_split):
+        rows = slice(starts[at], starts[at] + counts[at])
+        design = features[others[rows]]
+        equations[at] = np.r_[counts[at], (design.T @ design).ravel(), targets[rows] @ design]
+    equations = pa.array(equations, pa.list_(pa.float64()))
+    return pa.table({"id": ids, "features": encode(solutions), "equations": equations})
 
 
 def _ridge(designs: np.ndarray, targets: np.ndarray, penalty: np.ndarray) -> np.ndarray:
@@ -130,12 +134,12 @@ def _ridge(designs: np.ndarray, targets: np.ndarray, penalty: np.ndarray) -> np.
     _, n_rows, width = designs.shape
     if n_rows < width and np.count_nonzero(penalty) == width:
         scaled = (designs / penalty.diagonal()).mT
-        return scaled @ np.linalg.solve(designs @ scaled + np.eye(n_rows), targets)
+        return scaled @ np.linalg.solve(designs @ scaled + np.eye(n_rows, dtype=designs.dtype), targets)
     return np.linalg.solve(designs.mT @ designs + penalty, designs.mT @ targets)
 
 
-def _solve_split_ids(parts: DataFrame, penalty: Penalty) -> DataFrame:
-    sums = parts.select("id", F.posexplode("features")).groupBy("id", "pos").sum("col")
+def _solve_split_ids(parts: DataFrame, penalty: Penalty, kind: str) -> DataFrame:
+    sums = parts.select("id", F.posexplode("equations")).groupBy("id", "pos").sum("col")
     in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("total"))))
 
     def solve(equations: np.ndarray) -> np.ndarray:
@@ -143,9 +147,9 @@ def _solve_split_ids(parts: DataFrame, penalty: Penalty) -> DataFrame:
         gram = equations[1:-width].reshape(width, width)
         return np.linalg.solve(gram + penalty.matrix(equations[0], width), equations[-width:])
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(kind)
     def solve_all(equations: pa.Array) -> pa.Array:
-        return to_lists(np.apply_along_axis(solve, 1, to_matrix(equations)))
+        return _ENCODERS[kind](np.apply_along_axis(solve, 1, to_matrix(equations)))
 
     totals = sums.groupBy("id").agg(in_order["total"].alias("equations"))
     return totals.select("id", solve_all("equations").alias("features"))

@@ -50,9 +50,7 @@ def sparse_top_k(
     (queries, n_queries), (items, size) = together(
         queries.sparkSession,
         lambda: store_with_count(queries, checkpoint),
-        lambda: store_with_totals(
-            items, checkpoint, rows=F.count("*"), entries=F.sum(F.size("vector") + 1)
-        ),
+        lambda: store_with_totals(items, checkpoint, entries=F.sum(F.size("vector") + 1)),
     )
     scan = Scan(partial(_score_tile, keep_zeros=keep_zeros), k, excluded)
     if (size["entries"] or 0) <= ONE_BLOCK_ENTRIES:
@@ -62,7 +60,7 @@ def sparse_top_k(
     matches = scan.blocks(probes, queries, placements.join(items.hint("merge"), "item_id"))
     matches = matches.drop("rank")
     if keep_zeros:
-        matches = matches.unionByName(_fillers(queries, items, size["rows"], k, excluded))
+        matches = matches.unionByName(_fillers(queries, items, k, excluded))
     pair = [name for name in matches.columns if name != "score"]
     return scan.merge(matches.groupBy(*pair).agg(F.max("score").alias("score")))
 
@@ -151,7 +149,7 @@ def _route_by_term(
 
     demand = asked.groupBy("term").agg(F.min("min_tail").alias("min_tail"))
     useful = lookup(offered, demand, "term").where("tail >= min_tail")
-    index = with_position(useful["term", "tail", "item_id"], ["term", F.desc("tail"), "item_id"])
+    index, _ = with_position(useful["term", "tail", "item_id"], ["term", F.desc("tail"), "item_id"])
     index = index.withColumn("block", F.expr(f"position div {POSTINGS_PER_BLOCK}"))
     directory = index.groupBy("term", "block").agg(F.max("tail").alias("tail"))
     probes = lookup(asked, directory, "term").where("tail >= min_tail")
@@ -185,11 +183,9 @@ def _scores_to_beat(
     return best.where(F.col("rank") == k).select("query_id", "floor")
 
 
-def _fillers(
-    queries: DataFrame, items: DataFrame, n_items: int, k: int, excluded: DataFrame | None
-) -> DataFrame:
+def _fillers(queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
     """Each query's first ``k`` allowed items at score 0, for lists that shared terms leave short."""
-    in_order = with_position(items.drop("vector"), ["item_id"])
+    in_order, n_items = with_position(items.drop("vector"), ["item_id"])
     lists = queries.drop("vector")
     if excluded is None:
         slots = lists.withColumn("position", F.explode(F.expr(f"sequence(0L, {k - 1})")))

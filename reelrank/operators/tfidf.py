@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import terms
@@ -17,30 +17,33 @@ def term_counts(documents: DataFrame, key: str, text: str, stop_words: Sequence[
     return found.groupBy(key, "term").agg(F.count("*").alias("tf"))
 
 
-def fit_idf(counts: DataFrame, n_documents: int, copies: Column | None = None) -> DataFrame:
+def fit_idf(counts: DataFrame, n_documents: int) -> DataFrame:
     """``(term, df, idf)`` with ``idf = ln((1 + N) / (1 + df)) + 1``.
 
     The added 1 keeps a weight for terms that every document holds, which MLlib's IDF does not.
-    ``n_documents`` includes those without terms; ``copies`` tells how many a row stands for.
+    ``n_documents`` includes the documents without terms.
     """
-    holders = F.count("*") if copies is None else F.sum(copies)
-    vocabulary = counts.groupBy("term").agg(holders.alias("df"))
-    return vocabulary.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
+    vocabulary = counts.groupBy("term").agg(F.count("*").alias("df"))
+    return vocabulary.withColumn("idf", F.expr(f"ln({1 + n_documents} / (1 + df)) + 1"))
 
 
-def tfidf(counts: DataFrame, idf: DataFrame, key: str) -> DataFrame:
-    """Add the unit-length ``weight`` to term counts; terms outside the vocabulary drop out."""
-    weighted = lookup(counts, idf.select("term", "idf"), "term")
-    return unit_length(weighted.withColumn("weight", F.expr("tf * idf")).drop("idf"), key)
+def weigh(counts: DataFrame, idf: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the unscaled ``weight`` to term counts; unknown terms drop out unless ``how`` is left."""
+    weighted = lookup(counts, idf["term", "idf"], "term", how)
+    return weighted.selectExpr(*counts.columns, "tf * idf AS weight")
 
 
-def unit_length(weights: DataFrame, key: str) -> DataFrame:
-    """Scale ``weight`` so that the squares of each key sum to 1."""
+def tfidf(counts: DataFrame, idf: DataFrame, key: str) -> DataFrame:
+    """Add a ``weight`` to term counts, scaled so that the squares of each key sum to 1."""
     length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy(key)))
-    return weights.withColumn("weight", F.col("weight") / length)
+    return weigh(counts, idf).withColumn("weight", F.col("weight") / length)
 
 
-def to_vectors(weights: DataFrame, key: str) -> DataFrame:
-    """One ``vector``, a map from term to weight, per key."""
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    return weights.groupBy(key).agg(F.map_from_entries(entries).alias("vector"))
+def unit_vectors(weights: DataFrame, *key: str) -> DataFrame:
+    """Per key one ``vector`` of length 1, a map from term to weight; null weights are left out."""
+    gathered = weights.groupBy(*key).agg(
+        F.expr("collect_list(if(weight IS NULL, NULL, struct(term, weight))) AS entries"),
+        F.expr("sqrt(sum(weight * weight)) AS length"),
+    )
+    scaled = "transform_values(map_from_entries(sort_array(entries)), (term, x) -> x / length)"
+    return gathered.selectExpr(*key, f"{scaled} AS vector")

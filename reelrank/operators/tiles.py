@@ -41,15 +41,27 @@ def flat(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
-def to_matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A non-empty column of equally long lists, one matrix row each."""
-    return flat(lists).reshape(len(lists), -1)
+def to_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A non-empty column of equally long lists or packed vectors, one matrix row each."""
+    if pa.types.is_list(vectors.type):
+        return flat(vectors).reshape(len(vectors), -1)
+    size = len(vectors[0].as_buffer())
+    packed = pa.chunked_array([vectors] if isinstance(vectors, pa.Array) else vectors)
+    packed = pa.concat_arrays(packed.cast(pa.binary(size)).chunks)
+    return np.ndarray((len(packed), size // 4), np.float32, packed.buffers()[1])
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a list column."""
+    """The rows of a matrix as a column of double arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
+
+
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as float32 bytes, which Spark moves much faster than arrays."""
+    data = pa.py_buffer(matrix.astype(np.float32).tobytes())
+    rows = pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, data])
+    return rows.cast(pa.binary())
 
 
 def slices(rows: np.ndarray, cells_per_row: int) -> list[np.ndarray]:

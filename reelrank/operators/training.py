@@ -8,6 +8,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from reelrank.operators.ratings import distinct_items, rating_counts
 from reelrank.operators.ridge import Penalty, Regressions
 from reelrank.operators.sampling import SEED
 from reelrank.operators.search.dense import UNBOUNDED
-from reelrank.operators.tiles import gram_matrix
+from reelrank.operators.tiles import gram_matrix, to_lists, to_matrix, to_packed
 from reelrank.runtime import checkpoint, materialize, spread, together
 
 N_FACTORS = 100
@@ -59,7 +60,7 @@ class Trainer:
         for _ in range(sweeps):
             users = checkpoint(self.by_user.solve(movies, Penalty(per_row=penalty)))
             movies = checkpoint(self.by_movie.solve(users, Penalty(per_row=penalty)))
-        return self.with_features(users, movies, n_factors)
+        return self.with_features(_unpacked(users), _unpacked(movies), n_factors)
 
     def with_features(self, users: DataFrame, movies: DataFrame, n_factors: int) -> FactorModel:
         """The model made of solved features and the baseline's biases."""
@@ -104,7 +105,7 @@ def fit_implicit_model(
     for _ in range(sweeps):
         users = solve(by_user, movies)
         movies = solve(by_movie, users)
-    tables = (table.withColumn("bias", F.lit(0.0)) for table in (users, movies))
+    tables = (_unpacked(table).withColumn("bias", F.lit(0.0)) for table in (users, movies))
     return FactorModel(0.0, *tables, n_factors, UNBOUNDED)
 
 
@@ -190,8 +191,20 @@ def _solve_with_bias(
 
 
 def _random_features(movies: DataFrame, n_factors: int, seed: int) -> DataFrame:
-    """Uniform features of about unit length, hashed from the id so that retries repeat them."""
+    """Packed features of about unit length, hashed from the id so that retries repeat them."""
+    multipliers = np.random.default_rng(seed).integers(2**63, size=n_factors) | 1
     scale = math.sqrt(3 / n_factors) / 2**63
-    factor_numbers = F.sequence(F.lit(1), F.lit(n_factors))
-    features = F.transform(factor_numbers, lambda no: F.xxhash64("movie_id", no, F.lit(seed)) * scale)
-    return movies.select("movie_id", features.alias("features"))
+
+    @F.arrow_udf("binary")
+    def scatter(hashes: pa.Array) -> pa.Array:
+        return to_packed(np.outer(hashes.to_numpy(), multipliers) * scale)
+
+    return movies.select("movie_id", scatter(F.xxhash64("movie_id")).alias("features"))
+
+
+def _unpacked(table: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def unpack(features: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(features))
+
+    return table.withColumn("features", unpack("features"))

@@ -78,7 +78,7 @@ def new_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = merging.updated_catalog(model.movies.drop("text_key"), inputs.table("movie_updates"))
     new = updated.where("origin = 'inserted'").withColumnRenamed("movie_id", "query_id")
     counts = tfidf.term_counts(new, "query_id", "genres", inputs.stop_words())
-    vectors = tfidf.to_vectors(tfidf.tfidf(counts, model.idf, "query_id"), "query_id")
+    vectors = tfidf.unit_vectors(tfidf.weigh(counts, model.idf), "query_id")
     neighbours = content.closest_movies(model, vectors, k=10, keep_zeros=False)
     return neighbours.withColumnRenamed("query_id", "new_id")
 

@@ -92,6 +92,6 @@ def _updated_lists(inputs: Inputs) -> DataFrame:
     """Neighbours in the updated catalog; on ties, inserted movies come last, by their id."""
     movies = catalog.clean_catalog(inputs.table("movies"))
     updated = merging.updated_catalog(movies, inputs.table("movie_updates"))
-    ordered = with_position(updated.drop("title"), [F.col("row_id").asc_nulls_last(), "movie_id"])
+    ordered, _ = with_position(updated.drop("title"), [F.col("row_id").asc_nulls_last(), "movie_id"])
     renumbered = ordered.selectExpr("movie_id", "position AS row_id", "genres")
     return content.similar_items(content.fit_content_model(renumbered, inputs.stop_words()))

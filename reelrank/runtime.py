@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several frames at the same time."""
+    return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint; cheaper than Parquet for long arrays."""
     shared_folder(frame.sparkSession)

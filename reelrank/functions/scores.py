@@ -1,10 +1,13 @@
 """Dot products, and the precision at which scores are compared."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCORE_DECIMALS = 9
 MAX_SPELLED_OUT = 16
+UNBOUNDED = (-math.inf, math.inf)
 
 
 def rounded(score: Column | str) -> Column:

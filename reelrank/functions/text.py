@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A term is a run of two or more Unicode letters, numbers or underscores.
-TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# A token is a run of two or more Unicode letters, numbers or underscores.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 GENRE_ENTRY = "id bigint, name string"
 
 
+def tokens(text: Column) -> Column:
+    """The lower-case tokens of a text, repeats included; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
 def terms(text: Column, stop_words: Sequence[str]) -> Column:
-    """The lower-case terms of a text, repeats included and stop words left out."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)
-    return F.filter(found, lambda term: ~term.isin(list(stop_words)))
+    """The tokens of a text that are not stop words."""
+    return F.filter(tokens(text), lambda token: ~token.isin(list(stop_words)))
 
 
 def genre_entries(genres: Column) -> Column:

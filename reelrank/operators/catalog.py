@@ -12,6 +12,7 @@ from reelrank.functions.text import genre_entries
 from reelrank.functions.values import is_digits, parse_id, title_key
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import dedupe_first
+from reelrank.runtime import checkpoint
 
 METADATA = ("title", "genres")
 
@@ -121,13 +122,21 @@ def requested_movies(catalog: DataFrame, requests: DataFrame) -> DataFrame:
 
 def movie_genres(catalog: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per movie and distinct genre, with the name and place of its first entry."""
-    parsed = catalog.withColumn("entries", genre_entries(F.col("genres")))
-    entries = parsed.select("*", F.posexplode_outer("entries").alias("at", "entry"))
-    return entries.where("array_position(entries.id, entry.id) = at + 1").selectExpr(
-        "movie_id", "entry.id AS genre_id", "entry.name AS genre_name", "at + 1 AS list_no", *carry
+    entries = _parsed_texts(catalog).select("*", F.posexplode("entries").alias("at", "entry"))
+    firsts = entries.where("array_position(entries.id, entry.id) = at + 1").selectExpr(
+        "genres", "entry.id AS genre_id", "entry.name AS genre_name", "at + 1 AS list_no"
     )
+    listed = lookup(catalog, firsts, "genres")
+    return listed.select("movie_id", "genre_id", "genre_name", "list_no", *carry)
 
 
 def unparsed_genres(catalog: DataFrame) -> DataFrame:
     """The movies whose genres text is present but no complete list."""
-    return catalog.where((F.col("genres") != "") & genre_entries(F.col("genres")).isNull())
+    broken = _parsed_texts(catalog).where("entries IS NULL").select("genres")
+    return lookup(catalog, broken, "genres", "left_semi")
+
+
+def _parsed_texts(catalog: DataFrame) -> DataFrame:
+    """Many movies have the same text, so each distinct one is parsed once."""
+    texts = catalog.select("genres").where("genres != ''").distinct()
+    return checkpoint(texts.withColumn("entries", genre_entries(F.col("genres"))))

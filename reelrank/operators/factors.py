@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import best_first, clip, dot, zeros
@@ -11,6 +11,7 @@ from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.ratings import distinct_items, ratings_of
 from reelrank.operators.search.dense import dense_top_k
+from reelrank.runtime import spread
 
 # Estimates are clipped to this range, although ratings themselves start at half a star.
 ESTIMATE_SCALE = (1.0, 5.0)
@@ -117,15 +118,14 @@ def closest_by_cosine(
 
     Rows whose features are all zero have no direction and take no part.
     """
-    measured = factors.withColumn("length", F.sqrt(dot("features", "features"))).where("length > 0")
-    items = measured.select(F.col(key).alias("item_id"), _unit("features", "length").alias("vector"))
+    lengths = F.array_repeat(F.sqrt(dot("features", "features")), F.size("features"))
+    directed = spread(factors, key).where("array_min(features) < 0 OR array_max(features) > 0")
+    items = directed.select(
+        F.col(key).alias("item_id"), F.zip_with("features", lengths, F.try_divide).alias("vector")
+    )
     queries = items.withColumnRenamed("item_id", "query_id")
     if seeds is not None:
         queries = queries.join(seeds.select(F.col(key).alias("query_id")), "query_id", "left_semi")
     itself = queries.selectExpr("query_id", "query_id AS item_id")
     found = dense_top_k(queries, items, k, excluded=itself, probes=probes, block_size=block_size)
     return found.selectExpr("query_id AS seed_id", "rank", "item_id AS neighbour_id", "score")
-
-
-def _unit(vector: str, length: str) -> Column:
-    return F.transform(vector, lambda value: value / F.col(length))

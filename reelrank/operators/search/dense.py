@@ -17,12 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.functions.scores import UNBOUNDED
+from reelrank.operators.joins import lookup
+from reelrank.operators.ranking import top_k
 from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
 from reelrank.operators.tiles import expand_ranges, slices, to_matrix
-from reelrank.runtime import checkpoint, materialize, store_with_count, together
-
-BLOCK_SIZE = 32_768
-UNBOUNDED = (-math.inf, math.inf)
+from reelrank.runtime import (
+    checkpoint,
+    materialize,
+    spread,
+    store_with_count,
+    store_with_totals,
+    together,
+)
+
+# The vectors of one block hold about this many numbers.
+BLOCK_NUMBERS = 2**22
+
+# Of items with equal vectors only the first k and this many more are indexed. The others are
+# searched just for queries that exclude more than the spare ones. Few items need no such care.
+SPARE_COPIES = 128
+MAX_UNCHECKED_COPIES = 32_768
 
 # These two bound the cell directory, the only thing that is collected and broadcast.
 MAX_DIRECTIONS = 16_384
@@ -31,6 +46,10 @@ MAX_LENGTH_CLASS = 16
 # Covers the error of arccos near 1, so that rounding cannot make a bound too low.
 _ANGLE_SLACK = 1e-6
 
+_QUERIES_PER_PASS = 2_048
+_FIRST_STRIPE = 512
+_WIDEST_STRIPE = 8_192
+
 
 class _Cells(NamedTuple):
     """One array entry per cell, except for ``axes``, which ``direction`` points into."""
@@ -56,30 +75,65 @@ def dense_top_k(
     """Each query's ``k`` best items by ``offset + dot product``, clipped to ``bounds``.
 
     ``offset`` is an optional column of ``queries``. The result is exact unless ``probes`` is given:
-    a query then visits only that many cells, or more if they do not fill its list.
+    a query then visits that many cells per tenfold of their number, which keeps recall steady as
+    the items grow, and more only if those do not fill its list.
     """
-    spark = queries.sparkSession
-    block_size = block_size or BLOCK_SIZE
-    if "offset" not in queries.columns:
-        queries = queries.withColumn("offset", F.lit(0.0))
-    (queries, n_queries), (items, n_items) = together(
-        spark, *(partial(store_with_count, side, checkpoint) for side in (queries, items))
+    (queries, n_queries), (items, size) = together(
+        queries.sparkSession,
+        lambda: store_with_count(queries, checkpoint),
+        lambda: store_with_totals(items, checkpoint, n=F.count("*"), width=F.max(F.size("vector"))),
     )
-    scan = Scan(partial(_score_tile, bounds=bounds), k, excluded)
-    if n_items <= block_size:
-        return scan.one_block(queries, n_queries, items)
+    n_items, block_size = size["n"], block_size or BLOCK_NUMBERS // (size["width"] or 1)
+    scan = Scan(_score_tile, k, excluded, bounds)
+
+    def search(queries: DataFrame, n_queries: int, items: DataFrame, n_items: int) -> DataFrame:
+        if n_items <= block_size:
+            return scan.one_block(queries, n_queries, items)
+        return _search_cells(scan, queries, *_place_in_cells(items, n_items, block_size), probes)
+
+    if n_items <= min(block_size, MAX_UNCHECKED_COPIES):
+        return search(queries, n_queries, items, n_items)
+    keyed = items.withColumn("_copy_key", F.struct(F.xxhash64("vector"), F.hash("vector")))
+    leaders, n_leaders = store_with_count(
+        top_k(keyed, "_copy_key", ["item_id"], k + SPARE_COPIES), checkpoint
+    )
+    found = search(queries, n_queries, leaders[items.columns], n_leaders)
+    if n_leaders == n_items or excluded is None:
+        return found
+    starved, n_starved = store_with_count(_short_of_copies(queries, leaders, excluded, k))
+    if not n_starved:
+        return found
+    later_copies = items.join(leaders.select("item_id"), "item_id", "left_anti")
+    rest = search(starved, n_starved, later_copies, n_items - n_leaders)
+    return scan.merge(found.unionByName(rest))
+
+
+def _short_of_copies(
+    queries: DataFrame, leaders: DataFrame, excluded: DataFrame, k: int
+) -> DataFrame:
+    """The queries that exclude so many first copies of a vector that later copies could place."""
+    cut_off = leaders.where(F.col("rank") == k + SPARE_COPIES).select("_copy_key")
+    copies = materialize(leaders["item_id", "_copy_key"].join(cut_off, "_copy_key"))
+    lost = lookup(excluded["query_id", "item_id"], copies, "item_id").distinct()
+    starved = lost.groupBy("query_id", "_copy_key").count().where(F.col("count") > SPARE_COPIES)
+    return queries.join(starved, "query_id", "left_semi")
 
-    placed, cells = _place_in_cells(items, n_items, block_size)
-    cells = spark.sparkContext.broadcast(tuple(cells))
+
+def _search_cells(
+    scan: Scan, queries: DataFrame, placed: DataFrame, directory: _Cells, probes: int | None
+) -> DataFrame:
+    cells = queries.sparkSession.sparkContext.broadcast(tuple(directory))
     unvisited = queries.withColumn("floor", F.lit(-math.inf))
-    first_probes = materialize(_route(unvisited, cells, partial(_most_promising, n=probes or 1)))
+    n_first = math.ceil(probes * max(1, math.log10(len(directory.axes)))) if probes else 1
+    first_probes = materialize(_route(unvisited, cells, partial(_most_promising, n=n_first)))
     first = materialize(scan.merge(scan.blocks(first_probes, queries, placed)))
 
-    to_beat = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+    to_beat = first.where(F.col("rank") == scan.k).select("query_id", F.col("score").alias("floor"))
     unsettled = queries.join(to_beat, "query_id", "left")
     if probes:
         unsettled = unsettled.where(F.col("floor").isNull())
-    needed = _route(unsettled.fillna(-math.inf, ["floor"]), cells, partial(_in_reach, bounds=bounds))
+    in_reach = partial(_in_reach, bounds=scan.bounds)
+    needed = _route(unsettled.fillna(-math.inf, ["floor"]), cells, in_reach)
     later_probes, n_later = store_with_count(
         needed.join(first_probes, ["query_id", "block"], "left_anti")
     )
@@ -108,7 +162,7 @@ def _place_in_cells(items: DataFrame, n_items: int, block_size: int) -> tuple[Da
             )
 
     added = StructType.fromDDL("_direction bigint, _length double, _angle double")
-    located = checkpoint(items.mapInArrow(locate, StructType([*items.schema, *added])))
+    located = checkpoint(spread(items, "item_id").mapInArrow(locate, StructType([*items.schema, *added])))
     half_octave = F.greatest(F.round(2 * F.log2("_length")), F.lit(-MAX_LENGTH_CLASS))
     located = located.withColumn("_class", F.least(half_octave, F.lit(MAX_LENGTH_CLASS)))
     directory = (
@@ -176,33 +230,29 @@ def _directions_and_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
 
 
-def _score_tile(tile: Tile, bounds: tuple[float, float]) -> Iterator[Matches]:
-    """Score the longest items first, and widen only for queries that shorter ones could serve."""
-    queries, offsets = to_matrix(tile.queries["vector"]), tile.queries["offset"].to_numpy()
-    items = to_matrix(tile.items["vector"])
+def _score_tile(tile: Tile) -> Iterator[Matches]:
+    """Go through the items from long to short, and stop for a query once the rest is too short."""
+    queries, items = to_matrix(tile.queries["vector"]), to_matrix(tile.items["vector"])
     query_lengths, item_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
-    by_length = np.argsort(-item_lengths)
-    items, item_lengths, place = items[by_length], item_lengths[by_length], np.argsort(by_length)
-
-    def best_among_longest(chosen: np.ndarray, width: int) -> Iterator[Matches]:
-        for rows in slices(chosen, width):
-            scores = queries[rows] @ items[:width].T
-            scores += offsets[rows, None]
-            if bounds != UNBOUNDED:
-                scores.clip(*bounds, out=scores)
+    by_length = np.argsort(-item_lengths.round(12), kind="stable")
+    place = np.argsort(by_length)
+
+    def contenders(pending: np.ndarray, start: int, end: int) -> Iterator[Matches]:
+        stripe = np.ascontiguousarray(items[by_length[start:end]].T)
+        for rows in slices(pending, end - start):
+            dots = queries[rows] @ stripe
             at, excluded = tile.exclusions(rows)
-            inside = place[excluded] < width
-            scores[at[inside], place[excluded[inside]]] = -np.inf
-            yield tile.best(rows, by_length[:width], scores)
-
-    width = min(len(items), max(256, 4 * tile.k))
-    pending, to_beat = np.arange(len(queries)), tile.floors.copy()
-    for found in best_among_longest(pending, width):
-        last = found.ranks == tile.k
-        to_beat[found.queries[last]] = found.scores[last]
-    while width < len(items):
-        best_left = (offsets + query_lengths * item_lengths[width]).clip(*bounds)
-        settled = (best_left < to_beat - SCORE_SLACK)[pending]
-        yield from best_among_longest(pending[settled], width)
-        pending, width = pending[~settled], 2 * width
-    yield from best_among_longest(pending, len(items))
+            inside = (start <= place[excluded]) & (place[excluded] < end)
+            dots[at[inside], place[excluded[inside]] - start] = -np.inf
+            yield tile.contenders(rows, by_length[start:end], dots)
+
+    for pending in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_PER_PASS + 1):
+        best, start = Matches(), 0
+        while len(pending) and start < len(items):
+            reach = tile.offsets + query_lengths * item_lengths[by_length[start]]
+            is_open = reach.clip(*tile.bounds) > tile.floors - SCORE_SLACK
+            yield best.pick(~is_open[best.queries])
+            pending, best = pending[is_open[pending]], best.pick(is_open[best.queries])
+            end = start + min(max(_FIRST_STRIPE, 2 * start), _WIDEST_STRIPE)
+            best, start = tile.keep_best(Matches.of([best, *contenders(pending, start, end)])), end
+        yield best

@@ -1,8 +1,9 @@
 """Scores queries against blocks of items; the part that dense and sparse search share."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.functions.scores import SCORE_DECIMALS, best_first
+from reelrank.functions.scores import SCORE_DECIMALS, UNBOUNDED, best_first
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
-from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles
+from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles, places_in_runs
 from reelrank.runtime import parallelism, store_with_totals
 
-QUERIES_PER_TILE = 32_768
+QUERIES_PER_TILE = 65_536
 MIN_QUERIES_PER_TILE = 256
 SCORE_SLACK = 2 * 10.0**-SCORE_DECIMALS
 
@@ -30,20 +31,32 @@ _WORKING_COLUMNS = ("vector", "offset", "floor", "excluded", "block", "shares",
 class Matches(NamedTuple):
     """Scored pairs within a tile, by row number."""
 
-    queries: np.ndarray
-    items: np.ndarray
-    scores: np.ndarray
-    ranks: np.ndarray
+    queries: np.ndarray = np.empty(0, np.int64)
+    items: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
+
+    @staticmethod
+    def of(parts: Iterable["Matches"]) -> "Matches":
+        """Several sets of matches as one."""
+        return Matches(*map(np.concatenate, zip(Matches(), *parts)))
+
+    def pick(self, chosen: np.ndarray) -> "Matches":
+        """The matches at some indexes or under a mask."""
+        return Matches(*(values[chosen] for values in self))
 
 
 class Tile:
-    """The queries and items of one task, with items in ``item_id`` order."""
+    """The queries and items of one task, with items in ``item_id`` order.
 
-    def __init__(self, queries: pa.Table, items: pa.Table, k: int):
-        self.queries = queries
-        self.items = items.sort_by("item_id")
-        self.k = k
-        self.floors = queries["floor"].to_numpy()
+    ``floors`` holds the score that each query's next match has to reach.
+    """
+
+    def __init__(self, queries: pa.Table, items: pa.Table, k: int, bounds: tuple[float, float]):
+        self.queries, self.items = queries, items.sort_by("item_id")
+        self.k, self.bounds = k, bounds
+        self.offsets = queries["offset"].to_numpy()
+        self.floors = queries["floor"].to_numpy().copy()
+        self._kth_item = np.full(len(queries), len(items))
         self._n_excluded = pc.list_value_length(queries["excluded"]).fill_null(0).to_numpy()
         self._first_excluded = self._n_excluded.cumsum() - self._n_excluded
         self._excluded = self.items["item_id"].to_numpy().searchsorted(flat(queries["excluded"]))
@@ -54,24 +67,35 @@ class Tile:
         items = self._excluded[expand_ranges(self._first_excluded[rows], counts)]
         return np.repeat(np.arange(len(rows)), counts), items
 
-    def best(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> Matches:
-        """The ``k`` best finite scores of each matrix row that reach the query's floor."""
-        kth = min(self.k, len(columns))
-        cut = np.maximum(np.partition(scores, -kth, axis=1)[:, -kth], self.floors[rows])
-        at = np.flatnonzero(scores > (cut - SCORE_SLACK)[:, None])
+    def contenders(self, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray) -> Matches:
+        """The cells of a matrix of dot products that can enter a top ``k``; never minus infinity."""
+        cut = self.floors[rows]
+        if len(columns) > self.k and (self._kth_item[rows] == len(self.items)).any():
+            kth = np.partition(dots, -self.k, axis=1)[:, -self.k] + self.offsets[rows]
+            cut = np.maximum(cut, np.minimum(kth, self.bounds[1]))
+        cut = np.where(cut - SCORE_SLACK > self.bounds[0], cut - SCORE_SLACK, -np.inf)
+        at = np.flatnonzero(dots > (cut - self.offsets[rows])[:, None])
         queries, items = rows[at // len(columns)], columns[at % len(columns)]
-        found = scores.ravel()[at]
-        keep, ranks = best_per_owner(queries, found, items, self.k)
-        return Matches(queries[keep], items[keep], found[keep], ranks)
+        scores = (dots.ravel()[at] + self.offsets[queries]).clip(*self.bounds)
+        is_higher = scores.round(SCORE_DECIMALS) > self.floors[queries].round(SCORE_DECIMALS)
+        return Matches(queries, items, scores).pick(is_higher | (items < self._kth_item[queries]))
+
+    def keep_best(self, found: Matches) -> Matches:
+        """Each query's ``k`` best in rank order; a query that has ``k`` raises its floor."""
+        keep, ranks = best_per_owner(found.queries, found.scores, found.items, self.k)
+        kth = found.pick(keep[ranks == self.k])
+        self.floors[kth.queries], self._kth_item[kth.queries] = kth.scores, kth.items
+        return found.pick(keep)
 
 
 @dataclass(frozen=True)
 class Scan:
     """One search: how a tile is scored, how many matches to keep and which pairs to leave out."""
 
-    score_tile: Callable[[Tile], Iterator[Matches]]
+    score_tile: Callable[[Tile], Iterable[Matches]]
     k: int
     excluded: DataFrame | None
+    bounds: tuple[float, float] = UNBOUNDED
 
     def one_block(self, queries: DataFrame, n_queries: int, items: DataFrame) -> DataFrame:
         """Final ranks among items that the caller has counted and found to fit one block."""
@@ -123,6 +147,8 @@ class Scan:
         return probes.join(lists.hint("merge"), ["query_id", "block"], "left")
 
     def _score(self, probes: DataFrame, placed: DataFrame, tasks: int) -> DataFrame:
+        if "offset" not in probes.columns:
+            probes = probes.withColumn("offset", F.lit(0.0))
         stride = F.lit(_TILE_STRIDE).cast("bigint")
         block, shares = F.col("block").cast("bigint"), F.col("shares")
         probes = probes.withColumn("tile", block + F.pmod(F.xxhash64("query_id"), shares) * stride)
@@ -130,24 +156,26 @@ class Scan:
         placed = placed.withColumn("tile", F.explode(copies))
         kept = [f for f in (*probes.schema, *placed.schema) if f.name not in _WORKING_COLUMNS]
         schema = StructType(kept).add("score", "double").add("rank", "integer").toNullable()
-        score_tile, k = self.score_tile, self.k
-        return map_tiles(probes, placed, lambda q, i: _match(q, i, score_tile, k), schema, tasks)
+        match = partial(_match, score_tile=self.score_tile, k=self.k, bounds=self.bounds)
+        return map_tiles(probes, placed, match, schema, tasks)
 
 
 def _match(
-    queries: pa.Table, items: pa.Table, score_tile: Callable[[Tile], Iterator[Matches]], k: int
+    queries: pa.Table,
+    items: pa.Table,
+    score_tile: Callable[[Tile], Iterable[Matches]],
+    k: int,
+    bounds: tuple[float, float],
 ) -> pa.Table:
-    nothing = np.empty(0, np.int32)
-    parts = [Matches(nothing, nothing, np.empty(0), nothing)]
+    found = Matches()
     if len(queries) and len(items):
-        tile = Tile(queries, items, k)
-        items = tile.items
-        parts.extend(score_tile(tile))
-    found = Matches(*map(np.concatenate, zip(*parts)))
+        tile = Tile(queries, items, k, bounds)
+        items, found = tile.items, Matches.of(score_tile(tile))
+    found = found.pick(np.argsort(found.queries, kind="stable"))
     columns = {
         name: table[name].take(rows)
         for table, rows in ((queries, found.queries), (items, found.items))
         for name in table.column_names
         if name not in _WORKING_COLUMNS
     }
-    return pa.table({**columns, "score": found.scores, "rank": found.ranks})
+    return pa.table({**columns, "score": found.scores, "rank": places_in_runs(found.queries)})

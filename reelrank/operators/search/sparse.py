@@ -9,15 +9,15 @@ visits their long posting lists only as far as its score to beat demands.
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import sparse_dot
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
 from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
 from reelrank.operators.tiles import expand_ranges, map_tiles, slices
@@ -38,6 +38,14 @@ _DENSE_SHARE = 0.005
 _MAX_DENSE_TERMS = 128
 
 
+class _Entries(NamedTuple):
+    """The entries of a column of vectors, in row order, with terms as numbers."""
+
+    row: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+
 def sparse_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -92,15 +100,32 @@ def likely_close_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
     product = F.col("query_weight") * F.col("weight")
     candidates = (
         lookup(seeking, offered.withColumnRenamed("id", "item_id"), ["term", "level"])
-        .where(product >= min_product)
+        .where((F.col("query_id") < F.col("item_id")) & (product >= min_product))
         .groupBy("query_id", "item_id")
         .agg(F.sum(product).alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
     )
-    pairs = lookup(materialize(candidates), vectors.toDF("query_id", "query_vector"), "query_id")
-    pairs = lookup(pairs, vectors.toDF("item_id", "vector"), "item_id")
-    score = sparse_dot("query_vector", "vector").alias("score")
-    return pairs.select("query_id", "item_id", score).where(F.col("score") >= min_score)
+    candidates = materialize(candidates.drop("evidence"))
+    pairs = lookup(candidates, vectors.toDF("query_id", "query_vector"), "query_id")
+    pairs = SkewedFacts(pairs, "item_id", candidates).join(vectors.toDF("item_id", "vector"))
+    scored = pairs.select("query_id", "item_id", paired_dots("query_vector", "vector").alias("score"))
+    close = checkpoint(scored).where(F.col("score") >= min_score)
+    itself = vectors.where("size(vector) > 0").selectExpr("id", "id", "1D")
+    return close.union(close["item_id", "query_id", "score"]).union(itself)
+
+
+def paired_dots(left: str, right: str) -> Column:
+    """The dot product of two vector columns, in time linear in their lengths; 0 for null."""
+
+    @F.arrow_udf("double")
+    def multiply(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        a, b, n_terms = _coded_entries(lefts, rights)
+        cells = (a.row * n_terms + a.term, b.row * n_terms + b.term)
+        _, in_a, in_b = np.intersect1d(*cells, assume_unique=True, return_indices=True)
+        sums = np.bincount(a.row[in_a], a.weight[in_a] * b.weight[in_b], len(lefts))
+        return pa.array(sums, pa.float64())
+
+    return multiply(left, right)
 
 
 def similarity_matrix(vectors: DataFrame) -> DataFrame:
@@ -201,9 +226,9 @@ def _score_tile(tile: Tile, keep_zeros: bool) -> Iterator[Matches]:
     columns = np.arange(len(tile.items))
     if not keep_zeros:
         tile.floors = np.maximum(tile.floors, SCORE_SLACK)
-    for rows, scores in _products(tile.queries["vector"], tile.items["vector"]):
-        scores[tile.exclusions(rows)] = -np.inf
-        yield tile.best(rows, columns, scores)
+    for rows, dots in _products(tile.queries["vector"], tile.items["vector"]):
+        dots[tile.exclusions(rows)] = -np.inf
+        yield tile.keep_best(tile.contenders(rows, columns, dots))
 
 
 def _non_zero_scores(left: pa.Table, right: pa.Table, carried: list[str]) -> pa.Table:
@@ -226,40 +251,42 @@ def _products(
     queries: pa.ChunkedArray, items: pa.ChunkedArray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Slices of the queries-by-items matrix of dot products, each with its row numbers."""
-    item_row, item_terms, item_weight = _entries(items)
-    query_row, query_terms, query_weight = _entries(queries)
-    codes = pa.concat_arrays([item_terms, query_terms]).dictionary_encode()
-    item_term, query_term = np.split(codes.indices.to_numpy(), [len(item_terms)])
-    n_terms = len(codes.dictionary)
-    holders = np.bincount(item_term, minlength=n_terms)
-
-    n_pairs = holders * np.bincount(query_term, minlength=n_terms)
-    dense_terms = np.argsort(-n_pairs)[:_MAX_DENSE_TERMS]
-    dense_terms = dense_terms[n_pairs[dense_terms] > _DENSE_SHARE * len(queries) * len(items)]
-    column = np.full(n_terms, len(dense_terms))
-    column[dense_terms] = np.arange(len(dense_terms))
-    dense_queries = np.zeros((len(queries), len(dense_terms) + 1))
-    dense_items = np.zeros((len(dense_terms) + 1, len(items)))
-    dense_queries[query_row, column[query_term]] = query_weight
-    dense_items[column[item_term], item_row] = item_weight
-
-    by_term, first_posting = np.argsort(item_term, kind="stable"), holders.cumsum() - holders
-    item_row, item_weight = item_row[by_term], item_weight[by_term]
-    holders[dense_terms] = 0
+    asked, offered, n_terms = _coded_entries(queries.combine_chunks(), items.combine_chunks())
+    holders = np.bincount(offered.term, minlength=n_terms)
+    n_pairs = holders * np.bincount(asked.term, minlength=n_terms)
+    common = np.argsort(-n_pairs)[:_MAX_DENSE_TERMS]
+    common = common[n_pairs[common] > _DENSE_SHARE * len(queries) * len(items)]
+
+    def dense_part(entries: _Entries, n_rows: int) -> np.ndarray:
+        column = np.full(n_terms, -1)
+        column[common] = np.arange(len(common))
+        matrix = np.zeros((n_rows, len(common) + 1))
+        matrix[entries.row, column[entries.term]] = entries.weight
+        return matrix[:, :-1]
+
+    dense_queries, dense_items = dense_part(asked, len(queries)), dense_part(offered, len(items))
+    dense_items = np.ascontiguousarray(dense_items.T)
+    by_term, first_posting = np.argsort(offered.term, kind="stable"), holders.cumsum() - holders
+    postings = _Entries(*(values[by_term] for values in offered))
+    holders[common] = 0
     for rows in slices(np.arange(len(queries)), len(items)):
-        scores = dense_queries[rows, :-1] @ dense_items[:-1]
-        own = slice(*query_row.searchsorted([rows[0], rows[-1] + 1]))
-        counts = holders[query_term[own]]
-        postings = expand_ranges(first_posting[query_term[own]], counts)
-        cells = np.repeat((query_row[own] - rows[0]) * len(items), counts) + item_row[postings]
-        products = np.repeat(query_weight[own], counts) * item_weight[postings]
-        np.add.at(scores.ravel(), cells, products)
+        scores = dense_queries[rows] @ dense_items
+        own = slice(*asked.row.searchsorted([rows[0], rows[-1] + 1]))
+        counts = holders[asked.term[own]]
+        met = expand_ranges(first_posting[asked.term[own]], counts)
+        cells = np.repeat((asked.row[own] - rows[0]) * len(items), counts) + postings.row[met]
+        np.add.at(scores.ravel(), cells, np.repeat(asked.weight[own], counts) * postings.weight[met])
         yield rows, scores
 
 
-def _entries(vectors: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Row number, term and weight of every entry of a map column."""
-    entry = pa.struct([vectors.type.key_field, vectors.type.item_field])
-    lists = vectors.combine_chunks().cast(pa.list_(entry))
+def _coded_entries(left: pa.Array, right: pa.Array) -> tuple[_Entries, _Entries, int]:
+    """The entries of two map columns with shared term numbers, and the number of terms."""
+    entry = pa.struct([left.type.key_field, left.type.item_field.with_nullable(True)])
+    lists = pa.concat_arrays([side.cast(pa.list_(entry)) for side in (left, right)])
     terms, weights = lists.flatten().flatten()
-    return pc.list_parent_indices(lists).to_numpy(), terms, weights.to_numpy()
+    coded = terms.dictionary_encode()
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    rows = np.repeat(np.r_[: len(left), : len(right)], sizes)
+    columns = (rows, coded.indices.to_numpy(), weights.to_numpy())
+    first, second = zip(*(np.split(column, [sizes[: len(left)].sum()]) for column in columns))
+    return _Entries(*first), _Entries(*second), len(coded.dictionary)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import terms
+from reelrank.functions.text import tokens
 from reelrank.operators.joins import lookup
 from reelrank.runtime import spread
 
@@ -13,8 +13,9 @@ from reelrank.runtime import spread
 def term_counts(documents: DataFrame, key: str, text: str, stop_words: Sequence[str]) -> DataFrame:
     """``(key, term, tf)``: how often each term occurs in the whole text."""
     texts = spread(documents.select(key, text), key)
-    found = texts.select(key, F.explode(terms(F.col(text), stop_words)).alias("term"))
-    return found.groupBy(key, "term").agg(F.count("*").alias("tf"))
+    found = texts.select(key, F.explode(tokens(F.col(text))).alias("term"))
+    kept = found.where(~F.col("term").isin(list(stop_words)))
+    return kept.groupBy(key, "term").agg(F.count("*").alias("tf"))
 
 
 def fit_idf(counts: DataFrame, n_documents: int) -> DataFrame:

@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import zeros
+from reelrank.functions.scores import UNBOUNDED, zeros
 from reelrank.operators.biases import MOVIE_DAMPING, USER_DAMPING, fit_biases
 from reelrank.operators.factors import FactorModel, predict_ratings
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import distinct_items, rating_counts
 from reelrank.operators.ridge import Penalty, Regressions
 from reelrank.operators.sampling import SEED
-from reelrank.operators.search.dense import UNBOUNDED
 from reelrank.operators.tiles import gram_matrix, to_lists, to_matrix, to_packed
 from reelrank.runtime import checkpoint, materialize, spread, together
 

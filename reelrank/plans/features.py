@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import tfidf
 from reelrank.operators.catalog import catalog_ids, clean_catalog
-from reelrank.runtime import checkpoint
+from reelrank.runtime import checkpoint, materialize
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 
@@ -40,4 +40,4 @@ def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weigh(counts: DataFrame, n_documents: int, key: str) -> DataFrame:
     counts = checkpoint(counts)
-    return tfidf.tfidf(counts, tfidf.fit_idf(counts, n_documents), key)
+    return tfidf.tfidf(counts, materialize(tfidf.fit_idf(counts, n_documents)), key)

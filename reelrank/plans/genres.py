@@ -81,4 +81,4 @@ def approx_genre_audience(
 
 
 def _catalog(inputs: Inputs) -> DataFrame:
-    return spread(catalog.clean_catalog(inputs.table("movies")), "row_id")
+    return materialize(catalog.clean_catalog(inputs.table("movies")))

@@ -91,9 +91,9 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share before heavy per-row work; inputs that fill them stay in place."""
+    """Give every core a share before heavy per-row work; large inputs already give one."""
     tasks = parallelism(frame.sparkSession)
-    if _estimated_bytes(frame) >= tasks * _sql_settings(frame).filesMaxPartitionBytes():
+    if _estimated_bytes(frame) >= tasks * _sql_settings(frame).filesOpenCostInBytes():
         return frame
     return frame.repartition(tasks, *key)
 

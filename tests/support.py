@@ -14,10 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelrank.session import build_session
 from reelrank.sources.schemas import TABLES
 from reelrank.sql import equivalent_sql
 
 
+def local_session(checkpoints: Path) -> SparkSession:
+    """A small session, in a time zone far from UTC so that any reliance on the zone shows."""
+    spark = build_session(
+        "reelrank tests",
+        {
+            "spark.master": "local[4]",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(str(checkpoints))
+    return spark
+
+
 def data_folder(scale: str) -> str:
     """One of the folders of sample tables below ``TEST_DATA_DIR``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -58,6 +77,11 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def table(folder: str, name: str) -> pd.DataFrame:
+    """One input table."""
+    return pd.read_parquet(f"{folder}/{name}.parquet")
+
+
 def sql_result(name: str, folder: str) -> pd.DataFrame:
     """What the SQL statement of that name gives on the tables of the folder."""
     return database(folder).sql(equivalent_sql(name)).df()

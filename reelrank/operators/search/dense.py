@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from reelrank.functions.scores import UNBOUNDED
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
-from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
+from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile, with_offset
 from reelrank.operators.tiles import expand_ranges, slices, to_matrix
 from reelrank.runtime import (
     checkpoint,
@@ -203,7 +203,7 @@ def _route(
                 yield probes.append_column("block", pa.array(visits % block_count))
 
     schema = queries.select("query_id", "floor", F.lit(0).cast("bigint").alias("block")).schema
-    return queries.select("query_id", "vector", "offset", "floor").mapInArrow(route, schema)
+    return with_offset(queries)["query_id", "vector", "offset", "floor"].mapInArrow(route, schema)
 
 
 def _most_promising(queries: pa.RecordBatch, cells: _Cells, n: int) -> np.ndarray:

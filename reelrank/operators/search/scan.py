@@ -147,8 +147,6 @@ class Scan:
         return probes.join(lists.hint("merge"), ["query_id", "block"], "left")
 
     def _score(self, probes: DataFrame, placed: DataFrame, tasks: int) -> DataFrame:
-        if "offset" not in probes.columns:
-            probes = probes.withColumn("offset", F.lit(0.0))
         stride = F.lit(_TILE_STRIDE).cast("bigint")
         block, shares = F.col("block").cast("bigint"), F.col("shares")
         probes = probes.withColumn("tile", block + F.pmod(F.xxhash64("query_id"), shares) * stride)
@@ -157,7 +155,12 @@ class Scan:
         kept = [f for f in (*probes.schema, *placed.schema) if f.name not in _WORKING_COLUMNS]
         schema = StructType(kept).add("score", "double").add("rank", "integer").toNullable()
         match = partial(_match, score_tile=self.score_tile, k=self.k, bounds=self.bounds)
-        return map_tiles(probes, placed, match, schema, tasks)
+        return map_tiles(with_offset(probes), placed, match, schema, tasks)
+
+
+def with_offset(queries: DataFrame) -> DataFrame:
+    """The queries with the ``offset`` that is added to all their scores: 0 unless they have one."""
+    return queries if "offset" in queries.columns else queries.withColumn("offset", F.lit(0.0))
 
 
 def _match(

@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support import local_session
+from tests.odd_tables import odd_tables
+from tests.support import local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -8,6 +9,12 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("checkpoints"))
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    """The folder of the odd tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""
@@ -45,3 +52,10 @@ def at_scale(setting, monkeypatch):
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"reelrank.operators.{name}", value)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_path(request):
+    """Runs a test with the usual size limits and again with tiny ones."""
+    if request.param == "large":
+        request.getfixturevalue("at_scale")

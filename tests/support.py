@@ -1,20 +1,24 @@
 """Helpers that the tests share."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.session import build_session
+from reelrank.sources.outputs import Table
 from reelrank.sources.schemas import TABLES
 from reelrank.sql import equivalent_sql
 
@@ -77,6 +81,24 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before(table_name: str) -> Iterator[None]:
+    """Expect a job to die when it is about to write a table whose path ends in that name."""
+    write = Table._write
+
+    def write_or_stop(self, *arguments):
+        if self.path.endswith(table_name):
+            raise Stopped("stopped on purpose")
+        write(self, *arguments)
+
+    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def table(folder: str, name: str) -> pd.DataFrame:
     """One input table."""
     return pd.read_parquet(f"{folder}/{name}.parquet")

@@ -41,11 +41,6 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -31,12 +31,16 @@ def dot(left: str, right: str, length: int | None = None) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
 
 
+def weight_of(term: Column, vector: Column | str) -> Column:
+    """A term's weight in a map from term to weight; 0 if it is absent."""
+    return F.coalesce(F.try_element_at(vector, term), F.lit(0.0))
+
+
 def sparse_dot(shorter: Column | str, longer: Column | str) -> Column:
-    """The dot product of two maps from term to weight."""
+    """The dot product of two short maps from term to weight."""
 
     def add_product(total: Column, entry: Column) -> Column:
-        other = F.coalesce(F.try_element_at(longer, entry["key"]), F.lit(0.0))
-        return total + entry["value"] * other
+        return total + entry["value"] * weight_of(entry["key"], longer)
 
     return F.aggregate(F.map_entries(shorter), F.lit(0.0), add_product)
 

@@ -1,5 +1,7 @@
 """Models without features: the mean rating plus a damped bias per user and per movie."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def fit_biases(ratings: DataFrame) -> FactorModel:
     )
     mean = sum(ESTIMATE_SCALE) / 2 if totals["mean"] is None else totals["mean"]
     bias = (F.col("stars") - mean * F.col("n_ratings")) / (F.col("n_ratings") + MOVIE_DAMPING)
-    return _with_user_biases(ratings, mean, movies.select("movie_id", "n_ratings", bias.alias("bias")))
+    return _with_user_biases(ratings, mean, movies["movie_id", "n_ratings", bias.alias("bias")])
 
 
 def fit_converged_biases(ratings: DataFrame, tolerance: float = 1e-9) -> FactorModel:
@@ -32,64 +34,64 @@ def fit_converged_biases(ratings: DataFrame, tolerance: float = 1e-9) -> FactorM
     Given the movie biases, user biases have a closed form. Substituting it leaves one symmetric
     linear system in the movie biases, which conjugate gradients solve in a fraction of the passes
     that alternating between the sides would take. The variant of Chronopoulos and Gear (1989) needs
-    one Spark job per iteration.
+    one Spark action per iteration. A movie's ``shift`` is the move that alternating would make.
     """
     start = fit_biases(ratings)
-    pairs = spread(ratings, "user_id", "movie_id").groupBy("user_id", "movie_id")
-    pairs = materialize(
-        pairs.agg(F.count("*").alias("n"), F.sum(F.col("rating") - start.global_mean).alias("excess"))
-    )
-    by_movie, by_user = SkewedFacts(pairs, "movie_id"), SkewedFacts(pairs, "user_id")
-
-    def left_by_users(movie_values: DataFrame, amount: str) -> DataFrame:
-        """Per movie, the sum of ``amount`` over its pairs after user biases absorb their part."""
-        valued = by_movie.join(movie_values, "left")
-        absorbed = valued.groupBy("user_id").agg(
-            F.expr(f"sum({amount}) / (sum(n) + {USER_DAMPING})").alias("absorbed")
-        )
-        spread_back = by_user.join(absorbed, "left").groupBy("movie_id")
-        return spread_back.agg(F.sum("excess").alias("excess"), F.expr("sum(n * absorbed) AS taken"))
+    coupling = _Coupling(ratings, start.global_mean)
+    weight, shift = F.col("n_ratings") + MOVIE_DAMPING, F.col("shift")
+    first_shift = (F.col("excess") - F.col("absorbed")) / weight - F.col("bias")
+    state = start.movies.join(coupling.absorbed(start.movies, "excess - n * bias"), "movie_id")
+    state = checkpoint(state["movie_id", "n_ratings", "bias", first_shift.alias("shift")])
+    state = state.withColumns({"direction": F.lit(0.0), "response": F.lit(0.0)})
 
-    diagonal = f"(n_ratings + {MOVIE_DAMPING})"
-    state = start.movies.join(left_by_users(start.movies, "excess - n * bias"), "movie_id")
-    state = checkpoint(
-        state.selectExpr(
-            "movie_id",
-            "n_ratings",
-            "bias",
-            f"(excess - taken) / {diagonal} - bias AS shift",
-            "0D AS direction",
-            "0D AS response",
-        )
-    )
-    last_fit = step = None
+    last_size, step = math.inf, 1.0
     for _ in range(MAX_ITERATIONS):
-        echo = left_by_users(state["movie_id", "shift"], "n * shift")["movie_id", "taken"]
+        echo = coupling.absorbed(state["movie_id", "shift"], "n * shift").drop("excess")
+        effect = weight * shift - F.col("absorbed")
         state, totals = store_with_totals(
-            state.join(echo, "movie_id").withColumn("effect", F.expr(f"{diagonal} * shift - taken")),
-            fit=F.expr(f"sum({diagonal} * shift * shift)"),
-            curvature=F.expr("sum(effect * shift)"),
-            largest=F.expr("max(abs(shift))"),
+            state.join(echo, "movie_id"),
+            size=F.sum(weight * shift * shift),
+            curvature=F.sum(effect * shift),
+            largest=F.max(F.abs(shift)),
         )
         if (totals["largest"] or 0) <= tolerance:
             movies = state["movie_id", "n_ratings", "bias"]
             return _with_user_biases(ratings, start.global_mean, movies)
-        carry = totals["fit"] / last_fit if last_fit else 0.0
-        step = totals["fit"] / (totals["curvature"] - (carry * totals["fit"] / step if step else 0))
-        last_fit = totals["fit"]
-        direction = F.col("shift") + carry * F.col("direction")
-        response = F.col("effect") + carry * F.col("response")
+        carry, last_size = totals["size"] / last_size, totals["size"]
+        step = totals["size"] / (totals["curvature"] - carry * totals["size"] / step)
+        direction = shift + carry * F.col("direction")
+        response = effect + carry * F.col("response")
         state = state.select(
             "movie_id",
             "n_ratings",
             (F.col("bias") + step * direction).alias("bias"),
-            (F.col("shift") - step * response / F.expr(diagonal)).alias("shift"),
+            (shift - step * response / weight).alias("shift"),
             direction.alias("direction"),
             response.alias("response"),
         )
     raise RuntimeError(f"the biases did not settle within {MAX_ITERATIONS} iterations")
 
 
+class _Coupling:
+    """The log as pairs of ``n`` ratings that together exceed the mean by ``excess``."""
+
+    def __init__(self, ratings: DataFrame, mean: float):
+        pairs = spread(ratings, "user_id", "movie_id").groupBy("user_id", "movie_id")
+        pairs = pairs.agg(F.count("*").alias("n"), F.sum(F.col("rating") - mean).alias("excess"))
+        pairs = materialize(pairs)
+        self._by_movie = SkewedFacts(pairs, "movie_id")
+        self._by_user = SkewedFacts(pairs, "user_id")
+
+    def absorbed(self, movie_values: DataFrame, amount: str) -> DataFrame:
+        """Per movie, its ``excess`` and how much of an amount per pair the user biases take up."""
+        valued = self._by_movie.join(movie_values, "left")
+        bias = F.expr(f"sum({amount}) / (sum(n) + {USER_DAMPING}) AS user_bias")
+        biased = self._by_user.join(valued.groupBy("user_id").agg(bias), "left")
+        return biased.groupBy("movie_id").agg(
+            F.sum("excess").alias("excess"), F.expr("sum(n * user_bias) AS absorbed")
+        )
+
+
 def _with_user_biases(ratings: DataFrame, mean: float, movies: DataFrame) -> FactorModel:
     left_over = F.sum(F.col("rating") - mean - F.col("bias"))
     users = rating_counts(

@@ -1,7 +1,7 @@
 """Movies that the same users like, scored by the cosine of their sets of fans.
 
 Pairs of movies never become rows. A task takes some seeds and the baskets of their fans, counts
-partners in memory and returns ``k`` per seed. Two kinds of hot key get exact treatment of their own:
+partners in memory and returns ``k`` per seed. Two kinds of hot key are treated apart, exactly:
 
 * A blockbuster's fans are split over many tasks, whose counts Spark adds up.
 * The most active users get no basket. Each is one bit in a mask per movie, and movies that only
@@ -23,7 +23,7 @@ from reelrank.operators.ranking import top_k, top_n
 from reelrank.operators.search.dense import dense_top_k
 from reelrank.operators.search.scan import SCORE_SLACK
 from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles
-from reelrank.runtime import materialize, parallelism, store_with_totals
+from reelrank.runtime import checkpoint, materialize, parallelism, store_with_totals
 
 # Users with more likes than this get a mask bit, as far as the bits go; the rest keep baskets.
 HEAVY_USER_LIKES = 2_000
@@ -36,7 +36,7 @@ _SCORE = "n_common / sqrt(double(seed_fans) * n_fans)"
 
 
 def co_liked(likes: DataFrame, k: int = 10) -> DataFrame:
-    """``(seed_id, rank, movie_id, n_common, score)`` from distinct ``(user_id, movie_id)`` likes."""
+    """``(seed_id, rank, movie_id, n_common, score)`` from distinct user and movie pairs."""
     likes = materialize(likes["user_id", "movie_id"])
     users = likes.groupBy("user_id").agg(F.count("*").alias("n_likes"))
     heavy = top_n(
@@ -53,7 +53,7 @@ def co_liked(likes: DataFrame, k: int = 10) -> DataFrame:
         n_partners=F.sum("n_partners"),
         mask=F.bit_or("mask"),
     )
-    in_baskets = lookup(likes.where("bit = 0"), movies, "movie_id")
+    in_baskets = checkpoint(lookup(likes.where("bit = 0"), movies, "movie_id"))
     pairs = _through_baskets(in_baskets, totals["n_partners"] or 0, k)
     if totals["mask"]:
         both = pairs.unionByName(_through_masks(movies, totals["mask"].bit_length(), k))
@@ -93,11 +93,12 @@ def _through_baskets(likes: DataFrame, n_partners: int, k: int) -> DataFrame:
 
 def _through_masks(movies: DataFrame, n_bits: int, k: int) -> DataFrame:
     """The best candidates by heavy users alone; of equal masks, those with the fewest fans win."""
-    vector = f"transform(sequence(0, {n_bits - 1}), at -> getbit(mask, at) / sqrt(n_fans)) AS vector"
-    masked = movies.where("mask != 0")
-    seeds = masked.selectExpr("movie_id query_id", "n_fans seed_fans", "mask seed_mask", vector)
-    leaders = top_k(masked, "mask", ["n_fans", "movie_id"], k + 1)
-    found = dense_top_k(seeds, leaders.selectExpr("movie_id item_id", "n_fans", "mask", vector), k + 1)
+    vector = f"transform(sequence(0, {n_bits - 1}), at -> getbit(mask, at) / sqrt(n_fans))"
+    masked = movies.where("mask != 0").selectExpr("movie_id", "n_fans", "mask", vector)
+    seeds = masked.toDF("query_id", "seed_fans", "seed_mask", "vector")
+    partners = masked.toDF("item_id", "n_fans", "mask", "vector")
+    leaders = top_k(partners, "mask", ["n_fans", "item_id"], k + 1).drop("rank")
+    found = dense_top_k(seeds, leaders, k + 1)
     return found.where("query_id != item_id AND score > 0").selectExpr(
         "query_id AS seed_id",
         "seed_fans",
@@ -110,7 +111,8 @@ def _through_masks(movies: DataFrame, n_bits: int, k: int) -> DataFrame:
 def _count_partners(seeds: pa.Table, baskets: pa.Table, k: int) -> pa.Table:
     """Each seed's ``k`` best partners in the tile; all of them for a part of a split seed."""
     seeds, baskets = seeds.sort_by("movie_id"), baskets.sort_by("user_id")
-    ids, first, contents = np.unique(flat(baskets["movie_id"]), return_index=True, return_inverse=True)
+    liked = flat(baskets["movie_id"])
+    ids, first, contents = np.unique(liked, return_index=True, return_inverse=True)
     fans, masks = flat(baskets["n_fans"])[first], flat(baskets["mask"])[first]
     bounds = np.r_[0, pc.list_value_length(baskets["movie_id"]).to_numpy().cumsum()]
     owners, users = baskets["user_id"].to_numpy(), seeds["user_id"].to_numpy()

@@ -5,11 +5,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import clip, sparse_dot
+from reelrank.functions.scores import clip, sparse_dot, weight_of
 from reelrank.operators.content import ContentModel
 from reelrank.operators.factors import ESTIMATE_SCALE
 from reelrank.operators.joins import lookup
-from reelrank.runtime import store_with_totals
+from reelrank.runtime import small_table, store_with_totals
 
 MAX_TERMS = 512
 
@@ -38,15 +38,16 @@ def fit_rating_regression(content: ContentModel, means: DataFrame) -> DataFrame:
 
     intercept, coefficients = totals["lowest"] or sum(ESTIMATE_SCALE) / 2, [0.0] * len(terms)
     if terms and totals["lowest"] < totals["highest"]:
-        weights = F.transform(vocabulary, lambda t: F.nvl(F.try_element_at("vector", t), F.lit(0.0)))
+        weights = F.transform(vocabulary, lambda term: weight_of(term, "vector"))
         # MLlib divides the penalty by the deviation of the labels and the errors by their count.
         penalty = DAMPING * totals["deviation"] / totals["n"]
         ridge = LinearRegression(weightCol="n", regParam=penalty, standardization=False)
         fitted = ridge.fit(examples.withColumn("features", array_to_vector(weights)))
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
-    return means.sparkSession.range(1, numPartitions=1).select(
-        F.lit(intercept).alias("intercept"),
-        F.map_from_arrays(vocabulary, F.lit(coefficients).cast("array<double>")).alias("coefficients"),
+    model = {"intercept": intercept, "terms": terms, "numbers": coefficients}
+    schema = "intercept double, terms array<string>, numbers array<double>"
+    return small_table(means.sparkSession, [model], schema).selectExpr(
+        "intercept", "map_from_arrays(terms, numbers) AS coefficients"
     )
 
 

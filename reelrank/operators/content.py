@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import best_first, sparse_dot
 from reelrank.functions.text import terms
-from reelrank.operators.catalog import attach_metadata, resolve_titles
+from reelrank.operators.catalog import METADATA, attach_metadata, resolve_titles
 from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
-from reelrank.operators.search.sparse import likely_close_pairs, similarity_matrix, sparse_top_k
+from reelrank.operators.search.pairs import likely_close_pairs, similarity_matrix
+from reelrank.operators.search.sparse import sparse_top_k
 from reelrank.operators.tfidf import fit_idf, unit_vectors, weigh
 from reelrank.runtime import materialize, materialize_all, spread, store_with_count
 
@@ -55,7 +56,8 @@ def fit_content_model(
 ) -> ContentModel:
     """Fit the vocabulary and the distinct vectors of one text column, taken as plain text."""
     bag = F.array_join(F.sort_array(terms(F.col(text), stop_words)), " ")
-    tokenized = spread(catalog, "row_id").withColumn("bag", bag)
+    described = [name for name in METADATA if name in catalog.columns]
+    tokenized = spread(catalog, "row_id").select("movie_id", "row_id", *described, bag.alias("bag"))
     movies, n_movies = store_with_count(tokenized.withColumn("text_key", F.md5("bag")))
     held = movies.where("bag != ''").selectExpr("explode(array_distinct(split(bag, ' '))) AS term")
     idf = fit_idf(held, n_movies)
@@ -126,7 +128,8 @@ def recommend_by_title(model: ContentModel, requests: DataFrame, k: int = 10) ->
     ``genres`` and ``score``. A request without neighbours keeps one row, with rank 0.
     """
     resolved = resolve_titles(model.movies, requests, ["movie_id", "text_key"])
-    resolved = materialize(resolved.drop("title", "n_matches").withColumnRenamed("movie_id", "seed_id"))
+    resolved = resolved.drop("title", "n_matches").withColumnRenamed("movie_id", "seed_id")
+    resolved = materialize(resolved)
     lists = _without_first(_lists_per_text(model, resolved, k + 1, keep_zeros=True))
     described = attach_metadata(lists, model.movies).withColumnRenamed("query_id", "text_key")
     return lookup(resolved, described, "text_key", "left").drop("text_key").fillna(0, ["rank"])
@@ -178,10 +181,16 @@ def recommend_unseen(
 
 
 def _members_in_order(model: ContentModel) -> DataFrame:
-    """Each movie's ``position`` among the ``length`` of its text; ``item_id`` is the first's row."""
-    movies, _ = with_position(model.movies["movie_id", "row_id", "text_key"], ["text_key", "row_id"])
+    """Each movie's ``position`` among the ``length`` movies of its text.
+
+    ``item_id`` names the text by the ``row_id`` of its first movie.
+    """
+    order = ["text_key", "row_id"]
+    movies, _ = with_position(model.movies.select("movie_id", *order), order)
     texts = movies.groupBy("text_key").agg(
-        F.min("row_id").alias("item_id"), F.min("position").alias("start"), F.expr("count(*) length")
+        F.min("row_id").alias("item_id"),
+        F.min("position").alias("start"),
+        F.count("*").alias("length"),
     )
     joined = lookup(movies, texts, "text_key")
     return materialize(joined.withColumn("position", F.expr("position - start")).drop("start"))
@@ -212,10 +221,10 @@ def _without_first(lists: DataFrame) -> DataFrame:
 
 def _lists_per_seed(seeds: DataFrame, lists: DataFrame, k: int, exclude: str) -> DataFrame:
     """Hand each seed the ``k + 1`` neighbours of its text, less the excluded one."""
-    listed = lookup(seeds.selectExpr("movie_id AS seed_id", "text_key AS query_id"), lists, "query_id")
+    asking = seeds.selectExpr("movie_id AS seed_id", "text_key AS query_id")
+    listed = lookup(asking, lists, "query_id")
     if exclude == "first":
         listed = _without_first(listed)
     else:
-        others = listed.where("movie_id != seed_id").withColumnRenamed("rank", "place")
-        listed = top_k(others, "seed_id", ["place"], k)
+        listed = top_k(listed.where("movie_id != seed_id"), "seed_id", ["rank"], k)
     return listed["seed_id", "rank", "movie_id", "score"]

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import rounded
-from reelrank.functions.values import LIKE_THRESHOLD, is_liked, title_key
+from reelrank.functions.values import LIKE_THRESHOLD, is_liked, power_of_ten_band, title_key
 from reelrank.operators.catalog import restrict_to_catalog
 from reelrank.operators.content import ContentModel, recommend_by_title
 from reelrank.operators.factors import FactorModel, predict_ratings, top_k_per_user
@@ -29,11 +29,6 @@ def rmse() -> Column:
     return F.expr("sqrt(avg((est - rating) * (est - rating)))")
 
 
-def mae() -> Column:
-    """Aggregate: the mean absolute difference between ``est`` and ``rating``."""
-    return F.expr("avg(abs(est - rating))")
-
-
 def holdout_predictions(model: FactorModel, test: DataFrame) -> DataFrame:
     """The test rows with their estimates, at the precision that ranks them."""
     predicted = predict_ratings(model, test["row_id", "user_id", "movie_id", "rating"])
@@ -43,7 +38,7 @@ def holdout_predictions(model: FactorModel, test: DataFrame) -> DataFrame:
 def user_precision_at_k(
     predictions: DataFrame, k: int = 10, threshold: float = LIKE_THRESHOLD
 ) -> DataFrame:
-    """Per user, how many of the ``k`` best estimates are recommended, and how many of those rightly.
+    """Per user, how many of the ``k`` best estimates are recommended, and how many rightly.
 
     A row is recommended when its estimate reaches the threshold. A user to whom nothing is
     recommended got no wrong advice and has ``precision`` 1.
@@ -57,7 +52,8 @@ def user_precision_at_k(
             F.count_if(recommended & is_liked(threshold)).alias("n_rel_and_rec_k"),
         )
     )
-    return counts.withColumn("precision", _share_or_one("n_rel_and_rec_k", "n_rec_k"))
+    share = F.try_divide("n_rel_and_rec_k", "n_rec_k")
+    return counts.withColumn("precision", F.coalesce(share, F.lit(1.0)))
 
 
 def precision_at_k(
@@ -72,7 +68,7 @@ def precision_at_k(
 
 
 def holdout_metrics(predictions: DataFrame) -> DataFrame:
-    """The row of ``precision_at_k`` with the size ``n_test`` and the ``rmse`` of the predictions."""
+    """The row of ``precision_at_k`` with the predictions' count ``n_test`` and ``rmse``."""
     errors = predictions.select(F.struct(F.count("*").alias("n_test"), rmse().alias("rmse")))
     metrics = precision_at_k(predictions)
     return metrics.withColumn("errors", errors.scalar()).select("errors.*", *metrics.columns)
@@ -104,6 +100,43 @@ def ranking_metric_grid(
     return per_user.agg(F.array(*map(F.expr, means)).alias("grid")).select(F.inline("grid"))
 
 
+def error_by_segment(predictions: DataFrame) -> DataFrame:
+    """Errors and means per ``known_user``, ``known_movie`` and the movie's ``popularity_band``."""
+    known = ["known_user", "known_movie"]
+    per_movie = predictions.groupBy("movie_id", *known).agg(
+        F.count("*").alias("n"),
+        F.expr("sum((est - rating) * (est - rating)) AS squared"),
+        F.expr("sum(abs(est - rating)) AS absolute"),
+        F.sum("est").alias("est"),
+        F.sum("rating").alias("rating"),
+    )
+    # A movie has at most two rows here, for known and for unknown users.
+    band = power_of_ten_band(F.sum("n").over(Window.partitionBy("movie_id")))
+    banded = per_movie.withColumn("popularity_band", band)
+    return banded.groupBy(*known, "popularity_band").agg(
+        F.sum("n").alias("n_ratings"),
+        F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+        F.expr("sum(absolute) / sum(n) AS mae"),
+        F.expr("sum(est) / sum(n) AS mean_est"),
+        F.expr("sum(rating) / sum(n) AS mean_rating"),
+    )
+
+
+def recommendation_hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:
+    """The relevant ``(user_id, movie_id, title)`` whose title is on the user's list.
+
+    ``matched_by`` is ``id`` if the movie itself is listed, with its own ``rank``, and otherwise
+    ``title``, with the best rank of that title. Lists are never widened to all their namesakes.
+    """
+    listed = lists.select("user_id", title_key(), "rank", F.col("movie_id").alias("listed_id"))
+    matches = lookup(relevant["user_id", "movie_id", title_key()], listed, ["user_id", "title_key"])
+    own_rank = F.min(F.when(F.col("listed_id") == F.col("movie_id"), F.col("rank")))
+    return matches.groupBy("user_id", "movie_id").agg(
+        F.when(own_rank.isNull(), "title").otherwise("id").alias("matched_by"),
+        F.coalesce(own_rank, F.min("rank")).alias("rank"),
+    )
+
+
 class ContentTrial:
     """Tries the genre recommender on users: their first liked movie should lead to their others.
 
@@ -115,40 +148,23 @@ class ContentTrial:
         self._titles = model.movies["movie_id", "title"]
         liked = materialize(liked_items(restrict_to_catalog(ratings, model.movies)))
         seeds = seed_items(liked).withColumnRenamed("seed_id", "movie_id")
-        seeds = materialize(lookup(seeds, self._titles, "movie_id"))
-        answers = recommend_by_title(model, seeds.withColumnRenamed("movie_id", "own_id"), k)
-        self.lists = materialize(
-            answers.where("rank > 0")
-            .selectExpr("*", "seed_id AS resolved_id")
-            .withColumn("seed_id", F.col("own_id"))
-            .select("user_id", "seed_id", "resolved_id", "n_liked", "rank", "movie_id", "title")
-        )
-        self.relevant = relevant_items(liked, seeds.withColumnRenamed("movie_id", "seed_id"))
+        seeds = lookup(seeds, self._titles, "movie_id").withColumnRenamed("movie_id", "own_id")
+        answers = recommend_by_title(model, seeds, k).where("rank > 0")
+        identity = ["user_id", "own_id AS seed_id", "seed_id AS resolved_id", "n_liked"]
+        self.lists = materialize(answers.selectExpr(*identity, "rank", "movie_id", "title"))
+        self.relevant = relevant_items(liked, self.lists.where("rank = 1"))
 
     def hits(self) -> DataFrame:
         """The relevant movies that are listed themselves, or whose title is."""
-        relevant = lookup(self.relevant, self._titles, "movie_id")
-        listed = self.lists.select("user_id", title_key(), "rank", F.expr("movie_id AS listed_id"))
-        own_rank = F.min(F.when(F.col("listed_id") == F.col("movie_id"), F.col("rank")))
-        return (
-            relevant.select("user_id", "movie_id", title_key())
-            .join(listed, ["user_id", "title_key"])
-            .groupBy("user_id", "movie_id")
-            .agg(
-                F.when(own_rank.isNull(), "title").otherwise("id").alias("matched_by"),
-                F.coalesce(own_rank, F.min("rank")).alias("rank"),
-            )
-        )
+        return recommendation_hits(self.lists, lookup(self.relevant, self._titles, "movie_id"))
 
     def user_precision(self) -> DataFrame:
         """Per user with a list, the hits by id and by title as shares of the list's length."""
         sizes = self.lists.groupBy("user_id", "seed_id", "resolved_id").agg(
             F.count("*").alias("n_listed"), (F.max("n_liked") - 1).alias("n_relevant")
         )
-        hits = self.hits().groupBy("user_id").agg(
-            F.count_if(F.col("matched_by") == "id").alias("n_hits"),
-            F.count("*").alias("n_title_hits"),
-        )
+        by_id = F.count_if(F.col("matched_by") == "id").alias("n_hits")
+        hits = self.hits().groupBy("user_id").agg(by_id, F.count("*").alias("n_title_hits"))
         return (
             sizes.join(hits, "user_id", "left")
             .fillna(0)
@@ -211,7 +227,3 @@ def exposure(slots: DataFrame, bands: DataFrame) -> DataFrame:
         "n_recommended / n_movies AS coverage",
         "try_divide(n_slots, sum(n_slots) OVER ()) AS slot_share",
     )
-
-
-def _share_or_one(part: str, whole: str) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(1.0))

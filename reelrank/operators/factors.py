@@ -77,14 +77,14 @@ def best_unseen(
     features = F.coalesce("features", zeros(model.n_factors))
     bias = F.coalesce("bias", F.lit(0.0))
     # With a 1 appended for the user and the bias for the movie, the dot product includes that bias.
-    queries = users.select("user_id").join(model.users, "user_id", "left").select(
+    asking = users.select("user_id").join(model.users, "user_id", "left")
+    queries = asking.select(
         F.col("user_id").alias("query_id"),
         F.array_append(features, 1.0).alias("vector"),
         (bias + model.global_mean).alias("offset"),
     )
-    items = candidates.select("movie_id").join(model.movies, "movie_id", "left").select(
-        F.col("movie_id").alias("item_id"), F.array_append(features, bias).alias("vector")
-    )
+    offered = candidates.select("movie_id").join(model.movies, "movie_id", "left")
+    items = offered.select("movie_id", F.array_append(features, bias)).toDF("item_id", "vector")
     excluded = seen.selectExpr("user_id AS query_id", "movie_id AS item_id")
     found = dense_top_k(queries, items, k, excluded=excluded, bounds=model.scale, probes=probes)
     return found.selectExpr("query_id AS user_id", "rank", "item_id AS movie_id", "score AS est")
@@ -126,6 +126,6 @@ def closest_by_cosine(
     queries = items.withColumnRenamed("item_id", "query_id")
     if seeds is not None:
         queries = queries.join(seeds.select(F.col(key).alias("query_id")), "query_id", "left_semi")
-    itself = queries.selectExpr("query_id", "query_id AS item_id")
-    found = dense_top_k(queries, items, k, excluded=itself, probes=probes, block_size=block_size)
-    return found.selectExpr("query_id AS seed_id", "rank", "item_id AS neighbour_id", "score")
+    found = dense_top_k(queries, items, k + 1, probes=probes, block_size=block_size)
+    others = top_k(found.where("query_id != item_id"), "query_id", ["rank"], k)
+    return others.selectExpr("query_id AS seed_id", "rank", "item_id AS neighbour_id", "score")

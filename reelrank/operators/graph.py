@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, n_edges = store_with_count(_contract(edges, merges[-1]))
         if n_edges <= LAST_EDGES:
             break
-    last = edges.groupBy(F.lit(0).alias("all")).applyInArrow(_link_up, "id bigint, component bigint")
+    remainder = edges.groupBy(F.lit(0).alias("remainder"))
+    last = remainder.applyInArrow(_link_up, "id bigint, component bigint")
     return reduce(_follow, reversed(merges), last)
 
 

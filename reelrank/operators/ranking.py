@@ -16,13 +16,15 @@ PAGE_SIZE = 64
 _ROW_BITS = 33
 
 
-def top_k(rows: DataFrame, group: str | list[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with ``rank`` from 1.
+def top_k(
+    rows: DataFrame, group: str | list[str], order: Order, k: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark cuts each group to ``k`` rows per task before the shuffle, so hot groups arrive small.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
@@ -33,7 +35,7 @@ def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
 
 def dedupe_first(rows: DataFrame, key: str | list[str], order: Order = ("row_id",)) -> DataFrame:
     """The first row of each key."""
-    return top_k(rows, key, order, 1).drop("rank")
+    return top_k(rows, key, order, 1, "_place").drop("_place")
 
 
 def with_position(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
@@ -59,14 +61,16 @@ def first_free_positions(lists: DataFrame, taken: DataFrame, key: list[str], k:
     """
     if k > PAGE_SIZE:
         raise ValueError(f"lists of unseen movies can hold at most {PAGE_SIZE} entries")
+    # A position marks its own page, and the next page as its predecessor. Page 0 is always open.
     page, bit = f"position div {PAGE_SIZE}", f"shiftleft(1L, int(position % {PAGE_SIZE}))"
-    marks = f"stack(3, {page}, {bit}, 0L, {page} + 1, 0L, {bit}, 0L, 0L, -1L) AS (page, own, before)"
-    opened = (
-        taken.selectExpr(*key, marks)
+    marks = [f"{page}, {bit}, 0L", f"{page} + 1, 0L, {bit}", "0L, 0L, -1L"]
+    pages = (
+        taken.selectExpr(*key, f"stack(3, {', '.join(marks)}) AS (page, own, before)")
         .groupBy(*key, "page")
-        .agg(F.bit_or("own").alias("taken"), F.bit_count(F.bit_or("before")).alias("n_before"))
-        .where(F.col("n_before") > PAGE_SIZE - k)
+        .agg(F.bit_or("own").alias("taken"), F.bit_or("before").alias("before"))
+        .where(f"bit_count(before) > {PAGE_SIZE - k} AND bit_count(taken) < {PAGE_SIZE}")
     )
+    opened = top_k(pages, key, ["page"], k).select(*key, "page", "taken")
     slots = F.expr(f"explode(sequence(0, least({k} + bit_count(taken), {PAGE_SIZE}) - 1))")
     return (
         lists.join(opened.hint("merge"), key, "left")

@@ -118,12 +118,10 @@ def unseen_candidate_counts(
     )
 
 
-def popular_unseen(counts: DataFrame, users: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
-    """Each user's ``k`` most rated unseen movies of ``counts``, with their ``rank``.
-
-    Ties go to the lowest ``row_id`` if ``counts`` has that column, else to the lowest ``movie_id``.
-    """
-    tiebreak = "row_id" if "row_id" in counts.columns else "movie_id"
+def popular_unseen(
+    counts: DataFrame, users: DataFrame, seen: DataFrame, k: int = 10, tiebreak: str = "movie_id"
+) -> DataFrame:
+    """Each user's ``k`` unseen movies with the highest ``n_ratings`` in ``counts``, ranked."""
     chart, n_movies = with_position(counts, [F.desc("n_ratings"), tiebreak])
     taken = lookup(seen["user_id", "movie_id"], chart["movie_id", "position"], "movie_id")
     lists = users.select("user_id", F.lit(n_movies).alias("length"))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup
-from reelrank.operators.tiles import flat, map_tiles, slices, to_lists, to_matrix, to_packed
-from reelrank.runtime import checkpoint, parallelism, store_with_totals
+from reelrank.operators.tiles import deal, flat, map_tiles, slices, to_lists, to_matrix, to_packed
+from reelrank.runtime import checkpoint, materialize, parallelism, store_with_totals
 
 ROWS_PER_TILE = 750_000
 MIN_ROWS_PER_TILE = 10_000
@@ -26,6 +26,13 @@ MAX_ROWS_PER_ID = 65_536
 
 _ENCODERS = {"array<double>": to_lists, "binary": to_packed}
 
+# A tile is one row. It lists its ids, and their observations in the same order; an observation
+# names its other side by a place in the sorted list of needed ids.
+_TILE = (
+    "tile bigint, ids array<bigint>, counts array<bigint>, is_split array<boolean>, "
+    "needed array<bigint>, others array<int>, targets array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -46,7 +53,7 @@ class Penalty:
 class Regressions:
     """The regressions of ``target`` on the features of ``other``, one per value of ``key``.
 
-    ``observations`` also need a ``row_id``, by whose hash hot ids are split.
+    The stored ``observations`` also need a ``row_id``, by whose hash hot ids are split.
     """
 
     def __init__(self, observations: DataFrame, key: str, other: str):
@@ -62,21 +69,13 @@ class Regressions:
         rows = observations.withColumn("parts", F.lit(1))
         if self._splits_ids:
             hot = sizes.select(key, F.ceil(F.col("count") / MAX_ROWS_PER_ID).alias("parts"))
-            rows = lookup(observations, hot.where("parts > 1"), key, "left").fillna(1, ["parts"])
+            hot = materialize(hot.where("parts > 1"))
+            rows = lookup(observations, hot, key, "left").fillna(1, ["parts"])
         home = F.pmod(F.xxhash64(key), F.lit(self._n_tiles))
         tile = (home + F.pmod(F.xxhash64("row_id"), "parts")) % self._n_tiles
-        dealt = rows.select(tile.cast("int").alias("tile"), key, other, "target", "parts")
-        self._tiles = checkpoint(
-            dealt.repartitionById(self._n_tiles, "tile")
-            .groupBy("tile")
-            .agg(
-                F.collect_list(key).alias("ids"),
-                F.collect_list(other).alias("others"),
-                F.collect_list("target").alias("targets"),
-                F.collect_set(F.when(F.col("parts") > 1, F.col(key))).alias("split_ids"),
-                F.collect_set(other).alias("needed"),
-            )
-        )
+        rows = rows.select(tile, key, other, "target", "parts")
+        by_tile = deal(rows.toDF("tile", "id", "other", "target", "parts"), self._n_tiles)
+        self._tiles = checkpoint(by_tile.applyInArrow(_pack_tile, _TILE))
 
     def solve(self, fixed: DataFrame, penalty: Penalty) -> DataFrame:
         """The best ``features`` of every id, given the ``features`` of all their others.
@@ -100,48 +99,62 @@ class Regressions:
         return solved.select(F.col("id").alias(self._key), "features")
 
 
+def _pack_tile(rows: pa.Table) -> pa.Table:
+    rows = rows.take(np.argsort(rows["id"].to_numpy()))
+    ids, starts, counts = np.unique(rows["id"].to_numpy(), return_index=True, return_counts=True)
+    needed, others = np.unique(rows["other"].to_numpy(), return_inverse=True)
+    lists = {
+        "ids": ids,
+        "counts": counts,
+        "is_split": rows["parts"].to_numpy()[starts] > 1,
+        "needed": needed,
+        "others": others.astype(np.int32),
+        "targets": rows["target"].to_numpy(),
+    }
+    packed = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
+    return pa.table({"tile": rows["tile"][:1], **packed})
+
+
 def _solve_tile(
     tile: pa.Table, vectors: pa.Table, penalty: Penalty, encode: Callable[[np.ndarray], pa.Array]
 ) -> pa.Table:
     """``features`` of the tile's whole ids, and ``equations`` [n, A'A, A'b] of its split ones."""
-    features, vector_ids = to_matrix(vectors["features"]), vectors["id"].to_numpy()
-    width = features.shape[1]
-    by_id, by_vector_id = np.argsort(flat(tile["ids"])), np.argsort(vector_ids)
-    others = by_vector_id[vector_ids[by_vector_id].searchsorted(flat(tile["others"]))][by_id]
-    targets = flat(tile["targets"])[by_id]
-    ids, starts, counts = np.unique(flat(tile["ids"])[by_id], return_index=True, return_counts=True)
-    is_split = np.isin(ids, flat(tile["split_ids"]))
-
-    solutions = np.zeros((len(ids), width))
+    features = to_matrix(vectors["features"])
+    others = np.argsort(vectors["id"].to_numpy())[flat(tile["others"])]
+    targets = flat(tile["targets"]).astype(features.dtype)
+    counts, is_split = flat(tile["counts"]), flat(tile["is_split"])
+    starts, width = counts.cumsum() - counts, features.shape[1]
+
+    solutions = np.zeros((len(counts), width), features.dtype)
     for n in np.unique(counts[~is_split]):
         matrix = penalty.matrix(n, width).astype(features.dtype)
         for batch in slices(np.flatnonzero((counts == n) & ~is_split), n * width):
             rows = starts[batch, None] + np.arange(n)
-            designs, values = features[others[rows]], targets[rows, None].astype(features.dtype)
-            solutions[batch] = _ridge(designs, values, matrix)[..., 0]
+            solutions[batch] = _ridge(features[others[rows]], targets[rows, None], matrix)[..., 0]
 
-    equations = [None] * len(ids)
+    equations = [None] * len(counts)
     for at in np.flatnonzero(is_split):
         rows = slice(starts[at], starts[at] + counts[at])
         design = features[others[rows]]
         equations[at] = np.r_[counts[at], (design.T @ design).ravel(), targets[rows] @ design]
-    equations = pa.array(equations, pa.list_(pa.float64()))
-    return pa.table({"id": ids, "features": encode(solutions), "equations": equations})
+    return pa.table(
+        [flat(tile["ids"]), encode(solutions), pa.array(equations, pa.list_(pa.float64()))],
+        names=["id", "features", "equations"],
+    )
 
 
 def _ridge(designs: np.ndarray, targets: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Solve a stack of equally sized regressions, through the smaller of the two Gram matrices."""
     _, n_rows, width = designs.shape
-    if n_rows < width and np.count_nonzero(penalty) == width:
+    is_diagonal = np.count_nonzero(penalty) == width
+    if n_rows < width and is_diagonal:
         scaled = (designs / penalty.diagonal()).mT
-        return scaled @ np.linalg.solve(designs @ scaled + np.eye(n_rows, dtype=designs.dtype), targets)
+        gram = designs @ scaled + np.eye(n_rows, dtype=designs.dtype)
+        return scaled @ np.linalg.solve(gram, targets)
     return np.linalg.solve(designs.mT @ designs + penalty, designs.mT @ targets)
 
 
 def _solve_split_ids(parts: DataFrame, penalty: Penalty, kind: str) -> DataFrame:
-    sums = parts.select("id", F.posexplode("equations")).groupBy("id", "pos").sum("col")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("total"))))
-
     def solve(equations: np.ndarray) -> np.ndarray:
         width = math.isqrt(len(equations))
         gram = equations[1:-width].reshape(width, width)
@@ -151,5 +164,8 @@ def _solve_split_ids(parts: DataFrame, penalty: Penalty, kind: str) -> DataFrame
     def solve_all(equations: pa.Array) -> pa.Array:
         return _ENCODERS[kind](np.apply_along_axis(solve, 1, to_matrix(equations)))
 
-    totals = sums.groupBy("id").agg(in_order["total"].alias("equations"))
+    numbers = parts.select("id", F.posexplode("equations"))
+    sums = numbers.groupBy("id", "pos").agg(F.sum("col").alias("total"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
+    totals = sums.groupBy("id").agg(in_order.alias("equations"))
     return totals.select("id", solve_all("equations").alias("features"))

@@ -1,35 +1,24 @@
 """Top-k dot products of dense vectors.
 
-Items that outgrow one block are sorted into cells of similar length and direction. A query first
-visits its most promising cell, which gives it a score to beat, and then only the cells whose upper
-bound reaches that score (Ram and Gray 2012; Teflioudi, Gemulla and Mykytiuk 2015).
+Items that outgrow one block are indexed in ``cells``. A query first visits its most promising
+block, which gives it a score to beat, and then only the blocks that can reach that score.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelrank.functions.scores import UNBOUNDED
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
-from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile, with_offset
-from reelrank.operators.tiles import expand_ranges, slices, to_matrix
-from reelrank.runtime import (
-    checkpoint,
-    materialize,
-    spread,
-    store_with_count,
-    store_with_totals,
-    together,
-)
+from reelrank.operators.search import cells
+from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
+from reelrank.operators.tiles import slices, to_matrix
+from reelrank.runtime import checkpoint, materialize, store_with_count, store_with_totals, together
 
 # The vectors of one block hold about this many numbers.
 BLOCK_NUMBERS = 2**22
@@ -39,29 +28,11 @@ BLOCK_NUMBERS = 2**22
 SPARE_COPIES = 128
 MAX_UNCHECKED_COPIES = 32_768
 
-# These two bound the cell directory, the only thing that is collected and broadcast.
-MAX_DIRECTIONS = 16_384
-MAX_LENGTH_CLASS = 16
-
-# Covers the error of arccos near 1, so that rounding cannot make a bound too low.
-_ANGLE_SLACK = 1e-6
-
 _QUERIES_PER_PASS = 2_048
 _FIRST_STRIPE = 512
 _WIDEST_STRIPE = 8_192
 
 
-class _Cells(NamedTuple):
-    """One array entry per cell, except for ``axes``, which ``direction`` points into."""
-
-    axes: np.ndarray
-    direction: np.ndarray
-    max_length: np.ndarray
-    max_angle: np.ndarray
-    first_block: np.ndarray
-    n_blocks: np.ndarray
-
-
 def dense_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -75,7 +46,7 @@ def dense_top_k(
     """Each query's ``k`` best items by ``offset + dot product``, clipped to ``bounds``.
 
     ``offset`` is an optional column of ``queries``. The result is exact unless ``probes`` is given:
-    a query then visits that many cells per tenfold of their number, which keeps recall steady as
+    a query then visits that many blocks per tenfold of their number, which keeps recall steady as
     the items grow, and more only if those do not fill its list.
     """
     (queries, n_queries), (items, size) = together(
@@ -86,17 +57,18 @@ def dense_top_k(
     n_items, block_size = size["n"], block_size or BLOCK_NUMBERS // (size["width"] or 1)
     scan = Scan(_score_tile, k, excluded, bounds)
 
-    def search(queries: DataFrame, n_queries: int, items: DataFrame, n_items: int) -> DataFrame:
-        if n_items <= block_size:
-            return scan.one_block(queries, n_queries, items)
-        return _search_cells(scan, queries, *_place_in_cells(items, n_items, block_size), probes)
+    def search(asking: DataFrame, n_asking: int, offered: DataFrame, n_offered: int) -> DataFrame:
+        if n_offered <= block_size:
+            return scan.one_block(asking, n_asking, offered)
+        placed, directory = cells.place_in_cells(offered, n_offered, block_size)
+        return _search_cells(scan, asking, placed, directory, probes)
 
     if n_items <= min(block_size, MAX_UNCHECKED_COPIES):
         return search(queries, n_queries, items, n_items)
+
     keyed = items.withColumn("_copy_key", F.struct(F.xxhash64("vector"), F.hash("vector")))
-    leaders, n_leaders = store_with_count(
-        top_k(keyed, "_copy_key", ["item_id"], k + SPARE_COPIES), checkpoint
-    )
+    leaders = top_k(keyed, "_copy_key", ["item_id"], k + SPARE_COPIES)
+    leaders, n_leaders = store_with_count(leaders, checkpoint)
     found = search(queries, n_queries, leaders[items.columns], n_leaders)
     if n_leaders == n_items or excluded is None:
         return found
@@ -120,116 +92,27 @@ def _short_of_copies(
 
 
 def _search_cells(
-    scan: Scan, queries: DataFrame, placed: DataFrame, directory: _Cells, probes: int | None
+    scan: Scan, queries: DataFrame, placed: DataFrame, directory: cells.Cells, probes: int | None
 ) -> DataFrame:
-    cells = queries.sparkSession.sparkContext.broadcast(tuple(directory))
-    unvisited = queries.withColumn("floor", F.lit(-math.inf))
     n_first = math.ceil(probes * max(1, math.log10(len(directory.axes)))) if probes else 1
-    first_probes = materialize(_route(unvisited, cells, partial(_most_promising, n=n_first)))
+    unvisited = queries.withColumn("floor", F.lit(-math.inf))
+    first_probes = cells.route(unvisited, directory, partial(cells.most_promising, n=n_first))
+    first_probes = materialize(first_probes)
     first = materialize(scan.merge(scan.blocks(first_probes, queries, placed)))
 
-    to_beat = first.where(F.col("rank") == scan.k).select("query_id", F.col("score").alias("floor"))
+    to_beat = first.where(F.col("rank") == scan.k).selectExpr("query_id", "score AS floor")
     unsettled = queries.join(to_beat, "query_id", "left")
     if probes:
         unsettled = unsettled.where(F.col("floor").isNull())
-    in_reach = partial(_in_reach, bounds=scan.bounds)
-    needed = _route(unsettled.fillna(-math.inf, ["floor"]), cells, in_reach)
-    later_probes, n_later = store_with_count(
-        needed.join(first_probes, ["query_id", "block"], "left_anti")
-    )
+    unsettled = unsettled.fillna(-math.inf, ["floor"])
+    needed = cells.route(unsettled, directory, partial(cells.within_reach, bounds=scan.bounds))
+    later_probes = needed.join(first_probes, ["query_id", "block"], "left_anti")
+    later_probes, n_later = store_with_count(later_probes)
     if not n_later:
         return first
     return scan.merge(first.unionByName(scan.blocks(later_probes, queries, placed)))
 
 
-def _place_in_cells(items: DataFrame, n_items: int, block_size: int) -> tuple[DataFrame, _Cells]:
-    """Give each item a ``block``: small cells share one, and large cells are split by hash."""
-    spark = items.sparkSession
-    n_directions = min(MAX_DIRECTIONS, math.ceil(2 * n_items / block_size))
-    picked = items.orderBy(F.xxhash64("item_id")).limit(n_directions).select("vector").toArrow()
-    axes, _ = _directions_and_lengths(to_matrix(picked["vector"]))
-    shared_axes = spark.sparkContext.broadcast(axes)
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units, lengths = _directions_and_lengths(to_matrix(batch["vector"]))
-            parts = slices(units, n_directions)
-            nearest = np.concatenate([(part @ shared_axes.value.T).argmax(1) for part in parts])
-            angles = np.arccos((units * shared_axes.value[nearest]).sum(axis=1).clip(-1, 1))
-            yield pa.record_batch(
-                [*batch.columns, nearest, lengths, angles],
-                names=[*batch.column_names, "_direction", "_length", "_angle"],
-            )
-
-    added = StructType.fromDDL("_direction bigint, _length double, _angle double")
-    located = checkpoint(spread(items, "item_id").mapInArrow(locate, StructType([*items.schema, *added])))
-    half_octave = F.greatest(F.round(2 * F.log2("_length")), F.lit(-MAX_LENGTH_CLASS))
-    located = located.withColumn("_class", F.least(half_octave, F.lit(MAX_LENGTH_CLASS)))
-    directory = (
-        located.groupBy("_class", "_direction")
-        .agg(F.count("*").alias("n"), F.max("_length").alias("length"), F.max("_angle").alias("a"))
-        .toArrow()
-        .sort_by([("_class", "descending"), ("_direction", "ascending")])
-    )
-    sizes = directory["n"].to_numpy()
-    cells = _Cells(
-        axes,
-        *(directory[name].to_numpy() for name in ("_direction", "length", "a")),
-        first_block=(sizes.cumsum() - sizes) // block_size,
-        n_blocks=np.maximum(1, sizes // block_size),
-    )
-    spans = directory.select(["_class", "_direction"])
-    spans = spans.append_column("_first", [cells.first_block]).append_column("_n", [cells.n_blocks])
-    block = F.col("_first") + F.pmod(F.xxhash64("item_id"), "_n")
-    placed = located.join(F.broadcast(spark.createDataFrame(spans)), ["_class", "_direction"])
-    return placed.select(*items.columns, block.alias("block")), cells
-
-
-def _route(
-    queries: DataFrame, cells: Broadcast, choose: Callable[[pa.RecordBatch, _Cells], np.ndarray]
-) -> DataFrame:
-    """The distinct ``(query_id, floor, block)`` of the cells that ``choose`` marks per query."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directory = _Cells(*cells.value)
-        first_block, n_blocks = directory.first_block, directory.n_blocks
-        block_count = (first_block + n_blocks).max()
-        for batch in batches:
-            for rows in slices(np.arange(len(batch)), len(n_blocks)):
-                at, cell = np.nonzero(choose(batch.take(rows), directory))
-                blocks = expand_ranges(first_block[cell], n_blocks[cell])
-                visits = np.unique(np.repeat(rows[at], n_blocks[cell]) * block_count + blocks)
-                probes = batch.select(["query_id", "floor"]).take(visits // block_count)
-                yield probes.append_column("block", pa.array(visits % block_count))
-
-    schema = queries.select("query_id", "floor", F.lit(0).cast("bigint").alias("block")).schema
-    return with_offset(queries)["query_id", "vector", "offset", "floor"].mapInArrow(route, schema)
-
-
-def _most_promising(queries: pa.RecordBatch, cells: _Cells, n: int) -> np.ndarray:
-    promise = (to_matrix(queries["vector"]) @ cells.axes.T)[:, cells.direction] * cells.max_length
-    n = min(n, promise.shape[1])
-    chosen = np.zeros(promise.shape, bool)
-    np.put_along_axis(chosen, np.argpartition(promise, -n, axis=1)[:, -n:], True, axis=1)
-    return chosen
-
-
-def _in_reach(queries: pa.RecordBatch, cells: _Cells, bounds: tuple[float, float]) -> np.ndarray:
-    """The cells whose longest possible vector at the closest possible angle reaches the floor."""
-    units, lengths = _directions_and_lengths(to_matrix(queries["vector"]))
-    angles = np.arccos((units @ cells.axes.T).clip(-1, 1))[:, cells.direction]
-    closest = (angles - cells.max_angle - _ANGLE_SLACK).clip(0, np.pi / 2)
-    best = queries["offset"].to_numpy()[:, None] + np.outer(lengths, cells.max_length) * np.cos(
-        closest
-    )
-    return best.clip(*bounds) > queries["floor"].to_numpy()[:, None] - SCORE_SLACK
-
-
-def _directions_and_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(vectors, axis=1)
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
-
-
 def _score_tile(tile: Tile) -> Iterator[Matches]:
     """Go through the items from long to short, and stop for a query once the rest is too short."""
     queries, items = to_matrix(tile.queries["vector"]), to_matrix(tile.items["vector"])
@@ -254,5 +137,6 @@ def _score_tile(tile: Tile) -> Iterator[Matches]:
             yield best.pick(~is_open[best.queries])
             pending, best = pending[is_open[pending]], best.pick(is_open[best.queries])
             end = start + min(max(_FIRST_STRIPE, 2 * start), _WIDEST_STRIPE)
-            best, start = tile.keep_best(Matches.of([best, *contenders(pending, start, end)])), end
+            best = tile.keep_best(Matches.of([best, *contenders(pending, start, end)]))
+            start = end
         yield best

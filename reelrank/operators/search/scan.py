@@ -68,7 +68,7 @@ class Tile:
         return np.repeat(np.arange(len(rows)), counts), items
 
     def contenders(self, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray) -> Matches:
-        """The cells of a matrix of dot products that can enter a top ``k``; never minus infinity."""
+        """The finite cells of a matrix of dot products that can enter a top ``k``."""
         cut = self.floors[rows]
         if len(columns) > self.k and (self._kth_item[rows] == len(self.items)).any():
             kth = np.partition(dots, -self.k, axis=1)[:, -self.k] + self.offsets[rows]

@@ -6,44 +6,21 @@ of their parts from ``t`` on (Anastasiu and Karypis 2014). Common terms have sho
 visits their long posting lists only as far as its score to beat demands.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import SkewedFacts, lookup
+from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
+from reelrank.operators.search.products import dot_matrix
 from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
-from reelrank.operators.tiles import expand_ranges, map_tiles, slices
-from reelrank.runtime import (
-    checkpoint,
-    materialize,
-    store_with_count,
-    store_with_totals,
-    together,
-)
+from reelrank.runtime import checkpoint, materialize, store_with_count, store_with_totals, together
 
 ONE_BLOCK_ENTRIES = 4_000_000
 POSTINGS_PER_BLOCK = 4_096
-VECTORS_PER_STRIPE = 512
-
-# Within a tile, a term that this share of all pairs has in common is cheaper as a matrix column.
-_DENSE_SHARE = 0.005
-_MAX_DENSE_TERMS = 128
-
-
-class _Entries(NamedTuple):
-    """The entries of a column of vectors, in row order, with terms as numbers."""
-
-    row: np.ndarray
-    term: np.ndarray
-    weight: np.ndarray
 
 
 def sparse_top_k(
@@ -73,86 +50,6 @@ def sparse_top_k(
     return scan.merge(matches.groupBy(*pair).agg(F.max("score").alias("score")))
 
 
-def likely_close_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
-    """Most ``(query_id, item_id, score)`` of unit ``(id, vector)`` rows that reach ``min_score``.
-
-    Only pairs that agree on terms which are prominent in both are scored, in full. A pair that owes
-    its score to many faint terms is missed. Common terms are faint, which keeps the join sparse.
-    """
-    min_evidence, min_product = min_score / 2, min_score / 4
-    # Long texts have only small weights; scale them up until their heaviest term is evidence.
-    boost = F.greatest(
-        F.lit(1.0), 1.01 * math.sqrt(min_evidence) / F.array_max(F.map_values("vector"))
-    )
-    entries = vectors.withColumn("boost", boost).select("id", "boost", F.explode("vector"))
-    weight = F.least(F.col("value") * F.col("boost"), F.lit(1.0))
-    entries = entries.select("id", F.col("key").alias("term"), weight.alias("weight"))
-    entries = entries.where(F.col("weight") >= min_product)
-
-    deepest = F.floor(2 * F.log2(F.col("weight") / min_product))
-    seeking = entries.select(
-        F.col("id").alias("query_id"),
-        "term",
-        F.col("weight").alias("query_weight"),
-        F.explode(F.sequence(F.lit(0), deepest)).alias("level"),
-    )
-    offered = entries.withColumn("level", F.floor(-2 * F.log2("weight")))
-    product = F.col("query_weight") * F.col("weight")
-    candidates = (
-        lookup(seeking, offered.withColumnRenamed("id", "item_id"), ["term", "level"])
-        .where((F.col("query_id") < F.col("item_id")) & (product >= min_product))
-        .groupBy("query_id", "item_id")
-        .agg(F.sum(product).alias("evidence"))
-        .where(F.col("evidence") >= min_evidence)
-    )
-    candidates = materialize(candidates.drop("evidence"))
-    pairs = lookup(candidates, vectors.toDF("query_id", "query_vector"), "query_id")
-    pairs = SkewedFacts(pairs, "item_id", candidates).join(vectors.toDF("item_id", "vector"))
-    scored = pairs.select("query_id", "item_id", paired_dots("query_vector", "vector").alias("score"))
-    close = checkpoint(scored).where(F.col("score") >= min_score)
-    itself = vectors.where("size(vector) > 0").selectExpr("id", "id", "1D")
-    return close.union(close["item_id", "query_id", "score"]).union(itself)
-
-
-def paired_dots(left: str, right: str) -> Column:
-    """The dot product of two vector columns, in time linear in their lengths; 0 for null."""
-
-    @F.arrow_udf("double")
-    def multiply(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        a, b, n_terms = _coded_entries(lefts, rights)
-        cells = (a.row * n_terms + a.term, b.row * n_terms + b.term)
-        _, in_a, in_b = np.intersect1d(*cells, assume_unique=True, return_indices=True)
-        sums = np.bincount(a.row[in_a], a.weight[in_a] * b.weight[in_b], len(lefts))
-        return pa.array(sums, pa.float64())
-
-    return multiply(left, right)
-
-
-def similarity_matrix(vectors: DataFrame) -> DataFrame:
-    """The non-zero ``score`` of all pairs of ``(id, vector)`` rows, with ``id_a <= id_b``.
-
-    Other columns come along with the suffixes ``_a`` and ``_b``. The matrix itself is the result,
-    so it is computed tile by tile and never shuffled.
-    """
-    vectors, n_vectors = store_with_count(vectors)
-    n_stripes = max(1, math.ceil(n_vectors / VECTORS_PER_STRIPE))
-    striped = vectors.withColumn("stripe", F.pmod(F.xxhash64("id"), F.lit(n_stripes)))
-
-    def copies(partners: str, low: str, high: str) -> DataFrame:
-        copied = striped.withColumn("partner", F.explode(F.expr(partners)))
-        return copied.withColumn("tile", F.expr(f"{high} * ({high} + 1) div 2 + {low}"))
-
-    carried = dict(vectors.drop("vector").dtypes)
-    fields = [f"{name}_{side} {kind}" for name, kind in carried.items() for side in "ab"]
-    return map_tiles(
-        copies(f"sequence(stripe, {n_stripes - 1})", "stripe", "partner"),
-        copies("sequence(0, stripe)", "partner", "stripe"),
-        partial(_non_zero_scores, carried=list(carried)),
-        ", ".join([*fields, "score double"]),
-        n_stripes * (n_stripes + 1) // 2,
-    )
-
-
 def _route_by_term(
     queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -209,7 +106,7 @@ def _scores_to_beat(
 
 
 def _fillers(queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
-    """Each query's first ``k`` allowed items at score 0, for lists that shared terms leave short."""
+    """Each query's first ``k`` allowed items at score 0, to fill up short lists."""
     in_order, n_items = with_position(items.drop("vector"), ["item_id"])
     lists = queries.drop("vector")
     if excluded is None:
@@ -226,67 +123,6 @@ def _score_tile(tile: Tile, keep_zeros: bool) -> Iterator[Matches]:
     columns = np.arange(len(tile.items))
     if not keep_zeros:
         tile.floors = np.maximum(tile.floors, SCORE_SLACK)
-    for rows, dots in _products(tile.queries["vector"], tile.items["vector"]):
+    for rows, dots in dot_matrix(tile.queries["vector"], tile.items["vector"]):
         dots[tile.exclusions(rows)] = -np.inf
         yield tile.keep_best(tile.contenders(rows, columns, dots))
-
-
-def _non_zero_scores(left: pa.Table, right: pa.Table, carried: list[str]) -> pa.Table:
-    both = pa.concat_tables([left.select(carried), right.select(carried)])
-    ids = both["id"].to_numpy()
-    scores = np.zeros((len(left), len(right)))
-    if scores.size:
-        for rows, part in _products(left["vector"], right["vector"]):
-            scores[rows] = part
-        if left["stripe"][0] == right["stripe"][0]:
-            scores[ids[: len(left), None] > ids[len(left) :]] = 0
-    rows, columns = np.nonzero(scores)
-    ends = np.stack([rows, columns + len(left)])
-    a, b = np.where(ids[ends[0]] <= ids[ends[1]], ends, ends[::-1])
-    sides = {f"{name}_{s}": both[name].take(at) for name in carried for s, at in zip("ab", (a, b))}
-    return pa.table({**sides, "score": scores[rows, columns]})
-
-
-def _products(
-    queries: pa.ChunkedArray, items: pa.ChunkedArray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slices of the queries-by-items matrix of dot products, each with its row numbers."""
-    asked, offered, n_terms = _coded_entries(queries.combine_chunks(), items.combine_chunks())
-    holders = np.bincount(offered.term, minlength=n_terms)
-    n_pairs = holders * np.bincount(asked.term, minlength=n_terms)
-    common = np.argsort(-n_pairs)[:_MAX_DENSE_TERMS]
-    common = common[n_pairs[common] > _DENSE_SHARE * len(queries) * len(items)]
-
-    def dense_part(entries: _Entries, n_rows: int) -> np.ndarray:
-        column = np.full(n_terms, -1)
-        column[common] = np.arange(len(common))
-        matrix = np.zeros((n_rows, len(common) + 1))
-        matrix[entries.row, column[entries.term]] = entries.weight
-        return matrix[:, :-1]
-
-    dense_queries, dense_items = dense_part(asked, len(queries)), dense_part(offered, len(items))
-    dense_items = np.ascontiguousarray(dense_items.T)
-    by_term, first_posting = np.argsort(offered.term, kind="stable"), holders.cumsum() - holders
-    postings = _Entries(*(values[by_term] for values in offered))
-    holders[common] = 0
-    for rows in slices(np.arange(len(queries)), len(items)):
-        scores = dense_queries[rows] @ dense_items
-        own = slice(*asked.row.searchsorted([rows[0], rows[-1] + 1]))
-        counts = holders[asked.term[own]]
-        met = expand_ranges(first_posting[asked.term[own]], counts)
-        cells = np.repeat((asked.row[own] - rows[0]) * len(items), counts) + postings.row[met]
-        np.add.at(scores.ravel(), cells, np.repeat(asked.weight[own], counts) * postings.weight[met])
-        yield rows, scores
-
-
-def _coded_entries(left: pa.Array, right: pa.Array) -> tuple[_Entries, _Entries, int]:
-    """The entries of two map columns with shared term numbers, and the number of terms."""
-    entry = pa.struct([left.type.key_field, left.type.item_field.with_nullable(True)])
-    lists = pa.concat_arrays([side.cast(pa.list_(entry)) for side in (left, right)])
-    terms, weights = lists.flatten().flatten()
-    coded = terms.dictionary_encode()
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    rows = np.repeat(np.r_[: len(left), : len(right)], sizes)
-    columns = (rows, coded.indices.to_numpy(), weights.to_numpy())
-    first, second = zip(*(np.split(column, [sizes[: len(left)].sum()]) for column in columns))
-    return _Entries(*first), _Entries(*second), len(coded.dictionary)

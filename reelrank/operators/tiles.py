@@ -19,21 +19,24 @@ SLICE_CELLS = 2**17
 TileStep = Callable[[pa.Table, pa.Table], pa.Table]
 
 
+def deal(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group rows by ``tile`` and deal the tiles out to tasks in turn, more evenly than a hash."""
+    tasks = max(1, min(tasks, MAX_TASKS))
+    dealt = rows.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
+    # Fresh aliases: a cogroup confuses the columns of two sides that share their lineage.
+    return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "tile")
+
+
 def map_tiles(
     left: DataFrame, right: DataFrame, step: TileStep, schema: StructType | str, tasks: int
 ) -> DataFrame:
     """Call ``step`` with the rows of both frames that have the same ``tile`` number."""
-    tasks = max(1, min(tasks, MAX_TASKS))
-
-    def by_tile(frame: DataFrame) -> GroupedData:
-        dealt = frame.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
-        # Fresh aliases: a cogroup confuses the columns of two sides that share their lineage.
-        return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "tile")
 
+    # Spark checks the number of parameters, which a partial function does not show.
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return step(left_rows, right_rows)
 
-    return by_tile(left).cogroup(by_tile(right)).applyInArrow(run, schema)
+    return deal(left, tasks).cogroup(deal(right, tasks)).applyInArrow(run, schema)
 
 
 def flat(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:

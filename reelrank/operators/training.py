@@ -20,7 +20,7 @@ from reelrank.operators.ratings import distinct_items, rating_counts
 from reelrank.operators.ridge import Penalty, Regressions
 from reelrank.operators.sampling import SEED
 from reelrank.operators.tiles import gram_matrix, to_lists, to_matrix, to_packed
-from reelrank.runtime import checkpoint, materialize, spread, together
+from reelrank.runtime import checkpoint, materialize, materialize_all, spread, together
 
 N_FACTORS = 100
 PENALTY = 0.15
@@ -113,7 +113,7 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     of_new_users = lookup(ratings, model.users.select("user_id"), "user_id", "left_anti")
     known = lookup(of_new_users, model.movies["movie_id", "bias"], "movie_id")
     target = F.col("rating") - model.global_mean - F.col("bias")
-    observations = materialize(known.select("row_id", "user_id", "movie_id", target.alias("target")))
+    observations = materialize(known["row_id", "user_id", "movie_id", target.alias("target")])
     penalty = Penalty(
         constant=[USER_DAMPING] + [0.0] * model.n_factors,
         per_row=[0.0] + [STORED_PENALTY] * model.n_factors,
@@ -128,25 +128,14 @@ def learn_from_batch(model: FactorModel, ratings: DataFrame) -> FactorModel:
     First users and then movies move to reduce the batch's errors, against a penalty on the move.
     Unlike a gradient step this cannot overshoot, however many ratings an id has in the batch.
     """
-    batch = replace(
-        model,
-        users=materialize(starting_values(model, ratings, "user_id")),
-        movies=materialize(starting_values(model, ratings, "movie_id")),
+    users, movies = materialize_all(
+        starting_values(model, ratings, "user_id"), starting_values(model, ratings, "movie_id")
     )
-
-    def moved(own: DataFrame, fixed: DataFrame, key: str, other: str, damping: float) -> DataFrame:
-        penalty = Penalty(constant=[damping] + [FEATURE_INERTIA] * model.n_factors)
-        moves = _solve_with_bias(materialize(_residuals(batch, ratings)), key, other, fixed, penalty)
-        moves = moves.selectExpr(key, "bias AS bias_move", "features AS moves")
-        return materialize(
-            own.join(moves, key).selectExpr(
-                key, "bias + bias_move AS bias", "zip_with(features, moves, (a, b) -> a + b) features"
-            )
-        )
-
-    batch = replace(batch, users=moved(batch.users, batch.movies, "user_id", "movie_id", USER_DAMPING))
-    movies = moved(batch.movies, batch.users, "movie_id", "user_id", MOVIE_DAMPING)
-    return replace(batch, movies=movies)
+    errors = _residuals(replace(model, users=users, movies=movies), ratings)
+    users = _moved(users, movies, errors, [USER_DAMPING] + [FEATURE_INERTIA] * model.n_factors)
+    errors = _residuals(replace(model, users=users, movies=movies), ratings)
+    movies = _moved(movies, users, errors, [MOVIE_DAMPING] + [FEATURE_INERTIA] * model.n_factors)
+    return replace(model, users=users, movies=movies)
 
 
 def starting_values(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
@@ -157,8 +146,19 @@ def starting_values(model: FactorModel, ratings: DataFrame, key: str) -> DataFra
     return joined.select(key, "bias", features.alias("features"))
 
 
+def _moved(own: DataFrame, fixed: DataFrame, errors: DataFrame, inertia: list[float]) -> DataFrame:
+    """One side's bias and features after the move that best explains the errors."""
+    key, other = own.columns[0], fixed.columns[0]
+    moves = _solve_with_bias(checkpoint(errors), key, other, fixed, Penalty(constant=inertia))
+    moved = own.join(moves.toDF(key, "bias_move", "moves"), key).selectExpr(
+        key, "bias + bias_move AS bias", "zip_with(features, moves, (a, b) -> a + b) AS features"
+    )
+    return materialize(moved)
+
+
 def _biases_of(model: FactorModel) -> FactorModel:
-    users, movies = (table.withColumn("features", zeros(0)) for table in (model.users, model.movies))
+    users = model.users.withColumn("features", zeros(0))
+    movies = model.movies.withColumn("features", zeros(0))
     return replace(model, users=users, movies=movies, n_factors=0)
 
 

@@ -43,7 +43,7 @@ def unseen_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user the ten most rated catalog movies they have not seen: the baseline to beat."""
+    """Give every user their ten most rated unseen catalog movies: the baseline to beat."""
     inputs = Inputs(spark, data_dir)
     log, known = inputs.table("ratings"), catalog.catalog_ids(inputs.table("movies"))
     counts = catalog.restrict_to_catalog(ratings.rating_counts(log), known)

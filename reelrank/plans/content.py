@@ -19,7 +19,9 @@ def genre_model(inputs: Inputs) -> ContentModel:
     return content.fit_content_model(movies, inputs.stop_words())
 
 
-def genre_similarity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def genre_similarity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the whole genre similarity matrix as scores between groups of equal movies."""
     scores, members = content.item_similarity(genre_model(Inputs(spark, data_dir)))
     return Outputs(spark, output_dir).publish_all(genre_scores=scores, genre_groups=members)[0]
@@ -84,7 +86,7 @@ def new_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbour_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell in how few genre recommendations each movie is reached from a requested title, if ever."""
+    """Count the genre recommendations that lead from a requested title to each movie, if any do."""
     inputs = Inputs(spark, data_dir)
     model = genre_model(inputs)
     steps = content.similar_items(model).selectExpr("seed_id AS source", "movie_id AS target")

@@ -1,6 +1,6 @@
 """Jobs that measure how good the recommenders are."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.values import is_liked, power_of_ten_band
@@ -44,7 +44,8 @@ def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each user's Precision@10 and recall under the stored model."""
     inputs = Inputs(spark, data_dir)
-    relevant = ratings.rating_counts(inputs.table("ratings"), "user_id", n_rel=F.count_if(is_liked()))
+    log = inputs.table("ratings")
+    relevant = ratings.rating_counts(log, "user_id", n_rel=F.count_if(is_liked()))
     scored = evaluation.user_precision_at_k(stored_predictions(inputs)).join(relevant, "user_id")
     return scored.selectExpr(
         "user_id",
@@ -65,25 +66,7 @@ def ranking_metric_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the stored model errs: known or unknown ids, rare or popular movies."""
-    inputs = Inputs(spark, data_dir)
-    log = inputs.table("ratings")
-    segment = ["known_user", "known_movie"]
-    per_movie = factors.predict_ratings(stored_model(inputs), log).groupBy("movie_id", *segment).agg(
-        F.count("*").alias("n"),
-        F.expr("sum((est - rating) * (est - rating)) AS squared"),
-        F.expr("sum(abs(est - rating)) AS absolute"),
-        F.sum("est").alias("est"),
-        F.sum("rating").alias("rating"),
-    )
-    # A movie has at most two rows here, for known and for unknown users.
-    band = power_of_ten_band(F.sum("n").over(Window.partitionBy("movie_id")))
-    return per_movie.withColumn("popularity_band", band).groupBy(*segment, "popularity_band").agg(
-        F.sum("n").alias("n_ratings"),
-        F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
-        F.expr("sum(absolute) / sum(n) AS mae"),
-        F.expr("sum(est) / sum(n) AS mean_est"),
-        F.expr("sum(rating) / sum(n) AS mean_rating"),
-    )
+    return evaluation.error_by_segment(stored_predictions(Inputs(spark, data_dir)))
 
 
 def content_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +80,8 @@ def popular_content_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     log = inputs.table("ratings")
     popular = ratings.popular_catalog(log, inputs.table("movies"))
-    return evaluation.content_precision(content.fit_content_model(popular, inputs.stop_words()), log)
+    model = content.fit_content_model(popular, inputs.stop_words())
+    return evaluation.content_precision(model, log)
 
 
 def user_content_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +108,13 @@ def leave_last_out_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     users = materialize(evaluation.last_two_likes(catalog.restrict_to_catalog(log, model.movies)))
     targets = users.selectExpr("user_id", "target_id AS movie_id")
     visible = materialize(lookup(log, targets, targets.columns, "left_anti")[targets.columns])
-    counts = model.movies["movie_id", "row_id"].join(ratings.rating_counts(visible), "movie_id", "left")
+    movies = model.movies["movie_id", "row_id"]
+    counts = movies.join(ratings.rating_counts(visible), "movie_id", "left").fillna(0)
     seeds = model.with_vector(users.selectExpr("user_id", "seed_id AS movie_id"))
     by_content, by_popularity = together(
         spark,
         lambda: content.recommend_unseen(model, seeds, visible),
-        lambda: ratings.popular_unseen(counts.fillna(0), users, visible),
+        lambda: ratings.popular_unseen(counts, users, visible, tiebreak="row_id"),
     )
     return _compare(
         content=evaluation.hit_rate(by_content, targets),
@@ -142,10 +127,10 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     log, model = inputs.table("ratings"), genre_model(inputs)
     rated = ratings.rating_counts(log, popularity_band=power_of_ten_band(F.count("*")))
-    users = inputs.requesting_users()
+    movies, users = model.movies.select("movie_id"), inputs.requesting_users()
     bands, by_title, by_user = together(
         spark,
-        lambda: materialize(model.movies.select("movie_id").join(rated, "movie_id", "left").fillna(0)),
+        lambda: materialize(movies.join(rated, "movie_id", "left").fillna(0)),
         lambda: content.recommend_by_title(model, inputs.table("title_requests")).where("rank > 0"),
         lambda: factors.best_of_log(stored_model(inputs), log, users),
     )

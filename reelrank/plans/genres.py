@@ -1,6 +1,6 @@
 """Jobs on the parsed genre lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import best_first
@@ -28,25 +28,28 @@ def movie_genres(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much and how well each genre is rated per year; genre -1 holds movies without one."""
+    """Show how much and how well each genre is rated per year; -1 stands for no genre."""
     inputs = Inputs(spark, data_dir)
     genres = materialize(catalog.movie_genres(_catalog(inputs))["movie_id", "genre_id"])
     log = inputs.table("ratings").withColumn("rated_year", utc_year(F.col("rated_epoch")))
     group = ["genre_id", "rated_year"]
 
-    def by_genre(rows: DataFrame) -> DataFrame:
-        return lookup(rows, genres, "movie_id", "left").fillna(NO_GENRE, ["genre_id"])
+    def by_genre(rows: DataFrame) -> GroupedData:
+        labelled = lookup(rows, genres, "movie_id", "left")
+        return labelled.fillna(NO_GENRE, ["genre_id"]).groupBy(group)
 
     per_movie = log.groupBy("movie_id", "rated_year").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("stars"), F.count_if(is_liked()).alias("likes")
+        F.count("*").alias("n"),
+        F.sum("rating").alias("stars"),
+        F.count_if(is_liked()).alias("likes"),
     )
-    totals = by_genre(per_movie).groupBy(group).agg(
+    totals = by_genre(per_movie).agg(
         F.sum("n").alias("n_ratings"),
         F.count("*").alias("n_movies"),
         (F.sum("stars") / F.sum("n")).alias("mean_rating"),
         (F.sum("likes") / F.sum("n")).alias("liked_share"),
     )
-    audiences = by_genre(log).groupBy(group).agg(F.count_distinct("user_id").alias("n_users"))
+    audiences = by_genre(log).agg(F.count_distinct("user_id").alias("n_users"))
     return totals.join(audiences, group).select(
         *group, "n_ratings", "n_users", "n_movies", "mean_rating", "liked_share"
     )

@@ -55,7 +55,7 @@ def merge_catalog_updates(
 def refresh_similar_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored neighbour table up to date with the catalog updates; list changed neighbours.
+    """Update the stored neighbour table after catalog changes, and list the changed neighbours.
 
     Any update shifts the inverse document frequencies, so the lists are refitted. Rows whose score
     alone changed are merged too, but not listed.
@@ -92,6 +92,6 @@ def _updated_lists(inputs: Inputs) -> DataFrame:
     """Neighbours in the updated catalog; on ties, inserted movies come last, by their id."""
     movies = catalog.clean_catalog(inputs.table("movies"))
     updated = merging.updated_catalog(movies, inputs.table("movie_updates"))
-    ordered, _ = with_position(updated.drop("title"), [F.col("row_id").asc_nulls_last(), "movie_id"])
+    ordered, _ = with_position(updated.drop("title"), [F.asc_nulls_last("row_id"), "movie_id"])
     renumbered = ordered.selectExpr("movie_id", "position AS row_id", "genres")
     return content.similar_items(content.fit_content_model(renumbered, inputs.stop_words()))

@@ -14,7 +14,7 @@ QUANTILES_PER_MILLE = (250, 500, 750, 900, 990, 999)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows at each preparation stage, to see what cleaning loses and joining multiplies."""
+    """Count the rows at each preparation stage, to see which lose and which multiply rows."""
     inputs = Inputs(spark, data_dir)
     movies, log = inputs.table("movies"), inputs.table("ratings")
     copies = catalog.item_features(movies, ()).groupBy("movie_id").agg(F.count("*").alias("copies"))
@@ -99,7 +99,7 @@ def rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("genres") | F.col("genres").isin("", "[]"), "no_genres")
         .otherwise("complete")
     )
-    known = catalog.clean_catalog(inputs.table("movies")).select("movie_id", state.alias("metadata"))
+    known = catalog.clean_catalog(inputs.table("movies"))["movie_id", state.alias("metadata")]
     described = audiences.join(known, "movie_id", "left").fillna("absent", ["metadata"])
     return catalog.flag_members(described, inputs.table("movie_factors"), "in_model")
 
@@ -110,7 +110,7 @@ def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the movies that hold a thousandth of the log, in one pass and with approximate counts."""
+    """Find the movies that hold a thousandth of the log, in one pass, with approximate counts."""
     found = sketches.heavy_hitters(Inputs(spark, data_dir).table("ratings"), "movie_id")
     return found.toDF("movie_id", "approx_ratings", "total_ratings")
 

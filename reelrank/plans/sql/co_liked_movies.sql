@@ -6,7 +6,8 @@ scored AS (
     FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
     GROUP BY ALL)
 SELECT seed_id,
-       row_number() OVER (PARTITION BY seed_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
+       row_number() OVER (PARTITION BY seed_id
+                          ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
        movie_id, n_common, score
 FROM scored
 QUALIFY rank <= 10

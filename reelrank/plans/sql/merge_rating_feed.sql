@@ -7,4 +7,5 @@ FROM (SELECT *, false AS from_feed FROM ratings
       UNION ALL BY NAME
       SELECT *, true AS from_feed FROM valid_events)
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
-                           ORDER BY rated_epoch DESC, from_feed DESC, event_id DESC, row_id DESC) = 1
+                           ORDER BY rated_epoch DESC, from_feed DESC,
+                                    event_id DESC, row_id DESC) = 1

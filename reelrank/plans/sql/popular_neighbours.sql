@@ -10,7 +10,8 @@ shared AS (
     FROM weights a JOIN weights b USING (term)
     GROUP BY ALL)
 SELECT seed_id, movie_id, title, coalesce(dot, 0) AS score,
-       row_number() OVER (PARTITION BY seed_id ORDER BY round(score, 9) DESC, row_id)::INT - 1 AS rank
+       row_number() OVER (PARTITION BY seed_id
+                          ORDER BY round(score, 9) DESC, row_id)::INT - 1 AS rank
 FROM (SELECT s.movie_id AS seed_id, c.* FROM popular_catalog s, popular_catalog c)
 LEFT JOIN shared USING (seed_id, movie_id)
 QUALIFY rank BETWEEN 1 AND 10

@@ -8,4 +8,5 @@ WITH ranked AS (
     LEFT JOIN user_factors u USING (user_id)
     LEFT JOIN movie_factors m USING (movie_id)
     QUALIFY rank <= 10)
-SELECT user_id, rank::INT AS rank, movie_id, est, title FROM ranked JOIN clean_catalog USING (movie_id)
+SELECT user_id, rank::INT AS rank, movie_id, est, title
+FROM ranked JOIN clean_catalog USING (movie_id)

@@ -11,7 +11,8 @@ shared AS (
 refitted AS (
     SELECT seed_id, movie_id, coalesce(dot, 0) AS score,
            row_number() OVER (PARTITION BY seed_id
-                              ORDER BY round(score, 9) DESC, row_id NULLS LAST, movie_id) - 1 AS rank
+                              ORDER BY round(score, 9) DESC, row_id NULLS LAST,
+                                       movie_id) - 1 AS rank
     FROM (SELECT s.movie_id AS seed_id, c.movie_id, c.row_id
           FROM merge_catalog_updates s, merge_catalog_updates c)
     LEFT JOIN shared USING (seed_id, movie_id)

@@ -8,7 +8,8 @@ scored AS (
     FROM usable a JOIN usable b ON a.movie_id <> b.movie_id
     WHERE a.movie_id IN (SELECT movie_id FROM resolve_titles))
 SELECT seed_id,
-       row_number() OVER (PARTITION BY seed_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
+       row_number() OVER (PARTITION BY seed_id
+                          ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
        movie_id, title, score
 FROM scored
 QUALIFY rank <= 10

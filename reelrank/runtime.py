@@ -1,4 +1,4 @@
-"""Intermediate storage, size checks and concurrent actions.
+"""Intermediate storage, size checks, concurrent actions and literal tables.
 
 Intermediate results go to the shared folder named by ``spark.checkpoint.dir``, so losing an
 executor never loses them.
@@ -12,9 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.sources import filesystem
 
@@ -105,6 +107,18 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
+def one_row(spark: SparkSession, **values: int | float | str) -> DataFrame:
+    """A frame with one row of the given values."""
+    return spark.createDataFrame(pa.Table.from_pylist([values]))
+
+
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A frame of a few rows that a job put together; missing values are null."""
+    names = StructType.fromDDL(schema).names
+    table = pa.table({name: [row.get(name) for row in rows] for name in names})
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from reelrank.operators.factors import FactorModel
 from reelrank.operators.merging import newest_by, with_version
-from reelrank.runtime import together
+from reelrank.runtime import one_row, together
 from reelrank.sources.inputs import Inputs
-from reelrank.sources.outputs import Outputs, Table, one_row
+from reelrank.sources.outputs import Outputs, Table
 
 # The input tables user_factors and movie_factors come without these two numbers.
 STORED_MEAN = 3.5

@@ -8,15 +8,13 @@ readable. A table has one writer at a time.
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from reelrank.operators.joins import lookup
-from reelrank.runtime import new_folder, together
+from reelrank.runtime import new_folder, one_row, together
 from reelrank.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -51,16 +49,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_writes())
+        return any(self._live_writes())
 
     def version(self) -> int | None:
         """The version given to the last finished write."""
-        live = self._live_writes()
-        return live[0].version if live else None
+        return next((write.version for write in self._live_writes()), None)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows or those of a version; only those that match ``keys``, if given."""
-        live = self._live_writes(version)
+        live = list(self._live_writes(version))
         if not live:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
@@ -76,14 +73,13 @@ class Table:
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Append or upsert rows. A version the table already has is a replay and is skipped."""
-        live = self._live_writes()
-        applied = [write.version for write in live if write.version is not None]
-        if version is not None and applied and version <= max(applied):
+        applied = self.version()
+        if version is not None and applied is not None and version <= applied:
             return
         if not self._fold:
             self._write(rows, "added", version)
-        elif len(live) < self._compact_after:
-            self._write(self._fold(rows), "added" if live else "full", version)
+        elif (n_live := len(list(self._live_writes()))) < self._compact_after:
+            self._write(self._fold(rows), "added" if n_live else "full", version)
         else:
             self._write(self._fold(self.read().unionByName(rows)), "full", version)
 
@@ -106,16 +102,14 @@ class Table:
             if m
         ]
 
-    def _live_writes(self, version: int | None = None) -> list[_Write]:
+    def _live_writes(self, version: int | None = None) -> Iterator[_Write]:
         """Finished writes, newest first, back to the last full one."""
-        live = []
         for write in reversed(self._writes()):
             is_later = version is not None and (write.version or 0) > version
             if not is_later and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
-                live.append(write)
+                yield write
                 if write.is_full:
-                    break
-        return live
+                    return
 
 
 class Outputs:
@@ -152,15 +146,3 @@ class Outputs:
         """Log a few figures and publish them as a one-row table."""
         log.info("%s: %s", name, figures)
         self.publish(name, one_row(self.spark, **figures))
-
-
-def one_row(spark: SparkSession, **values: int | float | str) -> DataFrame:
-    """A frame with one row of the given values."""
-    return spark.createDataFrame(pa.Table.from_pylist([values]))
-
-
-def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A frame of a few rows that a job put together; missing values are null."""
-    names = StructType.fromDDL(schema).names
-    table = pa.table({name: [row.get(name) for row in rows] for name in names})
-    return spark.createDataFrame(table, schema).coalesce(1)

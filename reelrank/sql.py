@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, which the tests compare the jobs with.
 
-They lie in the ``sql`` folders beside the jobs and favour clarity over speed. A statement can select
-from the statements that its ``-- uses:`` line names.
+They lie in the ``sql`` folders beside the jobs and favour clarity over speed. A statement can
+select from the statements that its ``-- uses:`` line names.
 """
 
 import re

@@ -1,9 +1,9 @@
 """Exactly-once processing of streams that are delivered at least once and arbitrarily late.
 
 No watermark is safe when a row counts however late it comes, and deduplicating in the state store
-without one would grow the state forever. Rows are instead recorded in a ledger table, partitioned by
-the day of their timestamp. A repeat carries the timestamp of the original, so a batch consults only
-the days that it touches. Output tables skip a batch number that they have already applied.
+without one would grow the state forever. Rows are instead recorded in a ledger table, partitioned
+by the day of their timestamp. A repeat carries the timestamp of the original, so a batch consults
+only the days that it touches. Output tables skip a batch number that they have already applied.
 """
 
 from collections.abc import Callable, Sequence

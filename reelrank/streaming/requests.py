@@ -19,13 +19,14 @@ OUTCOME_WINDOW_MICROS = 3_600 * MICROS_PER_SECOND
 def stream_title_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Answer each title request once as it arrives; a title without neighbours gets a rank-0 row."""
+    """Answer each title request once as it arrives; an unknown title gets a rank-0 row."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("title_answers")
     movies = outputs.publish_once("catalog", lambda: catalog.clean_catalog(inputs.table("movies")))
 
     def titled_neighbours() -> DataFrame:
-        return catalog.attach_metadata(content.similar_items(genre_model(inputs)), movies, ["title"])
+        lists = content.similar_items(genre_model(inputs))
+        return catalog.attach_metadata(lists, movies, ["title"])
 
     neighbours = outputs.publish_once("titled_neighbours", titled_neighbours)
 
@@ -73,7 +74,8 @@ def stream_request_outcomes(
             lambda: event_ledger.record(events, batch_id),
         )
 
-    follow(request_stream.unionByName(event_stream, allowMissingColumns=True), outputs, match, every)
+    both = request_stream.unionByName(event_stream, allowMissingColumns=True)
+    follow(both, outputs, match, every)
     return table.read()
 
 

@@ -6,7 +6,8 @@ WITH counts AS (
     WHERE title IS NOT NULL
     GROUP BY ALL)
 SELECT window_start_epoch,
-       row_number() OVER (PARTITION BY window_start_epoch ORDER BY n_events DESC, title)::INT AS rank,
+       row_number() OVER (PARTITION BY window_start_epoch
+                          ORDER BY n_events DESC, title)::INT AS rank,
        title, n_events
 FROM counts
 QUALIFY rank <= 10

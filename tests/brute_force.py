@@ -16,7 +16,8 @@ def damped_biases(log: pd.DataFrame) -> tuple[float, pd.Series, pd.Series]:
 def baseline_rmse(train: pd.DataFrame, test: pd.DataFrame) -> float:
     """The error of the damped biases of one set of ratings on another."""
     mean, users, movies = damped_biases(train)
-    return rmse(mean + test.user_id.map(users).fillna(0) + test.movie_id.map(movies).fillna(0), test)
+    biases = test.user_id.map(users).fillna(0) + test.movie_id.map(movies).fillna(0)
+    return rmse(mean + biases, test)
 
 
 def rmse(estimates, log: pd.DataFrame) -> float:

@@ -41,7 +41,7 @@ def at_scale(setting, monkeypatch):
         "search.dense.SPARE_COPIES": 2,
         "search.sparse.ONE_BLOCK_ENTRIES": 0,
         "search.sparse.POSTINGS_PER_BLOCK": 64,
-        "search.sparse.VECTORS_PER_STRIPE": 16,
+        "search.pairs.VECTORS_PER_STRIPE": 16,
         "ridge.ROWS_PER_TILE": 1_000,
         "ridge.MAX_ROWS_PER_ID": 50,
         "co_liking.HEAVY_USER_LIKES": 12,

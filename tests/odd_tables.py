@@ -77,13 +77,14 @@ def odd_tables() -> dict[str, list]:
         )
         for update_id in range(60)
     ]
-    lines = [RATING_HEADER, "1,7,4.0,5\r", "1,7,4,5\r\r", "", None, "\r", "1,7", "1;7;4;5", "1,7,4,5,"]
+    lines = [RATING_HEADER, "1,7,4.0,5\r", "1,7,4,5\r\r", "", None, "\r"]
+    lines += ["1,7", "1;7;4;5", "1,7,4,5,", "1, 7,4,5", "-1,7,4,5"]
     lines += ["1,07,0.5,5", "1,7,5.01,5", "1,7,.5,5", "1,7,4.,5", "1,7,NaN,5", f"{2**63},7,4,5"]
     record = ",,,[],,7" + "," * 15 + "Twin"
     return {
         "movies": [
-            dict(row_id=3 * at, id=raw, title=title(at), genres=rng.choice(GENRES), overview=prose())
-            for at, raw in enumerate(raw_ids)
+            dict(row_id=3 * n, id=raw, title=title(n), genres=rng.choice(GENRES), overview=prose())
+            for n, raw in enumerate(raw_ids)
         ][::-1],
         "ratings": [
             (at, user, movie, rng.choice(stars), rng.choice([1_600_000_000, 1_735_689_599]))

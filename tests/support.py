@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
@@ -72,13 +71,12 @@ def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     return str(folder)
 
 
-@cache
-def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of every input table in the folder."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-    return connection
+def run_sql(name: str, folder: str) -> pa.Table:
+    """Run the SQL statement of that name in DuckDB, over the tables of the folder."""
+    with duckdb.connect() as connection:
+        for view in TABLES:
+            connection.read_parquet(f"{folder}/{view}.parquet").create_view(view)
+        return connection.sql(equivalent_sql(name)).to_arrow_table()
 
 
 class Stopped(Exception):
@@ -106,12 +104,12 @@ def table(folder: str, name: str) -> pd.DataFrame:
 
 def sql_result(name: str, folder: str) -> pd.DataFrame:
     """What the SQL statement of that name gives on the tables of the folder."""
-    return database(folder).sql(equivalent_sql(name)).df()
+    return run_sql(name, folder).to_pandas()
 
 
 def compare_with_sql(result: DataFrame, name: str, folder: str) -> None:
     """Assert that a result has the columns, types and rows of the SQL statement of that name."""
-    actual, expected = result.toArrow(), database(folder).sql(equivalent_sql(name)).to_arrow_table()
+    actual, expected = result.toArrow(), run_sql(name, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))

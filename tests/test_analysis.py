@@ -44,7 +44,8 @@ def test_a_stopped_run_resumes_without_redoing_stages(spark, tmp_path):
 
 
 def test_command_line_runs_on_csv_with_a_cap_and_a_sample(spark, odd, tmp_path, capsys):
-    movies, log = (table(odd, name).set_index("row_id").sort_index() for name in ("movies", "ratings"))
+    movies = table(odd, "movies").set_index("row_id").sort_index()
+    log = table(odd, "ratings").set_index("row_id").sort_index()
     movies.to_csv(tmp_path / "movies.csv", index=False)
     log.to_csv(tmp_path / "ratings.csv", index=False, header=RATING_HEADER.split(","))
     options = {

@@ -31,7 +31,8 @@ def test_blockbusters_are_found_with_bounded_counts(spark, large):
 
 
 def test_quantiles_stand_near_their_places(spark, large):
-    log, found = table(large, "ratings"), profiling.approx_activity_quantiles(spark, large).collect()
+    log = table(large, "ratings")
+    found = profiling.approx_activity_quantiles(spark, large).collect()
     assert len(found) == 12
     for side, per_mille, n_ids, count in found:
         counts = np.sort(log[f"{side}_id"].value_counts())

@@ -62,7 +62,9 @@ def test_sample_larger_than_the_table_is_refused(spark):
         sampling.sample_exact(spark.range(10).toDF("row_id"), 11)
 
 
-@pytest.mark.parametrize(("n_rows", "test_size", "n_test"), [(1, 0.2, 1), (16, 0.2, 4), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    ("n_rows", "test_size", "n_test"), [(1, 0.2, 1), (16, 0.2, 4), (100, 0.07, 7)]
+)
 def test_split_is_complete_and_exactly_sized(spark, n_rows, test_size, n_test):
     train, test = sampling.train_test_split(spark.range(n_rows).toDF("row_id"), test_size)
     assert test.count() == n_test
@@ -89,7 +91,8 @@ def test_islands_match_label_spreading(spark, odd, scale):
     labels, before = likes.user_id, None
     while not labels.equals(before):
         before = labels
-        labels = labels.groupby(likes.movie_id).transform("min").groupby(likes.user_id).transform("min")
+        labels = labels.groupby(likes.movie_id).transform("min")
+        labels = labels.groupby(likes.user_id).transform("min")
     expected = {
         (side, key, label, rows.user_id.nunique(), rows.movie_id.nunique())
         for label, rows in likes.groupby(labels)

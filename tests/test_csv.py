@@ -1,4 +1,4 @@
-"""CSV parsing against Python's csv module, on records that are made up and corrupted for the test."""
+"""CSV parsing against Python's csv module, on records made up and corrupted for the test."""
 
 import csv
 import io

@@ -4,7 +4,6 @@ import pytest
 
 from reelrank.jobs import all_jobs
 from reelrank.sql import has_equivalent_sql
-from tests.odd_tables import odd_tables
 from tests.support import compare_with_sql, data_folder, write_tables
 
 JOBS = all_jobs()

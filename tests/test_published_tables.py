@@ -32,7 +32,8 @@ def test_writes_never_remove_files(spark, tmp_path):
 def test_upserts_skip_replays_compact_and_keep_old_versions(spark, tmp_path):
     table = Table(spark, str(tmp_path), fold=summed_by("key"), compact_after=2)
     for version in (0, 0, 1, 2, 2, 3):
-        table.add(frame(spark, [("a", 1), ("a", 1), (str(version), 1)], "key string, n long"), version)
+        changes = frame(spark, [("a", 1), ("a", 1), (str(version), 1)], "key string, n long")
+        table.add(changes, version)
     assert rows_of(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("a", 8)]
     assert rows_of(table.read(version=1)) == [("0", 1), ("1", 1), ("a", 4)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2

@@ -5,8 +5,10 @@ import pytest
 
 from reelrank.functions.scores import UNBOUNDED
 from reelrank.operators.search.dense import dense_top_k
+from reelrank.operators.search.pairs import likely_close_pairs
+from reelrank.operators.search.products import paired_dots
 from reelrank.operators.search.scan import Scan
-from reelrank.operators.search.sparse import likely_close_pairs, paired_dots, sparse_top_k
+from reelrank.operators.search.sparse import sparse_top_k
 from tests.support import frame, rows_of
 
 K = 5
@@ -14,8 +16,8 @@ K = 5
 
 def vectors(spark, key, matrix, sparse=False):
     if sparse:
-        rows = [(at, [(f"t{t}", row[t]) for t in row.nonzero()[0]]) for at, row in enumerate(matrix)]
-        return frame(spark, rows, f"{key} long, vector map<string, double>")
+        maps = [{f"t{term}": row[term] for term in np.flatnonzero(row)} for row in matrix]
+        return frame(spark, enumerate(maps), f"{key} long, vector map<string, double>")
     return frame(spark, enumerate(matrix.tolist()), f"{key} long, vector array<double>")
 
 
@@ -95,4 +97,5 @@ def test_close_pairs_include_long_near_copies(spark):
 def test_paired_dots_take_null_and_empty_vectors_as_zero(spark):
     rows = [(0, {"a": 2.0, "b": 3.0}, {"b": 4.0}), (1, {"a": 1.0}, None), (2, {}, {"a": 1.0})]
     pairs = frame(spark, rows, "id long, x map<string, double>, y map<string, double>")
-    assert rows_of(pairs.select("id", paired_dots("x", "y").alias("dot"))) == [(0, 12), (1, 0), (2, 0)]
+    dots = pairs.select("id", paired_dots("x", "y").alias("dot"))
+    assert rows_of(dots) == [(0, 12), (1, 0), (2, 0)]

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,7 +53,7 @@ class Arrivals:
         pq.write_table(arrow_table(rows, TABLES[name]), self.folder / f"{name}.parquet/{piece}")
 
 
-@pytest.mark.parametrize("name", filter(has_equivalent_sql, JOBS))
+@pytest.mark.parametrize("name", [name for name in JOBS if has_equivalent_sql(name)])
 def test_batches_restarts_and_replays_do_not_change_the_result(
     spark, odd, tmp_path, monkeypatch, name
 ):
@@ -91,7 +92,11 @@ def test_model_refresh_resumes_to_the_same_model(spark, tmp_path):
         for output_dir in (steady, stopped)
     )
     assert first[["side", "id", "version"]].equals(second[["side", "id", "version"]])
-    assert set(first.version) == {0, 1, 2}
+    last_change = dict.fromkeys(table(folder, "user_factors").user_id, 0)
+    for piece in range(2):
+        events = pd.read_parquet(f"{folder}/rating_feed.parquet/{piece}").dropna()
+        last_change |= dict.fromkeys(events[events.rating.between(0.5, 5)].user_id, piece + 1)
+    assert first[first.side == "user"].set_index("id").version.to_dict() == last_change
     np.testing.assert_allclose(np.stack(first.features), np.stack(second.features), atol=1e-9)
 
 

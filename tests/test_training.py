@@ -66,7 +66,8 @@ def test_converged_biases_reach_the_minimum(spark, odd, either_path):
 def test_refining_matches_plain_sweeps_after_a_stop(spark, odd, either_path, tmp_path):
     log = table(odd, "ratings")
     stored = {s: table(odd, f"{s}_factors").set_index(f"{s}_id") for s in ("user", "movie")}
-    log["left"] = log.rating - 3.5 - sum(log[f"{s}_id"].map(stored[s].bias).fillna(0) for s in stored)
+    biases = sum(log[f"{side}_id"].map(stored[side].bias).fillna(0) for side in stored)
+    log["left"] = log.rating - 3.5 - biases
     features = {"movie": {m: stored["movie"].features.get(m, np.zeros(16)) for m in log.movie_id}}
     for side, other in [("user", "movie"), ("movie", "user")] * 5:
         features[side] = {
@@ -141,7 +142,8 @@ def test_holdout_estimates_beat_the_baseline(spark, sample, split):
     assert rmse(result.est, result) < 0.95 * baseline_rmse(train, test)
     top = result.sort_values(["est", "row_id"], ascending=[False, True]).groupby("user_id").head(10)
     shares = (top.rating >= 4)[top.est >= 4].groupby(top.user_id).mean()
-    assert_allclose(result.precision_at_10, shares.reindex(top.user_id.unique(), fill_value=1).mean())
+    shares = shares.reindex(top.user_id.unique(), fill_value=1)
+    assert_allclose(result.precision_at_10, shares.mean())
 
 
 def test_trained_lists_are_unseen_good_and_personal(spark, sample, tmp_path):
@@ -189,5 +191,5 @@ def test_genres_predict_the_mean_rating_of_held_out_movies(spark):
     train, test = (result[result.role == role] for role in ("train", "test"))
     assert result.est.between(1, 5).all()
     assert result.mean_rating.isna().equals(result.role == "unrated")
-    errors = [((guess - test.mean_rating) ** 2).mean() for guess in (test.est, train.mean_rating.mean())]
-    assert errors[0] < errors[1]
+    error = ((test.est - test.mean_rating) ** 2).mean()
+    assert error < ((train.mean_rating.mean() - test.mean_rating) ** 2).mean()

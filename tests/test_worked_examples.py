@@ -32,9 +32,10 @@ def test_only_ascii_digits_that_fit_are_ids(spark):
 
 
 def test_idf_is_smoothed_and_counts_movies_without_terms(model):
-    rare = dict.fromkeys(["878", "science", "fiction"], 2.386294)
-    expected = {"id": 1.287682, "18": 1.693147, "drama": 1.693147, "80": 1.980829, "crime": 1.980829}
-    assert dict(rows_of(model.idf, "term", "idf")) == approx(expected | rare, abs=1e-6)
+    expected = {"id": 1.287682} | dict.fromkeys(["18", "drama"], 1.693147)
+    expected |= dict.fromkeys(["80", "crime"], 1.980829)
+    expected |= dict.fromkeys(["878", "science", "fiction"], 2.386294)
+    assert dict(rows_of(model.idf, "term", "idf")) == approx(expected, abs=1e-6)
 
 
 def test_similarity_is_stored_once_per_group_of_equal_movies(model):
@@ -104,7 +105,7 @@ def test_genre_lists_must_be_complete_but_may_hold_bad_entries(spark):
     texts = [mixed, "[]", "", None, *broken]
     movies = frame(spark, [(at, at, None, text) for at, text in enumerate(texts)], CATALOG)
     assert rows_of(catalog.movie_genres(movies)) == [(0, 3, "It's", 4), (0, 4, None, 6)]
-    assert rows_of(catalog.unparsed_genres(movies), "genres") == [(text,) for text in sorted(broken)]
+    assert {movie.genres for movie in catalog.unparsed_genres(movies).collect()} == set(broken)
 
 
 def test_nan_is_missing_but_empty_text_is_not(spark):

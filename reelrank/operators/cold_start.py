@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import clip, sparse_dot, weight_of
+from reelrank.functions.scores import clip, rounded, sparse_dot, weight_of
 from reelrank.operators.content import ContentModel
 from reelrank.operators.factors import ESTIMATE_SCALE
 from reelrank.operators.joins import lookup
@@ -55,5 +55,5 @@ def estimate_mean_ratings(content: ContentModel, regression: DataFrame) -> DataF
     """``(movie_id, est)`` for every movie, from a model of ``fit_rating_regression``."""
     texts = content.vectors.withColumn("model", regression.select(F.struct("*")).scalar())
     estimate = F.col("model.intercept") + sparse_dot("vector", "model.coefficients")
-    estimates = texts.select("text_key", clip(estimate, ESTIMATE_SCALE).alias("est"))
+    estimates = texts.select("text_key", rounded(clip(estimate, ESTIMATE_SCALE)).alias("est"))
     return lookup(content.movies["movie_id", "text_key"], estimates, "text_key").drop("text_key")

@@ -112,7 +112,7 @@ def closest_by_cosine(
     seeds: DataFrame | None = None,
     k: int = 10,
     probes: int | None = None,
-    block_size: int | None = None,
+    cell_size: int | None = None,
 ) -> DataFrame:
     """``(seed_id, rank, neighbour_id, score)``: the other rows whose features point the same way.
 
@@ -126,6 +126,6 @@ def closest_by_cosine(
     queries = items.withColumnRenamed("item_id", "query_id")
     if seeds is not None:
         queries = queries.join(seeds.select(F.col(key).alias("query_id")), "query_id", "left_semi")
-    found = dense_top_k(queries, items, k + 1, probes=probes, block_size=block_size)
+    found = dense_top_k(queries, items, k + 1, probes=probes, cell_size=cell_size)
     others = top_k(found.where("query_id != item_id"), "query_id", ["rank"], k)
     return others.selectExpr("query_id AS seed_id", "rank", "item_id AS neighbour_id", "score")

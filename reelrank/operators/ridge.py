@@ -3,6 +3,9 @@
 Observations are packed once into tiles of bounded size. Each solve sends a tile one copy of every
 vector it needs, instead of one per observation. An id with too many observations for one tile is
 split over several, whose normal equations Spark then adds up.
+
+Every solution also names the tiles of the other side that want it, so alternating between the sides
+costs one shuffle per step and no join.
 """
 
 import math
@@ -16,21 +19,31 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import SkewedFacts
 from reelrank.operators.tiles import deal, flat, map_tiles, slices, to_lists, to_matrix, to_packed
-from reelrank.runtime import checkpoint, materialize, parallelism, store_with_totals
+from reelrank.runtime import (
+    checkpoint,
+    materialize,
+    parallelism,
+    store_with_count,
+    store_with_totals,
+)
 
 ROWS_PER_TILE = 750_000
 MIN_ROWS_PER_TILE = 10_000
-MAX_ROWS_PER_ID = 65_536
+MAX_ROWS_PER_ID = 100_000
 
+# Hot ids are found in a sample in which an id at the limit has about this many rows.
+_SAMPLED_ROWS_PER_ID = 500
+
+_OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
 _ENCODERS = {"array<double>": to_lists, "binary": to_packed}
 
 # A tile is one row. It lists its ids, and their observations in the same order; an observation
 # names its other side by a place in the sorted list of needed ids.
 _TILE = (
     "tile bigint, ids array<bigint>, counts array<bigint>, is_split array<boolean>, "
-    "needed array<bigint>, others array<int>, targets array<double>"
+    "wanted_by array<array<bigint>>, needed array<bigint>, others array<int>, targets array<double>"
 )
 
 
@@ -50,63 +63,87 @@ class Penalty:
         return constant + np.eye(width) * self.per_row * n_rows
 
 
-class Regressions:
-    """The regressions of ``target`` on the features of ``other``, one per value of ``key``.
+class Observations:
+    """Rows of ``row_id``, ``user_id``, ``movie_id`` and ``target``, given a tile on each side."""
 
-    The stored ``observations`` also need a ``row_id``, by whose hash hot ids are split.
-    """
-
-    def __init__(self, observations: DataFrame, key: str, other: str):
-        self._key, self._other = key, other
-        sizes, totals = store_with_totals(
-            observations.groupBy(key).count(), checkpoint, all=F.sum("count"), most=F.max("count")
-        )
-        n_rows = totals["all"] or 0
-        cores = min(parallelism(observations.sparkSession), n_rows // MIN_ROWS_PER_TILE + 1)
+    def __init__(self, rows: DataFrame):
+        stored, n_rows = store_with_count(rows, checkpoint)
+        cores = min(parallelism(rows.sparkSession), n_rows // MIN_ROWS_PER_TILE + 1)
         self._n_tiles = max(cores, math.ceil(n_rows / ROWS_PER_TILE))
-        self._splits_ids = (totals["most"] or 0) > MAX_ROWS_PER_ID
-
-        rows = observations.withColumn("parts", F.lit(1))
-        if self._splits_ids:
-            hot = sizes.select(key, F.ceil(F.col("count") / MAX_ROWS_PER_ID).alias("parts"))
-            hot = materialize(hot.where("parts > 1"))
-            rows = lookup(observations, hot, key, "left").fillna(1, ["parts"])
-        home = F.pmod(F.xxhash64(key), F.lit(self._n_tiles))
-        tile = (home + F.pmod(F.xxhash64("row_id"), "parts")) % self._n_tiles
-        rows = rows.select(tile, key, other, "target", "parts")
-        by_tile = deal(rows.toDF("tile", "id", "other", "target", "parts"), self._n_tiles)
-        self._tiles = checkpoint(by_tile.applyInArrow(_pack_tile, _TILE))
+
+        fraction = min(1.0, _SAMPLED_ROWS_PER_ID / MAX_ROWS_PER_ID)
+        sampled = stored.sample(fraction, seed=0).unpivot([], list(_OTHER_SIDE), "key", "id")
+        parts = F.ceil(F.count("*") / (fraction * MAX_ROWS_PER_ID)).alias("parts")
+        hot = sampled.groupBy("key", "id").agg(parts).where("parts > 1")
+        hot, totals = store_with_totals(hot, checkpoint, keys=F.collect_set("key"))
+        self._split_keys = set(totals["keys"])
+
+        self._rows = stored
+        for key in _OTHER_SIDE:
+            placed = self._rows.withColumn("parts", F.lit(1))
+            if key in self._split_keys:
+                own = hot.where(F.col("key") == key).select(F.col("id").alias(key), "parts")
+                joined = SkewedFacts(self._rows, key, stored).join(materialize(own), "left")
+                placed = joined.fillna(1, ["parts"])
+            home = F.pmod(F.xxhash64(key), F.lit(self._n_tiles))
+            tile = (home + F.pmod(F.xxhash64("row_id"), "parts")) % self._n_tiles
+            columns = {f"{key}_tile": tile, f"{key}_is_split": F.col("parts") > 1}
+            self._rows = placed.withColumns(columns).drop("parts")
+
+    def regressions(self, key: str) -> "Regressions":
+        """The regressions of ``target`` on the other side's features, one per value of ``key``."""
+        other = _OTHER_SIDE[key]
+        rows = self._rows[f"{key}_tile", key, f"{key}_is_split", other, f"{other}_tile", "target"]
+        rows = rows.toDF("tile", "id", "is_split", "other", "other_tile", "target")
+        tiles = checkpoint(deal(rows, self._n_tiles).applyInArrow(_pack_tile, _TILE))
+        return Regressions(key, tiles, self._n_tiles, key in self._split_keys)
+
+
+@dataclass(frozen=True)
+class Regressions:
+    """The packed regressions of the users or of the movies."""
+
+    key: str
+    tiles: DataFrame
+    n_tiles: int
+    has_split_ids: bool
 
     def solve(self, fixed: DataFrame, penalty: Penalty) -> DataFrame:
-        """The best ``features`` of every id, given the ``features`` of all their others.
+        """The best ``features`` of every id, given those of all their others, and ``wanted_by``.
 
-        They come as they were given: as double arrays, or packed in single precision.
+        Features come as they were given: as double arrays, or packed in single precision.
         """
         kind = fixed.schema["features"].dataType.simpleString()
-        routes = self._tiles.select("tile", F.explode("needed").alias("id"))
-        vectors = fixed.select(F.col(self._other).alias("id"), "features")
         solved = map_tiles(
-            self._tiles.drop("needed"),
-            routes.join(vectors.hint("merge"), "id"),
+            self.tiles.drop("needed"),
+            self._send_to_tiles(fixed.withColumnRenamed(_OTHER_SIDE[self.key], "id")),
             partial(_solve_tile, penalty=penalty, encode=_ENCODERS[kind]),
-            f"id bigint, features {kind}, equations array<double>",
-            self._n_tiles,
+            f"id bigint, features {kind}, wanted_by array<bigint>, equations array<double>",
+            self.n_tiles,
         )
-        if self._splits_ids:
+        if self.has_split_ids:
             solved = checkpoint(solved)
             merged = _solve_split_ids(solved.where("equations IS NOT NULL"), penalty, kind)
-            solved = solved.where("equations IS NULL").select("id", "features").union(merged)
-        return solved.select(F.col("id").alias(self._key), "features")
+            solved = solved.where("equations IS NULL").drop("equations").union(merged)
+        return solved.select(F.col("id").alias(self.key), "features", "wanted_by")
+
+    def _send_to_tiles(self, fixed: DataFrame) -> DataFrame:
+        if "wanted_by" in fixed.columns:
+            return fixed.select(F.explode("wanted_by").alias("tile"), "id", "features")
+        routes = self.tiles.select("tile", F.explode("needed").alias("id"))
+        return routes.join(fixed["id", "features"].hint("merge"), "id")
 
 
 def _pack_tile(rows: pa.Table) -> pa.Table:
     rows = rows.take(np.argsort(rows["id"].to_numpy()))
     ids, starts, counts = np.unique(rows["id"].to_numpy(), return_index=True, return_counts=True)
     needed, others = np.unique(rows["other"].to_numpy(), return_inverse=True)
+    other_tiles = rows.group_by("id").aggregate([("other_tile", "distinct")]).sort_by("id")
     lists = {
         "ids": ids,
         "counts": counts,
-        "is_split": rows["parts"].to_numpy()[starts] > 1,
+        "is_split": rows["is_split"].to_numpy()[starts],
+        "wanted_by": other_tiles["other_tile_distinct"].combine_chunks(),
         "needed": needed,
         "others": others.astype(np.int32),
         "targets": rows["target"].to_numpy(),
@@ -138,8 +175,12 @@ def _solve_tile(
         design = features[others[rows]]
         equations[at] = np.r_[counts[at], (design.T @ design).ravel(), targets[rows] @ design]
     return pa.table(
-        [flat(tile["ids"]), encode(solutions), pa.array(equations, pa.list_(pa.float64()))],
-        names=["id", "features", "equations"],
+        {
+            "id": flat(tile["ids"]),
+            "features": encode(solutions),
+            "wanted_by": tile["wanted_by"][0].values,
+            "equations": pa.array(equations, pa.list_(pa.float64())),
+        }
     )
 
 
@@ -168,4 +209,6 @@ def _solve_split_ids(parts: DataFrame, penalty: Penalty, kind: str) -> DataFrame
     sums = numbers.groupBy("id", "pos").agg(F.sum("col").alias("total"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
     totals = sums.groupBy("id").agg(in_order.alias("equations"))
-    return totals.select("id", solve_all("equations").alias("features"))
+    tiles = parts.select("id", F.explode("wanted_by").alias("tile"))
+    wanted = tiles.groupBy("id").agg(F.collect_set("tile").alias("wanted_by"))
+    return totals.join(wanted.hint("merge"), "id").select("id", solve_all("equations"), "wanted_by")

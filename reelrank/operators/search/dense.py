@@ -23,6 +23,9 @@ from reelrank.runtime import checkpoint, materialize, store_with_count, store_wi
 # The vectors of one block hold about this many numbers.
 BLOCK_NUMBERS = 2**22
 
+# An index of fewer small cells than this would cost more than it saves.
+MIN_CELLS = 16
+
 # Of items with equal vectors only the first k and this many more are indexed. The others are
 # searched just for queries that exclude more than the spare ones. Few items need no such care.
 SPARE_COPIES = 128
@@ -41,26 +44,29 @@ def dense_top_k(
     excluded: DataFrame | None = None,
     bounds: tuple[float, float] = UNBOUNDED,
     probes: int | None = None,
-    block_size: int | None = None,
+    cell_size: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best items by ``offset + dot product``, clipped to ``bounds``.
 
     ``offset`` is an optional column of ``queries``. The result is exact unless ``probes`` is given:
     a query then visits that many blocks per tenfold of their number, which keeps recall steady as
-    the items grow, and more only if those do not fill its list.
+    the items grow, and more only if those do not fill its list. A ``cell_size`` makes those blocks
+    smaller, which pays where lengths are equal and nothing can be skipped within a block.
     """
     (queries, n_queries), (items, size) = together(
         queries.sparkSession,
         lambda: store_with_count(queries, checkpoint),
         lambda: store_with_totals(items, checkpoint, n=F.count("*"), width=F.max(F.size("vector"))),
     )
-    n_items, block_size = size["n"], block_size or BLOCK_NUMBERS // (size["width"] or 1)
+    n_items, block_size = size["n"], BLOCK_NUMBERS // (size["width"] or 1)
+    if cell_size:
+        block_size = min(block_size, MIN_CELLS * cell_size)
     scan = Scan(_score_tile, k, excluded, bounds)
 
     def search(asking: DataFrame, n_asking: int, offered: DataFrame, n_offered: int) -> DataFrame:
         if n_offered <= block_size:
             return scan.one_block(asking, n_asking, offered)
-        placed, directory = cells.place_in_cells(offered, n_offered, block_size)
+        placed, directory = cells.place_in_cells(offered, n_offered, cell_size or block_size)
         return _search_cells(scan, asking, placed, directory, probes)
 
     if n_items <= min(block_size, MAX_UNCHECKED_COPIES):

@@ -17,17 +17,18 @@ from reelrank.operators.biases import MOVIE_DAMPING, USER_DAMPING, fit_biases
 from reelrank.operators.factors import FactorModel, predict_ratings
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import distinct_items, rating_counts
-from reelrank.operators.ridge import Penalty, Regressions
+from reelrank.operators.ridge import Observations, Penalty, Regressions
 from reelrank.operators.sampling import SEED
 from reelrank.operators.tiles import gram_matrix, to_lists, to_matrix, to_packed
-from reelrank.runtime import checkpoint, materialize, materialize_all, spread, together
+from reelrank.runtime import checkpoint, materialize, spread, together
 
 N_FACTORS = 100
-PENALTY = 0.15
-SWEEPS = 4
+PENALTY = 0.1
+SWEEPS = 3
+SWEEPS_PER_CHECKPOINT = 4
+RATING_COLUMNS = ["row_id", "user_id", "movie_id", "rating"]
 
-# Settings for going on from a stored model.
-STORED_PENALTY = 0.1
+# How strongly features resist a move when they learn from a batch of new ratings.
 FEATURE_INERTIA = 5.0
 
 
@@ -40,10 +41,11 @@ class Trainer:
 
     def __init__(self, ratings: DataFrame, baseline: FactorModel | None = None):
         if baseline is None:
+            ratings = checkpoint(spread(ratings[RATING_COLUMNS], "row_id"))
             baseline = fit_biases(ratings)
             baseline = replace(baseline, users=materialize(baseline.users))
         self.baseline = baseline
-        self.by_user, self.by_movie = _both_sides(_residuals(_biases_of(baseline), ratings))
+        self._by_user, self._by_movie = _both_sides(_residuals(_biases_of(baseline), ratings))
 
     def fit(
         self,
@@ -56,16 +58,28 @@ class Trainer:
         if sweeps < 1 or n_factors < 1 or penalty <= 0:
             raise ValueError("sweeps, n_factors and penalty must be positive")
         movies = _random_features(self.baseline.movies, n_factors, seed)
-        for _ in range(sweeps):
-            users = checkpoint(self.by_user.solve(movies, Penalty(per_row=penalty)))
-            movies = checkpoint(self.by_movie.solve(users, Penalty(per_row=penalty)))
-        return self.with_features(_unpacked(users), _unpacked(movies), n_factors)
+        for number in range(1, sweeps):
+            movies = self.sweep(movies, penalty)
+            if number % SWEEPS_PER_CHECKPOINT == 0:
+                movies = checkpoint(movies)
+        return self.finish(movies, penalty, n_factors)
 
-    def with_features(self, users: DataFrame, movies: DataFrame, n_factors: int) -> FactorModel:
-        """The model made of solved features and the baseline's biases."""
+    def sweep(self, movies: DataFrame, penalty: float) -> DataFrame:
+        """New movie features, after solving for the users and then for the movies.
 
-        def table(features: DataFrame, biases: DataFrame, key: str) -> DataFrame:
-            return features.join(biases.drop("features"), key, "left").fillna(0.0, ["bias"])
+        The ``wanted_by`` column that comes with them holds for this trainer only.
+        """
+        users = self._by_user.solve(movies, Penalty(per_row=penalty))
+        return self._by_movie.solve(users, Penalty(per_row=penalty))
+
+    def finish(self, movies: DataFrame, penalty: float, n_factors: int) -> FactorModel:
+        """The model after one last sweep, with the baseline's biases."""
+        users = checkpoint(self._by_user.solve(movies, Penalty(per_row=penalty)))
+        movies = checkpoint(self._by_movie.solve(users, Penalty(per_row=penalty)))
+
+        def table(solved: DataFrame, biases: DataFrame, key: str) -> DataFrame:
+            joined = _as_arrays(solved, key).join(biases.drop("features"), key, "left")
+            return joined.fillna(0.0, ["bias"])
 
         return replace(
             self.baseline,
@@ -104,8 +118,9 @@ def fit_implicit_model(
     for _ in range(sweeps):
         users = solve(by_user, movies)
         movies = solve(by_movie, users)
-    tables = (_unpacked(table).withColumn("bias", F.lit(0.0)) for table in (users, movies))
-    return FactorModel(0.0, *tables, n_factors, UNBOUNDED)
+    users = _as_arrays(users, "user_id").withColumn("bias", F.lit(0.0))
+    movies = _as_arrays(movies, "movie_id").withColumn("bias", F.lit(0.0))
+    return FactorModel(0.0, users, movies, n_factors, UNBOUNDED)
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -116,9 +131,9 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     observations = materialize(known["row_id", "user_id", "movie_id", target.alias("target")])
     penalty = Penalty(
         constant=[USER_DAMPING] + [0.0] * model.n_factors,
-        per_row=[0.0] + [STORED_PENALTY] * model.n_factors,
+        per_row=[0.0] + [PENALTY] * model.n_factors,
     )
-    solved = _solve_with_bias(observations, "user_id", "movie_id", model.movies, penalty)
+    solved = _solve_with_bias(observations, "user_id", model.movies, penalty)
     return solved.join(rating_counts(observations, "user_id"), "user_id")
 
 
@@ -128,8 +143,10 @@ def learn_from_batch(model: FactorModel, ratings: DataFrame) -> FactorModel:
     First users and then movies move to reduce the batch's errors, against a penalty on the move.
     Unlike a gradient step this cannot overshoot, however many ratings an id has in the batch.
     """
-    users, movies = materialize_all(
-        starting_values(model, ratings, "user_id"), starting_values(model, ratings, "movie_id")
+    users, movies = together(
+        ratings.sparkSession,
+        lambda: checkpoint(starting_values(model, ratings, "user_id")),
+        lambda: checkpoint(starting_values(model, ratings, "movie_id")),
     )
     errors = _residuals(replace(model, users=users, movies=movies), ratings)
     users = _moved(users, movies, errors, [USER_DAMPING] + [FEATURE_INERTIA] * model.n_factors)
@@ -148,12 +165,12 @@ def starting_values(model: FactorModel, ratings: DataFrame, key: str) -> DataFra
 
 def _moved(own: DataFrame, fixed: DataFrame, errors: DataFrame, inertia: list[float]) -> DataFrame:
     """One side's bias and features after the move that best explains the errors."""
-    key, other = own.columns[0], fixed.columns[0]
-    moves = _solve_with_bias(checkpoint(errors), key, other, fixed, Penalty(constant=inertia))
+    key = own.columns[0]
+    moves = _solve_with_bias(errors, key, fixed, Penalty(constant=inertia))
     moved = own.join(moves.toDF(key, "bias_move", "moves"), key).selectExpr(
         key, "bias + bias_move AS bias", "zip_with(features, moves, (a, b) -> a + b) AS features"
     )
-    return materialize(moved)
+    return checkpoint(moved)
 
 
 def _biases_of(model: FactorModel) -> FactorModel:
@@ -164,26 +181,25 @@ def _biases_of(model: FactorModel) -> FactorModel:
 
 def _residuals(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Each rating's unclipped error as ``target``."""
-    rows = spread(ratings["row_id", "user_id", "movie_id", "rating"], "row_id")
-    predicted = predict_ratings(replace(model, scale=UNBOUNDED), rows)
+    predicted = predict_ratings(replace(model, scale=UNBOUNDED), ratings[RATING_COLUMNS])
     return predicted.selectExpr("row_id", "user_id", "movie_id", "rating - est AS target")
 
 
-def _both_sides(observations: DataFrame) -> list[Regressions]:
-    observations = checkpoint(observations)
+def _both_sides(rows: DataFrame) -> list[Regressions]:
+    observations = Observations(rows)
     return together(
-        observations.sparkSession,
-        lambda: Regressions(observations, "user_id", "movie_id"),
-        lambda: Regressions(observations, "movie_id", "user_id"),
+        rows.sparkSession,
+        lambda: observations.regressions("user_id"),
+        lambda: observations.regressions("movie_id"),
     )
 
 
 def _solve_with_bias(
-    observations: DataFrame, key: str, other: str, fixed: DataFrame, penalty: Penalty
+    observations: DataFrame, key: str, fixed: DataFrame, penalty: Penalty
 ) -> DataFrame:
     """Solve for a bias too, as the weight of a leading feature that is always 1."""
     extended = fixed.withColumn("features", F.array_prepend("features", 1.0))
-    solved = Regressions(observations, key, other).solve(extended, penalty)
+    solved = Observations(observations).regressions(key).solve(extended, penalty)
     return solved.selectExpr(
         key, "features[0] AS bias", "slice(features, 2, size(features)) AS features"
     )
@@ -201,9 +217,12 @@ def _random_features(movies: DataFrame, n_factors: int, seed: int) -> DataFrame:
     return movies.select("movie_id", scatter(F.xxhash64("movie_id")).alias("features"))
 
 
-def _unpacked(table: DataFrame) -> DataFrame:
+def _as_arrays(solved: DataFrame, key: str) -> DataFrame:
+    """Ids and their features as double arrays, whether or not they were packed."""
+
     @F.arrow_udf("array<double>")
     def unpack(features: pa.Array) -> pa.Array:
         return to_lists(to_matrix(features))
 
-    return table.withColumn("features", unpack("features"))
+    is_packed = dict(solved.dtypes)["features"] == "binary"
+    return solved.select(key, unpack("features").alias("features") if is_packed else "features")

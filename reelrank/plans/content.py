@@ -61,7 +61,7 @@ def recommend_popular_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     popular = ratings.popular_catalog(inputs.table("ratings"), inputs.table("movies"))
     model = content.fit_content_model(popular, inputs.stop_words())
     answers = content.recommend_by_title(model, inputs.table("title_requests"))
-    return answers[ANSWER_COLUMNS].drop("genres")
+    return answers.where("rank > 0 OR seed_id IS NULL")[ANSWER_COLUMNS].drop("genres")
 
 
 def recommend_by_taste_profile(spark: SparkSession, data_dir: str) -> DataFrame:

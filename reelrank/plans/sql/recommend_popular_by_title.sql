@@ -5,3 +5,4 @@ WITH resolved AS (
     GROUP BY ALL)
 SELECT request_id, coalesce(rank, 0) AS rank, seed_id, movie_id, title, score
 FROM resolved LEFT JOIN popular_neighbours USING (seed_id)
+WHERE seed_id IS NULL OR movie_id IS NOT NULL

@@ -1,8 +1,8 @@
 """Published Parquet tables that readers see either complete or not at all.
 
 Every write goes to a new numbered folder inside the table's folder and counts once Spark has put
-``_SUCCESS`` there. A ``full`` folder holds the whole table; ``added`` folders hold the rows that
-came after it. Nothing is overwritten or deleted, so a stopped job leaves the earlier table
+``_SUCCESS`` there. A ``full`` folder holds the whole table; ``added`` and ``upserted`` folders hold
+what came after it. Nothing is overwritten or deleted, so a stopped job leaves the earlier table
 readable. A table has one writer at a time.
 """
 
@@ -21,13 +21,13 @@ log = logging.getLogger(__name__)
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|added)(?:-v(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|added|upserted)(?:-v(\d+))?")
 
 
 class _Write(NamedTuple):
     path: str
     number: int
-    is_full: bool
+    kind: str
     version: int | None
 
 
@@ -64,7 +64,11 @@ class Table:
         rows = reader.parquet(*(write.path for write in live))
         if keys is not None:
             rows = lookup(rows, keys, keys.columns, "left_semi")
-        return self._fold(rows) if self._fold and len(live) > 1 else rows
+        if live[0].kind != "upserted":
+            return rows
+        if not self._fold:
+            raise ValueError(f"{self.path} holds upserts; open it with the fold that wrote them")
+        return self._fold(rows)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -79,7 +83,7 @@ class Table:
         if not self._fold:
             self._write(rows, "added", version)
         elif (n_live := len(list(self._live_writes()))) < self._compact_after:
-            self._write(self._fold(rows), "added" if n_live else "full", version)
+            self._write(self._fold(rows), "upserted" if n_live else "full", version)
         else:
             self._write(self._fold(self.read().unionByName(rows)), "full", version)
 
@@ -97,7 +101,7 @@ class Table:
     def _writes(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
         return [
-            _Write(f"{self.path}/{m[0]}", int(m[1]), m[2] == "full", int(m[3]) if m[3] else None)
+            _Write(f"{self.path}/{m[0]}", int(m[1]), m[2], int(m[3]) if m[3] else None)
             for m in matches
             if m
         ]
@@ -108,7 +112,7 @@ class Table:
             is_later = version is not None and (write.version or 0) > version
             if not is_later and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
                 yield write
-                if write.is_full:
+                if write.kind == "full":
                     return
 
 

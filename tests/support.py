@@ -23,13 +23,14 @@ from reelrank.sql import equivalent_sql
 
 
 def local_session(checkpoints: Path) -> SparkSession:
-    """A small session, in a time zone far from UTC so that any reliance on the zone shows."""
+    """A small session that refuses cross joins and whose time zone is far from UTC."""
     spark = build_session(
         "reelrank tests",
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },

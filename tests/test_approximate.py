@@ -74,7 +74,8 @@ def test_most_similar_overviews_are_found(spark, sample):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_most_similar_users_are_found(spark, scale):
+def test_most_similar_users_are_found_through_the_index(spark, monkeypatch, scale):
+    monkeypatch.setattr("reelrank.operators.search.dense.MIN_CELLS", 1)
     users = table(data_folder(scale), "user_factors").sort_values("user_id")
     units = np.stack(users.features)
     units /= np.linalg.norm(units, axis=1, keepdims=True)

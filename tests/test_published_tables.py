@@ -37,6 +37,8 @@ def test_upserts_skip_replays_compact_and_keep_old_versions(spark, tmp_path):
     assert rows_of(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("a", 8)]
     assert rows_of(table.read(version=1)) == [("0", 1), ("1", 1), ("a", 4)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    with pytest.raises(ValueError, match="holds upserts"):
+        Table(spark, str(tmp_path)).read()
 
 
 def test_reading_before_publishing_fails(spark, tmp_path):

@@ -79,10 +79,10 @@ def test_refining_matches_plain_sweeps_after_a_stop(spark, odd, either_path, tmp
             for key, rows in log.groupby(f"{side}_id")
         }
 
-    with stopped_before("sweeps/3/movies"):
+    with stopped_before("sweeps/3"):
         training.refine_stored_model(spark, odd, str(tmp_path))
     result = training.refine_stored_model(spark, odd, str(tmp_path)).toPandas()
-    assert len(list((tmp_path / "sweeps/3/users").iterdir())) == 1
+    assert len(list((tmp_path / "sweeps/2").iterdir())) == 1
     for side, expected in features.items():
         found = side_of(result, side).pivot(columns="factor_no", values="factor_value")
         assert found.index.tolist() == list(expected)

@@ -8,7 +8,6 @@ partners in memory and returns ``k`` per seed. Two kinds of hot key are treated
   they connect are found by a search over those masks.
 """
 
-import math
 from functools import partial
 
 import numpy as np
@@ -23,7 +22,7 @@ from reelrank.operators.ranking import top_k, top_n
 from reelrank.operators.search.dense import dense_top_k
 from reelrank.operators.search.scan import SCORE_SLACK
 from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles
-from reelrank.runtime import checkpoint, materialize, parallelism, store_with_totals
+from reelrank.runtime import checkpoint, materialize, number_of_pieces, store_with_totals
 
 # Users with more likes than this get a mask bit, as far as the bits go; the rest keep baskets.
 HEAVY_USER_LIKES = 2_000
@@ -67,7 +66,7 @@ def co_liked(likes: DataFrame, k: int = 10) -> DataFrame:
 
 def _through_baskets(likes: DataFrame, n_partners: int, k: int) -> DataFrame:
     """Candidates that share an ordinary user, with their full count of common fans."""
-    n_tiles = max(parallelism(likes.sparkSession), math.ceil(n_partners / PARTNERS_PER_TILE))
+    n_tiles = number_of_pieces(likes.sparkSession, n_partners, BASKET_SIZE, PARTNERS_PER_TILE)
     parts = f"ceil(2 * n_partners / {PARTNERS_PER_TILE})"
     part = f"pmod(xxhash64(user_id), {parts})"
     seeds = likes.selectExpr(

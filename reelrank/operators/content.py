@@ -19,7 +19,7 @@ from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
 from reelrank.operators.search.pairs import likely_close_pairs, similarity_matrix
 from reelrank.operators.search.sparse import sparse_top_k
-from reelrank.operators.tfidf import fit_idf, unit_vectors, weigh
+from reelrank.operators.tfidf import fit_idf, unit_vectors
 from reelrank.runtime import materialize, materialize_all, spread, store_with_count
 
 
@@ -71,7 +71,9 @@ def fit_content_model(
     key = texts.drop("bag").columns
     found = texts.selectExpr(*key, "explode(split(bag, ' ')) AS term")
     counts = found.groupBy(*key, "term").agg(F.count("*").alias("tf"))
-    vectors = unit_vectors(weigh(counts, idf, "left"), *key)
+    # A text without terms has one empty term here, which gets no weight but keeps the text's row.
+    weights = SkewedFacts(counts, "term", keys_like=held).join(idf, "left")
+    vectors = unit_vectors(weights.withColumn("weight", F.expr("tf * idf")), *key)
     return ContentModel(movies.drop("bag"), materialize(vectors), idf)
 
 
@@ -162,11 +164,11 @@ def recommend_unseen(
     """
     members = _members_in_order(model)
     texts = members.where("position = 0").join(model.vectors["text_key", "vector"], "text_key")
-    seen = lookup(seen.selectExpr("user_id AS query_id", "movie_id"), members, "movie_id")
+    seen = lookup(seen, members["movie_id", "item_id", "position"], "movie_id")
     queries, texts, taken = materialize_all(
         profiles.selectExpr("user_id AS query_id", "vector"),
         texts.selectExpr("row_id AS item_id", "length", "vector"),
-        seen["query_id", "item_id", "position"],
+        seen.selectExpr("user_id AS query_id", "item_id", "position"),
     )
     begun = taken.where("position = 0")["query_id", "item_id"]
     fresh = sparse_top_k(queries, texts, k, excluded=begun, keep_zeros=True).drop("rank")

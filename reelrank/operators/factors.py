@@ -85,7 +85,7 @@ def best_unseen(
     )
     offered = candidates.select("movie_id").join(model.movies, "movie_id", "left")
     items = offered.select("movie_id", F.array_append(features, bias)).toDF("item_id", "vector")
-    excluded = seen.selectExpr("user_id AS query_id", "movie_id AS item_id")
+    excluded = seen.withColumnsRenamed({"user_id": "query_id", "movie_id": "item_id"})
     found = dense_top_k(queries, items, k, excluded=excluded, bounds=model.scale, probes=probes)
     return found.selectExpr("query_id AS user_id", "rank", "item_id AS movie_id", "score AS est")
 

@@ -19,7 +19,8 @@ class SkewedFacts:
     When neither side is within the broadcast threshold, the rows of hot keys are salted: they
     spread over several tasks and the matching dimension rows are copied to each. Hot keys are
     found once, in a sample, which affects only the balance and never the result. ``keys_like``
-    names a cheaper frame with the same keys to take that sample from.
+    names a cheaper frame with the same keys to take that sample from. Rows that are equal in all
+    columns get the same salt, so facts should keep their row id until after the join.
     """
 
     def __init__(self, facts: DataFrame, key: str | list[str], keys_like: DataFrame | None = None):

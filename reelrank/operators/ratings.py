@@ -123,7 +123,7 @@ def popular_unseen(
 ) -> DataFrame:
     """Each user's ``k`` unseen movies with the highest ``n_ratings`` in ``counts``, ranked."""
     chart, n_movies = with_position(counts, [F.desc("n_ratings"), tiebreak])
-    taken = lookup(seen["user_id", "movie_id"], chart["movie_id", "position"], "movie_id")
+    taken = lookup(seen, chart["movie_id", "position"], "movie_id")
     lists = users.select("user_id", F.lit(n_movies).alias("length"))
     free = first_free_positions(lists, taken, ["user_id"], k)
     ranked = top_k(free, "user_id", ["position"], k)

@@ -24,7 +24,7 @@ from reelrank.operators.tiles import deal, flat, map_tiles, slices, to_lists, to
 from reelrank.runtime import (
     checkpoint,
     materialize,
-    parallelism,
+    number_of_pieces,
     store_with_count,
     store_with_totals,
 )
@@ -68,8 +68,8 @@ class Observations:
 
     def __init__(self, rows: DataFrame):
         stored, n_rows = store_with_count(rows, checkpoint)
-        cores = min(parallelism(rows.sparkSession), n_rows // MIN_ROWS_PER_TILE + 1)
-        self._n_tiles = max(cores, math.ceil(n_rows / ROWS_PER_TILE))
+        spark = rows.sparkSession
+        self._n_tiles = number_of_pieces(spark, n_rows, MIN_ROWS_PER_TILE, ROWS_PER_TILE)
 
         fraction = min(1.0, _SAMPLED_ROWS_PER_ID / MAX_ROWS_PER_ID)
         sampled = stored.sample(fraction, seed=0).unpivot([], list(_OTHER_SIDE), "key", "id")

@@ -92,7 +92,7 @@ def _short_of_copies(
     """The queries that exclude so many first copies of a vector that later copies could place."""
     cut_off = leaders.where(F.col("rank") == k + SPARE_COPIES).select("_copy_key")
     copies = materialize(leaders["item_id", "_copy_key"].join(cut_off, "_copy_key"))
-    lost = lookup(excluded["query_id", "item_id"], copies, "item_id").distinct()
+    lost = lookup(excluded, copies, "item_id").select("query_id", *copies.columns).distinct()
     starved = lost.groupBy("query_id", "_copy_key").count().where(F.col("count") > SPARE_COPIES)
     return queries.join(starved, "query_id", "left_semi")
 

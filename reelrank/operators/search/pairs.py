@@ -59,8 +59,8 @@ def similarity_matrix(vectors: DataFrame) -> DataFrame:
 def _prominent_overlaps(vectors: DataFrame, min_sum: float, min_product: float) -> DataFrame:
     """The pairs whose weight products of at least ``min_product`` add up to ``min_sum``.
 
-    Weights are joined by level, half an octave each, so that products which are too small to count
-    are mostly never formed.
+    The heavier weight of a product looks for the lighter one by level, half an octave each, so most
+    products that are too small to count are never formed.
     """
     # Long texts have only small weights; scale them up until their heaviest term is enough alone.
     heaviest = F.array_max(F.map_values("vector"))
@@ -71,18 +71,21 @@ def _prominent_overlaps(vectors: DataFrame, min_sum: float, min_product: float)
         .selectExpr("id", "term", "least(weight * boost, 1D) AS weight")
         .where(F.col("weight") >= min_product)
     )
+    level = F.floor(-2 * F.log2("weight"))
     deepest = F.floor(2 * F.log2(F.col("weight") / min_product))
-    seeking = entries.withColumn("level", F.explode(F.sequence(F.lit(0), deepest)))
-    seeking = seeking.withColumnsRenamed({"id": "query_id", "weight": "query_weight"})
-    offered = entries.withColumn("level", F.floor(-2 * F.log2("weight")))
-    product = F.col("query_weight") * F.col("weight")
+    heavier = entries.where(F.col("weight") >= math.sqrt(min_product))
+    heavier = heavier.withColumn("level", F.explode(F.sequence(level, deepest)))
+    lighter = entries.withColumn("level", level).toDF("other_id", "term", "other_weight", "level")
+    product = F.col("weight") * F.col("other_weight")
     return (
-        lookup(seeking, offered.withColumnRenamed("id", "item_id"), ["term", "level"])
-        .where((F.col("query_id") < F.col("item_id")) & (product >= min_product))
-        .groupBy("query_id", "item_id")
+        lookup(heavier, lighter, ["term", "level"])
+        .where("weight > other_weight OR weight = other_weight AND id < other_id")
+        .where(product >= min_product)
+        .groupBy(F.least("id", "other_id"), F.greatest("id", "other_id"))
         .agg(F.sum(product).alias("evidence"))
         .where(F.col("evidence") >= min_sum)
         .drop("evidence")
+        .toDF("query_id", "item_id")
     )
 
 

@@ -17,7 +17,7 @@ from reelrank.functions.scores import SCORE_DECIMALS, UNBOUNDED, best_first
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles, places_in_runs
-from reelrank.runtime import parallelism, store_with_totals
+from reelrank.runtime import number_of_pieces, parallelism, store_with_totals
 
 QUERIES_PER_TILE = 65_536
 MIN_QUERIES_PER_TILE = 256
@@ -99,11 +99,8 @@ class Scan:
 
     def one_block(self, queries: DataFrame, n_queries: int, items: DataFrame) -> DataFrame:
         """Final ranks among items that the caller has counted and found to fit one block."""
-        cores = parallelism(queries.sparkSession)
-        shares = max(
-            math.ceil(n_queries / QUERIES_PER_TILE),
-            min(cores, n_queries // MIN_QUERIES_PER_TILE + 1),
-        )
+        spark = queries.sparkSession
+        shares = number_of_pieces(spark, n_queries, MIN_QUERIES_PER_TILE, QUERIES_PER_TILE)
         placed = items.withColumn("block", F.lit(0))
         probes = queries.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf)})
         probes = self._with_exclusions(
@@ -142,7 +139,7 @@ class Scan:
         """Attach excluded ids per query and block, so no list is longer than a block."""
         if self.excluded is None:
             return probes.withColumn("excluded", F.array().cast("array<bigint>"))
-        pairs = place(self.excluded.select("query_id", "item_id"))
+        pairs = place(self.excluded)
         lists = pairs.groupBy("query_id", "block").agg(F.collect_set("item_id").alias("excluded"))
         return probes.join(lists.hint("merge"), ["query_id", "block"], "left")
 

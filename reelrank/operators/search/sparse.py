@@ -112,7 +112,7 @@ def _fillers(queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame |
     if excluded is None:
         slots = lists.withColumn("position", F.explode(F.expr(f"sequence(0L, {k - 1})")))
     else:
-        taken = lookup(excluded["query_id", "item_id"], in_order["item_id", "position"], "item_id")
+        taken = lookup(excluded, in_order["item_id", "position"], "item_id")
         lists = lists.withColumn("length", F.lit(n_items))
         slots = first_free_positions(lists, taken, ["query_id"], k)
     fillers = lookup(slots, in_order, "position", costly=True)

@@ -22,7 +22,7 @@ def segment_users(model: FactorModel, n_segments: int) -> tuple[DataFrame, DataF
         k_means = KMeans(featuresCol="point", predictionCol="segment", k=n_segments, seed=SEED)
         members = k_means.setMaxIter(MAX_ITERATIONS).fit(points).transform(points)
     else:
-        members = users.withColumn("segment", F.lit(0))
+        members = users.limit(0).withColumn("segment", F.lit(0))
 
     # The last assignment moves some users, so the fitted centres are no longer the members' means.
     means = F.array(*(F.expr(f"avg(features[{at}])") for at in range(model.n_factors)))

@@ -28,9 +28,9 @@ def fit_idf(counts: DataFrame, n_documents: int) -> DataFrame:
     return vocabulary.withColumn("idf", F.expr(f"ln({1 + n_documents} / (1 + df)) + 1"))
 
 
-def weigh(counts: DataFrame, idf: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the unscaled ``weight`` to term counts; unknown terms drop out unless ``how`` is left."""
-    weighted = lookup(counts, idf["term", "idf"], "term", how)
+def weigh(counts: DataFrame, idf: DataFrame) -> DataFrame:
+    """Add the unscaled ``weight`` to term counts; terms outside the vocabulary drop out."""
+    weighted = lookup(counts, idf["term", "idf"], "term")
     return weighted.selectExpr(*counts.columns, "tf * idf AS weight")
 
 

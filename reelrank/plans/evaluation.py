@@ -8,7 +8,7 @@ from reelrank.operators import catalog, content, evaluation, factors, ratings, s
 from reelrank.operators.joins import lookup
 from reelrank.plans.content import genre_model
 from reelrank.plans.scoring import stored_predictions
-from reelrank.runtime import materialize, spread, together
+from reelrank.runtime import checkpoint, materialize, spread, together
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
 from reelrank.sources.outputs import Outputs
@@ -107,7 +107,8 @@ def leave_last_out_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     log, model = inputs.table("ratings"), genre_model(inputs)
     users = materialize(evaluation.last_two_likes(catalog.restrict_to_catalog(log, model.movies)))
     targets = users.selectExpr("user_id", "target_id AS movie_id")
-    visible = materialize(lookup(log, targets, targets.columns, "left_anti")[targets.columns])
+    pairs = spread(log["row_id", "user_id", "movie_id"], "row_id")
+    visible = checkpoint(lookup(pairs, targets, targets.columns, "left_anti"))
     movies = model.movies["movie_id", "row_id"]
     counts = movies.join(ratings.rating_counts(visible), "movie_id", "left").fillna(0)
     seeds = model.with_vector(users.selectExpr("user_id", "seed_id AS movie_id"))

@@ -4,6 +4,7 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 executor never loses them.
 """
 
+import math
 import tempfile
 import threading
 import uuid
@@ -87,6 +88,13 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def number_of_pieces(spark: SparkSession, work: int, smallest: int, largest: int) -> int:
+    """Into how many pieces to cut some work: none too large, and whole waves if it fills them."""
+    cores = parallelism(spark)
+    waves = math.ceil(work / (largest * cores))
+    return max(1, math.ceil(work / largest), min(waves * cores, work // smallest))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     return _estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()

@@ -33,6 +33,8 @@ def local_session(checkpoints: Path) -> SparkSession:
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
         },
     )
     spark.sparkContext.setLogLevel("ERROR")

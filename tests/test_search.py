@@ -71,7 +71,7 @@ def test_dense_search_skips_most_blocks(spark, monkeypatch):
 
     monkeypatch.setattr(Scan, "blocks", counting)
     sides = vectors(spark, "query_id", queries), vectors(spark, "item_id", items)
-    found = dense_top_k(*sides, K, block_size=50)
+    found = dense_top_k(*sides, K, cell_size=50)
     assert_ranked_like(found, queries @ items.T, np.ones((50, 5000), bool))
     assert sum(visits) < 0.05 * 50 * 100
 

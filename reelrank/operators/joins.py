@@ -30,7 +30,9 @@ class SkewedFacts:
 
     def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left semi or left anti join with the facts on the left."""
-        if is_small(dimension) or is_small(self._keys_like) or not self._salts_by_key_hash:
+        if is_small(dimension):
+            return self._facts.join(F.broadcast(dimension), self._key, how)
+        if is_small(self._keys_like) or not self._salts_by_key_hash:
             return self._facts.join(dimension, self._key, how)
         # The salt comes from the row's content, so a repeated task sends it to the same place.
         hashable = [name for name, kind in self._facts.dtypes if "map<" not in kind]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.operators.search.scan import SCORE_SLACK, with_offset
-from reelrank.operators.tiles import expand_ranges, slices, to_matrix
+from reelrank.operators.tiles import directions_and_lengths, expand_ranges, slices, to_matrix
 from reelrank.runtime import checkpoint, spread
 
 # These two bound the directory, the only thing that is collected and broadcast.
@@ -42,7 +42,7 @@ def place_in_cells(items: DataFrame, n_items: int, block_size: int) -> tuple[Dat
     """Give each item a ``block``: small cells share one, and large cells are split by hash."""
     n_directions = min(MAX_DIRECTIONS, math.ceil(2 * n_items / block_size))
     picked = items.orderBy(F.xxhash64("item_id")).limit(n_directions).select("vector").toArrow()
-    axes, _ = _directions_and_lengths(to_matrix(picked["vector"]))
+    axes, _ = directions_and_lengths(to_matrix(picked["vector"]))
 
     cell = ["_length_class", "_direction"]
     located = _locate(items, axes)
@@ -101,14 +101,22 @@ def most_promising(queries: pa.RecordBatch, cells: Cells, n: int) -> np.ndarray:
     return chosen
 
 
-def within_reach(queries: pa.RecordBatch, cells: Cells, bounds: tuple[float, float]) -> np.ndarray:
-    """Marks the cells in which a clipped score can reach a query's floor."""
-    units, lengths = _directions_and_lengths(to_matrix(queries["vector"]))
+def within_reach(
+    queries: pa.RecordBatch, cells: Cells, bounds: tuple[float, float], limit: int | None
+) -> np.ndarray:
+    """Marks the cells in which a clipped score can reach a query's floor.
+
+    With a ``limit``, queries that have a floor settle for that many most promising blocks instead.
+    """
+    floors = queries["floor"].to_numpy()[:, None]
+    if limit:
+        return most_promising(queries, cells, limit) | (floors == -np.inf)
+    units, lengths = directions_and_lengths(to_matrix(queries["vector"]))
     angles = np.arccos((units @ cells.axes.T).clip(-1, 1))[:, cells.direction]
     closest = (angles - cells.max_angle - _ANGLE_SLACK).clip(0, np.pi / 2)
     best_dot = np.outer(lengths, cells.max_length) * np.cos(closest)
     best_score = (queries["offset"].to_numpy()[:, None] + best_dot).clip(*bounds)
-    return best_score > queries["floor"].to_numpy()[:, None] - SCORE_SLACK
+    return best_score > floors - SCORE_SLACK
 
 
 def _locate(items: DataFrame, axes: np.ndarray) -> DataFrame:
@@ -118,7 +126,7 @@ def _locate(items: DataFrame, axes: np.ndarray) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, lengths = _directions_and_lengths(to_matrix(batch["vector"]))
+            units, lengths = directions_and_lengths(to_matrix(batch["vector"]))
             parts = slices(units, len(shared.value))
             nearest = np.concatenate([(part @ shared.value.T).argmax(axis=1) for part in parts])
             angles = np.arccos((units * shared.value[nearest]).sum(axis=1).clip(-1, 1))
@@ -129,8 +137,3 @@ def _locate(items: DataFrame, axes: np.ndarray) -> DataFrame:
     half_octave = F.greatest(F.round(2 * F.log2("_length")), F.lit(-MAX_LENGTH_CLASS))
     length_class = F.least(half_octave, F.lit(MAX_LENGTH_CLASS)).cast("int")
     return checkpoint(measured).withColumn("_length_class", length_class)
-
-
-def _directions_and_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(vectors, axis=1)
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths

@@ -17,7 +17,7 @@ from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.search import cells
 from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
-from reelrank.operators.tiles import slices, to_matrix
+from reelrank.operators.tiles import directions_and_lengths, slices, to_matrix
 from reelrank.runtime import checkpoint, materialize, store_with_count, store_with_totals, together
 
 # The vectors of one block hold about this many numbers.
@@ -100,30 +100,28 @@ def _short_of_copies(
 def _search_cells(
     scan: Scan, queries: DataFrame, placed: DataFrame, directory: cells.Cells, probes: int | None
 ) -> DataFrame:
-    n_first = math.ceil(probes * max(1, math.log10(len(directory.axes)))) if probes else 1
     unvisited = queries.withColumn("floor", F.lit(-math.inf))
-    first_probes = cells.route(unvisited, directory, partial(cells.most_promising, n=n_first))
-    first_probes = materialize(first_probes)
-    first = materialize(scan.merge(scan.blocks(first_probes, queries, placed)))
+    first_probes = cells.route(unvisited, directory, partial(cells.most_promising, n=1))
+    first_probes, n_first = store_with_count(first_probes)
+    first = materialize(scan.merge(scan.blocks(first_probes, n_first, queries, placed)))
 
     to_beat = first.where(F.col("rank") == scan.k).selectExpr("query_id", "score AS floor")
-    unsettled = queries.join(to_beat, "query_id", "left")
-    if probes:
-        unsettled = unsettled.where(F.col("floor").isNull())
-    unsettled = unsettled.fillna(-math.inf, ["floor"])
-    needed = cells.route(unsettled, directory, partial(cells.within_reach, bounds=scan.bounds))
+    visited = queries.join(to_beat, "query_id", "left").fillna(-math.inf, ["floor"])
+    limit = probes and math.ceil(probes * max(1, math.log10(len(directory.axes))))
+    choose = partial(cells.within_reach, bounds=scan.bounds, limit=limit)
+    needed = cells.route(visited, directory, choose)
     later_probes = needed.join(first_probes, ["query_id", "block"], "left_anti")
     later_probes, n_later = store_with_count(later_probes)
     if not n_later:
         return first
-    return scan.merge(first.unionByName(scan.blocks(later_probes, queries, placed)))
+    return scan.merge(first.unionByName(scan.blocks(later_probes, n_later, queries, placed)))
 
 
 def _score_tile(tile: Tile) -> Iterator[Matches]:
     """Go through the items from long to short, and stop for a query once the rest is too short."""
     queries, items = to_matrix(tile.queries["vector"]), to_matrix(tile.items["vector"])
-    query_lengths, item_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
-    by_length = np.argsort(-item_lengths.round(12), kind="stable")
+    query_lengths, item_lengths = _balanced_lengths(queries, items)
+    by_length = np.argsort(-item_lengths, kind="stable")
     place = np.argsort(by_length)
 
     def contenders(pending: np.ndarray, start: int, end: int) -> Iterator[Matches]:
@@ -146,3 +144,21 @@ def _score_tile(tile: Tile) -> Iterator[Matches]:
             best = tile.keep_best(Matches.of([best, *contenders(pending, start, end)]))
             start = end
         yield best
+
+
+def _balanced_lengths(queries: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths whose products bound the dot products, more tightly than the plain lengths do.
+
+    Stretching the items by a matrix and the queries by its inverse changes no dot product. The
+    bound is tightest where both sides then spread alike (Li et al. 2017).
+    """
+
+    def power(matrix: np.ndarray, exponent: float) -> np.ndarray:
+        values, axes = np.linalg.eigh(matrix / (np.trace(matrix) or 1))
+        return axes * (values + 1e-8) ** exponent @ axes.T
+
+    directions, _ = directions_and_lengths(queries)
+    root = power(directions.T @ directions, 0.5)
+    balance = root @ power(root @ (items.T @ items) @ root, -0.5) @ root
+    query_lengths = np.linalg.norm(queries @ power(balance, -0.5), axis=1)
+    return query_lengths * (1 + 1e-6), np.linalg.norm(items @ power(balance, 0.5), axis=1)

@@ -17,12 +17,18 @@ from reelrank.functions.scores import SCORE_DECIMALS, UNBOUNDED, best_first
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles, places_in_runs
-from reelrank.runtime import number_of_pieces, parallelism, store_with_totals
+from reelrank.runtime import materialize, number_of_pieces
 
 QUERIES_PER_TILE = 65_536
 MIN_QUERIES_PER_TILE = 256
 SCORE_SLACK = 2 * 10.0**-SCORE_DECIMALS
 
+# With more contenders than this per rank, it pays to find the k-th score before sorting them.
+_SORTABLE_PER_RANK = 4
+
+# Blocks differ in demand, so their tiles are dealt to more tasks than equal pieces would need.
+_TASKS_PER_PIECE = 3
+
 # An odd step between the tiles of one block, so that they fall to different tasks.
 _TILE_STRIDE = 2**31 - 1
 _WORKING_COLUMNS = ("vector", "offset", "floor", "excluded", "block", "shares", "tile", "task")
@@ -69,12 +75,11 @@ class Tile:
 
     def contenders(self, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray) -> Matches:
         """The finite cells of a matrix of dot products that can enter a top ``k``."""
-        cut = self.floors[rows]
-        if len(columns) > self.k and (self._kth_item[rows] == len(self.items)).any():
+        passing = dots > self._lowest_dots(rows, self.floors[rows])
+        if np.count_nonzero(passing) > _SORTABLE_PER_RANK * self.k * len(rows):
             kth = np.partition(dots, -self.k, axis=1)[:, -self.k] + self.offsets[rows]
-            cut = np.maximum(cut, np.minimum(kth, self.bounds[1]))
-        cut = np.where(cut - SCORE_SLACK > self.bounds[0], cut - SCORE_SLACK, -np.inf)
-        at = np.flatnonzero(dots > (cut - self.offsets[rows])[:, None])
+            passing &= dots > self._lowest_dots(rows, np.minimum(kth, self.bounds[1]))
+        at = np.flatnonzero(passing)
         queries, items = rows[at // len(columns)], columns[at % len(columns)]
         scores = (dots.ravel()[at] + self.offsets[queries]).clip(*self.bounds)
         is_higher = scores.round(SCORE_DECIMALS) > self.floors[queries].round(SCORE_DECIMALS)
@@ -87,6 +92,11 @@ class Tile:
         self.floors[kth.queries], self._kth_item[kth.queries] = kth.scores, kth.items
         return found.pick(keep)
 
+    def _lowest_dots(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """A column of the dot products above which the queries can reach those clipped scores."""
+        needed = np.where(scores - SCORE_SLACK > self.bounds[0], scores - SCORE_SLACK, -np.inf)
+        return (needed - self.offsets[rows])[:, None]
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -112,21 +122,24 @@ class Scan:
             shares,
         )
 
-    def blocks(self, probes: DataFrame, queries: DataFrame, placed: DataFrame) -> DataFrame:
+    def blocks(
+        self, probes: DataFrame, n_probes: int, queries: DataFrame, placed: DataFrame
+    ) -> DataFrame:
         """The best matches within each probed block.
 
         ``probes`` holds stored ``(query_id, block, floor)``, and ``placed`` the items with their
         ``block``. Scores below the floor are dropped in the task. A block that many queries probe
         is copied to as many tiles as they need.
         """
-        shares = F.ceil(F.count("*") / QUERIES_PER_TILE).alias("shares")
-        demand, totals = store_with_totals(probes.groupBy("block").agg(shares), n=F.sum("shares"))
+        spark = queries.sparkSession
+        pieces = number_of_pieces(spark, n_probes, MIN_QUERIES_PER_TILE, QUERIES_PER_TILE)
+        shares = F.ceil(F.count("*") * pieces / n_probes).alias("shares")
+        demand = materialize(probes.groupBy("block").agg(shares))
         probes = lookup(probes, demand, "block").join(queries, "query_id")
         probes = self._with_exclusions(
             probes, lambda pairs: lookup(pairs, placed["item_id", "block"], "item_id")
         )
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(totals["n"] or 1, max(partitions, parallelism(queries.sparkSession)))
+        tasks = _TASKS_PER_PIECE * pieces
         return self._score(probes, placed.join(demand, "block"), tasks)
 
     def merge(self, matches: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def sparse_top_k(
         return scan.one_block(queries, n_queries, items)
 
     probes, placements = _route_by_term(queries, items, k, excluded)
-    matches = scan.blocks(probes, queries, placements.join(items.hint("merge"), "item_id"))
-    matches = matches.drop("rank")
+    placed = placements.join(items.hint("merge"), "item_id")
+    matches = scan.blocks(*store_with_count(probes), queries, placed).drop("rank")
     if keep_zeros:
         matches = matches.unionByName(_fillers(queries, items, k, excluded))
     pair = [name for name in matches.columns if name != "score"]
@@ -75,8 +75,7 @@ def _route_by_term(
     index = index.withColumn("block", F.expr(f"position div {POSTINGS_PER_BLOCK}"))
     directory = index.groupBy("term", "block").agg(F.max("tail").alias("tail"))
     probes = lookup(asked, directory, "term").where("tail >= min_tail")
-    probes = materialize(probes["query_id", "block", "floor"].distinct())
-    return probes, index["item_id", "block"].distinct()
+    return probes["query_id", "block", "floor"].distinct(), index["item_id", "block"].distinct()
 
 
 def _postings(vectors: DataFrame, key: str, holders: DataFrame) -> DataFrame:

@@ -67,6 +67,12 @@ def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
     return rows.cast(pa.binary())
 
 
+def directions_and_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Matrix rows scaled to length 1, unless they are zero, and their lengths."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
+
+
 def slices(rows: np.ndarray, cells_per_row: int) -> list[np.ndarray]:
     """Row numbers cut into pieces of about ``SLICE_CELLS`` cells."""
     step = max(4, SLICE_CELLS // max(1, cells_per_row))

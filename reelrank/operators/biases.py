@@ -9,7 +9,7 @@ from reelrank.functions.scores import zeros
 from reelrank.operators.factors import ESTIMATE_SCALE, FactorModel
 from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ratings import rating_counts
-from reelrank.runtime import checkpoint, materialize, spread, store_with_totals
+from reelrank.runtime import materialize, spread, store_with_totals
 
 # A bias is damped as if the user or movie had this many more ratings, all of them average.
 USER_DAMPING = 15
@@ -41,7 +41,7 @@ def fit_converged_biases(ratings: DataFrame, tolerance: float = 1e-9) -> FactorM
     weight, shift = F.col("n_ratings") + MOVIE_DAMPING, F.col("shift")
     first_shift = (F.col("excess") - F.col("absorbed")) / weight - F.col("bias")
     state = start.movies.join(coupling.absorbed(start.movies, "excess - n * bias"), "movie_id")
-    state = checkpoint(state["movie_id", "n_ratings", "bias", first_shift.alias("shift")])
+    state = materialize(state["movie_id", "n_ratings", "bias", first_shift.alias("shift")])
     state = state.withColumns({"direction": F.lit(0.0), "response": F.lit(0.0)})
 
     last_size, step = math.inf, 1.0

@@ -20,7 +20,7 @@ from reelrank.operators.ranking import first_free_positions, top_k, with_positio
 from reelrank.operators.search.pairs import likely_close_pairs, similarity_matrix
 from reelrank.operators.search.sparse import sparse_top_k
 from reelrank.operators.tfidf import fit_idf, unit_vectors
-from reelrank.runtime import materialize, materialize_all, spread, store_with_count
+from reelrank.runtime import materialize, materialize_all, spread, store_with_count, together
 
 
 @dataclass(frozen=True)
@@ -162,11 +162,14 @@ def recommend_unseen(
     A text competes through its first movie. Where the user has seen that one, the text is left out
     of the search and scored directly, so no history is too long for an exact result.
     """
-    members = _members_in_order(model)
+    members, queries = together(
+        seen.sparkSession,
+        lambda: _members_in_order(model),
+        lambda: materialize(profiles.selectExpr("user_id AS query_id", "vector")),
+    )
     texts = members.where("position = 0").join(model.vectors["text_key", "vector"], "text_key")
     seen = lookup(seen, members["movie_id", "item_id", "position"], "movie_id")
-    queries, texts, taken = materialize_all(
-        profiles.selectExpr("user_id AS query_id", "vector"),
+    texts, taken = materialize_all(
         texts.selectExpr("row_id AS item_id", "length", "vector"),
         seen.selectExpr("user_id AS query_id", "item_id", "position"),
     )

@@ -110,9 +110,10 @@ def sql_result(name: str, folder: str) -> pd.DataFrame:
     return run_sql(name, folder).to_pandas()
 
 
-def compare_with_sql(result: DataFrame, name: str, folder: str) -> None:
+def compare_with_sql(result: DataFrame | pa.Table, name: str, folder: str) -> None:
     """Assert that a result has the columns, types and rows of the SQL statement of that name."""
-    actual, expected = result.toArrow(), run_sql(name, folder)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(name, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -1,5 +1,7 @@
 """Every job against the SQL that states its result, on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelrank.jobs import all_jobs
@@ -41,26 +43,35 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(odd, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": data_folder("sf0.001"), "odd": odd, "empty": empty}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    compare_with_sql(JOBS[name](spark, folder), name, folder)
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The results that the selected tests need. Small jobs mostly wait, so several run at once."""
 
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
 
+    wanted = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["name"], case["tables"]): pool.submit(run, **case) for case in wanted}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_odd_tables(spark, odd, name):
-    compare_with_sql(JOBS[name](spark, odd), name, odd)
+def test_matches_sql(runs, folders, name, tables):
+    compare_with_sql(runs[name, tables].result(), name, folders[tables])
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_runs_without_rows(runs, name, tables):
+    assert runs[name, tables].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_PATHS)
 def test_matches_sql_on_the_paths_for_large_data(spark, odd, at_scale, name):
     compare_with_sql(JOBS[name](spark, odd), name, odd)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_runs_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few NumPy helpers travel with their tasks, so executors need no copy of this package.
+# They must use each other by name: naming a module would make all of that module travel too.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

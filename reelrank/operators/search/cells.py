@@ -15,21 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.operators.search.balance import BOUND_SLACK, balance
 from reelrank.operators.search.scan import SCORE_SLACK, with_offset
-from reelrank.operators.tiles import directions_and_lengths, expand_ranges, slices, to_matrix
+from reelrank.operators.tiles import (
+    directions_and_lengths,
+    expand_ranges,
+    gram_matrix,
+    slices,
+    to_matrix,
+)
 from reelrank.runtime import checkpoint, spread
 
 # These two bound the directory, the only thing that is collected and broadcast.
 MAX_DIRECTIONS = 16_384
 MAX_LENGTH_CLASS = 16
 
-# Covers the error of arccos near 1, so that rounding cannot make a bound too low.
-_ANGLE_SLACK = 1e-6
-
 
 class Cells(NamedTuple):
-    """The directory: one array entry per cell, whose ``direction`` is a row of ``axes``."""
+    """The directory: one array entry per cell, whose ``direction`` is a row of ``axes``.
+
+    Lengths and angles are those of the balanced basis, into which ``for_queries`` takes a query.
+    """
 
+    for_queries: np.ndarray
     axes: np.ndarray
     direction: np.ndarray
     max_length: np.ndarray
@@ -38,20 +46,28 @@ class Cells(NamedTuple):
     n_blocks: np.ndarray
 
 
-def place_in_cells(items: DataFrame, n_items: int, block_size: int) -> tuple[DataFrame, Cells]:
+def build(
+    queries: DataFrame, items: DataFrame, n_items: int, block_size: int
+) -> tuple[DataFrame, Cells]:
     """Give each item a ``block``: small cells share one, and large cells are split by hash."""
     n_directions = min(MAX_DIRECTIONS, math.ceil(2 * n_items / block_size))
     picked = items.orderBy(F.xxhash64("item_id")).limit(n_directions).select("vector").toArrow()
-    axes, _ = directions_and_lengths(to_matrix(picked["vector"]))
+    pivots = to_matrix(picked["vector"])
+    for_queries, for_items = balance(
+        gram_matrix(queries, "vector", pivots.shape[1], of_directions=True),
+        gram_matrix(items, "vector", pivots.shape[1]),
+    )
+    axes, _ = directions_and_lengths(pivots @ for_items)
 
     cell = ["_length_class", "_direction"]
-    located = _locate(items, axes)
+    located = _locate(items, for_items, axes)
     summary = located.groupBy(cell).agg(
         F.count("*").alias("size"), F.max("_length").alias("length"), F.max("_angle").alias("angle")
     )
     summary = summary.toArrow().sort_by([(name, "descending") for name in cell])
     sizes = summary["size"].to_numpy()
     cells = Cells(
+        for_queries=for_queries,
         axes=axes,
         direction=summary["_direction"].to_numpy(),
         max_length=summary["length"].to_numpy(),
@@ -92,7 +108,8 @@ def route(
 
 def most_promising(queries: pa.RecordBatch, cells: Cells, n: int) -> np.ndarray:
     """Marks a cell of each of the ``n`` blocks that reach furthest in a query's direction."""
-    promise = (to_matrix(queries["vector"]) @ cells.axes.T)[:, cells.direction] * cells.max_length
+    vectors = to_matrix(queries["vector"]) @ cells.for_queries
+    promise = (vectors @ cells.axes.T)[:, cells.direction] * cells.max_length
     _, first_cells = np.unique(cells.first_block, return_index=True)
     n = min(n, len(first_cells))
     best_blocks = np.maximum.reduceat(promise, first_cells, axis=1).argpartition(-n)[:, -n:]
@@ -111,22 +128,22 @@ def within_reach(
     floors = queries["floor"].to_numpy()[:, None]
     if limit:
         return most_promising(queries, cells, limit) | (floors == -np.inf)
-    units, lengths = directions_and_lengths(to_matrix(queries["vector"]))
+    units, lengths = directions_and_lengths(to_matrix(queries["vector"]) @ cells.for_queries)
     angles = np.arccos((units @ cells.axes.T).clip(-1, 1))[:, cells.direction]
-    closest = (angles - cells.max_angle - _ANGLE_SLACK).clip(0, np.pi / 2)
-    best_dot = np.outer(lengths, cells.max_length) * np.cos(closest)
+    closest = (angles - cells.max_angle - BOUND_SLACK).clip(0, np.pi / 2)
+    best_dot = np.outer(lengths * (1 + BOUND_SLACK), cells.max_length) * np.cos(closest)
     best_score = (queries["offset"].to_numpy()[:, None] + best_dot).clip(*bounds)
     return best_score > floors - SCORE_SLACK
 
 
-def _locate(items: DataFrame, axes: np.ndarray) -> DataFrame:
+def _locate(items: DataFrame, for_items: np.ndarray, axes: np.ndarray) -> DataFrame:
     """Add each item's nearest axis, its angle to that axis, its length and its length class."""
     shared = items.sparkSession.sparkContext.broadcast(axes)
     added = StructType.fromDDL("_direction bigint, _angle double, _length double")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, lengths = directions_and_lengths(to_matrix(batch["vector"]))
+            units, lengths = directions_and_lengths(to_matrix(batch["vector"]) @ for_items)
             parts = slices(units, len(shared.value))
             nearest = np.concatenate([(part @ shared.value.T).argmax(axis=1) for part in parts])
             angles = np.arccos((units * shared.value[nearest]).sum(axis=1).clip(-1, 1))

@@ -16,6 +16,7 @@ from reelrank.functions.scores import UNBOUNDED
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.search import cells
+from reelrank.operators.search.balance import BOUND_SLACK, balance
 from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
 from reelrank.operators.tiles import directions_and_lengths, slices, to_matrix
 from reelrank.runtime import checkpoint, materialize, store_with_count, store_with_totals, together
@@ -66,7 +67,7 @@ def dense_top_k(
     def search(asking: DataFrame, n_asking: int, offered: DataFrame, n_offered: int) -> DataFrame:
         if n_offered <= block_size:
             return scan.one_block(asking, n_asking, offered)
-        placed, directory = cells.place_in_cells(offered, n_offered, cell_size or block_size)
+        placed, directory = cells.build(asking, offered, n_offered, cell_size or block_size)
         return _search_cells(scan, asking, placed, directory, probes)
 
     if n_items <= min(block_size, MAX_UNCHECKED_COPIES):
@@ -147,18 +148,8 @@ def _score_tile(tile: Tile) -> Iterator[Matches]:
 
 
 def _balanced_lengths(queries: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lengths whose products bound the dot products, more tightly than the plain lengths do.
-
-    Stretching the items by a matrix and the queries by its inverse changes no dot product. The
-    bound is tightest where both sides then spread alike (Li et al. 2017).
-    """
-
-    def power(matrix: np.ndarray, exponent: float) -> np.ndarray:
-        values, axes = np.linalg.eigh(matrix / (np.trace(matrix) or 1))
-        return axes * (values + 1e-8) ** exponent @ axes.T
-
+    """Lengths whose products bound the dot products, more tightly than the plain lengths do."""
     directions, _ = directions_and_lengths(queries)
-    root = power(directions.T @ directions, 0.5)
-    balance = root @ power(root @ (items.T @ items) @ root, -0.5) @ root
-    query_lengths = np.linalg.norm(queries @ power(balance, -0.5), axis=1)
-    return query_lengths * (1 + 1e-6), np.linalg.norm(items @ power(balance, 0.5), axis=1)
+    for_queries, for_items = balance(directions.T @ directions, items.T @ items)
+    query_lengths = np.linalg.norm(queries @ for_queries, axis=1) * (1 + BOUND_SLACK)
+    return query_lengths, np.linalg.norm(items @ for_items, axis=1)

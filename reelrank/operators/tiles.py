@@ -104,13 +104,17 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return index + 1 - np.maximum.accumulate(index * (values != np.roll(values, 1)))
 
 
-def gram_matrix(rows: DataFrame, vector: str, width: int) -> np.ndarray:
+def gram_matrix(
+    rows: DataFrame, vector: str, width: int, of_directions: bool = False
+) -> np.ndarray:
     """The sum of the outer products of a column of vectors: ``width`` by ``width`` numbers."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
             vectors = to_matrix(batch[0])
+            if of_directions:
+                vectors, _ = directions_and_lengths(vectors)
             total += vectors.T @ vectors
         yield pa.record_batch({"cell": np.arange(width * width), "part": total.ravel()})
 

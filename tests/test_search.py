@@ -59,10 +59,11 @@ def test_dense_search_is_exact(spark, either_path, bounds):
     assert_ranked_like(found, (queries @ items.T).clip(*bounds), ~banned)
 
 
-def test_dense_search_skips_most_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("stretch", [[1, 1, 1, 1], [30, 1, 1, 0.1]])
+def test_dense_search_skips_most_blocks(spark, monkeypatch, stretch):
     rng = np.random.default_rng(1)
     queries, items = rng.normal(size=(50, 4)), rng.normal(size=(5000, 4))
-    items *= rng.lognormal(size=(5000, 1))
+    queries, items = queries / stretch, items * stretch * rng.lognormal(size=(5000, 1))
     visits, scan_blocks = [], Scan.blocks
 
     def counting(self, probes, *rest):

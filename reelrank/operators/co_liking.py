@@ -1,7 +1,7 @@
 """Movies that the same users like, scored by the cosine of their sets of fans.
 
-Pairs of movies never become rows. A task takes some seeds and the baskets of their fans, counts
-partners in memory and returns ``k`` per seed. Two kinds of hot key are treated apart, exactly:
+The pairs within a user's likes are never listed. A task takes some seeds and the baskets of their
+fans, counts partners in memory and returns ``k`` per seed. Hot keys are treated apart, exactly:
 
 * A blockbuster's fans are split over many tasks, whose counts Spark adds up.
 * The most active users get no basket. Each is one bit in a mask per movie, and movies that only
@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import best_first
+from reelrank.functions.scores import SCORE_DECIMALS, best_first
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k, top_n
 from reelrank.operators.search.dense import dense_top_k
 from reelrank.operators.search.scan import SCORE_SLACK
-from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles
+from reelrank.operators.tiles import expand_ranges, flat, map_tiles
 from reelrank.runtime import checkpoint, materialize, number_of_pieces, store_with_totals
 
 # Users with more likes than this get a mask bit, as far as the bits go; the rest keep baskets.
@@ -31,6 +31,8 @@ MASK_BITS = 62
 BASKET_SIZE = 4_096
 PARTNERS_PER_TILE = 4_000_000
 
+_PAIR = ["seed_id", "seed_fans", "movie_id", "n_fans"]
+_COUNTS = [*_PAIR, "in_baskets", "in_masks"]
 _SCORE = "n_common / sqrt(double(seed_fans) * n_fans)"
 
 
@@ -56,9 +58,7 @@ def co_liked(likes: DataFrame, k: int = 10) -> DataFrame:
     pairs = _through_baskets(in_baskets, totals["n_partners"] or 0, k)
     if totals["mask"]:
         both = pairs.unionByName(_through_masks(movies, totals["mask"].bit_length(), k))
-        pairs = both.groupBy("seed_id", "seed_fans", "movie_id", "n_fans").agg(
-            F.max("n_common").alias("n_common")
-        )
+        pairs = both.groupBy(_PAIR).agg(F.max("n_common").alias("n_common"))
     scored = pairs.selectExpr("seed_id", "movie_id", "n_common", f"{_SCORE} AS score")
     ranked = top_k(scored, "seed_id", best_first("score", "movie_id"), k)
     return ranked["seed_id", "rank", "movie_id", "n_common", "score"]
@@ -82,12 +82,10 @@ def _through_baskets(likes: DataFrame, n_partners: int, k: int) -> DataFrame:
         seeds,
         seeds["tile", "user_id"].distinct().join(baskets.hint("merge"), "user_id"),
         partial(_count_partners, k=k),
-        "seed_id long, seed_fans long, movie_id long, n_fans long, in_baskets long, in_masks long",
+        ", ".join(f"{name} bigint" for name in _COUNTS),
         n_tiles,
     )
-    return counted.groupBy("seed_id", "seed_fans", "movie_id", "n_fans").agg(
-        F.expr("sum(in_baskets) + max(in_masks) AS n_common")
-    )
+    return counted.groupBy(_PAIR).agg(F.expr("sum(in_baskets) + max(in_masks) AS n_common"))
 
 
 def _through_masks(movies: DataFrame, n_bits: int, k: int) -> DataFrame:
@@ -109,27 +107,30 @@ def _through_masks(movies: DataFrame, n_bits: int, k: int) -> DataFrame:
 
 def _count_partners(seeds: pa.Table, baskets: pa.Table, k: int) -> pa.Table:
     """Each seed's ``k`` best partners in the tile; all of them for a part of a split seed."""
-    seeds, baskets = seeds.sort_by("movie_id"), baskets.sort_by("user_id")
-    liked = flat(baskets["movie_id"])
-    ids, first, contents = np.unique(liked, return_index=True, return_inverse=True)
-    fans, masks = flat(baskets["n_fans"])[first], flat(baskets["mask"])[first]
+    baskets = baskets.sort_by("user_id")
+    ids, contents = np.unique(flat(baskets["movie_id"]), return_inverse=True)
+    fans, masks = np.empty_like(ids), np.empty_like(ids)
+    fans[contents], masks[contents] = flat(baskets["n_fans"]), flat(baskets["mask"])
+    owners = baskets["user_id"].to_numpy()
     bounds = np.r_[0, pc.list_value_length(baskets["movie_id"]).to_numpy().cumsum()]
-    owners, users = baskets["user_id"].to_numpy(), seeds["user_id"].to_numpy()
-    starts, ends = bounds[owners.searchsorted(users)], bounds[owners.searchsorted(users, "right")]
-
-    _, heads, sizes = np.unique(seeds["movie_id"].to_numpy(), return_index=True, return_counts=True)
-    found = [np.empty((6, 0), np.int64)]
-    for seed, head, size in zip(seeds.take(heads).to_pylist(), heads, sizes):
-        own = slice(head, head + size)
-        met = contents[expand_ranges(starts[own], ends[own] - starts[own])]
-        partners, in_baskets = np.unique(met[ids[met] != seed["movie_id"]], return_counts=True)
-        in_masks = np.bitwise_count(masks[partners] & seed["mask"])
-        keep = np.arange(len(partners))
-        if len(partners) > k and not seed["is_split"]:
-            scores = (in_baskets + in_masks) / np.sqrt(float(seed["n_fans"]) * fans[partners])
-            keep = np.flatnonzero(scores > np.partition(scores, -k)[-k] - SCORE_SLACK)
-            keep = keep[best_per_owner(0 * keep, scores[keep], keep, k)[0]]
-        columns = (ids[partners[keep]], fans[partners[keep]], in_baskets[keep], in_masks[keep])
-        found.append(np.broadcast_arrays(seed["movie_id"], seed["n_fans"], *columns))
-    names = ["seed_id", "seed_fans", "movie_id", "n_fans", "in_baskets", "in_masks"]
-    return pa.table(list(np.concatenate(found, axis=1)), names=names)
+
+    def partners_of(seed: dict, its_fans: np.ndarray) -> np.ndarray:
+        starts = bounds[owners.searchsorted(its_fans)]
+        lengths = bounds[owners.searchsorted(its_fans, "right")] - starts
+        met, in_baskets = np.unique(contents[expand_ranges(starts, lengths)], return_counts=True)
+        in_masks = np.bitwise_count(masks[met] & seed["mask"])
+        keep = np.flatnonzero(ids[met] != seed["movie_id"])
+        if len(keep) > k and not seed["is_split"]:
+            scores = ((in_baskets + in_masks) / np.sqrt(float(seed["n_fans"]) * fans[met]))[keep]
+            close = scores > np.partition(scores, -k)[-k] - SCORE_SLACK
+            keep = keep[close][np.argsort(-scores[close].round(SCORE_DECIMALS), kind="stable")[:k]]
+        rows = np.empty((len(_COUNTS), len(keep)), np.int64)
+        rows[0], rows[1] = seed["movie_id"], seed["n_fans"]
+        rows[2:] = ids[met[keep]], fans[met[keep]], in_baskets[keep], in_masks[keep]
+        return rows
+
+    seeds = seeds.sort_by("movie_id")
+    _, heads = np.unique(seeds["movie_id"].to_numpy(), return_index=True)
+    fans_of_seeds = np.split(seeds["user_id"].to_numpy(), heads[1:])
+    found = map(partners_of, seeds.take(heads).to_pylist(), fans_of_seeds)
+    return pa.table(list(np.hstack([np.empty((len(_COUNTS), 0), np.int64), *found])), names=_COUNTS)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from reelrank.functions.scores import SCORE_DECIMALS, UNBOUNDED, best_first
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
-from reelrank.operators.tiles import best_per_owner, expand_ranges, flat, map_tiles, places_in_runs
+from reelrank.operators.tiles import expand_ranges, flat, map_tiles
 from reelrank.runtime import materialize, number_of_pieces
 
 QUERIES_PER_TILE = 65_536
@@ -87,10 +87,15 @@ class Tile:
 
     def keep_best(self, found: Matches) -> Matches:
         """Each query's ``k`` best in rank order; a query that has ``k`` raises its floor."""
-        keep, ranks = best_per_owner(found.queries, found.scores, found.items, self.k)
-        kth = found.pick(keep[ranks == self.k])
+        # One integer key sorts several times faster than three separate ones.
+        _, score_places = np.unique(-found.scores.round(SCORE_DECIMALS), return_inverse=True)
+        keys = (found.queries, score_places, found.items)
+        combined = np.ravel_multi_index(keys, [key.max(initial=0) + 1 for key in keys])
+        found = found.pick(np.argsort(combined))
+        ranks = _places_in_runs(found.queries)
+        kth = found.pick(ranks == self.k)
         self.floors[kth.queries], self._kth_item[kth.queries] = kth.scores, kth.items
-        return found.pick(keep)
+        return found.pick(ranks <= self.k)
 
     def _lowest_dots(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """A column of the dot products above which the queries can reach those clipped scores."""
@@ -191,4 +196,10 @@ def _match(
         for name in table.column_names
         if name not in _WORKING_COLUMNS
     }
-    return pa.table({**columns, "score": found.scores, "rank": places_in_runs(found.queries)})
+    return pa.table({**columns, "score": found.scores, "rank": _places_in_runs(found.queries)})
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For sorted values, the place of each among its equals, from 1."""
+    index = np.arange(len(values), dtype=np.int32)
+    return index + 1 - np.maximum.accumulate(index * (values != np.roll(values, 1)))

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.functions.scores import SCORE_DECIMALS
-
 MAX_TASKS = 100_000
 
 # Matrices are worked through in slices of about this many numbers, which stay in the CPU cache.
@@ -84,26 +82,6 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
 
 
-def best_per_owner(
-    owners: np.ndarray, scores: np.ndarray, tiebreak: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and ranks of each owner's ``k`` best entries, in the order of ``best_first``.
-
-    Owners and tiebreaks are row numbers, small enough to share one sort key with the score's place.
-    """
-    _, score_places = np.unique(-scores.round(SCORE_DECIMALS), return_inverse=True)
-    keys = (owners, score_places, tiebreak)
-    order = np.argsort(np.ravel_multi_index(keys, [key.max(initial=0) + 1 for key in keys]))
-    ranks = places_in_runs(owners[order])
-    return order[ranks <= k], ranks[ranks <= k]
-
-
-def places_in_runs(values: np.ndarray) -> np.ndarray:
-    """For sorted values, the place of each among its equals, from 1."""
-    index = np.arange(len(values), dtype=np.int32)
-    return index + 1 - np.maximum.accumulate(index * (values != np.roll(values, 1)))
-
-
 def gram_matrix(
     rows: DataFrame, vector: str, width: int, of_directions: bool = False
 ) -> np.ndarray:

@@ -123,17 +123,17 @@ def fit_implicit_model(
     return FactorModel(0.0, users, movies, n_factors, UNBOUNDED)
 
 
-def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
+def fold_in_users(model: FactorModel, ratings: DataFrame, penalty: float = 0.1) -> DataFrame:
     """``bias``, ``features`` and ``n_ratings`` of users the model lacks, from movies it knows."""
     of_new_users = lookup(ratings, model.users.select("user_id"), "user_id", "left_anti")
     known = lookup(of_new_users, model.movies["movie_id", "bias"], "movie_id")
     target = F.col("rating") - model.global_mean - F.col("bias")
     observations = materialize(known["row_id", "user_id", "movie_id", target.alias("target")])
-    penalty = Penalty(
+    damping = Penalty(
         constant=[USER_DAMPING] + [0.0] * model.n_factors,
-        per_row=[0.0] + [PENALTY] * model.n_factors,
+        per_row=[0.0] + [penalty] * model.n_factors,
     )
-    solved = _solve_with_bias(observations, "user_id", model.movies, penalty)
+    solved = _solve_with_bias(observations, "user_id", model.movies, damping)
     return solved.join(rating_counts(observations, "user_id"), "user_id")
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import local_session, write_tables
+from tests.support import data_folder, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,15 @@ def either_path(request):
     """Runs a test with the usual size limits and again with tiny ones."""
     if request.param == "large":
         request.getfixturevalue("at_scale")
+
+
+@pytest.fixture
+def folder(request):
+    """The input folder that a test's parameter names: ``odd`` or one of the sample scales."""
+    return request.getfixturevalue("odd") if request.param == "odd" else data_folder(request.param)
+
+
+@pytest.fixture(scope="session")
+def sample():
+    """The sample tables that are large enough to learn from."""
+    return data_folder("sf0.01")

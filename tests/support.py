@@ -48,6 +48,11 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def on_tables(*names: str) -> pytest.MarkDecorator:
+    """Runs a test with its ``folder`` set to each of the named sets of tables."""
+    return pytest.mark.parametrize("folder", names, indirect=True)
+
+
 def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave columns out."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -7,22 +7,13 @@ from numpy.testing import assert_allclose
 
 from reelrank.plans import content, genres, profiling, scoring
 from tests.brute_force import assert_full_unseen_lists
-from tests.support import data_folder, sql_result, table
+from tests.support import on_tables, sql_result, table
 
 
-@pytest.fixture(scope="module")
-def sample():
-    return data_folder("sf0.01")
-
-
-@pytest.fixture(scope="module")
-def large():
-    return data_folder("sf0.1")
-
-
-def test_blockbusters_are_found_with_bounded_counts(spark, large):
-    counts = table(large, "ratings").movie_id.value_counts()
-    found = profiling.approx_popular_movies(spark, large).toPandas().set_index("movie_id")
+@on_tables("odd", "sf0.1")
+def test_blockbusters_are_found_with_bounded_counts(spark, folder):
+    counts = table(folder, "ratings").movie_id.value_counts()
+    found = profiling.approx_popular_movies(spark, folder).toPandas().set_index("movie_id")
     total = counts.sum()
     assert (found.total_ratings == total).all()
     assert set(counts[counts >= total / 1000].index) <= set(found.index)
@@ -30,9 +21,10 @@ def test_blockbusters_are_found_with_bounded_counts(spark, large):
     assert ((found.approx_ratings - counts[found.index]).abs() <= total / 2000).all()
 
 
-def test_quantiles_stand_near_their_places(spark, large):
-    log = table(large, "ratings")
-    found = profiling.approx_activity_quantiles(spark, large).collect()
+@on_tables("odd", "sf0.1")
+def test_quantiles_stand_near_their_places(spark, folder):
+    log = table(folder, "ratings")
+    found = profiling.approx_activity_quantiles(spark, folder).collect()
     assert len(found) == 12
     for side, per_mille, n_ids, count in found:
         counts = np.sort(log[f"{side}_id"].value_counts())
@@ -41,12 +33,13 @@ def test_quantiles_stand_near_their_places(spark, large):
         assert distances.min() <= n_ids / 2000 + 1
 
 
-def test_genre_audiences_are_within_five_percent(spark, large):
-    rated = table(large, "ratings").merge(sql_result("movie_genres", large))
+@on_tables("odd", "sf0.1")
+def test_genre_audiences_are_within_five_percent(spark, folder):
+    rated = table(folder, "ratings").merge(sql_result("movie_genres", folder))
     years = pd.to_datetime(rated.rated_epoch, unit="s").dt.year.astype(str)
     periods = pd.concat([rated.assign(period=years), rated.assign(period="all")])
     exact = periods.groupby(["genre_id", "period"]).user_id.agg(["size", "nunique"])
-    found = genres.approx_genre_audience(spark, large).toPandas()
+    found = genres.approx_genre_audience(spark, folder).toPandas()
     found = found.set_index(["genre_id", "period"]).sort_index()
     assert found.n_ratings.equals(exact["size"])
     assert ((found.approx_users - exact["nunique"]).abs() <= (exact["nunique"] / 20).clip(2)).all()
@@ -62,10 +55,18 @@ def test_approximate_lists_are_nearly_the_best(spark, sample, monkeypatch, block
     assert (lists.est >= lists.user_id.map(tenth_best) - 1e-6).mean() >= 0.9
 
 
-def test_most_similar_overviews_are_found(spark, sample):
-    close = sql_result("overview_scores", sample).query("score >= 0.3")
+def test_approximate_lists_are_exact_for_a_small_catalog(spark, odd):
+    lists = scoring.approx_recommend_all_users(spark, odd).toPandas()
+    exact = sql_result("recommend_all_users", odd)
+    both = lists.merge(exact, on=["user_id", "rank", "movie_id"], how="outer")
+    assert_allclose(both.est_x, both.est_y, atol=1e-9)
+
+
+@on_tables("odd", "sf0.01")
+def test_most_similar_overviews_are_found(spark, folder):
+    close = sql_result("overview_scores", folder).query("score >= 0.3")
     true_lists = close.sort_values("score", ascending=False).groupby("seed_id").head(10)
-    found = content.approx_similar_overviews(spark, sample).toPandas()
+    found = content.approx_similar_overviews(spark, folder).toPandas()
     checked = found.merge(close, on=["seed_id", "movie_id"], how="left", validate="1:1")
     assert_allclose(checked.score_x, checked.score_y)
     assert found.groupby("seed_id").size().max() <= 10
@@ -73,19 +74,21 @@ def test_most_similar_overviews_are_found(spark, sample):
     assert (found.score >= last - 1e-6).sum() >= 0.9 * len(true_lists)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_most_similar_users_are_found_through_the_index(spark, monkeypatch, scale):
+@on_tables("odd", "sf0.01", "sf0.1")
+def test_most_similar_users_are_found_through_the_index(spark, monkeypatch, folder):
     monkeypatch.setattr("reelrank.operators.search.dense.MIN_CELLS", 1)
-    users = table(data_folder(scale), "user_factors").sort_values("user_id")
+    users = table(folder, "user_factors").sort_values("user_id")
+    users = users[users.features.map(np.any)]
     units = np.stack(users.features)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    found = scoring.approx_similar_users(spark, data_folder(scale)).toArrow().to_pandas()
+    found = scoring.approx_similar_users(spark, folder).toArrow().to_pandas()
     found = found.sort_values(["user_id", "rank"])
     own, other = (users.user_id.searchsorted(found[name]) for name in ("user_id", "neighbour_id"))
     assert len(set(zip(own, other))) == 10 * len(users) and (own != other).all()
     assert_allclose(found.score, (units[own] * units[other]).sum(axis=1), atol=1e-8)
-    tenth_best = np.partition(units[::100] @ units.T, -11, axis=1)[:, [-11]]
-    assert (found.score.to_numpy().reshape(-1, 10)[::100] >= tenth_best - 1e-6).mean() >= 0.8
+    checked = slice(None, None, len(users) // 600 + 1)
+    tenth_best = np.partition(units[checked] @ units.T, -11, axis=1)[:, [-11]]
+    assert (found.score.to_numpy().reshape(-1, 10)[checked] >= tenth_best - 1e-6).mean() >= 0.8
 
 
 def test_segments_are_tight_and_settled(spark, sample):
@@ -97,3 +100,9 @@ def test_segments_are_tight_and_settled(spark, sample):
     assert_allclose(users.distance, distances[np.arange(len(users)), users.segment])
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.95
     assert (users.distance**2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+
+
+def test_fewer_tastes_than_segments_each_get_their_own(spark, odd):
+    users = table(odd, "user_factors").merge(scoring.taste_segments(spark, odd).toPandas(), "outer")
+    assert (users.groupby(users.features.map(tuple)).segment.nunique() == 1).all()
+    assert_allclose(users.distance, 0)

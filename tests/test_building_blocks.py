@@ -11,7 +11,7 @@ from reelrank.operators import graph, ranking, sampling
 from reelrank.operators.joins import lookup
 from reelrank.plans import audience
 from reelrank.runtime import materialize, shared_folder
-from tests.support import data_folder, frame, rows_of, table
+from tests.support import frame, on_tables, rows_of, table
 
 EDGES = "source long, target long"
 
@@ -84,9 +84,8 @@ def test_components_of_a_chain_a_star_and_a_loop(spark, either_path):
     ]
 
 
-@pytest.mark.parametrize("scale", [None, "sf0.01"])
-def test_islands_match_label_spreading(spark, odd, scale):
-    folder = data_folder(scale) if scale else odd
+@on_tables("odd", "sf0.01")
+def test_islands_match_label_spreading(spark, folder):
     likes = table(folder, "ratings").query("rating >= 4")
     labels, before = likes.user_id, None
     while not labels.equals(before):

@@ -10,7 +10,7 @@ from reelrank.plans import ingestion
 from reelrank.sources.csv import parse_catalog_files, read_catalog_csv, read_ratings_csv
 from reelrank.sources.outputs import Table
 from reelrank.sources.schemas import CATALOG_FIELDS, RATING_HEADER, TABLES
-from tests.support import data_folder, frame, rows_of, sql_result, table, write_tables
+from tests.support import data_folder, frame, on_tables, rows_of, sql_result, table, write_tables
 
 WIDTH, ID = len(CATALOG_FIELDS), CATALOG_FIELDS.index("id")
 PIECES = ["", "7", "007", "NA", " ", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\n\n", "#", "é😀"]
@@ -64,8 +64,8 @@ def test_sample_files_parse_like_python(spark):
     assert_parsed_like_python(spark, list(files.itertuples(index=False, name=None)))
 
 
-def test_deliveries_join_without_deduplication(spark, tmp_path):
-    folder = data_folder("sf0.01")
+@on_tables("odd", "sf0.01")
+def test_deliveries_join_without_deduplication(spark, folder, tmp_path):
     files = table(folder, "movie_files").itertuples(index=False, name=None)
     records = [(record[-1], *record[:2]) for record in parsed_by_python(files)]
     lines = sql_result("ingest_rating_lines", folder)

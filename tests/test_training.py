@@ -1,5 +1,7 @@
 """Fitted models against direct solutions where there is one, and else by held-out accuracy."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,11 +17,6 @@ from tests.brute_force import assert_full_unseen_lists, baseline_rmse, damped_bi
 from tests.support import data_folder, sql_result, stopped_before, table, write_tables
 
 
-@pytest.fixture(scope="module")
-def sample():
-    return data_folder("sf0.01")
-
-
 @pytest.fixture(scope="module")
 def split(sample):
     rows = sql_result("train_test_split", sample)
@@ -193,3 +190,72 @@ def test_genres_predict_the_mean_rating_of_held_out_movies(spark):
     assert result.mean_rating.isna().equals(result.role == "unrated")
     error = ((test.est - test.mean_rating) ** 2).mean()
     assert error < ((train.mean_rating.mean() - test.mean_rating) ** 2).mean()
+
+
+def test_genre_estimates_are_those_of_a_ridge_regression(spark, odd):
+    result = training.cold_movie_estimates(spark, odd).toPandas().set_index("movie_id")
+    weights = sql_result("genre_tfidf", odd).pivot(index="movie_id", columns="term")
+    design = np.c_[np.ones(len(result)), weights.reindex(result.index).fillna(0)]
+    used = (result.role == "train").to_numpy()
+    best = ridge(design[used], result.mean_rating[used], [0] + [10] * weights.shape[1])
+    assert_allclose(result.est, design @ best, atol=1e-6)
+    digests = [hashlib.md5(b"cold:42:%d" % movie).hexdigest() for movie in result.index[used]]
+    assert min(digests) >= "3333"
+
+
+@pytest.mark.parametrize(
+    ("job", "model_name", "score"),
+    [
+        (training.train_and_recommend, "model", "est"),
+        (training.implicit_recommendations, "implicit_model", "score"),
+    ],
+)
+def test_lists_are_the_best_under_the_saved_model(spark, odd, tmp_path, job, model_name, score):
+    lists = job(spark, odd, str(tmp_path)).toPandas().sort_values("rank")
+    model = ModelStore(Outputs(spark, str(tmp_path)), model_name).load()
+    users, movies = model.users.toPandas().set_index("user_id"), model.movies.toPandas()
+    log = sql_result("train_test_split", odd)
+    seen = log if job is training.train_and_recommend else log[log.split == "train"]
+    for user, listed in lists.groupby("user_id"):
+        taste = users.features.get(user, np.zeros(model.n_factors))
+        biases = model.global_mean + users.bias.get(user, 0) + movies.bias
+        estimates = (biases + np.stack(movies.features) @ taste).clip(*model.scale)
+        unseen = estimates[~movies.movie_id.isin(seen.movie_id[seen.user_id == user])]
+        assert_allclose(listed[score], unseen.nlargest(10), atol=1e-8)
+
+
+def test_test_ratings_do_not_influence_their_estimates(spark, odd, tmp_path):
+    held_out = set(sql_result("train_test_split", odd).query("split == 'test'").row_id)
+    log = table(odd, "ratings")
+    log.loc[log.row_id.isin(held_out), "rating"] = 0.5
+    altered = write_tables(tmp_path, ratings=log.to_dict("records"))
+    first, second = (
+        evaluation.holdout_evaluation(spark, folder).orderBy("row_id").toPandas()
+        for folder in (odd, altered)
+    )
+    assert set(first.row_id) == held_out
+    assert_allclose(first.est, second.est, atol=1e-5)
+
+
+def test_tuning_reports_the_errors_of_its_published_predictions(spark, odd, tmp_path):
+    train = sql_result("train_test_split", odd).query("split == 'train'")
+    for trial in training.tune_factor_model(spark, odd, str(tmp_path)).collect():
+        path = f"{tmp_path}/validation/{trial.n_factors}-{trial.penalty_no}"
+        validation = Table(spark, path).read().toPandas()
+        fit = train[~train.row_id.isin(validation.row_id)]
+        assert (trial.n_fit, trial.n_validation) == (len(fit), len(validation))
+        assert trial.validation_rmse == pytest.approx(rmse(validation.est, validation))
+        assert trial.baseline_rmse == pytest.approx(baseline_rmse(fit, validation))
+
+
+def test_learned_scores_are_the_published_weighting_of_true_signals(spark, odd, tmp_path):
+    lists = hybrid.learned_hybrid_ranker(spark, odd, str(tmp_path)).toPandas()
+    weights = Table(spark, f"{tmp_path}/ranker_weights").read().toPandas().iloc[0]
+    assert_allclose(lists.score, lists[weights.index] @ weights, atol=1e-8)
+
+    log = table(odd, "ratings")
+    assert lists.merge(log).empty
+    assert_allclose(lists.popularity, np.log1p([sum(log.movie_id == m) for m in lists.movie_id]))
+    closest = lists.merge(sql_result("recommend_by_taste_profile", odd), on=["user_id", "movie_id"])
+    assert len(closest) > 20
+    assert_allclose(closest.genre_similarity, closest.score_y)

@@ -52,8 +52,7 @@ def user_precision_at_k(
             F.count_if(recommended & is_liked(threshold)).alias("n_rel_and_rec_k"),
         )
     )
-    share = F.try_divide("n_rel_and_rec_k", "n_rec_k")
-    return counts.withColumn("precision", F.coalesce(share, F.lit(1.0)))
+    return counts.withColumn("precision", _precision(F.col("n_rel_and_rec_k"), F.col("n_rec_k")))
 
 
 def precision_at_k(
@@ -78,26 +77,35 @@ def ranking_metric_grid(
     model: FactorModel, ratings: DataFrame, ks: Sequence[int], thresholds: Sequence[float]
 ) -> DataFrame:
     """Mean precision, divide-by-k precision and recall of every setting, from one ranking."""
-    grid = list(enumerate(product(ks, thresholds)))
-    top = top_k_per_user(predict_ratings(model, ratings), max(ks)).withColumn("est", rounded("est"))
-    listed, overall, means = [], [], []
-    for no, (k, threshold) in grid:
-        liked, advised = f"rating >= {threshold}", f"rank <= {k} AND est >= {threshold}"
-        listed += [
-            f"count_if({advised}) AS advised_{no}",
-            f"count_if({advised} AND {liked}) AS right_{no}",
-            f"count_if(rank <= {k} AND {liked}) AS found_{no}",
-        ]
-        overall.append(f"count_if({liked}) AS liked_{no}")
-        means.append(
-            f"""struct({k} AS k, double({threshold}) AS threshold, count(*) AS n_users,
-                avg(coalesce(try_divide(right_{no}, advised_{no}), 1)) AS mean_precision,
-                avg(found_{no} / {k}) AS mean_precision_over_k,
-                avg(try_divide(right_{no}, liked_{no})) AS mean_recall)"""
+    settings = list(product(ks, thresholds))
+
+    def listed_counts(k: int, threshold: float) -> Column:
+        listed = F.col("rank") <= k
+        recommended = listed & (F.col("est") >= threshold)
+        return F.struct(
+            F.count_if(recommended).alias("recommended"),
+            F.count_if(recommended & is_liked(threshold)).alias("right"),
+            F.count_if(listed & is_liked(threshold)).alias("liked"),
+        )
+
+    def means(number: int, k: int, threshold: float) -> Column:
+        counts, relevant = F.col("listed")[number], F.col("relevant")[number]
+        return F.struct(
+            F.lit(k).alias("k"),
+            F.lit(float(threshold)).alias("threshold"),
+            F.count("*").alias("n_users"),
+            F.avg(_precision(counts["right"], counts["recommended"])).alias("mean_precision"),
+            F.avg(counts["liked"] / k).alias("mean_precision_over_k"),
+            F.avg(F.try_divide(counts["right"], relevant)).alias("mean_recall"),
         )
-    per_user = top.groupBy("user_id").agg(*map(F.expr, listed))
-    per_user = per_user.join(ratings.groupBy("user_id").agg(*map(F.expr, overall)), "user_id")
-    return per_user.agg(F.array(*map(F.expr, means)).alias("grid")).select(F.inline("grid"))
+
+    listed = F.array(*(listed_counts(*setting) for setting in settings)).alias("listed")
+    relevant = F.array(*(F.count_if(is_liked(t)) for _, t in settings)).alias("relevant")
+    grid = F.array(*(means(number, *setting) for number, setting in enumerate(settings)))
+    top = top_k_per_user(predict_ratings(model, ratings), max(ks)).withColumn("est", rounded("est"))
+    per_user = top.groupBy("user_id").agg(listed)
+    per_user = per_user.join(ratings.groupBy("user_id").agg(relevant), "user_id")
+    return per_user.agg(grid.alias("grid")).select(F.inline("grid"))
 
 
 def error_by_segment(predictions: DataFrame) -> DataFrame:
@@ -227,3 +235,7 @@ def exposure(slots: DataFrame, bands: DataFrame) -> DataFrame:
         "n_recommended / n_movies AS coverage",
         "try_divide(n_slots, sum(n_slots) OVER ()) AS slot_share",
     )
+
+
+def _precision(n_right: Column, n_recommended: Column) -> Column:
+    return F.coalesce(F.try_divide(n_right, n_recommended), F.lit(1.0))

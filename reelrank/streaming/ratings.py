@@ -1,6 +1,6 @@
 """Jobs that follow the rating feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.times import SECONDS_PER_DAY, day_number, day_start
@@ -68,8 +68,10 @@ def stream_daily_distribution(
         table.add(events.select(day, "rating", F.expr("1L AS n_events")), batch_id)
 
     follow_feed(inputs, outputs, count, every)
-    whole_day = F.sum("n_events").over(Window.partitionBy("day_epoch"))
-    return table.read().withColumn("share", F.col("n_events") / whole_day)
+    counts = table.read()
+    days = counts.groupBy("day_epoch").agg(F.sum("n_events").alias("whole_day"))
+    share = "n_events / whole_day AS share"
+    return lookup(counts, days, "day_epoch").selectExpr(*counts.columns, share)
 
 
 def stream_trending_titles(

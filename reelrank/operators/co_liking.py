@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.scores import SCORE_DECIMALS, best_first
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k, top_n
+from reelrank.operators.ratings import liked_items
 from reelrank.operators.search.dense import dense_top_k
 from reelrank.operators.search.scan import SCORE_SLACK
 from reelrank.operators.tiles import expand_ranges, flat, map_tiles
@@ -64,6 +65,20 @@ def co_liked(likes: DataFrame, k: int = 10) -> DataFrame:
     return ranked["seed_id", "rank", "movie_id", "n_common", "score"]
 
 
+def recommend_by_neighbours(neighbours: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Per user of ``ratings``, the unseen neighbours of their likes with the highest summed score.
+
+    ``n_likes`` tells how many of the user's liked movies list the recommended one.
+    """
+    pair = ["user_id", "movie_id"]
+    seeds = liked_items(ratings).selectExpr("user_id", "movie_id AS seed_id")
+    votes = lookup(seeds, neighbours["seed_id", "movie_id", "score"], "seed_id").groupBy(pair)
+    summed = votes.agg(F.count("*").alias("n_likes"), F.sum("score").alias("score"))
+    unseen = summed.join(ratings[pair].distinct(), pair, "left_anti")
+    ranked = top_k(unseen, "user_id", best_first("score", "movie_id"), k)
+    return ranked["user_id", "rank", "movie_id", "n_likes", "score"]
+
+
 def _through_baskets(likes: DataFrame, n_partners: int, k: int) -> DataFrame:
     """Candidates that share an ordinary user, with their full count of common fans."""
     n_tiles = number_of_pieces(likes.sparkSession, n_partners, BASKET_SIZE, PARTNERS_PER_TILE)

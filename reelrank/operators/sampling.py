@@ -11,6 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.times import SECONDS_PER_DAY
+
 SEED = 42
 HEX_DIGITS_PER_PASS = 3
 MAX_SORTED_ROWS = 100_000
@@ -36,6 +38,13 @@ def train_test_split(
     return rows.where(~is_test), rows.where(is_test)
 
 
+def split_by_time(rows: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:
+    """The earlier rows, and those of the last ``test_days`` up to the latest ``rated_epoch``."""
+    latest = rows.agg(F.max("rated_epoch")).first()[0] or 0
+    is_test = F.col("rated_epoch") > latest - test_days * SECONDS_PER_DAY
+    return rows.where(~is_test), rows.where(is_test)
+
+
 def _is_drawn(rows: DataFrame, digest: Column, size: Callable[[int], int]) -> Column:
     """A condition that holds for the ``size(row count)`` rows with the smallest digests."""
     hashed = rows.select(digest.alias("digest"), "row_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog, graph, ratings
-from reelrank.operators.co_liking import co_liked
+from reelrank.operators.co_liking import co_liked, recommend_by_neighbours
 from reelrank.operators.factors import stack_sides
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize
@@ -55,6 +55,13 @@ def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_liked(ratings.liked_items(Inputs(spark, data_dir).table("ratings")))
 
 
+def recommend_by_co_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each requesting user up to ten unseen movies that fans of their likes also like."""
+    inputs = Inputs(spark, data_dir)
+    theirs = materialize(ratings.ratings_of(inputs.table("ratings"), inputs.requesting_users()))
+    return recommend_by_neighbours(co_liked_movies(spark, data_dir), theirs)
+
+
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the islands of users and movies that no chain of likes connects.
 

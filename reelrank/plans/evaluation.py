@@ -31,6 +31,25 @@ def holdout_evaluation(
     return predictions.withColumn("precision_at_10", metrics.select("precision").scalar())
 
 
+def future_holdout_evaluation(
+    spark: SparkSession, data_dir: str, test_days: int = 365
+) -> DataFrame:
+    """Train on the past and score the biases and the factor model on the log's last year.
+
+    A random split lets a model learn from a user's later ratings. This one shows what to expect in
+    service, where new users and movies keep arriving.
+    """
+    past, future = sampling.split_by_time(Inputs(spark, data_dir).table("ratings"), test_days)
+    trainer = training.Trainer(past)
+
+    def metrics(model: factors.FactorModel) -> DataFrame:
+        predictions = materialize(evaluation.holdout_predictions(model, future))
+        return evaluation.holdout_metrics(predictions)
+
+    compared = _compare(biases=metrics(trainer.baseline), factors=metrics(trainer.fit()))
+    return compared.withColumnRenamed("precision", "precision_at_10")
+
+
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored model by mean Precision@10 on the holdout rows."""
     inputs = Inputs(spark, data_dir)

@@ -33,6 +33,7 @@ ROWS_WITHOUT_INPUT = {
     "content_precision": 1,
     "enriched_profile": 6,
     "full_analysis_run": 1,
+    "future_holdout_evaluation": 2,
     "leave_last_out_hit_rate": 2,
     "popular_content_precision": 1,
     "precision_at_k": 1,

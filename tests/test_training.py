@@ -14,7 +14,7 @@ from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import ModelStore
 from reelrank.sources.outputs import Outputs, Table
 from tests.brute_force import assert_full_unseen_lists, baseline_rmse, damped_biases, rmse, side_of
-from tests.support import data_folder, sql_result, stopped_before, table, write_tables
+from tests.support import data_folder, on_tables, sql_result, stopped_before, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +143,17 @@ def test_holdout_estimates_beat_the_baseline(spark, sample, split):
     assert_allclose(result.precision_at_10, shares.mean())
 
 
+@on_tables("odd", "sf0.01")
+def test_future_holdout_scores_only_the_last_year(spark, folder, sample):
+    log = table(folder, "ratings")
+    is_future = log.rated_epoch > log.rated_epoch.max() - 365 * 86_400
+    result = evaluation.future_holdout_evaluation(spark, folder).toPandas().set_index("recommender")
+    assert (result.n_test == is_future.sum()).all()
+    assert result.rmse["biases"] == pytest.approx(baseline_rmse(log[~is_future], log[is_future]))
+    if folder == sample:
+        assert result.rmse["factors"] < result.rmse["biases"]
+
+
 def test_trained_lists_are_unseen_good_and_personal(spark, sample, tmp_path):
     log, asking = table(sample, "ratings"), table(sample, "user_requests").user_id.dropna()
     lists = training.train_and_recommend(spark, sample, str(tmp_path)).toPandas()

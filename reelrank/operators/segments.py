@@ -20,7 +20,8 @@ def segment_users(model: FactorModel, n_segments: int) -> tuple[DataFrame, DataF
     if n_users:
         points = users.withColumn("point", array_to_vector("features"))
         k_means = KMeans(featuresCol="point", predictionCol="segment", k=n_segments, seed=SEED)
-        members = k_means.setMaxIter(MAX_ITERATIONS).fit(points).transform(points)
+        # The default block solver fails when there are fewer distinct points than segments.
+        members = k_means.setSolver("row").setMaxIter(MAX_ITERATIONS).fit(points).transform(points)
     else:
         members = users.limit(0).withColumn("segment", F.lit(0))
 

@@ -10,7 +10,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def odd(tmp_path_factory):
+def odd(spark, tmp_path_factory):
     """The folder of the odd tables."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 

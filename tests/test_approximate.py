@@ -7,7 +7,7 @@ from numpy.testing import assert_allclose
 
 from reelrank.plans import content, genres, profiling, scoring
 from tests.brute_force import assert_full_unseen_lists
-from tests.support import on_tables, sql_result, table
+from tests.support import on_tables, sql_result, table, write_tables
 
 
 @on_tables("odd", "sf0.1")
@@ -102,7 +102,10 @@ def test_segments_are_tight_and_settled(spark, sample):
     assert (users.distance**2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
 
 
-def test_fewer_tastes_than_segments_each_get_their_own(spark, odd):
-    users = table(odd, "user_factors").merge(scoring.taste_segments(spark, odd).toPandas(), "outer")
-    assert (users.groupby(users.features.map(tuple)).segment.nunique() == 1).all()
+@pytest.mark.parametrize("tastes", [[2.0], [-1.0, 0.0, -1.0], [0.0, 1.0, 2.0, 3.0] * 9])
+def test_fewer_tastes_than_segments_each_get_their_own(spark, tmp_path, tastes):
+    rows = [(user, 0.0, [taste] * 16) for user, taste in enumerate(tastes)]
+    segments = scoring.taste_segments(spark, write_tables(tmp_path, user_factors=rows))
+    users = segments.orderBy("user_id").toPandas().assign(taste=tastes)
+    assert (users.groupby("taste").segment.nunique() == 1).all()
     assert_allclose(users.distance, 0)

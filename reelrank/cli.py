@@ -10,9 +10,9 @@ from reelrank.jobs import Job, all_jobs
 from reelrank.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job, save its result if asked to, and show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, result_path, n_shown = options.pop("job"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelrank", description="Run a recommendation job.")
+    parser = argparse.ArgumentParser(prog="reelrank", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")

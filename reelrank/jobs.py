@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,11 @@ def all_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of some modules by name."""
     return {
         name: function
         for module in modules

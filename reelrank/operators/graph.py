@@ -68,11 +68,16 @@ def _follow(later: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _link_up(edges: pa.Table) -> pa.Table:
-    ends = np.stack([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    ids, ends = np.unique(ends, return_inverse=True)
+    ids, lowest = lowest_connected(edges["source"].to_numpy(), edges["target"].to_numpy())
+    return pa.table({"id": ids, "component": lowest})
+
+
+def lowest_connected(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of the edges that one task holds, and the lowest id that each reaches."""
+    ids, ends = np.unique(np.stack([sources, targets]), return_inverse=True)
     root = np.arange(len(ids))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"id": ids, "component": ids[root]})
+    return ids, ids[root]

@@ -46,8 +46,8 @@ MARKUP_BONUS = 4.0
 # Inside a declared article, repeats count as template only from this many pages up.
 MIN_PAGES_IN_ARTICLE = 6
 
-# A page with less than this share of its main run outside the template adds nothing of its own.
-ORIGINAL_SHARE = 0.2
+# Without a headline of its own, a page is a near copy unless this share of its text is its own.
+ORIGINAL_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -118,19 +118,14 @@ def _extract_group(pages: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
         if end > start:
             in_run[start:end] = _main_run({name: of[start:end] for name, of in blocks.items()})
 
-    is_template = blocks["is_template"]
-    run_chars = range_sums(blocks["chars"] * in_run, page_offsets)
-    own_chars = range_sums(blocks["chars"] * in_run * blocks["uncovered"], page_offsets)
-    if 2 * np.count_nonzero(own_chars > ORIGINAL_SHARE * run_chars) <= np.count_nonzero(run_chars):
-        is_template = is_template & ~in_run
-    is_kept = in_run & ~is_template
+    is_kept = in_run & ~blocks["is_template"]
     kept = lists_of(texts.filter(is_kept).cast(pa.string()), offsets_of(is_kept)[page_offsets])
     columns = {
         "page_id": pages["page_id"],
         "url": pages["url"],
         "text": pc.binary_join(kept, "\n").take(copy_of),
         "n_blocks": np.diff(page_offsets)[copy_of],
-        "n_template_blocks": range_sums(is_template, page_offsets)[copy_of],
+        "n_template_blocks": range_sums(blocks["is_template"], page_offsets)[copy_of],
     }
     return pa.record_batch(columns)
 
@@ -138,7 +133,7 @@ def _extract_group(pages: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
 def _repetition(
     texts: pa.Array, blocks: dict[str, np.ndarray], page_offsets: np.ndarray, repeats: Repeats
 ) -> dict[str, np.ndarray]:
-    """Per block: how far it is the page's ``own``, how far ``uncovered``, and ``is_template``.
+    """Per block: how far it is the page's ``own``, and whether it ``is_template``.
 
     A short block is padded with tokens for its slot, so that it makes a long run on its own when
     it recurs in the same place.
@@ -151,19 +146,24 @@ def _repetition(
     tokens[ranges(offsets[:-1], np.diff(word_offsets))] = hash_spans(data, starts, ends)
 
     n_pages = streams_sharing(tokens, offsets[page_offsets], repeats.min_tokens)
-    enough = max(2, repeats.page_share * np.count_nonzero(np.diff(page_offsets)))
+    n_filled = np.count_nonzero(np.diff(page_offsets))
+    enough = max(2, repeats.page_share * n_filled)
     enough = np.where(blocks["in_article"], max(enough, MIN_PAGES_IN_ARTICLE), enough)
     covered = range_sums(n_pages >= np.repeat(enough, n_tokens), offsets) / n_tokens
+
+    # Where most pages are near copies, what they share is their article and not a template.
+    is_new = covered <= 1 - COVERED_SHARE
+    is_original = range_sums(is_new * blocks["is_headline"], page_offsets) > 0
+    is_original |= range_sums(blocks["chars"] * (is_new - ORIGINAL_SHARE), page_offsets) > 0
     return {
         "own": range_sums(1 / n_pages, offsets) / n_tokens,
-        "uncovered": 1 - covered,
-        "is_template": covered >= COVERED_SHARE,
+        "is_template": (covered >= COVERED_SHARE) & (2 * is_original.sum() > n_filled),
     }
 
 
 def _main_run(blocks: dict[str, np.ndarray]) -> np.ndarray:
     """Which blocks of one page lie around the container with the most text of the page's own."""
-    own_chars = (blocks["chars"] - blocks["link_chars"]) * blocks["own"]
+    own_chars = (blocks["chars"] - blocks["link_chars"]) * blocks["own"] * ~blocks["is_template"]
     headlines = np.flatnonzero((blocks["is_headline"] > 0) & ~blocks["is_template"])
     has_headline = headlines.searchsorted(blocks["end"]) > headlines.searchsorted(blocks["first"])
     bonus = MARKUP_BONUS ** (blocks["in_article"] + has_headline)

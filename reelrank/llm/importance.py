@@ -4,9 +4,9 @@ Two bag-of-n-gram models over hashed buckets are counted, one on target document
 whole raw corpus. The log ratio of their probabilities is a document's log importance weight.
 Adding Gumbel noise and taking the top k samples k documents by weight without replacement.
 
-The n-grams are tokens, pairs of tokens and the first characters of tokens. Buckets that good and
-rejected examples use alike are pooled into one; otherwise a clean text would lose weight merely
-for having many copies in the raw corpus.
+The n-grams are tokens, pairs of tokens and the first characters of tokens. Only buckets that
+rejected examples favour keep their own probability, and the others are pooled into one. Otherwise
+a clean text would lose weight merely for having many copies in the raw corpus.
 """
 
 from dataclasses import dataclass
@@ -36,7 +36,8 @@ from reelrank.runtime import store_with_totals
 BUCKET_BITS = 18
 STEM_BYTES = 5
 
-# All pairs of two equal tokens share one bucket, which follows the hashed ones.
+# All pairs of two equal tokens share one bucket, which follows the hashed ones. It is never
+# pooled: most texts have such a pair, and only their number tells.
 _ECHO = 2**BUCKET_BITS
 _N_BUCKETS = _ECHO + 1
 
@@ -107,12 +108,11 @@ def fit_importance_model(
     marked = with_sampled_labels(docs, labels, max_labels).select("text", *marks)
     counts = sum_over_partitions(marked, _count, (_N_BUCKETS + 1, 1 + 2 * len(_SAMPLES)))
     raw, (target, rejected, toxic, harmless) = counts[:-1, 0], np.hsplit(counts[:, 1:], 4)
-    # Toxic texts can be of any kind otherwise, so only buckets that they favour count.
-    is_toxic = toxic[:-1, 1] * harmless[-1, 1] > harmless[:-1, 1] * toxic[-1, 1]
-    is_toxic &= _differs(toxic[:, 1], harmless[:, 1])
+    is_telling = _favoured(rejected[:, 1], target[:, 1])
+    is_telling[_ECHO] = rejected[-1, 1] > 0 and target[-1, 1] > 0
     return ImportanceModel(
-        _log_ratios(target[:-1, 0], raw, _differs(target[:, 1], rejected[:, 1])),
-        _log_ratios(toxic[:-1, 0], harmless[:-1, 0], is_toxic),
+        _log_ratios(target[:-1, 0], raw, is_telling),
+        _log_ratios(toxic[:-1, 0], harmless[:-1, 0], _favoured(toxic[:, 1], harmless[:, 1])),
         min(0.0, float(np.log((toxic[-1, 1] + 1) / (harmless[-1, 1] + 1)))),
     )
 
@@ -179,13 +179,14 @@ def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
                 sample[-1, 1] += is_member.sum()
 
 
-def _differs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Which buckets two samples' documents use unequally; the last counts are their sizes."""
+def _favoured(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Which buckets clearly more documents use in the first sample; the last counts are sizes."""
     using, sizes = np.stack([first[:-1], second[:-1]]), np.stack([first[-1:], second[-1:]])
     observed = np.stack([using, sizes - using])
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
     ratio = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    return 2 * (observed * np.log(ratio)).sum(axis=(0, 1)) > SIGNIFICANT
+    g_statistic = 2 * (observed * np.log(ratio)).sum(axis=(0, 1))
+    return (g_statistic > SIGNIFICANT) & (observed[0, 0] > expected[0, 0])
 
 
 def _log_ratios(numerator: np.ndarray, denominator: np.ndarray, is_apart: np.ndarray) -> np.ndarray:

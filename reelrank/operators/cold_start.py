@@ -1,59 +1,90 @@
 """A linear model from a movie's TF-IDF vector to its mean rating, for movies without ratings."""
 
-from pyspark.ml.functions import array_to_vector
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from reelrank.functions.scores import clip, rounded, sparse_dot, weight_of
+from reelrank.functions.scores import clip, rounded
 from reelrank.operators.content import ContentModel
 from reelrank.operators.factors import ESTIMATE_SCALE
 from reelrank.operators.joins import lookup
-from reelrank.runtime import small_table, store_with_totals
-
-MAX_TERMS = 512
+from reelrank.operators.ranking import with_position
+from reelrank.runtime import materialize, store_with_totals
 
 # Coefficients are damped as if this many more movies per term were rated averagely.
 DAMPING = 10.0
 
 
-def fit_rating_regression(content: ContentModel, means: DataFrame) -> DataFrame:
-    """Ridge regression of ``mean_rating`` on the most common terms.
+@dataclass(frozen=True)
+class RatingRegression:
+    """An intercept and a table ``(term, coefficient)``; other terms add nothing."""
+
+    intercept: float
+    coefficients: DataFrame
 
-    The model is one row: ``intercept`` and ``coefficients``, a map from term to number. Movies with
-    the same vector enter as one weighted example.
+
+def fit_rating_regression(content: ContentModel, means: DataFrame) -> RatingRegression:
+    """Ridge regression of ``mean_rating`` on every term that these movies have.
+
+    Movies with the same vector enter as one weighted example.
     """
     examples = content.with_text_key(means).groupBy("text_key")
     examples = examples.agg(F.avg("mean_rating").alias("label"), F.count("*").alias("n"))
     examples, totals = store_with_totals(
         examples.join(content.vectors["text_key", "vector"], "text_key"),
         n=F.sum("n"),
-        lowest=F.min("label"),
-        highest=F.max("label"),
+        mean=F.expr("sum(n * label) / sum(n)"),
+        varies=F.min("label") < F.max("label"),
         deviation=F.expr("sqrt(sum(n * label * label) / sum(n) - pow(sum(n * label) / sum(n), 2))"),
     )
-    holders = examples.select("n", F.explode("vector")).groupBy("key").agg(F.sum("n").alias("df"))
-    terms = [row.key for row in holders.orderBy(F.desc("df"), "key").take(MAX_TERMS)]
-    vocabulary = F.lit(terms).cast("array<string>")
+    entries = _entries(examples)
+    vocabulary, n_terms = with_position(entries.select("term").dropna().distinct(), ["term"])
 
-    intercept, coefficients = totals["lowest"] or sum(ESTIMATE_SCALE) / 2, [0.0] * len(terms)
-    if terms and totals["lowest"] < totals["highest"]:
-        weights = F.transform(vocabulary, lambda term: weight_of(term, "vector"))
+    intercept, numbers = totals["mean"] or sum(ESTIMATE_SCALE) / 2, np.zeros(n_terms)
+    if totals["varies"]:
+        rows = lookup(entries, vocabulary, "term", "left").groupBy("text_key", "label", "n")
         # MLlib divides the penalty by the deviation of the labels and the errors by their count.
         penalty = DAMPING * totals["deviation"] / totals["n"]
-        ridge = LinearRegression(weightCol="n", regParam=penalty, standardization=False)
-        fitted = ridge.fit(examples.withColumn("features", array_to_vector(weights)))
-        intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
-    model = {"intercept": intercept, "terms": terms, "numbers": coefficients}
-    schema = "intercept double, terms array<string>, numbers array<double>"
-    return small_table(means.sparkSession, [model], schema).selectExpr(
-        "intercept", "map_from_arrays(terms, numbers) AS coefficients"
-    )
+        ridge = LinearRegression(
+            weightCol="n", regParam=penalty, standardization=False, maxIter=1_000, tol=1e-15
+        )
+        fitted = ridge.fit(materialize(rows.agg(_sparse_vector(n_terms).alias("features"))))
+        intercept, numbers = fitted.intercept, fitted.coefficients.toArray()
+    numbered = pa.table({"position": np.arange(n_terms), "coefficient": numbers})
+    coefficients = vocabulary.join(means.sparkSession.createDataFrame(numbered), "position")
+    return RatingRegression(intercept, coefficients.drop("position"))
 
 
-def estimate_mean_ratings(content: ContentModel, regression: DataFrame) -> DataFrame:
-    """``(movie_id, est)`` for every movie, from a model of ``fit_rating_regression``."""
-    texts = content.vectors.withColumn("model", regression.select(F.struct("*")).scalar())
-    estimate = F.col("model.intercept") + sparse_dot("vector", "model.coefficients")
-    estimates = texts.select("text_key", rounded(clip(estimate, ESTIMATE_SCALE)).alias("est"))
+def estimate_mean_ratings(content: ContentModel, regression: RatingRegression) -> DataFrame:
+    """``(movie_id, est)`` for every movie."""
+    entries = _entries(content.vectors["text_key", "vector"])
+    estimate = regression.intercept + F.zeroifnull(F.expr("sum(weight * coefficient)"))
+    estimates = (
+        lookup(entries, regression.coefficients, "term", "left")
+        .groupBy("text_key")
+        .agg(rounded(clip(estimate, ESTIMATE_SCALE)).alias("est"))
+    )
     return lookup(content.movies["movie_id", "text_key"], estimates, "text_key").drop("text_key")
+
+
+def _entries(vectors: DataFrame) -> DataFrame:
+    """One row per ``term`` and ``weight``; an empty vector keeps a row with neither."""
+    return vectors.select("*", F.explode_outer("vector").alias("term", "weight")).drop("vector")
+
+
+def _sparse_vector(size: int) -> Column:
+    """Aggregate: the MLlib vector of ``position`` and ``weight``, built through its JSON form."""
+    entries = F.expr("sort_array(collect_list(if(term IS NULL, NULL, struct(position, weight))))")
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["position"].alias("indices"),
+        entries["weight"].alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]

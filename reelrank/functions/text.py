@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 # A token is a run of two or more Unicode letters, numbers or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+# English function words, and "name", which every serialized genre entry holds.
+STOP_WORDS = (
+    "a about after again against all also among an and any are as at be because been before "
+    "between both but by can could down each even ever every few for from had has have here how "
+    "if in into is it its last less many may more most much must name never no nor not now of off "
+    "on once one only or other our out over own same should since so some still such than that "
+    "the their them then there these they this those through to too two under until up upon very "
+    "was we were what when where which while who why will with without would yet you your"
+).split()
+
 GENRE_ENTRY = "id bigint, name string"
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
 
 
 def tokens(text: Column) -> Column:
@@ -27,7 +38,20 @@ def genre_entries(genres: Column) -> Column:
     Null unless the text is exactly one complete list. Entries are parsed one by one, so a bad
     entry gets a null id and spares the others.
     """
-    # Spark accepts a lone object and trailing text as a list, but not inside an outer list.
-    outer = F.from_json(F.concat(F.lit("["), genres, F.lit(", null]")), "array<array<string>>")
-    entries = F.when(F.size(outer) == 2, F.get(outer, 0))
-    return F.transform(entries, lambda entry: F.from_json(entry, GENRE_ENTRY))
+    # With all strings emptied, a string that spells an object no longer looks like one.
+    shapes = _list_entries(F.regexp_replace(genres, _QUOTED, '""'))
+    return F.zip_with(
+        _list_entries(genres),
+        shapes,
+        lambda entry, shape: F.when(shape.startswith("{"), F.from_json(entry, GENRE_ENTRY)),
+    )
+
+
+def _list_entries(text: Column) -> Column:
+    """The entries of a text that is exactly one list, as text.
+
+    Spark ignores what follows a list. So the text is read inside an outer list, followed by its
+    own digest, which it cannot imitate.
+    """
+    outer = F.from_json(F.format_string('[%s, ["%s"]]', text, F.md5(text)), "array<array<string>>")
+    return F.when(F.get(outer, 1) == F.array(F.md5(text)), F.get(outer, 0))

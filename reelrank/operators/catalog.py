@@ -108,9 +108,18 @@ def resolve_titles(
     catalog: DataFrame, requests: DataFrame, columns: Sequence[str] = ("movie_id",)
 ) -> DataFrame:
     """Add ``n_matches`` and columns of the first movie whose ``title`` equals the request's."""
+    return look_up_titles(title_index(catalog, columns), requests)
+
+
+def title_index(catalog: DataFrame, columns: Sequence[str] = ("movie_id",)) -> DataFrame:
+    """Per title, ``n_matches`` and columns of its first movie."""
     first = (F.min_by(name, "row_id").alias(name) for name in columns)
-    by_title = catalog.groupBy(title_key()).agg(*first, F.count("*").alias("n_matches"))
-    resolved = lookup(requests.select("*", title_key()), by_title, "title_key", "left")
+    return catalog.groupBy(title_key()).agg(*first, F.count("*").alias("n_matches"))
+
+
+def look_up_titles(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """``resolve_titles`` from a ``title_index`` that serves many batches of requests."""
+    resolved = lookup(requests.select("*", title_key()), index, "title_key", "left")
     return resolved.drop("title_key").fillna(0, ["n_matches"])
 
 

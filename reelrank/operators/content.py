@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import best_first, sparse_dot
 from reelrank.functions.text import terms
-from reelrank.operators.catalog import METADATA, attach_metadata, resolve_titles
+from reelrank.operators.catalog import METADATA, look_up_titles, resolve_titles
 from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
-from reelrank.operators.search.pairs import likely_close_pairs, similarity_matrix
+from reelrank.operators.search.pairs import similarity_matrix
 from reelrank.operators.search.sparse import sparse_top_k
 from reelrank.operators.tfidf import fit_idf, unit_vectors
 from reelrank.runtime import materialize, materialize_all, spread, store_with_count, together
@@ -59,9 +59,6 @@ def fit_content_model(
     described = [name for name in METADATA if name in catalog.columns]
     tokenized = spread(catalog, "row_id").select("movie_id", "row_id", *described, bag.alias("bag"))
     movies, n_movies = store_with_count(tokenized.withColumn("text_key", F.md5("bag")))
-    held = movies.where("bag != ''").selectExpr("explode(array_distinct(split(bag, ' '))) AS term")
-    idf = fit_idf(held, n_movies)
-
     texts = movies.groupBy("text_key").agg(
         F.count("*").alias("n_movies"),
         F.min("row_id").alias("first_row_id"),
@@ -71,7 +68,9 @@ def fit_content_model(
     key = texts.drop("bag").columns
     found = texts.selectExpr(*key, "explode(split(bag, ' ')) AS term")
     counts = found.groupBy(*key, "term").agg(F.count("*").alias("tf"))
+    idf = fit_idf(counts.where("term != ''"), n_movies, F.sum("n_movies"))
     # A text without terms has one empty term here, which gets no weight but keeps the text's row.
+    held = movies.selectExpr("explode(split(bag, ' ')) AS term")
     weights = SkewedFacts(counts, "term", keys_like=held).join(idf, "left")
     vectors = unit_vectors(weights.withColumn("weight", F.expr("tf * idf")), *key)
     return ContentModel(movies.drop("bag"), materialize(vectors), idf)
@@ -96,31 +95,36 @@ def similar_items(
     k: int = 10,
     exclude: Literal["first", "self"] = "first",
     keep_zeros: bool = True,
+    min_score: float = 0.0,
 ) -> DataFrame:
     """``(seed_id, rank, movie_id, score)``: the ``k`` neighbours of the seeds, or of all movies.
 
     ``exclude="first"`` drops the best match, whichever it is, so a seed with an earlier twin lists
-    itself. ``exclude="self"`` drops the seed.
+    itself. ``exclude="self"`` drops the seed. Matches below ``min_score`` are not searched for.
     """
     if exclude not in ("first", "self"):
         raise ValueError(f"exclude must be 'first' or 'self', not {exclude!r}")
     if seeds is not None:
         seeds = materialize(model.with_text_key(seeds.select("movie_id").distinct()))
-    lists = _lists_per_text(model, seeds, k + 1, keep_zeros)
+    lists = _lists_per_text(model, seeds, k + 1, keep_zeros=keep_zeros, min_score=min_score)
     return _lists_per_seed(model.movies if seeds is None else seeds, lists, k, exclude)
 
 
-def approx_similar_items(model: ContentModel, min_score: float, k: int = 10) -> DataFrame:
-    """For every movie, most of its ``k`` best other movies that score at least ``min_score``."""
-    pairs = likely_close_pairs(model.vectors.selectExpr("text_key AS id", "vector"), min_score)
-    lists = _best_members(model, pairs.withColumnRenamed("item_id", "text_key"), k + 1)
-    return _lists_per_seed(model.movies, lists, k, "self")
-
+def closest_movies(
+    model: ContentModel, queries: DataFrame, k: int, carry: Sequence[str] = (), **limits: float
+) -> DataFrame:
+    """``(query_id, rank, movie_id, score)``: the ``k`` movies closest to each query vector.
 
-def closest_movies(model: ContentModel, queries: DataFrame, k: int, keep_zeros: bool) -> DataFrame:
-    """``(query_id, rank, movie_id, score)``: the ``k`` movies closest to each query vector."""
+    ``carry`` names further columns of the movies, and ``limits`` are those of ``sparse_top_k``.
+    """
     texts = model.vectors.selectExpr("first_row_id AS item_id", "text_key", "vector")
-    return _best_members(model, sparse_top_k(queries, texts, k, keep_zeros=keep_zeros), k)
+    scored = sparse_top_k(queries, texts, k, **limits)["query_id", "text_key", "score"]
+    # Only the first k movies of a text can place.
+    members = model.movies.select("text_key", "movie_id", "row_id", *carry)
+    leaders = top_k(members, "text_key", ["row_id"], k).drop("rank")
+    candidates = lookup(scored, leaders, "text_key", costly=True)
+    ranked = top_k(candidates, "query_id", best_first("score", "row_id"), k)
+    return ranked.select("query_id", "rank", "movie_id", "score", *carry)
 
 
 def recommend_by_title(model: ContentModel, requests: DataFrame, k: int = 10) -> DataFrame:
@@ -129,17 +133,25 @@ def recommend_by_title(model: ContentModel, requests: DataFrame, k: int = 10) ->
     The title gives way to ``seed_id`` and the neighbour's ``rank``, ``movie_id``, ``title``,
     ``genres`` and ``score``. A request without neighbours keeps one row, with rank 0.
     """
+    return recommend_by_seed(model, find_seeds(model, requests), k)
+
+
+def find_seeds(model: ContentModel, requests: DataFrame) -> DataFrame:
+    """Stored requests with the ``seed_id`` and ``text_key`` of their title, if it is known."""
     resolved = resolve_titles(model.movies, requests, ["movie_id", "text_key"])
-    resolved = resolved.drop("title", "n_matches").withColumnRenamed("movie_id", "seed_id")
-    resolved = materialize(resolved)
-    lists = _without_first(_lists_per_text(model, resolved, k + 1, keep_zeros=True))
-    described = attach_metadata(lists, model.movies).withColumnRenamed("query_id", "text_key")
-    return lookup(resolved, described, "text_key", "left").drop("text_key").fillna(0, ["rank"])
+    return materialize(resolved.drop("n_matches").withColumnRenamed("movie_id", "seed_id"))
 
 
-def answer_titles(catalog: DataFrame, neighbours: DataFrame, requests: DataFrame) -> DataFrame:
-    """Like ``recommend_by_title``, from a table of neighbours computed beforehand."""
-    resolved = resolve_titles(catalog, requests).withColumnRenamed("movie_id", "seed_id")
+def recommend_by_seed(model: ContentModel, seeds: DataFrame, k: int = 10) -> DataFrame:
+    """``recommend_by_title`` for the result of ``find_seeds``."""
+    lists = _without_first(_lists_per_text(model, seeds, k + 1, METADATA, keep_zeros=True))
+    asking = seeds.drop("title").withColumnRenamed("text_key", "query_id")
+    return lookup(asking, lists, "query_id", "left").drop("query_id").fillna(0, ["rank"])
+
+
+def answer_titles(titles: DataFrame, neighbours: DataFrame, requests: DataFrame) -> DataFrame:
+    """Like ``recommend_by_title``, from a ``title_index`` and neighbours computed beforehand."""
+    resolved = look_up_titles(titles, requests).withColumnRenamed("movie_id", "seed_id")
     answers = lookup(resolved.drop("title", "n_matches"), neighbours, "seed_id", "left")
     return answers.fillna(0, ["rank"])
 
@@ -201,23 +213,14 @@ def _members_in_order(model: ContentModel) -> DataFrame:
     return materialize(joined.withColumn("position", F.expr("position - start")).drop("start"))
 
 
-def _best_members(model: ContentModel, scored_texts: DataFrame, k: int) -> DataFrame:
-    """Turn scored texts into ranked movies; only the first ``k`` movies of a text can place."""
-    leaders = top_k(model.movies["text_key", "movie_id", "row_id"], "text_key", ["row_id"], k)
-    scored = scored_texts["query_id", "text_key", "score"]
-    candidates = lookup(scored, leaders.drop("rank"), "text_key", costly=True)
-    ranked = top_k(candidates, "query_id", best_first("score", "row_id"), k)
-    return ranked["query_id", "rank", "movie_id", "score"]
-
-
 def _lists_per_text(
-    model: ContentModel, wanted: DataFrame | None, k: int, keep_zeros: bool
+    model: ContentModel, seeds: DataFrame | None, k: int, carry: Sequence[str] = (), **limits: float
 ) -> DataFrame:
-    """The ``closest_movies`` of all texts, or of the ``text_key`` values in ``wanted``."""
-    texts = model.vectors
-    if wanted is not None:
-        texts = texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi")
-    return closest_movies(model, texts.selectExpr("text_key AS query_id", "vector"), k, keep_zeros)
+    """The ``closest_movies`` of all texts, or of the ``text_key`` values in ``seeds``."""
+    queries = model.vectors["text_key", "vector"]
+    if seeds is not None:
+        queries = queries.join(seeds.select("text_key").distinct(), "text_key", "left_semi")
+    return closest_movies(model, queries.toDF("query_id", "vector"), k, carry, **limits)
 
 
 def _without_first(lists: DataFrame) -> DataFrame:

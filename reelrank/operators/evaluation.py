@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import rounded
 from reelrank.functions.values import LIKE_THRESHOLD, is_liked, power_of_ten_band, title_key
-from reelrank.operators.catalog import restrict_to_catalog
 from reelrank.operators.content import ContentModel, recommend_by_title
 from reelrank.operators.factors import FactorModel, predict_ratings, top_k_per_user
 from reelrank.operators.joins import lookup
@@ -66,10 +65,12 @@ def precision_at_k(
     )
 
 
-def holdout_metrics(predictions: DataFrame) -> DataFrame:
+def holdout_metrics(
+    predictions: DataFrame, k: int = 10, threshold: float = LIKE_THRESHOLD
+) -> DataFrame:
     """The row of ``precision_at_k`` with the predictions' count ``n_test`` and ``rmse``."""
     errors = predictions.select(F.struct(F.count("*").alias("n_test"), rmse().alias("rmse")))
-    metrics = precision_at_k(predictions)
+    metrics = precision_at_k(predictions, k, threshold)
     return metrics.withColumn("errors", errors.scalar()).select("errors.*", *metrics.columns)
 
 
@@ -148,23 +149,21 @@ def recommendation_hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:
 class ContentTrial:
     """Tries the genre recommender on users: their first liked movie should lead to their others.
 
-    ``lists`` holds what the seed's title is answered with, where ``resolved_id`` may be a namesake
-    of ``seed_id``. ``relevant`` holds the other liked catalog movies.
+    ``likes`` are stored ``liked_items``. ``lists`` holds what the seed's title is answered with,
+    where ``resolved_id`` may be a namesake of ``seed_id``.
     """
 
-    def __init__(self, model: ContentModel, ratings: DataFrame, k: int = 10):
-        self._titles = model.movies["movie_id", "title"]
-        liked = materialize(liked_items(restrict_to_catalog(ratings, model.movies)))
-        seeds = seed_items(liked).withColumnRenamed("seed_id", "movie_id")
-        seeds = lookup(seeds, self._titles, "movie_id").withColumnRenamed("movie_id", "own_id")
+    def __init__(self, model: ContentModel, likes: DataFrame, k: int = 10):
+        liked = lookup(likes, model.movies["movie_id", "title"], "movie_id")
+        seeds = seed_items(liked, carry=["title"]).withColumnRenamed("seed_id", "own_id")
         answers = recommend_by_title(model, seeds, k).where("rank > 0")
         identity = ["user_id", "own_id AS seed_id", "seed_id AS resolved_id", "n_liked"]
         self.lists = materialize(answers.selectExpr(*identity, "rank", "movie_id", "title"))
-        self.relevant = relevant_items(liked, self.lists.where("rank = 1"))
+        self._relevant = relevant_items(liked, self.lists.where("rank = 1"))
 
     def hits(self) -> DataFrame:
         """The relevant movies that are listed themselves, or whose title is."""
-        return recommendation_hits(self.lists, lookup(self.relevant, self._titles, "movie_id"))
+        return recommendation_hits(self.lists, self._relevant)
 
     def user_precision(self) -> DataFrame:
         """Per user with a list, the hits by id and by title as shares of the list's length."""
@@ -183,22 +182,33 @@ class ContentTrial:
             )
         )
 
-
-def content_precision(
-    model: ContentModel, ratings: DataFrame, n_users: int = ACTIVE_USERS, k: int = 10
-) -> DataFrame:
-    """One row with the mean precisions over the most active users; 0 if none can be tried."""
-    theirs = ratings_of(ratings, active_users(ratings, n_users))
-    means = (
-        ContentTrial(model, theirs, k)
-        .user_precision()
-        .agg(
+    def mean_precision(self) -> DataFrame:
+        """One row with the mean precisions over the users; 0 if none can be tried."""
+        means = self.user_precision().agg(
             F.count("*").alias("n_users"),
             F.avg("precision_by_id").alias("precision_by_id"),
             F.avg("precision_by_title").alias("precision_by_title"),
         )
-    )
-    return means.fillna(0.0)
+        return means.fillna(0.0)
+
+
+def likes_of_active_users(
+    ratings: DataFrame, n_users: int = ACTIVE_USERS, threshold: float = LIKE_THRESHOLD
+) -> DataFrame:
+    """The stored ``liked_items`` of the users with the most ratings."""
+    return materialize(liked_items(ratings_of(ratings, active_users(ratings, n_users)), threshold))
+
+
+def content_precision(
+    model: ContentModel,
+    ratings: DataFrame,
+    n_users: int = ACTIVE_USERS,
+    k: int = 10,
+    threshold: float = LIKE_THRESHOLD,
+) -> DataFrame:
+    """The ``mean_precision`` of a trial on the most active users."""
+    likes = likes_of_active_users(ratings, n_users, threshold)
+    return ContentTrial(model, likes, k).mean_precision()
 
 
 def last_two_likes(ratings: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Per-movie and per-user views of the rating log."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,10 +83,12 @@ def liked_items(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFr
     return liked.agg(F.min("row_id").alias("first_row_id"))
 
 
-def seed_items(liked: DataFrame) -> DataFrame:
+def seed_items(liked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each user's ``seed_id``, the liked movie that comes first in the log, and ``n_liked``."""
     return liked.groupBy("user_id").agg(
-        F.min_by("movie_id", "first_row_id").alias("seed_id"), F.count("*").alias("n_liked")
+        F.min_by("movie_id", "first_row_id").alias("seed_id"),
+        F.count("*").alias("n_liked"),
+        *(F.min_by(name, "first_row_id").alias(name) for name in carry),
     )
 
 

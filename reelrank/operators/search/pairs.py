@@ -1,4 +1,4 @@
-"""Pairs within one table of sparse unit vectors ``(id, vector)``, selected by their score."""
+"""The whole similarity matrix of one table of sparse unit vectors ``(id, vector)``."""
 
 import math
 from functools import partial
@@ -8,29 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import SkewedFacts, lookup
-from reelrank.operators.search.products import dot_matrix, paired_dots
+from reelrank.operators.search.products import dot_matrix
 from reelrank.operators.tiles import map_tiles
-from reelrank.runtime import checkpoint, materialize, store_with_count
+from reelrank.runtime import checkpoint, store_with_count
 
 VECTORS_PER_STRIPE = 512
 
 
-def likely_close_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
-    """Most ``(query_id, item_id, score)`` that reach ``min_score``, a vector with itself included.
-
-    Only pairs that agree on terms which are prominent in both are scored, in full. A pair that owes
-    its score to many faint terms is missed. Common terms are faint, which keeps the join sparse.
-    """
-    candidates = materialize(_prominent_overlaps(vectors, min_score / 2, min_score / 4))
-    pairs = lookup(candidates, vectors.toDF("query_id", "query_vector"), "query_id")
-    pairs = SkewedFacts(pairs, "item_id", candidates).join(vectors.toDF("item_id", "vector"))
-    score = paired_dots("query_vector", "vector").alias("score")
-    close = checkpoint(pairs["query_id", "item_id", score]).where(F.col("score") >= min_score)
-    itself = vectors.where("size(vector) > 0").selectExpr("id", "id", "1D")
-    return close.union(close["item_id", "query_id", "score"]).union(itself)
-
-
 def similarity_matrix(vectors: DataFrame) -> DataFrame:
     """Every non-zero ``score``, once, with ``id_a <= id_b``.
 
@@ -56,39 +40,6 @@ def similarity_matrix(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _prominent_overlaps(vectors: DataFrame, min_sum: float, min_product: float) -> DataFrame:
-    """The pairs whose weight products of at least ``min_product`` add up to ``min_sum``.
-
-    The heavier weight of a product looks for the lighter one by level, half an octave each, so most
-    products that are too small to count are never formed.
-    """
-    # Long texts have only small weights; scale them up until their heaviest term is enough alone.
-    heaviest = F.array_max(F.map_values("vector"))
-    boost = F.greatest(F.lit(1.0), 1.01 * math.sqrt(min_sum) / heaviest)
-    entries = (
-        vectors.withColumn("boost", boost)
-        .select("id", "boost", F.explode("vector").alias("term", "weight"))
-        .selectExpr("id", "term", "least(weight * boost, 1D) AS weight")
-        .where(F.col("weight") >= min_product)
-    )
-    level = F.floor(-2 * F.log2("weight"))
-    deepest = F.floor(2 * F.log2(F.col("weight") / min_product))
-    heavier = entries.where(F.col("weight") >= math.sqrt(min_product))
-    heavier = heavier.withColumn("level", F.explode(F.sequence(level, deepest)))
-    lighter = entries.withColumn("level", level).toDF("other_id", "term", "other_weight", "level")
-    product = F.col("weight") * F.col("other_weight")
-    return (
-        lookup(heavier, lighter, ["term", "level"])
-        .where("weight > other_weight OR weight = other_weight AND id < other_id")
-        .where(product >= min_product)
-        .groupBy(F.least("id", "other_id"), F.greatest("id", "other_id"))
-        .agg(F.sum(product).alias("evidence"))
-        .where(F.col("evidence") >= min_sum)
-        .drop("evidence")
-        .toDF("query_id", "item_id")
-    )
-
-
 def _non_zero_scores(left: pa.Table, right: pa.Table, carried: list[str]) -> pa.Table:
     both = pa.concat_tables([left.select(carried), right.select(carried)])
     ids = both["id"].to_numpy()

@@ -13,7 +13,7 @@ from reelrank.operators.tiles import expand_ranges, slices
 
 # A term that this share of all pairs has in common is cheaper as a matrix column than as postings.
 _DENSE_SHARE = 0.005
-_MAX_DENSE_TERMS = 128
+_MAX_DENSE_CELLS = 2**24
 
 
 class _Entries(NamedTuple):
@@ -45,7 +45,7 @@ def dot_matrix(
     asked, offered, n_terms = _entries(queries.combine_chunks(), items.combine_chunks())
     holders = np.bincount(offered.term, minlength=n_terms)
     n_pairs = holders * np.bincount(asked.term, minlength=n_terms)
-    common = np.argsort(-n_pairs)[:_MAX_DENSE_TERMS]
+    common = np.argsort(-n_pairs)[: _MAX_DENSE_CELLS // max(len(queries), len(items))]
     common = common[n_pairs[common] > _DENSE_SHARE * len(queries) * len(items)]
     column_of_term = np.full(n_terms, -1)
     column_of_term[common] = np.arange(len(common))

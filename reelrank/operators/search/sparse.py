@@ -13,13 +13,16 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.scores import best_first, rounded
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
 from reelrank.operators.search.products import dot_matrix
 from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
 from reelrank.runtime import checkpoint, materialize, store_with_count, store_with_totals, together
 
+# Items are indexed once they outgrow a task, or once scoring every pair costs more than an index.
 ONE_BLOCK_ENTRIES = 4_000_000
+ONE_BLOCK_PAIRS = 2**32
 POSTINGS_PER_BLOCK = 4_096
 
 
@@ -30,33 +33,40 @@ def sparse_top_k(
     *,
     excluded: DataFrame | None = None,
     keep_zeros: bool = False,
+    min_score: float = 0.0,
 ) -> DataFrame:
-    """Each query's ``k`` best items, exactly. Items that share no term count if ``keep_zeros``."""
+    """Each query's ``k`` best items that reach ``min_score``, exactly.
+
+    Items that share no term count if ``keep_zeros``.
+    """
+    totals = {"n": F.count("*"), "entries": F.sum(F.size("vector") + 1)}
     (queries, n_queries), (items, size) = together(
         queries.sparkSession,
         lambda: store_with_count(queries, checkpoint),
-        lambda: store_with_totals(items, checkpoint, entries=F.sum(F.size("vector") + 1)),
+        lambda: store_with_totals(items, checkpoint, **totals),
     )
-    scan = Scan(partial(_score_tile, keep_zeros=keep_zeros), k, excluded)
-    if (size["entries"] or 0) <= ONE_BLOCK_ENTRIES:
+    least = min_score or (-np.inf if keep_zeros else SCORE_SLACK)
+    scan = Scan(partial(_score_tile, least=least), k, excluded)
+    if (size["entries"] or 0) <= ONE_BLOCK_ENTRIES and n_queries * size["n"] <= ONE_BLOCK_PAIRS:
         return scan.one_block(queries, n_queries, items)
 
-    probes, placements = _route_by_term(queries, items, k, excluded)
+    probes, placements = _route_by_term(queries, items, k, excluded, min_score)
     placed = placements.join(items.hint("merge"), "item_id")
     matches = scan.blocks(*store_with_count(probes), queries, placed).drop("rank")
-    if keep_zeros:
+    if least < 0:
         matches = matches.unionByName(_fillers(queries, items, k, excluded))
     pair = [name for name in matches.columns if name != "score"]
     return scan.merge(matches.groupBy(*pair).agg(F.max("score").alias("score")))
 
 
 def _route_by_term(
-    queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None
+    queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None, min_score: float
 ) -> tuple[DataFrame, DataFrame]:
     """Probes ``(query_id, block, floor)`` and placements ``(item_id, block)``.
 
     Blocks are consecutive pieces of the postings sorted by term and falling tail, so a hot term is
-    split over many blocks and rare terms share one.
+    split over many blocks and rare terms share one. A block that can only tie with a query's k-th
+    match is skipped if its ids are higher, so equally close texts do not all meet each other.
     """
     holders = items.select(F.explode(F.map_keys("vector")).alias("term")).groupBy("term").count()
     holders = materialize(holders)
@@ -65,16 +75,21 @@ def _route_by_term(
         lambda: _postings(queries, "query_id", holders),
         lambda: _postings(items, "item_id", holders),
     )
-    asked = asked.join(_scores_to_beat(asked, offered, k, excluded), "query_id", "left")
-    min_tail = F.try_divide(F.col("floor") - SCORE_SLACK, "tail").alias("min_tail")
-    asked = materialize(asked.fillna(0.0, ["floor"]).select("query_id", "term", "floor", min_tail))
+    to_beat = _scores_to_beat(asked, offered, k, excluded).where(F.col("floor") >= min_score)
+    asked = asked.drop("weight").join(to_beat, "query_id", "left").fillna(min_score, ["floor"])
+    min_tail = F.try_divide(F.col("floor") - SCORE_SLACK, "tail")
+    asked = materialize(asked.withColumn("min_tail", min_tail))
 
     demand = asked.groupBy("term").agg(F.min("min_tail").alias("min_tail"))
     useful = lookup(offered, demand, "term").where("tail >= min_tail")
     index, _ = with_position(useful["term", "tail", "item_id"], ["term", F.desc("tail"), "item_id"])
     index = index.withColumn("block", F.expr(f"position div {POSTINGS_PER_BLOCK}"))
-    directory = index.groupBy("term", "block").agg(F.max("tail").alias("tail"))
-    probes = lookup(asked, directory, "term").where("tail >= min_tail")
+    directory = index.groupBy("term", "block").agg(
+        F.max("tail").alias("max_tail"), F.min("item_id").alias("first_item")
+    )
+    can_win = rounded(F.col("tail") * F.col("max_tail")) > rounded("floor")
+    can_win |= F.coalesce(F.col("first_item") <= F.col("floor_item"), F.lit(True))
+    probes = lookup(asked, directory, "term").where("max_tail >= min_tail").where(can_win)
     return probes["query_id", "block", "floor"].distinct(), index["item_id", "block"].distinct()
 
 
@@ -100,8 +115,8 @@ def _scores_to_beat(
         partial_scores = partial_scores.join(
             excluded["query_id", "item_id"].distinct(), ["query_id", "item_id"], "left_anti"
         )
-    best = top_k(partial_scores, "query_id", [F.desc("floor")], k)
-    return best.where(F.col("rank") == k).select("query_id", "floor")
+    best = top_k(partial_scores, "query_id", best_first("floor", "item_id"), k)
+    return best.where(F.col("rank") == k).selectExpr("query_id", "floor", "item_id AS floor_item")
 
 
 def _fillers(queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
@@ -118,10 +133,9 @@ def _fillers(queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame |
     return fillers.drop("position").withColumn("score", F.lit(0.0))
 
 
-def _score_tile(tile: Tile, keep_zeros: bool) -> Iterator[Matches]:
+def _score_tile(tile: Tile, least: float) -> Iterator[Matches]:
     columns = np.arange(len(tile.items))
-    if not keep_zeros:
-        tile.floors = np.maximum(tile.floors, SCORE_SLACK)
+    tile.floors = np.maximum(tile.floors, least)
     for rows, dots in dot_matrix(tile.queries["vector"], tile.items["vector"]):
         dots[tile.exclusions(rows)] = -np.inf
         yield tile.keep_best(tile.contenders(rows, columns, dots))

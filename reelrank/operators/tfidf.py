@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import tokens
@@ -18,13 +18,15 @@ def term_counts(documents: DataFrame, key: str, text: str, stop_words: Sequence[
     return kept.groupBy(key, "term").agg(F.count("*").alias("tf"))
 
 
-def fit_idf(counts: DataFrame, n_documents: int) -> DataFrame:
+def fit_idf(counts: DataFrame, n_documents: int, holders: Column | None = None) -> DataFrame:
     """``(term, df, idf)`` with ``idf = ln((1 + N) / (1 + df)) + 1``.
 
     The added 1 keeps a weight for terms that every document holds, which MLlib's IDF does not.
-    ``n_documents`` includes the documents without terms.
+    ``n_documents`` includes the documents without terms. Where a row of ``counts`` stands for
+    several documents, the aggregate ``holders`` counts them.
     """
-    vocabulary = counts.groupBy("term").agg(F.count("*").alias("df"))
+    holders = F.count("*") if holders is None else holders
+    vocabulary = counts.groupBy("term").agg(holders.alias("df"))
     return vocabulary.withColumn("idf", F.expr(f"ln({1 + n_documents} / (1 + df)) + 1"))
 
 

@@ -39,19 +39,24 @@ def similar_movies_without_self(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def recommend_by_title(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    title: str | None = None,
+    k: int = 10,
 ) -> DataFrame:
-    """Answer each requested title with the ten movies closest in genre, over the whole catalog.
+    """Answer each requested title with the ``k`` movies closest in genre, over the whole catalog.
 
-    Requests whose title is not in the catalog are published as ``unknown_titles``.
+    A ``title`` is answered instead of the table of requests. Requests whose title is not in the
+    catalog are published as ``unknown_titles``.
     """
     inputs = Inputs(spark, data_dir)
-    model, requests = genre_model(inputs), inputs.table("title_requests")
-    answers = content.recommend_by_title(model, requests).where("rank > 0")
-    unknown = catalog.resolve_titles(model.movies, requests).where("n_matches = 0")
+    model, requests = genre_model(inputs), inputs.title_requests(title)
+    seeds = content.find_seeds(model, requests)
+    answers = content.recommend_by_seed(model, seeds, k).where("rank > 0")
     return Outputs(spark, output_dir).publish_all(
         title_recommendations=catalog.fill_missing_text(answers, "genres")[ANSWER_COLUMNS],
-        unknown_titles=unknown[requests.columns],
+        unknown_titles=seeds.where("seed_id IS NULL")[requests.columns],
     )[0]
 
 
@@ -105,9 +110,12 @@ def recommend_by_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every movie up to ten with a clearly similar plot summary, allowing a few misses."""
+    """List for every movie up to ten with a clearly similar plot summary.
+
+    Leaving out the weak matches lets the search skip all common terms; no clear match is missed.
+    """
     model = _overview_model(Inputs(spark, data_dir))
-    return content.approx_similar_items(model, MIN_OVERVIEW_SCORE).drop("rank")
+    return content.similar_items(model, exclude="self", min_score=MIN_OVERVIEW_SCORE).drop("rank")
 
 
 def _overview_model(inputs: Inputs) -> ContentModel:

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.text import STOP_WORDS
+from reelrank.runtime import one_row, small_table
+from reelrank.sources import filesystem
 from reelrank.sources.schemas import TABLES
 
 MAX_STOP_WORDS = 100_000
@@ -17,6 +20,10 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds that table."""
+        return filesystem.exists(self.spark, f"{self.folder}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """One table, read with its declared schema."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -29,12 +36,23 @@ class Inputs:
         return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
 
     def stop_words(self) -> list[str]:
-        """The words that text features ignore: a short list that becomes part of the plan."""
+        """The words that text features ignore: a short table, or else the built-in list."""
+        if not self.has("stop_words"):
+            return STOP_WORDS
         rows = self.table("stop_words").limit(MAX_STOP_WORDS + 1).collect()
         if len(rows) > MAX_STOP_WORDS:
             raise ValueError(f"stop_words may hold at most {MAX_STOP_WORDS} words")
         return sorted(row.word for row in rows)
 
-    def requesting_users(self) -> DataFrame:
-        """The distinct signed-in users who asked for recommendations."""
+    def title_requests(self, title: str | None = None) -> DataFrame:
+        """The requests for movies like a title, or a single request for the given one."""
+        if title is None:
+            return self.table("title_requests")
+        request = {"request_id": 0, "title": title}
+        return small_table(self.spark, [request], TABLES["title_requests"])
+
+    def requesting_users(self, user_id: int | None = None) -> DataFrame:
+        """The distinct signed-in users who asked for recommendations, or the given one alone."""
+        if user_id is not None:
+            return one_row(self.spark, user_id=user_id)
         return self.table("user_requests").select("user_id").dropna().distinct()

@@ -102,7 +102,8 @@ def test_genre_lists_must_be_complete_but_may_hold_bad_entries(spark):
     # Lists corrupted for the test.
     broken = ["{'id': 1}", "[{'id': 1}", "[{'id': 1}] x", "[{'id': 1}]]", "[{'id': 1}], []", "7"]
     mixed = "[5, {'id': '2'}, {'id': 2.5}, {'name': \"It's\", 'id': 3}, null, {'id': 4}, {'id': 3}]"
-    texts = [mixed, "[]", "", None, *broken]
+    broken += ["[{'id': 1}], null]", "[{'id': 1}], ['']]"]
+    texts = [mixed, "[\"{'id': 3}\"]", "[]", "", None, *broken]
     movies = frame(spark, [(at, at, None, text) for at, text in enumerate(texts)], CATALOG)
     assert rows_of(catalog.movie_genres(movies)) == [(0, 3, "It's", 4), (0, 4, None, 6)]
     assert {movie.genres for movie in catalog.unparsed_genres(movies).collect()} == set(broken)

@@ -10,7 +10,7 @@ from reelrank.operators.catalog import attach_metadata
 from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.ratings import distinct_items, ratings_of
-from reelrank.operators.search.dense import dense_top_k
+from reelrank.operators.search.dense import dense_top_k, root_sized
 from reelrank.runtime import spread
 
 # Estimates are clipped to this range, although ratings themselves start at half a star.
@@ -68,11 +68,11 @@ def best_unseen(
     candidates: DataFrame,
     seen: DataFrame,
     k: int = 10,
-    probes: int | None = None,
+    stretch: float = 1.0,
 ) -> DataFrame:
     """``(user_id, rank, movie_id, est)``: each distinct user's best unseen distinct candidates.
 
-    Exact, unless ``probes`` limits the search as in ``dense_top_k``.
+    Exact, unless ``stretch`` limits the search as in ``dense_top_k``.
     """
     features = F.coalesce("features", zeros(model.n_factors))
     bias = F.coalesce("bias", F.lit(0.0))
@@ -86,7 +86,8 @@ def best_unseen(
     offered = candidates.select("movie_id").join(model.movies, "movie_id", "left")
     items = offered.select("movie_id", F.array_append(features, bias)).toDF("item_id", "vector")
     excluded = seen.withColumnsRenamed({"user_id": "query_id", "movie_id": "item_id"})
-    found = dense_top_k(queries, items, k, excluded=excluded, bounds=model.scale, probes=probes)
+    index = {} if stretch == 1 else {"stretch": stretch, "cell_size": root_sized}
+    found = dense_top_k(queries, items, k, excluded=excluded, bounds=model.scale, **index)
     return found.selectExpr("query_id AS user_id", "rank", "item_id AS movie_id", "score AS est")
 
 
@@ -111,8 +112,7 @@ def closest_by_cosine(
     key: str,
     seeds: DataFrame | None = None,
     k: int = 10,
-    probes: int | None = None,
-    cell_size: int | None = None,
+    stretch: float = 1.0,
 ) -> DataFrame:
     """``(seed_id, rank, neighbour_id, score)``: the other rows whose features point the same way.
 
@@ -126,6 +126,6 @@ def closest_by_cosine(
     queries = items.withColumnRenamed("item_id", "query_id")
     if seeds is not None:
         queries = queries.join(seeds.select(F.col(key).alias("query_id")), "query_id", "left_semi")
-    found = dense_top_k(queries, items, k + 1, probes=probes, cell_size=cell_size)
+    found = dense_top_k(queries, items, k + 1, stretch=stretch, cell_size=root_sized)
     others = top_k(found.where("query_id != item_id"), "query_id", ["rank"], k)
     return others.selectExpr("query_id AS seed_id", "rank", "item_id AS neighbour_id", "score")

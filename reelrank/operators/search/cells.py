@@ -1,8 +1,9 @@
 """An index for dense vectors: cells of similar length and direction, packed into blocks.
 
 No item of a cell can score more than the cell's longest vector would at the closest angle that the
-cell allows (Ram and Gray 2012; Teflioudi, Gemulla and Mykytiuk 2015). Queries are routed by that
-bound, from a directory with one entry per cell.
+cell allows (Ram and Gray 2012; Teflioudi, Gemulla and Mykytiuk 2015). That angle is bounded by the
+cell's cone and by its border with the query's own cell. Queries are routed by the bound, from a
+directory with one entry per cell.
 """
 
 import math
@@ -24,12 +25,20 @@ from reelrank.operators.tiles import (
     slices,
     to_matrix,
 )
-from reelrank.runtime import checkpoint, spread
+from reelrank.runtime import checkpoint, spread, together
 
 # These two bound the directory, the only thing that is collected and broadcast.
 MAX_DIRECTIONS = 16_384
 MAX_LENGTH_CLASS = 16
 
+# Directions are fitted by k-means to a sample of this many items each, within a bound on its size.
+SAMPLE_PER_DIRECTION = 64
+MAX_SAMPLE_NUMBERS = 2**23
+K_MEANS_STEPS = 8
+
+# The items with the lowest ids form block 0, as a length class above all others.
+_LOWEST_IDS = MAX_LENGTH_CLASS + 1
+
 
 class Cells(NamedTuple):
     """The directory: one array entry per cell, whose ``direction`` is a row of ``axes``.
@@ -42,27 +51,45 @@ class Cells(NamedTuple):
     direction: np.ndarray
     max_length: np.ndarray
     max_angle: np.ndarray
+    first_item: np.ndarray
     first_block: np.ndarray
     n_blocks: np.ndarray
 
 
 def build(
-    queries: DataFrame, items: DataFrame, n_items: int, block_size: int
+    queries: DataFrame, items: DataFrame, shape: tuple[int, int], block_size: int, ceiling: float
 ) -> tuple[DataFrame, Cells]:
-    """Give each item a ``block``: small cells share one, and large cells are split by hash."""
+    """Give each item a ``block``: small cells share one, and large cells are split by hash.
+
+    ``shape`` is the number of items and their width. Scores that tie at a finite ``ceiling`` go to
+    the lowest ids, so those then get a block of their own.
+    """
+    n_items, width = shape
     n_directions = min(MAX_DIRECTIONS, math.ceil(2 * n_items / block_size))
-    picked = items.orderBy(F.xxhash64("item_id")).limit(n_directions).select("vector").toArrow()
-    pivots = to_matrix(picked["vector"])
-    for_queries, for_items = balance(
-        gram_matrix(queries, "vector", pivots.shape[1], of_directions=True),
-        gram_matrix(items, "vector", pivots.shape[1]),
+    n_sampled = min(SAMPLE_PER_DIRECTION * n_directions, MAX_SAMPLE_NUMBERS // width)
+    draw = F.xxhash64("item_id") / 2.0**64 + 0.5
+    likely = items.where(draw < (2 * n_sampled + 100) / n_items)
+    query_gram, item_gram, sample = together(
+        items.sparkSession,
+        lambda: gram_matrix(queries, "vector", width, of_directions=True),
+        lambda: gram_matrix(items, "vector", width),
+        likely.orderBy(draw, "item_id").limit(n_sampled).toArrow,
     )
-    axes, _ = directions_and_lengths(pivots @ for_items)
+    for_queries, for_items = balance(query_gram, item_gram)
+    axes = _fit_axes(to_matrix(sample["vector"]) @ for_items, n_directions)
 
     cell = ["_length_class", "_direction"]
     located = _locate(items, for_items, axes)
+    if ceiling < math.inf:
+        lowest_ids = items.select("item_id").orderBy("item_id").limit(block_size)
+        is_low = F.col("item_id") <= lowest_ids.agg(F.max("item_id")).first()[0]
+        length_class = F.when(is_low, _LOWEST_IDS).otherwise(F.col("_length_class"))
+        located = located.withColumn("_length_class", length_class)
     summary = located.groupBy(cell).agg(
-        F.count("*").alias("size"), F.max("_length").alias("length"), F.max("_angle").alias("angle")
+        F.count("*").alias("size"),
+        F.max("_length").alias("length"),
+        F.max("_angle").alias("angle"),
+        F.min("item_id").alias("first_item"),
     )
     summary = summary.toArrow().sort_by([(name, "descending") for name in cell])
     sizes = summary["size"].to_numpy()
@@ -72,6 +99,7 @@ def build(
         direction=summary["_direction"].to_numpy(),
         max_length=summary["length"].to_numpy(),
         max_angle=summary["angle"].to_numpy(),
+        first_item=summary["first_item"].to_numpy(),
         first_block=(sizes.cumsum() - sizes) // block_size,
         n_blocks=np.maximum(1, sizes // block_size),
     )
@@ -102,38 +130,55 @@ def route(
                 yield probes.append_column("block", pa.array(visits % block_count))
 
     schema = queries.selectExpr("query_id", "floor", "0L AS block").schema
-    asking = with_offset(queries)["query_id", "vector", "offset", "floor"]
+    asking = with_offset(queries)["query_id", "vector", "offset", "floor", "floor_item"]
     return asking.mapInArrow(probes_of, schema)
 
 
-def most_promising(queries: pa.RecordBatch, cells: Cells, n: int) -> np.ndarray:
-    """Marks a cell of each of the ``n`` blocks that reach furthest in a query's direction."""
+def most_promising(queries: pa.RecordBatch, cells: Cells, ceiling: float) -> np.ndarray:
+    """Marks the cell that reaches furthest in a query's direction, and block 0 if ties may win."""
     vectors = to_matrix(queries["vector"]) @ cells.for_queries
     promise = (vectors @ cells.axes.T)[:, cells.direction] * cells.max_length
-    _, first_cells = np.unique(cells.first_block, return_index=True)
-    n = min(n, len(first_cells))
-    best_blocks = np.maximum.reduceat(promise, first_cells, axis=1).argpartition(-n)[:, -n:]
-    chosen = np.zeros(promise.shape, bool)
-    np.put_along_axis(chosen, first_cells[best_blocks], True, axis=1)
+    chosen = np.arange(len(cells.direction)) == promise.argmax(axis=1)[:, None]
+    if ceiling < math.inf:
+        chosen |= (cells.first_block == 0) & (_best_scores(queries, cells, 1.0) >= ceiling)
     return chosen
 
 
 def within_reach(
-    queries: pa.RecordBatch, cells: Cells, bounds: tuple[float, float], limit: int | None
+    queries: pa.RecordBatch, cells: Cells, bounds: tuple[float, float], stretch: float
 ) -> np.ndarray:
-    """Marks the cells in which a clipped score can reach a query's floor.
+    """Marks the cells that can hold a better match than a query's ``floor`` and ``floor_item``."""
+    floors, floor_items = (queries[name].to_numpy()[:, None] for name in ("floor", "floor_item"))
+    can_reach = _best_scores(queries, cells, stretch).clip(*bounds) > floors - SCORE_SLACK
+    return can_reach & ((floors < bounds[1]) | (cells.first_item < floor_items))
 
-    With a ``limit``, queries that have a floor settle for that many most promising blocks instead.
-    """
-    floors = queries["floor"].to_numpy()[:, None]
-    if limit:
-        return most_promising(queries, cells, limit) | (floors == -np.inf)
+
+def _best_scores(queries: pa.RecordBatch, cells: Cells, stretch: float) -> np.ndarray:
+    """Each query's highest possible score in each cell, were it ``stretch`` times as far away."""
     units, lengths = directions_and_lengths(to_matrix(queries["vector"]) @ cells.for_queries)
-    angles = np.arccos((units @ cells.axes.T).clip(-1, 1))[:, cells.direction]
-    closest = (angles - cells.max_angle - BOUND_SLACK).clip(0, np.pi / 2)
-    best_dot = np.outer(lengths * (1 + BOUND_SLACK), cells.max_length) * np.cos(closest)
-    best_score = (queries["offset"].to_numpy()[:, None] + best_dot).clip(*bounds)
-    return best_score > floors - SCORE_SLACK
+    cosines = (units @ cells.axes.T).clip(-1, 1)
+    own_axes = cells.axes[cosines.argmax(axis=1)]
+    apart = np.sqrt(np.maximum(2 - 2 * own_axes @ cells.axes.T, BOUND_SLACK))
+    to_border = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / apart, 1))
+    to_cone = np.arccos(cosines)[:, cells.direction] - cells.max_angle
+    closest = stretch * np.maximum(to_cone, to_border[:, cells.direction]) - BOUND_SLACK
+    reach = np.outer(lengths * (1 + BOUND_SLACK), cells.max_length)
+    return queries["offset"].to_numpy()[:, None] + reach * np.cos(closest.clip(0, np.pi / 2))
+
+
+def _fit_axes(sample: np.ndarray, n_directions: int) -> np.ndarray:
+    """Unit centres of spherical k-means, started from the first rows of a shuffled sample."""
+    axes, _ = directions_and_lengths(sample[:n_directions])
+    for _ in range(K_MEANS_STEPS):
+        sums = np.zeros_like(axes)
+        np.add.at(sums, _nearest(sample, axes), sample)
+        moved, lengths = directions_and_lengths(sums)
+        axes = np.where(lengths[:, None] > 0, moved, axes)
+    return axes
+
+
+def _nearest(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    return np.concatenate([(part @ axes.T).argmax(axis=1) for part in slices(vectors, len(axes))])
 
 
 def _locate(items: DataFrame, for_items: np.ndarray, axes: np.ndarray) -> DataFrame:
@@ -144,8 +189,7 @@ def _locate(items: DataFrame, for_items: np.ndarray, axes: np.ndarray) -> DataFr
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, lengths = directions_and_lengths(to_matrix(batch["vector"]) @ for_items)
-            parts = slices(units, len(shared.value))
-            nearest = np.concatenate([(part @ shared.value.T).argmax(axis=1) for part in parts])
+            nearest = _nearest(units, shared.value)
             angles = np.arccos((units * shared.value[nearest]).sum(axis=1).clip(-1, 1))
             columns = [*batch.columns, nearest, angles, lengths]
             yield pa.record_batch(columns, names=batch.column_names + added.names)

@@ -5,7 +5,7 @@ block, which gives it a score to beat, and then only the blocks that can reach t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,8 +24,8 @@ from reelrank.runtime import checkpoint, materialize, store_with_count, store_wi
 # The vectors of one block hold about this many numbers.
 BLOCK_NUMBERS = 2**22
 
-# An index of fewer small cells than this would cost more than it saves.
-MIN_CELLS = 16
+# For an exact search, an index of fewer small cells than this would cost more than it saves.
+MIN_CELLS = 64
 
 # Of items with equal vectors only the first k and this many more are indexed. The others are
 # searched just for queries that exclude more than the spare ones. Few items need no such care.
@@ -37,6 +37,11 @@ _FIRST_STRIPE = 512
 _WIDEST_STRIPE = 8_192
 
 
+def root_sized(n_items: int) -> int:
+    """A ``cell_size`` at which both the number of cells and their size grow slowly."""
+    return max(64, 8 * math.isqrt(n_items))
+
+
 def dense_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -44,33 +49,35 @@ def dense_top_k(
     *,
     excluded: DataFrame | None = None,
     bounds: tuple[float, float] = UNBOUNDED,
-    probes: int | None = None,
-    cell_size: int | None = None,
+    stretch: float = 1.0,
+    cell_size: Callable[[int], int] | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best items by ``offset + dot product``, clipped to ``bounds``.
 
-    ``offset`` is an optional column of ``queries``. The result is exact unless ``probes`` is given:
-    a query then visits that many blocks per tenfold of their number, which keeps recall steady as
-    the items grow, and more only if those do not fill its list. A ``cell_size`` makes those blocks
-    smaller, which pays where lengths are equal and nothing can be skipped within a block.
+    ``offset`` is an optional column of ``queries``. ``cell_size`` gives smaller blocks for a number
+    of items, which pays where lengths are equal and nothing can be skipped within a block.
+
+    The result is exact unless ``stretch`` is above 1. Queries then go through the index at every
+    size and take each cell to be that many times as far away as it is. In many dimensions few
+    items lie right at a cell's border, so this skips most cells and loses few matches.
     """
     (queries, n_queries), (items, size) = together(
         queries.sparkSession,
         lambda: store_with_count(queries, checkpoint),
         lambda: store_with_totals(items, checkpoint, n=F.count("*"), width=F.max(F.size("vector"))),
     )
-    n_items, block_size = size["n"], BLOCK_NUMBERS // (size["width"] or 1)
-    if cell_size:
-        block_size = min(block_size, MIN_CELLS * cell_size)
+    n_items, width = size["n"], size["width"] or 1
+    largest = BLOCK_NUMBERS // width
     scan = Scan(_score_tile, k, excluded, bounds)
 
     def search(asking: DataFrame, n_asking: int, offered: DataFrame, n_offered: int) -> DataFrame:
-        if n_offered <= block_size:
+        block_size = min(largest, cell_size(n_offered)) if cell_size else largest
+        if n_offered <= (min(largest, MIN_CELLS * block_size) if stretch == 1 else 0):
             return scan.one_block(asking, n_asking, offered)
-        placed, directory = cells.build(asking, offered, n_offered, cell_size or block_size)
-        return _search_cells(scan, asking, placed, directory, probes)
+        placed, directory = cells.build(asking, offered, (n_offered, width), block_size, bounds[1])
+        return _search_cells(scan, asking, placed, directory, stretch)
 
-    if n_items <= min(block_size, MAX_UNCHECKED_COPIES):
+    if n_items <= min(largest, MAX_UNCHECKED_COPIES):
         return search(queries, n_queries, items, n_items)
 
     keyed = items.withColumn("_copy_key", F.struct(F.xxhash64("vector"), F.hash("vector")))
@@ -99,17 +106,17 @@ def _short_of_copies(
 
 
 def _search_cells(
-    scan: Scan, queries: DataFrame, placed: DataFrame, directory: cells.Cells, probes: int | None
+    scan: Scan, queries: DataFrame, placed: DataFrame, directory: cells.Cells, stretch: float
 ) -> DataFrame:
-    unvisited = queries.withColumn("floor", F.lit(-math.inf))
-    first_probes = cells.route(unvisited, directory, partial(cells.most_promising, n=1))
-    first_probes, n_first = store_with_count(first_probes)
+    no_floor = {"floor": -math.inf, "floor_item": 0}
+    unvisited = queries.withColumns({name: F.lit(value) for name, value in no_floor.items()})
+    choose = partial(cells.most_promising, ceiling=scan.bounds[1])
+    first_probes, n_first = store_with_count(cells.route(unvisited, directory, choose))
     first = materialize(scan.merge(scan.blocks(first_probes, n_first, queries, placed)))
 
-    to_beat = first.where(F.col("rank") == scan.k).selectExpr("query_id", "score AS floor")
-    visited = queries.join(to_beat, "query_id", "left").fillna(-math.inf, ["floor"])
-    limit = probes and math.ceil(probes * max(1, math.log10(len(directory.axes))))
-    choose = partial(cells.within_reach, bounds=scan.bounds, limit=limit)
+    to_beat = first.where(F.col("rank") == scan.k)["query_id", "score", "item_id"]
+    visited = queries.join(to_beat.toDF("query_id", *no_floor), "query_id", "left").fillna(no_floor)
+    choose = partial(cells.within_reach, bounds=scan.bounds, stretch=stretch)
     needed = cells.route(visited, directory, choose)
     later_probes = needed.join(first_probes, ["query_id", "block"], "left_anti")
     later_probes, n_later = store_with_count(later_probes)
@@ -119,26 +126,58 @@ def _search_cells(
 
 
 def _score_tile(tile: Tile) -> Iterator[Matches]:
-    """Go through the items from long to short, and stop for a query once the rest is too short."""
+    """Go through the items from long to short, and stop for a query once the rest is too short.
+
+    A query whose k-th match is at the ceiling can only gain from lower ids. Where those are fewer
+    than the long items that remain, it starts again in the order of ids and stops at k ties.
+    """
     queries, items = to_matrix(tile.queries["vector"]), to_matrix(tile.items["vector"])
     query_lengths, item_lengths = _balanced_lengths(queries, items)
     by_length = np.argsort(-item_lengths, kind="stable")
-    place = np.argsort(by_length)
+    needed = (tile.bounds[1] - tile.offsets) / np.maximum(query_lengths, BOUND_SLACK)
+    n_long_enough = np.searchsorted(-item_lengths[by_length], -needed)
+    goes_by_id = np.zeros(len(queries), bool)
+
+    def can_gain_by_length(start: int) -> np.ndarray:
+        is_tied = tile.floors >= tile.bounds[1]
+        goes_by_id[is_tied & (tile.kth_items < n_long_enough - start)] = True
+        reach = tile.offsets + query_lengths * item_lengths[by_length[start]]
+        return (reach.clip(*tile.bounds) > tile.floors - SCORE_SLACK) & ~goes_by_id
+
+    def search(wanted: np.ndarray, order: np.ndarray, can_gain: Callable) -> Matches:
+        return Matches.of(_scan_in_order(tile, queries, items, wanted, order, can_gain))
+
+    found = search(np.arange(len(queries)), by_length, can_gain_by_length)
+    yield found.pick(~goes_by_id[found.queries])
+    tile.kth_items += 1
+    by_id = np.arange(len(items))
+    yield search(np.flatnonzero(goes_by_id), by_id, lambda start: start < tile.kth_items)
+
+
+def _scan_in_order(
+    tile: Tile,
+    queries: np.ndarray,
+    items: np.ndarray,
+    wanted: np.ndarray,
+    order: np.ndarray,
+    can_gain: Callable[[int], np.ndarray],
+) -> Iterator[Matches]:
+    """Score growing stripes of items for those wanted queries that can gain from a place on."""
+    place = np.argsort(order)
 
     def contenders(pending: np.ndarray, start: int, end: int) -> Iterator[Matches]:
-        stripe = np.ascontiguousarray(items[by_length[start:end]].T)
+        stripe = np.ascontiguousarray(items[order[start:end]].T)
         for rows in slices(pending, end - start):
             dots = queries[rows] @ stripe
             at, excluded = tile.exclusions(rows)
             inside = (start <= place[excluded]) & (place[excluded] < end)
             dots[at[inside], place[excluded[inside]] - start] = -np.inf
-            yield tile.contenders(rows, by_length[start:end], dots)
+            yield tile.contenders(rows, order[start:end], dots)
 
-    for pending in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_PER_PASS + 1):
+    for pending in np.array_split(wanted, len(wanted) // _QUERIES_PER_PASS + 1):
         best, start = Matches(), 0
         while len(pending) and start < len(items):
-            reach = tile.offsets + query_lengths * item_lengths[by_length[start]]
-            is_open = reach.clip(*tile.bounds) > tile.floors - SCORE_SLACK
+            is_open = can_gain(start)
             yield best.pick(~is_open[best.queries])
             pending, best = pending[is_open[pending]], best.pick(is_open[best.queries])
             end = start + min(max(_FIRST_STRIPE, 2 * start), _WIDEST_STRIPE)

@@ -54,7 +54,8 @@ class Matches(NamedTuple):
 class Tile:
     """The queries and items of one task, with items in ``item_id`` order.
 
-    ``floors`` holds the score that each query's next match has to reach.
+    ``floors`` holds the score that each query's next match has to reach, and ``kth_items`` the
+    item row below which a tie with that score is enough.
     """
 
     def __init__(self, queries: pa.Table, items: pa.Table, k: int, bounds: tuple[float, float]):
@@ -62,7 +63,7 @@ class Tile:
         self.k, self.bounds = k, bounds
         self.offsets = queries["offset"].to_numpy()
         self.floors = queries["floor"].to_numpy().copy()
-        self._kth_item = np.full(len(queries), len(items))
+        self.kth_items = np.full(len(queries), len(items))
         self._n_excluded = pc.list_value_length(queries["excluded"]).fill_null(0).to_numpy()
         self._first_excluded = self._n_excluded.cumsum() - self._n_excluded
         self._excluded = self.items["item_id"].to_numpy().searchsorted(flat(queries["excluded"]))
@@ -83,7 +84,7 @@ class Tile:
         queries, items = rows[at // len(columns)], columns[at % len(columns)]
         scores = (dots.ravel()[at] + self.offsets[queries]).clip(*self.bounds)
         is_higher = scores.round(SCORE_DECIMALS) > self.floors[queries].round(SCORE_DECIMALS)
-        return Matches(queries, items, scores).pick(is_higher | (items < self._kth_item[queries]))
+        return Matches(queries, items, scores).pick(is_higher | (items < self.kth_items[queries]))
 
     def keep_best(self, found: Matches) -> Matches:
         """Each query's ``k`` best in rank order; a query that has ``k`` raises its floor."""
@@ -92,9 +93,9 @@ class Tile:
         keys = (found.queries, score_places, found.items)
         combined = np.ravel_multi_index(keys, [key.max(initial=0) + 1 for key in keys])
         found = found.pick(np.argsort(combined))
-        ranks = _places_in_runs(found.queries)
+        ranks = places_in_runs(found.queries)
         kth = found.pick(ranks == self.k)
-        self.floors[kth.queries], self._kth_item[kth.queries] = kth.scores, kth.items
+        self.floors[kth.queries], self.kth_items[kth.queries] = kth.scores, kth.items
         return found.pick(ranks <= self.k)
 
     def _lowest_dots(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -196,10 +197,10 @@ def _match(
         for name in table.column_names
         if name not in _WORKING_COLUMNS
     }
-    return pa.table({**columns, "score": found.scores, "rank": _places_in_runs(found.queries)})
+    return pa.table({**columns, "score": found.scores, "rank": places_in_runs(found.queries)})
 
 
-def _places_in_runs(values: np.ndarray) -> np.ndarray:
+def places_in_runs(values: np.ndarray) -> np.ndarray:
     """For sorted values, the place of each among its equals, from 1."""
     index = np.arange(len(values), dtype=np.int32)
     return index + 1 - np.maximum.accumulate(index * (values != np.roll(values, 1)))

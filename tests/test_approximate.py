@@ -45,14 +45,37 @@ def test_genre_audiences_are_within_five_percent(spark, folder):
     assert ((found.approx_users - exact["nunique"]).abs() <= (exact["nunique"] / 20).clip(2)).all()
 
 
-@pytest.mark.parametrize("block_numbers", [2**22, 17 * 128])
-def test_approximate_lists_are_nearly_the_best(spark, sample, monkeypatch, block_numbers):
-    monkeypatch.setattr("reelrank.operators.search.dense.BLOCK_NUMBERS", block_numbers)
+@pytest.fixture
+def only_the_index(monkeypatch):
+    """Fails a dense search that compares all pairs."""
+    monkeypatch.delattr("reelrank.operators.search.scan.Scan.one_block")
+
+
+def test_approximate_lists_are_nearly_the_best(spark, sample, only_the_index):
     log = table(sample, "ratings")
     tenth_best = sql_result("recommend_all_users", sample).groupby("user_id").est.min()
     lists = scoring.approx_recommend_all_users(spark, sample).toPandas()
     assert_full_unseen_lists(lists, "est", log, log.user_id)
-    assert (lists.est >= lists.user_id.map(tenth_best) - 1e-6).mean() >= 0.9
+    assert (lists.est >= lists.user_id.map(tenth_best) - 1e-6).mean() >= 0.95
+
+
+def test_approximate_searches_keep_their_recall_on_random_vectors(spark, tmp_path, only_the_index):
+    users, movies = np.random.default_rng(0).normal(0, 0.25, (2, 20_000, 16))
+    folder = write_tables(
+        tmp_path,
+        user_factors=[(at, 0.0, vector) for at, vector in enumerate(users)],
+        movie_factors=[(at, 0.0, vector) for at, vector in enumerate(movies)],
+        movies=[{"row_id": at, "id": str(at)} for at in range(20_000)],
+        ratings=[(at, at % 300, at, 4.0, 0) for at in range(20_000)],
+    )
+    estimates = (3.5 + users[:300] @ movies.T).clip(1, 5)
+    estimates[np.arange(20_000) % 300, np.arange(20_000)] = 0
+    lists = scoring.approx_recommend_all_users(spark, folder).toPandas()
+    assert (lists.est >= np.sort(estimates)[lists.user_id, -10] - 1e-6).mean() >= 0.94
+
+    units = users / np.linalg.norm(users, axis=1, keepdims=True)
+    found = scoring.approx_similar_users(spark, folder).where("user_id < 300").toPandas()
+    assert (found.score >= np.sort(units[:300] @ units.T)[found.user_id, -11] - 1e-6).mean() >= 0.9
 
 
 def test_approximate_lists_are_exact_for_a_small_catalog(spark, odd):
@@ -74,9 +97,18 @@ def test_most_similar_overviews_are_found(spark, folder):
     assert (found.score >= last - 1e-6).sum() >= 0.9 * len(true_lists)
 
 
+@pytest.mark.parametrize("n_shared", [12, 30, 300])
+def test_episodes_of_a_series_find_each_other(spark, tmp_path, n_shared):
+    shared = " ".join(f"word{at}" for at in range(n_shared))
+    overviews = [f"{shared} ep{at}" if at < 50 else f"aa{at} bb{at}" for at in range(2_000)]
+    movies = [{"row_id": at, "id": str(at), "overview": text} for at, text in enumerate(overviews)]
+    folder = write_tables(tmp_path, movies=movies)
+    found = content.approx_similar_overviews(spark, folder).toPandas()
+    assert len(found) == 500 and found.movie_id.max() < 50 and found.score.min() > 0.8
+
+
 @on_tables("odd", "sf0.01", "sf0.1")
-def test_most_similar_users_are_found_through_the_index(spark, monkeypatch, folder):
-    monkeypatch.setattr("reelrank.operators.search.dense.MIN_CELLS", 1)
+def test_most_similar_users_are_found_through_the_index(spark, only_the_index, folder):
     users = table(folder, "user_factors").sort_values("user_id")
     users = users[users.features.map(np.any)]
     units = np.stack(users.features)
@@ -88,7 +120,7 @@ def test_most_similar_users_are_found_through_the_index(spark, monkeypatch, fold
     assert_allclose(found.score, (units[own] * units[other]).sum(axis=1), atol=1e-8)
     checked = slice(None, None, len(users) // 600 + 1)
     tenth_best = np.partition(units[checked] @ units.T, -11, axis=1)[:, [-11]]
-    assert (found.score.to_numpy().reshape(-1, 10)[checked] >= tenth_best - 1e-6).mean() >= 0.8
+    assert (found.score.to_numpy().reshape(-1, 10)[checked] >= tenth_best - 1e-6).mean() >= 0.9
 
 
 def test_segments_are_tight_and_settled(spark, sample):

@@ -1,14 +1,16 @@
 """The searches against brute force, with ties, copies, zero vectors and long exclusion lists."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.functions.scores import UNBOUNDED
-from reelrank.operators.search.dense import dense_top_k
-from reelrank.operators.search.pairs import likely_close_pairs
+from reelrank.operators.search import dense
+from reelrank.operators.search.dense import dense_top_k, root_sized
 from reelrank.operators.search.products import paired_dots
-from reelrank.operators.search.scan import Scan
+from reelrank.operators.search.scan import Scan, Tile
 from reelrank.operators.search.sparse import sparse_top_k
+from reelrank.operators.tiles import directions_and_lengths, to_lists
 from tests.support import frame, rows_of
 
 K = 5
@@ -18,7 +20,20 @@ def vectors(spark, key, matrix, sparse=False):
     if sparse:
         maps = [{f"t{term}": row[term] for term in np.flatnonzero(row)} for row in matrix]
         return frame(spark, enumerate(maps), f"{key} long, vector map<string, double>")
-    return frame(spark, enumerate(matrix.tolist()), f"{key} long, vector array<double>")
+    return spark.createDataFrame(pa.table({key: range(len(matrix)), "vector": to_lists(matrix)}))
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """How many visits of a query to a block each pass of a search makes."""
+    counts, scan_blocks = [], Scan.blocks
+
+    def counting(self, probes, n_probes, *rest):
+        counts.append(n_probes)
+        return scan_blocks(self, probes, n_probes, *rest)
+
+    monkeypatch.setattr(Scan, "blocks", counting)
+    return counts
 
 
 def exclusions(spark, rng, shape):
@@ -60,19 +75,12 @@ def test_dense_search_is_exact(spark, either_path, bounds):
 
 
 @pytest.mark.parametrize("stretch", [[1, 1, 1, 1], [30, 1, 1, 0.1]])
-def test_dense_search_skips_most_blocks(spark, monkeypatch, stretch):
+def test_dense_search_skips_most_blocks(spark, visits, stretch):
     rng = np.random.default_rng(1)
     queries, items = rng.normal(size=(50, 4)), rng.normal(size=(5000, 4))
     queries, items = queries / stretch, items * stretch * rng.lognormal(size=(5000, 1))
-    visits, scan_blocks = [], Scan.blocks
-
-    def counting(self, probes, *rest):
-        visits.append(probes.count())
-        return scan_blocks(self, probes, *rest)
-
-    monkeypatch.setattr(Scan, "blocks", counting)
     sides = vectors(spark, "query_id", queries), vectors(spark, "item_id", items)
-    found = dense_top_k(*sides, K, cell_size=50)
+    found = dense_top_k(*sides, K, cell_size=lambda _: 50)
     assert_ranked_like(found, queries @ items.T, np.ones((50, 5000), bool))
     assert sum(visits) < 0.05 * 50 * 100
 
@@ -88,13 +96,62 @@ def test_sparse_search_is_exact(spark, either_path, keep_zeros):
     assert_ranked_like(found, scores, ~banned & (keep_zeros | (scores > 0)))
 
 
-def test_close_pairs_include_long_near_copies(spark):
+def test_close_pairs_include_long_near_copies(spark, either_path):
     matrix = np.zeros((3, 900))
     matrix[0, :400] = matrix[1, 40:440] = matrix[2, 390:790] = 0.05
-    found = likely_close_pairs(vectors(spark, "id", matrix, True), 0.3).where("query_id != item_id")
+    sides = vectors(spark, "query_id", matrix, True), vectors(spark, "item_id", matrix, True)
+    found = sparse_top_k(*sides, K, min_score=0.3).where("query_id != item_id").drop("rank")
     assert rows_of(found) == [(0, 1, pytest.approx(0.9)), (1, 0, pytest.approx(0.9))]
 
 
+def test_work_on_a_cluster_of_near_copies_grows_linearly(spark, at_scale, visits):
+    for size in (200, 800):
+        matrix = np.hstack([np.full((size, 12), 0.25), np.eye(size) / 2])
+        sides = vectors(spark, "query_id", matrix, True), vectors(spark, "item_id", matrix, True)
+        scores = matrix @ matrix.T
+        assert_ranked_like(sparse_top_k(*sides, K, min_score=0.3), scores, scores >= 0.3)
+        assert visits.pop() <= 3 * size
+
+
+def test_cosine_search_visits_a_falling_share_of_a_growing_catalog(spark, monkeypatch, visits):
+    monkeypatch.setattr(dense, "MIN_CELLS", 1)
+    units, _ = directions_and_lengths(np.random.default_rng(3).normal(size=(200_000, 8)))
+    shares = []
+    for items in (units[:20_000], units):
+        sides = vectors(spark, "query_id", units[:20]), vectors(spark, "item_id", items)
+        scores = units[:20] @ items.T
+        assert_ranked_like(dense_top_k(*sides, K, cell_size=root_sized), scores, scores > 0.8)
+        shares.append(sum(visits) * root_sized(len(items)) / scores.size)
+        visits.clear()
+    assert shares[1] < 0.75 * shares[0]
+
+
+def test_ties_at_the_ceiling_cost_no_more_blocks_in_a_larger_catalog(spark, visits):
+    rng = np.random.default_rng(4)
+    queries, catalog = rng.normal(size=(20, 8)) * 4, rng.normal(size=(50_000, 8))
+    for items in (catalog[:5_000], catalog):
+        sides = vectors(spark, "query_id", queries), vectors(spark, "item_id", items)
+        found = dense_top_k(*sides, K, bounds=(1, 5), cell_size=lambda _: 100)
+        scores = (queries @ items.T).clip(1, 5)
+        assert_ranked_like(found, scores[:, :200], scores[:, :200] == 5)
+        assert sum(visits) <= 2 * len(queries)
+        visits.clear()
+
+
+def test_ties_at_the_ceiling_end_the_scan_of_a_block(monkeypatch):
+    rng = np.random.default_rng(5)
+    queries, items = rng.normal(size=(20, 8)) * 4, rng.normal(size=(100_000, 8))
+    unvisited = {"offset": [0.0] * 20, "floor": [-np.inf] * 20, "excluded": [[0]] * 20}
+    asking = pa.table({"vector": to_lists(queries), **unvisited})
+    tile = Tile(asking, pa.table({"item_id": range(100_000), "vector": to_lists(items)}), K, (1, 5))
+    n_scored, contenders = [], tile.contenders
+    monkeypatch.setattr(tile, "contenders", lambda *a: n_scored.append(a[2].size) or contenders(*a))
+    found = np.concatenate([matches.items for matches in dense._score_tile(tile)])
+    ties = (np.flatnonzero(row >= 5) for row in queries @ items.T)
+    assert found.tolist() == [item for tied in ties for item in tied[tied > 0][:K]]
+    assert sum(n_scored) < 0.02 * 20 * 100_000
+
+
 def test_paired_dots_take_null_and_empty_vectors_as_zero(spark):
     rows = [(0, {"a": 2.0, "b": 3.0}, {"b": 4.0}), (1, {"a": 1.0}, None), (2, {}, {"a": 1.0})]
     pairs = frame(spark, rows, "id long, x map<string, double>, y map<string, double>")

@@ -4,10 +4,11 @@ The pairs within a user's likes are never listed. A task takes some seeds and th
 fans, counts partners in memory and returns ``k`` per seed. Hot keys are treated apart, exactly:
 
 * A blockbuster's fans are split over many tasks, whose counts Spark adds up.
-* The most active users get no basket. Each is one bit in a mask per movie, and movies that only
-  they connect are found by a search over those masks.
+* The most active users get no basket. Each movie lists its heavy fans instead, and movies that only
+  they connect are found by a pruned search in which movies with equal lists count once.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -18,47 +19,54 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import SCORE_DECIMALS, best_first
 from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import top_k, top_n
+from reelrank.operators.ranking import top_k
 from reelrank.operators.ratings import liked_items
-from reelrank.operators.search.dense import dense_top_k
-from reelrank.operators.search.scan import SCORE_SLACK
+from reelrank.operators.search.scan import places_in_runs
+from reelrank.operators.search.sparse import sparse_top_k
 from reelrank.operators.tiles import expand_ranges, flat, map_tiles
-from reelrank.runtime import checkpoint, materialize, number_of_pieces, store_with_totals
-
-# Users with more likes than this get a mask bit, as far as the bits go; the rest keep baskets.
+from reelrank.runtime import (
+    checkpoint,
+    materialize,
+    number_of_pieces,
+    store_with_count,
+    store_with_totals,
+)
+
+# Users with more likes than this are heavy. Of N likes in all, the sqrt(N) most active users are
+# enough: no list is longer than that, and no other user can have more likes than that.
 HEAVY_USER_LIKES = 2_000
-MASK_BITS = 62
 
 BASKET_SIZE = 4_096
 PARTNERS_PER_TILE = 4_000_000
 
 _PAIR = ["seed_id", "seed_fans", "movie_id", "n_fans"]
-_COUNTS = [*_PAIR, "in_baskets", "in_masks"]
+_COUNTS = [*_PAIR, "in_baskets", "in_lists"]
 _SCORE = "n_common / sqrt(double(seed_fans) * n_fans)"
 
 
 def co_liked(likes: DataFrame, k: int = 10) -> DataFrame:
     """``(seed_id, rank, movie_id, n_common, score)`` from distinct user and movie pairs."""
-    likes = materialize(likes["user_id", "movie_id"])
+    likes, n_likes = store_with_count(likes["user_id", "movie_id"])
     users = likes.groupBy("user_id").agg(F.count("*").alias("n_likes"))
-    heavy = top_n(
-        users.where(F.col("n_likes") > HEAVY_USER_LIKES), [F.desc("n_likes"), "user_id"], MASK_BITS
-    )
-    bits = F.broadcast(heavy.selectExpr("user_id", "shiftleft(1L, rank - 1) AS bit"))
-    likes = lookup(likes, materialize(users.join(bits, "user_id", "left").fillna(0)), "user_id")
+    heavy = users.where(F.col("n_likes") > HEAVY_USER_LIKES).orderBy(F.desc("n_likes"), "user_id")
+    heavy = heavy.limit(math.isqrt(n_likes)).selectExpr("user_id", "true AS is_heavy")
+    users = materialize(users.join(heavy, "user_id", "left").fillna(False))
+    likes = lookup(likes, users, "user_id")
     movies, totals = store_with_totals(
         likes.groupBy("movie_id").agg(
             F.count("*").alias("n_fans"),
-            F.bit_or("bit").alias("mask"),
-            F.expr("sum(if(bit = 0, n_likes, 0)) AS n_partners"),
+            F.expr("sort_array(collect_list(if(is_heavy, user_id, NULL))) AS heavy_fans"),
+            F.expr("sum(if(is_heavy, 0, n_likes)) AS n_partners"),
+            F.bool_or("is_heavy").alias("has_list"),
         ),
         n_partners=F.sum("n_partners"),
-        mask=F.bit_or("mask"),
+        has_lists=F.bool_or("has_list"),
     )
-    in_baskets = checkpoint(lookup(likes.where("bit = 0"), movies, "movie_id"))
-    pairs = _through_baskets(in_baskets, totals["n_partners"] or 0, k)
-    if totals["mask"]:
-        both = pairs.unionByName(_through_masks(movies, totals["mask"].bit_length(), k))
+    listed = movies.where("has_list")
+    light = checkpoint(lookup(likes.where("NOT is_heavy"), movies.drop("heavy_fans"), "movie_id"))
+    pairs = _through_baskets(light, listed, totals["n_partners"] or 0, k)
+    if totals["has_lists"]:
+        both = pairs.unionByName(_through_lists(listed, k))
         pairs = both.groupBy(_PAIR).agg(F.max("n_common").alias("n_common"))
     scored = pairs.selectExpr("seed_id", "movie_id", "n_common", f"{_SCORE} AS score")
     ranked = top_k(scored, "seed_id", best_first("score", "movie_id"), k)
@@ -79,7 +87,7 @@ def recommend_by_neighbours(neighbours: DataFrame, ratings: DataFrame, k: int =
     return ranked["user_id", "rank", "movie_id", "n_likes", "score"]
 
 
-def _through_baskets(likes: DataFrame, n_partners: int, k: int) -> DataFrame:
+def _through_baskets(likes: DataFrame, listed: DataFrame, n_partners: int, k: int) -> DataFrame:
     """Candidates that share an ordinary user, with their full count of common fans."""
     n_tiles = number_of_pieces(likes.sparkSession, n_partners, BASKET_SIZE, PARTNERS_PER_TILE)
     parts = f"ceil(2 * n_partners / {PARTNERS_PER_TILE})"
@@ -87,65 +95,85 @@ def _through_baskets(likes: DataFrame, n_partners: int, k: int) -> DataFrame:
     seeds = likes.selectExpr(
         f"(pmod(xxhash64(movie_id), {n_tiles}) + {part}) % {n_tiles} AS tile",
         f"{parts} > 1 AS is_split",
-        *("movie_id", "n_fans", "mask", "user_id"),
+        *("movie_id", "has_list", "user_id"),
     )
     piece = F.expr(f"pmod(xxhash64(movie_id), ceil(n_likes / {BASKET_SIZE}))").alias("piece")
-    baskets = likes.groupBy("user_id", piece).agg(
-        *(F.collect_list(name).alias(name) for name in ("movie_id", "n_fans", "mask"))
-    )
+
+    def baskets(of_seeds: DataFrame, contents: DataFrame) -> DataFrame:
+        lists = (F.collect_list(name).alias(name) for name in ("movie_id", "n_fans"))
+        packed = contents.groupBy("user_id", piece).agg(*lists)
+        return of_seeds["tile", "user_id"].distinct().join(packed.hint("merge"), "user_id")
+
+    # A tile gets one copy of the heavy fans of each movie that it pairs with a seed that has some.
+    paired = baskets(seeds.where("has_list"), likes.where("has_list"))
+    needed = paired.selectExpr("tile", "explode(movie_id) AS movie_id").distinct()
+    fan_lists = lookup(needed, listed["movie_id", "heavy_fans"], "movie_id", costly=True)
     counted = map_tiles(
-        seeds,
-        seeds["tile", "user_id"].distinct().join(baskets.hint("merge"), "user_id"),
+        seeds.unionByName(fan_lists, allowMissingColumns=True),
+        baskets(seeds, likes),
         partial(_count_partners, k=k),
         ", ".join(f"{name} bigint" for name in _COUNTS),
         n_tiles,
     )
-    return counted.groupBy(_PAIR).agg(F.expr("sum(in_baskets) + max(in_masks) AS n_common"))
-
-
-def _through_masks(movies: DataFrame, n_bits: int, k: int) -> DataFrame:
-    """The best candidates by heavy users alone; of equal masks, those with the fewest fans win."""
-    vector = f"transform(sequence(0, {n_bits - 1}), at -> getbit(mask, at) / sqrt(n_fans))"
-    masked = movies.where("mask != 0").selectExpr("movie_id", "n_fans", "mask", vector)
-    seeds = masked.toDF("query_id", "seed_fans", "seed_mask", "vector")
-    partners = masked.toDF("item_id", "n_fans", "mask", "vector")
-    leaders = top_k(partners, "mask", ["n_fans", "item_id"], k + 1).drop("rank")
-    found = dense_top_k(seeds, leaders, k + 1)
-    return found.where("query_id != item_id AND score > 0").selectExpr(
-        "query_id AS seed_id",
-        "seed_fans",
-        "item_id AS movie_id",
-        "n_fans",
-        "bigint(bit_count(mask & seed_mask)) AS n_common",
-    )
+    return counted.groupBy(_PAIR).agg(F.expr("sum(in_baskets) + max(in_lists) AS n_common"))
 
 
-def _count_partners(seeds: pa.Table, baskets: pa.Table, k: int) -> pa.Table:
+def _through_lists(movies: DataFrame, k: int) -> DataFrame:
+    """The best candidates by heavy users alone; of equal lists, those with the fewest fans win."""
+
+    def vector(weight: str) -> str:
+        return f"map_from_arrays(heavy_fans, array_repeat({weight}, size(heavy_fans))) AS vector"
+
+    movies = movies.withColumn("query_id", F.md5(F.col("heavy_fans").cast("string")))
+    leaders = checkpoint(top_k(movies, "query_id", ["n_fans", "movie_id"], k + 1))
+    partners = leaders.selectExpr("movie_id AS item_id", "n_fans", vector("1 / sqrt(n_fans)"))
+    lists = leaders.where("rank = 1").selectExpr("query_id", vector("1D"))
+    seeds = movies.selectExpr("movie_id AS seed_id", "n_fans AS seed_fans", "query_id")
+    found = lookup(seeds, sparse_top_k(lists, partners, k + 1), "query_id")
+    found = found.withColumnRenamed("item_id", "movie_id").where("seed_id != movie_id")
+    return found.selectExpr(*_PAIR, "bigint(round(score * sqrt(n_fans))) AS n_common")
+
+
+def _count_partners(seeds_and_lists: pa.Table, baskets: pa.Table, k: int) -> pa.Table:
     """Each seed's ``k`` best partners in the tile; all of them for a part of a split seed."""
-    baskets = baskets.sort_by("user_id")
+    is_list = pc.field("heavy_fans").is_valid()
+    seeds, baskets = seeds_and_lists.filter(~is_list), baskets.sort_by("user_id")
     ids, contents = np.unique(flat(baskets["movie_id"]), return_inverse=True)
-    fans, masks = np.empty_like(ids), np.empty_like(ids)
-    fans[contents], masks[contents] = flat(baskets["n_fans"]), flat(baskets["mask"])
-    owners = baskets["user_id"].to_numpy()
-    bounds = np.r_[0, pc.list_value_length(baskets["movie_id"]).to_numpy().cumsum()]
+    seed_rows = ids.searchsorted(seeds["movie_id"].to_numpy())
+    fans, is_split = np.empty_like(ids), np.zeros(len(ids), bool)
+    fans[contents], is_split[seed_rows] = flat(baskets["n_fans"]), seeds["is_split"].to_numpy()
 
-    def partners_of(seed: dict, its_fans: np.ndarray) -> np.ndarray:
-        starts = bounds[owners.searchsorted(its_fans)]
-        lengths = bounds[owners.searchsorted(its_fans, "right")] - starts
-        met, in_baskets = np.unique(contents[expand_ranges(starts, lengths)], return_counts=True)
-        in_masks = np.bitwise_count(masks[met] & seed["mask"])
-        keep = np.flatnonzero(ids[met] != seed["movie_id"])
-        if len(keep) > k and not seed["is_split"]:
-            scores = ((in_baskets + in_masks) / np.sqrt(float(seed["n_fans"]) * fans[met]))[keep]
-            close = scores > np.partition(scores, -k)[-k] - SCORE_SLACK
-            keep = keep[close][np.argsort(-scores[close].round(SCORE_DECIMALS), kind="stable")[:k]]
-        rows = np.empty((len(_COUNTS), len(keep)), np.int64)
-        rows[0], rows[1] = seed["movie_id"], seed["n_fans"]
-        rows[2:] = ids[met[keep]], fans[met[keep]], in_baskets[keep], in_masks[keep]
-        return rows
-
-    seeds = seeds.sort_by("movie_id")
-    _, heads = np.unique(seeds["movie_id"].to_numpy(), return_index=True)
-    fans_of_seeds = np.split(seeds["user_id"].to_numpy(), heads[1:])
-    found = map(partners_of, seeds.take(heads).to_pylist(), fans_of_seeds)
-    return pa.table(list(np.hstack([np.empty((len(_COUNTS), 0), np.int64), *found])), names=_COUNTS)
+    owners, users = baskets["user_id"].to_numpy(), seeds["user_id"].to_numpy()
+    bounds = np.r_[0, pc.list_value_length(baskets["movie_id"]).to_numpy().cumsum()]
+    starts = bounds[owners.searchsorted(users)]
+    lengths = bounds[owners.searchsorted(users, "right")] - starts
+    visits = np.repeat(seed_rows * len(ids), lengths) + contents[expand_ranges(starts, lengths)]
+    pairs, in_baskets = np.unique(visits, return_counts=True)
+    own, met = np.divmod(pairs, len(ids))
+    in_lists = _shared_heavy_fans(seeds_and_lists.filter(is_list), ids, own, met)
+
+    # Pairs are in the order of ids, which a stable sort keeps among equal scores.
+    scores = (in_baskets + in_lists) / np.sqrt(fans[own] * fans[met].astype(float))
+    order = np.argsort((own << 32) - np.rint(scores * 10**SCORE_DECIMALS).astype(int), stable=True)
+    order = order[own[order] != met[order]]
+    kept = order[(places_in_runs(own[order]) <= k) | is_split[own[order]]]
+    own, met = own[kept], met[kept]
+    columns = [ids[own], fans[own], ids[met], fans[met], in_baskets[kept], in_lists[kept]]
+    return pa.table(columns, names=_COUNTS)
+
+
+def _shared_heavy_fans(
+    lists: pa.Table, ids: np.ndarray, own: np.ndarray, met: np.ndarray
+) -> np.ndarray:
+    """Intersect the lists of pairs of movies, given as places in ``ids``, 64 users at a time."""
+    lengths = pc.list_value_length(lists["heavy_fans"]).to_numpy()
+    movies = np.repeat(ids.searchsorted(lists["movie_id"].to_numpy()), lengths)
+    words, bits = np.divmod(np.unique(flat(lists["heavy_fans"]), return_inverse=True)[1], 64)
+    has_list = np.bincount(movies, minlength=len(ids)) > 0
+    both = np.flatnonzero(has_list[own] & has_list[met])
+    shared = np.zeros_like(own)
+    for word in np.unique(words):
+        masks, in_word = np.zeros(len(ids), np.uint64), words == word
+        np.bitwise_or.at(masks, movies[in_word], 1 << bits[in_word].astype(np.uint64))
+        shared[both] += np.bitwise_count(masks[own[both]] & masks[met[both]])
+    return shared

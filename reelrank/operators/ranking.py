@@ -1,5 +1,6 @@
 """Top-k selection and row numbering that never sort an unbounded group in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -56,27 +57,27 @@ def first_free_positions(lists: DataFrame, taken: DataFrame, key: list[str], k:
     """For each row of ``lists``, positions below its ``length`` that ``taken`` does not hold.
 
     The result has the first ``k`` free positions of each key and may have some later ones. Taken
-    positions are kept as bits in pages, and a page after the first is opened only when the one
-    before it has fewer than ``k`` free. No task ever holds all that one key has taken.
+    positions are kept as bits in pages, and beyond those that ``k`` positions fill, pages are
+    opened only after one with fewer than ``k`` free. No task ever holds all that one key has taken.
     """
-    if k > PAGE_SIZE:
-        raise ValueError(f"lists of unseen movies can hold at most {PAGE_SIZE} entries")
-    # A position marks its own page, and the next page as its predecessor. Page 0 is always open.
+    # A position marks its own page, and the next ones as their predecessor. The first are open.
     page, bit = f"position div {PAGE_SIZE}", f"shiftleft(1L, int(position % {PAGE_SIZE}))"
-    marks = [f"{page}, {bit}, 0L", f"{page} + 1, 0L, {bit}", "0L, 0L, -1L"]
+    marks = [f"{page}, {bit}, 0L"]
+    for step in range(math.ceil(k / PAGE_SIZE)):
+        marks += [f"{page} + {step + 1}, 0L, {bit}", f"{step}L, 0L, -1L"]
     pages = (
-        taken.selectExpr(*key, f"stack(3, {', '.join(marks)}) AS (page, own, before)")
+        taken.selectExpr(*key, f"stack({len(marks)}, {', '.join(marks)}) AS (page, own, before)")
         .groupBy(*key, "page")
         .agg(F.bit_or("own").alias("taken"), F.bit_or("before").alias("before"))
         .where(f"bit_count(before) > {PAGE_SIZE - k} AND bit_count(taken) < {PAGE_SIZE}")
     )
     opened = top_k(pages, key, ["page"], k).select(*key, "page", "taken")
-    slots = F.expr(f"explode(sequence(0, least({k} + bit_count(taken), {PAGE_SIZE}) - 1))")
+    n_slots = f"if(page IS NULL, {k}, least({k} + bit_count(taken), {PAGE_SIZE}))"
     return (
         lists.join(opened.hint("merge"), key, "left")
+        .withColumn("slot", F.expr(f"explode(sequence(0, {n_slots} - 1))"))
         .fillna(0, ["page", "taken"])
-        .withColumn("slot", slots)
         .withColumn("position", F.expr(f"page * {PAGE_SIZE} + slot"))
-        .where("getbit(taken, slot) = 0 AND position < length")
+        .where(f"getbit(taken, slot % {PAGE_SIZE}) = 0 AND position < length")
         .select(*lists.drop("length").columns, "position")
     )

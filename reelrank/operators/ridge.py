@@ -21,13 +21,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import SkewedFacts
 from reelrank.operators.tiles import deal, flat, map_tiles, slices, to_lists, to_matrix, to_packed
-from reelrank.runtime import (
-    checkpoint,
-    materialize,
-    number_of_pieces,
-    store_with_count,
-    store_with_totals,
-)
+from reelrank.runtime import checkpoint, materialize, number_of_pieces, store_with_totals
 
 ROWS_PER_TILE = 750_000
 MIN_ROWS_PER_TILE = 10_000
@@ -45,6 +39,7 @@ _TILE = (
     "tile bigint, ids array<bigint>, counts array<bigint>, is_split array<boolean>, "
     "wanted_by array<array<bigint>>, needed array<bigint>, others array<int>, targets array<double>"
 )
+_SOLVED = "id bigint, features {}, gain double, wanted_by array<bigint>, equations array<double>"
 
 
 @dataclass(frozen=True)
@@ -67,9 +62,10 @@ class Observations:
     """Rows of ``row_id``, ``user_id``, ``movie_id`` and ``target``, given a tile on each side."""
 
     def __init__(self, rows: DataFrame):
-        stored, n_rows = store_with_count(rows, checkpoint)
-        spark = rows.sparkSession
-        self._n_tiles = number_of_pieces(spark, n_rows, MIN_ROWS_PER_TILE, ROWS_PER_TILE)
+        squares = F.sum(F.col("target") ** 2)
+        stored, sums = store_with_totals(rows, checkpoint, n=F.count("*"), squares=squares)
+        spark, self.squared_targets = rows.sparkSession, sums["squares"] or 0.0
+        self._n_tiles = number_of_pieces(spark, sums["n"], MIN_ROWS_PER_TILE, ROWS_PER_TILE)
 
         fraction = min(1.0, _SAMPLED_ROWS_PER_ID / MAX_ROWS_PER_ID)
         sampled = stored.sample(fraction, seed=0).unpivot([], list(_OTHER_SIDE), "key", "id")
@@ -111,21 +107,23 @@ class Regressions:
     def solve(self, fixed: DataFrame, penalty: Penalty) -> DataFrame:
         """The best ``features`` of every id, given those of all their others, and ``wanted_by``.
 
-        Features come as they were given: as double arrays, or packed in single precision.
+        Features come as they were given: as double arrays, or packed in single precision. An id's
+        ``gain`` is its squared targets less its squared errors and its penalty; the penalty per row
+        is charged for the features of both sides.
         """
         kind = fixed.schema["features"].dataType.simpleString()
         solved = map_tiles(
             self.tiles.drop("needed"),
             self._send_to_tiles(fixed.withColumnRenamed(_OTHER_SIDE[self.key], "id")),
             partial(_solve_tile, penalty=penalty, encode=_ENCODERS[kind]),
-            f"id bigint, features {kind}, wanted_by array<bigint>, equations array<double>",
+            _SOLVED.format(kind),
             self.n_tiles,
         )
         if self.has_split_ids:
             solved = checkpoint(solved)
             merged = _solve_split_ids(solved.where("equations IS NOT NULL"), penalty, kind)
             solved = solved.where("equations IS NULL").drop("equations").union(merged)
-        return solved.select(F.col("id").alias(self.key), "features", "wanted_by")
+        return solved.select(F.col("id").alias(self.key), "features", "gain", "wanted_by")
 
     def _send_to_tiles(self, fixed: DataFrame) -> DataFrame:
         if "wanted_by" in fixed.columns:
@@ -163,11 +161,16 @@ def _solve_tile(
     starts, width = counts.cumsum() - counts, features.shape[1]
 
     solutions = np.zeros((len(counts), width), features.dtype)
+    charges = (features**2 * penalty.per_row).sum(axis=1)
+    gains = -np.add.reduceat(charges[others], starts, dtype=np.float64)
     for n in np.unique(counts[~is_split]):
         matrix = penalty.matrix(n, width).astype(features.dtype)
         for batch in slices(np.flatnonzero((counts == n) & ~is_split), n * width):
             rows = starts[batch, None] + np.arange(n)
-            solutions[batch] = _ridge(features[others[rows]], targets[rows, None], matrix)[..., 0]
+            designs, wanted = features[others[rows]], targets[rows, None]
+            solved = _ridge(designs, wanted, matrix)
+            solutions[batch] = solved[..., 0]
+            gains[batch] += (designs @ solved * wanted).sum(axis=(1, 2))
 
     equations = [None] * len(counts)
     for at in np.flatnonzero(is_split):
@@ -178,6 +181,7 @@ def _solve_tile(
         {
             "id": flat(tile["ids"]),
             "features": encode(solutions),
+            "gain": gains,
             "wanted_by": tile["wanted_by"][0].values,
             "equations": pa.array(equations, pa.list_(pa.float64())),
         }
@@ -199,11 +203,15 @@ def _solve_split_ids(parts: DataFrame, penalty: Penalty, kind: str) -> DataFrame
     def solve(equations: np.ndarray) -> np.ndarray:
         width = math.isqrt(len(equations))
         gram = equations[1:-width].reshape(width, width)
-        return np.linalg.solve(gram + penalty.matrix(equations[0], width), equations[-width:])
+        solved = np.linalg.solve(gram + penalty.matrix(equations[0], width), equations[-width:])
+        charge = (gram.diagonal() * penalty.per_row).sum()
+        return np.r_[solved, solved @ equations[-width:] - charge]
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf(f"features {kind}, gain double")
     def solve_all(equations: pa.Array) -> pa.Array:
-        return _ENCODERS[kind](np.apply_along_axis(solve, 1, to_matrix(equations)))
+        solved = np.apply_along_axis(solve, 1, to_matrix(equations))
+        columns = [_ENCODERS[kind](solved[:, :-1]), solved[:, -1]]
+        return pa.StructArray.from_arrays(columns, ["features", "gain"])
 
     numbers = parts.select("id", F.posexplode("equations"))
     sums = numbers.groupBy("id", "pos").agg(F.sum("col").alias("total"))
@@ -211,4 +219,5 @@ def _solve_split_ids(parts: DataFrame, penalty: Penalty, kind: str) -> DataFrame
     totals = sums.groupBy("id").agg(in_order.alias("equations"))
     tiles = parts.select("id", F.explode("wanted_by").alias("tile"))
     wanted = tiles.groupBy("id").agg(F.collect_set("tile").alias("wanted_by"))
-    return totals.join(wanted.hint("merge"), "id").select("id", solve_all("equations"), "wanted_by")
+    solved = totals.join(wanted.hint("merge"), "id").withColumn("best", solve_all("equations"))
+    return solved.select("id", "best.*", "wanted_by")

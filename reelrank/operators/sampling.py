@@ -1,7 +1,9 @@
 """Repeatable samples and splits of exact size.
 
 Rows are drawn in the order of a seeded hash of their ``row_id``. Instead of sorting the table, the
-hash of the last row drawn is located with histograms, and the draw itself is a plain filter.
+hash of the last row drawn is located with a histogram, and the draw itself is a plain filter.
+Hashes are uniform, so fine bins in a narrow band around the expected one usually find it in
+one pass.
 """
 
 import math
@@ -14,8 +16,11 @@ from pyspark.sql import functions as F
 from reelrank.functions.times import SECONDS_PER_DAY
 
 SEED = 42
-HEX_DIGITS_PER_PASS = 3
-MAX_SORTED_ROWS = 100_000
+BAND_DEVIATIONS = 4
+MAX_BINS = 2**17
+
+# This many leading digits of a digest fit a bigint.
+_HEX_DIGITS = 15
 
 
 def seeded_hash(purpose: str, key: str = "row_id", seed: int = SEED) -> Column:
@@ -25,19 +30,30 @@ def seeded_hash(purpose: str, key: str = "row_id", seed: int = SEED) -> Column:
 
 def sample_exact(rows: DataFrame, n: int | Callable[[int], int], seed: int = SEED) -> DataFrame:
     """Exactly ``n`` rows without replacement; ``n`` may be a function of the row count."""
-    size = n if callable(n) else lambda _: n
-    return rows.where(_is_drawn(rows, seeded_hash("sample", seed=seed), size))
+    n_rows = rows.count()
+    wanted = n(n_rows) if callable(n) else n
+    return rows.where(_is_drawn(rows, seeded_hash("sample", seed=seed), wanted, n_rows))
 
 
 def train_test_split(
-    rows: DataFrame, test_size: float = 0.2, seed: int = SEED, purpose: str = "split"
+    rows: DataFrame,
+    test_size: float = 0.2,
+    seed: int = SEED,
+    purpose: str = "split",
+    n_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows; the test share is rounded up to a whole row."""
-    share = Fraction(str(test_size))
-    is_test = _is_drawn(rows, seeded_hash(purpose, seed=seed), lambda n: math.ceil(share * n))
+    """Training and test rows; ``n_rows`` spares a count if the caller has one."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    digest = seeded_hash(purpose, seed=seed)
+    is_test = _is_drawn(rows, digest, holdout_size(n_rows, test_size), n_rows)
     return rows.where(~is_test), rows.where(is_test)
 
 
+def holdout_size(n_rows: int, test_size: float) -> int:
+    """How many rows a split holds out: the test share, rounded up."""
+    return math.ceil(Fraction(str(test_size)) * n_rows)
+
+
 def split_by_time(rows: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:
     """The earlier rows, and those of the last ``test_days`` up to the latest ``rated_epoch``."""
     latest = rows.agg(F.max("rated_epoch")).first()[0] or 0
@@ -45,38 +61,39 @@ def split_by_time(rows: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame
     return rows.where(~is_test), rows.where(is_test)
 
 
-def _is_drawn(rows: DataFrame, digest: Column, size: Callable[[int], int]) -> Column:
-    """A condition that holds for the ``size(row count)`` rows with the smallest digests."""
-    hashed = rows.select(digest.alias("digest"), "row_id")
-    buckets = _histogram(hashed, "")
-    total = sum(count for _, count in buckets)
-    wanted = size(total)
+def _is_drawn(rows: DataFrame, digest: Column, wanted: int, total: int) -> Column:
+    """A condition that holds for the ``wanted`` rows with the smallest digests."""
     if not 0 <= wanted <= total:
         raise ValueError(f"cannot draw {wanted} rows from {total} without replacement")
-    if wanted == 0:
-        return F.lit(False)
-
-    prefix, count, wanted = _locate(buckets, wanted)
-    while count > MAX_SORTED_ROWS and len(prefix) < 32:
-        prefix, count, wanted = _locate(_histogram(hashed, prefix), wanted)
-    boundary = hashed.where(F.col("digest").startswith(prefix)).orderBy("digest", "row_id")
-    last = boundary.limit(wanted).agg(F.max(F.struct("digest", "row_id"))).first()[0]
-    return F.struct(digest.alias("digest"), F.col("row_id")) <= F.struct(
-        F.lit(last.digest).alias("digest"), F.lit(last.row_id).cast("bigint").alias("row_id")
-    )
-
-
-def _histogram(hashed: DataFrame, prefix: str) -> list[tuple[str, int]]:
-    """Row counts of the at most 4,096 longer prefixes that continue ``prefix``, in order."""
-    longer = F.substring("digest", 1, len(prefix) + HEX_DIGITS_PER_PASS)
-    counts = hashed.where(F.col("digest").startswith(prefix)) if prefix else hashed
-    return sorted(map(tuple, counts.groupBy(longer).count().collect()))
-
-
-def _locate(buckets: list[tuple[str, int]], place: int) -> tuple[str, int, int]:
-    """The bucket that holds the row at ``place``, its size, and that row's place within it."""
-    for prefix, count in buckets:
-        if place <= count:
-            return prefix, count, place
-        place -= count
+    if wanted in (0, total):
+        return F.lit(wanted > 0)
+
+    prefix = F.substring(digest, 1, _HEX_DIGITS)
+    place = F.conv(prefix, 16, 10).cast("bigint")
+    margin = BAND_DEVIATIONS * math.sqrt(total) / 2
+    low, high = (int(16**_HEX_DIGITS * (wanted + side * margin) / total) for side in (-1, 1))
+    while True:
+        n_before, n_within, low, high = _bin_of(rows.select(place), wanted, low, high)
+        last_prefix = f"{high:0{_HEX_DIGITS}x}"
+        if n_before + n_within == wanted:
+            return prefix <= last_prefix
+        if low == high:
+            key = F.struct(digest.alias("digest"), "row_id")
+            tied = rows.where(prefix == last_prefix).select(key.alias("key")).orderBy("key")
+            return key <= tied.limit(wanted - n_before).select(F.max("key")).scalar()
+
+
+def _bin_of(places: DataFrame, rank: int, low: int, high: int) -> tuple[int, int, int, int]:
+    """Of the bin that holds a rank: the rows before it and in it, and its extreme places.
+
+    The band from ``low`` to ``high`` has fine bins, and each side of it is one bin.
+    """
+    number = f"(least(place, {high + 1}) - {low}) div {(high - low) // MAX_BINS + 1}"
+    bins = places.toDF("place").groupBy(F.expr(f"if(place < {low}, -1, {number})"))
+    summary = bins.agg(F.count("*"), F.min("place"), F.max("place")).collect()
+    n_before = 0
+    for _, n_within, lowest, highest in sorted(summary):
+        if n_before + n_within >= rank:
+            return n_before, n_within, lowest, highest
+        n_before += n_within
     raise RuntimeError("the table changed while it was being sampled")

@@ -4,12 +4,13 @@ MLlib's ALS is not used because it takes 32-bit ids only, cannot start from a st
 all ratings of a hot movie in one task.
 """
 
+import logging
 import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import UNBOUNDED, zeros
@@ -20,18 +21,40 @@ from reelrank.operators.ratings import distinct_items, rating_counts
 from reelrank.operators.ridge import Observations, Penalty, Regressions
 from reelrank.operators.sampling import SEED
 from reelrank.operators.tiles import gram_matrix, to_lists, to_matrix, to_packed
-from reelrank.runtime import checkpoint, materialize, spread, together
+from reelrank.runtime import checkpoint, materialize, spread, store_with_totals, together
+
+log = logging.getLogger(__name__)
 
 N_FACTORS = 100
 PENALTY = 0.1
-SWEEPS = 3
-SWEEPS_PER_CHECKPOINT = 4
+MAX_SWEEPS = 20
+TOLERANCE = 0.001
 RATING_COLUMNS = ["row_id", "user_id", "movie_id", "rating"]
 
 # How strongly features resist a move when they learn from a batch of new ratings.
 FEATURE_INERTIA = 5.0
 
 
+@dataclass(frozen=True)
+class Stopping:
+    """Training ends when a sweep lowers the loss by less than the share ``tolerance`` of it."""
+
+    max_sweeps: int = MAX_SWEEPS
+    tolerance: float = TOLERANCE
+
+    def __post_init__(self):
+        if self.max_sweeps < 1:
+            raise ValueError("max_sweeps must be positive")
+
+    def is_reached(self, losses: list[float]) -> bool:
+        """Whether to stop after sweeps that left these losses."""
+        if len(losses) > 1 and losses[-2] - losses[-1] <= self.tolerance * losses[-1]:
+            return True
+        if len(losses) == self.max_sweeps:
+            log.warning("the loss has not settled within %d sweeps", self.max_sweeps)
+        return len(losses) == self.max_sweeps
+
+
 class Trainer:
     """A rating log prepared for training, so that several models can be fitted to it.
 
@@ -40,43 +63,49 @@ class Trainer:
     """
 
     def __init__(self, ratings: DataFrame, baseline: FactorModel | None = None):
+        ratings = spread(ratings[RATING_COLUMNS], "row_id")
         if baseline is None:
-            ratings = checkpoint(spread(ratings[RATING_COLUMNS], "row_id"))
             baseline = fit_biases(ratings)
             baseline = replace(baseline, users=materialize(baseline.users))
         self.baseline = baseline
-        self._by_user, self._by_movie = _both_sides(_residuals(_biases_of(baseline), ratings))
+        self._observations = Observations(_residuals(_biases_of(baseline), ratings))
+        self._by_user, self._by_movie = _both_sides(ratings.sparkSession, self._observations)
 
     def fit(
         self,
         n_factors: int = N_FACTORS,
         penalty: float = PENALTY,
-        sweeps: int = SWEEPS,
+        stopping: Stopping = Stopping(),
         seed: int = SEED,
     ) -> FactorModel:
         """Fit features from a random start; ``penalty`` applies once per rating."""
-        if sweeps < 1 or n_factors < 1 or penalty <= 0:
-            raise ValueError("sweeps, n_factors and penalty must be positive")
-        movies = _random_features(self.baseline.movies, n_factors, seed)
-        for number in range(1, sweeps):
-            movies = self.sweep(movies, penalty)
-            if number % SWEEPS_PER_CHECKPOINT == 0:
-                movies = checkpoint(movies)
-        return self.finish(movies, penalty, n_factors)
-
-    def sweep(self, movies: DataFrame, penalty: float) -> DataFrame:
-        """New movie features, after solving for the users and then for the movies.
-
-        The ``wanted_by`` column that comes with them holds for this trainer only.
+        if n_factors < 1 or penalty <= 0:
+            raise ValueError("n_factors and penalty must be positive")
+        movies, losses = _random_features(self.baseline.movies, n_factors, seed), []
+        while not stopping.is_reached(losses):
+            movies, loss = self.sweep(movies, penalty)
+            losses.append(loss)
+        return self._model(self._users_for(movies, penalty), movies, n_factors)
+
+    def sweep(self, movies: DataFrame, penalty: float) -> tuple[DataFrame, float]:
+        """Solve for the users and then for the movies; returns the movies and the penalized loss.
+
+        The ``wanted_by`` column that comes with the movies holds for this trainer only.
         """
         users = self._by_user.solve(movies, Penalty(per_row=penalty))
-        return self._by_movie.solve(users, Penalty(per_row=penalty))
+        movies, gain = _store_with_gain(self._by_movie.solve(users, Penalty(per_row=penalty)))
+        return movies, self._observations.squared_targets - gain
 
     def finish(self, movies: DataFrame, penalty: float, n_factors: int) -> FactorModel:
-        """The model after one last sweep, with the baseline's biases."""
-        users = checkpoint(self._by_user.solve(movies, Penalty(per_row=penalty)))
+        """The model after one last sweep."""
+        users = self._users_for(movies, penalty)
         movies = checkpoint(self._by_movie.solve(users, Penalty(per_row=penalty)))
+        return self._model(users, movies, n_factors)
 
+    def _users_for(self, movies: DataFrame, penalty: float) -> DataFrame:
+        return checkpoint(self._by_user.solve(movies, Penalty(per_row=penalty)))
+
+    def _model(self, users: DataFrame, movies: DataFrame, n_factors: int) -> FactorModel:
         def table(solved: DataFrame, biases: DataFrame, key: str) -> DataFrame:
             joined = _as_arrays(solved, key).join(biases.drop("features"), key, "left")
             return joined.fillna(0.0, ["bias"])
@@ -89,7 +118,7 @@ class Trainer:
         )
 
 
-def fit_factor_model(ratings: DataFrame, **settings: float) -> FactorModel:
+def fit_factor_model(ratings: DataFrame, **settings: float | Stopping) -> FactorModel:
     """Fit biases and features to a rating log; ``settings`` are those of ``Trainer.fit``."""
     return Trainer(ratings).fit(**settings)
 
@@ -99,7 +128,7 @@ def fit_implicit_model(
     n_factors: int = 16,
     confidence: float = 5.0,
     penalty: float = 30.0,
-    sweeps: int = SWEEPS,
+    stopping: Stopping = Stopping(),
     seed: int = SEED,
 ) -> FactorModel:
     """Learn which movies users rate, whatever the score (Hu, Koren and Volinsky 2008).
@@ -108,16 +137,23 @@ def fit_implicit_model(
     zeros enter through the Gram matrix of the fixed side and are never listed.
     """
     pairs = ratings.groupBy("user_id", "movie_id").agg(F.min("row_id").alias("row_id"))
-    by_user, by_movie = _both_sides(pairs.withColumn("target", F.lit(1 + 1 / confidence)))
-
-    def solve(side: Regressions, fixed: DataFrame) -> DataFrame:
-        all_pairs = gram_matrix(fixed, "features", n_factors) + penalty * np.eye(n_factors)
-        return checkpoint(side.solve(fixed, Penalty(constant=all_pairs / confidence)))
-
-    movies = _random_features(distinct_items(ratings), n_factors, seed)
-    for _ in range(sweeps):
-        users = solve(by_user, movies)
-        movies = solve(by_movie, users)
+    target = 1 + 1 / confidence
+    observations = Observations(pairs.withColumn("target", F.lit(target)))
+    by_user, by_movie = _both_sides(ratings.sparkSession, observations)
+
+    def solve(side: Regressions, fixed: DataFrame) -> tuple[DataFrame, float]:
+        """One side's features and the loss that they leave, in units of the confidence."""
+        gram = gram_matrix(fixed, "features", n_factors)
+        all_pairs = Penalty(constant=(gram + penalty * np.eye(n_factors)) / confidence)
+        solved, gain = _store_with_gain(side.solve(fixed, all_pairs))
+        at_zero = observations.squared_targets / target + penalty * gram.trace() / confidence
+        return solved, at_zero - gain
+
+    movies, losses = _random_features(distinct_items(ratings), n_factors, seed), []
+    while not stopping.is_reached(losses):
+        users, _ = solve(by_user, movies)
+        movies, loss = solve(by_movie, users)
+        losses.append(loss)
     users = _as_arrays(users, "user_id").withColumn("bias", F.lit(0.0))
     movies = _as_arrays(movies, "movie_id").withColumn("bias", F.lit(0.0))
     return FactorModel(0.0, users, movies, n_factors, UNBOUNDED)
@@ -185,10 +221,14 @@ def _residuals(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return predicted.selectExpr("row_id", "user_id", "movie_id", "rating - est AS target")
 
 
-def _both_sides(rows: DataFrame) -> list[Regressions]:
-    observations = Observations(rows)
+def _store_with_gain(solved: DataFrame) -> tuple[DataFrame, float]:
+    stored, totals = store_with_totals(solved, checkpoint, gain=F.sum("gain"))
+    return stored, totals["gain"] or 0.0
+
+
+def _both_sides(spark: SparkSession, observations: Observations) -> list[Regressions]:
     return together(
-        rows.sparkSession,
+        spark,
         lambda: observations.regressions("user_id"),
         lambda: observations.regressions("movie_id"),
     )

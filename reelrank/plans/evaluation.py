@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.values import is_liked, power_of_ten_band
+from reelrank.functions.values import LIKE_THRESHOLD, is_liked, power_of_ten_band
 from reelrank.operators import catalog, content, evaluation, factors, ratings, sampling, training
 from reelrank.operators.joins import lookup
 from reelrank.plans.content import genre_model
@@ -18,21 +18,37 @@ THRESHOLDS = (3.5, 4.0, 4.5)
 
 
 def holdout_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    threshold: float = LIKE_THRESHOLD,
+    test_size: float = 0.2,
+    max_sweeps: int = training.MAX_SWEEPS,
+    tolerance: float = training.TOLERANCE,
 ) -> DataFrame:
-    """Train on 80% of the log, estimate the other 20% and publish them with their Precision@10."""
+    """Train on most of the log, estimate the rest and publish the estimates with their precision.
+
+    ``precision_at_10`` keeps its name whatever ``k`` is.
+    """
     log, outputs = Inputs(spark, data_dir).table("ratings"), Outputs(spark, output_dir)
-    train, test = sampling.train_test_split(log)
-    predictions = evaluation.holdout_predictions(training.fit_factor_model(train), test)
+    n_ratings = log.count()
+    train, test = sampling.train_test_split(log, test_size, n_rows=n_ratings)
+    model = training.fit_factor_model(train, stopping=training.Stopping(max_sweeps, tolerance))
+    predictions = evaluation.holdout_predictions(model, test)
     predictions = outputs.publish("holdout_predictions", predictions)
-    metrics = evaluation.holdout_metrics(predictions)
-    metrics = metrics.withColumn("n_train", log.count() - F.col("n_test"))
+    metrics = evaluation.holdout_metrics(predictions, k, threshold)
+    metrics = metrics.withColumn("n_train", n_ratings - F.col("n_test"))
     metrics = outputs.publish("holdout_metrics", metrics)
     return predictions.withColumn("precision_at_10", metrics.select("precision").scalar())
 
 
 def future_holdout_evaluation(
-    spark: SparkSession, data_dir: str, test_days: int = 365
+    spark: SparkSession,
+    data_dir: str,
+    test_days: int = 365,
+    max_sweeps: int = training.MAX_SWEEPS,
+    tolerance: float = training.TOLERANCE,
 ) -> DataFrame:
     """Train on the past and score the biases and the factor model on the log's last year.
 
@@ -46,17 +62,30 @@ def future_holdout_evaluation(
         predictions = materialize(evaluation.holdout_predictions(model, future))
         return evaluation.holdout_metrics(predictions)
 
-    compared = _compare(biases=metrics(trainer.baseline), factors=metrics(trainer.fit()))
+    fitted = trainer.fit(stopping=training.Stopping(max_sweeps, tolerance))
+    compared = _compare(biases=metrics(trainer.baseline), factors=metrics(fitted))
     return compared.withColumnRenamed("precision", "precision_at_10")
 
 
-def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored model by mean Precision@10 on the holdout rows."""
+def precision_at_k(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    threshold: float = LIKE_THRESHOLD,
+    test_size: float = 0.2,
+) -> DataFrame:
+    """Score the stored model by the mean precision of each user's ``k`` best holdout estimates.
+
+    ``precision_at_10`` keeps its name whatever ``k`` is.
+    """
     inputs = Inputs(spark, data_dir)
-    _, test = sampling.train_test_split(inputs.table("ratings"))
-    predictions = materialize(evaluation.holdout_predictions(stored_model(inputs), test))
-    return evaluation.holdout_metrics(predictions).selectExpr(
-        "n_test", "n_users", "n_users_without_recs", "precision AS precision_at_10"
+    log = inputs.table("ratings")
+    n_ratings = log.count()
+    _, test = sampling.train_test_split(log, test_size, n_rows=n_ratings)
+    n_test = sampling.holdout_size(n_ratings, test_size)
+    predictions = evaluation.holdout_predictions(stored_model(inputs), test)
+    return evaluation.precision_at_k(predictions, k, threshold).selectExpr(
+        f"{n_test}L AS n_test", "n_users", "n_users_without_recs", "precision AS precision_at_10"
     )
 
 
@@ -88,10 +117,17 @@ def prediction_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluation.error_by_segment(stored_predictions(Inputs(spark, data_dir)))
 
 
-def content_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the genre recommender by Precision@10 over the 500 most active users."""
+def content_precision(
+    spark: SparkSession, data_dir: str, k: int = 10, threshold: float = LIKE_THRESHOLD
+) -> DataFrame:
+    """Score the genre recommender by the precision of ``k`` over the 500 most active users."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.content_precision(genre_model(inputs), inputs.table("ratings"))
+    model, likes = together(
+        spark,
+        lambda: genre_model(inputs),
+        lambda: evaluation.likes_of_active_users(inputs.table("ratings"), threshold=threshold),
+    )
+    return evaluation.ContentTrial(model, likes, k).mean_precision()
 
 
 def popular_content_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +141,14 @@ def popular_content_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_content_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the genre recommender for every user who likes a catalog movie."""
-    inputs = Inputs(spark, data_dir)
-    trial = evaluation.ContentTrial(genre_model(inputs), inputs.table("ratings"))
+    trial = _trial_of_all_users(Inputs(spark, data_dir))
     counts = ["user_id", "seed_id", "resolved_id", "n_listed", "n_relevant", "n_hits"]
     return trial.user_precision().selectExpr(*counts, "precision_by_id AS precision_at_10")
 
 
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the liked movies that the genre recommender finds, directly or through their title."""
-    inputs = Inputs(spark, data_dir)
-    return evaluation.ContentTrial(genre_model(inputs), inputs.table("ratings")).hits()
+    return _trial_of_all_users(Inputs(spark, data_dir)).hits()
 
 
 def leave_last_out_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +194,15 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _trial_of_all_users(inputs: Inputs) -> evaluation.ContentTrial:
+    model, likes = together(
+        inputs.spark,
+        lambda: genre_model(inputs),
+        lambda: materialize(ratings.liked_items(inputs.table("ratings"))),
+    )
+    return evaluation.ContentTrial(model, likes)
+
+
 def _compare(**results: DataFrame) -> DataFrame:
     first, second = (
         result.select(F.lit(name).alias("recommender"), "*") for name, result in results.items()

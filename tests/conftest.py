@@ -35,7 +35,8 @@ def at_scale(setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     limits = {
         "joins.SAMPLE_FRACTION": 1.0,
-        "sampling.MAX_SORTED_ROWS": 1,
+        "sampling.BAND_DEVIATIONS": 0.1,
+        "sampling.MAX_BINS": 16,
         "search.scan.QUERIES_PER_TILE": 64,
         "search.dense.BLOCK_NUMBERS": 400,
         "search.dense.SPARE_COPIES": 2,

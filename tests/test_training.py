@@ -11,7 +11,7 @@ from reelrank.operators import training as operators
 from reelrank.operators.factors import predict_ratings
 from reelrank.plans import evaluation, hybrid, training
 from reelrank.sources.inputs import Inputs
-from reelrank.sources.models import ModelStore
+from reelrank.sources.models import ModelStore, stored_model
 from reelrank.sources.outputs import Outputs, Table
 from tests.brute_force import assert_full_unseen_lists, baseline_rmse, damped_biases, rmse, side_of
 from tests.support import data_folder, on_tables, sql_result, stopped_before, table, write_tables
@@ -110,7 +110,7 @@ def test_splitting_hot_ids_does_not_change_a_model(spark, odd, request, fit):
     log = Inputs(spark, odd).table("ratings")
 
     def estimates():
-        model = fit(log, n_factors=20, sweeps=2)
+        model = fit(log, n_factors=20, stopping=operators.Stopping(max_sweeps=2))
         return predict_ratings(model, log).orderBy("row_id").toPandas().est
 
     whole = estimates()
@@ -118,6 +118,32 @@ def test_splitting_hot_ids_does_not_change_a_model(spark, odd, request, fit):
     assert_allclose(estimates(), whole, atol=1e-4)
 
 
+def test_the_loss_of_a_sweep_is_the_penalized_squared_error(spark, odd, either_path):
+    log, inputs = table(odd, "ratings"), Inputs(spark, odd)
+    trainer = operators.Trainer(inputs.table("ratings"))
+    start = operators.starting_values(stored_model(inputs), inputs.table("ratings"), "movie_id")
+    model = trainer.finish(start, 0.1, 16)
+    users, movies = (log.merge(side.toPandas(), "left") for side in (model.users, model.movies))
+    tastes, traits = np.stack(users.features), np.stack(movies.features)
+    errors = log.rating - model.global_mean - users.bias - movies.bias - (tastes * traits).sum(1)
+    expected = (errors**2).sum() + 0.1 * (tastes**2 + traits**2).sum()
+    assert trainer.sweep(start, 0.1)[1] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("fit", [operators.fit_factor_model, operators.fit_implicit_model])
+def test_one_more_sweep_would_gain_less_than_the_tolerance(spark, fit):
+    seen = []
+
+    class OneSweepLate(operators.Stopping):
+        def is_reached(self, losses):
+            seen[:] = losses
+            return super().is_reached(losses[:-1])
+
+    fit(Inputs(spark, data_folder("sf0.001")).table("ratings"), stopping=OneSweepLate())
+    assert 3 < len(seen) <= operators.MAX_SWEEPS and (np.diff(seen) < 0).all()
+    assert seen[-2] - seen[-1] < operators.TOLERANCE * seen[-1]
+
+
 def test_factor_model_beats_the_baseline_and_reloads(spark, sample, tmp_path):
     log = table(sample, "ratings").sort_values("row_id")
     result = training.fit_factor_model(spark, sample, str(tmp_path)).toPandas()
@@ -136,7 +162,7 @@ def test_holdout_estimates_beat_the_baseline(spark, sample, split):
     train, test = split
     result = evaluation.holdout_evaluation(spark, sample).toPandas()
     assert sorted(result.row_id) == sorted(test.row_id)
-    assert rmse(result.est, result) < 0.95 * baseline_rmse(train, test)
+    assert rmse(result.est, result) < 0.87 * baseline_rmse(train, test)
     top = result.sort_values(["est", "row_id"], ascending=[False, True]).groupby("user_id").head(10)
     shares = (top.rating >= 4)[top.est >= 4].groupby(top.user_id).mean()
     shares = shares.reindex(top.user_id.unique(), fill_value=1)
@@ -214,6 +240,24 @@ def test_genre_estimates_are_those_of_a_ridge_regression(spark, odd):
     assert min(digests) >= "3333"
 
 
+@pytest.mark.parametrize("n_genres", [1_200, 5_000])
+def test_every_term_of_a_large_vocabulary_gets_its_coefficient(spark, tmp_path, n_genres):
+    ids = range(2 * n_genres)
+    folder = write_tables(
+        tmp_path,
+        movies=[{"row_id": at, "id": str(at), "genres": f"genre{at // 2}"} for at in ids],
+        ratings=[(at, 1, at, 1.0 if at // 2 % 2 else 5.0, 0) for at in ids],
+    )
+    result = training.cold_movie_estimates(spark, folder).toPandas()
+    genre = result.movie_id // 2
+    # With one term per movie, ridge regression shrinks each genre's mean on its own.
+    means = result[result.role == "train"].groupby(genre).mean_rating.agg(["mean", "size"])
+    trust = means["size"] / (means["size"] + 10)
+    intercept = np.average(means["mean"], weights=trust)
+    expected = intercept + genre.map(trust * (means["mean"] - intercept)).fillna(0)
+    assert_allclose(result.est, expected, atol=1e-5)
+
+
 @pytest.mark.parametrize(
     ("job", "model_name", "score"),
     [

@@ -10,7 +10,7 @@ from reelrank.functions.values import is_valid_event
 from reelrank.operators import catalog, content, merging
 from reelrank.operators.ranking import with_position
 from reelrank.plans.content import genre_model
-from reelrank.runtime import materialize, spread, together
+from reelrank.runtime import spread, store_with_count, together
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 
@@ -58,11 +58,13 @@ def refresh_similar_movies(
     """Update the stored neighbour table after catalog changes, and list the changed neighbours.
 
     Any update shifts the inverse document frequencies, so the lists are refitted. Rows whose score
-    alone changed are merged too, but not listed.
+    alone changed are merged too, but not listed. The changes are published under their version
+    before they are merged, and a run that finds nothing new lists those of the last refresh.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     slot = ["seed_id", "rank"]
-    table = Outputs(spark, output_dir).table("neighbours", fold=merging.newest_by(*slot))
+    table = outputs.table("neighbours", fold=merging.newest_by(*slot))
+    report = outputs.table("neighbour_changes")
 
     def stored_lists() -> DataFrame:
         if not table.exists():
@@ -74,12 +76,15 @@ def refresh_similar_movies(
     old = old.selectExpr(*slot, "movie_id AS old_movie_id", "score AS old_score")
     is_moved = ~F.col("movie_id").eqNullSafe(F.col("old_movie_id"))
     is_rescored = rounded("score") != rounded("old_score")
-    changes = materialize(old.join(new, slot, "full").where(is_moved | is_rescored))
-    version = table.version() + 1
-    table.add(merging.with_version(changes[new.columns], version), version)
+    changes, n_changes = store_with_count(old.join(new, slot, "full").where(is_moved | is_rescored))
+    if n_changes or report.version() != table.version():
+        version = table.version() + 1
+        report.replace(changes, version)
+        table.add(merging.with_version(changes[new.columns], version), version)
 
     action = F.when(F.isnull("old_movie_id"), "insert").when(F.isnull("movie_id"), "delete")
-    return changes.where(is_moved).select(
+    moves = report.read().where(is_moved)
+    return moves.select(
         *slot,
         action.otherwise("update").alias("action"),
         "old_movie_id",

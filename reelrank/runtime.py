@@ -8,8 +8,9 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -24,6 +25,7 @@ from reelrank.sources import filesystem
 Store = Callable[[DataFrame], DataFrame]
 
 _FOLDER_LOCK = threading.Lock()
+_SCRATCH_SCOPE = "reelrank.scratchScope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,15 +47,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelrank-{purpose}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the enclosed work's intermediate results in a new folder, and remove that afterwards."""
+    folder = new_folder(spark, "scratch")
+    spark.sparkContext.setLocalProperty(_SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCRATCH_SCOPE, None)
+        filesystem.delete_now(spark, folder)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch Parquet table that lasts until the application ends.
 
     Readers get column pruning, and the optimizer learns the true size.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     frame.write.parquet(path)
-    filesystem.delete_on_exit(spark, path)
+    if not scope:
+        filesystem.delete_on_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -64,6 +80,8 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint; cheaper than Parquet for long arrays."""
+    if frame.sparkSession.sparkContext.getLocalProperty(_SCRATCH_SCOPE):
+        return materialize(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

@@ -17,6 +17,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def delete_now(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a scratch folder that this application made and no longer needs."""
+    system, location = _resolve(spark, scratch_folder)
+    system.delete(location, True)
+
+
 def delete_on_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this application just wrote removed when it ends."""
     system, location = _resolve(spark, scratch_folder)

@@ -26,13 +26,17 @@ class ModelStore:
     """The numbered versions of a model: two factor tables and a row of settings.
 
     The settings are written last, and a version exists only once they are. A reader therefore never
-    gets the users of one version with the movies of another.
+    gets the users of one version with the movies of another. A ``by_id`` store is written in the
+    order of its ids, so that loading a few of them reads little.
     """
 
-    def __init__(self, outputs: Outputs, name: str = "model"):
+    def __init__(self, outputs: Outputs, name: str = "model", by_id: bool = False):
+        def side(table: str, key: str) -> Table:
+            return outputs.table(f"{name}/{table}", newest_by(key), key if by_id else None)
+
         self._spark = outputs.spark
-        self._users = outputs.table(f"{name}/user_factors", fold=newest_by("user_id"))
-        self._movies = outputs.table(f"{name}/movie_factors", fold=newest_by("movie_id"))
+        self._users = side("user_factors", "user_id")
+        self._movies = side("movie_factors", "movie_id")
         self._settings = outputs.table(f"{name}/settings")
 
     def version(self) -> int | None:

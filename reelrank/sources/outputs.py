@@ -8,48 +8,61 @@ readable. A table has one writer at a time.
 
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.joins import lookup
 from reelrank.runtime import new_folder, one_row, together
 from reelrank.sources import filesystem
+from reelrank.sources.pruning import sorted_writer, with_keys
 
 log = logging.getLogger(__name__)
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|added|upserted)(?:-v(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|added|upserted)(?:-v(\d+))?(?:-since(\d+))?")
 
 
 class _Write(NamedTuple):
-    path: str
+    """A folder that holds what was written from write number ``since`` up to its own."""
+
     number: int
     kind: str
     version: int | None
+    since: int
+
+    @property
+    def name(self) -> str:
+        version = "" if self.version is None else f"-v{self.version}"
+        since = "" if self.since == self.number else f"-since{self.since}"
+        return f"{self.number:08d}-{self.kind}{version}{since}"
 
 
 class Table:
     """A published table.
 
-    With a ``fold``, which reduces the rows of each key to one, adding rows is an upsert: it costs
-    as much as the changes, and every ``compact_after`` writes the folded table is written anew.
+    With a ``fold``, which reduces the rows of each key to one, adding rows is an upsert that costs
+    as much as the changes. Once ``compact_after`` folders are in use, a write also takes in the
+    newest ones of similar size. ``sorted_by`` names an integer column by which keys are looked up.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, fold: Fold | None = None, compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        fold: Fold | None = None,
+        compact_after: int = 16,
+        sorted_by: str | None = None,
     ):
-        self.spark = spark
-        self.path = path
-        self._fold = fold
-        self._compact_after = compact_after
-        self._schema = None
+        self.spark, self.path = spark, path
+        self._fold, self._compact_after, self._sorted_by = fold, compact_after, sorted_by
+        # The writer knows these without listing the table's ever longer history.
+        self._schema, self._live, self._last_number = None, [], 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._live_writes())
+        return bool(self._live_writes())
 
     def version(self) -> int | None:
         """The version given to the last finished write."""
@@ -57,13 +70,10 @@ class Table:
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows or those of a version; only those that match ``keys``, if given."""
-        live = list(self._live_writes(version))
+        live = self._live_writes(version)
         if not live:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(write.path for write in live))
-        if keys is not None:
-            rows = lookup(rows, keys, keys.columns, "left_semi")
+        rows = self._rows(live) if keys is None else with_keys(self._rows(live), keys)
         if live[0].kind != "upserted":
             return rows
         if not self._fold:
@@ -72,48 +82,63 @@ class Table:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._write(rows, "full", version)
+        self._write(rows, version, [])
         return self.read()
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Append or upsert rows. A version the table already has is a replay and is skipped."""
-        applied = self.version()
+        kept, applied = self._live_writes(), self.version()
         if version is not None and applied is not None and version <= applied:
             return
-        if not self._fold:
-            self._write(rows, "added", version)
-        elif (n_live := len(list(self._live_writes()))) < self._compact_after:
-            self._write(self._fold(rows), "upserted" if n_live else "full", version)
-        else:
-            self._write(self._fold(self.read().unionByName(rows)), "full", version)
+        if len(kept) >= self._compact_after:
+            sizes = [filesystem.size_in_bytes(self.spark, self._folder(write)) for write in kept]
+            is_larger = (at for at in range(2, len(kept)) if sizes[at] > 2 * sum(sizes[:at]))
+            n_merged = next(is_larger, len(kept))
+            rows, kept = self._rows(kept[:n_merged]).unionByName(rows), kept[n_merged:]
+        self._write(self._fold(rows) if self._fold else rows, version, kept)
 
     def add_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append the rows whose key the table lacks, so that loading twice adds nothing."""
         self.add(rows.join(self.read(), key, "left_anti") if self.exists() else rows)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"{number:08d}-{kind}" + ("" if version is None else f"-v{version}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
-        self._schema = rows.schema
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
+
+    def _rows(self, writes: list[_Write]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*map(self._folder, writes))
+
+    def _write(self, rows: DataFrame, version: int | None, kept: list[_Write]) -> None:
+        """Write the rows that make up the table together with the ``kept`` earlier writes."""
+        number = 1 + (self._last_number or max((old.number for old in self._writes()), default=0))
+        self._last_number, write = number, _Write(number, "full", version, number)
+        if kept:
+            kind = "upserted" if self._fold else "added"
+            write = _Write(number, kind, version, kept[0].number + 1)
+        writer = sorted_writer(rows, self._sorted_by) if self._sorted_by else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(write))
+        self._schema, self._live = rows.schema, [write, *kept]
 
     def _writes(self) -> list[_Write]:
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [
-            _Write(f"{self.path}/{m[0]}", int(m[1]), m[2], int(m[3]) if m[3] else None)
-            for m in matches
-            if m
-        ]
-
-    def _live_writes(self, version: int | None = None) -> Iterator[_Write]:
-        """Finished writes, newest first, back to the last full one."""
-        for write in reversed(self._writes()):
-            is_later = version is not None and (write.version or 0) > version
-            if not is_later and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
-                yield write
-                if write.kind == "full":
-                    return
+        names = filesystem.list_names(self.spark, self.path)
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        return [_Write(int(m[1]), m[2], m[3] and int(m[3]), int(m[4] or m[1])) for m in matches]
+
+    def _live_writes(self, version: int | None = None) -> list[_Write]:
+        """The finished writes that make up the table, newest first."""
+
+        def is_due(write: _Write) -> bool:
+            return version is None or (write.version or 0) <= version
+
+        if self._live and is_due(self._live[0]):
+            return self._live
+        live = []
+        for write in filter(is_due, reversed(self._writes())):
+            is_covered = live and (live[-1].kind == "full" or write.number >= live[-1].since)
+            if not is_covered and filesystem.exists(self.spark, f"{self._folder(write)}/_SUCCESS"):
+                live.append(write)
+        return live
 
 
 class Outputs:
@@ -127,9 +152,9 @@ class Outputs:
         """Where the output of that name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, fold: Fold | None = None, compact_after: int = 16) -> Table:
+    def table(self, name: str, fold: Fold | None = None, sorted_by: str | None = None) -> Table:
         """The table of that name, published or not."""
-        return Table(self.spark, self.path(name), fold, compact_after)
+        return Table(self.spark, self.path(name), fold, sorted_by=sorted_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as stored."""
@@ -146,6 +171,12 @@ class Outputs:
         table = self.table(name)
         return table.read() if table.exists() else self.publish(name, build())
 
+    def claim(self, *settings: float | str | None) -> None:
+        """Record the settings of a restartable run, and refuse a folder that has other ones."""
+        recorded = self.publish_once("settings", lambda: one_row(self.spark, run=repr(settings)))
+        if recorded.first()[0] != repr(settings):
+            raise ValueError(f"{self.folder} holds a run with other settings")
+
     def report(self, name: str, **figures: int | float | str) -> None:
         """Log a few figures and publish them as a one-row table."""
         log.info("%s: %s", name, figures)

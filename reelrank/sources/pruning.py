@@ -1,0 +1,30 @@
+"""Reads a few keys of a large table without scanning it, by Parquet's own page statistics."""
+
+import numpy as np
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from reelrank.operators.joins import lookup
+
+ROWS_PER_PAGE = 2_048
+MAX_RANGES = 128
+
+# So many keys touch most pages anyway.
+MAX_PUSHED_KEYS = 10_000
+
+
+def sorted_writer(rows: DataFrame, key: str) -> DataFrameWriter:
+    """A writer whose small pages each hold a narrow range of an integer key."""
+    in_order = rows.repartitionByRange(key).sortWithinPartitions(key)
+    return in_order.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of some distinct integer keys; ranges around them reach the scan."""
+    (key,) = keys.columns
+    values = np.sort(keys.dropna().limit(MAX_PUSHED_KEYS + 1).toArrow()[key].to_numpy())
+    if 0 < len(values) <= MAX_PUSHED_KEYS:
+        widest_gaps = np.argsort(-np.diff(values.astype(float)))[: MAX_RANGES - 1]
+        runs = np.split(values, np.sort(widest_gaps) + 1)
+        ranges = (f"{key} >= {run[0]}L AND {key} <= {run[-1]}L" for run in runs)
+        rows = rows.where(" OR ".join(ranges))
+    return lookup(rows, keys, key, "left_semi")

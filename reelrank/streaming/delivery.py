@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.times import day_number
 from reelrank.functions.values import is_valid_event
-from reelrank.runtime import checkpoint, together
+from reelrank.runtime import checkpoint, scratch_scope, together
 from reelrank.sources import filesystem
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 from reelrank.sources.schemas import TABLES
 
-BatchStep = Callable[[DataFrame, int], None]
+BatchStep = Callable[[DataFrame, int | None], None]
 
 
 @dataclass(frozen=True)
@@ -67,14 +67,25 @@ class Ledger:
 
 
 def follow(stream: DataFrame, outputs: Outputs, step: BatchStep, every: str | None) -> None:
-    """Run ``step`` on each batch, until nothing is left or else at the interval ``every``."""
+    """Run ``step`` on each batch, until nothing is left or else at the interval ``every``.
+
+    If nothing has ever arrived, the step gets an empty batch without a number and so makes its
+    tables.
+    """
+
+    def run(batch: DataFrame, batch_id: int | None) -> None:
+        with scratch_scope(outputs.spark):
+            step(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(step).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
     query = writer.option("checkpointLocation", outputs.path("_progress")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not filesystem.list_names(outputs.spark, outputs.path("_progress/commits")):
+        run(outputs.spark.createDataFrame([], stream.schema).limit(0), None)
 
 
 def follow_feed(inputs: Inputs, outputs: Outputs, step: BatchStep, every: str | None) -> None:

@@ -105,7 +105,7 @@ def stream_user_seeds(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     known = materialize(catalog.catalog_ids(inputs.table("movies")))
-    pairs = outputs.table("current_ratings", fold=merging.latest_ratings)
+    pairs = outputs.table("current_ratings", fold=merging.latest_ratings, sorted_by="user_id")
     seeds = outputs.table("user_seeds", fold=merging.newest_by("user_id"))
 
     def update(events: DataFrame, batch_id: int) -> None:
@@ -159,7 +159,7 @@ def stream_model_refresh(
     version in which each id last changed.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    store = ModelStore(outputs, "live_model")
+    store = ModelStore(outputs, "live_model", by_id=True)
     if store.version() is None:
         store.save(stored_model(inputs))
 

@@ -29,9 +29,10 @@ def stream_title_recommendations(
         return catalog.attach_metadata(lists, movies, ["title"])
 
     neighbours = outputs.publish_once("titled_neighbours", titled_neighbours)
+    titles = outputs.publish_once("title_index", lambda: catalog.title_index(movies))
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        answers = content.answer_titles(movies, neighbours, requests)
+        answers = content.answer_titles(titles, neighbours, requests)
         table.add(answers["request_id", "rank", "seed_id", "movie_id", "title", "score"], batch_id)
 
     follow(inputs.stream("title_requests"), outputs, answer, every)

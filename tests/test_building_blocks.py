@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelrank.operators import graph, ranking, sampling
 from reelrank.operators.joins import lookup
 from reelrank.plans import audience
-from reelrank.runtime import materialize, shared_folder
+from reelrank.runtime import checkpoint, materialize, scratch_scope, shared_folder, together
+from reelrank.sources import filesystem
 from tests.support import frame, on_tables, rows_of, table
 
 EDGES = "source long, target long"
@@ -40,13 +41,14 @@ def test_positions_follow_the_order_across_partitions(spark, setting):
     assert rows_of(placed) == [(value, 999 - value) for value in range(1000)]
 
 
-def test_first_free_positions_cross_full_pages(spark):
+@pytest.mark.parametrize("k", [10, 64, 150])
+def test_first_free_positions_cross_full_pages(spark, k):
     held = {0: [], 1: range(200), 2: range(1, 130), 3: range(64, 200), 4: range(297), 5: range(60)}
     taken = frame(spark, [(key, at) for key in held for at in held[key]], "key long, position long")
     lists = frame(spark, [(key, 300) for key in held], "key long, length long")
-    free = ranking.first_free_positions(lists, taken.union(taken), ["key"], 10)
-    assert rows_of(ranking.top_k(free, "key", ["position"], 10), "key", "position") == [
-        (key, at) for key in held for at in sorted(set(range(300)) - set(held[key]))[:10]
+    free = ranking.first_free_positions(lists, taken.union(taken), ["key"], k)
+    assert rows_of(ranking.top_k(free, "key", ["position"], k), "key", "position") == [
+        (key, at) for key in held for at in sorted(set(range(300)) - set(held[key]))[:k]
     ]
 
 
@@ -57,6 +59,13 @@ def test_sample_takes_the_smallest_hashes(spark, either_path, n):
     assert {row_id for (row_id,) in sample.collect()} == set(by_hash[:n])
 
 
+def test_rows_with_equal_leading_digits_are_drawn_by_their_whole_hash(spark, monkeypatch):
+    rows = spark.range(1_000).toDF("row_id")
+    expected = rows_of(sampling.sample_exact(rows, 333))
+    monkeypatch.setattr(sampling, "_HEX_DIGITS", 1)
+    assert rows_of(sampling.sample_exact(rows, 333)) == expected
+
+
 def test_sample_larger_than_the_table_is_refused(spark):
     with pytest.raises(ValueError, match="cannot draw 11 rows from 10"):
         sampling.sample_exact(spark.range(10).toDF("row_id"), 11)
@@ -113,6 +122,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_stored_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = together(spark, lambda: checkpoint(spark.range(3)))
+        files = inside.inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

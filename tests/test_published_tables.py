@@ -8,7 +8,7 @@ from reelrank.operators.merging import summed_by
 from reelrank.plans import catalog, content, maintenance
 from reelrank.sources.outputs import Outputs, Table
 from tests.odd_tables import BAD_IDS, odd_tables
-from tests.support import compare_with_sql, frame, rows_of, sql_result, write_tables
+from tests.support import compare_with_sql, frame, rows_of, sql_result, stopped_before, write_tables
 
 
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
@@ -41,6 +41,30 @@ def test_upserts_skip_replays_compact_and_keep_old_versions(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_small_appends_are_compacted_without_rewriting_the_large_ones(spark, tmp_path):
+    table = Table(spark, str(tmp_path), compact_after=4)
+    table.add(spark.range(100, 100_000), 0)
+    for version in range(1, 12):
+        table.add(spark.range(version, version + 1, numPartitions=1), version)
+    reopened = Table(spark, str(tmp_path))
+    folders = {Path(file).parent.name for file in reopened.read().inputFiles()}
+    assert len(folders) <= 4 and "00000001-full-v0" in folders
+    assert rows_of(reopened.read().where("id < 100")) == [(at,) for at in range(1, 12)]
+    assert reopened.read(version=6).count() == 99_906
+
+
+def test_a_few_keys_are_read_from_a_small_part_of_a_sorted_table(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    table = Table(spark, str(tmp_path), fold=summed_by("key"), sorted_by="key")
+    table.add(spark.range(-500_000, 500_000).selectExpr("id * 3 AS key", "1L AS n"))
+    keys = spark.range(-1_200_000, 1_200_000, 300_000).toDF("key")
+    table.add(keys.selectExpr("key", "1L AS n"))
+    found = table.read(keys=keys)
+    assert [row.n for row in found.collect()] == [2] * 8
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_reading_before_publishing_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
@@ -62,9 +86,13 @@ def test_changes_merge_in_any_pieces_and_any_order(spark, odd, tmp_path, job, ch
     compare_with_sql(merged, job.__name__, odd)
 
 
-def test_refreshing_the_neighbours_again_changes_nothing(spark, odd, tmp_path):
-    assert maintenance.refresh_similar_movies(spark, odd, str(tmp_path)).count() > 0
-    assert maintenance.refresh_similar_movies(spark, odd, str(tmp_path)).count() == 0
+def test_refreshing_the_neighbours_again_changes_nothing_and_keeps_the_report(spark, odd, tmp_path):
+    with stopped_before("neighbour_changes"):
+        maintenance.refresh_similar_movies(spark, odd, str(tmp_path))
+    for _ in range(2):
+        changes = maintenance.refresh_similar_movies(spark, odd, str(tmp_path))
+        compare_with_sql(changes, "refresh_similar_movies", odd)
+        assert len(list((tmp_path / "neighbours").iterdir())) == 2
 
 
 def test_jobs_report_what_they_leave_out(spark, odd, tmp_path):

@@ -75,6 +75,17 @@ def test_batches_restarts_and_replays_do_not_change_the_result(
     compare_with_sql(JOBS[name](spark, arrivals.deliver(2), output_dir), name, odd)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stream_can_start_before_any_file_has_arrived(spark, odd, tmp_path, name):
+    arrivals, output_dir = Arrivals(tmp_path / "in", odd_tables(), n_pieces=1), f"{tmp_path}/out"
+    before = JOBS[name](spark, str(arrivals.folder), output_dir)
+    assert before.isEmpty() == (name not in ("stream_movie_popularity", "stream_model_refresh"))
+    after = JOBS[name](spark, arrivals.deliver(0), output_dir)
+    assert before.dtypes == after.dtypes
+    if has_equivalent_sql(name):
+        compare_with_sql(after, name, odd)
+
+
 def test_model_refresh_resumes_to_the_same_model(spark, tmp_path):
     steady, stopped = f"{tmp_path}/steady", f"{tmp_path}/stopped"
     arrivals = Arrivals(tmp_path / "in", odd_tables(), n_pieces=2)

@@ -33,7 +33,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in sorted(jobs.items()):
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("data_dir", nargs="?", default=".", help="folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             option = "--" + parameter.name.replace("_", "-")

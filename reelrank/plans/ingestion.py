@@ -41,21 +41,19 @@ def ingest_rating_lines(
     return lines.drop("line_text")
 
 
-def enrich_delivered_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Join both CSV deliveries into one table of ratings with title and genres.
-
-    Neither side is deduplicated, and a rating without a catalog record stays with null metadata.
-    """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+def sift_deliveries(
+    outputs: Outputs, catalog_files: DataFrame, rating_lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The valid records and lines of both deliveries; reports how many were read and rejected."""
     tally = {"read": F.count("*"), "rejected": F.count_if(~F.expr(IS_OK))}
-    catalog = parse_catalog_files(inputs.table("movie_files")).selectExpr(
+    catalog = parse_catalog_files(catalog_files).selectExpr(
         "file_name AS catalog_file", "record_no", "movie_id", "title", "genres", "outcome"
     )
-    log = parse_rating_lines(inputs.table("rating_lines")).drop("file_name", "line_text")
+    log = parse_rating_lines(rating_lines).drop("file_name", "line_text")
     (catalog, records), (log, lines) = together(
-        spark, lambda: store_with_totals(catalog, **tally), lambda: store_with_totals(log, **tally)
+        outputs.spark,
+        lambda: store_with_totals(catalog, **tally),
+        lambda: store_with_totals(log, **tally),
     )
     outputs.report(
         "delivery_report",
@@ -64,7 +62,19 @@ def enrich_delivered_files(
         rating_lines_read=lines["read"],
         rating_lines_rejected=lines["rejected"],
     )
-    joined = lookup(log.where(IS_OK), catalog.where(IS_OK).drop("outcome"), "movie_id", "left")
+    return catalog.where(IS_OK).drop("outcome"), log.where(IS_OK).drop("outcome")
+
+
+def enrich_delivered_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join both CSV deliveries into one table of ratings with title and genres.
+
+    Neither side is deduplicated, and a rating without a catalog record stays with null metadata.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    catalog, log = sift_deliveries(outputs, *map(inputs.table, ("movie_files", "rating_lines")))
+    joined = lookup(log, catalog, "movie_id", "left")
     columns = ["line_id", "catalog_file", "record_no", *RATING_FIELDS, "title", "genres"]
     return outputs.publish("enriched_deliveries", joined[columns])
 

@@ -6,11 +6,12 @@ from reelrank.cli import main
 from reelrank.plans.analysis import full_analysis_run
 from reelrank.sources.outputs import Table
 from reelrank.sources.schemas import RATING_HEADER
+from tests.brute_force import baseline_rmse
 from tests.support import compare_with_sql, data_folder, sql_result, stopped_before, table
 
 
 def test_a_stopped_run_resumes_without_redoing_stages(spark, tmp_path):
-    folder, output_dir = data_folder("sf0.001"), str(tmp_path)
+    folder, output_dir = data_folder("sf0.01"), str(tmp_path)
     with stopped_before("user_recommendations"):
         full_analysis_run(spark, folder, output_dir)
     summary = full_analysis_run(spark, folder, output_dir).first()
@@ -36,14 +37,16 @@ def test_a_stopped_run_resumes_without_redoing_stages(spark, tmp_path):
         pytest.approx(sql_result("content_precision", folder).precision_by_id[0]),
         sql_result("precision_at_k", folder).n_test[0],
     )
-    assert 0 < summary.rmse < 1 and 0 < summary.collaborative_precision <= 1
+    split = dict(list(sql_result("train_test_split", folder).groupby("split")))
+    assert summary.rmse < 0.9 * baseline_rmse(split["train"], split["test"])
+    assert 0 < summary.collaborative_precision <= 1
     assert 0 < summary.n_user_recs <= 10 * table(folder, "user_requests").user_id.nunique()
 
     with pytest.raises(ValueError, match="other settings"):
         full_analysis_run(spark, folder, output_dir, item_cap=5)
 
 
-def test_command_line_runs_on_csv_with_a_cap_and_a_sample(spark, odd, tmp_path, capsys):
+def test_command_line_runs_on_csv_alone_with_a_cap_and_a_sample(spark, odd, tmp_path, capsys):
     movies = table(odd, "movies").set_index("row_id").sort_index()
     log = table(odd, "ratings").set_index("row_id").sort_index()
     movies.to_csv(tmp_path / "movies.csv", index=False)
@@ -54,14 +57,17 @@ def test_command_line_runs_on_csv_with_a_cap_and_a_sample(spark, odd, tmp_path,
         "--ratings-csv": tmp_path / "ratings.csv",
         "--item-cap": 20,
         "--sample-size": 200,
+        "--title": "Twin",
+        "--k": 3,
         "--result": tmp_path / "summary",
     }
-    main(["full_analysis_run", odd, *(str(part) for option in options.items() for part in option)])
+    main(["full_analysis_run", *(str(part) for option in options.items() for part in option)])
 
     summary = spark.read.parquet(f"{tmp_path}/summary").first()
     assert (summary.n_raw_movies, summary.n_ratings, summary.n_test) == (len(movies), len(log), 40)
     assert summary.n_enriched == len(sql_result("enrich_ratings", odd))
-    assert 0 < Table(spark, f"{tmp_path}/out/similar_movies").read().count() <= 20 * 10
+    assert 0 < Table(spark, f"{tmp_path}/out/similar_movies").read().count() <= 20 * 3
+    assert (summary.n_title_recs, summary.n_user_recs) == (3, 0)
     assert "n_raw_movies" in capsys.readouterr().out
 
 

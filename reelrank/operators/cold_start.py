@@ -41,7 +41,8 @@ def fit_rating_regression(content: ContentModel, means: DataFrame) -> RatingRegr
         n=F.sum("n"),
         mean=F.expr("sum(n * label) / sum(n)"),
         varies=F.min("label") < F.max("label"),
-        deviation=F.expr("sqrt(sum(n * label * label) / sum(n) - pow(sum(n * label) / sum(n), 2))"),
+        squares=F.expr("sum(n * label * label) - pow(sum(n * label), 2) / sum(n)"),
+        freedom=F.expr("sum(n) - sum(pow(n, 2)) / sum(n)"),
     )
     entries = _entries(examples)
     vocabulary, n_terms = with_position(entries.select("term").dropna().distinct(), ["term"])
@@ -50,10 +51,9 @@ def fit_rating_regression(content: ContentModel, means: DataFrame) -> RatingRegr
     if totals["varies"]:
         rows = lookup(entries, vocabulary, "term", "left").groupBy("text_key", "label", "n")
         # MLlib divides the penalty by the deviation of the labels and the errors by their count.
-        penalty = DAMPING * totals["deviation"] / totals["n"]
-        ridge = LinearRegression(
-            weightCol="n", regParam=penalty, standardization=False, maxIter=1_000, tol=1e-15
-        )
+        penalty = DAMPING * np.sqrt(totals["squares"] / totals["freedom"]) / totals["n"]
+        ridge = LinearRegression(weightCol="n", regParam=penalty, standardization=False)
+        ridge.setParams(solver="l-bfgs", maxIter=1_000, tol=1e-12)
         fitted = ridge.fit(materialize(rows.agg(_sparse_vector(n_terms).alias("features"))))
         intercept, numbers = fitted.intercept, fitted.coefficients.toArray()
     numbered = pa.table({"position": np.arange(n_terms), "coefficient": numbers})

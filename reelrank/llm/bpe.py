@@ -6,8 +6,10 @@ each distinct piece once.
 
 import base64
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +35,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # The larger a slice, the smaller its share of distinct pieces.
 SLICE_BYTES = 4 * 2**20
+_PIECES_PER_STRING = 1_000
 
 # Bytes that stand for themselves in a byte-level vocabulary: the visible Latin-1 characters.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -80,25 +83,34 @@ def encode(
     span all of it. Strings that look like special tokens are ordinary text, and null or empty text
     has no tokens. Every row stays, repeated ones too; columns of these names are replaced.
     """
-    shared = _share(docs.sparkSession, vocabulary)
     names = ["ids", "starts", "ends"] if offsets else ["ids"]
     schema = ", ".join(f"{name} array<int>" for name in names)
-    encoded = batch_function(
-        lambda texts: _encode(texts, *shared.value, offsets), schema, SLICE_BYTES
-    )(text_of(text))
+    function = partial(_encode, with_offsets=offsets)
+    encoded = _applied(docs.sparkSession, vocabulary, function, schema)(text_of(text))
     return docs.withColumns({name: encoded[name] for name in names})
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add the ``ids`` of ``encode`` and the ``decoded_bytes`` of those ids, in one pass."""
+
+    def round_trip(texts: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
+        ids = _encode(texts, vocabulary, with_offsets=False).field("ids")
+        return struct_of(ids=ids, decoded_bytes=_decode(ids, vocabulary))
+
+    schema = "ids array<int>, decoded_bytes binary"
+    both = _applied(docs.sparkSession, vocabulary, round_trip, schema)(text_of(text))
+    return docs.withColumns({name: both[name] for name in ("ids", "decoded_bytes")})
+
+
 def token_count(spark: SparkSession, vocabulary: Vocabulary, text: str = "text") -> Column:
     """How many ids ``encode`` gives for a text column."""
-    shared = _share(spark, vocabulary)
 
-    def count(texts: pa.Array) -> pa.Array:
+    def count(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         pieces, piece_offsets = _cut(*bytes_of(texts))
-        _, id_offsets = _encode_each(pieces.dictionary, *shared.value)
+        _, id_offsets = _encode_each(pieces.dictionary, vocabulary)
         return pa.array(range_sums(np.diff(id_offsets)[pieces.indices], piece_offsets))
 
-    return batch_function(count, "bigint", 2 * SLICE_BYTES)(text_of(text))
+    return _applied(spark, vocabulary, count, "bigint")(text_of(text))
 
 
 def decode(sequences: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
@@ -109,11 +121,7 @@ def decode(sequences: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Da
     there, and the bytes can still be joined with those of the next sequence. Null and unknown ids
     decode to U+FFFD, and a null sequence is empty. Columns of these names are replaced.
     """
-    unknown = pa.array(["�".encode()], pa.large_binary())
-    shared = sequences.sparkSession.sparkContext.broadcast(
-        pa.concat_arrays([vocabulary.token_bytes, unknown])
-    )
-    data = batch_function(lambda lists: _decode(lists, shared.value), "binary")(F.col(ids))
+    data = _applied(sequences.sparkSession, vocabulary, _decode, "binary")(F.col(ids))
     return sequences.withColumn("decoded_bytes", data).withColumns(
         {
             "decoded_text": text_of("decoded_bytes"),
@@ -135,62 +143,77 @@ def _last_merge(token: str, ranks: dict[str, int]) -> tuple[str, ...]:
     return tuple(parts)
 
 
-def _share(spark: SparkSession, vocabulary: Vocabulary):
-    lengths = pc.binary_length(vocabulary.token_bytes).to_numpy().astype(np.int32)
-    return spark.sparkContext.broadcast((vocabulary.tokenizer, lengths))
+def _applied(
+    spark: SparkSession,
+    vocabulary: Vocabulary,
+    function: Callable[[pa.Array, Vocabulary], pa.Array],
+    return_type: str,
+) -> Callable[[Column], Column]:
+    """A column function that hands each slice and the broadcast vocabulary to ``function``."""
+    shared = spark.sparkContext.broadcast((vocabulary.tokenizer, vocabulary.token_bytes))
+    return batch_function(
+        lambda values: function(values, Vocabulary(*shared.value)), return_type, SLICE_BYTES
+    )
 
 
-def _cut(data: np.ndarray, text_offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that surely follows something other than white space.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Marks each space and line feed that surely follows something other than white space.
 
     The split pattern always ends a match there and never looks across. The bytes before such a
-    space are visible ASCII or a character from U+00C0 to U+07FF.
+    place are visible ASCII or a character from U+00C0 to U+07FF.
     """
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, lead = data[spaces - 1], data[spaces - 2]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    return is_safe
+
+
+def _cut(data: np.ndarray, text_offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces between the safe cuts of some texts, and the offsets of each text's pieces."""
+    is_cut = _safe_cuts(data)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_of(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
 
 
-def _encode_each(
-    pieces: pa.Array, tokenizer: Tokenizer, token_lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _encode_each(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all pieces in one array, and the offsets of each piece's ids in it."""
+    data, offsets = bytes_of(pieces)
+    # The library is faster on longer strings, so pieces that meet at a safe cut stay joined.
+    is_apart = ~_safe_cuts(data)[offsets]
+    is_apart[::_PIECES_PER_STRING] = True
+    strings = binary_of(data, offsets[is_apart]).cast(pa.string()).to_pylist()
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    words = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    parts = (
-        tokenizer.encode_batch_fast([part.tolist()], is_pretokenized=True)[0].ids
-        for part in np.array_split(words, len(words) // 1_000 + 1)
-    )
-    ids = np.concatenate([np.array(part, np.int32) for part in parts])
-    return ids, np.searchsorted(offsets_of(token_lengths[ids]), bytes_of(pieces)[1])
+    encoded = (vocabulary.tokenizer.encode_batch_fast([string])[0].ids for string in strings)
+    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+    return ids, np.searchsorted(_byte_offsets(ids, vocabulary), offsets)
+
+
+def _byte_offsets(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    return offsets_of(pc.binary_length(vocabulary.token_bytes).to_numpy()[ids])
 
 
-def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, token_lengths: np.ndarray, with_offsets: bool
-) -> pa.StructArray:
+def _encode(texts: pa.Array, vocabulary: Vocabulary, with_offsets: bool) -> pa.StructArray:
     data, text_offsets = bytes_of(texts)
     pieces, piece_offsets = _cut(data, text_offsets)
-    piece_ids, id_offsets = _encode_each(pieces.dictionary, tokenizer, token_lengths)
+    piece_ids, id_offsets = _encode_each(pieces.dictionary, vocabulary)
     n_ids = np.diff(id_offsets)[pieces.indices]
     ids = piece_ids[ranges(id_offsets[pieces.indices], n_ids)]
     offsets = offsets_of(n_ids)[piece_offsets]
     columns = {"ids": ids}
     if with_offsets:
         characters_before = offsets_of(data & 0xC0 != 0x80).astype(np.int32)
-        bounds = offsets_of(token_lengths[ids])
+        bounds = _byte_offsets(ids, vocabulary)
         origin = np.repeat(characters_before[text_offsets[:-1]], np.diff(offsets))
         columns["starts"] = characters_before[1:][bounds[:-1]] - 1 - origin
         columns["ends"] = characters_before[bounds[1:]] - origin
     return struct_of(**{name: lists_of(values, offsets) for name, values in columns.items()})
 
 
-def _decode(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
-    """Decode by a table whose last entry stands for every id that the table lacks."""
-    unknown = len(token_bytes) - 1
+def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    unknown, replacement = len(vocabulary.token_bytes), pa.array(["\ufffd"], pa.large_binary())
+    token_bytes = pa.concat_arrays([vocabulary.token_bytes, replacement])
     ids = lists.flatten().fill_null(unknown).to_numpy()
     data, offsets = bytes_of(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
     n_ids = pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -62,8 +62,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and report digests of the ids and of the bytes."""
     vocabulary = bpe.load_vocabulary(ranks_path)
-    encoded = bpe.encode(_documents(spark, data_dir), vocabulary, offsets=False)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -38,10 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, ids, n_tokens, round_trips)``; the last tells that the ids decode to the text."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, offsets=False)
-    round_trips = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return bpe.decode(encoded, vocabulary).select(
+    round_trips = F.col("decoded_bytes").cast("string") == F.coalesce("text", F.lit(""))
+    return bpe.encode_and_decode(docs, bpe.load_vocabulary()).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -10,7 +10,9 @@ from reelrank.operators.factors import FactorModel
 from reelrank.operators.sampling import SEED
 from reelrank.runtime import checkpoint, spread, store_with_count
 
-MAX_ITERATIONS = 15
+# The search ends before this once no centre moves by more than the tolerance.
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-3
 
 
 def segment_users(model: FactorModel, n_segments: int) -> tuple[DataFrame, DataFrame]:
@@ -21,7 +23,8 @@ def segment_users(model: FactorModel, n_segments: int) -> tuple[DataFrame, DataF
         points = users.withColumn("point", array_to_vector("features"))
         k_means = KMeans(featuresCol="point", predictionCol="segment", k=n_segments, seed=SEED)
         # The default block solver fails when there are fewer distinct points than segments.
-        members = k_means.setSolver("row").setMaxIter(MAX_ITERATIONS).fit(points).transform(points)
+        k_means.setParams(solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        members = k_means.fit(points).transform(points)
     else:
         members = users.limit(0).withColumn("segment", F.lit(0))
 

@@ -38,6 +38,7 @@ ROWS_WITHOUT_INPUT = {
     "popular_content_precision": 1,
     "precision_at_k": 1,
     "ranking_metric_grid": 9,
+    "recommend_from_csv_files": 10,
     "stage_row_counts": 7,
     "tune_factor_model": 4,
 }

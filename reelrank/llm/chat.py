@@ -45,11 +45,11 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame, turns_per_segment: int = 512) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)``, in the order of ``turn``.
 
-    The result has ``conv_id``, ``segment``, ``formatted``, ``loss_spans`` and ``n_messages``.
-    ``loss_spans`` has the ``start``, from 0, and ``length`` in code points of each assistant text
-    in ``formatted``. A conversation is one row, segment 0, unless it has more than
-    ``turns_per_segment`` turns; then it goes on in further segments, each complete in itself, so
-    that no task collects an unbounded conversation.
+    The result has ``conv_id``, ``formatted``, ``loss_spans`` and ``n_messages``. A span is the
+    ``start``, from 0, and ``length`` in code points of an assistant text in ``formatted``. A
+    conversation is one row unless it has more than ``turns_per_segment`` turns. Then it takes
+    ``n_segments`` rows, numbered from 0 in ``segment`` and each complete in itself, so that no task
+    collects an unbounded conversation.
 
     A null role or text is empty. Rows with a null ``turn`` come last, ties are ordered by role and
     text, and repeated rows each count. Rows with a null ``conv_id`` form one conversation. Other
@@ -57,13 +57,13 @@ def format_conversations(turns: DataFrame, turns_per_segment: int = 512) -> Data
     """
     fields = F.isnull("turn"), "turn", text_of("role").alias("role"), text_of().alias("text")
     rows = turns.select(F.struct("conv_id").alias("key"), F.struct(*fields).alias("turn"))
-    segments = _with_segments(rows, turns_per_segment).groupBy("key.conv_id", "segment")
+    place = ["conv_id", "segment", "n_segments"]
+    segments = _with_segments(rows, turns_per_segment).select("*", "key.conv_id").groupBy(place)
     segments = segments.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    merged = segments.select("conv_id", "segment", computed_once(messages=_merge(F.col("turns"))))
+    merged = segments.select(*place, computed_once(messages=_merge(F.col("turns"))))
     pieces = F.flatten(F.transform("messages", _pieces))
     return merged.select("*", computed_once(pieces=pieces)).select(
-        "conv_id",
-        "segment",
+        *place,
         _concatenate(F.col("pieces")).alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
         F.size("messages").alias("n_messages"),
@@ -100,13 +100,14 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
 def _with_segments(rows: DataFrame, size: int) -> DataFrame:
     """Number the turns of long conversations by a distributed sort, and cut them every ``size``."""
     long, n_long = store_with_count(rows.groupBy("key").count().where(F.col("count") > size))
-    whole = lookup(rows, long.select("key"), "key", "left_anti").withColumn("segment", F.expr("0L"))
+    whole = lookup(rows, long.select("key"), "key", "left_anti")
+    whole = whole.selectExpr("*", "0L AS segment", "1L AS n_segments")
     if not n_long:
         return whole
-    numbered, _ = with_position(lookup(rows, long.select("key"), "key"), ["key", "turn"])
+    numbered, _ = with_position(lookup(rows, long, "key"), ["key", "turn"])
     firsts = materialize(numbered.groupBy("key").agg(F.min("position").alias("first")))
-    segment = f"(position - first) div {size} AS segment"
-    return whole.unionByName(lookup(numbered, firsts, "key").selectExpr("key", "turn", segment))
+    place = f"(position - first) div {size}", f"ceil(count / {size})"
+    return whole.union(lookup(numbered, firsts, "key").selectExpr("key", "turn", *place))
 
 
 def _merge(turns: Column) -> Column:

@@ -26,7 +26,7 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn; ``loss_sha256`` and
     ``loss_chars`` cover the unescaped text under the loss. SHA-256 cannot be computed in parts, so
-    a conversation's segments stream through one hash without being held together.
+    the segments of a long conversation stream through one hash without being held together.
     """
     formatted = F.col("formatted")
     trained = F.array_join(texts_under_loss(formatted, F.col("loss_spans")), "")
@@ -35,6 +35,7 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     parts = read_back.select(
         "conv_id",
         "segment",
+        "n_segments",
         "n_messages",
         "trained",
         F.array_join(lines, "").alias("lines"),
@@ -51,8 +52,10 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
         while finished := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(finished, arrow_schema)
 
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return in_order.mapInArrow(digest, schema)
+    hashes = {"turns_sha256": F.sha2("lines", 256), "loss_sha256": F.sha2("trained", 256)}
+    whole = parts.where("n_segments = 1").withColumns(hashes).select(schema.names)
+    long = parts.where("n_segments > 1").repartition("conv_id")
+    return whole.union(long.sortWithinPartitions("conv_id", "segment").mapInArrow(digest, schema))
 
 
 def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:

@@ -59,13 +59,16 @@ class Repeats:
 
 
 def extract_main_text(
-    pages: DataFrame, repeats: Repeats = Repeats(), group_bytes: int = 4 * 2**20
+    pages: DataFrame,
+    repeats: Repeats = Repeats(),
+    group_pages: int = 100,
+    group_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """``(page_id, url, text, n_blocks, n_template_blocks)`` for each row of ``pages``.
 
     ``text`` has the kept blocks in page order, joined by line feeds, with character references
-    decoded and white space collapsed. A host with more than ``group_bytes`` of HTML is dealt at
-    random into groups of that size, each of which shows the whole template.
+    decoded and white space collapsed. A host with more than ``group_pages`` or ``group_bytes`` of
+    HTML is dealt at random into groups of that size, each of which shows the whole template.
 
     Null or empty ``html`` gives an empty text, and broken markup is read as far as it goes. Pages
     without a host count as one host. Copies of a page count as one page and get the same text, and
@@ -78,8 +81,8 @@ def extract_main_text(
         text_of("html").alias("html"),
         F.xxhash64(F.lower(F.regexp_extract(text_of("url"), HOST, 1))).alias("host"),
     )
-    # A page weighs something even when it is empty, so that groups are bounded in rows too.
-    n_groups = F.ceil(F.sum(F.octet_length("html") + 200) / group_bytes).alias("n_groups")
+    needed = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / group_bytes)
+    n_groups = F.ceil(needed).alias("n_groups")
     large_hosts = materialize(pages.groupBy("host").agg(n_groups).where("n_groups > 1"))
 
     parse = batch_function(_parse, "lines string, fields array<int>")

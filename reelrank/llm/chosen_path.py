@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import bytes_of, map_groups, offsets_of, owners_of, range_sums, ranges
 from reelrank.llm.hashing import GOLDEN, mix
-from reelrank.llm.shingles import SKETCH_SIZE, SKETCH_VALUE, pairs_within
+from reelrank.llm.shingles import SKETCH_SIZE, SKETCH_VALUE
 from reelrank.operators.graph import lowest_connected
 from reelrank.runtime import store_with_totals
 
@@ -143,7 +143,7 @@ def _resolve(batch: pa.RecordBatch, bounds: np.ndarray, search: Search) -> Itera
     is_compared = batch["is_probe"].fill_null(True).to_numpy(zero_copy_only=False)
     compared, enough = np.flatnonzero(is_compared), search.min_agreement()
     pairs = [np.empty((2, 0), np.intp)]
-    for places in pairs_within(offsets_of(range_sums(is_compared, bounds))):
+    for places in _pairs_within(offsets_of(range_sums(is_compared, bounds))):
         rows = compared[np.stack(places)]
         agreement = (sketches[rows[0]] == sketches[rows[1]]).sum(axis=1, dtype=np.uint8)
         pairs.append(rows[:, agreement >= enough])
@@ -161,6 +161,15 @@ def _resolve(batch: pa.RecordBatch, bounds: np.ndarray, search: Search) -> Itera
     yield _outcome(nodes[rows], path=paths)
 
 
+def _pairs_within(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yields the pairs of places that lie in one range: first those 1 apart, then 2, and so on."""
+    places, ends = np.arange(offsets[-1]), np.repeat(offsets[1:], np.diff(offsets))
+    for distance in range(1, np.diff(offsets).max(initial=0)):
+        fits = places + distance < ends
+        places, ends = places[fits], ends[fits]
+        yield places, places + distance
+
+
 def _split(
     rows: np.ndarray, paths: np.ndarray, sketches: np.ndarray, search: Search
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,32 +1,25 @@
 """Joins documents whose word shingles have a high Jaccard index, and removes near duplicates.
 
 Documents with equal shingle sets are searched once. The chosen-path search connects sets that may
-be similar into neighbourhoods. Only the texts of those sets are read again, and each neighbourhood
-is compared exactly, in tiles of bounded size. A tile reports link counts and enough edges to
-connect its links, never the pairs, so a group of near copies stays linear in size on the way out.
+be similar into neighbourhoods. Only the texts of those sets are read again, to count the exact
+links within each neighbourhood.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import batch_function, binary_of, map_groups, struct_of
+from reelrank.llm.batches import batch_function, binary_of, struct_of
 from reelrank.llm.chosen_path import Search, candidate_edges
+from reelrank.llm.exact_links import count_links, deal_into_blocks
 from reelrank.llm.expressions import row_key, text_of
-from reelrank.llm.shingles import fingerprints, overlaps, shingle_sets, sketches
-from reelrank.operators.graph import connected_components, lowest_connected
+from reelrank.llm.shingles import fingerprints, shingle_sets, sketches
+from reelrank.operators.graph import connected_components
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import dedupe_first
 from reelrank.runtime import materialize
 
-# A tile compares two blocks of a neighbourhood, each of about this size at most.
-SETS_PER_BLOCK = 1_024
-SHINGLES_PER_BLOCK = 2**20
-
 
 def similarity_classes(docs: DataFrame, width: int = 5, search: Search = Search()) -> DataFrame:
     """``(doc_id, class_id, n_links)`` for each row of ``docs``.
@@ -67,7 +60,9 @@ def _classify(docs: DataFrame, width: int, search: Search) -> DataFrame:
 
     neighbourhoods = connected_components(candidate_edges(sets, search)).toDF("node", "component")
     candidates = materialize(sets.drop("sketch").join(neighbourhoods, "node"))
-    links = materialize(_compare(docs, candidates, width, search.threshold))
+    dealt = deal_into_blocks(candidates.select("node", "component", "copies", "size", "first.key"))
+    texts = _rows_with_keys(docs["doc_id", "text"], dealt).withColumn("text", text_of("row.text"))
+    links = materialize(count_links(texts.drop("key", "row"), width, search.threshold))
     edges = links.selectExpr("node AS source", "partner AS target")
     classes = connected_components(edges).toDF("node", "component")
     n_links = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -96,28 +91,6 @@ def _rows_with_keys(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return dedupe_first(rows, "key", [tiebreak]).join(wanted, "key")
 
 
-def _compare(docs: DataFrame, candidates: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``(node, n_links, partner)`` per tile and linked set; ``partner`` is of the same class."""
-    needed = F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK)
-    sizes = candidates.groupBy("component").agg(F.ceil(needed).alias("n_blocks"))
-    members = candidates.select("node", "component", "copies", "first.key")
-    members = _rows_with_keys(docs["doc_id", "text"], lookup(members, sizes, "component"))
-    block, other = F.pmod(F.xxhash64("key"), "n_blocks"), F.col("other")
-    tiles = members.withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))")).select(
-        F.xxhash64("component", F.least(block, other), F.greatest(block, other)).alias("tile"),
-        F.signum(block - other).cast("int").alias("side"),
-        "node",
-        "copies",
-        text_of("row.text").alias("text"),
-    )
-    return map_groups(
-        tiles,
-        "tile",
-        lambda batch, bounds: _count_links(batch, bounds, width, threshold),
-        "node bigint, n_links bigint, partner bigint",
-    )
-
-
 def _summarize(texts: pa.Array, width: int) -> pa.StructArray:
     def packed(matrix: np.ndarray) -> pa.Array:
         return binary_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix[0].nbytes)
@@ -128,21 +101,3 @@ def _summarize(texts: pa.Array, width: int) -> pa.StructArray:
         size=np.diff(offsets),
         sketch=packed(sketches(shingles, offsets)),
     )
-
-
-def _count_links(
-    batch: pa.RecordBatch, bounds: np.ndarray, width: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """Compare the pairs within tiles of one block, and across the sides of tiles of two blocks."""
-    nodes, copies, sides = (batch[name].to_numpy() for name in ("node", "copies", "side"))
-    n_links, partners = np.zeros_like(copies), nodes.copy()
-    for start, end in pairwise(bounds.tolist()):
-        shingles, offsets = shingle_sets(batch["text"][start:end], width)
-        shared, sizes, side = overlaps(shingles, offsets), np.diff(offsets), sides[start:end]
-        is_link = shared / (sizes[:, None] + sizes - shared) >= threshold
-        is_link = np.triu(is_link & (side[:, None] == -side), 1)
-        n_links[start:end] = (is_link | is_link.T) @ copies[start:end]
-        linked, lowest = lowest_connected(*np.nonzero(is_link))
-        partners[start + linked] = nodes[start + lowest]
-    found = pa.record_batch({"node": nodes, "n_links": n_links, "partner": partners})
-    yield found.filter(n_links > 0)

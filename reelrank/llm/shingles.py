@@ -1,27 +1,21 @@
 """Sets of hashed word shingles: their fingerprints, MinHash sketches and exact overlaps."""
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.batches import (
-    bytes_of,
-    group_bounds,
-    offsets_of,
-    owners_of,
-    range_sums,
-    ranges,
-    slices,
-)
+from reelrank.llm.batches import bytes_of, group_bounds, offsets_of, range_sums, slices
 from reelrank.llm.hashing import GOLDEN, find_tokens, hash_spans, hash_windows, mix
+from reelrank.operators.tiles import expand_ranges
 
 SKETCH_SIZE = 128
 SKETCH_VALUE = np.dtype("<u2")
 
-_DENSE_CELLS = 2**22
+# A shingle that this share of all pairs has in common is cheaper as a matrix row.
+_DENSE_SHARE = 0.002
+_CELLS_AT_ONCE = 2**21
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,37 +45,44 @@ def sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(least).astype(SKETCH_VALUE)
 
 
-def overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A matrix whose entry ``[a, b]``, for a < b, counts the shingles that sets a and b share.
+def overlaps(
+    shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """How many shingles each of the sets numbered ``left`` shares with each of those ``right``.
 
-    Shingles of many sets are counted by matrix products, and those of few sets pair by pair.
+    Shingles that many pairs share are counted by matrix products, and the others pair by pair.
     """
-    n_sets, order = len(offsets) - 1, np.argsort(shingles, kind="stable")
-    owners, holders = owners_of(offsets)[order], np.diff(group_bounds(shingles[order]))
-    is_common = holders > max(1, n_sets // 32)
-    counts = np.zeros((n_sets, n_sets), np.int32)
-
-    common_owners, bounds = owners[np.repeat(is_common, holders)], offsets_of(holders[is_common])
-    n_columns = max(1, _DENSE_CELLS // n_sets)
-    for first in range(0, len(bounds) - 1, n_columns):
-        part = bounds[first : first + n_columns + 1]
-        holds = np.zeros((len(part) - 1, n_sets), np.float32)
-        holds[owners_of(part), common_owners[part[0] : part[-1]]] = 1
-        counts += (holds.T @ holds).astype(np.int32)
-
-    rare_owners = owners[np.repeat(~is_common, holders)]
-    for earlier, later in pairs_within(offsets_of(holders[~is_common])):
-        np.add.at(counts.ravel(), rare_owners[earlier] * n_sets + rare_owners[later], np.int32(1))
+
+    def postings(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = offsets[sets + 1] - offsets[sets]
+        values = shingles[expand_ranges(offsets[sets], sizes)]
+        order = values.argsort()
+        return values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+
+    (asked, rows), (offered, columns) = postings(left), postings(right)
+    starts = offered.searchsorted(asked)
+    n_met = offered.searchsorted(asked, "right") - starts
+    n_asking = np.diff(group_bounds(asked))
+    is_common = n_met * np.repeat(n_asking, n_asking) > _DENSE_SHARE * len(left) * len(right)
+
+    counts, common = np.zeros((len(left), len(right)), np.int64), np.unique(asked[is_common])
+    for part in np.array_split(common, len(common) * max(counts.shape) // _CELLS_AT_ONCE + 1):
+        on_left = _holders(part, asked, rows, len(left))
+        counts += (on_left.T @ _holders(part, offered, columns, len(right))).astype(np.int64)
+    rare = np.flatnonzero(~is_common & (n_met > 0))
+    for part in np.array_split(rare, n_met[rare].sum() // _CELLS_AT_ONCE + 1):
+        met = columns[expand_ranges(starts[part], n_met[part])]
+        np.add.at(counts.ravel(), np.repeat(rows[part] * len(right), n_met[part]) + met, 1)
     return counts
 
 
-def pairs_within(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yields the pairs of places that lie in one range: first those 1 apart, then 2, and so on."""
-    places, ends = np.arange(offsets[-1]), np.repeat(offsets[1:], np.diff(offsets))
-    for distance in range(1, np.diff(offsets).max(initial=0)):
-        fits = places + distance < ends
-        places, ends = places[fits], ends[fits]
-        yield places, places + distance
+def _holders(wanted: np.ndarray, values: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
+    """A matrix of ones where a set holds a wanted shingle, from sorted values and their owners."""
+    starts = values.searchsorted(wanted)
+    counts = values.searchsorted(wanted, "right") - starts
+    holds = np.zeros((len(wanted), n_sets), np.float32)
+    holds[np.repeat(np.arange(len(wanted)), counts), owners[expand_ranges(starts, counts)]] = 1
+    return holds
 
 
 def _shingle_slice(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,9 +92,9 @@ def _shingle_slice(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     # Zeros after each text keep windows from reaching the next one and fill those of short texts.
     padded_offsets = offsets_of(n_words + width - 1)
     words = np.zeros(padded_offsets[-1], np.uint64)
-    words[ranges(padded_offsets[:-1], n_words)] = hash_spans(data, starts, ends)
+    words[expand_ranges(padded_offsets[:-1], n_words)] = hash_spans(data, starts, ends)
     n_shingles = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-    shingles = mix(hash_windows(words, width)[ranges(padded_offsets[:-1], n_shingles)])
+    shingles = mix(hash_windows(words, width)[expand_ranges(padded_offsets[:-1], n_shingles)])
 
     offsets = offsets_of(n_shingles)
     for start, end in pairwise(offsets.tolist()):

@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from reelrank.llm import chosen_path, jaccard_join, shingles
+from reelrank.llm import chosen_path, exact_links, jaccard_join, shingles
 from reelrank.llm.chosen_path import Search
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import frame, rows_of, table
@@ -59,7 +59,7 @@ def test_classes_and_links_of_sample_and_odd_rows(spark, sample):
 
 
 def test_large_groups_chains_and_shared_passages_in_small_tiles(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 40)
+    monkeypatch.setattr(exact_links, "SETS_PER_BLOCK", 40)
     chain = numbered("c", 400).split()
     texts = [edited(prose(0, 150), seed, seed % 6) for seed in range(200)]
     texts += [f"{prose(1, 70)} {prose(100 + seed, 50)}" for seed in range(200)]
@@ -82,6 +82,13 @@ def test_near_copies_are_connected_without_listing_their_pairs(spark):
     assert 2_999 <= chosen_path.candidate_edges(sketched(spark, texts), Search()).count() < 30_000
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(exact_links, "_compare", None)
+    docs = documents(spark, [(at, edited(numbered("a", 100), at, 1)) for at in range(5_000)])
+    found = jaccard_join.similarity_classes(docs).groupBy("class_id", "n_links").count()
+    assert rows_of(found) == [(0, 4_999, 5_000)]
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     rows = [(3, prose(0, 200)), (1, edited(prose(0, 200), 0, 1)), (None, prose(0, 200))]
     rows += [(5, prose(1), "en"), (5, prose(1), "de"), (5, prose(2)), (6, None), (7, "")]

@@ -1,7 +1,6 @@
 """Turns one HTML page into blocks of text that remember where in the page they stood."""
 
 import re
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -13,6 +12,7 @@ BLOCKS = CONTAINERS | frozenset(
     "address aside blockquote br caption center dd details dialog dl dt fieldset figcaption figure "
     "footer h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary table th tr ul".split()
 )
+HEADINGS = {f"h{level}": level for level in range(1, 7)}
 
 # Open elements that a start tag ends without saying so, besides a paragraph.
 ENDED_BY = {
@@ -43,22 +43,24 @@ ARTICLE_NAMES = frozenset("article entry post story".split())
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED = re.compile(r"(?<![a-z\d])[a-z]*\d+[a-z][a-z\d]*")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-BLOCK_FIELDS = ("slot", "link_chars", "container", "first", "end", "in_article", "is_headline")
+BLOCK_FIELDS = ("link_chars", "heading", "in_article", "container", "family", "first", "end")
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``first`` and ``end`` are the range of the blocks within; ``path`` hashes the ancestry."""
+    """An element of the page; ``first`` and ``end`` are the range of the blocks within it."""
 
     tag: str
     parent: "_Element | None" = None
-    path: int = 0
+    classes: str | None = None
     first: int = 0
     end: int = 0
     is_hidden: bool = False
     is_extra: bool = False
+    is_header: bool = False
     has_headline: bool = False
     article: "_Element | None" = None
     container: "_Element | None" = None
@@ -67,13 +69,14 @@ class _Element:
 def read_blocks(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
     """The texts of a page's blocks, and for each the numbers named in ``BLOCK_FIELDS``.
 
-    ``slot`` is the same for the same place on pages of one template. ``container`` numbers the
-    element that groups the block with its neighbours, and blocks ``first`` to ``end`` would be the
-    article if that element held it. Parts that the markup declares as no article text are left out.
+    ``heading`` is the level of a heading, else 0. ``container`` numbers the element that groups the
+    block with its neighbours, and like siblings of it have the same ``family``. Blocks ``first`` to
+    ``end`` lie in that element, or in the article around it. Parts that the markup declares as no
+    article text are left out.
     """
     reader = _BlockReader()
-    # The parser rejects unknown marked sections, which browsers take for comments.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser rejects unknown marked sections and endless numbers, which browsers put up with.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     return reader.texts_and_fields()
 
@@ -100,14 +103,14 @@ class _BlockReader(HTMLParser):
         element = _Element(tag, parent, first=len(self._blocks), article=parent.article)
         element.is_hidden = self._open[-1].is_hidden or tag in NOT_ARTICLE
         names = self._read_attributes(element, dict(attributes)) if attributes else []
-        if tag == "header" or "header" in names:
+        element.is_header = tag == "header" or "header" in names
+        if element.is_header:
             is_inner = parent.article or self._n_open["main"] or ARTICLE_NAMES.intersection(names)
             element.is_extra |= not is_inner
         element.is_extra |= tag == "form"
         self._open.append(element)
         self._n_open[tag] += 1
         if tag in BLOCKS:
-            element.path = zlib.crc32(" ".join([tag, *names[:1]]).encode(), parent.path) >> 1
             element.article = element if tag == "article" else parent.article
             self._elements.append(element)
             self._holders.append(element)
@@ -133,21 +136,19 @@ class _BlockReader(HTMLParser):
 
     def texts_and_fields(self) -> tuple[list[str], list[tuple[int, ...]]]:
         """The blocks of the closed page."""
-        numbers, spans = {}, {}
-        for element in self._elements:
+        numbers, families = {}, {}
+        for number, element in enumerate(self._elements):
             groups = element.tag in CONTAINERS and element.end - element.first > 1
             is_container = groups or element.tag == "article" or not element.parent
             element.container = element if is_container else element.parent.container
-            numbers[element] = len(numbers)
-            spans.setdefault((element.parent, element.path), [element.first, 0])[1] = element.end
+            place = element.parent, element.article
+            looks = element.tag, element.classes, element.has_headline
+            numbers[element] = number, families.setdefault((place, looks), number)
 
         def fields(link_chars: int, holder: _Element) -> tuple[int, ...]:
             whole = holder.article or holder.container
-            # Without a headline of its own, a container may be one of several like sections.
-            is_complete = holder.article or whole.has_headline
-            span = (whole.first, whole.end) if is_complete else spans[whole.parent, whole.path]
-            flags = bool(holder.article), holder.tag == "h1"
-            return holder.path, link_chars, numbers[holder.container], *span, *flags
+            kind = HEADINGS.get(holder.tag, 0), bool(holder.article)
+            return link_chars, *kind, *numbers[holder.container], whole.first, whole.end
 
         return [text for text, *_ in self._blocks], [fields(*rest) for _, *rest in self._blocks]
 
@@ -155,6 +156,7 @@ class _BlockReader(HTMLParser):
         declared = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         declared = _GENERATED.sub("", _MODIFIER.sub("", declared))
         names = [name.lower() for name in _NAME.findall(declared)]
+        element.classes = attributes.get("class")
         element.is_extra = not DECLARED_EXTRAS.isdisjoint(names)
         element.is_extra &= element.tag not in ("html", "body", "main")
         element.is_hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -174,13 +176,17 @@ class _BlockReader(HTMLParser):
         if not element.is_hidden:
             self._end_block()
         self._holders.pop()
-        if element.is_extra and not self._wraps_article(element):
+        if element.is_extra and not self._belongs_to_article(element):
             del self._blocks[element.first :]
         element.end = len(self._blocks)
         if element.end > element.first and (element.has_headline or element.tag == "h1"):
             element.parent.has_headline = True
 
-    def _wraps_article(self, element: _Element) -> bool:
-        """Whether an element has a headline and paragraphs, as a layout around the article has."""
-        holders = (holder.tag for *_, holder in self._blocks[element.first :])
-        return element.tag != "header" and element.has_headline and "p" in holders
+    def _belongs_to_article(self, element: _Element) -> bool:
+        """Whether a seeming extra is a layout around the article, or a mere headline."""
+        if not element.has_headline:
+            return False
+        _, link_chars, holders = zip(*self._blocks[element.first :])
+        if element.is_header:
+            return link_chars == (0,) and element.parent.tag not in ("html", "body")
+        return any(holder.tag == "p" for holder in holders)

@@ -138,42 +138,57 @@ def _repetition(
 ) -> dict[str, np.ndarray]:
     """Per block: how far it is the page's ``own``, and whether it ``is_template``.
 
-    A short block is padded with tokens for its slot, so that it makes a long run on its own when
-    it recurs in the same place.
+    A short block is padded with tokens that stand for all of it, so that it makes a long run on its
+    own when it recurs whole.
     """
     data, text_offsets = bytes_of(texts)
     starts, ends, word_offsets = find_tokens(data, text_offsets)
-    n_tokens = np.maximum(np.diff(word_offsets), repeats.min_tokens)
-    offsets = offsets_of(n_tokens)
-    tokens = np.repeat(blocks["slot"].astype(np.uint64), n_tokens)
-    tokens[ranges(offsets[:-1], np.diff(word_offsets))] = hash_spans(data, starts, ends)
+    words, n_words = hash_spans(data, starts, ends), np.diff(word_offsets)
+    offsets = offsets_of(np.maximum(n_words, repeats.min_tokens))
+    tokens = np.repeat(~range_sums(words, word_offsets), np.diff(offsets))
+    places = ranges(offsets[:-1], n_words)
+    tokens[places] = words
 
-    n_pages = streams_sharing(tokens, offsets[page_offsets], repeats.min_tokens)
+    n_pages = streams_sharing(tokens, offsets[page_offsets], repeats.min_tokens)[places]
     n_filled = np.count_nonzero(np.diff(page_offsets))
     enough = max(2, repeats.page_share * n_filled)
     enough = np.where(blocks["in_article"], max(enough, MIN_PAGES_IN_ARTICLE), enough)
-    covered = range_sums(n_pages >= np.repeat(enough, n_tokens), offsets) / n_tokens
+    covered = range_sums(n_pages >= np.repeat(enough, n_words), word_offsets) / n_words
 
     # Where most pages are near copies, what they share is their article and not a template.
     is_new = covered <= 1 - COVERED_SHARE
-    is_original = range_sums(is_new * blocks["is_headline"], page_offsets) > 0
+    is_original = range_sums(is_new & (blocks["heading"] == 1), page_offsets) > 0
     is_original |= range_sums(blocks["chars"] * (is_new - ORIGINAL_SHARE), page_offsets) > 0
     return {
-        "own": range_sums(1 / n_pages, offsets) / n_tokens,
+        "own": range_sums(1 / n_pages, word_offsets) / n_words,
         "is_template": (covered >= COVERED_SHARE) & (2 * is_original.sum() > n_filled),
     }
 
 
 def _main_run(blocks: dict[str, np.ndarray]) -> np.ndarray:
-    """Which blocks of one page lie around the container with the most text of the page's own."""
-    own_chars = (blocks["chars"] - blocks["link_chars"]) * blocks["own"] * ~blocks["is_template"]
-    headlines = np.flatnonzero((blocks["is_headline"] > 0) & ~blocks["is_template"])
+    """Which blocks of one page lie in the container with most of its own text, or in like ones."""
+    heading, is_template, in_article = (blocks[n] for n in ("heading", "is_template", "in_article"))
+    own_chars = (blocks["chars"] - blocks["link_chars"]) * blocks["own"] * ~is_template
+    own_levels = heading * ~is_template
+    headlines = np.flatnonzero(own_levels == own_levels[own_levels > 0].min(initial=2))
     has_headline = headlines.searchsorted(blocks["end"]) > headlines.searchsorted(blocks["first"])
-    bonus = MARKUP_BONUS ** (blocks["in_article"] + has_headline)
-    best = np.argmax(np.bincount(blocks["container"], own_chars)[blocks["container"]] * bonus)
-    first, end = blocks["first"][best], blocks["end"][best]
+    weights = np.bincount(blocks["container"], own_chars)[blocks["container"]]
+    best = np.argmax(weights * MARKUP_BONUS ** (in_article + has_headline))
+
+    in_run = np.zeros(len(own_chars), bool)
+    alike = np.flatnonzero((blocks["family"] == blocks["family"][best]) & (own_chars > 0))
+    for first, end in set(zip(blocks["first"][alike].tolist(), blocks["end"][alike].tolist())):
+        in_run[first:end] = True
     if not has_headline[best]:
-        first = max(headlines[headlines < first], default=first)
-    is_menu = (blocks["link_chars"] > LINKED_SHARE * blocks["chars"]) & (blocks["in_article"] == 0)
-    place = np.arange(len(own_chars))
-    return (first <= place) & (place < end) & (~is_menu | (blocks["is_headline"] > 0))
+        in_run[headlines[headlines < best][-1:]] = True
+    if len(alike) and not in_article[best]:
+        # After the last paragraph, a heading of the template opens comments or the like.
+        in_run[alike[-1] :] &= (heading * is_template)[alike[-1] :].cumsum() == 0
+    return in_run & ~_is_menu(blocks)
+
+
+def _is_menu(blocks: dict[str, np.ndarray]) -> np.ndarray:
+    """Which blocks are mostly links; a declared article may hold a lone link, but no list."""
+    is_link = (blocks["link_chars"] > LINKED_SHARE * blocks["chars"]) & (blocks["heading"] != 1)
+    beside_link = np.append(False, is_link[:-1]) | np.append(is_link[1:], False)
+    return is_link & (beside_link | (blocks["in_article"] == 0))

@@ -29,6 +29,10 @@ LAYOUTS = {
     "unnamed": "<div><h1>Site</h1>{menu}</div><div><p>{about}<p>{notice}</div><div><h1>{title}</h1>"
     "{body}<div>Share this</div></div><div><h3>Readers say</h3><div><p>Ann<p>{other}</div></div>",
     "flat": "<p>{notice}</p><p>Skip to text</p><h1>{title}</h1>{body}<p>{about}<p>{legal}",
+    "no h1": "<div>{menu}</div><div><h2>{title}</h2><div>{body}<p>Share this</div></div>"
+    "<div><div><p>Ann<p>{other}</div></div><div><p>{about}<p>{legal}</div>",
+    "open end": "<div><header><h1>{title}</h1></header>{body}<h3>Readers say</h3>"
+    "<div><p>Ann<p>{other}</div></div>",
     "table": "<form><table><tr><td>{menu}{about}<td><h1>{title}</h1>{body}<tr><td>{legal}</form>",
 }
 
@@ -76,6 +80,23 @@ def test_every_layout_gives_the_article_also_when_hosts_are_split(spark, group_b
     assert found == [(at, "\n".join(article(at))) for at, *_ in rows]
 
 
+def test_a_one_word_block_before_the_template_stays(spark):
+    rows = [(at, "a", page("flat", [f"title{at}", f"word{at}"])) for at in range(5)]
+    assert extracted(spark, rows) == [(at, f"title{at}\nword{at}") for at in range(5)]
+
+
+def test_an_article_keeps_a_lone_link_but_no_list_of_links(spark):
+    markup = f"<article><h1><a>Title</a></h1><p><a>Source</a><p>Text{MENU}</article>"
+    assert extracted(spark, [(0, "a", markup)]) == [(0, "Title\nSource\nText")]
+
+
+def test_like_sections_stay_together(spark):
+    title, *texts = article(3)
+    sections = "".join(f"<section><h2>Part</h2><p>{text}</section>" for text in texts)
+    markup = f"<h1>{title}</h1>{sections}<div><p>Not<p>this</div>"
+    assert extracted(spark, [(0, "a", markup)]) == [(0, "\nPart\n".join([title, *texts]))]
+
+
 def test_a_template_is_learned_per_host(spark):
     urls = ["http://a.test/1", "https://user@A.test:80/2?x", "http://b.test/1"]
     rows = [(at, url, page("flat", article(at))) for at, url in enumerate(urls, start=10)]
@@ -100,6 +121,7 @@ def test_copies_and_near_copies_keep_their_article(spark, layout):
         ("</div></p>a < b <![odd]><![CDATA[no]]> <img alt='>'>c", ["a < b c"]),
         ("<ul><li class=promo>no<li>yes</ul><nav><p>no</nav>after", ["yes", "after"]),
         ("<p>before<aside>no</aside>after", ["before", "after"]),
+        ("&#" + "9" * 5_000 + ";", ["\ufffd"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],

@@ -103,12 +103,6 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several ranges, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
 def range_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None) -> np.ndarray:
     """The sum of each of the consecutive ranges that make up ``values``; 0 for an empty one."""
     filled = np.diff(offsets) > 0

@@ -26,10 +26,10 @@ from reelrank.llm.batches import (
     lists_of,
     offsets_of,
     range_sums,
-    ranges,
     struct_of,
 )
 from reelrank.llm.expressions import text_of
+from reelrank.operators.tiles import expand_ranges
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -199,7 +199,7 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, with_offsets: bool) -> pa.S
     pieces, piece_offsets = _cut(data, text_offsets)
     piece_ids, id_offsets = _encode_each(pieces.dictionary, vocabulary)
     n_ids = np.diff(id_offsets)[pieces.indices]
-    ids = piece_ids[ranges(id_offsets[pieces.indices], n_ids)]
+    ids = piece_ids[expand_ranges(id_offsets[pieces.indices], n_ids)]
     offsets = offsets_of(n_ids)[piece_offsets]
     columns = {"ids": ids}
     if with_offsets:

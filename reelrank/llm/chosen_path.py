@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import bytes_of, map_groups, offsets_of, owners_of, range_sums, ranges
+from reelrank.llm.batches import bytes_of, map_groups, offsets_of, owners_of, range_sums
 from reelrank.llm.hashing import GOLDEN, mix
 from reelrank.llm.shingles import SKETCH_SIZE, SKETCH_VALUE
 from reelrank.operators.graph import lowest_connected
+from reelrank.operators.tiles import expand_ranges
 from reelrank.runtime import store_with_totals
 
 # A set's way down does not depend on other sets, so several splits share one shuffle.
@@ -177,7 +178,7 @@ def _split(
     certain, extra = divmod(1 / search.threshold, 1)
     for _ in range(SPLITS_PER_SHUFFLE):
         n_places = int(certain) + (paths / 2.0**64 < extra)
-        choice = ranges(np.ones_like(n_places), n_places).astype(np.uint64)
+        choice = expand_ranges(np.ones_like(n_places), n_places).astype(np.uint64)
         rows, draws = np.repeat(rows, n_places), mix(np.repeat(paths, n_places) + choice * GOLDEN)
         paths = mix(draws ^ sketches[rows, draws % SKETCH_SIZE])
     return rows, paths.view(np.int64)

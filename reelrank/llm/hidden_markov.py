@@ -11,14 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.llm.batches import (
-    bytes_of,
-    offsets_of,
-    range_sums,
-    ranges,
-    slices,
-    sum_over_partitions,
-)
+from reelrank.llm.batches import bytes_of, offsets_of, range_sums, slices, sum_over_partitions
+from reelrank.operators.tiles import expand_ranges
 
 SYMBOL = np.dtype("<u2")
 
@@ -136,7 +130,7 @@ def _by_position(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     lengths = np.diff(offsets)
     rank = np.argsort(np.argsort(-lengths, kind="stable"))
     bounds = offsets_of(len(lengths) - np.bincount(lengths).cumsum()[:-1])
-    place = bounds[ranges(np.zeros_like(lengths), lengths)] + np.repeat(rank, lengths)
+    place = bounds[expand_ranges(np.zeros_like(lengths), lengths)] + np.repeat(rank, lengths)
     return place, [slice(start, end) for start, end in pairwise(bounds.tolist())]
 
 

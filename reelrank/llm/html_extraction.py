@@ -24,7 +24,6 @@ from reelrank.llm.batches import (
     map_groups,
     offsets_of,
     range_sums,
-    ranges,
     struct_of,
 )
 from reelrank.llm.expressions import text_of
@@ -32,6 +31,7 @@ from reelrank.llm.hashing import find_tokens, hash_spans
 from reelrank.llm.html_blocks import BLOCK_FIELDS, read_blocks
 from reelrank.llm.suffix_array import streams_sharing
 from reelrank.operators.joins import SkewedFacts
+from reelrank.operators.tiles import expand_ranges
 from reelrank.runtime import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -146,7 +146,7 @@ def _repetition(
     words, n_words = hash_spans(data, starts, ends), np.diff(word_offsets)
     offsets = offsets_of(np.maximum(n_words, repeats.min_tokens))
     tokens = np.repeat(~range_sums(words, word_offsets), np.diff(offsets))
-    places = ranges(offsets[:-1], n_words)
+    places = expand_ranges(offsets[:-1], n_words)
     tokens[places] = words
 
     n_pages = streams_sharing(tokens, offsets[page_offsets], repeats.min_tokens)[places]

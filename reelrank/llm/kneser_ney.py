@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import offsets_of, range_sums, ranges
+from reelrank.llm.batches import offsets_of, range_sums
 from reelrank.llm.hashing import GOLDEN, hash_windows
 from reelrank.llm.selection import at_most
+from reelrank.operators.tiles import expand_ranges
 from reelrank.runtime import materialize
 
 SPACE = ord(" ")
@@ -80,7 +81,7 @@ def read_ngrams(texts: pa.Array, order: int) -> NGrams:
 
     n_kept = range_sums(is_kept, bounds)
     n_grams = (n_kept - order + 1) * (range_sums(is_letter, bounds) > 0)
-    starts = ranges(offsets_of(n_kept)[:-1], n_grams)
+    starts = expand_ranges(offsets_of(n_kept)[:-1], n_grams)
     encoded = pa.array(hash_windows(points.view(np.uint64), order)[starts]).dictionary_encode()
     which = encoded.indices.to_numpy().astype(np.intp)
     example = np.empty(len(encoded.dictionary), np.intp)

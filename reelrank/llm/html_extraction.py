@@ -46,7 +46,7 @@ MARKUP_BONUS = 4.0
 # Inside a declared article, repeats count as template only from this many pages up.
 MIN_PAGES_IN_ARTICLE = 6
 
-# Without a headline of its own, a page is a near copy unless this share of its text is its own.
+# Without a headline and a block of its own, a page is a near copy unless this share of it is new.
 ORIGINAL_SHARE = 0.1
 
 
@@ -71,9 +71,9 @@ def extract_main_text(
     HTML is dealt at random into groups of that size, each of which shows the whole template.
 
     Null or empty ``html`` gives an empty text, and broken markup is read as far as it goes. Pages
-    without a host count as one host. Copies of a page count as one page and get the same text, and
-    a host of little but near copies has no template. Of equally good runs the first stays. Other
-    columns are ignored, and an empty table gives no rows.
+    without a host count as one host. Copies of a page count as one page, and a host of little but
+    near copies has no template. Of equally good runs the first stays. Other columns are ignored,
+    and an empty table gives no rows.
     """
     pages = pages.select(
         "page_id",
@@ -156,8 +156,9 @@ def _repetition(
     covered = range_sums(n_pages >= np.repeat(enough, n_words), word_offsets) / n_words
 
     # Where most pages are near copies, what they share is their article and not a template.
-    is_new = covered <= 1 - COVERED_SHARE
-    is_original = range_sums(is_new & (blocks["heading"] == 1), page_offsets) > 0
+    is_new, is_headline = covered <= 1 - COVERED_SHARE, blocks["heading"] == 1
+    is_original = range_sums(is_new & is_headline, page_offsets) > 0
+    is_original &= range_sums(is_new & ~is_headline, page_offsets) > 0
     is_original |= range_sums(blocks["chars"] * (is_new - ORIGINAL_SHARE), page_offsets) > 0
     return {
         "own": range_sums(1 / n_pages, word_offsets) / n_words,

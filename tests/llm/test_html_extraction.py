@@ -105,11 +105,11 @@ def test_a_template_is_learned_per_host(spark):
 
 @pytest.mark.parametrize("layout", ["declared", "classes"])
 def test_copies_and_near_copies_keep_their_article(spark, layout):
-    copies = [article(7)] * 8
-    near = [[*article(7), f"seen {at} times"] for at in range(8)]
-    hosted = [*(("a", blocks) for blocks in copies), *(("b", blocks) for blocks in near)]
+    hosted = [("a", article(7))] * 8
+    hosted += [("b", [*article(7), f"seen {at} times"]) for at in range(8)]
+    hosted += [("c", [f"title {at}", *article(7)[1:]]) for at in range(8)]
     rows = [(at, host, page(layout, blocks)) for at, (host, blocks) in enumerate(hosted)]
-    assert extracted(spark, rows) == list(enumerate(map("\n".join, copies + near)))
+    assert extracted(spark, rows) == [(at, "\n".join(own)) for at, (_, own) in enumerate(hosted)]
 
 
 @pytest.mark.parametrize(

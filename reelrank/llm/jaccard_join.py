@@ -57,7 +57,21 @@ def _classify(docs: DataFrame, width: int, search: Search) -> DataFrame:
     sets = rows.where("size > 0").groupBy("fingerprint", "size", "sketch")
     sets = sets.agg(F.min("identity").alias("first"), F.count("*").alias("copies"))
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    verdicts = sets.join(_link_sets(docs, sets, width, search), "node", "left").select(
+        "fingerprint",
+        F.coalesce("leader", "first").alias("leader"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+    )
+    verdicts = materialize(verdicts.where("n_links > 0"))
+    return lookup(rows["identity", "fingerprint"], verdicts, "fingerprint", "left").select(
+        "identity.doc_id",
+        F.coalesce("leader", "identity").alias("leader"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
 
+def _link_sets(docs: DataFrame, sets: DataFrame, width: int, search: Search) -> DataFrame:
+    """``(node, n_links, leader)`` for each distinct set that is linked to another."""
     neighbourhoods = connected_components(candidate_edges(sets, search)).toDF("node", "component")
     candidates = materialize(sets.drop("sketch").join(neighbourhoods, "node"))
     dealt = deal_into_blocks(candidates.select("node", "component", "copies", "size", "first.key"))
@@ -68,19 +82,7 @@ def _classify(docs: DataFrame, width: int, search: Search) -> DataFrame:
     n_links = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = materialize(candidates["node", "first"].join(classes, "node").join(n_links, "node"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    linked = lookup(linked.drop("first"), leaders, "component")
-
-    verdicts = sets.join(linked, "node", "left").select(
-        "fingerprint",
-        F.coalesce("leader", "first").alias("leader"),
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-    )
-    verdicts = materialize(verdicts.where("n_links > 0"))
-    return lookup(rows["identity", "fingerprint"], verdicts, "fingerprint", "left").select(
-        "identity.doc_id",
-        F.coalesce("leader", "identity").alias("leader"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+    return lookup(linked.drop("first"), leaders, "component").drop("component")
 
 
 def _rows_with_keys(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from reelrank.llm.batches import (
     batch_function,
     bytes_of,
     group_bounds,
+    offsets_of,
     owners_of,
     range_sums,
     slices,
@@ -33,15 +34,20 @@ from reelrank.llm.labels import with_sampled_labels
 from reelrank.llm.selection import kth_largest
 from reelrank.runtime import store_with_totals
 
-BUCKET_BITS = 18
 STEM_BYTES = 5
 
+# Tokens, stems and pairs have buckets of their own, so that countless pairs drown no rare word.
+BUCKET_BITS = np.array([16, 17, 16], np.uint64)
+_FIRST_BUCKETS = offsets_of(2 ** BUCKET_BITS.astype(int))
+
 # All pairs of two equal tokens share one bucket, which follows the hashed ones. It is never
 # pooled: most texts have such a pair, and only their number tells.
-_ECHO = 2**BUCKET_BITS
+_ECHO = int(_FIRST_BUCKETS[-1])
 _N_BUCKETS = _ECHO + 1
 
-# A bucket tells two samples apart when the G statistic of its document counts passes this.
+# A sample favours a bucket if it uses it this many times as often as another, and the G statistic
+# of the document counts is significant. Smaller differences are those of language, topic or length.
+MIN_LIFT = 5.0
 SIGNIFICANT = 12.0
 PSEUDO_COUNT = 0.5
 
@@ -108,11 +114,11 @@ def fit_importance_model(
     marked = with_sampled_labels(docs, labels, max_labels).select("text", *marks)
     counts = sum_over_partitions(marked, _count, (_N_BUCKETS + 1, 1 + 2 * len(_SAMPLES)))
     raw, (target, rejected, toxic, harmless) = counts[:-1, 0], np.hsplit(counts[:, 1:], 4)
-    is_telling = _favoured(rejected[:, 1], target[:, 1])
+    is_telling = _favoured(rejected, target)
     is_telling[_ECHO] = rejected[-1, 1] > 0 and target[-1, 1] > 0
     return ImportanceModel(
         _log_ratios(target[:-1, 0], raw, is_telling),
-        _log_ratios(toxic[:-1, 0], harmless[:-1, 0], _favoured(toxic[:, 1], harmless[:, 1])),
+        _log_ratios(toxic[:-1, 0], harmless[:-1, 0], _favoured(toxic, harmless)),
         min(0.0, float(np.log((toxic[-1, 1] + 1) / (harmless[-1, 1] + 1)))),
     )
 
@@ -128,7 +134,9 @@ def resample(
     """
     weights = docs.select("doc_id", _weigh(model, seed).alias("row")).select("doc_id", "row.*")
     weights, totals = store_with_totals(
-        weights, weighed=F.count("key"), like_target=F.count_if(F.col("log_weight") >= 0)
+        weights.hint("rebalance"),
+        weighed=F.count("key"),
+        like_target=F.count_if(F.col("log_weight") >= 0),
     )
     k = min(totals["like_target"] if k is None else k, totals["weighed"])
     least_key = kth_largest(weights, "key", k)
@@ -157,7 +165,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before = np.append(np.uint64(0), tokens)
     before[offsets] = 0
     hashes = np.column_stack([tokens, stems * GOLDEN, (before[:-1] * GOLDEN + ~tokens) * GOLDEN])
-    buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64)
+    buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64) + _FIRST_BUCKETS[:-1]
     buckets[before[:-1] == tokens, 2] = _ECHO
     return buckets.ravel(), 3 * offsets
 
@@ -180,13 +188,16 @@ def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
 
 
 def _favoured(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Which buckets clearly more documents use in the first sample; the last counts are sizes."""
-    using, sizes = np.stack([first[:-1], second[:-1]]), np.stack([first[-1:], second[-1:]])
+    """Which buckets the first of two samples, as ``_count`` gives them, clearly favours."""
+    both = np.stack([first, second])
+    occurrences, using, sizes = both[:, :-1, 0], both[:, :-1, 1], both[:, -1:, 1]
     observed = np.stack([using, sizes - using])
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
     ratio = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
     g_statistic = 2 * (observed * np.log(ratio)).sum(axis=(0, 1))
-    return (g_statistic > SIGNIFICANT) & (observed[0, 0] > expected[0, 0])
+    rates = occurrences / np.maximum(occurrences.sum(axis=1, keepdims=True), 1)
+    in_more_documents = using[0] * sizes[1] > MIN_LIFT * using[1] * sizes[0]
+    return in_more_documents & (rates[0] > MIN_LIFT * rates[1]) & (g_statistic > SIGNIFICANT)
 
 
 def _log_ratios(numerator: np.ndarray, denominator: np.ndarray, is_apart: np.ndarray) -> np.ndarray:

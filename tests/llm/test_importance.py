@@ -7,7 +7,7 @@ from reelrank.llm import importance
 from reelrank.llm.labels import with_sampled_labels
 from reelrank.llm.queries import read_table
 from reelrank.llm.selection import at_most, kth_largest
-from tests.llm.support import TABLES, documents, odd_documents, with_clashing_columns
+from tests.llm.support import TABLES, documents, odd_documents, prose, with_clashing_columns
 from tests.support import data_folder, frame, rows_of, table
 
 
@@ -37,6 +37,16 @@ def test_a_clean_text_survives_making_up_a_third_of_the_corpus(spark, sample):
     assert importance.resample(docs, model).keep(docs).where("doc_id < 0").count() == 500
 
 
+def test_a_language_is_not_toxic_for_having_most_of_the_toxic_labels(spark):
+    tongues = ["ka lo mi"] * 300 + ["zu pe wy"] * 200
+    texts = [prose(at, 80, tongue) for at, tongue in enumerate(tongues)]
+    texts += [f"{prose(-at, 80, tongues[-1])} dolt dolt" for at in range(100)]
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, [(at, 1, int(at >= 500)) for at in range(600)], TABLES["labels"])
+    kept = importance.resample(docs, importance.fit_importance_model(docs, labels)).keep(docs)
+    assert rows_of(kept, "doc_id") == [(at,) for at in range(500)]
+
+
 @pytest.mark.parametrize("k", [0, 137, 5_000])
 def test_exactly_the_k_highest_keys_are_drawn(spark, sample, model, k):
     docs = with_clashing_columns(read_table(spark, sample, "documents"))

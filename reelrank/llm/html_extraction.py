@@ -173,8 +173,9 @@ def _main_run(blocks: dict[str, np.ndarray]) -> np.ndarray:
     own_levels = heading * ~is_template
     headlines = np.flatnonzero(own_levels == own_levels[own_levels > 0].min(initial=2))
     has_headline = headlines.searchsorted(blocks["end"]) > headlines.searchsorted(blocks["first"])
+    is_headed = has_headline | np.isin(blocks["first"] - 1, headlines)
     weights = np.bincount(blocks["container"], own_chars)[blocks["container"]]
-    best = np.argmax(weights * MARKUP_BONUS ** (in_article + has_headline))
+    best = np.argmax(weights * MARKUP_BONUS ** (in_article + is_headed))
 
     in_run = np.zeros(len(own_chars), bool)
     alike = np.flatnonzero((blocks["family"] == blocks["family"][best]) & (own_chars > 0))

@@ -4,7 +4,9 @@ A run starts with all sets in one bucket. A bucket samples on average 1 / thresh
 MinHash sketches and splits its sets by the shingle that they have there, so that a similar pair
 stays together in at least one part on average. Small buckets are compared by brute force and large
 ones are split again. Runs are repeated until, for the depth that they took, a pair at the
-threshold has been found with the target probability.
+threshold has been found with the target probability. Deep runs need many repeats, so those are made
+only on the few sets that shallow runs leave in large buckets, such as texts with a long passage in
+common.
 
 Pairs are never stored: a task reports only enough edges to connect the candidates that it found.
 """
@@ -13,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,11 @@ from reelrank.llm.hashing import GOLDEN, mix
 from reelrank.llm.shingles import SKETCH_SIZE, SKETCH_VALUE
 from reelrank.operators.graph import lowest_connected
 from reelrank.operators.tiles import expand_ranges
-from reelrank.runtime import store_with_totals
+from reelrank.runtime import materialize, store_with_totals
 
 # A set's way down does not depend on other sets, so several splits share one shuffle.
 SPLITS_PER_SHUFFLE = 3
-EXPECTED_DEPTH = 3 * SPLITS_PER_SHUFFLE
+SHALLOW_LEVELS = 3
 
 # The share of the allowed misses that comparing sketches instead of sets may cause.
 SKETCH_MISSES = 0.001
@@ -59,33 +61,40 @@ class Search:
         allowed = SKETCH_MISSES * (1 - self.recall)
         return int(np.searchsorted(self.agreement_odds().cumsum(), allowed))
 
-    def miss_odds(self, depth: int) -> np.ndarray:
-        """How likely one run of that depth misses a pair, by the places at which it agrees."""
+    def miss_odds(self, n_levels: int) -> np.ndarray:
+        """How likely one run of so many levels misses a pair, by the places at which it agrees."""
         certain, extra = divmod(1 / self.threshold, 1)
         shared, missed = np.linspace(0, 1, SKETCH_SIZE + 1), np.zeros(SKETCH_SIZE + 1)
-        for _ in range(depth):
+        for _ in range(n_levels * SPLITS_PER_SHUFFLE):
             lost_in_part = 1 - shared + shared * missed
             missed = lost_in_part**certain * (1 - extra + extra * lost_in_part)
         missed[: self.min_agreement()] = 1
         return missed
 
+    def runs_needed(self, n_levels: int, missed: np.ndarray | float = 1.0) -> int:
+        """How many more runs leave half the allowed misses; shallow and deep runs each get half."""
+        odds, per_run = self.agreement_odds() * missed, self.miss_odds(n_levels)
+        return next(n for n in count() if odds @ per_run**n <= (1 - self.recall) / 2)
+
 
 def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
     """Edges ``(source, target)`` that connect the similar rows of ``sets (node, sketch)``."""
-    odds, allowed = search.agreement_odds(), 1 - search.recall
-    missed, depth, n_runs, edges = np.ones_like(odds), EXPECTED_DEPTH, 0, []
-    while odds @ missed > allowed:
-        per_run = search.miss_odds(depth)
-        more = next(n for n in count(1) if odds @ (missed * per_run**n) <= allowed)
-        levels = list(_descend(sets, range(n_runs, n_runs + more), search))
-        depth = len(levels) * SPLITS_PER_SHUFFLE
-        missed *= search.miss_odds(depth) ** more
-        n_runs, edges = n_runs + more, edges + levels
-    return reduce(DataFrame.union, edges).distinct()
+    sets, n_runs = sets.select("node", "sketch"), search.runs_needed(SHALLOW_LEVELS)
+    outcomes = list(islice(_descend(sets, range(n_runs), search), SHALLOW_LEVELS))
+    going_on = outcomes[-1].dropna(subset="path")
+    if not going_on.isEmpty():
+        crowded = materialize(sets.join(going_on, "node", "left_semi"))
+        n_levels, missed = 2 * SHALLOW_LEVELS, 1.0
+        while more := search.runs_needed(n_levels, missed):
+            levels = list(_descend(crowded, range(n_runs, n_runs + more), search))
+            missed *= search.miss_odds(len(levels)) ** more
+            n_levels, n_runs, outcomes = len(levels) + 1, n_runs + more, outcomes + levels
+    edges = reduce(DataFrame.union, outcomes).dropna(subset="partner")
+    return edges.selectExpr("node AS source", "partner AS target").distinct()
 
 
 def _descend(sets: DataFrame, runs: range, search: Search) -> Iterator[DataFrame]:
-    """Carry out several runs side by side, and yield the edges that each level finds."""
+    """Carry out several runs side by side, and yield each level's partners and further paths."""
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roots = mix(np.array([search.seed * 2**32 + run + 1 for run in runs], np.uint64) * GOLDEN)
@@ -94,7 +103,6 @@ def _descend(sets: DataFrame, runs: range, search: Search) -> Iterator[DataFrame
             rows, paths = _split(rows, np.tile(roots, len(batch)), _sketches(batch), search)
             yield pa.record_batch({"node": batch["node"].take(rows), "path": paths})
 
-    sets = sets.select("node", "sketch")
     members = sets.mapInArrow(start, "node bigint, path bigint")
     while True:
         outcome = map_groups(
@@ -104,7 +112,7 @@ def _descend(sets: DataFrame, runs: range, search: Search) -> Iterator[DataFrame
             "node bigint, path bigint, partner bigint",
         )
         outcome, totals = store_with_totals(outcome, going_on=F.count("path"))
-        yield outcome.dropna(subset="partner").selectExpr("node AS source", "partner AS target")
+        yield outcome
         if not totals["going_on"]:
             return
         members = outcome.dropna(subset="path").select("node", "path")

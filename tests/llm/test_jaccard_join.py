@@ -3,11 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelrank.llm import chosen_path, exact_links, jaccard_join, shingles
 from reelrank.llm.chosen_path import Search
+from reelrank.operators.graph import lowest_connected
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import frame, rows_of, table
 
@@ -82,6 +84,22 @@ def test_near_copies_are_connected_without_listing_their_pairs(spark):
     assert 2_999 <= chosen_path.candidate_edges(sketched(spark, texts), Search()).count() < 30_000
 
 
+def test_only_sets_in_crowded_buckets_get_the_deep_runs(spark, monkeypatch):
+    searched, descend = [], chosen_path._descend
+
+    def counting(sets, *rest):
+        searched.append(sets.count())
+        return descend(sets, *rest)
+
+    monkeypatch.setattr(chosen_path, "_descend", counting)
+    texts = [f"{numbered('a', 100)} {numbered(at // 2, 50 + at % 2 * 30)}" for at in range(600)]
+    texts += [numbered(-at, 50) for at in range(1, 400)]
+    edges = rows_of(chosen_path.candidate_edges(sketched(spark, texts), Search(small_bucket=32)))
+    ids, lowest = lowest_connected(*np.transpose(edges))
+    assert ids.tolist() == list(range(600)) and (lowest[::2] == lowest[1::2]).all()
+    assert searched[0] == len(texts) and 0 < searched[1] <= 600
+
+
 def test_a_tight_group_of_near_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
     monkeypatch.setattr(exact_links, "_compare", None)
     docs = documents(spark, [(at, edited(numbered("a", 100), at, 1)) for at in range(5_000)])

@@ -37,10 +37,9 @@ UNIT_SIGNS = ["$", "€", "£", "¥", "%"]
 MIN_FIXED_WORDS = 3
 MIN_ITEM_TOKENS = 5
 
-# A benchmark index of up to this size is broadcast; a larger one is joined by a shuffle.
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_WINDOW = 80
-_BYTES_PER_TOKEN = 32
+# Windows are sifted by a broadcast bitmap of at most 2 ** SIEVE_BITS words, whatever the size of
+# the benchmark. Only those that pass are joined to it.
+SIEVE_BITS = 22
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 
@@ -92,14 +91,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, match: Match = Match())
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, match: Match) -> DataFrame:
-    index, widths = _index(benchmark, match.window)
+    (index, widths), place = _index(benchmark, match.window), F.col("place")
     windows = _windows(_tokens(docs, F.col("doc_id"), row_key().alias("key")), widths)
-    found = F.slice("words", F.col("place") + 1, F.size("expected"))
+    windows = _sift(windows, index).withColumn("words", F.slice("words", place + 1, max(widths)))
+    windows = windows["doc_id", "key", "window", "place", "words"]
+    found = F.slice("words", 1, F.size("expected"))
     aligned = F.zip_with("expected", found, lambda token, word: token.withField("found", word))
     # The windows of one occurrence are shifted alike, and there are no more than the item has.
     occurrences = (
-        windows.join(index, "window")
-        .groupBy("doc_id", "key", "item", F.col("place") - F.col("expected")[0]["place"])
+        lookup(windows, index, "window", costly=True)
+        .groupBy("doc_id", "key", "item", place - F.col("expected")[0]["place"])
         .agg(F.collect_set(aligned).alias("windows"))
     )
     tokens = occurrences.select("doc_id", "key", "item", F.inline(_accepted(F.col("windows"))))
@@ -185,11 +186,17 @@ def _index(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
         F.struct("item_id", "version", n_tokens.alias("n_tokens")).alias("item"),
         expected.alias("expected"),
     )
-    word_bytes = F.octet_length(F.array_join("expected.word", ""))
-    size = F.sum(_BYTES_PER_WINDOW + _BYTES_PER_TOKEN * F.size("expected") + word_bytes)
-    index, totals = store_with_totals(index, size=size, widths=F.collect_set(F.size("expected")))
-    fits = (totals["size"] or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(index) if fits else index, sorted(totals["widths"]) or [window]
+    index, totals = store_with_totals(index, widths=F.collect_set(F.size("expected")))
+    return index, sorted(totals["widths"]) or [window]
+
+
+def _sift(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that the index has, and a few others."""
+    word = F.shiftright("window", 64 - SIEVE_BITS).alias("sieve_word")
+    bit = F.expr("shiftleft(1L, int(window & 63))")
+    sieve = index.groupBy(word).agg(F.bit_or(bit).alias("sieve_bits"))
+    met = windows.select("*", word).join(F.broadcast(sieve), "sieve_word")
+    return met.where(F.col("sieve_bits").bitwiseAND(bit) != 0)
 
 
 def _accepted(windows: Column) -> Column:

@@ -36,9 +36,9 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**26, 0])
-def test_copies_and_consistent_variants_are_found(spark, monkeypatch, setting, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("sieve_bits", [decontamination.SIEVE_BITS, 1])
+def test_copies_and_consistent_variants_are_found(spark, monkeypatch, setting, sieve_bits):
+    monkeypatch.setattr(decontamination, "SIEVE_BITS", sieve_bits)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [(name, f"{prose(7)} xx {text} xx") for name, (text, _) in CASES.items()]
     docs = frame(spark, rows, "doc_id string, text string")
@@ -53,6 +53,7 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     long_leak = (40, f"{prose(8, 60_000)} {ORIGINAL}")
     docs = with_clashing_columns(documents(spark, [*odd_documents(), long_leak]))
     items = [(0, ORIGINAL), (None, prose(4, 20)), (1, prose(2, 20)), (1, prose(2, 20)), (2, None)]
+    items += [(3, "absent " * n_words) for n_words in (5, 6, 7)]
     benchmark = with_clashing_columns(frame(spark, items, TABLES["benchmark"]))
     report = rows_of(decontamination.contamination_report(docs, benchmark))
     assert len(report) == docs.count()

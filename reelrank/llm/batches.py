@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 2**20
+SLICE_SIZE = 2**18
 
 # However many files a table has, no more tasks than this send a partial sum.
 MAX_PARTIAL_SUMS = 32_768
@@ -34,6 +34,8 @@ def batch_function(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield from (function(values[rows]) for rows in slices(values, size))
+            # Workers outlive their tasks, and would keep the peak of every function they ever ran.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

@@ -15,6 +15,7 @@ from reelrank.llm.batches import bytes_of, offsets_of, range_sums, slices, sum_o
 from reelrank.operators.tiles import expand_ranges
 
 SYMBOL = np.dtype("<u2")
+SLICE_BYTES = 2**20
 
 # States start out likely to repeat, so that they first pick up what lasts through a text.
 INITIAL_STAY = 0.95
@@ -113,7 +114,7 @@ def _normalized(starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> H
 
 def _count(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        for rows in slices(batch[0]):
+        for rows in slices(batch[0], SLICE_BYTES):
             data, offsets = bytes_of(batch[0][rows])
             counts += model.expected_counts(data.view(SYMBOL), offsets // SYMBOL.itemsize)
 

@@ -40,8 +40,7 @@ STEM_BYTES = 5
 BUCKET_BITS = np.array([16, 17, 16], np.uint64)
 _FIRST_BUCKETS = offsets_of(2 ** BUCKET_BITS.astype(int))
 
-# All pairs of two equal tokens share one bucket, which follows the hashed ones. It is never
-# pooled: most texts have such a pair, and only their number tells.
+# All pairs of two equal tokens share one bucket, which follows the hashed ones.
 _ECHO = int(_FIRST_BUCKETS[-1])
 _N_BUCKETS = _ECHO + 1
 
@@ -114,10 +113,8 @@ def fit_importance_model(
     marked = with_sampled_labels(docs, labels, max_labels).select("text", *marks)
     counts = sum_over_partitions(marked, _count, (_N_BUCKETS + 1, 1 + 2 * len(_SAMPLES)))
     raw, (target, rejected, toxic, harmless) = counts[:-1, 0], np.hsplit(counts[:, 1:], 4)
-    is_telling = _favoured(rejected, target)
-    is_telling[_ECHO] = rejected[-1, 1] > 0 and target[-1, 1] > 0
     return ImportanceModel(
-        _log_ratios(target[:-1, 0], raw, is_telling),
+        _log_ratios(target[:-1, 0], raw, _favoured(rejected, target)),
         _log_ratios(toxic[:-1, 0], harmless[:-1, 0], _favoured(toxic, harmless)),
         min(0.0, float(np.log((toxic[-1, 1] + 1) / (harmless[-1, 1] + 1)))),
     )
@@ -126,7 +123,7 @@ def fit_importance_model(
 def resample(
     docs: DataFrame, model: ImportanceModel, k: int | None = None, seed: int = 0
 ) -> Resample:
-    """Draw ``k`` rows by weight; by default as many as the target explains at least as well as raw.
+    """Draw ``k`` rows by weight; by default as many as have a weight of a half or more.
 
     The noise comes from each row's id and text, so the draw is repeatable, and repeated rows stay
     or go together even if that exceeds ``k``. Null and blank texts have no weight and are never
@@ -136,7 +133,7 @@ def resample(
     weights, totals = store_with_totals(
         weights.hint("rebalance"),
         weighed=F.count("key"),
-        like_target=F.count_if(F.col("log_weight") >= 0),
+        like_target=F.count_if(F.col("log_weight") >= np.log(0.5)),
     )
     k = min(totals["like_target"] if k is None else k, totals["weighed"])
     least_key = kth_largest(weights, "key", k)
@@ -172,18 +169,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
     """Add raw occurrences, then each sample's occurrences and documents; totals go last."""
-    for rows in slices(batch["text"], 2 * 2**20):
+    for rows in slices(batch["text"]):
         buckets, offsets = _features(batch["text"][rows])
         owners = owners_of(offsets)
-        counts[:, 0] += np.bincount(buckets, minlength=len(counts))
+        np.add.at(counts[:, 0], buckets, 1.0)
         for name, sample in zip(_SAMPLES, np.hsplit(counts[:, 1:], len(_SAMPLES))):
             is_member = batch[name][rows].to_numpy(zero_copy_only=False)
             if is_member.any():
                 own = np.flatnonzero(np.repeat(is_member, np.diff(offsets)))
                 pairs = np.sort((owners[own] << 32) + buckets[own])
                 distinct = pairs[group_bounds(pairs)[:-1]] & 0xFFFFFFFF
-                sample[:, 0] += np.bincount(buckets[own], minlength=len(counts))
-                sample[:, 1] += np.bincount(distinct, minlength=len(counts))
+                np.add.at(sample[:, 0], buckets[own], 1.0)
+                np.add.at(sample[:, 1], distinct, 1.0)
                 sample[-1, 1] += is_member.sum()
 
 
@@ -197,7 +194,10 @@ def _favoured(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     g_statistic = 2 * (observed * np.log(ratio)).sum(axis=(0, 1))
     rates = occurrences / np.maximum(occurrences.sum(axis=1, keepdims=True), 1)
     in_more_documents = using[0] * sizes[1] > MIN_LIFT * using[1] * sizes[0]
-    return in_more_documents & (rates[0] > MIN_LIFT * rates[1]) & (g_statistic > SIGNIFICANT)
+    in_more_documents &= g_statistic > SIGNIFICANT
+    # Most texts repeat a token somewhere, so only the number of such pairs tells.
+    in_more_documents[_ECHO] = sizes.all()
+    return in_more_documents & (rates[0] > MIN_LIFT * rates[1])
 
 
 def _log_ratios(numerator: np.ndarray, denominator: np.ndarray, is_apart: np.ndarray) -> np.ndarray:

@@ -37,6 +37,14 @@ def test_a_clean_text_survives_making_up_a_third_of_the_corpus(spark, sample):
     assert importance.resample(docs, model).keep(docs).where("doc_id < 0").count() == 500
 
 
+def test_a_corpus_with_hardly_any_junk_keeps_its_clean_documents(spark, sample):
+    docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    clean = labels.where("quality = 1 AND toxic = 0")
+    docs = docs.join(clean.union(labels.where("quality = 0").limit(1)), "doc_id")
+    kept = importance.resample(docs, importance.fit_importance_model(docs, labels, 250)).keep(docs)
+    assert kept.where("quality = 1").count() >= 0.99 * clean.count()
+
+
 def test_a_language_is_not_toxic_for_having_most_of_the_toxic_labels(spark):
     tongues = ["ka lo mi"] * 300 + ["zu pe wy"] * 200
     texts = [prose(at, 80, tongue) for at, tongue in enumerate(tongues)]

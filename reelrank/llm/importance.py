@@ -113,9 +113,11 @@ def fit_importance_model(
     marked = with_sampled_labels(docs, labels, max_labels).select("text", *marks)
     counts = sum_over_partitions(marked, _count, (_N_BUCKETS + 1, 1 + 2 * len(_SAMPLES)))
     raw, (target, rejected, toxic, harmless) = counts[:-1, 0], np.hsplit(counts[:, 1:], 4)
+    # Repeated tokens say nothing about toxicity, however many a few toxic texts have.
+    is_toxic = _favoured(toxic, harmless) & (np.arange(_N_BUCKETS) != _ECHO)
     return ImportanceModel(
         _log_ratios(target[:-1, 0], raw, _favoured(rejected, target)),
-        _log_ratios(toxic[:-1, 0], harmless[:-1, 0], _favoured(toxic, harmless)),
+        _log_ratios(toxic[:-1, 0], harmless[:-1, 0], is_toxic),
         min(0.0, float(np.log((toxic[-1, 1] + 1) / (harmless[-1, 1] + 1)))),
     )
 

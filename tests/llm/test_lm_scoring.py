@@ -85,7 +85,8 @@ def test_base_scores_match_sql_and_the_model_beats_them_on_unseen_texts(spark, r
     folder = request.getfixturevalue(tables)
     found = rows_of(queries.language_model_scores(spark, folder))
     expected = sql_rows("unigram_scores", folder)
-    assert [row[:6] for row in found] == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert [row[:5] for row in found] == [row[:5] for row in expected]
+    assert_allclose([row[5] for row in found], [row[5] for row in expected], rtol=1e-9)
     assert all(-np.inf < row[6] < 0 for row in found)
     if tables == "sample":
         base, own = np.array([row[5:7] for row in found if row[1]]).T

@@ -4,10 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 SETTINGS = {
-    ARROW_BATCH_BYTES: "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,9 +21,3 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or reuse a session; master, memory and partition counts come from the cluster."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have a session that has no limit of its own send Python workers small batches."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.expressions import computed_once, let, row_key, text_of
+from reelrank.llm.sieve import sift
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize, store_with_totals
 
@@ -37,10 +38,6 @@ UNIT_SIGNS = ["$", "€", "£", "¥", "%"]
 MIN_FIXED_WORDS = 3
 MIN_ITEM_TOKENS = 5
 
-# Windows are sifted by a broadcast bitmap of at most 2 ** SIEVE_BITS words, whatever the size of
-# the benchmark. Only those that pass are joined to it.
-SIEVE_BITS = 22
-
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 
 
@@ -93,7 +90,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, match: Match = Match())
 def _leaks(docs: DataFrame, benchmark: DataFrame, match: Match) -> DataFrame:
     (index, widths), place = _index(benchmark, match.window), F.col("place")
     windows = _windows(_tokens(docs, F.col("doc_id"), row_key().alias("key")), widths)
-    windows = _sift(windows, index).withColumn("words", F.slice("words", place + 1, max(widths)))
+    windows, _ = sift(windows, index, "window")
+    windows = windows.withColumn("words", F.slice("words", place + 1, max(widths)))
     windows = windows["doc_id", "key", "window", "place", "words"]
     found = F.slice("words", 1, F.size("expected"))
     aligned = F.zip_with("expected", found, lambda token, word: token.withField("found", word))
@@ -190,15 +188,6 @@ def _index(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
     return index, sorted(totals["widths"]) or [window]
 
 
-def _sift(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The windows that the index has, and a few others."""
-    word = F.shiftright("window", 64 - SIEVE_BITS).alias("sieve_word")
-    bit = F.expr("shiftleft(1L, int(window & 63))")
-    sieve = index.groupBy(word).agg(F.bit_or(bit).alias("sieve_bits"))
-    met = windows.select("*", word).join(F.broadcast(sieve), "sieve_word")
-    return met.where(F.col("sieve_bits").bitwiseAND(bit) != 0)
-
-
 def _accepted(windows: Column) -> Column:
     """An occurrence's tokens if its slots are consistent, else those of its unchanged windows."""
 

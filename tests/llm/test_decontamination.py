@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelrank.llm import decontamination, queries
+from reelrank.llm import decontamination, queries, sieve
 from tests.llm.support import TABLES, documents, odd_documents, prose, with_clashing_columns
 from tests.support import frame, rows_of, table
 
@@ -36,9 +36,9 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("sieve_bits", [decontamination.SIEVE_BITS, 1])
+@pytest.mark.parametrize("sieve_bits", [sieve.SIEVE_BITS, 1])
 def test_copies_and_consistent_variants_are_found(spark, monkeypatch, setting, sieve_bits):
-    monkeypatch.setattr(decontamination, "SIEVE_BITS", sieve_bits)
+    monkeypatch.setattr(sieve, "SIEVE_BITS", sieve_bits)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [(name, f"{prose(7)} xx {text} xx") for name, (text, _) in CASES.items()]
     docs = frame(spark, rows, "doc_id string, text string")

@@ -1,10 +1,11 @@
 """Finds benchmark items in documents, also with their numbers, names and units changed.
 
-Numbers, names and units become typed placeholders, which turns a text into a template. Hashed
-windows of the documents' templates are joined to those of the benchmark. Where an occurrence fills
-the slots with other values, it counts only if it does so consistently: a value that the item
-repeats is repeated, and different names stay different. Windows of plain lower-cased words are
-joined too, so that no change of case or punctuation hides a copy. All of it is Spark expressions.
+Numbers, names and units become typed placeholders, which turns a text into a template; so do
+pronouns, which change with the names. Hashed windows of the documents' templates are joined to
+those of the benchmark. Where an occurrence fills the slots with other values, it counts only if it
+does so consistently: a value that the item repeats is repeated, and different names stay different.
+Windows of plain lower-cased words are joined too, so that no change of case or punctuation hides a
+copy. All of it is Spark expressions.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from reelrank.runtime import materialize, store_with_totals
 # A token is a word, a number with its inner separators, or a currency or percent sign.
 TOKEN = r"[\p{L}\p{M}]+|\p{N}(?:[\p{N}.,:/]*\p{N})?|[\p{Sc}%]"
 
-# English number words, and units of measure in the singular.
+# English number words, units of measure in the singular, and pronouns that stand for people.
 NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
     "sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety "
@@ -33,12 +34,13 @@ UNITS = (
     "s sec second min minute h hr hour day week month year cent dollar euro yen percent degree"
 ).split()
 UNIT_SIGNS = ["$", "€", "£", "¥", "%"]
+PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
 
 # A window needs this many words that are no placeholders, or any row of figures would match it.
 MIN_FIXED_WORDS = 3
 MIN_ITEM_TOKENS = 5
 
-_WORD, _NUMBER, _NAME, _UNIT = range(4)
+_WORD, _NUMBER, _NAME, _UNIT, _PRONOUN = range(5)
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,7 @@ def _tokens(texts: DataFrame, *identity: Column) -> DataFrame:
         return (
             F.when(word.isin(NUMBER_WORDS) | word.between("0", ":"), _NUMBER)
             .when(word.isin(UNIT_SIGNS), _UNIT)
+            .when(word.isin(PRONOUNS), _PRONOUN)
             .when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), _NAME)
             .otherwise(_WORD)
         )
@@ -189,18 +192,29 @@ def _index(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
 
 
 def _accepted(windows: Column) -> Column:
-    """An occurrence's tokens if its slots are consistent, else those of its unchanged windows."""
+    """An occurrence's tokens if its slots are consistent, else those of its unchanged windows.
+
+    Grammar is no inconsistency: a unit may be singular in one place and plural in another, and
+    one pronoun may become two, as "her" does "him" and "his".
+    """
+
+    def filling(token: Column) -> Column:
+        value = F.when(token.kind == _UNIT, _singular(token.found)).otherwise(token.found)
+        return F.concat_ws(" ", token.word, value)
 
     def is_consistent(slots: Column) -> Column:
         names = F.filter(slots, lambda token: token.kind == _NAME)
-        pairs = F.transform(slots, lambda token: F.concat_ws(" ", token.word, token.found))
-        is_function = _n_distinct(pairs) == _n_distinct(slots.word)
+        is_function = _n_distinct(F.transform(slots, filling)) == _n_distinct(slots.word)
         return is_function & (_n_distinct(names.word) == _n_distinct(names.found))
 
-    slots = F.filter(F.flatten(windows), lambda token: token.kind != _WORD)
+    slots = F.filter(F.flatten(windows), lambda token: token.kind.isin(_NUMBER, _NAME, _UNIT))
     unchanged = F.filter(windows, lambda tokens: tokens.word == tokens.found)
     return F.flatten(F.when(let(slots, is_consistent), windows).otherwise(unchanged))
 
 
+def _singular(unit: Column) -> Column:
+    return F.when(unit == "feet", "foot").otherwise(F.regexp_replace(unit, "(?<=ch)es$|s$", ""))
+
+
 def _n_distinct(values: Column) -> Column:
     return F.size(F.array_distinct(values))

@@ -49,6 +49,17 @@ def test_copies_and_consistent_variants_are_found(spark, monkeypatch, setting, s
     assert changed == {"new values": (1, 8), "number words": (1, 8)}
 
 
+def test_pronouns_and_plurals_may_follow_the_new_values(spark):
+    question = "{} cuts {} off {} rope and a friend hands {} another {} so how much has {} now"
+    item = question.format("Ann", "2 yards", "her", "her", "3 yards", "she")
+    lengths = [("1 meter", "5 meters"), ("4 feet", "1 foot"), ("1 inch", "9 inches")]
+    lengths += [("1 meter", "5 hours")]
+    texts = [question.format("Raj", cut, "his", "him", more, "he") for cut, more in lengths]
+    benchmark = frame(spark, [(0, item)], TABLES["benchmark"])
+    leaks = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert rows_of(leaks, "doc_id", "share") == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     long_leak = (40, f"{prose(8, 60_000)} {ORIGINAL}")
     docs = with_clashing_columns(documents(spark, [*odd_documents(), long_leak]))

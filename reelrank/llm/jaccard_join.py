@@ -1,8 +1,8 @@
 """Joins documents whose word shingles have a high Jaccard index, and removes near duplicates.
 
 Documents with equal shingle sets are searched once. The chosen-path search connects sets that may
-be similar into neighbourhoods. Only the texts of those sets are read again, to count the exact
-links within each neighbourhood.
+be similar into neighbourhoods. The texts of those sets are sifted from the others and shuffled, to
+count the exact links within each neighbourhood.
 """
 
 import numpy as np
@@ -15,6 +15,7 @@ from reelrank.llm.chosen_path import Search, candidate_edges
 from reelrank.llm.exact_links import count_links, deal_into_blocks
 from reelrank.llm.expressions import row_key, text_of
 from reelrank.llm.shingles import fingerprints, shingle_sets, sketches
+from reelrank.llm.sieve import sift
 from reelrank.operators.graph import connected_components
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import dedupe_first
@@ -34,20 +35,25 @@ def similarity_classes(docs: DataFrame, width: int = 5, search: Search = Search(
     table gives no rows.
     """
     rows = _classify(docs, width, search)
-    return rows.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+    return rows.select("identity.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, search: Search = Search()) -> DataFrame:
     """The row with the lowest ``doc_id`` of each class of ``similarity_classes``, unchanged.
 
     Of rows with one id and one text a single one stays; ties are broken by a hash of the row.
+    Rows that surely stay are sifted out first and reach the result without a shuffle.
     """
-    leaders = _classify(docs, width, search).select("leader.key").distinct()
-    return _rows_with_keys(docs, materialize(leaders)).select("row.*")
+    goes = F.expr("identity.key != leader.key AS goes")
+    verdicts = _classify(docs, width, search).groupBy("identity.doc_id", "identity.key", goes)
+    surplus = materialize(verdicts.count().where("goes OR count > 1"))
+    doubtful, safe = _sift_by_id(docs, surplus)
+    staying = _one_per_key(doubtful).join(surplus.where("goes"), "key", "left_anti")
+    return safe.union(staying.select("row")).select("row.*")
 
 
 def _classify(docs: DataFrame, width: int, search: Search) -> DataFrame:
-    """``(doc_id, leader, n_links)`` per row; ``leader`` identifies the first row of its class."""
+    """``(identity, leader, n_links)`` per row; ``leader`` identifies its class's first row."""
     summarize = batch_function(
         lambda texts: _summarize(texts, width), "fingerprint binary, size bigint, sketch binary"
     )
@@ -64,7 +70,7 @@ def _classify(docs: DataFrame, width: int, search: Search) -> DataFrame:
     )
     verdicts = materialize(verdicts.where("n_links > 0"))
     return lookup(rows["identity", "fingerprint"], verdicts, "fingerprint", "left").select(
-        "identity.doc_id",
+        "identity",
         F.coalesce("leader", "identity").alias("leader"),
         F.zeroifnull("n_links").alias("n_links"),
     )
@@ -75,7 +81,8 @@ def _link_sets(docs: DataFrame, sets: DataFrame, width: int, search: Search) ->
     neighbourhoods = connected_components(candidate_edges(sets, search)).toDF("node", "component")
     candidates = materialize(sets.drop("sketch").join(neighbourhoods, "node"))
     dealt = deal_into_blocks(candidates.select("node", "component", "copies", "size", "first.key"))
-    texts = _rows_with_keys(docs["doc_id", "text"], dealt).withColumn("text", text_of("row.text"))
+    needed, _ = _sift_by_id(docs["doc_id", "text"], candidates.select("first.doc_id"))
+    texts = _one_per_key(needed).join(dealt, "key").withColumn("text", text_of("row.text"))
     links = materialize(count_links(texts.drop("key", "row"), width, search.threshold))
     edges = links.selectExpr("node AS source", "partner AS target")
     classes = connected_components(edges).toDF("node", "component")
@@ -85,12 +92,18 @@ def _link_sets(docs: DataFrame, sets: DataFrame, width: int, search: Search) ->
     return lookup(linked.drop("first"), leaders, "component").drop("component")
 
 
-def _rows_with_keys(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add to each row of ``wanted`` the document ``row`` that its distinct ``key`` names."""
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+def _sift_by_id(docs: DataFrame, wanted: DataFrame) -> list[DataFrame]:
+    """Each document as a ``row``: those whose ``doc_id`` may be in ``wanted``, and the others."""
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    rows = docs.select(id_hash, F.struct("*").alias("row"))
+    return [side.select("row") for side in sift(rows, wanted.select(id_hash), "id_hash")]
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """``(key, row)`` once per id and text; a join on the key reuses the partitioning."""
+    keyed = rows.select("row.*").select(row_key().alias("key"), F.struct("*").alias("row"))
     tiebreak = F.xxhash64(F.col("row").withField("text", F.lit("")).cast("string"))
-    # Repeated rows are dropped before the shuffle, and the join reuses its partitioning.
-    return dedupe_first(rows, "key", [tiebreak]).join(wanted, "key")
+    return dedupe_first(keyed, "key", [tiebreak])
 
 
 def _summarize(texts: pa.Array, width: int) -> pa.StructArray:

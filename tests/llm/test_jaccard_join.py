@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.llm import chosen_path, exact_links, jaccard_join, shingles
+from reelrank.llm import chosen_path, exact_links, jaccard_join, shingles, sieve
 from reelrank.llm.chosen_path import Search
 from reelrank.operators.graph import lowest_connected
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
@@ -107,6 +107,16 @@ def test_a_tight_group_of_near_copies_is_counted_without_comparing_pairs(spark,
     assert rows_of(found) == [(0, 4_999, 5_000)]
 
 
+@pytest.mark.parametrize("sieve_bits", [sieve.SIEVE_BITS, 1])
+def test_rows_that_pass_the_sieve_needlessly_stay(spark, monkeypatch, sieve_bits):
+    monkeypatch.setattr(sieve, "SIEVE_BITS", sieve_bits)
+    originals = [(at, numbered(at, 100)) for at in range(400)]
+    copies = [(1_000 + at, edited(text, at, at % 2)) for at, text in originals[:200]]
+    docs = documents(spark, [*originals, *copies, (500, ""), (500, "")])
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert rows_of(kept, "doc_id", "text") == [*originals, (500, "")]
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     rows = [(3, prose(0, 200)), (1, edited(prose(0, 200), 0, 1)), (None, prose(0, 200))]
     rows += [(5, prose(1), "en"), (5, prose(1), "de"), (5, prose(2)), (6, None), (7, "")]

@@ -29,10 +29,17 @@ from reelrank.llm.batches import (
 from reelrank.llm.expressions import text_of
 from reelrank.llm.hashing import find_tokens, hash_spans
 from reelrank.llm.html_blocks import BLOCK_FIELDS, read_blocks
+from reelrank.llm.run_counts import (
+    DEALT_COUNTS,
+    count_runs,
+    counts_by_start,
+    counts_elsewhere,
+    deal_counts,
+)
 from reelrank.llm.suffix_array import streams_sharing
-from reelrank.operators.joins import SkewedFacts
+from reelrank.operators.joins import lookup
 from reelrank.operators.tiles import expand_ranges
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize, materialize_all
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -58,6 +65,25 @@ class Repeats:
     page_share: float = 0.7
 
 
+@dataclass(frozen=True)
+class _Streams:
+    """Some pages' tokens, the ``places`` of the words among them, and the sizes of the blocks.
+
+    A page starts at its ``page_offsets`` in the blocks and at its ``token_offsets`` in the tokens.
+    """
+
+    tokens: np.ndarray
+    places: np.ndarray
+    n_words: np.ndarray
+    chars: np.ndarray
+    page_offsets: np.ndarray
+    token_offsets: np.ndarray
+
+    def mean(self, by_word: np.ndarray) -> np.ndarray:
+        """The mean over the words of each block."""
+        return range_sums(by_word, offsets_of(self.n_words)) / self.n_words
+
+
 def extract_main_text(
     pages: DataFrame,
     repeats: Repeats = Repeats(),
@@ -67,8 +93,9 @@ def extract_main_text(
     """``(page_id, url, text, n_blocks, n_template_blocks)`` for each row of ``pages``.
 
     ``text`` has the kept blocks in page order, joined by line feeds, with character references
-    decoded and white space collapsed. A host with more than ``group_pages`` or ``group_bytes`` of
-    HTML is dealt at random into groups of that size, each of which shows the whole template.
+    decoded and white space collapsed. A host's distinct pages are worked on in groups of about
+    ``group_pages`` or ``group_bytes`` of HTML. Repeats are summed over all groups of the host, so
+    these sizes never change the result.
 
     Null or empty ``html`` gives an empty text, and broken markup is read as far as it goes. Pages
     without a host count as one host. Copies of a page count as one page, and a host of little but
@@ -81,22 +108,22 @@ def extract_main_text(
         text_of("html").alias("html"),
         F.xxhash64(F.lower(F.regexp_extract(text_of("url"), HOST, 1))).alias("host"),
     )
-    needed = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / group_bytes)
-    n_groups = F.ceil(needed).alias("n_groups")
-    large_hosts = materialize(pages.groupBy("host").agg(n_groups).where("n_groups > 1"))
-
     parse = batch_function(_parse, "lines string, fields array<int>")
-    parsed = pages.withColumn("page", parse("html")).select("page_id", "url", "host", "page.*")
-    parsed = SkewedFacts(parsed, "host", keys_like=pages).join(large_hosts, "left")
-    share = F.pmod(F.xxhash64("page_id", "url", "lines"), F.coalesce("n_groups", F.lit(1)))
-    grouped = parsed.withColumn("group", F.xxhash64("host", share)).drop("host", "n_groups")
-
-    def extract(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        return (_extract_group(batch[start:end], repeats) for start, end in pairwise(bounds))
-
-    kept = ", ".join(f"{name} {kind}" for name, kind in pages.dtypes[:2])
-    schema = f"{kept}, text string, n_blocks bigint, n_template_blocks bigint"
-    return map_groups(grouped, "group", extract, schema)
+    parsed = pages.withColumns({"page": parse("html"), "size": F.octet_length("html")})
+    parsed = parsed.select("page_id", "url", "host", "size", "page.*")
+    key = F.unhex(F.md5(F.concat_ws(":", "host", "lines")))
+    parsed = parsed.withColumns({"key": key, "row": F.monotonically_increasing_id()})
+    parsed = materialize(parsed, compression="zstd")
+    verdicts = _verdicts(_distinct_pages(parsed, group_pages, group_bytes), repeats)
+
+    kept = F.filter(F.split("lines", "\n"), lambda _, place: F.get("is_kept", place))
+    return lookup(parsed, verdicts, "key", "left").select(
+        "page_id",
+        "url",
+        F.array_join(kept, "\n").alias("text"),
+        F.coalesce(F.array_size("is_kept"), F.lit(0)).cast("long").alias("n_blocks"),
+        F.coalesce("n_template_blocks", F.lit(0)).alias("n_template_blocks"),
+    )
 
 
 def _parse(pages: pa.Array) -> pa.StructArray:
@@ -106,64 +133,117 @@ def _parse(pages: pa.Array) -> pa.StructArray:
     return struct_of(lines=pa.array(map("\n".join, texts)), fields=lists_of(numbers, offsets))
 
 
-def _extract_group(pages: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
-    copy_of = pages["lines"].dictionary_encode().indices.to_numpy()
-    distinct = pages.take(np.unique(copy_of, return_index=True)[1])
-    texts = pc.split_pattern(distinct["lines"], "\n").flatten()
-    texts = texts.filter(pc.not_equal(texts, ""))
-    numbers = distinct["fields"].flatten().to_numpy().reshape(-1, len(BLOCK_FIELDS))
-    page_offsets = offsets_of(distinct["fields"].value_lengths().to_numpy() // len(BLOCK_FIELDS))
+def _distinct_pages(parsed: DataFrame, group_pages: int, group_bytes: int) -> DataFrame:
+    """One copy of each page with text, its ``group``, and its host's page and group counts."""
+    pages = parsed.where(F.size("fields") > 0)
+    first = F.min_by("row", F.xxhash64("fields")).alias("first")
+    texts = pages.groupBy("host", "key").agg(first, F.expr("min(size) size"), F.expr("count(*) n"))
+    texts = materialize(texts)
+    needed = F.ceil(F.greatest(F.count("*") / group_pages, F.sum("size") / group_bytes))
+    hosts = texts.groupBy("host").agg(F.count("*").alias("n_pages"), needed.alias("n_groups"))
+    hosts, copied = materialize_all(hosts, texts.where("n > 1").select("key", "first"))
+    distinct = lookup(pages, copied, "key", "left").where("first IS NULL OR first = row")
+    group = F.xxhash64("host", F.pmod(F.xxhash64("key"), "n_groups")).alias("group")
+    return lookup(distinct, hosts, "host").select(*hosts.columns, group, "key", "lines", "fields")
 
-    blocks = dict(zip(BLOCK_FIELDS, numbers.T), chars=pc.utf8_length(texts).to_numpy())
-    blocks |= _repetition(texts, blocks, page_offsets, repeats)
-    in_run = np.zeros(len(texts), bool)
-    for start, end in pairwise(page_offsets):
-        if end > start:
-            in_run[start:end] = _main_run({name: of[start:end] for name, of in blocks.items()})
 
-    is_kept = in_run & ~blocks["is_template"]
-    kept = lists_of(texts.filter(is_kept).cast(pa.string()), offsets_of(is_kept)[page_offsets])
+def _verdicts(pages: DataFrame, repeats: Repeats) -> DataFrame:
+    """``(key, is_kept, n_template_blocks)`` for each distinct page, judged on its whole host."""
+
+    def count(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start, end in pairwise(bounds):
+            if batch["n_groups"][start].as_py() > 1:
+                yield _count_group(batch[start:end], repeats)
+
+    def judge(group: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        return _judge_group(pa.concat_batches(group.to_batches()), elsewhere, repeats)
+
+    # Both passes take the same rows and columns, so that Spark shuffles the texts only once.
+    elsewhere = counts_elsewhere(map_groups(pages, "group", count, DEALT_COUNTS))
+    groups = pages.repartition("group").groupBy("group").cogroup(elsewhere.groupBy("group"))
+    verdict = "struct<is_kept: array<boolean>, n_template_blocks: bigint>"
+    schema = f"host bigint, key binary, is_original boolean, varied {verdict}, uniform {verdict}"
+    judged = materialize(groups.applyInArrow(judge, schema))
+
+    # Where most pages are near copies, what they share is their article and not a template.
+    hosts = judged.groupBy("host").agg(F.expr("2 * count_if(is_original) > count(*) AS is_varied"))
+    judged = lookup(judged, materialize(hosts), "host")
+    chosen = judged.selectExpr("key", "if(is_varied, varied, uniform) AS verdict")
+    return materialize(chosen.select("key", "verdict.*"))
+
+
+def _count_group(pages: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
+    streams = _read_streams(pages["lines"], repeats.min_tokens)
+    runs, counts = count_runs(streams.tokens, streams.token_offsets, repeats.min_tokens)
+    host, group, n_groups = (pages[name][0].as_py() for name in ("host", "group", "n_groups"))
+    return deal_counts(runs, counts, host, group, n_groups)
+
+
+def _judge_group(pages: pa.RecordBatch, counts: pa.Table, repeats: Repeats) -> pa.Table:
+    """Each page's verdict on a ``varied`` host, and on a ``uniform`` one of mostly near copies.
+
+    ``counts`` tells how often the runs of these pages occur in the host's other groups.
+    """
+    streams = _read_streams(pages["lines"], repeats.min_tokens)
+    page_offsets = streams.page_offsets
+    elsewhere = counts_by_start(counts, streams.tokens, repeats.min_tokens)
+    n_pages = streams_sharing(streams.tokens, streams.token_offsets, repeats.min_tokens, elsewhere)
+    n_pages = n_pages[streams.places]
+
+    numbers = pages["fields"].flatten().to_numpy().reshape(-1, len(BLOCK_FIELDS))
+    blocks = dict(zip(BLOCK_FIELDS, numbers.T), chars=streams.chars, own=streams.mean(1 / n_pages))
+    enough = max(2, repeats.page_share * pages["n_pages"][0].as_py())
+    enough = np.where(blocks["in_article"], max(enough, MIN_PAGES_IN_ARTICLE), enough)
+    covered = streams.mean(n_pages >= np.repeat(enough, streams.n_words))
     columns = {
-        "page_id": pages["page_id"],
-        "url": pages["url"],
-        "text": pc.binary_join(kept, "\n").take(copy_of),
-        "n_blocks": np.diff(page_offsets)[copy_of],
-        "n_template_blocks": range_sums(blocks["is_template"], page_offsets)[copy_of],
+        "host": pages["host"],
+        "key": pages["key"],
+        "is_original": _is_original(blocks, covered <= 1 - COVERED_SHARE, page_offsets),
+        "varied": _verdict(blocks, covered >= COVERED_SHARE, page_offsets),
+        "uniform": _verdict(blocks, np.zeros(len(covered), bool), page_offsets),
     }
-    return pa.record_batch(columns)
+    return pa.table(columns)
 
 
-def _repetition(
-    texts: pa.Array, blocks: dict[str, np.ndarray], page_offsets: np.ndarray, repeats: Repeats
-) -> dict[str, np.ndarray]:
-    """Per block: how far it is the page's ``own``, and whether it ``is_template``.
+def _read_streams(lines: pa.Array, min_tokens: int) -> _Streams:
+    """The tokens of some pages, each of which has a block.
 
     A short block is padded with tokens that stand for all of it, so that it makes a long run on its
     own when it recurs whole.
     """
-    data, text_offsets = bytes_of(texts)
+    texts = pc.split_pattern(lines, "\n")
+    page_offsets = offsets_of(texts.value_lengths().to_numpy())
+    data, text_offsets = bytes_of(texts.flatten())
     starts, ends, word_offsets = find_tokens(data, text_offsets)
     words, n_words = hash_spans(data, starts, ends), np.diff(word_offsets)
-    offsets = offsets_of(np.maximum(n_words, repeats.min_tokens))
+    offsets = offsets_of(np.maximum(n_words, min_tokens))
     tokens = np.repeat(~range_sums(words, word_offsets), np.diff(offsets))
     places = expand_ranges(offsets[:-1], n_words)
     tokens[places] = words
+    chars = pc.utf8_length(texts.flatten()).to_numpy()
+    return _Streams(tokens, places, n_words, chars, page_offsets, offsets[page_offsets])
 
-    n_pages = streams_sharing(tokens, offsets[page_offsets], repeats.min_tokens)[places]
-    n_filled = np.count_nonzero(np.diff(page_offsets))
-    enough = max(2, repeats.page_share * n_filled)
-    enough = np.where(blocks["in_article"], max(enough, MIN_PAGES_IN_ARTICLE), enough)
-    covered = range_sums(n_pages >= np.repeat(enough, n_words), word_offsets) / n_words
 
-    # Where most pages are near copies, what they share is their article and not a template.
-    is_new, is_headline = covered <= 1 - COVERED_SHARE, blocks["heading"] == 1
+def _is_original(
+    blocks: dict[str, np.ndarray], is_new: np.ndarray, page_offsets: np.ndarray
+) -> np.ndarray:
+    """Which pages have enough new blocks to be no near copies."""
+    is_headline = blocks["heading"] == 1
     is_original = range_sums(is_new & is_headline, page_offsets) > 0
     is_original &= range_sums(is_new & ~is_headline, page_offsets) > 0
-    is_original |= range_sums(blocks["chars"] * (is_new - ORIGINAL_SHARE), page_offsets) > 0
-    return {
-        "own": range_sums(1 / n_pages, word_offsets) / n_words,
-        "is_template": (covered >= COVERED_SHARE) & (2 * is_original.sum() > n_filled),
-    }
+    return is_original | (range_sums(blocks["chars"] * (is_new - ORIGINAL_SHARE), page_offsets) > 0)
+
+
+def _verdict(
+    blocks: dict[str, np.ndarray], is_template: np.ndarray, page_offsets: np.ndarray
+) -> pa.StructArray:
+    """Per page: whether each block ``is_kept``, and ``n_template_blocks``."""
+    blocks = blocks | {"is_template": is_template}
+    in_run = np.zeros(len(is_template), bool)
+    for start, end in pairwise(page_offsets):
+        in_run[start:end] = _main_run({name: of[start:end] for name, of in blocks.items()})
+    is_kept = lists_of(in_run & ~is_template, page_offsets)
+    return struct_of(is_kept=is_kept, n_template_blocks=range_sums(is_template, page_offsets))
 
 
 def _main_run(blocks: dict[str, np.ndarray]) -> np.ndarray:

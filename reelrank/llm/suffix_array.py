@@ -23,10 +23,13 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return suffixes, group_bounds(rank)
 
 
-def streams_sharing(tokens: np.ndarray, stream_offsets: np.ndarray, min_length: int) -> np.ndarray:
+def streams_sharing(
+    tokens: np.ndarray, stream_offsets: np.ndarray, min_length: int, elsewhere: np.ndarray | int = 0
+) -> np.ndarray:
     """For each token, the most streams that share a run of ``min_length`` tokens around it.
 
     ``tokens`` holds the streams one after the other. Repeats within a stream count once.
+    ``elsewhere`` tells for each token how many further streams hold the run that starts there.
     """
     suffixes, intervals = sort_suffixes(tokens, min_length)
     stream = owners_of(stream_offsets)[suffixes]
@@ -35,6 +38,7 @@ def streams_sharing(tokens: np.ndarray, stream_offsets: np.ndarray, min_length:
     fits = suffixes + min_length <= stream_offsets[stream + 1]
     at_start = np.empty(len(tokens), np.int32)
     at_start[suffixes] = np.repeat(range_sums(is_new & fits, intervals), np.diff(intervals)) * fits
+    at_start = at_start + elsewhere
     around = np.maximum(at_start, 1)
     for shift in range(1, min_length):
         np.maximum(around[shift:], at_start[:-shift], out=around[shift:])

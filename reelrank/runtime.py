@@ -59,7 +59,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete_now(spark, folder)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a scratch Parquet table that lasts until the application ends.
 
     Readers get column pruning, and the optimizer learns the true size.
@@ -67,7 +67,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     scope = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE)
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     if not scope:
         filesystem.delete_on_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -80,6 +80,22 @@ def test_every_layout_gives_the_article_also_when_hosts_are_split(spark, group_b
     assert found == [(at, "\n".join(article(at))) for at, *_ in rows]
 
 
+def test_copies_of_an_error_page_do_not_hide_the_template(spark):
+    rows = [(at, "a", page("flat", article(at))) for at in range(100, 140)]
+    errors = [(at, "a", "<p>Not found" if at % 2 else None) for at in range(1_000, 4_000)]
+    expected = [(at, "\n".join(article(at))) for at, *_ in rows]
+    expected += [(at, "Not found" if markup else "") for at, _, markup in errors]
+    assert extracted(spark, rows + errors) == expected
+
+
+def test_the_size_of_groups_does_not_change_the_result(spark):
+    hosted = [(name, page(name, article(at), at)) for at, name in enumerate([*LAYOUTS] * 9, 100)]
+    hosted += [("near", page("flat", [*article(7), f"seen {at} times"])) for at in range(12)]
+    hosted += [("near", page("flat", article(at))) for at in range(3)]
+    pages = frame(spark, [(at, *row) for at, row in enumerate(hosted)], TABLES["pages"])
+    assert rows_of(extract_main_text(pages, group_pages=1)) == rows_of(extract_main_text(pages))
+
+
 def test_a_one_word_block_before_the_template_stays(spark):
     rows = [(at, "a", page("flat", [f"title{at}", f"word{at}"])) for at in range(5)]
     assert extracted(spark, rows) == [(at, f"title{at}\nword{at}") for at in range(5)]

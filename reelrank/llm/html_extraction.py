@@ -2,9 +2,10 @@
 
 The token streams of a host's distinct pages are concatenated, and a suffix array tells for every
 token on how many pages a long run around it recurs. Blocks covered by runs that most pages share
-are the site's template and go. Of the rest, the run of blocks with the most text of the page's own
-stays. Repetition cannot reveal adverts or comments that differ on every page, so parts that the
-markup declares as such never enter the streams.
+are the site's template and go. Outside a declared article, so do long passages on a few pages that
+are no near copies, such as the footer of one section or language. Of the rest, the run of blocks
+with the most text of the page's own stays. Repetition cannot reveal adverts or comments that differ
+on every page, so parts that the markup declares as such never enter the streams.
 """
 
 from collections.abc import Iterator
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from reelrank.llm.batches import (
     batch_function,
     bytes_of,
+    group_bounds,
     lists_of,
     map_groups,
     offsets_of,
+    owners_of,
     range_sums,
     struct_of,
 )
@@ -56,13 +59,20 @@ MIN_PAGES_IN_ARTICLE = 6
 # Without a headline and a block of its own, a page is a near copy unless this share of it is new.
 ORIGINAL_SHARE = 0.1
 
+# Pages under the same headline are near copies of each other unless this share of them differs.
+DISTINCT_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Repeats:
-    """What makes a template: runs of ``min_tokens`` tokens on ``page_share`` of a host's pages."""
+    """What makes a template: runs of ``min_tokens`` tokens on ``page_share`` of a host's pages.
+
+    Outside a declared article, ``min_pages`` pages for each near copy of the page are enough.
+    """
 
     min_tokens: int = 8
     page_share: float = 0.7
+    min_pages: int = 4
 
 
 @dataclass(frozen=True)
@@ -98,9 +108,9 @@ def extract_main_text(
     these sizes never change the result.
 
     Null or empty ``html`` gives an empty text, and broken markup is read as far as it goes. Pages
-    without a host count as one host. Copies of a page count as one page, and a host of little but
-    near copies has no template. Of equally good runs the first stays. Other columns are ignored,
-    and an empty table gives no rows.
+    without a host count as one host. Copies of a page count as one page, and what only near copies
+    share is no template. Of equally good runs the first stays. Other columns are ignored, and an
+    empty table gives no rows.
     """
     pages = pages.select(
         "page_id",
@@ -195,12 +205,13 @@ def _judge_group(pages: pa.RecordBatch, counts: pa.Table, repeats: Repeats) -> p
     enough = max(2, repeats.page_share * pages["n_pages"][0].as_py())
     enough = np.where(blocks["in_article"], max(enough, MIN_PAGES_IN_ARTICLE), enough)
     covered = streams.mean(n_pages >= np.repeat(enough, streams.n_words))
+    in_section = _is_section_template(blocks, streams, n_pages, repeats)
     columns = {
         "host": pages["host"],
         "key": pages["key"],
         "is_original": _is_original(blocks, covered <= 1 - COVERED_SHARE, page_offsets),
-        "varied": _verdict(blocks, covered >= COVERED_SHARE, page_offsets),
-        "uniform": _verdict(blocks, np.zeros(len(covered), bool), page_offsets),
+        "varied": _verdict(blocks, in_section | (covered >= COVERED_SHARE), page_offsets),
+        "uniform": _verdict(blocks, in_section, page_offsets),
     }
     return pa.table(columns)
 
@@ -234,6 +245,45 @@ def _is_original(
     return is_original | (range_sums(blocks["chars"] * (is_new - ORIGINAL_SHARE), page_offsets) > 0)
 
 
+def _is_section_template(
+    blocks: dict[str, np.ndarray], streams: _Streams, n_pages: np.ndarray, repeats: Repeats
+) -> np.ndarray:
+    """Which blocks outside an article lie in a long passage that recurs beyond the near copies.
+
+    ``n_pages`` is given by word. A short block, such as a common subheading, never counts alone.
+    """
+    word_offsets, page_offsets = offsets_of(streams.n_words), streams.page_offsets
+    by_block = owners_of(word_offsets) * (n_pages.max() + 1)
+    medians = (np.sort(by_block + n_pages) - by_block)[word_offsets[:-1] + streams.n_words // 2]
+    is_headline = np.isin(blocks["heading"], (1, 2))
+    is_paragraph = (blocks["heading"] == 0) & (streams.n_words >= repeats.min_tokens)
+    is_paragraph &= blocks["link_chars"] <= LINKED_SHARE * blocks["chars"]
+    columns = medians, blocks["chars"] - blocks["link_chars"], is_headline, is_paragraph
+    pages = ([of[start:end] for of in columns] for start, end in pairwise(page_offsets))
+    enough = repeats.min_pages * np.array([_n_near_copies(*page) for page in pages])
+
+    covered = streams.mean(n_pages >= np.repeat(enough, np.diff(word_offsets[page_offsets])))
+    recurs = (covered >= COVERED_SHARE) & (blocks["in_article"] == 0)
+    passages = group_bounds(2 * owners_of(page_offsets) + recurs)
+    is_long = range_sums(streams.n_words, passages) >= repeats.min_tokens
+    return recurs & np.repeat(is_long, np.diff(passages))
+
+
+def _n_near_copies(
+    n_pages: np.ndarray, chars: np.ndarray, is_headline: np.ndarray, is_paragraph: np.ndarray
+) -> int:
+    """How many pages, itself included, share even the rarest content of a page.
+
+    That is a headline together with a paragraph, or else a good share of its text.
+    """
+    order = n_pages.argsort()
+    share = DISTINCT_SHARE if is_headline.any() else ORIGINAL_SHARE
+    by_text = n_pages[order[chars[order].cumsum().searchsorted(share * chars.sum())]]
+    if is_headline.any() and is_paragraph.any():
+        return min(by_text, max(n_pages[is_headline].min(), n_pages[is_paragraph].min()))
+    return by_text
+
+
 def _verdict(
     blocks: dict[str, np.ndarray], is_template: np.ndarray, page_offsets: np.ndarray
 ) -> pa.StructArray:

@@ -96,6 +96,25 @@ def test_the_size_of_groups_does_not_change_the_result(spark):
     assert rows_of(extract_main_text(pages, group_pages=1)) == rows_of(extract_main_text(pages))
 
 
+@pytest.mark.parametrize("group_pages", [100, 3])
+def test_each_section_loses_its_template_and_near_copies_keep_their_article(spark, group_pages):
+    def in_section(section, blocks):
+        texts = {"notice": 25, "about": 400, "legal": 12}
+        shared = {name: prose(50_000 + section + size, size) for name, size in texts.items()}
+        body = "".join(f"<p>{block}" for block in blocks[1:])
+        markup = LAYOUTS["flat"].format(title=blocks[0], body=body, **shared)
+        return markup.replace("Skip to text", f"Skip {section}")
+
+    hosted = [(at % 2, [*article(at), "Summary", prose(-at, 9)]) for at in range(100, 120)]
+    hosted += [(at % 2, article(at)) for at in range(120, 170)]
+    hosted += [(2, article(at)) for at in range(170, 174)]
+    hosted += [(0, [*article(7), prose(-at, 70)]) for at in range(200, 206)]
+    hosted += [(1, [f"title {at}", *article(11)[1:], f"seen {at} times"]) for at in range(6)]
+    rows = [(at, "a", in_section(*row)) for at, row in enumerate(hosted)]
+    found = extracted(spark, rows, group_pages=group_pages)
+    assert found == [(at, "\n".join(blocks)) for at, (_, blocks) in enumerate(hosted)]
+
+
 def test_a_one_word_block_before_the_template_stays(spark):
     rows = [(at, "a", page("flat", [f"title{at}", f"word{at}"])) for at in range(5)]
     assert extracted(spark, rows) == [(at, f"title{at}\nword{at}") for at in range(5)]

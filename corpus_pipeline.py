@@ -21,8 +21,12 @@ def resample_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that break neither a fixed rule nor one learned from their labels."""
-    rules = quality_rules.fit_decision_list(docs, read_table(spark, sf_dir, "labels"))
+    """Keep the documents that break neither a fixed rule nor one learned from the labels.
+
+    Rules are learned from the folder's documents: earlier stages leave too few bad examples.
+    """
+    corpus = spread(read_table(spark, sf_dir, "documents"))
+    rules = quality_rules.fit_decision_list(corpus, read_table(spark, sf_dir, "labels"))
     return quality_rules.keep_passing(docs, rules)
 
 

@@ -8,7 +8,13 @@ import corpus_pipeline
 from reelrank.jobs import jobs_in
 from reelrank.llm import queries
 from reelrank.runtime import materialize
-from tests.llm.support import independent_encoder, with_clashing_columns, write_tables
+from tests.llm.support import (
+    documents,
+    independent_encoder,
+    prose,
+    with_clashing_columns,
+    write_tables,
+)
 from tests.support import rows_of, table
 
 JOBS = jobs_in(queries) | {"pipeline": corpus_pipeline.run}
@@ -47,6 +53,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample, tmp_path):
     ]
 
 
+def test_rules_are_learned_from_junk_that_an_earlier_stage_removed(spark, tmp_path):
+    # Made up for the test: the junk is prose in upper case.
+    corpus = [(at, prose(at) if at % 2 else prose(at).upper()) for at in range(102)]
+    labels = [(at, at % 2, 0) for at in range(100)]
+    folder = write_tables(tmp_path, documents=corpus, labels=labels)
+    kept = corpus_pipeline.apply_quality_rules(spark, documents(spark, corpus[99:]), folder)
+    assert rows_of(kept, "doc_id") == [(99,), (101,)]
+
+
 @pytest.mark.parametrize(
     ("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [10, 6, 13, 13, 14]))
 )

@@ -1,13 +1,15 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman 1999) in sorted hash arrays.
 
-Counts of all orders are Spark tables over the whole corpus. A model keeps a bounded number of its
-most frequent n-grams, and the probability of the others goes to the next lower order.
+Counts of all orders are Spark tables over the whole corpus. A model holds a bounded number of its
+most frequent n-grams in memory. The others stay in a table, from which the model is completed for
+the texts at hand.
 """
 
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import offsets_of, range_sums
 from reelrank.llm.hashing import GOLDEN, hash_windows
-from reelrank.llm.selection import at_most
+from reelrank.llm.selection import kth_largest
 from reelrank.operators.tiles import expand_ranges
 from reelrank.runtime import materialize
 
@@ -26,6 +28,9 @@ SPACE = ord(" ")
 # Below the lowest order, every Unicode code point is equally likely.
 ALPHABET_SIZE = 0x110000
 
+# Rounding must not leave an unseen character without any probability.
+MIN_BACKOFF = float(np.finfo(float).eps)
+
 
 @dataclass(frozen=True)
 class SortedTable:
@@ -41,6 +46,11 @@ class SortedTable:
         place = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
         return np.where(self.hashes[place] == hashes, self.values[place], default)
 
+    def updated(self, hashes: np.ndarray, values: np.ndarray) -> "SortedTable":
+        """A table in which these values are added or replace the earlier ones."""
+        hashes, first = np.unique(np.append(hashes, self.hashes), return_index=True)
+        return SortedTable(hashes, np.append(values, self.values)[first])
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -113,11 +123,13 @@ def cross_entropies(grams: NGrams, models: Sequence[CharacterModel]) -> np.ndarr
     return bits / np.maximum(np.diff(grams.offsets), 1)[:, None]
 
 
-def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[int, CharacterModel]:
+def estimate_models(
+    counts: DataFrame, order: int, max_ngrams: int
+) -> tuple[dict[int, CharacterModel], DataFrame | None]:
     """A model for each integer ``model`` of ``counts (model, gram, count)`` of the highest order.
 
-    The models keep at most ``max_ngrams`` n-grams between them, those with the largest shares of
-    their texts.
+    The models hold at most ``max_ngrams`` n-grams between them, those with the largest shares of
+    their texts. The rest, if any, is returned as a table ``(model, gram, is_context, value)``.
     """
     levels = [materialize(counts).withColumn("weight", F.col("count"))]
     for _ in range(order - 1):
@@ -136,21 +148,61 @@ def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[int,
     grams = grams.join(orders, ["model", "length"]).selectExpr(
         "model", "gram", "(weight - discount) / context_weight AS direct", "count / total AS share"
     )
-    kept = at_most(materialize(grams), "share", max_ngrams).toArrow().sort_by("gram")
-    return {
+    grams = materialize(grams)
+    bound = kth_largest(grams, "share", max_ngrams + 1)
+    is_rare = F.lit(False) if bound is None else F.col("share") <= bound
+    kept = grams.where(~is_rare).toArrow().sort_by("gram")
+    numbers = kept if bound is None else grams.select("model").distinct().toArrow()
+    models = {
         model: _model(kept.filter(pc.field("model") == model), order)
-        for model in kept["model"].unique().to_pylist()
+        for model in numbers["model"].unique().to_pylist()
     }
+    return models, None if bound is None else _rare_entries(grams.withColumn("is_rare", is_rare))
 
 
-def _model(kept: pa.Table, order: int) -> CharacterModel:
+def entries_needed(texts: pa.Array, order: int) -> pa.Table:
+    """``(gram, is_context)`` for all that scoring some texts looks up in a model."""
+    longest, _ = count_ngrams(texts, order)
+    parts = []
+    for start, end in product(range(order), (order - 1, order)):
+        grams = pc.utf8_slice_codeunits(longest, start, end).unique()
+        parts.append(pa.table({"gram": grams, "is_context": pa.repeat(end < order, len(grams))}))
+    return pa.concat_tables(parts)
+
+
+def completed(model: CharacterModel, entries: pa.Table, order: int) -> CharacterModel:
+    """A model with some of its rare entries; it is exact for texts that need no other ones."""
+    hashes = _hash_rows(_points(entries["gram"], order))
+    values, is_context = entries["value"].to_numpy(), entries["is_context"].to_numpy()
+    return CharacterModel(
+        model.direct.updated(hashes[~is_context], values[~is_context]),
+        model.backoff.updated(hashes[is_context], values[is_context]),
+    )
+
+
+def _rare_entries(grams: DataFrame) -> DataFrame:
+    """The rare n-grams, and the back-off that their contexts have once they are in the model."""
+    contexts = grams.groupBy("model", F.left("gram", F.length("gram") - 1).alias("gram")).agg(
+        F.greatest(1 - F.sum("direct"), F.lit(MIN_BACKOFF)).alias("value"),
+        F.bool_or("is_rare").alias("is_rare"),
+    )
+    backoff = contexts.where("is_rare").selectExpr("model", "gram", "true is_context", "value")
+    direct = grams.where("is_rare").selectExpr("model", "gram", "false is_context", "direct value")
+    return materialize(direct.unionByName(backoff))
+
+
+def _points(grams: pa.ChunkedArray, order: int) -> np.ndarray:
     # Leading zeros do not change a hash, so n-grams of all lengths fit one matrix.
-    padded = np.array(pc.utf8_lpad(kept["gram"], order, "\0").to_pylist(), f"<U{order}")
-    points, direct = padded.view("<u4").reshape(-1, order), kept["direct"].to_numpy()
+    padded = np.array(pc.utf8_lpad(grams, order, "\0").to_pylist(), f"<U{order}")
+    return padded.view("<u4").reshape(-1, order)
+
+
+def _model(kept: pa.Table, order: int) -> CharacterModel:
+    points, direct = _points(kept["gram"], order), kept["direct"].to_numpy()
     hashes = _hash_rows(points)
     by_hash = hashes.argsort()
     contexts, context = np.unique(_hash_rows(points[:, :-1]), return_inverse=True)
-    left_over = np.maximum(1 - np.bincount(context, direct), np.finfo(float).eps)
+    left_over = np.maximum(1 - np.bincount(context, direct), MIN_BACKOFF)
     return CharacterModel(
         SortedTable(hashes[by_hash], direct[by_hash]), SortedTable(contexts, left_over)
     )

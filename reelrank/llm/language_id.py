@@ -11,25 +11,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.llm.batches import batch_function, lists_of, slices, struct_of
 from reelrank.llm.expressions import let, text_of
 from reelrank.llm.kneser_ney import (
     CharacterModel,
+    completed,
     count_ngrams,
     cross_entropies,
+    entries_needed,
     estimate_models,
     read_ngrams,
 )
-from reelrank.runtime import materialize
+from reelrank.operators.joins import lookup
+from reelrank.runtime import materialize, store_with_totals
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 CALIBRATION_FOLDS = 8
 SLICE_BYTES = 2 * 2**20
 
+# A task holds about this much text at a time together with the rare n-grams that it needs.
+PIECE_BYTES = 2**18
+
 # The factors between which calibration chooses to turn differences in bits into log odds.
 SHARPNESSES = [2 ** (step / 2) for step in range(-8, 7)]
 
@@ -39,13 +46,17 @@ MIN_CALIBRATION_TEXTS = 8
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One model and one limit in bits per character for each language, in alphabetical order."""
+    """One model and one limit in bits per character for each language, in alphabetical order.
+
+    ``rare`` is the table of the n-grams that the models do not hold in memory, if there are any.
+    """
 
     languages: list[str]
     models: list[CharacterModel]
     order: int
     sharpness: float
     limits: list[float]
+    rare: DataFrame | None = None
 
 
 def fit_language_identifier(
@@ -53,9 +64,10 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter.
 
-    ``max_ngrams`` bounds the size of all models together. A language's limit is set so that it
-    rejects at most about the share ``false_rejections`` of its own texts. Repeated rows count each
-    time, and copies fall in the same fold.
+    ``max_ngrams`` bounds what all models together hold in memory; further n-grams are joined from a
+    table, with the same result. A language's limit is set so that it rejects at most about the
+    share ``false_rejections`` of its own texts. Repeated rows count each time, and copies fall in
+    the same fold.
     """
     in_fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     labelled = docs.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
@@ -75,15 +87,16 @@ def fit_language_identifier(
     # Even numbers are the models of all texts, and odd ones those without the fold.
     counts = counts.select("lang", "gram", F.posexplode("both").alias("variant", "count")).dropna()
     number = (2 * _place(languages) + F.col("variant")).alias("model")
-    models = estimate_models(counts.select(number, "gram", "count"), order, max_ngrams)
-    final = [models[2 * place] for place in range(len(languages))]
-    trial = [models.get(2 * place + 1, model) for place, model in enumerate(final)]
+    models, rare = estimate_models(counts.select(number, "gram", "count"), order, max_ngrams)
+    final = [2 * place for place in range(len(languages))]
+    trial = [even + 1 if even + 1 in models else even for even in final]
 
-    scored = _entropies(docs.sparkSession, trial, order).alias("scored")
-    fold = labelled.where("in_fold").select(_place(languages).alias("truth"), scored)
-    fold = materialize(fold.select("truth", "scored.*")).where("length > 0")
+    fold = labelled.where("in_fold").select(_place(languages).alias("truth"), "text")
+    fold = _entropies(fold, [models[at] for at in trial], _rare_of(rare, trial), order)
+    fold = materialize(fold).where("length > 0")
     limits = _limits(fold, len(languages), false_rejections)
-    return LanguageIdentifier(languages, final, order, _sharpness(fold), limits)
+    chosen, rare = [models[at] for at in final], _rare_of(rare, final)
+    return LanguageIdentifier(languages, chosen, order, _sharpness(fold), limits, rare)
 
 
 def identify_languages(identifier: LanguageIdentifier, docs: DataFrame) -> DataFrame:
@@ -96,8 +109,8 @@ def identify_languages(identifier: LanguageIdentifier, docs: DataFrame) -> DataF
     A null text or one without a letter, and any text when no language was learned, is ``und`` with
     score 0 and is rejected. Other columns are ignored, and an empty table gives no rows.
     """
-    scored = _entropies(docs.sparkSession, identifier.models, identifier.order)
-    rows = docs.select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")
+    texts = docs.select("doc_id", text_of().alias("text"))
+    rows = _entropies(texts, identifier.models, identifier.rare, identifier.order)
     lowest = F.when(F.col("length") > 0, F.array_min("bits"))
     best = (F.array_position("bits", lowest) - 1).cast("int")
     language = F.lit(identifier.languages).cast("array<string>")[best]
@@ -128,17 +141,54 @@ def _place(languages: list[str]) -> Column:
     return (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
 
 
-def _entropies(spark: SparkSession, models: list[CharacterModel], order: int) -> Column:
-    """A text's ``length`` in scored characters, and its ``bits`` per character by model."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(models))
+def _rare_of(rare: DataFrame | None, numbers: list[int]) -> DataFrame | None:
+    """The rare entries of some models, which are numbered anew by their place in the list."""
+    if rare is None:
+        return None
+    place = F.array_position(F.lit(numbers), F.col("model")) - 1
+    return rare.withColumn("model", place).where("model >= 0")
 
-    def score(texts: pa.Array) -> pa.StructArray:
-        grams = read_ngrams(texts, order)
-        bits = cross_entropies(grams, cloudpickle.loads(shared.value))
+
+def _entropies(
+    rows: DataFrame, models: list[CharacterModel], rare: DataFrame | None, order: int
+) -> DataFrame:
+    """Replace ``text`` by its ``length`` in scored characters and its ``bits`` for each by model.
+
+    With ``rare`` entries, the texts are dealt into pieces, each joined to the entries it needs.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
+    others, scores = rows.drop("text").schema, "length bigint, bits array<double>"
+
+    def score(texts: pa.Array, entries: pa.Table | None = None) -> pa.StructArray:
+        grams, known = read_ngrams(texts, order), cloudpickle.loads(shared.value)
+        if entries is not None and len(entries):
+            own = (entries.filter(pc.field("model") == place) for place in range(len(known)))
+            known = [completed(*both, order) for both in zip(known, own)]
+        bits = cross_entropies(grams, known)
         offsets = np.arange(len(texts) + 1) * bits.shape[1]
         return struct_of(length=np.diff(grams.offsets), bits=lists_of(bits.ravel(), offsets))
 
-    return batch_function(score, "length bigint, bits array<double>", SLICE_BYTES)(text_of())
+    if rare is None:
+        scored = batch_function(score, scores, SLICE_BYTES)("text")
+        return rows.withColumn("scored", scored).select(*others.names, "scored.*")
+
+    def ask(piece: pa.Table) -> pa.Table:
+        needed = entries_needed(piece["text"].combine_chunks(), order)
+        return needed.append_column("piece", pa.repeat(piece["piece"][0], len(needed)))
+
+    def score_piece(piece: pa.Table, entries: pa.Table) -> pa.Table:
+        scored = score(piece["text"].combine_chunks(), entries)
+        return piece.select(others.names).append_column("scored", scored)
+
+    rows = rows.withColumn("piece", F.xxhash64(F.monotonically_increasing_id()))
+    rows, totals = store_with_totals(rows, size=F.sum(F.octet_length("text") + order))
+    n_pieces = 1 + (totals["size"] or 0) // PIECE_BYTES
+    pieces = rows.withColumn("piece", F.pmod("piece", F.lit(n_pieces))).groupBy("piece")
+    needed = pieces.applyInArrow(ask, "gram string, is_context boolean, piece bigint")
+    entries = lookup(needed, rare, ["gram", "is_context"], costly=True).groupBy("piece")
+    schema = StructType(list(others)).add("scored", StructType.fromDDL(scores))
+    scored = pieces.cogroup(entries).applyInArrow(score_piece, schema)
+    return scored.select(*others.names, "scored.*")
 
 
 def _log_probability(own_bits: Column, sharpness: float) -> Column:

@@ -57,6 +57,17 @@ def test_a_pruned_model_is_still_a_distribution(spark):
     assert (2**-bits).sum(axis=0) == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("max_ngrams", [1, 40])
+def test_the_memory_bound_does_not_change_the_result(spark, identifier, max_ngrams):
+    training = documents(spark, TRAINING)
+    small = language_id.fit_language_identifier(training, order=3, max_ngrams=max_ngrams)
+    assert small.limits == pytest.approx(identifier.limits)
+    texts = [text for _, text, _ in TRAINING[:4] + odd_documents()]
+    docs = documents(spark, enumerate(texts))
+    found, full = (rows_of(language_id.identify_languages(by, docs)) for by in (small, identifier))
+    assert found == [pytest.approx(row) for row in full]
+
+
 def test_foreign_texts_are_rejected_and_texts_without_letters_undetermined(spark, identifier):
     own = [prose(-1, 50, syllables) for syllables in TONGUES.values()]
     docs = documents(spark, enumerate([*own, prose(0, 50, "ak ol zz"), None, "", "12 ?! \u0301"]))

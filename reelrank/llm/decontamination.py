@@ -18,8 +18,19 @@ from reelrank.llm.sieve import sift
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize, store_with_totals
 
-# A token is a word, a number with its inner separators, or a currency or percent sign.
-TOKEN = r"[\p{L}\p{M}]+|\p{N}(?:[\p{N}.,:/]*\p{N})?|[\p{Sc}%]"
+# Scripts without spaces between words. The long vowel marks of kana belong to no one script.
+UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet "
+    "Javanese Balinese"
+).split()
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS) + r"\x{30FC}\x{FF70}"
+
+# A token is a word, one letter of a script without spaces, a number with its inner separators, or
+# a currency or percent sign. No such script lies below U+0E00, which spares most script lookups.
+TOKEN = (
+    rf"[[\p{{L}}\p{{M}}]&&[\x00-\x{{0DFF}}[^{_UNSPACED}]]]+|\p{{L}}\p{{M}}*"
+    r"|\p{N}(?:[\p{N}.,:/]*\p{N})?|[\p{Sc}%]"
+)
 
 # English number words, units of measure in the singular, and pronouns that stand for people.
 NUMBER_WORDS = (
@@ -58,6 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
     ``benchmark`` has ``item_id`` and ``text``. ``n_matched`` counts the item's tokens that were
     found, ``share`` is their part of the item, and ``n_changed`` counts slots with other values.
     An item shorter than a window must occur whole, and one of fewer than five tokens never counts.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each letter is a token.
     Null texts match nothing, repeated rows count once, and other columns are ignored.
     """
     return _leaks(docs, benchmark, match).drop("key")

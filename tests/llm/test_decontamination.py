@@ -60,6 +60,16 @@ def test_pronouns_and_plurals_may_follow_the_new_values(spark):
     assert rows_of(leaks, "doc_id", "share") == [(0, 1), (1, 1), (2, 1)]
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Questions made up for the test; the copies run on into the text around them.
+    items = ["为什么天空在白天是蓝色的", "コーヒーはどこの国で作られますか", "ทำไมท้องฟ้าจึงเป็นสีฟ้า"]
+    items += ["Python的列表怎样排序"]
+    texts = [*(f"他问{item}没有人知道" for item in items), "今天的天空很蓝，我们去公园散步。"]
+    benchmark = frame(spark, enumerate(items), TABLES["benchmark"])
+    leaks = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert rows_of(leaks, "doc_id", "item_id", "share") == [(at, at, 1) for at in range(len(items))]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     long_leak = (40, f"{prose(8, 60_000)} {ORIGINAL}")
     docs = with_clashing_columns(documents(spark, [*odd_documents(), long_leak]))

@@ -7,7 +7,12 @@ import random
 import pytest
 
 from reelrank.plans import ingestion
-from reelrank.sources.csv import parse_catalog_files, read_catalog_csv, read_ratings_csv
+from reelrank.sources.csv import (
+    catalog_deliveries,
+    parse_catalog_files,
+    read_catalog_csv,
+    read_ratings_csv,
+)
 from reelrank.sources.outputs import Table
 from reelrank.sources.schemas import CATALOG_FIELDS, RATING_HEADER, TABLES
 from tests.support import data_folder, frame, on_tables, rows_of, sql_result, table, write_tables
@@ -114,6 +119,23 @@ def test_catalog_files_round_trip_in_file_order(spark, tmp_path):
     ]
 
 
+def test_catalog_deliveries_are_read_in_splits_with_the_same_records(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    records = random_records(random.Random(2), 80, widths=(0, 6, WIDTH, WIDTH + 1))
+    texts = {
+        "a.csv": to_csv([*records, ['a,"b"\n' * 300], ["x" * 2_500], *records]),
+        "b.csv": to_csv(records, "\r\n", csv.QUOTE_ALL).removesuffix("\r\n"),
+        "stray_quotes.csv": to_csv([]) + 'a,5" disk\n"b\nc"d",e\n' * 120 + '"open,f\ng,h\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    deliveries = catalog_deliveries(spark, str(tmp_path))
+    assert max(len(text) for (text,) in rows_of(deliveries, "csv_text")) < 3_000
+    whole = parse_catalog_files(frame(spark, texts.items(), TABLES["movie_files"]))
+    found = rows_of(parse_catalog_files(deliveries))
+    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == rows_of(whole)
+
+
 def test_rating_files_keep_their_order_across_splits(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     rows = [(2**40 - at, at % 7, 0.5 + at % 10 / 2, at) for at in range(900)]

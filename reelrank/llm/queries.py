@@ -1,8 +1,8 @@
 """Jobs that apply the text operators to the whole tables of a folder.
 
 The tables are Parquet files or folders: ``documents (doc_id, text, lang)``, ``labels (doc_id,
-quality, toxic)``, ``benchmark (item_id, text)``, ``pages (page_id, url, html)`` and
-``conversations (conv_id, turn, role, text)``.
+quality, toxic)``, ``benchmark (item_id, text)``, ``pages (page_id, url, html)``,
+``conversations (conv_id, turn, role, text)`` and ``embeddings (vec_id, embedding, label)``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from reelrank.llm import (
     bpe,
     chat,
+    conversation_repair,
     decontamination,
+    hard_negatives,
     html_extraction,
     importance,
     jaccard_join,
@@ -19,10 +21,13 @@ from reelrank.llm import (
     lm_scoring,
     quality_rules,
     token_counts,
+    toxicity,
 )
 from reelrank.llm.expressions import fold
 from reelrank.runtime import spread
 
+TOXIC_SCORE = 0.7
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -109,5 +114,29 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, with offending spans; two thirds of the labels teach it."""
+    docs, held_out = _documents(spark, data_dir), fold(3) == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(toxicity.label_tokens(docs, labels))
+    scores = toxicity.score_toxicity(model, docs)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    details = scores.columns[2:]
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation with the cheapest edits that leave its roles in a legal order."""
+    turns = read_table(spark, data_dir, "conversations")
+    return conversation_repair.repair_conversations(turns).segments
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_step: int = 100) -> DataFrame:
+    """Mine positives and hard negatives for the vectors whose id ``anchor_step`` divides."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    anchors = vectors.where(F.col("vec_id") % anchor_step == 0)
+    return hard_negatives.mine_hard_negatives(anchors, vectors)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))

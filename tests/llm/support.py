@@ -22,12 +22,14 @@ TABLES = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 # Names that the operators give to their own columns.
 CLASHING = (
     "key row kept score words tokens window place item size count node group host page lines "
-    "statistics is_good quality fingerprint class_id n_tokens ids segment held_out"
+    "statistics is_good quality fingerprint class_id n_tokens ids segment held_out tile draw "
+    "tagged cell position"
 ).split()
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

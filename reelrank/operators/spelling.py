@@ -1,12 +1,18 @@
 """Finds the catalog titles within two edits of mistyped ones, without comparing all pairs.
 
-A title is cut into six segments. Two edits leave four of them as they are, so the title is indexed
-under each choice of four, and a typed title looks under all that it could have come from. Only
-titles that agree on two thirds of their text are then compared.
+A title of n letters has 2n + 1 *slots* for an edit: its letters and the gaps around them. A
+*pattern* is a title with two holes, ranges of slots that hold one edit each; the two may be the
+same range. Titles meet on the signature of a pattern, a hash of all text outside its holes.
+
+The holes start as quarters of the title. Where many titles share a signature, as the episodes of a
+series do, the holes are quartered again, which splits the crowd on the text that differs. Once both
+holes are single slots, the titles that still share a signature are all equally few edits away, and
+the first ``k`` of them are enough. So no typed title meets more than a few under any signature.
 """
 
 import unicodedata
-from itertools import combinations
+from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,13 +20,13 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
-from reelrank.runtime import materialize, materialize_all, spread
+from reelrank.runtime import materialize, materialize_all, spread, store_with_totals
 
 MAX_EDITS = 2
-N_SEGMENTS = 6
+PARTS_PER_HOLE = 4
 
-# By how much the edits can have lengthened the first and the second of two damaged segments.
-_GROWTHS = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a) + abs(b) <= MAX_EDITS]
+# A signature with more catalog titles than this, and than a list is long, is split further.
+CROWD = 16
 
 
 def folded(title: str) -> Column:
@@ -45,34 +51,98 @@ def nearest_titles(catalog: DataFrame, requests: DataFrame, k: int = 10) -> Data
         catalog.select("movie_id", "row_id", "title", folded("title").alias("known")),
         requests.withColumn("typed", folded("title")).drop("title"),
     )
-    leaders = materialize(top_k(movies.dropna(subset="known"), "known", ["row_id"], k))
-    known = _signatures(leaders.where("rank = 1").select("known"), [(0, 0)])
-    typed = _signatures(materialize(requests.select("typed").dropna().distinct()), _GROWTHS)
-    distance = F.levenshtein("typed", "known", MAX_EDITS).alias("distance")
-    close = lookup(typed, known, "signature").select("typed", "known", distance)
+    leaders, typed = materialize_all(
+        top_k(movies.dropna(subset="known"), "known", ["row_id"], k),
+        requests.select("typed").dropna().distinct(),
+    )
+    pairs = candidate_pairs(typed, leaders.where("rank = 1")["known", "row_id"], k)
+    close = pairs.withColumn("distance", F.levenshtein("typed", "known", MAX_EDITS))
     close = materialize(close.where("distance >= 0").distinct())
     lists = top_k(lookup(close, leaders.drop("rank"), "known"), "typed", ["distance", "row_id"], k)
     lists = materialize(lists["typed", "rank", "movie_id", "title", "distance"])
     return lookup(requests, lists, "typed", "left").drop("typed").fillna(0, ["rank"])
 
 
-def _signatures(titles: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash what is left of each title without any two segments, had those grown by so much."""
-    (text,) = titles.columns
-
-    def rows(pairs, names: str) -> str:
-        return f"inline(array({', '.join(f'struct{pair}' for pair in pairs)})) AS ({names})"
-
-    def part(start: str, end: str, shift: str) -> str:
-        first, last = (f"int(size * ({segment}) div {N_SEGMENTS})" for segment in (start, end))
-        return f"substr({text}, {first} + {shift} + 1, {last} - {first})"
+def candidate_pairs(typed: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """Pairs ``(typed, known)``, some repeated, that include each typed title's ``k`` nearest.
 
-    parts = part("0", "i", "0"), part("i + 1", "j", "a"), part("j + 1", str(N_SEGMENTS), "a + b")
+    Both tables hold distinct titles, and ``known`` has the ``row_id`` that breaks ties.
+    """
+    pairs = [typed.join(known, F.col("typed") == F.col("known"))["typed", "known"]]
+    asking = _whole_patterns(typed, "typed", growths=[-1, 0, 1])
+    offered, few = _whole_patterns(known, "known", growths=[0]), max(k, CROWD)
+    while True:
+        asking, offered = _narrowed(asking, "typed"), _narrowed(offered, "known")
+        probes, totals = store_with_totals(_probes(asking, offered, few), more=F.bool_or("goes_on"))
+        wanted = materialize(probes["signature", "goes_on"].distinct())
+        members = materialize(lookup(offered, wanted, "signature"))
+        firsts = top_k(members.where("NOT goes_on"), "signature", ["row_id"], few)
+        # Within one hole only the sum of the growths matters.
+        settled = probes.where("NOT goes_on AND (from1 < from2 OR growth1 - growth2 IN (0, 1))")
+        met = lookup(settled["typed", "signature"], firsts["known", "signature"], "signature")
+        pairs.append(met["typed", "known"])
+        if not totals["more"]:
+            return reduce(DataFrame.union, pairs)
+        asking, offered = (side.where("goes_on").drop("goes_on") for side in (probes, members))
+
+
+def _whole_patterns(titles: DataFrame, text: str, growths: list[int]) -> DataFrame:
+    """Patterns that are all hole. Each edit has grown a catalog title of ``size`` by its growth."""
+    sized = titles.selectExpr("*", _pairs_of(growths, "growth1, growth2"))
+    sized = sized.withColumn("size", F.expr(f"bigint(length({text}) - growth1 - growth2)"))
+    holes = (f"{slot} AS {end}{n}" for n in "12" for end, slot in (("from", "0L"), ("to", "slots")))
+    return sized.where("size > 0").selectExpr("*", "2 * size + 1 AS slots", *holes).drop("slots")
+
+
+def _narrowed(patterns: DataFrame, text: str) -> DataFrame:
+    """Every way to narrow both holes, with its ``signature`` and hashes of what fills the holes."""
+    bounds = {
+        f"{end}{n}": F.expr(f"from{n} + (to{n} - from{n}) * (part{n} + {up}) div {PARTS_PER_HOLE}")
+        for n in "12"
+        for up, end in enumerate(("from", "to"))
+    }
+    # The letters in each hole, from 0 and without the end. Slot 2i + 1 is letter i.
+    letters = {
+        "start1": "from1 div 2",
+        "end1": "to1 div 2 + growth1 + if(from1 = from2, growth2, 0)",
+        "start2": "from2 div 2 + if(from1 = from2, 0, growth1)",
+        "end2": "to2 div 2 + growth1 + growth2",
+    }
+
+    def between(start: str, end: str) -> str:
+        return f"substr({text}, int({start} + 1), int({end} - {start}))"
+
+    intact = between("0", "start1"), between("end1", "start2"), between("end2", f"length({text})")
+    hashes = {
+        "signature": f"size, from1, to1, from2, to2, {', '.join(intact)}",
+        "filling1": between("start1", "end1"),
+        "filling2": between("start2", "end2"),
+    }
     return (
-        spread(titles, text)
-        .selectExpr("*", rows(combinations(range(N_SEGMENTS), 2), "i, j"))
-        .selectExpr("*", rows(growths, "a, b"))
-        .withColumn("size", F.expr(f"bigint(length({text}) - a - b)"))
-        .where("size > 0")
-        .selectExpr(text, f"xxhash64(size, i, j, {', '.join(parts)}) AS signature")
+        spread(patterns, text)
+        .selectExpr("*", _pairs_of(range(PARTS_PER_HOLE), "part1, part2"))
+        .withColumns(bounds)
+        .withColumns({name: F.expr(place) for name, place in letters.items()})
+        .where("from1 < to1 AND from2 < to2 AND from1 <= from2")
+        .where("start1 <= end1 AND start2 <= end2")
+        .withColumns({name: F.expr(f"xxhash64({parts})") for name, parts in hashes.items()})
+        .drop("part1", "part2", *letters)
     )
+
+
+def _probes(asking: DataFrame, offered: DataFrame, few: int) -> DataFrame:
+    """The typed patterns that can match; one ``goes_on`` if its crowd can be split further.
+
+    A hole that the typed title fills just like all titles of the signature holds no edit.
+    """
+    extremes = (f"{pick}(filling{n}) AS {pick}{n}" for n in "12" for pick in ("min", "max"))
+    crowds = offered.groupBy("signature").agg(F.count("*").alias("crowd"), *map(F.expr, extremes))
+    has_edits = " AND ".join(f"(filling{n} != min{n} OR filling{n} != max{n})" for n in "12")
+    goes_on = f"crowd > {few} AND (to1 - from1 > 1 OR to2 - from2 > 1) AS goes_on"
+    matching = lookup(asking, materialize(crowds), "signature").where(has_edits)
+    return matching.selectExpr(*asking.columns, goes_on)
+
+
+def _pairs_of(values: range | list[int], names: str) -> str:
+    rows = ", ".join(f"struct{pair}" for pair in product(values, repeat=2))
+    return f"inline(array({rows})) AS ({names})"

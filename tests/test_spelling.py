@@ -2,7 +2,10 @@
 
 import random
 
-from reelrank.operators.spelling import nearest_titles
+import pytest
+
+from reelrank.operators import spelling
+from reelrank.operators.spelling import candidate_pairs, nearest_titles
 from tests.support import frame, rows_of
 
 LETTERS = "abé\U0001f600"
@@ -17,24 +20,58 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def test_every_title_within_two_edits_is_found(spark):
-    draw = random.Random(0)
-    titles = ["".join(draw.choices(LETTERS, k=1 + at % 20)) for at in range(120)]
-
-    def mistyped(title):
+def mistyped(draw, titles):
+    for title in titles:
         for _ in range(draw.randint(1, 3)):
             at = draw.randint(0, len(title))
             title = title[:at] + draw.choice(["", *LETTERS]) + title[at + draw.randint(0, 1) :]
-        return title
+        if title:
+            yield title
 
-    typed = list(filter(None, map(mistyped, titles * 3)))
+
+def suggestions(spark, titles, typed, k):
     rows = [(at, at, title) for at, title in enumerate(titles)]
     catalog = frame(spark, rows, "row_id long, movie_id long, title string")
     requests = frame(spark, enumerate(typed), "request_id long, title string")
-    found = nearest_titles(catalog, requests, k=len(titles)).where("rank > 0")
+    return nearest_titles(catalog, requests, k).where("rank > 0")
+
+
+def test_every_title_within_two_edits_is_found(spark):
+    draw = random.Random(0)
+    titles = ["".join(draw.choices(LETTERS, k=1 + at % 20)) for at in range(120)]
+    typed = list(mistyped(draw, titles * 3))
+    found = suggestions(spark, titles, typed, k=len(titles))
     assert rows_of(found, "request_id", "movie_id", "distance") == [
         (request, movie, distance)
         for request, wanted in enumerate(typed)
         for movie, title in enumerate(titles)
         if (distance := edit_distance(wanted, title)) <= 2
     ]
+
+
+@pytest.mark.parametrize("k", [1, 4])
+def test_splitting_crowds_keeps_the_nearest_titles_in_catalog_order(spark, monkeypatch, k):
+    monkeypatch.setattr(spelling, "CROWD", 1)
+    draw = random.Random(k)
+    forms = ["{}{}", "{}{}{}{}", "long-saga-{}{}{}", "{}{}-of-the-saga-{}"]
+    titles = [form.format(*draw.choices(LETTERS, k=4)) for form in forms * 50]
+    typed = [*mistyped(draw, titles * 2), *titles[:20]]
+
+    def nearest(wanted):
+        near = (pair for pair in enumerate(titles) if abs(len(pair[1]) - len(wanted)) <= 2)
+        return sorted((edit_distance(wanted, title), at) for at, title in near)[:k]
+
+    matches = [(at, *match) for at, wanted in enumerate(typed) for match in nearest(wanted)]
+    found = rows_of(suggestions(spark, titles, typed, k), "request_id", "distance", "movie_id")
+    assert found == [match for match in matches if match[1] <= 2]
+
+
+def test_candidates_grow_linearly_with_the_episodes_of_a_series(spark):
+    def per_request(n_episodes):
+        episodes = spark.range(10_000, 10_000 + n_episodes)
+        known = episodes.selectExpr("'the long running show, episode ' || id AS known", "id row_id")
+        typed = episodes.selectExpr("'the long runing show, episode ' || id AS typed")
+        return candidate_pairs(typed, known, 10).count() / n_episodes
+
+    few, many = per_request(1_000), per_request(4_000)
+    assert few <= many < 100

@@ -135,13 +135,14 @@ class Scan:
 
         ``probes`` holds stored ``(query_id, block, floor)``, and ``placed`` the items with their
         ``block``. Scores below the floor are dropped in the task. A block that many queries probe
-        is copied to as many tiles as they need.
+        is copied to as many tiles as they need. A probe with a ``load`` counts as that many.
         """
         spark = queries.sparkSession
         pieces = number_of_pieces(spark, n_probes, MIN_QUERIES_PER_TILE, QUERIES_PER_TILE)
-        shares = F.ceil(F.count("*") * pieces / n_probes).alias("shares")
+        load = F.sum("load") if "load" in probes.columns else F.count("*")
+        shares = F.ceil(load * pieces / n_probes).alias("shares")
         demand = materialize(probes.groupBy("block").agg(shares))
-        probes = lookup(probes, demand, "block").join(queries, "query_id")
+        probes = lookup(probes.drop("load"), demand, "block").join(queries, "query_id")
         probes = self._with_exclusions(
             probes, lambda pairs: lookup(pairs, placed["item_id", "block"], "item_id")
         )

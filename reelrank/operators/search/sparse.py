@@ -4,10 +4,13 @@ Items that outgrow one block are indexed by term. With terms ordered from rare t
 vectors whose rarest shared term is ``t`` score at most the product of their *tails*: the lengths
 of their parts from ``t`` on (Anastasiu and Karypis 2014). Common terms have short tails, so a query
 visits their long posting lists only as far as its score to beat demands.
+
+Only short vectors travel whole to the blocks of their terms. Long ones are scored on their postings
+(``accumulate``), and near copies meet each other without their common part (``families``).
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -16,7 +19,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.scores import best_first, rounded
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
-from reelrank.operators.search.products import dot_matrix
+from reelrank.operators.search.accumulate import ARE_UNRELATED, accumulated_matches, is_long
+from reelrank.operators.search.families import factor_families
+from reelrank.operators.search.products import dot_matrix, paired_dots
 from reelrank.operators.search.scan import SCORE_SLACK, Matches, Scan, Tile
 from reelrank.runtime import checkpoint, materialize, store_with_count, store_with_totals, together
 
@@ -25,6 +30,9 @@ ONE_BLOCK_ENTRIES = 4_000_000
 ONE_BLOCK_PAIRS = 2**32
 POSTINGS_PER_BLOCK = 4_096
 
+# A factored query gets its score to beat from the partners of this many of its heaviest entries.
+_TELLING_ENTRIES = 8
+
 
 def sparse_top_k(
     queries: DataFrame,
@@ -50,73 +58,131 @@ def sparse_top_k(
     if (size["entries"] or 0) <= ONE_BLOCK_ENTRIES and n_queries * size["n"] <= ONE_BLOCK_PAIRS:
         return scan.one_block(queries, n_queries, items)
 
-    probes, placements = _route_by_term(queries, items, k, excluded, min_score)
+    fillers = [_fillers(queries, items, k, excluded)] if least < 0 else []
+    return _ranked(scan, [*_indexed_matches(scan, queries, items, min_score), *fillers])
+
+
+def _indexed_matches(
+    scan: Scan, queries: DataFrame, items: DataFrame, min_score: float
+) -> Iterator[DataFrame]:
+    """Tables of matches that together hold every query's best."""
+    asked, offered = _postings(queries, items)
+    members = factor_families(queries, items, asked, offered, POSTINGS_PER_BLOCK // 4)
+    if members:
+        factored = [side.drop("family") for side in members]
+        postings = _postings(*factored)
+        floors = _kth_best(scan, _whole_scores(*factored, *postings, scan.k))
+        within = materialize(_ranked(scan, _search(scan, *factored, *postings, floors, min_score)))
+        yield within
+        asked, offered = (
+            side.drop("family").join(of[key, "family"], key, "left")
+            for side, of, key in zip((asked, offered), members, ("query_id", "item_id"))
+        )
+        offered = materialize(offered)
+    floors = _kth_best(scan, _partial_scores(asked.where("family IS NULL"), offered, scan.k))
+    if members:
+        floors = floors.union(within.where(F.col("rank") == scan.k)["query_id", "score", "item_id"])
+    yield from _search(scan, queries, items, asked, offered, floors, min_score)
+
+
+def _search(
+    scan: Scan,
+    queries: DataFrame,
+    items: DataFrame,
+    asked: DataFrame,
+    offered: DataFrame,
+    floors: DataFrame,
+    min_score: float,
+) -> Iterator[DataFrame]:
+    """The matches between short vectors, and those with a long one if there is any."""
+    asked = asked.join(floors.where(F.col("floor") >= min_score), "query_id", "left")
+    min_tail = F.try_divide(F.col("floor") - SCORE_SLACK, "tail")
+    asked = materialize(asked.fillna(min_score, ["floor"]).withColumn("min_tail", min_tail))
+    probes, placements = _route_by_term(asked.where("NOT is_long"), offered.where("NOT is_long"))
     placed = placements.join(items.hint("merge"), "item_id")
-    matches = scan.blocks(*store_with_count(probes), queries, placed).drop("rank")
-    if least < 0:
-        matches = matches.unionByName(_fillers(queries, items, k, excluded))
+    yield scan.blocks(*store_with_count(probes), queries, placed)
+    if not asked.select("is_long").union(offered.select("is_long")).where("is_long").isEmpty():
+        yield accumulated_matches(scan, queries, items, asked, offered)
+
+
+def _ranked(scan: Scan, parts: Iterable[DataFrame]) -> DataFrame:
+    """Final ranks from tables of matches that may name a pair several times."""
+    matches = reduce(DataFrame.unionByName, (part.drop("rank") for part in parts))
     pair = [name for name in matches.columns if name != "score"]
     return scan.merge(matches.groupBy(*pair).agg(F.max("score").alias("score")))
 
 
-def _route_by_term(
-    queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None, min_score: float
-) -> tuple[DataFrame, DataFrame]:
+def _route_by_term(asked: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Probes ``(query_id, block, floor)`` and placements ``(item_id, block)``.
 
     Blocks are consecutive pieces of the postings sorted by term and falling tail, so a hot term is
     split over many blocks and rare terms share one. A block that can only tie with a query's k-th
     match is skipped if its ids are higher, so equally close texts do not all meet each other.
     """
-    holders = items.select(F.explode(F.map_keys("vector")).alias("term")).groupBy("term").count()
-    holders = materialize(holders)
-    asked, offered = together(
-        queries.sparkSession,
-        lambda: _postings(queries, "query_id", holders),
-        lambda: _postings(items, "item_id", holders),
-    )
-    to_beat = _scores_to_beat(asked, offered, k, excluded).where(F.col("floor") >= min_score)
-    asked = asked.drop("weight").join(to_beat, "query_id", "left").fillna(min_score, ["floor"])
-    min_tail = F.try_divide(F.col("floor") - SCORE_SLACK, "tail")
-    asked = materialize(asked.withColumn("min_tail", min_tail))
-
     demand = asked.groupBy("term").agg(F.min("min_tail").alias("min_tail"))
     useful = lookup(offered, demand, "term").where("tail >= min_tail")
-    index, _ = with_position(useful["term", "tail", "item_id"], ["term", F.desc("tail"), "item_id"])
+    useful = useful.selectExpr("term", "family AS item_family", "tail", "item_id")
+    index, _ = with_position(useful, ["term", "item_family", F.desc("tail"), "item_id"])
     index = index.withColumn("block", F.expr(f"position div {POSTINGS_PER_BLOCK}"))
-    directory = index.groupBy("term", "block").agg(
+    directory = index.groupBy("term", "item_family", "block").agg(
         F.max("tail").alias("max_tail"), F.min("item_id").alias("first_item")
     )
     can_win = rounded(F.col("tail") * F.col("max_tail")) > rounded("floor")
     can_win |= F.coalesce(F.col("first_item") <= F.col("floor_item"), F.lit(True))
-    probes = lookup(asked, directory, "term").where("max_tail >= min_tail").where(can_win)
-    return probes["query_id", "block", "floor"].distinct(), index["item_id", "block"].distinct()
+    probes = lookup(asked, directory, "term").where(f"max_tail >= min_tail AND {ARE_UNRELATED}")
+    probes = probes.where(can_win)["query_id", "block", "floor"]
+    return probes.distinct(), index["item_id", "block"].distinct()
 
 
-def _postings(vectors: DataFrame, key: str, holders: DataFrame) -> DataFrame:
-    entries = vectors.select(key, F.explode("vector").alias("term", "weight"))
-    common_first = Window.partitionBy(key).orderBy(F.desc("count"), "term")
-    tail = F.sqrt(F.sum(F.col("weight") ** 2).over(common_first)).alias("tail")
-    return materialize(lookup(entries, holders, "term").select(key, "term", "weight", tail))
+def _postings(queries: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """The stored entries of both sides whose term an item holds, as yet without a ``family``."""
+    terms = items.select(F.explode(F.map_keys("vector")).alias("term"))
+    holders = materialize(terms.groupBy("term").agg(F.count("*").alias("holders")))
 
+    def entries_of(vectors: DataFrame, key: str) -> DataFrame:
+        entry = F.explode("vector").alias("term", "weight")
+        entries = lookup(vectors.select(key, is_long().alias("is_long"), entry), holders, "term")
+        common_first = Window.partitionBy(key).orderBy(F.desc("holders"), "term")
+        tail = F.sqrt(F.sum(F.col("weight") ** 2).over(common_first))
+        return materialize(entries.withColumn("tail", tail)).selectExpr("*", "bigint(NULL) family")
 
-def _scores_to_beat(
-    asked: DataFrame, offered: DataFrame, k: int, excluded: DataFrame | None
-) -> DataFrame:
-    """A lower bound on each query's k-th best score, from the heaviest postings of its terms."""
-    heaviest = top_k(offered, "term", [F.desc("weight"), "item_id"], 2 * k)
-    heaviest = heaviest.select("term", "item_id", F.col("weight").alias("item_weight"))
-    partial_scores = (
-        lookup(asked, heaviest, "term")
-        .groupBy("query_id", "item_id")
-        .agg(F.sum(F.col("weight") * F.col("item_weight")).alias("floor"))
+    return together(
+        queries.sparkSession,
+        lambda: entries_of(queries, "query_id"),
+        lambda: entries_of(items, "item_id"),
     )
-    if excluded is not None:
-        partial_scores = partial_scores.join(
-            excluded["query_id", "item_id"].distinct(), ["query_id", "item_id"], "left_anti"
-        )
-    best = top_k(partial_scores, "query_id", best_first("floor", "item_id"), k)
-    return best.where(F.col("rank") == k).selectExpr("query_id", "floor", "item_id AS floor_item")
+
+
+def _heaviest_partners(asked: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    heaviest = top_k(offered, "term", [F.abs("weight").desc(), "item_id"], 2 * k)
+    return lookup(asked, heaviest.selectExpr("term", "item_id", "weight AS item_weight"), "term")
+
+
+def _partial_scores(asked: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """Lower bounds on some scores of each query, from the heaviest postings of its terms."""
+    pairs = _heaviest_partners(asked, offered, k).groupBy("query_id", "item_id")
+    return pairs.agg(F.expr("sum(weight * item_weight) AS floor"))
+
+
+def _whole_scores(
+    queries: DataFrame, items: DataFrame, asked: DataFrame, offered: DataFrame, k: int
+) -> DataFrame:
+    """Some scores of each query in full, since with signed weights a part is no lower bound."""
+    telling = top_k(asked, "query_id", [F.abs("weight").desc(), "term"], _TELLING_ENTRIES)
+    pairs = _heaviest_partners(telling["query_id", "term"], offered, k)["query_id", "item_id"]
+    partners = items.selectExpr("item_id", "vector AS partner")
+    both = lookup(pairs.distinct(), partners, "item_id", costly=True).join(queries, "query_id")
+    return both.select("query_id", "item_id", paired_dots("vector", "partner").alias("floor"))
+
+
+def _kth_best(scan: Scan, scores: DataFrame) -> DataFrame:
+    """``(query_id, floor, floor_item)``: what a match has to beat, given some lower bounds."""
+    if scan.excluded is not None:
+        pair = ["query_id", "item_id"]
+        scores = scores.join(scan.excluded.select(pair).distinct(), pair, "left_anti")
+    best = top_k(scores, "query_id", best_first("floor", "item_id"), scan.k)
+    kth = best.where(F.col("rank") == scan.k)
+    return kth.selectExpr("query_id", "floor", "item_id AS floor_item")
 
 
 def _fillers(queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:

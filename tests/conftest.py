@@ -42,6 +42,8 @@ def at_scale(setting, monkeypatch):
         "search.dense.SPARE_COPIES": 2,
         "search.sparse.ONE_BLOCK_ENTRIES": 0,
         "search.sparse.POSTINGS_PER_BLOCK": 64,
+        "search.accumulate.MAX_SHORT_TERMS": 6,
+        "search.accumulate.ENTRIES_PER_BLOCK": 300,
         "search.pairs.VECTORS_PER_STRIPE": 16,
         "ridge.ROWS_PER_TILE": 1_000,
         "ridge.MAX_ROWS_PER_ID": 50,

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.functions.scores import UNBOUNDED
-from reelrank.operators.search import dense
+from reelrank.operators.search import dense, sparse
 from reelrank.operators.search.dense import dense_top_k, root_sized
 from reelrank.operators.search.products import paired_dots
 from reelrank.operators.search.scan import Scan, Tile
@@ -16,8 +16,8 @@ from tests.support import frame, rows_of
 K = 5
 
 
-def vectors(spark, key, matrix, sparse=False):
-    if sparse:
+def vectors(spark, key, matrix, as_maps=False):
+    if as_maps:
         maps = [{f"t{term}": row[term] for term in np.flatnonzero(row)} for row in matrix]
         return frame(spark, enumerate(maps), f"{key} long, vector map<string, double>")
     return spark.createDataFrame(pa.table({key: range(len(matrix)), "vector": to_lists(matrix)}))
@@ -36,6 +36,24 @@ def visits(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def entries_sent(monkeypatch):
+    """Tells how many vector entries have gone to blocks since it was last asked."""
+    sent, score = [], Scan._score
+
+    def recording(self, probes, placed, tasks):
+        sent.extend([probes, placed])
+        return score(self, probes, placed, tasks)
+
+    def total():
+        sizes = [rows.selectExpr("sum(size(vector))").first()[0] or 0 for rows in sent]
+        sent.clear()
+        return sum(sizes)
+
+    monkeypatch.setattr(Scan, "_score", recording)
+    return total
+
+
 def exclusions(spark, rng, shape):
     """Random pairs; query 0 excludes every item and query 1 all but the last three."""
     banned = rng.random(shape) < rng.choice([0.02, 0.7], (shape[0], 1))
@@ -110,7 +128,55 @@ def test_work_on_a_cluster_of_near_copies_grows_linearly(spark, at_scale, visits
         sides = vectors(spark, "query_id", matrix, True), vectors(spark, "item_id", matrix, True)
         scores = matrix @ matrix.T
         assert_ranked_like(sparse_top_k(*sides, K, min_score=0.3), scores, scores >= 0.3)
-        assert visits.pop() <= 3 * size
+        assert sum(visits) <= 3 * size
+        visits.clear()
+
+
+def near_copies(rng, size, n_common, n_replaced):
+    """Unit vectors that each replace a few of the common terms by one of their own."""
+    common = np.tile(1 + rng.random(n_common) / 5, (size, 1))
+    np.put_along_axis(common, rng.integers(0, n_common, (size, n_replaced)), 0, axis=1)
+    return directions_and_lengths(np.hstack([common, np.diag(1 + rng.random(size) / 5)]))[0]
+
+
+def test_families_and_their_neighbours_are_searched_exactly(spark, at_scale):
+    rng = np.random.default_rng(6)
+    matrix = np.zeros((460, 420))
+    matrix[:200, :230], matrix[200:350, 240:410] = (
+        near_copies(rng, *shape) for shape in ((200, 30, 3), (150, 20, 1))
+    )
+    matrix[200:350, :10] = matrix[200:350, 240:260].max(axis=1, keepdims=True)
+    matrix[:200:9, 5] *= 2
+    matrix[350:400, :40] = term_vectors(rng, 50)
+    matrix[400:] = matrix[:300:5] * (rng.random((60, 420)) < 0.7)
+    banned, excluded = exclusions(spark, rng, (460, 460))
+    sides = vectors(spark, "query_id", matrix, True), vectors(spark, "item_id", matrix, True)
+    scores = matrix @ matrix.T
+    assert_ranked_like(sparse_top_k(*sides, K, excluded=excluded), scores, ~banned & (scores > 0))
+
+
+def test_untied_near_copies_send_only_their_differences(spark, monkeypatch, entries_sent):
+    monkeypatch.setattr(sparse, "ONE_BLOCK_ENTRIES", 0)
+    monkeypatch.setattr(sparse, "POSTINGS_PER_BLOCK", 64)
+    per_copy = []
+    for size in (400, 1_600):
+        matrix = near_copies(np.random.default_rng(7), size, 40, 1)
+        sides = vectors(spark, "query_id", matrix, True), vectors(spark, "item_id", matrix, True)
+        scores = matrix @ matrix.T
+        assert_ranked_like(sparse_top_k(*sides, K, min_score=0.3), scores, scores >= 0.3)
+        per_copy.append(entries_sent() / size)
+    assert per_copy[0] < 40 and per_copy[1] < 1.2 * per_copy[0]
+
+
+def test_long_texts_send_entries_in_proportion_to_their_length(spark, monkeypatch, entries_sent):
+    monkeypatch.setattr(sparse, "ONE_BLOCK_ENTRIES", 0)
+    rng = np.random.default_rng(8)
+    for length in (300, 1_200):
+        weights = rng.random((60, 10 * length)) * (rng.random((60, 10 * length)) < 0.1)
+        matrix, _ = directions_and_lengths(weights)
+        sides = vectors(spark, "query_id", matrix, True), vectors(spark, "item_id", matrix, True)
+        assert_ranked_like(sparse_top_k(*sides, K), matrix @ matrix.T, np.ones((60, 60), bool))
+        assert entries_sent() <= 2 * np.count_nonzero(matrix)
 
 
 def test_cosine_search_visits_a_falling_share_of_a_growing_catalog(spark, monkeypatch, visits):

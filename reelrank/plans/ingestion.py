@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import ratings
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize, store_with_totals, together
-from reelrank.sources.csv import parse_catalog_files, parse_rating_lines
+from reelrank.sources.csv import parse_catalog_files, parse_rating_lines, read_catalog_records
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 from reelrank.sources.schemas import RATING_FIELDS
@@ -15,14 +15,18 @@ IS_OK = "outcome = 'ok'"
 
 
 def ingest_catalog_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalog_csv: str | None = None,
 ) -> DataFrame:
     """Load delivered catalog CSV files, and tell the outcome of every record.
 
     Records with a valid id are added to ``delivered_movies`` and all others to a quarantine table.
-    A record is known by its file and number, so running again adds only new deliveries.
+    A record is known by its file and number, so running again adds only new deliveries. The files
+    are those at ``catalog_csv``, or else the rows of ``movie_files``.
     """
-    records = materialize(parse_catalog_files(Inputs(spark, data_dir).table("movie_files")))
+    records = materialize(catalog_records(Inputs(spark, data_dir), catalog_csv))
     key = ["file_name", "record_no"]
     _load(Outputs(spark, output_dir), "delivered_movies", records, key, "record_text")
     return records.select(*key, "id", "title", "genres", "overview", "outcome", "movie_id")
@@ -41,12 +45,19 @@ def ingest_rating_lines(
     return lines.drop("line_text")
 
 
+def catalog_records(inputs: Inputs, catalog_csv: str | None = None) -> DataFrame:
+    """The parsed records of the files at a location, or else of the table of delivered files."""
+    if catalog_csv:
+        return read_catalog_records(inputs.spark, catalog_csv).drop("row_id")
+    return parse_catalog_files(inputs.table("movie_files"))
+
+
 def sift_deliveries(
-    outputs: Outputs, catalog_files: DataFrame, rating_lines: DataFrame
+    outputs: Outputs, parsed_catalog: DataFrame, rating_lines: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The valid records and lines of both deliveries; reports how many were read and rejected."""
     tally = {"read": F.count("*"), "rejected": F.count_if(~F.expr(IS_OK))}
-    catalog = parse_catalog_files(catalog_files).selectExpr(
+    catalog = parsed_catalog.selectExpr(
         "file_name AS catalog_file", "record_no", "movie_id", "title", "genres", "outcome"
     )
     log = parse_rating_lines(rating_lines).drop("file_name", "line_text")
@@ -73,7 +84,7 @@ def enrich_delivered_files(
     Neither side is deduplicated, and a rating without a catalog record stays with null metadata.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    catalog, log = sift_deliveries(outputs, *map(inputs.table, ("movie_files", "rating_lines")))
+    catalog, log = sift_deliveries(outputs, catalog_records(inputs), inputs.table("rating_lines"))
     joined = lookup(log, catalog, "movie_id", "left")
     columns = ["line_id", "catalog_file", "record_no", *RATING_FIELDS, "title", "genres"]
     return outputs.publish("enriched_deliveries", joined[columns])

@@ -12,9 +12,9 @@ from reelrank.operators import content, evaluation, factors, sampling, training
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import dedupe_first, with_position
 from reelrank.operators.ratings import rating_counts
-from reelrank.plans.ingestion import sift_deliveries
+from reelrank.plans.ingestion import catalog_records, sift_deliveries
 from reelrank.runtime import materialize, small_table, together
-from reelrank.sources.csv import catalog_deliveries, rating_deliveries
+from reelrank.sources.csv import rating_deliveries
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 
@@ -44,7 +44,7 @@ def recommend_from_csv_files(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     records, lines = sift_deliveries(
         outputs,
-        catalog_deliveries(spark, catalog_csv) if catalog_csv else inputs.table("movie_files"),
+        catalog_records(inputs, catalog_csv),
         rating_deliveries(spark, ratings_csv) if ratings_csv else inputs.table("rating_lines"),
     )
     order = ["catalog_file", "record_no"]

@@ -7,10 +7,11 @@ import random
 import pytest
 
 from reelrank.plans import ingestion
+from reelrank.sources import csv_records
 from reelrank.sources.csv import (
-    catalog_deliveries,
     parse_catalog_files,
     read_catalog_csv,
+    read_catalog_records,
     read_ratings_csv,
 )
 from reelrank.sources.outputs import Table
@@ -125,15 +126,48 @@ def test_catalog_deliveries_are_read_in_splits_with_the_same_records(spark, sett
     texts = {
         "a.csv": to_csv([*records, ['a,"b"\n' * 300], ["x" * 2_500], *records]),
         "b.csv": to_csv(records, "\r\n", csv.QUOTE_ALL).removesuffix("\r\n"),
+        "header_only.csv": to_csv([]),
+        "noise.csv": "".join(random.Random(3).choices(['"', *PIECES], k=3_000)),
         "stray_quotes.csv": to_csv([]) + 'a,5" disk\n"b\nc"d",e\n' * 120 + '"open,f\ng,h\n',
     }
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    deliveries = catalog_deliveries(spark, str(tmp_path))
-    assert max(len(text) for (text,) in rows_of(deliveries, "csv_text")) < 3_000
+    deliveries = csv_records.read_records(spark, str(tmp_path))
+    assert max(len(text) for (text,) in rows_of(deliveries, "record_text")) < 3_000
     whole = parse_catalog_files(frame(spark, texts.items(), TABLES["movie_files"]))
-    found = rows_of(parse_catalog_files(deliveries))
-    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == rows_of(whole)
+    found = rows_of(read_catalog_records(spark, str(tmp_path)))
+    assert [(at, path.rpartition("/")[2], *rest) for at, path, *rest in found] == [
+        (at, *row) for at, row in enumerate(rows_of(whole))
+    ]
+
+
+def test_a_large_file_is_read_by_many_tasks_and_a_bad_quote_costs_one_record(
+    spark, setting, monkeypatch, tmp_path
+):
+    setting("spark.sql.files.maxPartitionBytes", "4000")
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 400)
+    plain = [["no", "", "0", "x" * 20, "", str(at)] for at in range(1_500)]
+    for record in plain[:600:7]:
+        record += ['line, one\n"two"\n\nthree']
+    lines = [to_csv([record]).partition("\n")[2] for record in plain]
+    # Open quotes that meet a later field, each other, a far inch sign and the end of the file.
+    broken = {at: f'no,,0,"cut short {at}' for at in (3, 100, 101, 700, 1_300)}
+    lines[1_200] = lines[1_200].replace("x" * 20, '5"')
+    text = "".join(f"{broken[at]}\n" if at in broken else line for at, line in enumerate(lines))
+    path = tmp_path / "catalog.csv"
+    path.write_text(to_csv([]) + text)
+
+    movies = read_catalog_csv(spark, str(path))
+    assert len(movies.inputFiles()) > 10
+    assert rows_of(movies, "row_id", "id", "external_ref") == [
+        (at, None, None) if at in broken else (at, *record[ID:], None)[:3]
+        for at, record in enumerate(plain)
+    ]
+    ingestion.ingest_catalog_files(spark, "unused", f"{tmp_path}/out", catalog_csv=str(path))
+    quarantine = Table(spark, f"{tmp_path}/out/delivered_movies_quarantine").read()
+    assert rows_of(quarantine, "record_no", "record_text", "outcome") == [
+        (at + 1, line, "unclosed_quote") for at, line in broken.items()
+    ]
 
 
 def test_rating_files_keep_their_order_across_splits(spark, setting, tmp_path):
@@ -142,4 +176,18 @@ def test_rating_files_keep_their_order_across_splits(spark, setting, tmp_path):
     for name, part in (("a.csv", rows[:100]), ("b.csv", rows[100:])):
         lines = [RATING_HEADER, *(",".join(map(str, row)) for row in part)]
         (tmp_path / name).write_text("\n".join(lines))
-    assert rows_of(read_ratings_csv(spark, str(tmp_path))) == [(row[-1], *row) for row in rows]
+    log = read_ratings_csv(spark, str(tmp_path))
+    assert rows_of(log) == [(row[-1], *row) for row in rows]
+    assert rows_of(log.where("movie_id = 3"), "row_id") == [(at,) for at in range(3, 900, 7)]
+    stored = [file for file in log.inputFiles() if not file.endswith(".csv")]
+    assert spark.read.parquet(*stored).count() < 20
+
+    setting("spark.sql.files.maxPartitionBytes", "3000")
+    with pytest.raises(Exception, match="changed after their rows were counted"):
+        rows_of(log)
+
+
+def test_a_malformed_rating_line_stops_the_reader(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{RATING_HEADER}\n1,2,4.0,5\n1,2,four,5\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_ratings_csv(spark, str(tmp_path))

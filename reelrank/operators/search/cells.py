@@ -2,27 +2,29 @@
 
 No item of a cell can score more than the cell's longest vector would at the closest angle that the
 cell allows (Ram and Gray 2012; Teflioudi, Gemulla and Mykytiuk 2015). That angle is bounded by the
-cell's cone and by its border with the query's own cell. Queries are routed by the bound, from a
-directory with one entry per cell.
+cell's cone and by its border with the query's own cell. Queries are routed by the bound, down a
+``tree`` over the cells, so that they never look at most of those they cannot gain from.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.operators.search.balance import BOUND_SLACK, balance
 from reelrank.operators.search.scan import SCORE_SLACK, with_offset
+from reelrank.operators.search.tree import Node, best_cells, descend, fit_axes, grow, nearest
 from reelrank.operators.tiles import (
     directions_and_lengths,
     expand_ranges,
     gram_matrix,
-    slices,
     to_matrix,
 )
 from reelrank.runtime import checkpoint, spread, together
@@ -34,10 +36,14 @@ MAX_LENGTH_CLASS = 16
 # Directions are fitted by k-means to a sample of this many items each, within a bound on its size.
 SAMPLE_PER_DIRECTION = 64
 MAX_SAMPLE_NUMBERS = 2**23
-K_MEANS_STEPS = 8
+
+# Queries are routed in slices that reach about this many cells if no cell can be skipped.
+_ROUTED_PAIRS = 2**23
+_MIN_ROUTED_QUERIES = 128
 
 # The items with the lowest ids form block 0, as a length class above all others.
 _LOWEST_IDS = MAX_LENGTH_CLASS + 1
+_EXTENT = ("angle", "length", "first_item")
 
 
 class Cells(NamedTuple):
@@ -49,11 +55,13 @@ class Cells(NamedTuple):
     for_queries: np.ndarray
     axes: np.ndarray
     direction: np.ndarray
-    max_length: np.ndarray
-    max_angle: np.ndarray
-    first_item: np.ndarray
     first_block: np.ndarray
     n_blocks: np.ndarray
+    root: Node
+
+
+# Row numbers of queries, and the cell that each of them is to visit.
+Visits = tuple[np.ndarray, np.ndarray]
 
 
 def build(
@@ -76,7 +84,7 @@ def build(
         likely.orderBy(draw, "item_id").limit(n_sampled).toArrow,
     )
     for_queries, for_items = balance(query_gram, item_gram)
-    axes = _fit_axes(to_matrix(sample["vector"]) @ for_items, n_directions)
+    axes = fit_axes(to_matrix(sample["vector"]) @ for_items, n_directions)
 
     cell = ["_length_class", "_direction"]
     located = _locate(items, for_items, axes)
@@ -93,13 +101,12 @@ def build(
     )
     summary = summary.toArrow().sort_by([(name, "descending") for name in cell])
     sizes = summary["size"].to_numpy()
+    direction, *extent = (summary[name].to_numpy() for name in (cell[1], *_EXTENT))
     cells = Cells(
         for_queries=for_queries,
         axes=axes,
-        direction=summary["_direction"].to_numpy(),
-        max_length=summary["length"].to_numpy(),
-        max_angle=summary["angle"].to_numpy(),
-        first_item=summary["first_item"].to_numpy(),
+        direction=direction,
+        root=grow(axes, direction, summary[cell[0]].to_numpy(), *extent),
         first_block=(sizes.cumsum() - sizes) // block_size,
         n_blocks=np.maximum(1, sizes // block_size),
     )
@@ -112,73 +119,87 @@ def build(
 
 
 def route(
-    queries: DataFrame, cells: Cells, choose: Callable[[pa.RecordBatch, Cells], np.ndarray]
+    queries: DataFrame, cells: Cells, choose: Callable[[pa.RecordBatch, Cells], Iterator[Visits]]
 ) -> DataFrame:
-    """The distinct ``(query_id, floor, block)`` of the cells that ``choose`` marks per query."""
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(cells))
+    """The distinct ``(query_id, floor, block)`` of the cells that ``choose`` names per query."""
+    # A plain broadcast would pickle the classes by name, which executors need not know.
+    shared = queries.sparkSession.sparkContext.broadcast(cloudpickle.dumps(cells))
     block_count = int((cells.first_block + cells.n_blocks).max())
+    step = max(_MIN_ROUTED_QUERIES, _ROUTED_PAIRS // len(cells.direction))
 
     def probes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directory = Cells(*shared.value)
-        for batch in batches:
-            for rows in slices(np.arange(len(batch)), len(directory.direction)):
-                at, cell = np.nonzero(choose(batch.take(rows), directory))
-                counts = directory.n_blocks[cell]
-                blocks = expand_ranges(directory.first_block[cell], counts)
-                visits = np.unique(np.repeat(rows[at], counts) * block_count + blocks)
-                probes = batch.select(["query_id", "floor"]).take(visits // block_count)
-                yield probes.append_column("block", pa.array(visits % block_count))
+        directory = pickle.loads(shared.value)
+        for some in (rows[at : at + step] for rows in batches for at in range(0, len(rows), step)):
+            rows, cell = np.hstack([np.empty((2, 0), np.int64), *choose(some, directory)])
+            counts = directory.n_blocks[cell]
+            blocks = expand_ranges(directory.first_block[cell], counts)
+            visits = np.unique(np.repeat(rows, counts) * block_count + blocks)
+            probes = some.select(["query_id", "floor"]).take(visits // block_count)
+            yield probes.append_column("block", pa.array(visits % block_count))
 
     schema = queries.selectExpr("query_id", "floor", "0L AS block").schema
     asking = with_offset(queries)["query_id", "vector", "offset", "floor", "floor_item"]
     return asking.mapInArrow(probes_of, schema)
 
 
-def most_promising(queries: pa.RecordBatch, cells: Cells, ceiling: float) -> np.ndarray:
-    """Marks the cell that reaches furthest in a query's direction, and block 0 if ties may win."""
-    vectors = to_matrix(queries["vector"]) @ cells.for_queries
-    promise = (vectors @ cells.axes.T)[:, cells.direction] * cells.max_length
-    chosen = np.arange(len(cells.direction)) == promise.argmax(axis=1)[:, None]
+def most_promising(queries: pa.RecordBatch, cells: Cells, ceiling: float) -> Iterator[Visits]:
+    """The cell that reaches furthest in a query's direction, and block 0 if ties may win."""
+    reach = _Reach(queries, cells, stretch=1.0)
+    yield reach.rows, best_cells(cells.root, cells.axes, reach.units, by_length=True)
+
+    def can_tie(rows: np.ndarray, node: Node) -> np.ndarray:
+        in_first_block = cells.first_block[node.cones.first_cell] == 0
+        return in_first_block & (reach.best_scores(rows, node) >= ceiling)
+
     if ceiling < math.inf:
-        chosen |= (cells.first_block == 0) & (_best_scores(queries, cells, 1.0) >= ceiling)
-    return chosen
+        yield from reach.cells_where(can_tie)
 
 
 def within_reach(
     queries: pa.RecordBatch, cells: Cells, bounds: tuple[float, float], stretch: float
-) -> np.ndarray:
-    """Marks the cells that can hold a better match than a query's ``floor`` and ``floor_item``."""
+) -> Iterator[Visits]:
+    """The cells that can hold a better match than a query's ``floor`` and ``floor_item``."""
     floors, floor_items = (queries[name].to_numpy()[:, None] for name in ("floor", "floor_item"))
-    can_reach = _best_scores(queries, cells, stretch).clip(*bounds) > floors - SCORE_SLACK
-    return can_reach & ((floors < bounds[1]) | (cells.first_item < floor_items))
-
-
-def _best_scores(queries: pa.RecordBatch, cells: Cells, stretch: float) -> np.ndarray:
-    """Each query's highest possible score in each cell, were it ``stretch`` times as far away."""
-    units, lengths = directions_and_lengths(to_matrix(queries["vector"]) @ cells.for_queries)
-    cosines = (units @ cells.axes.T).clip(-1, 1)
-    own_axes = cells.axes[cosines.argmax(axis=1)]
-    apart = np.sqrt(np.maximum(2 - 2 * own_axes @ cells.axes.T, BOUND_SLACK))
-    to_border = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / apart, 1))
-    to_cone = np.arccos(cosines)[:, cells.direction] - cells.max_angle
-    closest = stretch * np.maximum(to_cone, to_border[:, cells.direction]) - BOUND_SLACK
-    reach = np.outer(lengths * (1 + BOUND_SLACK), cells.max_length)
-    return queries["offset"].to_numpy()[:, None] + reach * np.cos(closest.clip(0, np.pi / 2))
-
-
-def _fit_axes(sample: np.ndarray, n_directions: int) -> np.ndarray:
-    """Unit centres of spherical k-means, started from the first rows of a shuffled sample."""
-    axes, _ = directions_and_lengths(sample[:n_directions])
-    for _ in range(K_MEANS_STEPS):
-        sums = np.zeros_like(axes)
-        np.add.at(sums, _nearest(sample, axes), sample)
-        moved, lengths = directions_and_lengths(sums)
-        axes = np.where(lengths[:, None] > 0, moved, axes)
-    return axes
-
-
-def _nearest(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    return np.concatenate([(part @ axes.T).argmax(axis=1) for part in slices(vectors, len(axes))])
+    reach = _Reach(queries, cells, stretch)
+
+    def can_win(rows: np.ndarray, node: Node) -> np.ndarray:
+        can_reach = reach.best_scores(rows, node).clip(*bounds) > floors[rows] - SCORE_SLACK
+        has_lower_id = node.cones.first_item < floor_items[rows]
+        return can_reach & ((floors[rows] < bounds[1]) | has_lower_id)
+
+    return reach.cells_where(can_win)
+
+
+class _Reach:
+    """Bounds on what some queries can score, were every cone ``stretch`` times as far away."""
+
+    def __init__(self, queries: pa.RecordBatch, cells: Cells, stretch: float):
+        balanced = to_matrix(queries["vector"]) @ cells.for_queries
+        self.units, self._lengths = directions_and_lengths(balanced)
+        self.rows, self._offsets = np.arange(len(queries)), queries["offset"].to_numpy()
+        self._cells, self._stretch = cells, stretch
+        own_cells = best_cells(cells.root, cells.axes, self.units, by_length=False)
+        self._own_axes = cells.axes[cells.direction[own_cells]]
+
+    def best_scores(self, rows: np.ndarray, node: Node) -> np.ndarray:
+        """The highest possible score of some queries in each of a node's cones."""
+        units, axes = self.units[rows], node.axes_among(self._cells.axes)
+        cosines = (units @ axes.T).clip(-1, 1)
+        angles = np.arccos(cosines) - node.cones.max_angle
+        if not node.children:
+            own_axes = self._own_axes[rows]
+            apart = np.sqrt(np.maximum(2 - 2 * own_axes @ axes.T, BOUND_SLACK))
+            lead = (units * own_axes).sum(axis=1, keepdims=True) - cosines
+            angles = np.maximum(angles, np.arcsin((lead / apart).clip(0, 1)))
+        closest = (self._stretch * angles - BOUND_SLACK).clip(0, np.pi / 2)
+        reach = np.outer(self._lengths[rows] * (1 + BOUND_SLACK), node.cones.max_length)
+        return self._offsets[rows, None] + reach * np.cos(closest)
+
+    def cells_where(self, is_open: Callable[[np.ndarray, Node], np.ndarray]) -> Iterator[Visits]:
+        """The cells that pass a test which all cones around them pass too."""
+        for rows, leaf in descend(self._cells.root, self.rows, is_open):
+            at, which = np.nonzero(is_open(rows, leaf))
+            yield rows[at], leaf.cones.first_cell[which]
 
 
 def _locate(items: DataFrame, for_items: np.ndarray, axes: np.ndarray) -> DataFrame:
@@ -189,9 +210,9 @@ def _locate(items: DataFrame, for_items: np.ndarray, axes: np.ndarray) -> DataFr
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, lengths = directions_and_lengths(to_matrix(batch["vector"]) @ for_items)
-            nearest = _nearest(units, shared.value)
-            angles = np.arccos((units * shared.value[nearest]).sum(axis=1).clip(-1, 1))
-            columns = [*batch.columns, nearest, angles, lengths]
+            direction = nearest(units, shared.value)
+            angles = np.arccos((units * shared.value[direction]).sum(axis=1).clip(-1, 1))
+            columns = [*batch.columns, direction, angles, lengths]
             yield pa.record_batch(columns, names=batch.column_names + added.names)
 
     measured = spread(items, "item_id").mapInArrow(measure, StructType([*items.schema, *added]))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.functions.scores import UNBOUNDED
-from reelrank.operators.search import dense, sparse
+from reelrank.operators.search import cells, dense, sparse, tree
 from reelrank.operators.search.dense import dense_top_k, root_sized
 from reelrank.operators.search.products import paired_dots
 from reelrank.operators.search.scan import Scan, Tile
@@ -192,6 +192,37 @@ def test_cosine_search_visits_a_falling_share_of_a_growing_catalog(spark, monkey
     assert shares[1] < 0.75 * shares[0]
 
 
+def test_routing_down_the_tree_equals_a_flat_directory_and_looks_at_few_cells(monkeypatch):
+    rng, looked_at, axes_among = np.random.default_rng(9), [], tree.Node.axes_among
+
+    def counting(node, axes):
+        looked_at.append(len(node.axes))
+        return axes_among(node, axes)
+
+    def visited(queries, root):
+        directory = cells.Cells(np.eye(4), axes, numbers, numbers, 1 + 0 * numbers, root)
+        for at in range(len(queries)):
+            first = cells.most_promising(queries[at : at + 1], directory, np.inf)
+            later = cells.within_reach(queries[at : at + 1], directory, UNBOUNDED, 1.0)
+            yield [sorted(cell for _, some in found for cell in some) for found in (first, later)]
+
+    monkeypatch.setattr(tree.Node, "axes_among", counting)
+    units, costs = directions_and_lengths(rng.normal(size=(30, 4)))[0], []
+    for n_cells in (1_000, 16_000):
+        axes, numbers = directions_and_lengths(rng.normal(size=(n_cells, 4)))[0], np.arange(n_cells)
+        lengths, angles = 2.0 ** -(numbers % 4), np.full(n_cells, n_cells ** (-1 / 3))
+        floors = np.sort(units @ axes.T * lengths, axis=1)[:, -K]
+        others = {"offset": 0 * floors, "floor": floors, "floor_item": [0] * 30}
+        queries = pa.record_batch({"vector": to_lists(units), **others})
+        flat = tree.Node(numbers, tree.Cones(0 * angles, angles, lengths, numbers, numbers))
+        expected = list(visited(queries, flat))
+        root = tree.grow(axes, numbers, numbers % 4, angles, lengths, numbers)
+        looked_at.clear()
+        assert list(visited(queries, root)) == expected
+        costs.append(sum(looked_at))
+    assert costs[1] < 3 * costs[0]
+
+
 def test_ties_at_the_ceiling_cost_no_more_blocks_in_a_larger_catalog(spark, visits):
     rng = np.random.default_rng(4)
     queries, catalog = rng.normal(size=(20, 8)) * 4, rng.normal(size=(50_000, 8))

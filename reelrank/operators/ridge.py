@@ -5,7 +5,8 @@ vector it needs, instead of one per observation. An id with too many observation
 split over several, whose normal equations Spark then adds up.
 
 Every solution also names the tiles of the other side that want it, so alternating between the sides
-costs one shuffle per step and no join.
+costs one shuffle per step and no join. Ids with few observations are cheapest to solve afresh. The
+others can go on from their earlier features, which return to their ``home`` tile for that.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import SkewedFacts
+from reelrank.operators.solvers import descend_by_blocks, descent_pays, solve_directly
 from reelrank.operators.tiles import deal, flat, map_tiles, slices, to_lists, to_matrix, to_packed
 from reelrank.runtime import checkpoint, materialize, number_of_pieces, store_with_totals
 
@@ -31,6 +33,7 @@ MAX_ROWS_PER_ID = 100_000
 _SAMPLED_ROWS_PER_ID = 500
 
 _OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
+_NO_HOME = ("bigint(NULL) AS home", "NULL AS wanted_by")
 _ENCODERS = {"array<double>": to_lists, "binary": to_packed}
 
 # A tile is one row. It lists its ids, and their observations in the same order; an observation
@@ -39,7 +42,13 @@ _TILE = (
     "tile bigint, ids array<bigint>, counts array<bigint>, is_split array<boolean>, "
     "wanted_by array<array<bigint>>, needed array<bigint>, others array<int>, targets array<double>"
 )
-_SOLVED = "id bigint, features {}, gain double, wanted_by array<bigint>, equations array<double>"
+_SOLVED = (
+    "id bigint, features {}, gain double, wanted_by array<bigint>, home bigint, "
+    "equations array<double>"
+)
+
+# Ids that descend are stacked in size classes, each this much larger than the one before.
+_CLASS_GROWTH = 1.2
 
 
 @dataclass(frozen=True)
@@ -104,32 +113,58 @@ class Regressions:
     n_tiles: int
     has_split_ids: bool
 
-    def solve(self, fixed: DataFrame, penalty: Penalty) -> DataFrame:
+    def solve(self, fixed: DataFrame, penalty: Penalty, with_bias: bool = False) -> DataFrame:
         """The best ``features`` of every id, given those of all their others, and ``wanted_by``.
 
         Features come as they were given: as double arrays, or packed in single precision. An id's
         ``gain`` is its squared targets less its squared errors and its penalty; the penalty per row
-        is charged for the features of both sides.
+        is charged for the features of both sides. ``with_bias``, the first feature of either side
+        is added to the estimate instead of being multiplied.
+        """
+        return self._run(self._send_to_tiles(fixed, carry=False), penalty, with_bias)
+
+    def sweep(self, other: "Regressions", state: DataFrame, penalty: Penalty) -> DataFrame:
+        """Improve the other side and then this one; the result is the next sweep's ``state``.
+
+        Beside what ``solve`` returns, a state has rows without ``wanted_by``: the other side's
+        features to go on from. They ride along, so that a sweep is one job with one stored table.
+        The first state needs only this side's features. The penalty must be diagonal.
         """
-        kind = fixed.schema["features"].dataType.simpleString()
+
+        def starts(whose: str) -> DataFrame:
+            busy = state if "home" in state.columns else state.selectExpr("*", *_NO_HOME)
+            busy = busy.where(f"home IS NOT NULL AND {whose}")
+            return busy.selectExpr("home AS tile", self.key, "features", "bigint(NULL)", "true")
+
+        inputs = other._send_to_tiles(state, carry=False).union(starts("wanted_by IS NULL"))
+        inputs = self._send_to_tiles(other._run(inputs, penalty), carry=True)
+        return self._run(inputs.union(starts("wanted_by IS NOT NULL")), penalty)
+
+    def _run(self, vectors: DataFrame, penalty: Penalty, with_bias: bool = False) -> DataFrame:
+        kind = vectors.schema["features"].dataType.simpleString()
         solved = map_tiles(
             self.tiles.drop("needed"),
-            self._send_to_tiles(fixed.withColumnRenamed(_OTHER_SIDE[self.key], "id")),
-            partial(_solve_tile, penalty=penalty, encode=_ENCODERS[kind]),
+            vectors,
+            partial(_solve_tile, penalty=penalty, with_bias=with_bias, encode=_ENCODERS[kind]),
             _SOLVED.format(kind),
             self.n_tiles,
         )
         if self.has_split_ids:
             solved = checkpoint(solved)
             merged = _solve_split_ids(solved.where("equations IS NOT NULL"), penalty, kind)
-            solved = solved.where("equations IS NULL").drop("equations").union(merged)
-        return solved.select(F.col("id").alias(self.key), "features", "gain", "wanted_by")
+            solved = solved.where("equations IS NULL").unionByName(merged, allowMissingColumns=True)
+        return solved.select(F.col("id").alias(self.key), "features", "gain", "wanted_by", "home")
 
-    def _send_to_tiles(self, fixed: DataFrame) -> DataFrame:
+    def _send_to_tiles(self, fixed: DataFrame, carry: bool) -> DataFrame:
+        """``(tile, id, features, home, is_start)``; a copy that names its home is carried on."""
+        fixed = fixed.withColumnRenamed(_OTHER_SIDE[self.key], "id")
         if "wanted_by" in fixed.columns:
-            return fixed.select(F.explode("wanted_by").alias("tile"), "id", "features")
-        routes = self.tiles.select("tile", F.explode("needed").alias("id"))
-        return routes.join(fixed["id", "features"].hint("merge"), "id")
+            sent = fixed.select("*", F.posexplode("wanted_by").alias("copy", "tile"))
+        else:
+            routes = self.tiles.select("tile", F.explode("needed").alias("id"))
+            sent = routes.join(fixed["id", "features"].hint("merge"), "id")
+        home = "if(copy = 0, home, NULL)" if carry else "bigint(NULL)"
+        return sent.selectExpr("tile", "id", "features", f"{home} AS home", "false AS is_start")
 
 
 def _pack_tile(rows: pa.Table) -> pa.Table:
@@ -151,61 +186,81 @@ def _pack_tile(rows: pa.Table) -> pa.Table:
 
 
 def _solve_tile(
-    tile: pa.Table, vectors: pa.Table, penalty: Penalty, encode: Callable[[np.ndarray], pa.Array]
+    tile: pa.Table,
+    vectors: pa.Table,
+    penalty: Penalty,
+    with_bias: bool,
+    encode: Callable[[np.ndarray], pa.Array],
 ) -> pa.Table:
-    """``features`` of the tile's whole ids, and ``equations`` [n, A'A, A'b] of its split ones."""
-    features = to_matrix(vectors["features"])
-    others = np.argsort(vectors["id"].to_numpy())[flat(tile["others"])]
-    targets = flat(tile["targets"]).astype(features.dtype)
-    counts, is_split = flat(tile["counts"]), flat(tile["is_split"])
+    """``features`` of the tile's whole ids, and ``equations`` [n, gain, A'A, A'b] of split ones."""
+    ids, counts, is_split = (flat(tile[name]) for name in ("ids", "counts", "is_split"))
+    features, given_ids = to_matrix(vectors["features"]), vectors["id"].to_numpy()
+    is_start = vectors["is_start"].to_numpy()
+    others = np.lexsort([given_ids, is_start])[flat(tile["others"])]
+    targets, charges = flat(tile["targets"]), (features**2 * penalty.per_row).sum(axis=1)[others]
+    if with_bias:
+        unexplained = targets - features[others, 0]
+        targets, charges = unexplained, charges + unexplained**2 - targets**2
+        features = np.column_stack([np.ones_like(features[:, 0]), features[:, 1:]])
+    targets = targets.astype(features.dtype)
     starts, width = counts.cumsum() - counts, features.shape[1]
+    gains = -np.add.reduceat(charges, starts, dtype=np.float64)
 
-    solutions = np.zeros((len(counts), width), features.dtype)
-    charges = (features**2 * penalty.per_row).sum(axis=1)
-    gains = -np.add.reduceat(charges[others], starts, dtype=np.float64)
-    for n in np.unique(counts[~is_split]):
+    solutions, goes_on = np.zeros((len(ids), width), features.dtype), np.zeros(len(ids), bool)
+    resumed = ids.searchsorted(given_ids[is_start])
+    solutions[resumed], goes_on[resumed] = features[is_start], True
+    is_direct = ~is_split & ~goes_on
+    for n in np.unique(counts[is_direct]):
         matrix = penalty.matrix(n, width).astype(features.dtype)
-        for batch in slices(np.flatnonzero((counts == n) & ~is_split), n * width):
+        for batch in slices(np.flatnonzero((counts == n) & is_direct), n * width):
             rows = starts[batch, None] + np.arange(n)
             designs, wanted = features[others[rows]], targets[rows, None]
-            solved = _ridge(designs, wanted, matrix)
+            solved = solve_directly(designs, wanted, matrix)
             solutions[batch] = solved[..., 0]
             gains[batch] += (designs @ solved * wanted).sum(axis=(1, 2))
 
+    size_classes = np.log(counts) // math.log(_CLASS_GROWTH)
+    for size_class in np.unique(size_classes[goes_on]):
+        alike = np.flatnonzero((size_classes == size_class) & goes_on)
+        for batch in slices(alike, counts[alike].max() * width):
+            is_row = np.arange(counts[batch].max()) < counts[batch, None]
+            rows = starts[batch, None] + is_row.cumsum(axis=1) - 1
+            designs, wanted = features[others[rows]], targets[rows, None]
+            designs[~is_row] = wanted[~is_row] = 0
+            diagonals = penalty.constant + np.ones(width) * penalty.per_row * counts[batch, None]
+            penalties = diagonals.astype(features.dtype)[..., None]
+            solved = descend_by_blocks(designs, wanted, penalties, solutions[batch, :, None])
+            solutions[batch] = solved[..., 0]
+            explained = wanted**2 - (wanted - designs @ solved) ** 2
+            gains[batch] += explained.sum(axis=(1, 2)) - (penalties * solved**2).sum(axis=(1, 2))
+
     equations = [None] * len(counts)
     for at in np.flatnonzero(is_split):
         rows = slice(starts[at], starts[at] + counts[at])
         design = features[others[rows]]
-        equations[at] = np.r_[counts[at], (design.T @ design).ravel(), targets[rows] @ design]
-    return pa.table(
-        {
-            "id": flat(tile["ids"]),
-            "features": encode(solutions),
-            "gain": gains,
-            "wanted_by": tile["wanted_by"][0].values,
-            "equations": pa.array(equations, pa.list_(pa.float64())),
-        }
-    )
-
-
-def _ridge(designs: np.ndarray, targets: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Solve a stack of equally sized regressions, through the smaller of the two Gram matrices."""
-    _, n_rows, width = designs.shape
-    is_diagonal = np.count_nonzero(penalty) == width
-    if n_rows < width and is_diagonal:
-        scaled = (designs / penalty.diagonal()).mT
-        gram = designs @ scaled + np.eye(n_rows, dtype=designs.dtype)
-        return scaled @ np.linalg.solve(gram, targets)
-    return np.linalg.solve(designs.mT @ designs + penalty, designs.mT @ targets)
+        sums = (design.T @ design).ravel(), targets[rows] @ design
+        equations[at] = np.r_[counts[at], gains[at], *sums]
+    stays = descent_pays(counts, width) & ~is_split
+    own = {
+        "id": ids,
+        "features": encode(solutions),
+        "gain": gains,
+        "wanted_by": tile["wanted_by"][0].values,
+        "home": pa.array(np.full(len(ids), tile["tile"][0].as_py()), mask=~stays),
+        "equations": pa.array(equations, pa.list_(pa.float64())),
+    }
+    carried = np.flatnonzero(vectors["home"].is_valid())
+    riders = {"id": given_ids[carried], "features": encode(features[carried])}
+    parts = pa.table(own), pa.table(riders | {"home": vectors["home"].take(carried)})
+    return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
 
 def _solve_split_ids(parts: DataFrame, penalty: Penalty, kind: str) -> DataFrame:
     def solve(equations: np.ndarray) -> np.ndarray:
-        width = math.isqrt(len(equations))
-        gram = equations[1:-width].reshape(width, width)
-        solved = np.linalg.solve(gram + penalty.matrix(equations[0], width), equations[-width:])
-        charge = (gram.diagonal() * penalty.per_row).sum()
-        return np.r_[solved, solved @ equations[-width:] - charge]
+        (n_rows, gain), width = equations[:2], math.isqrt(len(equations) - 2)
+        gram = equations[2:-width].reshape(width, width)
+        solved = np.linalg.solve(gram + penalty.matrix(n_rows, width), equations[-width:])
+        return np.r_[solved, gain + solved @ equations[-width:]]
 
     @F.arrow_udf(f"features {kind}, gain double")
     def solve_all(equations: pa.Array) -> pa.Array:

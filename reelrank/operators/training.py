@@ -29,6 +29,9 @@ N_FACTORS = 100
 PENALTY = 0.1
 MAX_SWEEPS = 20
 TOLERANCE = 0.001
+JOINT_PENALTY = 0.02
+JOINT_MAX_SWEEPS = 200
+JOINT_TOLERANCE = 0.0099
 RATING_COLUMNS = ["row_id", "user_id", "movie_id", "rating"]
 
 # How strongly features resist a move when they learn from a batch of new ratings.
@@ -81,14 +84,16 @@ class Trainer:
         """Fit features from a random start; ``penalty`` applies once per rating."""
         if n_factors < 1 or penalty <= 0:
             raise ValueError("n_factors and penalty must be positive")
-        movies, losses = _random_features(self.baseline.movies, n_factors, seed), []
+        state, losses = _random_features(self.baseline.movies, n_factors, seed), []
         while not stopping.is_reached(losses):
-            movies, loss = self.sweep(movies, penalty)
-            losses.append(loss)
+            swept = self._by_movie.sweep(self._by_user, state, Penalty(per_row=penalty))
+            state, gain = _store_with_gain(swept)
+            losses.append(self._observations.squared_targets - gain)
+        movies = state.where("wanted_by IS NOT NULL")
         return self._model(self._users_for(movies, penalty), movies, n_factors)
 
     def sweep(self, movies: DataFrame, penalty: float) -> tuple[DataFrame, float]:
-        """Solve for the users and then for the movies; returns the movies and the penalized loss.
+        """Solve exactly for users and then for movies; returns the movies and the penalized loss.
 
         The ``wanted_by`` column that comes with the movies holds for this trainer only.
         """
@@ -123,6 +128,45 @@ def fit_factor_model(ratings: DataFrame, **settings: float | Stopping) -> Factor
     return Trainer(ratings).fit(**settings)
 
 
+def fit_joint_model(
+    ratings: DataFrame,
+    n_factors: int = N_FACTORS,
+    penalty: float = JOINT_PENALTY,
+    stopping: Stopping = Stopping(JOINT_MAX_SWEEPS, JOINT_TOLERANCE),
+    seed: int = SEED,
+) -> tuple[FactorModel, list[float]]:
+    """Learn biases and features under one loss; returns the model and the loss after each sweep.
+
+    The loss sums, over the ratings, the squared error around the mean and ``penalty`` times the
+    squares of both biases and both feature vectors. The last sweep is only half taken: its users
+    are the best for the movies before it, and its gain bounds what other movies could still gain.
+    """
+    if n_factors < 1 or penalty <= 0:
+        raise ValueError("n_factors and penalty must be positive")
+    ratings = spread(ratings[RATING_COLUMNS], "row_id")
+    start, weight = fit_biases(ratings), Penalty(per_row=penalty)
+    centred = ratings.withColumn("target", F.col("rating") - start.global_mean).drop("rating")
+    observations = Observations(centred)
+    by_user, by_movie = _both_sides(ratings.sparkSession, observations)
+
+    def best(side: Regressions, fixed: DataFrame) -> DataFrame:
+        return side.solve(fixed, weight, with_bias=True)
+
+    movies, losses = _random_features(start.movies, n_factors, seed, with_bias=True), []
+    while not stopping.is_reached(losses):
+        settled = movies
+        movies, gain = _store_with_gain(best(by_movie, best(by_user, movies)))
+        losses.append(observations.squared_targets - gain)
+    users, gain = _store_with_gain(best(by_user, settled))
+    losses[-1] = observations.squared_targets - gain
+
+    def table(solved: DataFrame, key: str) -> DataFrame:
+        return _with_bias_apart(_as_arrays(solved, key), key).join(rating_counts(ratings, key), key)
+
+    sides = table(users, "user_id"), table(settled, "movie_id")
+    return FactorModel(start.global_mean, *sides, n_factors), losses
+
+
 def fit_implicit_model(
     ratings: DataFrame,
     n_factors: int = 16,
@@ -240,21 +284,29 @@ def _solve_with_bias(
     """Solve for a bias too, as the weight of a leading feature that is always 1."""
     extended = fixed.withColumn("features", F.array_prepend("features", 1.0))
     solved = Observations(observations).regressions(key).solve(extended, penalty)
+    return _with_bias_apart(solved, key)
+
+
+def _with_bias_apart(solved: DataFrame, key: str) -> DataFrame:
     return solved.selectExpr(
         key, "features[0] AS bias", "slice(features, 2, size(features)) AS features"
     )
 
 
-def _random_features(movies: DataFrame, n_factors: int, seed: int) -> DataFrame:
+def _random_features(
+    movies: DataFrame, n_factors: int, seed: int, with_bias: bool = False
+) -> DataFrame:
     """Packed features of about unit length, hashed from the id so that retries repeat them."""
     multipliers = np.random.default_rng(seed).integers(2**63, size=n_factors) | 1
     scale = math.sqrt(3 / n_factors) / 2**63
 
     @F.arrow_udf("binary")
-    def scatter(hashes: pa.Array) -> pa.Array:
-        return to_packed(np.outer(hashes.to_numpy(), multipliers) * scale)
+    def scatter(hashes: pa.Array, biases: pa.Array) -> pa.Array:
+        features = np.outer(hashes.to_numpy(), multipliers) * scale
+        return to_packed(np.column_stack([biases, features]) if with_bias else features)
 
-    return movies.select("movie_id", scatter(F.xxhash64("movie_id")).alias("features"))
+    bias = F.col("bias") if with_bias else F.lit(0.0)
+    return movies.select("movie_id", scatter(F.xxhash64("movie_id"), bias).alias("features"))
 
 
 def _as_arrays(solved: DataFrame, key: str) -> DataFrame:

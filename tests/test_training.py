@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from reelrank.operators import solvers
 from reelrank.operators import training as operators
 from reelrank.operators.factors import predict_ratings
 from reelrank.plans import evaluation, hybrid, training
@@ -144,6 +145,55 @@ def test_one_more_sweep_would_gain_less_than_the_tolerance(spark, fit):
     assert seen[-2] - seen[-1] < operators.TOLERANCE * seen[-1]
 
 
+def test_block_descent_keeps_up_with_exact_sweeps(spark, monkeypatch):
+    trainer, curves = operators.Trainer(Inputs(spark, data_folder("sf0.001")).table("ratings")), []
+
+    class Recording(operators.Stopping):
+        def is_reached(self, losses):
+            curves.extend([losses] * (len(losses) == self.max_sweeps))
+            return super().is_reached(losses)
+
+    for factors_per_block in (10, operators.N_FACTORS):
+        monkeypatch.setattr(solvers, "FACTORS_PER_BLOCK", factors_per_block)
+        trainer.fit(stopping=Recording(max_sweeps=4))
+    descending, exact = curves
+    assert descending[1:] != pytest.approx(exact[1:], rel=1e-7)
+    assert descending == pytest.approx(exact, rel=0.003)
+
+
+@on_tables("odd", "sf0.001")
+def test_the_joint_fit_has_settled_far_below_the_loss_of_the_biases(spark, folder, tmp_path):
+    log = table(folder, "ratings")
+    result = training.fit_joint_factor_model(spark, folder, str(tmp_path)).toPandas()
+    mean, user_biases, movie_biases = damped_biases(log)
+    centred = log.rating.to_numpy() - mean
+    sides = [side_of(result, side).loc[log[f"{side}_id"]] for side in ("user", "movie")]
+    users, movies = (np.column_stack([side.bias, np.stack(side.features)]) for side in sides)
+
+    def loss(own, other):
+        errors = centred - own[:, 0] - other[:, 0] - (own * other)[:, 1:].sum(axis=1)
+        return errors @ errors + 0.02 * (own**2 + other**2).sum()
+
+    def best_for(other, key):
+        design, best = np.c_[np.ones(len(log)), other[:, 1:]], np.empty_like(other)
+        for rows in log.groupby(key).indices.values():
+            best[rows] = ridge(design[rows], centred[rows] - other[rows, 0], [len(rows) / 50] * 101)
+        return best
+
+    final = loss(users, movies)
+    assert_allclose(result.global_mean, mean)
+    assert (sides[0].n_ratings.to_numpy() == log.groupby("user_id").rating.transform("size")).all()
+    for key, other in (("user_id", movies), ("movie_id", users)):
+        assert loss(best_for(other, key), other) >= 0.99 * final
+    assert Table(spark, f"{tmp_path}/training_report").read().first().loss == pytest.approx(
+        final, rel=1e-4
+    )
+    biases = user_biases[log.user_id], movie_biases[log.movie_id]
+    share = 0.3 if folder == data_folder("sf0.001") else 1
+    assert final < share * loss(*(side.to_numpy()[:, None] for side in biases))
+    assert ModelStore(Outputs(spark, str(tmp_path))).load().n_factors == 100
+
+
 def test_factor_model_beats_the_baseline_and_reloads(spark, sample, tmp_path):
     log = table(sample, "ratings").sort_values("row_id")
     result = training.fit_factor_model(spark, sample, str(tmp_path)).toPandas()

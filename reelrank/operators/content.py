@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import best_first, sparse_dot
 from reelrank.functions.text import terms
-from reelrank.operators.catalog import METADATA, look_up_titles, resolve_titles
+from reelrank.operators.catalog import METADATA, look_up_titles, resolve_titles, title_index
 from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
 from reelrank.operators.search.pairs import similarity_matrix
@@ -156,6 +156,15 @@ def answer_titles(titles: DataFrame, neighbours: DataFrame, requests: DataFrame)
     return answers.fillna(0, ["rank"])
 
 
+def answers_by_title(model: ContentModel, k: int = 10) -> DataFrame:
+    """What ``recommend_by_title`` answers to every catalog title, under its ``title_key``."""
+    seeds = title_index(model.movies, ["movie_id", "text_key"]).selectExpr(
+        "title_key", "movie_id AS seed_id", "text_key AS query_id"
+    )
+    lists = _without_first(_lists_per_text(model, None, k + 1, ["title"], keep_zeros=True))
+    return lookup(seeds, lists, "query_id", "left").drop("query_id").fillna(0, ["rank"])
+
+
 def taste_profiles(model: ContentModel, liked: DataFrame) -> DataFrame:
     """Per user the unit ``vector`` along the sum of the vectors of their distinct liked movies."""
     texts = model.with_text_key(liked["user_id", "movie_id"]).groupBy("user_id", "text_key").count()

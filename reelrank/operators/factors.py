@@ -1,13 +1,14 @@
 """Scoring and recommending with a biased matrix factorization (Koren, Bell and Volinsky 2009)."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import best_first, clip, dot, zeros
 from reelrank.operators.catalog import attach_metadata
-from reelrank.operators.joins import SkewedFacts, lookup
+from reelrank.operators.joins import SkewedFacts
+from reelrank.operators.merging import replacing
 from reelrank.operators.ranking import top_k
 from reelrank.operators.ratings import distinct_items, ratings_of
 from reelrank.operators.search.dense import dense_top_k, root_sized
@@ -16,6 +17,8 @@ from reelrank.runtime import spread
 # Estimates are clipped to this range, although ratings themselves start at half a star.
 ESTIMATE_SCALE = (1.0, 5.0)
 
+_USER_PARTS = ("bias AS user_bias", "features AS taste")
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -41,20 +44,32 @@ def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     return side("user", users).unionByName(side("movie", movies))
 
 
-def predict_ratings(model: FactorModel, pairs: DataFrame) -> DataFrame:
-    """Add ``est``, ``known_user`` and ``known_movie`` to rows with a user and a movie."""
-    users = model.users.selectExpr("user_id", "bias AS user_bias", "features AS taste")
-    movies = model.movies.selectExpr("movie_id", "bias AS movie_bias", "features AS traits")
-    joined = lookup(pairs, users, "user_id", "left")
-    joined = SkewedFacts(joined, "movie_id", keys_like=pairs).join(movies, "left")
-    parts = (F.col("user_bias"), F.col("movie_bias"), dot("taste", "traits", model.n_factors))
-    estimate = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(model.global_mean))
-    return joined.select(
-        *pairs.columns,
-        clip(estimate, model.scale).alias("est"),
-        F.col("user_bias").isNotNull().alias("known_user"),
-        F.col("movie_bias").isNotNull().alias("known_movie"),
-    )
+def amended(model: FactorModel, changes: FactorModel) -> FactorModel:
+    """The model with the users and movies of ``changes`` replaced or added."""
+    users = replacing("user_id")(model.users, changes.users)
+    return replace(model, users=users, movies=replacing("movie_id")(model.movies, changes.movies))
+
+
+def predict_ratings(
+    model: FactorModel, pairs: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``est``, ``known_user`` and ``known_movie`` to rows with a user and a movie.
+
+    A stream of pairs needs ``keys_like``, a table in which to look for hot users and movies.
+    """
+    keys_like = pairs if keys_like is None else keys_like
+    users = model.users.selectExpr("user_id", *_USER_PARTS)
+    joined = SkewedFacts(pairs, "user_id", keys_like).join(users, "left")
+    return _estimates(model, joined, pairs.columns, keys_like)
+
+
+def predict_aligned(model: FactorModel, pairs: DataFrame, key: list[str]) -> DataFrame:
+    """``predict_ratings`` where the pairs and the model's users are bucketed alike on ``key``.
+
+    Neither of the two is shuffled to bring them together.
+    """
+    users = model.users.selectExpr(*key, *_USER_PARTS)
+    return _estimates(model, pairs.join(users.hint("merge"), key, "left"), pairs.columns, pairs)
 
 
 def top_k_per_user(predictions: DataFrame, k: int = 10, tiebreak: str = "row_id") -> DataFrame:
@@ -129,3 +144,18 @@ def closest_by_cosine(
     found = dense_top_k(queries, items, k + 1, stretch=stretch, cell_size=root_sized)
     others = top_k(found.where("query_id != item_id"), "query_id", ["rank"], k)
     return others.selectExpr("query_id AS seed_id", "rank", "item_id AS neighbour_id", "score")
+
+
+def _estimates(
+    model: FactorModel, with_users: DataFrame, columns: list[str], keys_like: DataFrame
+) -> DataFrame:
+    movies = model.movies.selectExpr("movie_id", "bias AS movie_bias", "features AS traits")
+    joined = SkewedFacts(with_users, "movie_id", keys_like).join(movies, "left")
+    parts = (F.col("user_bias"), F.col("movie_bias"), dot("taste", "traits", model.n_factors))
+    estimate = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(model.global_mean))
+    return joined.select(
+        *columns,
+        clip(estimate, model.scale).alias("est"),
+        F.col("user_bias").isNotNull().alias("known_user"),
+        F.col("movie_bias").isNotNull().alias("known_movie"),
+    )

@@ -1,37 +1,29 @@
-"""Folds for upserts: each reduces all versions of a key to one row of the same shape.
+"""Merges for upserts: each takes the stored rows and the changes, and gives the new rows.
 
-A fold gives the same result however its input is ordered or cut into pieces, which is what lets
-changes arrive late. All but the sums also ignore repeats.
+The ``latest`` functions reduce all versions of a key to one row of the same shape. They ignore
+repeats and give the same result however their input is ordered or cut into pieces, which is what
+lets changes arrive late.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import filter_numeric_ids, normalize_key
-from reelrank.operators.ranking import dedupe_first
 from reelrank.sources.schemas import RATING_FIELDS
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """A fold that adds up all other columns."""
 
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))
+def replacing(*key: str) -> Merge:
+    """A merge in which a change takes the place of the stored row with its key."""
+    return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)
 
-    return fold
 
-
-def newest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """A fold that keeps the row with the highest ``version``."""
-    return partial(dedupe_first, key=list(key), order=[F.desc("version")])
-
-
-def with_version(rows: DataFrame, version: int) -> DataFrame:
-    """Rows as input to ``newest_by``."""
-    return rows.withColumn("version", F.lit(version).cast("bigint"))
+def reducing(latest: Callable[[DataFrame], DataFrame]) -> Merge:
+    """A merge that aggregates the stored rows and the changes together."""
+    return lambda stored, changes: latest(stored.unionByName(changes))
 
 
 def logged_versions(ratings: DataFrame) -> DataFrame:
@@ -58,7 +50,7 @@ def latest_ratings(versions: DataFrame) -> DataFrame:
 
 
 def current_ratings(latest: DataFrame) -> DataFrame:
-    """Folded ratings, each with its ``origin``: kept from the log, updated or inserted."""
+    """The latest ratings, each with its ``origin``: kept from the log, updated or inserted."""
     origin = F.when(~F.col("from_feed"), "kept").when(F.col("in_log"), "updated")
     return latest.select(*RATING_FIELDS, origin.otherwise("inserted").alias("origin"))
 

@@ -65,15 +65,16 @@ def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Each movie that one of the users rated: how often, and the latest rating with its time."""
+    return latest_per_pair(ratings_of(ratings, users))
+
+
+def latest_per_pair(ratings: DataFrame) -> DataFrame:
+    """``user_history`` for all users of the given rows."""
     latest = F.max(F.struct("rated_epoch", "row_id", "rating"))
-    return (
-        ratings_of(ratings, users)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            latest["rating"].alias("last_rating"),
-            latest["rated_epoch"].alias("last_epoch"),
-        )
+    return ratings.groupBy("user_id", "movie_id").agg(
+        F.count("*").alias("n_ratings"),
+        latest["rating"].alias("last_rating"),
+        latest["rated_epoch"].alias("last_epoch"),
     )
 
 

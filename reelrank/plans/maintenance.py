@@ -10,8 +10,9 @@ from reelrank.functions.values import is_valid_event
 from reelrank.operators import catalog, content, merging
 from reelrank.operators.ranking import with_position
 from reelrank.plans.content import genre_model
-from reelrank.runtime import spread, store_with_count, together
+from reelrank.runtime import store_with_count, together
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.outputs import Outputs
 
 
@@ -23,14 +24,15 @@ def merge_rating_feed(
     The latest ``rated_epoch`` wins, so a late event with an older time changes nothing.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("current_ratings", fold=merging.latest_ratings)
+    table = KeyedTable(outputs.table("current_ratings"), "user_id")
+    merge = merging.reducing(merging.latest_ratings)
     if not table.exists():
-        table.add(merging.logged_versions(spread(inputs.table("ratings"), "user_id", "movie_id")))
+        table.upsert(merging.logged_versions(inputs.table("ratings")), merge)
     feed = inputs.table("rating_feed")
     together(
         spark,
         lambda: outputs.publish("event_quarantine", feed.where(~is_valid_event()).distinct()),
-        lambda: table.add(merging.fed_versions(feed.where(is_valid_event()))),
+        lambda: table.upsert(merging.fed_versions(feed.where(is_valid_event())), merge),
     )
     return merging.current_ratings(table.read())
 
@@ -40,14 +42,15 @@ def merge_catalog_updates(
 ) -> DataFrame:
     """Apply inserts, changes and removals to the stored catalog; a movie's latest change wins."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("current_catalog", fold=merging.latest_movies)
+    table = KeyedTable(outputs.table("current_catalog"), "movie_id")
+    merge = merging.reducing(merging.latest_movies)
     if not table.exists():
-        table.add(merging.catalog_versions(catalog.clean_catalog(inputs.table("movies"))))
+        table.create(merging.catalog_versions(catalog.clean_catalog(inputs.table("movies"))))
     updates = inputs.table("movie_updates")
     together(
         spark,
         lambda: outputs.publish("update_quarantine", catalog.invalid_rows(updates).distinct()),
-        lambda: table.add(merging.update_versions(updates)),
+        lambda: table.upsert(merging.update_versions(updates), merge),
     )
     return merging.current_catalog(table.read())
 
@@ -58,18 +61,17 @@ def refresh_similar_movies(
     """Update the stored neighbour table after catalog changes, and list the changed neighbours.
 
     Any update shifts the inverse document frequencies, so the lists are refitted. Rows whose score
-    alone changed are merged too, but not listed. The changes are published under their version
-    before they are merged, and a run that finds nothing new lists those of the last refresh.
+    alone changed are merged too, but not listed. The changes are published before they are merged,
+    and a run that finds nothing new lists those of the last refresh.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     slot = ["seed_id", "rank"]
-    table = outputs.table("neighbours", fold=merging.newest_by(*slot))
+    table = KeyedTable(outputs.table("neighbours"), "seed_id")
     report = outputs.table("neighbour_changes")
 
     def stored_lists() -> DataFrame:
         if not table.exists():
-            lists = content.similar_items(genre_model(inputs))
-            table.replace(merging.with_version(lists, 0), version=0)
+            table.create(content.similar_items(genre_model(inputs)))
         return table.read().where("movie_id IS NOT NULL")
 
     old, new = together(spark, stored_lists, partial(_updated_lists, inputs))
@@ -77,10 +79,9 @@ def refresh_similar_movies(
     is_moved = ~F.col("movie_id").eqNullSafe(F.col("old_movie_id"))
     is_rescored = rounded("score") != rounded("old_score")
     changes, n_changes = store_with_count(old.join(new, slot, "full").where(is_moved | is_rescored))
-    if n_changes or report.version() != table.version():
-        version = table.version() + 1
-        report.replace(changes, version)
-        table.add(merging.with_version(changes[new.columns], version), version)
+    if n_changes or not report.exists():
+        report.replace(changes)
+        table.upsert(changes[new.columns], merging.replacing(*slot))
 
     action = F.when(F.isnull("old_movie_id"), "insert").when(F.isnull("movie_id"), "delete")
     moves = report.read().where(is_moved)

@@ -9,18 +9,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The sorted numbers that follow a prefix in the names in a folder, if that exists."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    system, location = _resolve(spark, folder)
-    return system.getContentSummary(location).getLength()
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    endings = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    return sorted(int(ending) for ending in endings if ending.isdecimal())
 
 
 def delete_now(spark: SparkSession, scratch_folder: str) -> None:

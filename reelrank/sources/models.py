@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Row
 
 from reelrank.operators.factors import FactorModel
-from reelrank.operators.merging import newest_by, with_version
-from reelrank.runtime import one_row, together
+from reelrank.runtime import one_row
+from reelrank.sources import filesystem
 from reelrank.sources.inputs import Inputs
-from reelrank.sources.outputs import Outputs, Table
+from reelrank.sources.outputs import Outputs
 
 # The input tables user_factors and movie_factors come without these two numbers.
 STORED_MEAN = 3.5
@@ -23,69 +23,52 @@ def stored_model(inputs: Inputs) -> FactorModel:
 
 
 class ModelStore:
-    """The numbered versions of a model: two factor tables and a row of settings.
+    """The numbered versions of a model, each a folder with two factor tables and its settings.
 
     The settings are written last, and a version exists only once they are. A reader therefore never
-    gets the users of one version with the movies of another. A ``by_id`` store is written in the
-    order of its ids, so that loading a few of them reads little.
+    gets the users of one version with the movies of another.
     """
 
-    def __init__(self, outputs: Outputs, name: str = "model", by_id: bool = False):
-        def side(table: str, key: str) -> Table:
-            return outputs.table(f"{name}/{table}", newest_by(key), key if by_id else None)
-
-        self._spark = outputs.spark
-        self._users = side("user_factors", "user_id")
-        self._movies = side("movie_factors", "movie_id")
-        self._settings = outputs.table(f"{name}/settings")
+    def __init__(self, outputs: Outputs, name: str = "model"):
+        self._spark, self._path = outputs.spark, outputs.path(name)
 
     def version(self) -> int | None:
         """The latest complete version, counted from 0."""
-        return self._settings.version()
-
-    def load(self, version: int | None = None, ids_of: DataFrame | None = None) -> FactorModel:
-        """A version, by default the latest; only the users and movies of ``ids_of``, if given."""
-        settings = self._settings.read(version).first()
-        users, movies = (
-            table.read(settings.version, None if ids_of is None else ids_of.select(key).distinct())
-            for table, key in ((self._users, "user_id"), (self._movies, "movie_id"))
-        )
+        begun = reversed(filesystem.list_numbers(self._spark, self._path, "version-"))
+        return next((n for n in begun if self._tables(n).table("settings").exists()), None)
+
+    def settings(self, version: int | None = None) -> Row:
+        """The settings and notes of a version, by default the latest."""
+        tables = self._tables(self.version() if version is None else version)
+        return tables.table("settings").read().first()
+
+    def load(self, version: int | None = None) -> FactorModel:
+        """A version, by default the latest."""
+        version = self.version() if version is None else version
+        tables, settings = self._tables(version), self.settings(version)
+        users, movies = (tables.table(name).read() for name in ("user_factors", "movie_factors"))
         scale = (settings.lowest, settings.highest)
         return FactorModel(settings.global_mean, users, movies, settings.n_factors, scale)
 
     def save(self, model: FactorModel, **notes: float) -> FactorModel:
-        """Store a whole model as the next version and return it as stored."""
+        """Store a model as the next version and return it as stored."""
         latest = self.version()
-        return self._commit(Table.replace, model, 0 if latest is None else latest + 1, notes)
-
-    def save_once(self, fit: Callable[[], FactorModel]) -> FactorModel:
-        """Fit and save a model unless an earlier run did."""
-        return self.save(fit()) if self.version() is None else self.load()
-
-    def amend(self, changes: FactorModel, version: int, **notes: float) -> FactorModel:
-        """Publish a version that differs from the one before in the given users and movies."""
-        return self._commit(Table.add, changes, version, notes)
-
-    def _commit(
-        self,
-        write: Callable[[Table, DataFrame, int], object],
-        model: FactorModel,
-        version: int,
-        notes: dict[str, float],
-    ) -> FactorModel:
-        together(
-            self._spark,
-            lambda: write(self._users, with_version(model.users, version), version),
-            lambda: write(self._movies, with_version(model.movies, version), version),
-        )
+        tables = self._tables(0 if latest is None else latest + 1)
+        users, movies = tables.publish_all(user_factors=model.users, movie_factors=model.movies)
         settings = one_row(
             self._spark,
-            version=version,
             global_mean=model.global_mean,
             n_factors=model.n_factors,
             lowest=model.scale[0],
             highest=model.scale[1],
             **notes,
         )
-        self._settings.replace(settings, version)
-        return replace(model, users=self._users.read(version), movies=self._movies.read(version))
+        tables.publish("settings", settings)
+        return replace(model, users=users, movies=movies)
+
+    def save_once(self, fit: Callable[[], FactorModel]) -> FactorModel:
+        """Fit and save a model unless an earlier run did."""
+        return self.save(fit()) if self.version() is None else self.load()
+
+    def _tables(self, version: int | None) -> Outputs:
+        return Outputs(self._spark, f"{self._path}/version-{version or 0}")

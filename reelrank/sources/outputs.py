@@ -1,144 +1,71 @@
 """Published Parquet tables that readers see either complete or not at all.
 
-Every write goes to a new numbered folder inside the table's folder and counts once Spark has put
-``_SUCCESS`` there. A ``full`` folder holds the whole table; ``added`` and ``upserted`` folders hold
-what came after it. Nothing is overwritten or deleted, so a stopped job leaves the earlier table
+Each edition of a table is a plain Parquet folder, ``edition=N``, and counts once Spark has put
+``_SUCCESS`` there. Nothing is overwritten or deleted, so a stopped job leaves the earlier edition
 readable. A table has one writer at a time.
 """
 
 import logging
-import re
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelrank.runtime import new_folder, one_row, together
 from reelrank.sources import filesystem
-from reelrank.sources.pruning import sorted_writer, with_keys
 
 log = logging.getLogger(__name__)
 
-Fold = Callable[[DataFrame], DataFrame]
+_EDITION = "edition="
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|added|upserted)(?:-v(\d+))?(?:-since(\d+))?")
 
+class Table:
+    """A published table."""
 
-class _Write(NamedTuple):
-    """A folder that holds what was written from write number ``since`` up to its own."""
-
-    number: int
-    kind: str
-    version: int | None
-    since: int
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-    @property
-    def name(self) -> str:
-        version = "" if self.version is None else f"-v{self.version}"
-        since = "" if self.since == self.number else f"-since{self.since}"
-        return f"{self.number:08d}-{self.kind}{version}{since}"
+    def editions(self) -> Iterator[str]:
+        """The folders of the finished editions, newest first."""
+        for number in reversed(filesystem.list_numbers(self.spark, self.path, _EDITION)):
+            if filesystem.exists(self.spark, f"{self.path}/{_EDITION}{number}/_SUCCESS"):
+                yield f"{self.path}/{_EDITION}{number}"
 
+    def exists(self) -> bool:
+        """Whether any edition is finished."""
+        return any(self.editions())
 
-class Table:
-    """A published table.
+    def folder(self) -> str:
+        """Where the current edition lies."""
+        if folder := next(self.editions(), None):
+            return folder
+        raise FileNotFoundError(f"nothing has been published at {self.path}")
 
-    With a ``fold``, which reduces the rows of each key to one, adding rows is an upsert that costs
-    as much as the changes. Once ``compact_after`` folders are in use, a write also takes in the
-    newest ones of similar size. ``sorted_by`` names an integer column by which keys are looked up.
-    """
+    def read(self) -> DataFrame:
+        """The rows of the current edition."""
+        return self.spark.read.parquet(self.folder())
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        fold: Fold | None = None,
-        compact_after: int = 16,
-        sorted_by: str | None = None,
-    ):
-        self.spark, self.path = spark, path
-        self._fold, self._compact_after, self._sorted_by = fold, compact_after, sorted_by
-        # The writer knows these without listing the table's ever longer history.
-        self._schema, self._live, self._last_number = None, [], 0
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._live_writes())
-
-    def version(self) -> int | None:
-        """The version given to the last finished write."""
-        return next((write.version for write in self._live_writes()), None)
-
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows or those of a version; only those that match ``keys``, if given."""
-        live = self._live_writes(version)
-        if not live:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        rows = self._rows(live) if keys is None else with_keys(self._rows(live), keys)
-        if live[0].kind != "upserted":
-            return rows
-        if not self._fold:
-            raise ValueError(f"{self.path} holds upserts; open it with the fold that wrote them")
-        return self._fold(rows)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._write(rows, version, [])
-        return self.read()
-
-    def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Append or upsert rows. A version the table already has is a replay and is skipped."""
-        kept, applied = self._live_writes(), self.version()
-        if version is not None and applied is not None and version <= applied:
-            return
-        if len(kept) >= self._compact_after:
-            sizes = [filesystem.size_in_bytes(self.spark, self._folder(write)) for write in kept]
-            is_larger = (at for at in range(2, len(kept)) if sizes[at] > 2 * sum(sizes[:at]))
-            n_merged = next(is_larger, len(kept))
-            rows, kept = self._rows(kept[:n_merged]).unionByName(rows), kept[n_merged:]
-        self._write(self._fold(rows) if self._fold else rows, version, kept)
+        return self.spark.read.schema(rows.schema).parquet(self.write(rows.write))
 
     def add_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append the rows whose key the table lacks, so that loading twice adds nothing."""
-        self.add(rows.join(self.read(), key, "left_anti") if self.exists() else rows)
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{write.name}"
-
-    def _rows(self, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(self._folder, writes))
-
-    def _write(self, rows: DataFrame, version: int | None, kept: list[_Write]) -> None:
-        """Write the rows that make up the table together with the ``kept`` earlier writes."""
-        number = 1 + (self._last_number or max((old.number for old in self._writes()), default=0))
-        self._last_number, write = number, _Write(number, "full", version, number)
-        if kept:
-            kind = "upserted" if self._fold else "added"
-            write = _Write(number, kind, version, kept[0].number + 1)
-        writer = sorted_writer(rows, self._sorted_by) if self._sorted_by else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(write))
-        self._schema, self._live = rows.schema, [write, *kept]
-
-    def _writes(self) -> list[_Write]:
-        names = filesystem.list_names(self.spark, self.path)
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [_Write(int(m[1]), m[2], m[3] and int(m[3]), int(m[4] or m[1])) for m in matches]
-
-    def _live_writes(self, version: int | None = None) -> list[_Write]:
-        """The finished writes that make up the table, newest first."""
-
-        def is_due(write: _Write) -> bool:
-            return version is None or (write.version or 0) <= version
-
-        if self._live and is_due(self._live[0]):
-            return self._live
-        live = []
-        for write in filter(is_due, reversed(self._writes())):
-            is_covered = live and (live[-1].kind == "full" or write.number >= live[-1].since)
-            if not is_covered and filesystem.exists(self.spark, f"{self._folder(write)}/_SUCCESS"):
-                live.append(write)
-        return live
+        if self.exists():
+            missing = rows.join(self.read(), key, "left_anti")[rows.columns]
+            missing.write.parquet(self.folder(), mode="append")
+        else:
+            self.replace(rows)
+
+    def write(
+        self,
+        writer: DataFrameWriter,
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+    ) -> str:
+        """Have a prepared writer fill the folder of the next edition, and return that folder."""
+        last = max(filesystem.list_numbers(self.spark, self.path, _EDITION), default=0)
+        folder = f"{self.path}/{_EDITION}{last + 1}"
+        save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), folder)
+        return folder
 
 
 class Outputs:
@@ -152,9 +79,9 @@ class Outputs:
         """Where the output of that name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, fold: Fold | None = None, sorted_by: str | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """The table of that name, published or not."""
-        return Table(self.spark, self.path(name), fold, sorted_by=sorted_by)
+        return Table(self.spark, self.path(name))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as stored."""

@@ -2,4 +2,7 @@
 
 Each job works off what has arrived and returns its table; started again with the same
 ``output_dir`` it goes on from there. With ``every``, such as ``"1 minute"``, it keeps running.
+
+By default a row counts however late it comes, so Spark's state store remembers every event id. With
+``max_delay``, such as ``"30 days"``, it forgets older ones, and rows that arrive later are dropped.
 """

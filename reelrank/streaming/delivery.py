@@ -1,105 +1,88 @@
-"""Exactly-once processing of streams that are delivered at least once and arbitrarily late.
+"""Exactly-once results from streams that are delivered at least once.
 
-No watermark is safe when a row counts however late it comes, and deduplicating in the state store
-without one would grow the state forever. Rows are instead recorded in a ledger table, partitioned
-by the day of their timestamp. A repeat carries the timestamp of the original, so a batch consults
-only the days that it touches. Output tables skip a batch number that they have already applied.
+Spark's stateful operators remove repeats, aggregate and join. Appended rows go to its Parquet sink,
+which skips a replayed batch; changed rows are upserted by key, which a replay repeats harmlessly.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from reelrank.functions.times import day_number
+from reelrank.functions.times import epoch_micros
 from reelrank.functions.values import is_valid_event
-from reelrank.runtime import checkpoint, scratch_scope, together
-from reelrank.sources import filesystem
+from reelrank.operators.joins import SkewedFacts
+from reelrank.operators.merging import Merge
+from reelrank.runtime import scratch_scope, store_with_count
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.outputs import Outputs
-from reelrank.sources.schemas import TABLES
-
-BatchStep = Callable[[DataFrame, int | None], None]
-
-
-@dataclass(frozen=True)
-class Ledger:
-    """The rows of one input stream that earlier batches have taken in."""
-
-    outputs: Outputs
-    table: str
-    key: str
-    time: str
-
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each row of the batch that no earlier batch had."""
-        rows = batch.dropDuplicates([self.key])
-        earlier = self.earlier(batch_id, batch, self.time)
-        return checkpoint(rows if earlier is None else rows.join(earlier, self.key, "left_anti"))
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Enter a batch's rows. A replayed batch enters them again, which readers allow for."""
-        entries = rows.withColumns(
-            {"batch_id": F.lit(batch_id).cast("bigint"), "day": day_number(F.col(self.time))}
-        )
-        entries.hint("rebalance", "day").write.partitionBy("day").parquet(self._path, mode="append")
-
-    def earlier(
-        self, batch_id: int, rows: DataFrame, time: str, day_offsets: Sequence[int] = (0,)
-    ) -> DataFrame | None:
-        """What earlier batches entered on the days around ``time`` of ``rows``, if anything."""
-        spark = self.outputs.spark
-        folders = set(filesystem.list_names(spark, self._path))
-        if not folders:
-            return None
-        days = rows.select(day_number(F.col(time))).distinct().collect()
-        folders &= {f"day={day + offset}" for (day,) in days for offset in day_offsets}
-        if not folders:
-            return None
-        reader = spark.read.schema(f"{TABLES[self.table]}, batch_id bigint")
-        entries = reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
-        return entries.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    @property
-    def _path(self) -> str:
-        return self.outputs.path(f"_ledgers/{self.table}")
-
-
-def follow(stream: DataFrame, outputs: Outputs, step: BatchStep, every: str | None) -> None:
-    """Run ``step`` on each batch, until nothing is left or else at the interval ``every``.
-
-    If nothing has ever arrived, the step gets an empty batch without a number and so makes its
-    tables.
-    """
-
-    def run(batch: DataFrame, batch_id: int | None) -> None:
-        with scratch_scope(outputs.spark):
-            step(batch, batch_id)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
-    query = writer.option("checkpointLocation", outputs.path("_progress")).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not filesystem.list_names(outputs.spark, outputs.path("_progress/commits")):
-        run(outputs.spark.createDataFrame([], stream.schema).limit(0), None)
-
-
-def follow_feed(inputs: Inputs, outputs: Outputs, step: BatchStep, every: str | None) -> None:
-    """Give ``step`` each valid rating event exactly once, and quarantine the invalid ones."""
-    ledger = Ledger(outputs, "rating_feed", "event_id", "received_at")
-    quarantine = outputs.table("event_quarantine")
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        events = ledger.unseen(batch, batch_id)
-        together(
-            outputs.spark,
-            lambda: step(events.where(is_valid_event()), batch_id),
-            lambda: quarantine.add(events.where(~is_valid_event()), batch_id),
-            lambda: ledger.record(events["event_id", "received_at"], batch_id),
-        )
-
-    follow(inputs.stream("rating_feed"), outputs, take_in, every)
+
+
+class Follower:
+    """Runs a job's streams until nothing is left, or else at the interval ``every``."""
+
+    def __init__(self, inputs: Inputs, outputs: Outputs, every: str | None, max_delay: str | None):
+        self.inputs, self.outputs, self._max_delay = inputs, outputs, max_delay
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._side_outputs: dict[str, DataStreamWriter] = {}
+
+    def timed(self, table: str, time: str) -> DataFrame:
+        """A table as a stream, with its column ``time`` also as the instant ``event_time``."""
+        instant = F.timestamp_micros(epoch_micros(F.col(time)))
+        stream = self.inputs.stream(table).withColumn("event_time", instant)
+        return stream.withWatermark("event_time", self._max_delay) if self._max_delay else stream
+
+    def events(self) -> DataFrame:
+        """The stream of valid rating events, each once; the invalid ones go to a quarantine."""
+        feed, identity = self.timed("rating_feed", "received_at"), ["event_id", "event_time"]
+        invalid = feed.where(~is_valid_event()).dropDuplicates(identity).drop("event_time")
+        self._side_outputs["event_quarantine"] = self._file_sink(invalid, "event_quarantine")
+        return feed.where(is_valid_event()).dropDuplicates(identity)
+
+    def events_with(self, movies: DataFrame, how: str) -> DataFrame:
+        """The ``events`` joined to a table of movies; hot movies are those of the feed so far."""
+        so_far = self.inputs.table("rating_feed")
+        return SkewedFacts(self.events(), "movie_id", keys_like=so_far).join(movies, how)
+
+    def append(self, rows: DataFrame, name: str) -> DataFrame:
+        """Append a stream to the Parquet folder of that name, and return what the folder holds."""
+        self._run(name, self._file_sink(rows, name))
+        return self.outputs.spark.read.schema(rows.schema).parquet(self.outputs.path(name))
+
+    def upsert(self, totals: DataFrame, table: KeyedTable, merge: Merge) -> DataFrame:
+        """Merge the changed rows of a streaming aggregate into a table, and return that table."""
+        if not table.exists():
+            table.create(self.nothing_of(totals))
+        self.each_batch(totals, lambda changes, _: table.upsert(changes, merge))
+        return table.read()
+
+    def each_batch(self, rows: DataFrame, step: Callable[[DataFrame, int], None]) -> None:
+        """Give ``step`` the stored rows and the number of every batch that has any."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.outputs.spark):
+                stored, n_rows = store_with_count(batch)
+                if n_rows:
+                    step(stored, batch_id)
+
+        self._run("batches", rows.writeStream.outputMode("update").foreachBatch(run))
+
+    def nothing_of(self, stream: DataFrame) -> DataFrame:
+        """An empty table with the columns of a stream."""
+        return self.outputs.spark.createDataFrame([], stream.schema).limit(0)
+
+    def _file_sink(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", self.outputs.path(name))
+
+    def _run(self, name: str, writer: DataStreamWriter) -> None:
+        with ExitStack() as running:
+            queries = []
+            for label, output in {name: writer, **self._side_outputs}.items():
+                progress = self.outputs.path(f"_progress/{label}")
+                queries.append(output.trigger(**self._trigger).start(checkpointLocation=progress))
+                running.callback(queries[-1].stop)
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]

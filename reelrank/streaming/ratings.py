@@ -1,5 +1,7 @@
 """Jobs that follow the rating feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,168 +9,195 @@ from reelrank.functions.times import SECONDS_PER_DAY, day_number, day_start
 from reelrank.functions.values import is_liked
 from reelrank.operators import catalog, factors, merging, training
 from reelrank.operators.joins import lookup
-from reelrank.operators.merging import summed_by
 from reelrank.operators.ranking import top_k
 from reelrank.runtime import materialize
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.models import ModelStore, stored_model
 from reelrank.sources.outputs import Outputs
 from reelrank.sources.schemas import RATING_FIELDS
-from reelrank.streaming.delivery import follow_feed
+from reelrank.streaming.delivery import Follower
 
 TREND_DAYS = 7
 
 
 def stream_enrich_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Append each valid rating event, once, with its movie's title and genres."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    movies = materialize(catalog.clean_catalog(inputs.table("movies")))
-    table = outputs.table("enriched_events")
-
-    def append(events: DataFrame, batch_id: int) -> None:
-        enriched = lookup(events, movies, "movie_id", "left").selectExpr(
-            "event_id", *RATING_FIELDS, "row_id IS NOT NULL AS in_catalog", *catalog.METADATA
-        )
-        table.add(enriched, batch_id)
-
-    follow_feed(inputs, outputs, append, every)
-    return table.read()
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    movies = materialize(catalog.clean_catalog(job.inputs.table("movies")))
+    enriched = job.events_with(movies, "left").selectExpr(
+        "event_id", *RATING_FIELDS, "row_id IS NOT NULL AS in_catalog", *catalog.METADATA
+    )
+    return job.append(enriched, "enriched_events")
 
 
 def stream_movie_popularity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep each movie's rating count and mean current, starting from the totals of the log."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("movie_totals", fold=summed_by("movie_id"))
-    if not table.exists():
-        log = inputs.table("ratings")
-        table.add(log.selectExpr("movie_id", "1L n_logged", "0L n_streamed", "rating AS stars"))
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    table = KeyedTable(job.outputs.table("movie_totals"), "movie_id")
 
-    def count(events: DataFrame, batch_id: int) -> None:
-        rows = events.selectExpr("movie_id", "0L n_logged", "1L n_streamed", "rating AS stars")
-        table.add(rows, batch_id)
+    def totals(rows: DataFrame, source: str, other: str) -> DataFrame:
+        own = F.count("*").alias(f"n_{source}"), F.sum("rating").alias(f"stars_{source}")
+        summed = rows.groupBy("movie_id").agg(*own)
+        return summed.selectExpr("*", f"0L AS n_{other}", f"0D AS stars_{other}")
 
-    follow_feed(inputs, outputs, count, every)
-    totals = table.read().withColumn("n_ratings", F.col("n_logged") + F.col("n_streamed"))
-    return totals.withColumn("mean_rating", F.col("stars") / F.col("n_ratings")).drop("stars")
+    def latest(versions: DataFrame) -> DataFrame:
+        """Totals only grow, so the latest are the greatest."""
+        names = versions.drop("movie_id").columns
+        return versions.groupBy("movie_id").agg(*(F.max(name).alias(name) for name in names))
+
+    if not table.exists():
+        table.create(totals(job.inputs.table("ratings"), "logged", "streamed"))
+    streamed = totals(job.events(), "streamed", "logged")
+    return job.upsert(streamed, table, merging.reducing(latest)).selectExpr(
+        *("movie_id", "n_logged", "n_streamed", "n_logged + n_streamed AS n_ratings"),
+        "(stars_logged + stars_streamed) / n_ratings AS mean_rating",
+    )
 
 
 def stream_daily_distribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep the distribution of rating values per day of rating current; late events correct it."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("daily_rating_counts", fold=summed_by("day_epoch", "rating"))
-
-    def count(events: DataFrame, batch_id: int) -> None:
-        day = day_start(F.col("rated_epoch")).alias("day_epoch")
-        table.add(events.select(day, "rating", F.expr("1L AS n_events")), batch_id)
-
-    follow_feed(inputs, outputs, count, every)
-    counts = table.read()
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    dated = job.events().withColumn("day_epoch", day_start(F.col("rated_epoch")))
+    counts = _running_totals(job, "daily_rating_counts", dated, ["day_epoch", "rating"])
     days = counts.groupBy("day_epoch").agg(F.sum("n_events").alias("whole_day"))
     share = "n_events / whole_day AS share"
     return lookup(counts, days, "day_epoch").selectExpr(*counts.columns, share)
 
 
 def stream_trending_titles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Track the ten most rated titles of every seven days of receipt, sliding by one day."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    titles = materialize(catalog.clean_catalog(inputs.table("movies"), ["title"]).dropna())
-    table = outputs.table("weekly_title_counts", fold=summed_by("window_start_epoch", "title"))
-
-    def count(events: DataFrame, batch_id: int) -> None:
-        daily = events.groupBy(day_number(F.col("received_at")).alias("day"), "movie_id").count()
-        weekly = lookup(daily, titles, "movie_id").withColumn(
-            "first_day", F.explode(F.sequence(F.col("day") - (TREND_DAYS - 1), "day"))
-        )
-        start = (F.col("first_day") * SECONDS_PER_DAY).alias("window_start_epoch")
-        table.add(weekly.select(start, "title", F.col("count").alias("n_events")), batch_id)
-
-    follow_feed(inputs, outputs, count, every)
-    chart = top_k(table.read(), "window_start_epoch", [F.desc("n_events"), "title"], 10)
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    titles = materialize(catalog.clean_catalog(job.inputs.table("movies"), ["title"]).dropna())
+    today = day_number(F.col("received_at")) * SECONDS_PER_DAY
+    starts = F.sequence(today - (TREND_DAYS - 1) * SECONDS_PER_DAY, today, F.lit(SECONDS_PER_DAY))
+    weekly = job.events_with(titles, "inner").withColumn("window_start_epoch", F.explode(starts))
+    counts = _running_totals(job, "weekly_title_counts", weekly, ["window_start_epoch", "title"])
+    chart = top_k(counts, "window_start_epoch", [F.desc("n_events"), "title"], 10)
     return chart["window_start_epoch", "rank", "title", "n_events"]
 
 
 def stream_user_seeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Follow each user's latest liked catalog movie, the seed for live genre recommendations.
 
     A later low rating withdraws a like and brings back the one before it, so the current rating of
     every pair is kept, and the users of a batch are worked out again from those.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    known = materialize(catalog.catalog_ids(inputs.table("movies")))
-    pairs = outputs.table("current_ratings", fold=merging.latest_ratings, sorted_by="user_id")
-    seeds = outputs.table("user_seeds", fold=merging.newest_by("user_id"))
-
-    def update(events: DataFrame, batch_id: int) -> None:
-        pairs.add(merging.fed_versions(events), batch_id)
-        theirs = pairs.read(keys=events.select("user_id").distinct())
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    known = materialize(catalog.catalog_ids(job.inputs.table("movies")))
+    versions = merging.fed_versions(job.events())
+    pairs = KeyedTable(job.outputs.table("current_ratings"), "user_id")
+    seeds = KeyedTable(job.outputs.table("user_seeds"), "user_id")
+
+    def seeds_of(current: DataFrame) -> DataFrame:
         counts = is_liked() & F.col("in_catalog")
         latest = F.max(F.when(counts, F.struct("rated_epoch", "sequence", "movie_id")))
-        changed = catalog.flag_members(theirs, known, "in_catalog").groupBy("user_id").agg(
+        return catalog.flag_members(current, known, "in_catalog").groupBy("user_id").agg(
             F.count("*").alias("n_movies"),
             F.count_if(counts).alias("n_liked"),
             latest["movie_id"].alias("seed_id"),
             latest["rated_epoch"].alias("seed_epoch"),
         )
-        seeds.add(merging.with_version(changed, batch_id), batch_id)
 
-    follow_feed(inputs, outputs, update, every)
-    return seeds.read().drop("version")
+    def update(batch: DataFrame, _: int) -> None:
+        pairs.upsert(batch, merging.reducing(merging.latest_ratings))
+        seeds.upsert(materialize(seeds_of(pairs.read(batch))), merging.replacing("user_id"))
+
+    if not seeds.exists():
+        seeds.create(seeds_of(job.nothing_of(versions)))
+    job.each_batch(versions, update)
+    return seeds.read()
 
 
 def stream_prediction_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Monitor, per day of receipt, the stored model's error and how many ids it does not know."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model = stored_model(inputs)
-    table = outputs.table("daily_errors", fold=summed_by("day_epoch"))
-
-    def measure(events: DataFrame, batch_id: int) -> None:
-        errors = factors.predict_ratings(model, events).select(
-            (day_number(F.col("received_at")) * SECONDS_PER_DAY).alias("day_epoch"),
-            F.expr("1L AS n_events"),
-            F.expr("bigint(NOT known_user) AS n_unknown_user"),
-            F.expr("bigint(NOT known_movie) AS n_unknown_movie"),
-            F.expr("(est - rating) * (est - rating) AS squared_error"),
-            F.expr("abs(est - rating) AS absolute_error"),
-        )
-        table.add(errors, batch_id)
-
-    follow_feed(inputs, outputs, measure, every)
-    means = ["sqrt(squared_error / n_events) AS rmse", "absolute_error / n_events AS mae"]
-    return table.read().selectExpr("* EXCEPT (squared_error, absolute_error)", *means)
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    model, so_far = stored_model(job.inputs), job.inputs.table("rating_feed")
+    day = day_number(F.col("received_at")) * SECONDS_PER_DAY
+    return _running_totals(
+        job,
+        "daily_errors",
+        factors.predict_ratings(model, job.events(), so_far).withColumn("day_epoch", day),
+        ["day_epoch"],
+        "count_if(NOT known_user) AS n_unknown_user",
+        "count_if(NOT known_movie) AS n_unknown_movie",
+        "sqrt(avg((est - rating) * (est - rating))) AS rmse",
+        "avg(abs(est - rating)) AS mae",
+    )
 
 
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep the factors learning from the feed, and publish a model version after every batch.
 
-    Version 0 is the stored model. Each later version writes only the users and movies of its batch,
-    and any version can be loaded from the ``ModelStore``. The result is the latest model, with the
-    version in which each id last changed.
+    Version 0 is the stored model, and any version can be loaded from the ``ModelStore``. The result
+    is the latest model, with the version in which each id last changed.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    store = ModelStore(outputs, "live_model", by_id=True)
-    if store.version() is None:
-        store.save(stored_model(inputs))
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    store = ModelStore(job.outputs, "live_model")
+
+    def stamped(model: factors.FactorModel, version: int) -> factors.FactorModel:
+        stamp = "*", f"{version}L AS version"
+        users, movies = model.users.selectExpr(*stamp), model.movies.selectExpr(*stamp)
+        return replace(model, users=users, movies=movies)
 
     def learn(events: DataFrame, batch_id: int) -> None:
-        if store.version() == batch_id:
-            batch = events.withColumnRenamed("event_id", "row_id")
-            model = store.load(version=batch_id, ids_of=batch)
-            store.amend(training.learn_from_batch(model, batch), version=batch_id + 1)
+        if batch_id > store.settings().last_batch:
+            model = store.load()
+            changes = stamped(training.learn_from_batch(model, events), store.version() + 1)
+            store.save(factors.amended(model, changes), last_batch=batch_id)
 
-    follow_feed(inputs, outputs, learn, every)
+    if store.version() is None:
+        store.save(stamped(stored_model(job.inputs), 0), last_batch=-1)
+    job.each_batch(job.events().withColumnRenamed("event_id", "row_id"), learn)
     latest = store.load()
     return factors.stack_sides(latest.users, latest.movies)
+
+
+def _running_totals(
+    job: Follower, name: str, events: DataFrame, key: list[str], *more: str
+) -> DataFrame:
+    """Keep ``n_events`` and further aggregates per key in a table, bucketed by its first part."""
+    totals = events.groupBy(key).agg(F.count("*").alias("n_events"), *map(F.expr, more))
+    return job.upsert(totals, KeyedTable(job.outputs.table(name), key[0]), merging.replacing(*key))

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.times import MICROS_PER_SECOND, epoch_micros
-from reelrank.functions.values import is_liked, is_valid_event
-from reelrank.operators import catalog, content
-from reelrank.operators.joins import lookup
+from reelrank.functions.times import MICROS_PER_SECOND
+from reelrank.functions.values import is_liked, title_key
+from reelrank.operators.content import answers_by_title
+from reelrank.operators.joins import SkewedFacts
 from reelrank.plans.content import genre_model
-from reelrank.runtime import together
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
-from reelrank.streaming.delivery import Ledger, follow
+from reelrank.streaming.delivery import Follower
 
-OUTCOME_WINDOW_MICROS = 3_600 * MICROS_PER_SECOND
+OUTCOME_SECONDS = 3_600
 
 
 def stream_title_recommendations(
@@ -21,75 +20,43 @@ def stream_title_recommendations(
 ) -> DataFrame:
     """Answer each title request once as it arrives; an unknown title gets a rank-0 row."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("title_answers")
-    movies = outputs.publish_once("catalog", lambda: catalog.clean_catalog(inputs.table("movies")))
-
-    def titled_neighbours() -> DataFrame:
-        lists = content.similar_items(genre_model(inputs))
-        return catalog.attach_metadata(lists, movies, ["title"])
-
-    neighbours = outputs.publish_once("titled_neighbours", titled_neighbours)
-    titles = outputs.publish_once("title_index", lambda: catalog.title_index(movies))
-
-    def answer(requests: DataFrame, batch_id: int) -> None:
-        answers = content.answer_titles(titles, neighbours, requests)
-        table.add(answers["request_id", "rank", "seed_id", "movie_id", "title", "score"], batch_id)
-
-    follow(inputs.stream("title_requests"), outputs, answer, every)
-    return table.read()
+    lists = outputs.publish_once("lists_by_title", lambda: answers_by_title(genre_model(inputs)))
+    arriving, so_far = (
+        read("title_requests").select("request_id", title_key())
+        for read in (inputs.stream, inputs.table)
+    )
+    answers = SkewedFacts(arriving, "title_key", so_far).join(lists, "left").fillna(0, ["rank"])
+    answers = answers["request_id", "rank", "seed_id", "movie_id", "title", "score"]
+    return Follower(inputs, outputs, every, max_delay=None).append(answers, "title_answers")
 
 
 def stream_request_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Match each user request with the ratings that its user sends within the next hour.
 
-    A match is made in the batch that brings the later of its two rows, however late that is.
+    The two streams are joined on the user and the clock hour, a request's own and the next. So a
+    row meets only those near it in time, however active its user is.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("request_outcomes")
-    request_ledger = Ledger(outputs, "user_requests", "request_id", "requested_at")
-    event_ledger = Ledger(outputs, "rating_feed", "event_id", "received_at")
-    request_stream = inputs.stream("user_requests").where("user_id IS NOT NULL")
-    event_stream = inputs.stream("rating_feed").where(is_valid_event())
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        new_requests = batch.where("request_id IS NOT NULL")[request_stream.columns]
-        new_events = batch.where("event_id IS NOT NULL")[event_stream.columns]
-        requests, events = together(
-            spark,
-            lambda: request_ledger.unseen(new_requests, batch_id),
-            lambda: event_ledger.unseen(new_events, batch_id),
-        )
-        matches = _within_the_hour(requests, events)
-        old_events = event_ledger.earlier(batch_id, requests, "requested_at", day_offsets=(0, 1))
-        if old_events is not None:
-            matches = matches.union(_within_the_hour(requests, old_events).distinct())
-        old_requests = request_ledger.earlier(batch_id, events, "received_at", day_offsets=(-1, 0))
-        if old_requests is not None:
-            matches = matches.union(_within_the_hour(old_requests, events).distinct())
-        together(
-            spark,
-            lambda: table.add(matches, batch_id),
-            lambda: request_ledger.record(requests, batch_id),
-            lambda: event_ledger.record(events, batch_id),
-        )
-
-    both = request_stream.unionByName(event_stream, allowMissingColumns=True)
-    follow(both, outputs, match, every)
-    return table.read()
-
-
-def _within_the_hour(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """A range join made an equi-join: a request meets the events of its clock hour and the next."""
-    hour = f"floor(time / {OUTCOME_WINDOW_MICROS})"
-    asked = requests.withColumn("time", epoch_micros(F.col("requested_at"))).selectExpr(
-        "request_id", "user_id", "time AS asked", f"explode(array({hour}, {hour} + 1)) AS hour"
+    job = Follower(Inputs(spark, data_dir), Outputs(spark, output_dir), every, max_delay)
+    hour = f"floor(unix_seconds(event_time) / {OUTCOME_SECONDS})"
+    rated = job.events().selectExpr("*", f"{hour} AS hour")
+    asked = job.timed("user_requests", "requested_at").selectExpr(
+        *("request_id", "user_id AS asker", "event_time AS asked_time"),
+        f"explode(array({hour}, {hour} + 1)) AS open_hour",
+    )
+    is_outcome = (
+        "user_id = asker AND hour = open_hour AND event_time >= asked_time "
+        f"AND event_time < asked_time + INTERVAL {OUTCOME_SECONDS} SECONDS"
     )
-    rated = events.withColumn("time", epoch_micros(F.col("received_at")))
-    pairs = lookup(rated.withColumn("hour", F.expr(hour)), asked, ["user_id", "hour"])
-    return pairs.where(f"time >= asked AND time < asked + {OUTCOME_WINDOW_MICROS}").select(
+    delay = f"(unix_micros(event_time) - unix_micros(asked_time)) div {MICROS_PER_SECOND}"
+    matches = rated.join(asked, F.expr(is_outcome)).select(
         *("request_id", "event_id", "user_id", "movie_id", "rating"),
-        F.expr(f"(time - asked) div {MICROS_PER_SECOND} AS delay_seconds"),
+        F.expr(delay).alias("delay_seconds"),
         is_liked().alias("liked"),
     )
+    return job.append(matches, "request_outcomes")

@@ -94,14 +94,14 @@ class Stopped(Exception):
 @contextmanager
 def stopped_before(table_name: str) -> Iterator[None]:
     """Expect a job to die when it is about to write a table whose path ends in that name."""
-    write = Table._write
+    write = Table.write
 
     def write_or_stop(self, *arguments):
         if self.path.endswith(table_name):
             raise Stopped("stopped on purpose")
-        write(self, *arguments)
+        return write(self, *arguments)
 
-    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="on purpose"):
+    with patch.object(Table, "write", write_or_stop), pytest.raises(Exception, match="on purpose"):
         yield
 
 

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from reelrank.operators.merging import summed_by
+from reelrank.operators.merging import replacing
 from reelrank.plans import catalog, content, maintenance
+from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.outputs import Outputs, Table
 from tests.odd_tables import BAD_IDS, odd_tables
 from tests.support import compare_with_sql, frame, rows_of, sql_result, stopped_before, write_tables
@@ -29,40 +30,36 @@ def test_writes_never_remove_files(spark, tmp_path):
     assert before < set(Path(tmp_path).rglob("*"))
 
 
-def test_upserts_skip_replays_compact_and_keep_old_versions(spark, tmp_path):
-    table = Table(spark, str(tmp_path), fold=summed_by("key"), compact_after=2)
-    for version in (0, 0, 1, 2, 2, 3):
-        changes = frame(spark, [("a", 1), ("a", 1), (str(version), 1)], "key string, n long")
-        table.add(changes, version)
-    assert rows_of(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("a", 8)]
-    assert rows_of(table.read(version=1)) == [("0", 1), ("1", 1), ("a", 4)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    with pytest.raises(ValueError, match="holds upserts"):
-        Table(spark, str(tmp_path)).read()
+def test_upserts_rewrite_only_their_buckets_and_can_be_repeated(spark, tmp_path):
+    table = KeyedTable(Table(spark, str(tmp_path)), "key", n_buckets=8)
+    table.create(spark.range(100).selectExpr("id AS key", "0L AS n"))
+    for rows in ([(7, 1)], [(7, 1)], [], [(7, 2), (500, 2)]):
+        table.upsert(frame(spark, rows, "key long, n long"), replacing("key"))
+    assert len(list(tmp_path.glob("edition=2/bucket=*"))) == 1
+    reopened = KeyedTable(Table(spark, str(tmp_path)), "key", n_buckets=3)
+    assert rows_of(reopened.read()) == [*((at, 2 * (at == 7)) for at in range(100)), (500, 2)]
+    assert rows_of(reopened.read(frame(spark, [(7,), (7,), (None,)], "key int"))) == [(7, 2)]
+    assert len(reopened.read().inputFiles()) == 8
 
 
-def test_small_appends_are_compacted_without_rewriting_the_large_ones(spark, tmp_path):
-    table = Table(spark, str(tmp_path), compact_after=4)
-    table.add(spark.range(100, 100_000), 0)
-    for version in range(1, 12):
-        table.add(spark.range(version, version + 1, numPartitions=1), version)
-    reopened = Table(spark, str(tmp_path))
-    folders = {Path(file).parent.name for file in reopened.read().inputFiles()}
-    assert len(folders) <= 4 and "00000001-full-v0" in folders
-    assert rows_of(reopened.read().where("id < 100")) == [(at,) for at in range(1, 12)]
-    assert reopened.read(version=6).count() == 99_906
+def test_a_failed_upsert_leaves_the_earlier_rows_readable(spark, tmp_path):
+    table = KeyedTable(Table(spark, str(tmp_path)), "id")
+    table.create(spark.range(9).selectExpr("id", "0L AS n"))
+    failing = spark.range(9).selectExpr("id", "if(id = 8, raise_error('on purpose'), 1L) AS n")
+    with pytest.raises(Exception, match="on purpose"):
+        table.upsert(failing, replacing("id"))
+    table.upsert(frame(spark, [(0, 2)], "id long, n long"), replacing("id"))
+    assert rows_of(table.read()) == [(at, 2 * (at == 0)) for at in range(9)]
 
 
-def test_a_few_keys_are_read_from_a_small_part_of_a_sorted_table(spark, tmp_path, setting):
+def test_one_key_is_read_from_a_small_part_of_the_table(spark, tmp_path, setting):
+    table = KeyedTable(Table(spark, str(tmp_path)), "key", n_buckets=16)
+    table.create(spark.range(-500_000, 500_000).selectExpr("id * 3 AS key", "1L AS n"))
     setting("spark.sql.adaptive.enabled", "false")
-    table = Table(spark, str(tmp_path), fold=summed_by("key"), sorted_by="key")
-    table.add(spark.range(-500_000, 500_000).selectExpr("id * 3 AS key", "1L AS n"))
-    keys = spark.range(-1_200_000, 1_200_000, 300_000).toDF("key")
-    table.add(keys.selectExpr("key", "1L AS n"))
-    found = table.read(keys=keys)
-    assert [row.n for row in found.collect()] == [2] * 8
+    found = table.read(spark.range(300, 301).toDF("key"))
+    assert [row.n for row in found.collect()] == [1]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 20_000
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
 
 
 def test_reading_before_publishing_fails(spark, tmp_path):
@@ -92,7 +89,7 @@ def test_refreshing_the_neighbours_again_changes_nothing_and_keeps_the_report(sp
     for _ in range(2):
         changes = maintenance.refresh_similar_movies(spark, odd, str(tmp_path))
         compare_with_sql(changes, "refresh_similar_movies", odd)
-        assert len(list((tmp_path / "neighbours").iterdir())) == 2
+        assert len(list(tmp_path.glob("neighbours/edition=*"))) == 2
 
 
 def test_jobs_report_what_they_leave_out(spark, odd, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs under shuffled arrival, repeats across batches and a crash within a batch."""
 
 import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -15,10 +16,9 @@ from reelrank.sources.models import ModelStore
 from reelrank.sources.outputs import Outputs
 from reelrank.sources.schemas import TABLES
 from reelrank.sql import has_equivalent_sql
-from reelrank.streaming import delivery, ratings, requests
+from reelrank.streaming import ratings, requests
 from tests.odd_tables import START, odd_tables
 from tests.support import (
-    Stopped,
     arrow_table,
     compare_with_sql,
     data_folder,
@@ -54,25 +54,28 @@ class Arrivals:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_equivalent_sql(name)])
-def test_batches_restarts_and_replays_do_not_change_the_result(
-    spark, odd, tmp_path, monkeypatch, name
-):
+def test_batches_restarts_and_replays_do_not_change_the_result(spark, odd, tmp_path, name):
     arrivals, output_dir = Arrivals(tmp_path / "in", odd_tables()), f"{tmp_path}/out"
-    JOBS[name](spark, arrivals.deliver(0), output_dir)
-    follow = delivery.follow
-
-    def follow_until_crash(stream, outputs, step, every):
-        def write_but_never_commit(batch, batch_id):
-            step(batch, batch_id)
-            raise Stopped("stopped on purpose")
+    for piece in range(2):
+        JOBS[name](spark, arrivals.deliver(piece), output_dir)
+    # What a crash leaves behind if it comes after the second batch's output and before its commit.
+    commits = list(tmp_path.glob("out/_progress/*/commits/*1*"))
+    for commit in commits:
+        commit.unlink()
+    assert commits
+    compare_with_sql(JOBS[name](spark, arrivals.deliver(2), output_dir), name, odd)
 
-        follow(stream, outputs, write_but_never_commit, every)
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(delivery, "follow", follow_until_crash)
-        patch.setattr(requests, "follow", follow_until_crash)
-        JOBS[name](spark, arrivals.deliver(1), output_dir)
-    compare_with_sql(JOBS[name](spark, arrivals.deliver(2), output_dir), name, odd)
+def test_a_delay_limit_drops_only_the_events_beyond_it(spark, tmp_path):
+    folder, hour = Arrivals(tmp_path / "in", odd_tables()).folder, timedelta(hours=1)
+    for piece, times in enumerate([[100], [100, 90, 10]]):
+        events = [(at, 1, 7, 4.0, 0, START + at * hour) for at in times]
+        asked = [(at, 1, START + at * hour) for at in times[piece:]]
+        for name, rows in (("rating_feed", events), ("user_requests", asked)):
+            pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet/{piece}")
+        folders = str(folder), f"{tmp_path}/out"
+        found = requests.stream_request_outcomes(spark, *folders, max_delay="1 day")
+    assert rows_of(found, "request_id", "event_id") == [(90, 90), (100, 100)]
 
 
 @pytest.mark.parametrize("name", JOBS)

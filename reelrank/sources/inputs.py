@@ -51,6 +51,16 @@ class Inputs:
         request = {"request_id": 0, "title": title}
         return small_table(self.spark, [request], TABLES["title_requests"])
 
+    def requests(self, title: str | None, user_id: int | None) -> list[DataFrame]:
+        """The title and the user requests: both tables, or else just the values that are given."""
+        asked = {"title_requests": {"title": title}, "user_requests": {"user_id": user_id}}
+        if title is None and user_id is None:
+            return [self.table(name) for name in asked]
+        return [
+            small_table(self.spark, [{"request_id": 0, **row}], TABLES[name]).dropna(subset=[*row])
+            for name, row in asked.items()
+        ]
+
     def requesting_users(self, user_id: int | None = None) -> DataFrame:
         """The distinct signed-in users who asked for recommendations, or the given one alone."""
         if user_id is not None:

@@ -24,7 +24,9 @@ WITH_LARGE_PATHS = [
     "recommend_by_title",
     "recommend_with_fallback",
     "similar_movies_by_factors",
+    "stream_prediction_error",
     "stream_request_outcomes",
+    "stream_title_recommendations",
     "train_test_split",
 ]
 
@@ -39,6 +41,7 @@ ROWS_WITHOUT_INPUT = {
     "precision_at_k": 1,
     "ranking_metric_grid": 9,
     "recommend_from_csv_files": 10,
+    "save_recommenders": 1,
     "stage_row_counts": 7,
     "tune_factor_model": 4,
 }

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.expressions import computed_once, let, positions, text_of
-from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import with_position
-from reelrank.runtime import materialize, store_with_count
+from reelrank.llm.segments import cut_into_segments, gather
 
 BEGIN, NEXT_TURN = "<s>", "[TURN]"
 MARKERS = {
@@ -29,6 +27,7 @@ TRAINED_ROLE = "assistant"
 
 _OPENERS, _CLOSERS = zip(*MARKERS.values(), OTHER_MARKERS)
 CONTROL_STRINGS = (BEGIN, NEXT_TURN, *_OPENERS, *_CLOSERS)
+_NEIGHBOURS = ("role_before", "role_after")
 _CONTROL_REST = r"\\*+(?:" + "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS) + ")"
 
 
@@ -48,30 +47,30 @@ def format_conversations(turns: DataFrame, turns_per_segment: int = 512) -> Data
     The result has ``conv_id``, ``formatted``, ``loss_spans`` and ``n_messages``. A span is the
     ``start``, from 0, and ``length`` in code points of an assistant text in ``formatted``. A
     conversation is one row unless it has more than ``turns_per_segment`` turns. Then it takes
-    ``n_segments`` rows, numbered from 0 in ``segment`` and each complete in itself, so that no task
-    collects an unbounded conversation.
+    ``n_segments`` rows, numbered from 0 in ``segment``, so that no task collects an unbounded
+    conversation. Their texts concatenate to that of the uncut one, and their messages add up.
 
     A null role or text is empty. Rows with a null ``turn`` come last, ties are ordered by role and
-    text, and repeated rows each count. Rows with a null ``conv_id`` form one conversation. Other
-    columns are ignored, and an empty table gives no rows.
+    text, and repeated rows each count. Rows with a null ``conv_id`` form one conversation. Long
+    texts are never cut. Other columns are ignored, and an empty table gives no rows.
     """
     fields = F.isnull("turn"), "turn", text_of("role").alias("role"), text_of().alias("text")
     rows = turns.select(F.struct("conv_id").alias("key"), F.struct(*fields).alias("turn"))
     place = ["conv_id", "segment", "n_segments"]
-    segments = _with_segments(rows, turns_per_segment).select("*", "key.conv_id").groupBy(place)
-    segments = segments.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    merged = segments.select(*place, computed_once(messages=_merge(F.col("turns"))))
+    segments = _segments(rows, turns_per_segment).select("*", "key.conv_id")
+    merged = segments.select(*place, *_NEIGHBOURS, computed_once(messages=_merge(F.col("turns"))))
     pieces = F.flatten(F.transform("messages", _pieces))
+    goes_on = F.col("messages")[0].role.eqNullSafe(F.col("role_before")).cast("int")
     return merged.select("*", computed_once(pieces=pieces)).select(
         *place,
         _concatenate(F.col("pieces")).alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
-        F.size("messages").alias("n_messages"),
+        (F.size("messages") - goes_on).alias("n_messages"),
     )
 
 
 def read_turns(formatted: Column) -> Column:
-    """The original turns of a formatted segment, as an array of ``(role, text)``."""
+    """The original turns of a whole formatted conversation, as an array of ``(role, text)``."""
 
     def turns_of(message: Column) -> Column:
         opener = F.regexp_extract(message, f"^(?:{_any_of(_OPENERS)})", 0)
@@ -97,17 +96,21 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def _with_segments(rows: DataFrame, size: int) -> DataFrame:
-    """Number the turns of long conversations by a distributed sort, and cut them every ``size``."""
-    long, n_long = store_with_count(rows.groupBy("key").count().where(F.col("count") > size))
-    whole = lookup(rows, long.select("key"), "key", "left_anti")
-    whole = whole.selectExpr("*", "0L AS segment", "1L AS n_segments")
-    if not n_long:
+def _segments(rows: DataFrame, size: int) -> DataFrame:
+    """The sorted ``turns`` of each segment, with the roles of the turns just outside it."""
+    cut = cut_into_segments(rows, size)
+    whole = gather(cut.whole).withColumns(dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string")))
+    if cut.long is None:
         return whole
-    numbered, _ = with_position(lookup(rows, long, "key"), ["key", "turn"])
-    firsts = materialize(numbered.groupBy("key").agg(F.min("position").alias("first")))
-    place = f"(position - first) div {size}", f"ceil(count / {size})"
-    return whole.union(lookup(numbered, firsts, "key").selectExpr("key", "turn", *place))
+    ahead, behind = (f"(position + {step}) div {size}" for step in (1, -1))
+    told = f"stack(2, {ahead}, turn.role, NULL, {behind}, NULL, turn.role)"
+    neighbours = (
+        cut.long.selectExpr("key", "segment AS own", f"{told} AS (segment, before, after)")
+        .where("segment != own")
+        .groupBy("key", "segment")
+        .agg(F.max("before").alias("role_before"), F.max("after").alias("role_after"))
+    )
+    return whole.unionByName(gather(cut.long).join(neighbours, ["key", "segment"]))
 
 
 def _merge(turns: Column) -> Column:
@@ -131,11 +134,14 @@ def _merge(turns: Column) -> Column:
     return F.aggregate(positions(F.size(turns)), F.array(F.lit(0)), note_change, messages)
 
 
-def _pieces(message: Column) -> Column:
+def _pieces(message: Column, number: Column) -> Column:
     """Each escaped text of a message with the markers ``before`` and ``after`` it."""
     named = F.concat(F.lit(OTHER_MARKERS[0]), escape(message.role), F.lit(NEXT_TURN))
     opener = _translate(message.role, dict(zip(MARKERS, _OPENERS)), named)
     closer = _translate(message.role, dict(zip(MARKERS, _CLOSERS)), F.lit(OTHER_MARKERS[1]))
+    is_first, is_last = number == 0, number == F.size("messages") - 1
+    opener = F.when(is_first & (message.role == F.col("role_before")), NEXT_TURN).otherwise(opener)
+    closer = F.when(is_last & (message.role == F.col("role_after")), "").otherwise(closer)
     return F.transform(
         message.texts,
         lambda text, place: F.struct(
@@ -147,9 +153,13 @@ def _pieces(message: Column) -> Column:
     )
 
 
+def _beginning() -> Column:
+    return F.when(F.col("segment") == 0, BEGIN).otherwise("")
+
+
 def _concatenate(pieces: Column) -> Column:
     strings = F.transform(pieces, lambda piece: F.concat(piece.before, piece.text, piece.after))
-    return F.concat_ws("", F.lit(BEGIN), strings)
+    return F.concat_ws("", _beginning(), strings)
 
 
 def _loss_spans(pieces: Column) -> Column:
@@ -160,7 +170,7 @@ def _loss_spans(pieces: Column) -> Column:
         return F.struct((start + length + F.length(piece.after)).alias("end"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, length: int>>")
-    begun = F.struct(F.lit(len(BEGIN)).alias("end"), none.alias("spans"))
+    begun = F.struct(F.length(_beginning()).alias("end"), none.alias("spans"))
     return F.aggregate(pieces, begun, advance).spans
 
 

@@ -1,68 +1,33 @@
 """Digests of formatted conversations, to prove that formatting lost and changed nothing."""
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelrank.llm.chat import read_turns, texts_under_loss
 from reelrank.llm.expressions import computed_once
 
-_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_messages")
-_DIGESTS = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_messages bigint"
-)
-
 
 def conversation_digests(segments: DataFrame) -> DataFrame:
     """One row per conversation, from nothing but its formatted segments and their loss spans.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn; ``loss_sha256`` and
     ``loss_chars`` cover the unescaped text under the loss. SHA-256 cannot be computed in parts, so
-    the segments of a long conversation stream through one hash without being held together.
+    here, unlike in formatting, each conversation has to fit into one string.
     """
-    formatted = F.col("formatted")
-    trained = F.array_join(texts_under_loss(formatted, F.col("loss_spans")), "")
+    trained = F.array_join(texts_under_loss(F.col("formatted"), F.col("loss_spans")), "")
+    parts = segments.select("*", computed_once(trained=trained))
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "formatted", "trained")))
+    texts = [F.array_join(in_order[name], "") for name in ("formatted", "trained")]
+    long = parts.where("n_segments > 1").groupBy("conv_id").agg(*texts, F.sum("n_messages"))
+    whole = parts.where("n_segments = 1")["conv_id", "formatted", "trained", "n_messages"]
+    read_back = whole.union(long).select("*", computed_once(turns=read_turns(F.col("formatted"))))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = segments.select("*", computed_once(turns=read_turns(formatted), trained=trained))
-    parts = read_back.select(
+    return read_back.select(
         "conv_id",
-        "segment",
-        "n_segments",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
         "n_messages",
-        "trained",
-        F.array_join(lines, "").alias("lines"),
-        F.size("turns").alias("n_turns"),
-        F.length("trained").alias("loss_chars"),
-        F.length(formatted).alias("formatted_chars"),
     )
-    schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (_digest(*group) for group in groupby(rows, itemgetter("conv_id")))
-        while finished := list(islice(digests, 10_000)):
-            yield pa.RecordBatch.from_pylist(finished, arrow_schema)
-
-    hashes = {"turns_sha256": F.sha2("lines", 256), "loss_sha256": F.sha2("trained", 256)}
-    whole = parts.where("n_segments = 1").withColumns(hashes).select(schema.names)
-    long = parts.where("n_segments > 1").repartition("conv_id")
-    return whole.union(long.sortWithinPartitions("conv_id", "segment").mapInArrow(digest, schema))
-
-
-def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
-    turns, trained, counts = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_COUNTS, 0)
-    for segment in segments:
-        turns.update(segment["lines"].encode())
-        trained.update(segment["trained"].encode())
-        counts = {name: count + segment[name] for name, count in counts.items()}
-    hashes = {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
-    return {"conv_id": conv_id, **counts, **hashes}

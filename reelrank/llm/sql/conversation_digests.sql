@@ -4,8 +4,8 @@ WITH turns AS (
     FROM conversations
 ),
 marked AS (
-    SELECT *, place % 512 = 0 AS starts_segment,
-        starts_segment
+    SELECT *, place = 0 AS is_first,
+        is_first
             OR speaker != lag(speaker) OVER (PARTITION BY conv_id ORDER BY place) AS starts_message,
         '[<\[]\\*(/?s>|(TURN|REPLY|/?SYS|/?INST|/?ROLE)\])' AS control,
         CASE speaker
@@ -21,7 +21,7 @@ SELECT conv_id, count(*) AS n_turns,
     sum(if(speaker = 'assistant', length(said), 0))::BIGINT AS loss_chars,
     sha256(string_agg(if(speaker = 'assistant', said, ''), '' ORDER BY place)) AS loss_sha256,
     sum(
-        if(starts_segment, length('<s>'), 0) + if(starts_message, marker_chars, length('[TURN]'))
+        if(is_first, length('<s>'), 0) + if(starts_message, marker_chars, length('[TURN]'))
         + length(said) + len(regexp_extract_all(said, control))
     )::BIGINT AS formatted_chars,
     count(*) FILTER (starts_message) AS n_messages

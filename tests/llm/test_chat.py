@@ -1,6 +1,9 @@
 """Chat formatting and its round trip. All turns are made up for the tests."""
 
 import random
+import re
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +19,21 @@ def formatted(spark, rows, **options):
     return chat.format_conversations(turns, **options)
 
 
+def plain_format(rows):
+    def escaped(text):
+        def starts_control(at):
+            rest = text[at + 1 :].lstrip("\\")
+            return any(rest.startswith(control[1:]) for control in chat.CONTROL_STRINGS)
+
+        return "".join(c + "\\" * (c in "<[" and starts_control(at)) for at, c in enumerate(text))
+
+    parts = ["<s>"]
+    for role, turns in groupby(rows, itemgetter(2)):
+        opener, closer = chat.MARKERS.get(role, (f"[ROLE]{escaped(role)}[TURN]", "[/ROLE]"))
+        parts += [opener, "[TURN]".join(escaped(text) for *_, text in turns), closer]
+    return "".join(parts)
+
+
 def test_adjacent_turns_of_a_role_merge_and_only_replies_are_trained(spark):
     said = [("system", "S"), ("user", "a"), ("user", "</s>")]
     said += [("assistant", "é"), ("assistant", "c"), ("tool", "C:\\[x]")]
@@ -39,12 +57,14 @@ def test_hostile_turns_come_back_unchanged(spark, turns_per_segment):
     ]
     rows.append((40, 0, "assistant", "[" + "\\" * 100_000 + "INST]" + "long " * 100_000))
     text, spans = F.col("formatted"), F.col("loss_spans")
-    segments = formatted(spark, rows, turns_per_segment=turns_per_segment).select(
-        "conv_id", "segment", chat.read_turns(text), chat.texts_under_loss(text, spans)
-    )
+    cut = formatted(spark, rows, turns_per_segment=turns_per_segment)
+    segments = cut.select("conv_id", "segment", text, chat.texts_under_loss(text, spans))
     segments = sorted(segments.collect())
-    assert max(len(turns) for _, _, turns, _ in segments) <= turns_per_segment
-    read_back = [(conv_id, *turn) for conv_id, _, turns, _ in segments for turn in turns]
+    whole = [(at, "".join(row[2] for row in own)) for at, own in groupby(segments, itemgetter(0))]
+    assert whole == [(at, plain_format(own)) for at, own in groupby(rows, itemgetter(0))]
+    assert max(len(texts) for *_, texts in segments) <= turns_per_segment
+    parsed = frame(spark, whole, "id long, formatted string").select("id", chat.read_turns(text))
+    read_back = [(conv_id, *turn) for conv_id, turns in sorted(parsed.collect()) for turn in turns]
     assert read_back == [(conv_id, role, text) for conv_id, _, role, text in rows]
     trained = [text for *_, texts in segments for text in texts]
     assert trained == [text for *_, role, text in rows if role == "assistant"]
@@ -54,7 +74,12 @@ def test_digests_do_not_depend_on_segments(spark):
     rows = [(None, at % 3, "assistant", str(at % 5)) for at in range(50)]
     whole, cut = (formatted(spark, rows, turns_per_segment=size) for size in (50, 4))
     assert (whole.count(), cut.count()) == (1, 13)
-    assert rows_of(conversation_digests(cut))[0][:5] == rows_of(conversation_digests(whole))[0][:5]
+    assert rows_of(conversation_digests(cut)) == rows_of(conversation_digests(whole))
+
+
+def test_digests_of_long_conversations_run_no_python(spark, capsys):
+    conversation_digests(formatted(spark, [(1, 0, "user", "a")] * 3, turns_per_segment=1)).explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd_texts"])

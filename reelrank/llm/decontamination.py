@@ -5,7 +5,8 @@ pronouns, which change with the names. Hashed windows of the documents' template
 those of the benchmark. Where an occurrence fills the slots with other values, it counts only if it
 does so consistently: a value that the item repeats is repeated, and different names stay different.
 Windows of plain lower-cased words are joined too, so that no change of case or punctuation hides a
-copy. All of it is Spark expressions.
+copy. A text with names or numbers of several words is read a second time with each of them fused
+into one token, so that they can fill one slot. All of it is Spark expressions.
 """
 
 from dataclasses import dataclass
@@ -49,18 +50,29 @@ PRONOUNS = "he him his himself she her hers herself they them their theirs thems
 
 # A window needs this many words that are no placeholders, or any row of figures would match it.
 MIN_FIXED_WORDS = 3
-MIN_ITEM_TOKENS = 5
+
+# The combining grapheme joiner is an invisible mark, so a token runs on across it.
+_JOINER = "\u034f"
+_ANY_NUMBER = f"(?i:{'|'.join(NUMBER_WORDS)})"
+_SLOT_GAP = (
+    r"[ -](?:(?=\p{Lu}\p{Ll})(?<=\p{Lu}\p{Ll}{1,24}.)"
+    rf"|(?=[a-z]{{3,9}}+(?!\p{{L}}))(?={_ANY_NUMBER}(?!\p{{L}}))(?<=(?<!\p{{L}}){_ANY_NUMBER}.))"
+)
 
 _WORD, _NUMBER, _NAME, _UNIT, _PRONOUN = range(5)
 
 
 @dataclass(frozen=True)
 class Match:
-    """An item has leaked if matching windows cover ``min_tokens`` of it, or ``min_share``."""
+    """An item has leaked if matching windows cover ``min_tokens`` of it, or ``min_share``.
+
+    An item of fewer than ``min_phrase`` tokens has leaked only where it is the whole text.
+    """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.6
+    min_phrase: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) -> DataFrame:
@@ -68,9 +80,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
 
     ``benchmark`` has ``item_id`` and ``text``. ``n_matched`` counts the item's tokens that were
     found, ``share`` is their part of the item, and ``n_changed`` counts slots with other values.
-    An item shorter than a window must occur whole, and one of fewer than five tokens never counts.
-    In scripts without spaces, such as Chinese, Japanese and Thai, each letter is a token.
-    Null texts match nothing, repeated rows count once, and other columns are ignored.
+    An item shorter than a window must occur whole. In scripts without spaces, such as Chinese,
+    Japanese and Thai, each letter is a token. Long texts are read whole, in linear time. Null texts
+    match nothing, repeated rows count once and other columns are ignored. An empty table on either
+    side gives no rows.
     """
     return _leaks(docs, benchmark, match).drop("key")
 
@@ -103,34 +116,41 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, match: Match = Match())
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, match: Match) -> DataFrame:
     (index, widths), place = _index(benchmark, match.window), F.col("place")
-    windows = _windows(_tokens(docs, F.col("doc_id"), row_key().alias("key")), widths)
+    windows = _windows(_tokens(docs, F.col("doc_id"), row_key().alias("key")), widths, match)
     windows, _ = sift(windows, index, "window")
     windows = windows.withColumn("words", F.slice("words", place + 1, max(widths)))
-    windows = windows["doc_id", "key", "window", "place", "words"]
+    windows = windows["doc_id", "key", "is_fused", "window", "place", "words"]
     found = F.slice("words", 1, F.size("expected"))
     aligned = F.zip_with("expected", found, lambda token, word: token.withField("found", word))
+    pairing = "doc_id", "key", "is_fused", "item"
     # The windows of one occurrence are shifted alike, and there are no more than the item has.
     occurrences = (
         lookup(windows, index, "window", costly=True)
-        .groupBy("doc_id", "key", "item", place - F.col("expected")[0]["place"])
+        .groupBy(*pairing, place - F.col("expected")[0]["place"])
         .agg(F.collect_set(aligned).alias("windows"))
     )
-    tokens = occurrences.select("doc_id", "key", "item", F.inline(_accepted(F.col("windows"))))
+    tokens = occurrences.select(*pairing, F.inline(_accepted(F.col("windows"))))
     n_matched = F.size(F.collect_set("place"))
     changed = F.when(F.col("found") != F.col("word"), F.col("place"))
+    leak = F.struct("n_matched", "share", "n_changed")
+    best_reading = F.max_by(leak, F.struct("share", -F.col("n_changed"), "n_matched"))
     return (
-        tokens.groupBy("doc_id", "key", "item")
+        tokens.groupBy(*pairing)
         .agg(n_matched.alias("n_matched"), F.size(F.collect_set(changed)).alias("n_changed"))
         .withColumn("share", F.col("n_matched") / F.col("item.n_tokens"))
         .where((F.col("n_matched") >= match.min_tokens) | (F.col("share") >= match.min_share))
-        .select("doc_id", "key", "item.item_id", "n_matched", "share", "n_changed")
+        .groupBy("doc_id", "key", "item.item_id", "item.version")
+        .agg(best_reading.alias("leak"))
+        .select("doc_id", "key", "item_id", "leak.*")
     )
 
 
 def _tokens(texts: DataFrame, *identity: Column) -> DataFrame:
-    """Lower-cased ``words``, their ``kinds``, and ``plain`` and ``template`` hashes."""
-    tokens = F.regexp_extract_all(text_of(), F.lit(TOKEN), 0)
-    rows = texts.select(*identity, computed_once(tokens=tokens))
+    """Per reading: lower-cased ``words``, their ``kinds``, ``plain`` and ``template`` hashes."""
+    both = let(text_of(), lambda text: F.array(text, F.regexp_replace(text, _SLOT_GAP, _JOINER)))
+    rows = texts.select(*identity, F.posexplode(F.array_distinct(both)).alias("is_fused", "text"))
+    tokens = F.regexp_extract_all("text", F.lit(TOKEN), 0)
+    rows = rows.select("*", computed_once(tokens=tokens)).drop("text")
     words = F.transform("tokens", lambda token: F.lower(token))
     rows = rows.select("*", computed_once(words=words))
 
@@ -140,6 +160,7 @@ def _tokens(texts: DataFrame, *identity: Column) -> DataFrame:
             .when(word.isin(UNIT_SIGNS), _UNIT)
             .when(word.isin(PRONOUNS), _PRONOUN)
             .when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), _NAME)
+            .when((F.col("is_fused") == 1) & word.contains(_JOINER), _NUMBER)
             .otherwise(_WORD)
         )
 
@@ -162,10 +183,15 @@ def _tokens(texts: DataFrame, *identity: Column) -> DataFrame:
     return rows.select("*", computed_once(template=template))
 
 
-def _windows(tokens: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per ``place``, width and reading, with the hash of the ``window`` from there."""
+def _windows(tokens: DataFrame, widths: list[int], match: Match) -> DataFrame:
+    """One row per ``place``, width and kind of hash, with that of the ``window`` from there."""
+
+    def hashed(reading: str, width: int) -> Column:
+        window = _window(reading, width)
+        return window if width >= match.min_phrase else F.when(F.size(reading) == width, window)
+
     places = tokens.select("*", F.posexplode_outer("plain").alias("place", "unused"))
-    hashes = [_window(reading, width) for width in widths for reading in ("plain", "template")]
+    hashes = [hashed(reading, width) for width in widths for reading in ("plain", "template")]
     return places.withColumn("window", F.explode(F.array(*hashes)))
 
 
@@ -179,8 +205,8 @@ def _index(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
     items = benchmark.select("item_id", text_of().alias("text")).distinct()
     items = _tokens(items, F.col("item_id"), F.xxhash64("text").alias("version"))
     n_tokens, place = F.size("words"), F.col("place")
-    width, shortest = F.least(n_tokens, F.lit(window)), min(window, MIN_ITEM_TOKENS)
-    places = F.when(n_tokens >= MIN_ITEM_TOKENS, F.sequence(F.lit(0), n_tokens - width))
+    width = F.least(n_tokens, F.lit(window))
+    places = F.when(n_tokens > 0, F.sequence(F.lit(0), n_tokens - width))
     expected = F.transform(
         F.sequence(place, place + width - 1),
         lambda at: F.struct(
@@ -189,7 +215,7 @@ def _index(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
     )
 
     def hashed(reading: str) -> Column:
-        sizes = range(shortest, window + 1)
+        sizes = range(1, window + 1)
         return F.coalesce(*(F.when(width == size, _window(reading, size)) for size in sizes))
 
     n_fixed = F.size(F.filter(expected, lambda token: token.kind == _WORD))

@@ -1,6 +1,7 @@
 """Decontamination on made-up questions, and on the sample against a plain search."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -60,6 +61,30 @@ def test_pronouns_and_plurals_may_follow_the_new_values(spark):
     assert rows_of(leaks, "doc_id", "share") == [(0, 1), (1, 1), (2, 1)]
 
 
+def test_short_items_are_found_and_the_shortest_only_as_whole_texts(spark):
+    benchmark = frame(spark, [(0, "Who wrote Hamlet?"), (1, "Define entropy")], TABLES["benchmark"])
+    texts = ["Who wrote Hamlet?", "So who wrote Hamlet, then?", "Who wrote Emma?"]
+    texts += ["Define entropy.", "We define entropy as follows."]
+    leaks = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 0), (1, 0), (3, 1)]
+
+
+def test_values_of_several_words_are_found_like_by_a_template_matcher(spark):
+    question = "{} has {} apples and gives {} apples to {}. How many apples does {} have left?"
+    names, numbers = ["Al", "Mary Jane", "Li Wei", "Jean-Luc"], ["7", "twenty five", "forty-two"]
+    name, number = "|".join(names), "|".join(numbers)
+    slots = f"({name})", f"(?:{number})", f"(?:{number})", rf"(?!\1)(?:{name})", r"\1"
+    fillings = product(names, numbers, numbers[:2], names, names)
+    texts = [f"{prose(at, 9)}. {question.format(*own)} Ok." for at, own in enumerate(fillings)]
+    holders = [at for at, text in enumerate(texts) if re.search(question.format(*slots), text)]
+    items = [question.format(who, 3, "two hundred", "Ann", who) for who in ("Tom", "Tom Lee")]
+    benchmark = frame(spark, enumerate(items), TABLES["benchmark"])
+    leaks = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark)
+    found = rows_of(leaks.where("share = 1"), "doc_id", "item_id")
+    assert len(holders) == 72 and set(found) >= set(product(holders, range(2)))
+    assert len({doc_id for doc_id, _ in found}) - len(holders) < 0.1 * len(texts)
+
+
 def test_items_in_scripts_without_spaces_are_found(spark):
     # Questions made up for the test; the copies run on into the text around them.
     items = ["为什么天空在白天是蓝色的", "コーヒーはどこの国で作られますか", "ทำไมท้องฟ้าจึงเป็นสีฟ้า"]

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from reelrank.llm.batches import bytes_of, offsets_of, range_sums, slices, sum_over_partitions
 from reelrank.operators.tiles import expand_ranges
 
-SYMBOL = np.dtype("<u2")
 SLICE_BYTES = 2**20
 
 # States start out likely to repeat, so that they first pick up what lasts through a text.
@@ -70,6 +69,11 @@ class HiddenMarkovModel:
         return states, scales[:, 0]
 
 
+def symbol_type(n_symbols: int) -> np.dtype:
+    """The integers in which sequences over so many symbols are packed."""
+    return np.dtype("<u2" if n_symbols <= 2**16 else "<u4")
+
+
 def baum_welch(
     sequences: DataFrame,
     frequencies: np.ndarray,
@@ -78,7 +82,7 @@ def baum_welch(
     tolerance: float,
     seed: int,
 ) -> tuple[HiddenMarkovModel, list[float]]:
-    """Fit a model to a binary column of packed ``SYMBOL`` sequences, none of them empty.
+    """Fit a model to a binary column of sequences in their ``symbol_type``, none of them empty.
 
     Each pass adds up the expected counts of all sequences across partitions. Training ends when
     the gain in log-likelihood per token is falling and below ``tolerance`` nats. Also returns the
@@ -116,9 +120,10 @@ def _count(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for rows in slices(batch[0], SLICE_BYTES):
             data, offsets = bytes_of(batch[0][rows])
-            counts += model.expected_counts(data.view(SYMBOL), offsets // SYMBOL.itemsize)
+            counts += model.expected_counts(data.view(packing), offsets // packing.itemsize)
 
     n_symbols, n_states = model.emission.shape
+    packing = symbol_type(n_symbols)
     return sum_over_partitions(sequences, add, (2 + n_states + n_symbols, n_states))
 
 

@@ -28,7 +28,7 @@ from reelrank.llm.batches import (
 )
 from reelrank.llm.expressions import text_of
 from reelrank.llm.hashing import mix
-from reelrank.llm.hidden_markov import SYMBOL, HiddenMarkovModel, baum_welch
+from reelrank.llm.hidden_markov import HiddenMarkovModel, baum_welch, symbol_type
 from reelrank.llm.selection import at_most
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize
@@ -37,10 +37,10 @@ SLICE_BYTES = 4 * 2**20
 
 # Symbol 0 is the end token, and the other symbols below this number are spellings.
 N_SPELLINGS = 2_048
-MAX_WORD_SYMBOLS = 8_192
+WORD_SYMBOLS = 8_192
 MIN_SYMBOL_COUNT = 5
 
-# Tasks hold the counts of at most this many words of at most this size.
+# Tasks hold the counts of so many words of at most this size, and of any further word symbols.
 MAX_COMMON_WORDS = 2**18
 MAX_COMMON_WORD_BYTES = 32
 
@@ -57,7 +57,8 @@ class CommonWords:
         """Each word's symbol, and its count if it is a common word, else 0."""
         place = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         symbols = np.where(place < self.n_own_symbols, N_SPELLINGS + place, _spellings(words))
-        return symbols.astype(SYMBOL), np.append(self.counts, 0)[place]
+        packing = symbol_type(N_SPELLINGS + self.n_own_symbols)
+        return symbols.astype(packing), np.append(self.counts, 0)[place]
 
 
 @dataclass(frozen=True)
@@ -79,11 +80,15 @@ def fit_language_model(
     max_passes: int = 12,
     tolerance: float = 0.01,
     seed: int = 0,
+    word_symbols: int | None = WORD_SYMBOLS,
 ) -> LanguageModel:
     """Count every token of every ``text`` and train the hidden states on all of them.
 
-    Training stops once a pass gains less than ``tolerance`` nats per token. Repeated rows count
-    each time. An empty table gives a model that knows no word.
+    The ``word_symbols`` most frequent words get a symbol of their own. With None, all words that
+    occur ``MIN_SYMBOL_COUNT`` times do, and the table of emissions that every task holds grows with
+    them. Training stops once a pass gains less than ``tolerance`` nats per token. Repeated rows
+    count each time. A very long text is read whole, at one small matrix step per token and pass.
+    An empty table gives a model that knows no word.
     """
     texts = docs.select(text_of().alias("text"))
     partial_counts = texts.mapInArrow(_count_words, "word string, spelling int, count bigint")
@@ -92,7 +97,7 @@ def fit_language_model(
     )
     by_spelling = word_counts.groupBy("spelling").agg(F.sum("count"), F.count("*")).collect()
     spellings, n_tokens, n_words = np.array(by_spelling, np.int64).reshape(-1, 3).T
-    common = _common_words(word_counts)
+    common = _common_words(word_counts, word_symbols)
 
     own = CommonWords(
         common.words.take(np.arange(common.n_own_symbols)),
@@ -174,21 +179,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, "spelling": _spellings(words), "count": counts})
 
 
-def _common_words(word_counts: DataFrame) -> CommonWords:
-    short = word_counts.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    table = at_most(short, "count", MAX_COMMON_WORDS).withColumn("is_end", F.col("word") == "")
+def _common_words(word_counts: DataFrame, word_symbols: int | None) -> CommonWords:
+    if word_symbols is None:
+        table = word_counts.where(F.col("count") >= MIN_SYMBOL_COUNT)
+    else:
+        short = word_counts.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+        table = at_most(short, "count", MAX_COMMON_WORDS + max(0, word_symbols - WORD_SYMBOLS))
+    table = table.withColumn("is_end", F.col("word") == "")
     order = [("is_end", "ascending"), ("count", "descending"), ("word", "ascending")]
     table = table.toArrow().sort_by(order)
     counts = table["count"].to_numpy()
-    n_frequent = np.count_nonzero((counts >= MIN_SYMBOL_COUNT) & ~table["is_end"].to_numpy())
+    is_frequent = (counts >= MIN_SYMBOL_COUNT) & ~table["is_end"].to_numpy()
     words = table["word"].combine_chunks().cast(pa.string())
-    return CommonWords(words, counts, min(int(n_frequent), MAX_WORD_SYMBOLS))
+    return CommonWords(words, counts, int(is_frequent[:word_symbols].sum()))
 
 
 def _pack(texts: pa.Array, common: CommonWords) -> pa.Array:
     tokens, offsets = _tokenize(texts)
     symbols, _ = common.look_up(tokens.dictionary)
-    return binary_of(symbols[tokens.indices], offsets * SYMBOL.itemsize)
+    return binary_of(symbols[tokens.indices], offsets * symbols.itemsize)
 
 
 def _score(

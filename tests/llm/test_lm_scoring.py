@@ -73,6 +73,16 @@ def test_scores_are_the_forward_probability_of_the_words(spark, monkeypatch, n_c
     assert_allclose(scores, list(map(log10_probability, texts)), rtol=1e-5)
 
 
+def test_an_uncapped_vocabulary_gives_every_frequent_word_its_own_symbol(spark):
+    words = [f"w{at}" for at in range(70_000)]
+    texts = [" ".join(words[at : at + 100]) for at in range(0, 70_000, 100)]
+    docs = documents(spark, enumerate(texts * lm_scoring.MIN_SYMBOL_COUNT))
+    model = lm_scoring.fit_language_model(docs, n_states=2, max_passes=2, word_symbols=None)
+    symbols, _ = model.common.look_up(pa.array(words))
+    assert sorted(symbols - lm_scoring.N_SPELLINGS) == list(range(70_000))
+    assert_allclose(model.states.emission[symbols].mean(axis=1), 1 / 70_700, rtol=0.2)
+
+
 def test_a_model_without_training_texts_knows_nothing(spark):
     model = lm_scoring.fit_language_model(documents(spark, []))
     row = lm_scoring.score_documents(model, documents(spark, [(1, "a b")])).first()

@@ -136,3 +136,13 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrays of equal length as an Arrow struct column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def compressed(data: bytes) -> bytes:
+    """Bytes in Zstandard, which leaves far less of a text than the codec of Spark's shuffles."""
+    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+
+
+def decompressed(packed: bytes) -> bytes:
+    """The inverse of ``compressed``."""
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)

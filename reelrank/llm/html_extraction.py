@@ -3,48 +3,45 @@
 The token streams of a host's distinct pages are concatenated, and a suffix array tells for every
 token on how many pages a long run around it recurs. Blocks covered by runs that most pages share
 are the site's template and go. Outside a declared article, so do long passages on a few pages that
-are no near copies, such as the footer of one section or language. Of the rest, the run of blocks
-with the most text of the page's own stays. Repetition cannot reveal adverts or comments that differ
-on every page, so parts that the markup declares as such never enter the streams.
+are no near copies, such as the footer of one section or language. The unique runs stay, throughout
+the article, main part or headed section that has the most of them. Repetition cannot reveal adverts
+or comments that differ on every page, so parts that the markup declares as such never enter.
+
+The parsed pages are shuffled once. Three passes read that one shuffle: they count the runs, judge
+the blocks and write the texts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelrank.llm.batches import (
-    batch_function,
     bytes_of,
     group_bounds,
     lists_of,
-    map_groups,
     offsets_of,
     owners_of,
     range_sums,
     struct_of,
 )
-from reelrank.llm.expressions import text_of
 from reelrank.llm.hashing import find_tokens, hash_spans
-from reelrank.llm.html_blocks import BLOCK_FIELDS, read_blocks
+from reelrank.llm.host_groups import counted_pages, deal_pages, fields_of, groups_of_host, lines_of
 from reelrank.llm.run_counts import (
     DEALT_COUNTS,
-    count_runs,
     counts_by_start,
     counts_elsewhere,
     deal_counts,
+    hash_runs,
 )
 from reelrank.llm.suffix_array import streams_sharing
-from reelrank.operators.joins import lookup
 from reelrank.operators.tiles import expand_ranges
-from reelrank.runtime import materialize, materialize_all
-
-HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # A block is template once repeats cover this share of its tokens, and a menu once links do.
 COVERED_SHARE = 0.8
@@ -62,6 +59,15 @@ ORIGINAL_SHARE = 0.1
 # Pages under the same headline are near copies of each other unless this share of them differs.
 DISTINCT_SHARE = 0.5
 
+# Every page counts as holding a run with this hash, so its count is the number of pages.
+_ANY_PAGE = 0
+
+_VERDICT = "struct<is_kept: array<boolean>, n_template_blocks: bigint>"
+_JUDGED = (
+    "host bigint, n_groups bigint, group bigint, key binary, is_hot boolean, "
+    f"varied {_VERDICT}, uniform {_VERDICT}, originality bigint"
+)
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -97,132 +103,120 @@ class _Streams:
 def extract_main_text(
     pages: DataFrame,
     repeats: Repeats = Repeats(),
-    group_pages: int = 100,
-    group_bytes: int = 16 * 2**20,
+    group_pages: int | None = None,
+    group_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """``(page_id, url, text, n_blocks, n_template_blocks)`` for each row of ``pages``.
 
     ``text`` has the kept blocks in page order, joined by line feeds, with character references
-    decoded and white space collapsed. A host's distinct pages are worked on in groups of about
-    ``group_pages`` or ``group_bytes`` of HTML. Repeats are summed over all groups of the host, so
-    these sizes never change the result.
+    decoded and white space collapsed. A host's pages are worked on in groups of about
+    ``group_bytes`` of HTML and ``group_pages``, by default a task's share of all pages. Repeats are
+    summed over all groups of the host, so these sizes do not change the result.
 
     Null or empty ``html`` gives an empty text, and broken markup is read as far as it goes. Pages
     without a host count as one host. Copies of a page count as one page, and what only near copies
-    share is no template. Of equally good runs the first stays. Other columns are ignored, and an
-    empty table gives no rows.
+    share is no template. Of equally good parts the first stays. A very long page is read whole, by
+    one task. Other columns are ignored, and an empty table gives no rows.
     """
-    pages = pages.select(
-        "page_id",
-        "url",
-        text_of("html").alias("html"),
-        F.xxhash64(F.lower(F.regexp_extract(text_of("url"), HOST, 1))).alias("host"),
+    dealt, n_tasks = deal_pages(pages, group_pages, group_bytes)
+    no_counts, no_verdicts = (
+        to_arrow_schema(StructType.fromDDL(text)).empty_table() for text in (DEALT_COUNTS, _JUDGED)
     )
-    parse = batch_function(_parse, "lines string, fields array<int>")
-    parsed = pages.withColumns({"page": parse("html"), "size": F.octet_length("html")})
-    parsed = parsed.select("page_id", "url", "host", "size", "page.*")
-    key = F.unhex(F.md5(F.concat_ws(":", "host", "lines")))
-    parsed = parsed.withColumns({"key": key, "row": F.monotonically_increasing_id()})
-    parsed = materialize(parsed, compression="zstd")
-    verdicts = _verdicts(_distinct_pages(parsed, group_pages, group_bytes), repeats)
-
-    kept = F.filter(F.split("lines", "\n"), lambda _, place: F.get("is_kept", place))
-    return lookup(parsed, verdicts, "key", "left").select(
-        "page_id",
-        "url",
-        F.array_join(kept, "\n").alias("text"),
-        F.coalesce(F.array_size("is_kept"), F.lit(0)).cast("long").alias("n_blocks"),
-        F.coalesce("n_template_blocks", F.lit(0)).alias("n_template_blocks"),
-    )
-
-
-def _parse(pages: pa.Array) -> pa.StructArray:
-    texts, fields = zip(*map(read_blocks, pages.to_pylist()))
-    numbers = np.array([block for page in fields for block in page], np.int32).ravel()
-    offsets = offsets_of([len(page) * len(BLOCK_FIELDS) for page in fields])
-    return struct_of(lines=pa.array(map("\n".join, texts)), fields=lists_of(numbers, offsets))
-
-
-def _distinct_pages(parsed: DataFrame, group_pages: int, group_bytes: int) -> DataFrame:
-    """One copy of each page with text, its ``group``, and its host's page and group counts."""
-    pages = parsed.where(F.size("fields") > 0)
-    first = F.min_by("row", F.xxhash64("fields")).alias("first")
-    texts = pages.groupBy("host", "key").agg(first, F.expr("min(size) size"), F.expr("count(*) n"))
-    texts = materialize(texts)
-    needed = F.ceil(F.greatest(F.count("*") / group_pages, F.sum("size") / group_bytes))
-    hosts = texts.groupBy("host").agg(F.count("*").alias("n_pages"), needed.alias("n_groups"))
-    hosts, copied = materialize_all(hosts, texts.where("n > 1").select("key", "first"))
-    distinct = lookup(pages, copied, "key", "left").where("first IS NULL OR first = row")
-    group = F.xxhash64("host", F.pmod(F.xxhash64("key"), "n_groups")).alias("group")
-    return lookup(distinct, hosts, "host").select(*hosts.columns, group, "key", "lines", "fields")
 
+    def by_group(rows: DataFrame) -> GroupedData:
+        return rows.repartition(n_tasks, "group").groupBy("group")
 
-def _verdicts(pages: DataFrame, repeats: Repeats) -> DataFrame:
-    """``(key, is_kept, n_template_blocks)`` for each distinct page, judged on its whole host."""
-
-    def count(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for start, end in pairwise(bounds):
-            if batch["n_groups"][start].as_py() > 1:
-                yield _count_group(batch[start:end], repeats)
+    def count(group: pa.Table) -> pa.Table:
+        own = counted_pages(group.filter(pc.field("n_groups") > 1))
+        return _count_group(own, repeats) if len(own) else no_counts
 
     def judge(group: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        return _judge_group(pa.concat_batches(group.to_batches()), elsewhere, repeats)
-
-    # Both passes take the same rows and columns, so that Spark shuffles the texts only once.
-    elsewhere = counts_elsewhere(map_groups(pages, "group", count, DEALT_COUNTS))
-    groups = pages.repartition("group").groupBy("group").cogroup(elsewhere.groupBy("group"))
-    verdict = "struct<is_kept: array<boolean>, n_template_blocks: bigint>"
-    schema = f"host bigint, key binary, is_original boolean, varied {verdict}, uniform {verdict}"
-    judged = materialize(groups.applyInArrow(judge, schema))
+        own = counted_pages(group)
+        return _judge_group(own, elsewhere, repeats) if len(own) else no_verdicts
 
-    # Where most pages are near copies, what they share is their article and not a template.
-    hosts = judged.groupBy("host").agg(F.expr("2 * count_if(is_original) > count(*) AS is_varied"))
-    judged = lookup(judged, materialize(hosts), "host")
-    chosen = judged.selectExpr("key", "if(is_varied, varied, uniform) AS verdict")
-    return materialize(chosen.select("key", "verdict.*"))
+    elsewhere = counts_elsewhere(by_group(dealt).applyInArrow(count, DEALT_COUNTS))
+    judged = by_group(dealt).cogroup(by_group(elsewhere)).applyInArrow(judge, _JUDGED)
+    added = StructType.fromDDL("text string, n_blocks bigint, n_template_blocks bigint")
+    schema = StructType([*pages["page_id", "url"].schema, *added]).toNullable()
+    return by_group(dealt).cogroup(by_group(_addressed(judged))).applyInArrow(_write_texts, schema)
 
 
-def _count_group(pages: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
-    streams = _read_streams(pages["lines"], repeats.min_tokens)
-    runs, counts = count_runs(streams.tokens, streams.token_offsets, repeats.min_tokens)
-    host, group, n_groups = (pages[name][0].as_py() for name in ("host", "group", "n_groups"))
-    return deal_counts(runs, counts, host, group, n_groups)
+def _count_group(pages: pa.Table, repeats: Repeats) -> pa.Table:
+    streams, length = _read_streams(pages, repeats.min_tokens), repeats.min_tokens
+    size, *place = (pages[name][0].as_py() for name in ("host_bytes", "host", "group", "n_groups"))
+    runs = hash_runs(streams.tokens, length, size)
+    own = (runs[start : end - length + 1] for start, end in pairwise(streams.token_offsets))
+    return pa.table(deal_counts([np.append(page, _ANY_PAGE) for page in own], size, *place))
 
 
-def _judge_group(pages: pa.RecordBatch, counts: pa.Table, repeats: Repeats) -> pa.Table:
+def _judge_group(pages: pa.Table, counts: pa.Table, repeats: Repeats) -> pa.Table:
     """Each page's verdict on a ``varied`` host, and on a ``uniform`` one of mostly near copies.
 
-    ``counts`` tells how often the runs of these pages occur in the host's other groups.
+    ``counts`` tells how often the runs of these pages occur in the host's other groups. A last row
+    has the group's ``originality``: its original pages less its near copies.
     """
-    streams = _read_streams(pages["lines"], repeats.min_tokens)
-    page_offsets = streams.page_offsets
-    elsewhere = counts_by_start(counts, streams.tokens, repeats.min_tokens)
-    n_pages = streams_sharing(streams.tokens, streams.token_offsets, repeats.min_tokens, elsewhere)
+    streams, length = _read_streams(pages, repeats.min_tokens), repeats.min_tokens
+    page_offsets, elsewhere = streams.page_offsets, np.zeros(1 + len(streams.tokens), np.int64)
+    if len(counts):
+        runs = hash_runs(streams.tokens, length, pages["host_bytes"][0].as_py())
+        elsewhere[: 1 + len(runs)] = counts_by_start(counts, np.append(_ANY_PAGE, runs))
+    n_pages = streams_sharing(streams.tokens, streams.token_offsets, length, elsewhere[1:])
     n_pages = n_pages[streams.places]
 
-    numbers = pages["fields"].flatten().to_numpy().reshape(-1, len(BLOCK_FIELDS))
-    blocks = dict(zip(BLOCK_FIELDS, numbers.T), chars=streams.chars, own=streams.mean(1 / n_pages))
-    enough = max(2, repeats.page_share * pages["n_pages"][0].as_py())
+    blocks = dict(fields_of(pages), chars=streams.chars, own=streams.mean(1 / n_pages))
+    enough = max(2, repeats.page_share * (len(pages) + elsewhere[0]))
     enough = np.where(blocks["in_article"], max(enough, MIN_PAGES_IN_ARTICLE), enough)
     covered = streams.mean(n_pages >= np.repeat(enough, streams.n_words))
     in_section = _is_section_template(blocks, streams, n_pages, repeats)
-    columns = {
-        "host": pages["host"],
-        "key": pages["key"],
-        "is_original": _is_original(blocks, covered <= 1 - COVERED_SHARE, page_offsets),
+    verdicts = {
+        **{name: pages[name] for name in ("host", "n_groups", "group", "key", "is_hot")},
         "varied": _verdict(blocks, in_section | (covered >= COVERED_SHARE), page_offsets),
         "uniform": _verdict(blocks, in_section, page_offsets),
     }
+    n_original = _is_original(blocks, covered <= 1 - COVERED_SHARE, page_offsets).sum()
+    tally = pages.select(["host", "n_groups"])[:1]
+    tally = tally.append_column("originality", [[2 * n_original - len(pages)]])
+    return pa.concat_tables([pa.table(verdicts), tally], promote_options="default")
+
+
+def _addressed(judged: DataFrame) -> DataFrame:
+    """The verdicts by ``group``; those on hot pages and on the whole host go to all its groups."""
+    of_host = Window.partitionBy("host", "key")
+    summed = judged.withColumns(
+        {
+            "originality": F.sum("originality").over(of_host),
+            "place": F.row_number().over(of_host.orderBy("group")),
+        }
+    )
+    groups = F.when(~F.col("is_hot"), F.array("group")).otherwise(groups_of_host())
+    verdicts = "key", "varied", "uniform", "originality"
+    return summed.where("place = 1").select(F.explode(groups).alias("group"), *verdicts)
+
+
+def _write_texts(pages: pa.Table, judged: pa.Table) -> pa.Table:
+    # Where most pages are near copies, what they share is their article and not a template.
+    kind = "varied" if (pc.sum(judged["originality"]).as_py() or 0) > 0 else "uniform"
+    by_key = dict(zip(judged["key"].to_pylist(), judged[kind].to_pylist()))
+    empty = {"is_kept": [], "n_template_blocks": 0}
+    verdicts = [by_key.get(key, empty) for key in pages["key"].to_pylist()]
+    kept = [verdict["is_kept"] for verdict in verdicts]
+    columns = {
+        "page_id": pages["page_id"],
+        "url": pages["url"],
+        "text": pa.array(map("\n".join, map(compress, lines_of(pages), kept)), pa.string()),
+        "n_blocks": pa.array(map(len, kept), pa.int64()),
+        "n_template_blocks": pa.array([of["n_template_blocks"] for of in verdicts], pa.int64()),
+    }
     return pa.table(columns)
 
 
-def _read_streams(lines: pa.Array, min_tokens: int) -> _Streams:
+def _read_streams(pages: pa.Table, min_tokens: int) -> _Streams:
     """The tokens of some pages, each of which has a block.
 
     A short block is padded with tokens that stand for all of it, so that it makes a long run on its
     own when it recurs whole.
     """
-    texts = pc.split_pattern(lines, "\n")
+    texts = pa.array(lines_of(pages))
     page_offsets = offsets_of(texts.value_lengths().to_numpy())
     data, text_offsets = bytes_of(texts.flatten())
     starts, ends, word_offsets = find_tokens(data, text_offsets)
@@ -297,7 +291,7 @@ def _verdict(
 
 
 def _main_run(blocks: dict[str, np.ndarray]) -> np.ndarray:
-    """Which blocks of one page lie in the container with most of its own text, or in like ones."""
+    """Which blocks of one page lie in the part with most of its own text, or in like ones."""
     heading, is_template, in_article = (blocks[n] for n in ("heading", "is_template", "in_article"))
     own_chars = (blocks["chars"] - blocks["link_chars"]) * blocks["own"] * ~is_template
     own_levels = heading * ~is_template

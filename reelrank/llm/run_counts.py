@@ -2,6 +2,9 @@
 
 Every group deals its counts into buckets by the hash of the run. A bucket sums them and tells each
 group what the others hold. With as many buckets as groups, a bucket is about as large as a group.
+
+Nearly every word starts a run that occurs nowhere else, so the counts are kept small: a hash has
+only as many bits as the amount of text calls for, and sorted hashes travel as compressed gaps.
 """
 
 from collections.abc import Iterator
@@ -13,70 +16,77 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import group_bounds, lists_of, map_groups, offsets_of
+from reelrank.llm.batches import compressed, decompressed, group_bounds, map_groups, offsets_of
 from reelrank.llm.hashing import hash_windows
 
-_COUNTS = "group bigint, runs array<bigint>, counts array<bigint>"
-DEALT_COUNTS = f"scope bigint, bucket bigint, {_COUNTS}"
+DEALT_COUNTS = "scope bigint, bucket bigint, group bigint, counts binary"
+
+# Fewer than one in 2 ** SPARE_BITS runs is taken for another run of its scope.
+SPARE_BITS = 24
 
 
-def count_runs(
-    tokens: np.ndarray, stream_offsets: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of the runs of ``length`` tokens, and how many streams hold each."""
-    streams = (tokens[start:end] for start, end in pairwise(stream_offsets))
-    in_order = (np.sort(_hash_runs(stream, length)) for stream in streams)
-    distinct = [runs[group_bounds(runs)[:-1]] for runs in in_order]
-    return np.unique(np.concatenate(distinct), return_counts=True)
+def hash_runs(tokens: np.ndarray, length: int, max_runs: int) -> np.ndarray:
+    """A hash of the run from each token on, for a scope of at most ``max_runs`` runs."""
+    return (hash_windows(tokens, length) >> (64 - _hash_bits(max_runs))).view(np.int64)
 
 
 def deal_counts(
-    runs: np.ndarray, counts: np.ndarray, scope: int, group: int, n_buckets: int
+    streams: list[np.ndarray], max_runs: int, scope: int, group: int, n_buckets: int
 ) -> pa.RecordBatch:
-    """One group's counts as rows of ``DEALT_COUNTS``; groups of equal ``scope`` count together."""
-    buckets = runs % n_buckets
-    order = buckets.argsort()
-    bounds = group_bounds(buckets[order])
+    """The run hashes of a group's streams as ``DEALT_COUNTS``; equal scopes count together."""
+    distinct = [runs[group_bounds(runs)[:-1]] for runs in map(np.sort, streams)]
+    runs, counts = np.unique(np.concatenate(distinct), return_counts=True)
+    buckets = runs // (2 ** _hash_bits(max_runs) // n_buckets + 1)
+    bounds = group_bounds(buckets)
     columns = {
         "scope": np.full(len(bounds) - 1, scope),
-        "bucket": buckets[order[bounds[:-1]]],
+        "bucket": buckets[bounds[:-1]],
         "group": np.full(len(bounds) - 1, group),
-        "runs": lists_of(runs[order], bounds),
-        "counts": lists_of(counts[order], bounds),
+        "counts": [_pack(runs[start:end], counts[start:end]) for start, end in pairwise(bounds)],
     }
     return pa.record_batch(columns)
 
 
 def counts_elsewhere(dealt: DataFrame) -> DataFrame:
-    """``(group, runs, counts)``: a group's runs that other groups hold, and on how many streams."""
+    """``(group, counts)``: a group's runs that other groups hold, and on how many streams."""
 
     def answer(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         return (_sum_bucket(batch[start:end]) for start, end in pairwise(bounds))
 
     buckets = dealt.withColumn("bucket", F.xxhash64("scope", "bucket")).drop("scope")
-    return map_groups(buckets, "bucket", answer, _COUNTS).where(F.size("runs") > 0)
+    return map_groups(buckets, "bucket", answer, "group bigint, counts binary").dropna()
+
+
+def counts_by_start(rows: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    """For each wanted run hash, its count in a group's rows of ``counts_elsewhere``, or 0."""
+    parts = map(_unpack, rows["counts"].to_pylist())
+    runs, counts = np.hstack([np.empty((2, 0), np.int64), *parts])
+    places = pc.index_in(wanted, pa.array(runs)).fill_null(len(runs)).to_numpy()
+    return np.append(counts, 0)[places]
+
+
+def _hash_bits(max_runs: int) -> int:
+    return min(63, max_runs.bit_length() + SPARE_BITS)
 
 
-def counts_by_start(rows: pa.Table, tokens: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the count of the run from there in a group's ``counts_elsewhere``, or 0."""
-    found = np.zeros(len(tokens), np.int64)
-    if len(rows):
-        runs, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("runs", "counts"))
-        wanted = _hash_runs(tokens, length)
-        places = pc.index_in(wanted, pa.array(runs)).fill_null(len(runs)).to_numpy()
-        found[: len(wanted)] = np.append(counts, 0)[places]
-    return found
+def _pack(runs: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted hashes and their counts, with bytes of equal weight together, as most are zeros."""
+    numbers = np.column_stack([np.diff(runs, prepend=0), counts]).astype("<i8")
+    return compressed(numbers.view(np.uint8).T.tobytes())
 
 
-def _hash_runs(tokens: np.ndarray, length: int) -> np.ndarray:
-    return hash_windows(tokens, length).view(np.int64)
+def _unpack(packed: bytes) -> np.ndarray:
+    by_weight = np.frombuffer(decompressed(packed), np.uint8).reshape(16, -1)
+    gaps, counts = by_weight.T.copy().view("<i8").T
+    return np.stack([gaps.cumsum(), counts])
 
 
 def _sum_bucket(rows: pa.RecordBatch) -> pa.RecordBatch:
-    runs, counts = (rows[name].flatten().to_numpy() for name in ("runs", "counts"))
+    parts = [*map(_unpack, rows["counts"].to_pylist())]
+    runs, counts = np.hstack(parts)
     _, which = np.unique(runs, return_inverse=True)
     others = np.bincount(which, counts).astype(np.int64)[which] - counts
-    is_shared = others > 0
-    offsets = offsets_of(is_shared)[offsets_of(rows["runs"].value_lengths().to_numpy())]
-    shared = (lists_of(values[is_shared], offsets) for values in (runs, others))
-    return pa.record_batch([rows["group"], *shared], ["group", "runs", "counts"])
+    shared = np.flatnonzero(others)
+    ends = shared.searchsorted(offsets_of([part.shape[1] for part in parts])[1:-1])
+    answers = [_pack(runs[at], others[at]) if len(at) else None for at in np.split(shared, ends)]
+    return pa.record_batch({"group": rows["group"], "counts": pa.array(answers, pa.binary())})

@@ -39,14 +39,28 @@ DECLARED_EXTRAS = frozenset(
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
 
-# Classes that describe an element's surroundings or topic rather than the element itself.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+# Words that only place or shape an extra. A name with any other word is about something else, as
+# "social-policy" and "has-sidebar" are.
+QUALIFIERS = ARTICLE_NAMES | frozenset(
+    "area articles bar block body bottom box btn button buttons col column container desktop form "
+    "global header icons inner item items left link links list main mobile outer page panel posts "
+    "primary reader right secondary section side site slot sticky stories text thread top unit "
+    "user wrap wrapper zone".split()
+)
+
+# Extras that hold articles of their own, and those that no section of a text is named after.
+OTHERS_ARTICLES = frozenset("comment comments discussion promo related replies sponsored".split())
+NEVER_TOPICS = frozenset("ad ads advert adverts comment comments replies sidebar".split())
+
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED = re.compile(r"(?<![a-z\d])[a-z]*\d+[a-z][a-z\d]*")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-BLOCK_FIELDS = ("link_chars", "heading", "in_article", "container", "family", "first", "end")
+BLOCK_FIELDS = (
+    *("link_chars", "heading", "in_article", "container", "family"),
+    *("first", "end", "part_first", "part_end"),
+)
 
 
 @dataclass(slots=True, eq=False)
@@ -62,8 +76,11 @@ class _Element:
     is_extra: bool = False
     is_header: bool = False
     has_headline: bool = False
+    has_main_part: bool = False
+    may_wrap: bool = True
     article: "_Element | None" = None
     container: "_Element | None" = None
+    section: "_Element | None" = None
 
 
 def read_blocks(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
@@ -71,8 +88,10 @@ def read_blocks(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
 
     ``heading`` is the level of a heading, else 0. ``container`` numbers the element that groups the
     block with its neighbours, and like siblings of it have the same ``family``. Blocks ``first`` to
-    ``end`` lie in that element, or in the article around it. Parts that the markup declares as no
-    article text are left out.
+    ``end`` lie in that element, or in the article around it; ``part_first`` and ``part_end`` widen
+    that to the main part or headed section around it. ``link_chars`` leaves out the links that an
+    article cites: those that lead away from the site or that its text introduces. What the markup
+    declares as no article text is left out.
     """
     reader = _BlockReader()
     # The parser rejects unknown marked sections and endless numbers, which browsers put up with.
@@ -81,6 +100,16 @@ def read_blocks(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
     return reader.texts_and_fields()
 
 
+def _telling_words(names: str | None) -> set[str]:
+    """The words of those names that are made of nothing but extras and their qualifiers."""
+    telling = set()
+    for name in (names or "").split():
+        words = {word.lower() for word in _NAME.findall(_GENERATED.sub("", name))}
+        if words - QUALIFIERS <= DECLARED_EXTRAS:
+            telling |= words
+    return telling
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -90,6 +119,7 @@ class _BlockReader(HTMLParser):
         self._blocks: list[tuple[str, int, _Element]] = []
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._is_citing = self._leads_away = self._has_seen_article = False
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._open[-1].is_hidden:
@@ -102,7 +132,7 @@ class _BlockReader(HTMLParser):
         parent = self._holders[-1]
         element = _Element(tag, parent, first=len(self._blocks), article=parent.article)
         element.is_hidden = self._open[-1].is_hidden or tag in NOT_ARTICLE
-        names = self._read_attributes(element, dict(attributes)) if attributes else []
+        names = self._read_attributes(element, dict(attributes)) if attributes else ()
         element.is_header = tag == "header" or "header" in names
         if element.is_header:
             is_inner = parent.article or self._n_open["main"] or ARTICLE_NAMES.intersection(names)
@@ -125,7 +155,9 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_hidden:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
+            if self._n_open["a"]:
+                is_cited = self._in_text() and (self._is_citing or self._leads_away)
+                self._link_chars += 0 if is_cited else len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -141,22 +173,36 @@ class _BlockReader(HTMLParser):
             groups = element.tag in CONTAINERS and element.end - element.first > 1
             is_container = groups or element.tag == "article" or not element.parent
             element.container = element if is_container else element.parent.container
+            is_headed = element.has_headline and groups and element.tag not in ("html", "body")
+            around = element.parent and element.parent.section
+            element.section = element if is_headed or element.tag == "main" else around
             place = element.parent, element.article
             looks = element.tag, element.classes, element.has_headline
             numbers[element] = number, families.setdefault((place, looks), number)
 
         def fields(link_chars: int, holder: _Element) -> tuple[int, ...]:
-            whole = holder.article or holder.container
+            own = holder.article or holder.container
+            part = holder.article or holder.section or own
             kind = HEADINGS.get(holder.tag, 0), bool(holder.article)
-            return link_chars, *kind, *numbers[holder.container], whole.first, whole.end
+            ranges = own.first, own.end, part.first, part.end
+            return link_chars, *kind, *numbers[holder.container], *ranges
 
         return [text for text, *_ in self._blocks], [fields(*rest) for _, *rest in self._blocks]
 
-    def _read_attributes(self, element: _Element, attributes: dict[str, str | None]) -> list[str]:
-        declared = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        declared = _GENERATED.sub("", _MODIFIER.sub("", declared))
-        names = [name.lower() for name in _NAME.findall(declared)]
+    def _in_text(self) -> bool:
+        return bool(self._n_open["article"] or self._n_open["main"])
+
+    def _read_attributes(self, element: _Element, attributes: dict[str, str | None]) -> set[str]:
+        """Mark what the attributes declare, and return the words of the names that tell."""
+        names = _telling_words(attributes.get("class")) | _telling_words(attributes.get("role"))
+        # The id of a heading, or of a section of the text, is an anchor named after its topic.
+        if element.tag not in HEADINGS:
+            by_id = _telling_words(attributes.get("id"))
+            names |= by_id & NEVER_TOPICS if element.tag == "section" and self._in_text() else by_id
+        if element.tag == "a":
+            self._leads_away = "//" in (attributes.get("href") or "")
         element.classes = attributes.get("class")
+        element.may_wrap = names.isdisjoint(OTHERS_ARTICLES)
         element.is_extra = not DECLARED_EXTRAS.isdisjoint(names)
         element.is_extra &= element.tag not in ("html", "body", "main")
         element.is_hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -165,7 +211,10 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._blocks.append((text, min(self._link_chars, len(text)), self._holders[-1]))
+            holder = self._holders[-1]
+            self._blocks.append((text, min(self._link_chars, len(text)), holder))
+            if holder.tag != "li":
+                self._is_citing = text.endswith(":") or HEADINGS.get(holder.tag, 0) > 1
         self._pieces, self._link_chars = [], 0
 
     def _close_last(self) -> None:
@@ -176,15 +225,22 @@ class _BlockReader(HTMLParser):
         if not element.is_hidden:
             self._end_block()
         self._holders.pop()
+        is_first = not (self._has_seen_article or self._n_open["article"])
+        element.has_main_part |= element.tag == "main" or (element.tag == "article" and is_first)
         if element.is_extra and not self._belongs_to_article(element):
             del self._blocks[element.first :]
         element.end = len(self._blocks)
-        if element.end > element.first and (element.has_headline or element.tag == "h1"):
-            element.parent.has_headline = True
+        if element.end > element.first:
+            element.parent.has_headline |= element.has_headline or element.tag == "h1"
+            element.parent.has_main_part |= element.has_main_part
+        if element.has_main_part:
+            self._has_seen_article = element.end > element.first
 
     def _belongs_to_article(self, element: _Element) -> bool:
         """Whether a seeming extra is a layout around the article, or a mere headline."""
-        if not element.has_headline:
+        if not (element.has_headline or element.has_main_part and element.may_wrap):
+            return False
+        if len(self._blocks) == element.first:
             return False
         _, link_chars, holders = zip(*self._blocks[element.first :])
         if element.is_header:

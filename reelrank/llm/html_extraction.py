@@ -303,7 +303,7 @@ def _main_run(blocks: dict[str, np.ndarray]) -> np.ndarray:
 
     in_run = np.zeros(len(own_chars), bool)
     alike = np.flatnonzero((blocks["family"] == blocks["family"][best]) & (own_chars > 0))
-    for first, end in set(zip(blocks["first"][alike].tolist(), blocks["end"][alike].tolist())):
+    for first, end in set(zip(blocks["part_first"][alike], blocks["part_end"][alike])):
         in_run[first:end] = True
     if not has_headline[best]:
         in_run[headlines[headlines < best][-1:]] = True

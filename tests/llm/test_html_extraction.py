@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -125,6 +126,49 @@ def test_an_article_keeps_a_lone_link_but_no_list_of_links(spark):
     assert extracted(spark, [(0, "a", markup)]) == [(0, "Title\nSource\nText")]
 
 
+def test_no_article_text_is_lost_to_a_name_or_a_container(spark):
+    title, a, b, c = texts = [prose(at, size) for at, size in enumerate((4, 12, 90, 15))]
+    parts = f"<div class=intro><p>{a}</div><div class=body><p>{b}<p>{a}</div><div class=end><p>{c}"
+    links = f"<p>Sources:<ul><li><a href=/1>{a}</a><li><a href=/2>{c}</a></ul>"
+    story = f"<h2>{title}</h2><p>{a}<p>{b}<p>{c}"
+    cases = {
+        f"<article class='post topic-social-policy'>{story}</article>": texts,
+        f"<h1>{title}</h1><div class=content-sidebar-wrap><article><p>{a}<p>{b}<p>{c}": texts,
+        f"<div class=sidebar-left><article>{story}</article></div><p class=ad>Buy": texts,
+        f"<article><h2 id=related-work>{title}</h2><p>{a}<section id=discussion><p>{b}</section>"
+        f"<h2 id=cookies>{c}</h2><section id=comments><p>First!</section>": texts,
+        f"<main>{parts}</div></main>": [a, b, a, c],
+        f"<div><h1>{title}</h1>{parts}</div></div>": [title, a, b, a, c],
+        f"<article><p>{b}{links}</article>": [b, "Sources:", a, c],
+    }
+    rows = [(at, f"host{at}", markup) for at, markup in enumerate(cases)]
+    assert extracted(spark, rows) == [(at, "\n".join(own)) for at, own in enumerate(cases.values())]
+
+
+def test_removal_over_a_split_host_equals_a_naive_count_of_runs(spark):
+    draw, pages = np.random.default_rng(0), []
+    for at in range(80):
+        stock = [prose(-1 - kind, 50).split() for kind in range(8) if draw.random() < 1 - kind / 14]
+        for words in stock:
+            words += prose(draw.integers(2**30).item(), draw.integers(25)).split()
+        pages.append([prose(at, 9).split(), prose(1_000 + at, 200).split(), *stock])
+    runs = [list(zip(*(sum(blocks, [])[shift:] for shift in range(8)))) for blocks in pages]
+    n_pages = Counter(run for own in runs for run in set(own))
+
+    def unique_blocks(blocks, own):
+        common = [at for at, run in enumerate(own) if n_pages[run] >= 0.7 * len(pages)]
+        covered, ends = {at + n for at in common for n in range(8)}, accumulate(map(len, blocks))
+        for words, end in zip(blocks, ends):
+            if len(covered.intersection(range(end - len(words), end))) / len(words) < 0.8:
+                yield " ".join(words)
+
+    markup = ("<article><h1>" + "</h1><p>".join(map(" ".join, blocks)) for blocks in pages)
+    expected = ["\n".join(unique_blocks(*page)) for page in zip(pages, runs)]
+    found = extracted(spark, [(at, "a", text) for at, text in enumerate(markup)], group_pages=7)
+    assert found == list(enumerate(expected))
+    assert 2 * 80 < sum(text.count("\n") + 1 for text in expected) < sum(map(len, pages)) - 80
+
+
 def test_like_sections_stay_together(spark):
     title, *texts = article(3)
     sections = "".join(f"<section><h2>Part</h2><p>{text}</section>" for text in texts)

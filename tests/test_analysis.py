@@ -16,7 +16,7 @@ def test_a_stopped_run_resumes_without_redoing_stages(spark, tmp_path):
         full_analysis_run(spark, folder, output_dir)
     summary = full_analysis_run(spark, folder, output_dir).first()
 
-    assert {write.name[:8] for write in tmp_path.rglob("*-full*")} == {"00000001"}
+    assert {write.name for write in tmp_path.rglob("edition=*")} == {"edition=1"}
     published = {
         "catalog": "clean_catalog",
         "enriched_ratings": "enrich_ratings",

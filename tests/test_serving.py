@@ -62,7 +62,7 @@ def test_a_better_model_serves_only_once_its_lists_are_complete(spark, sample, t
         retrain_and_promote(spark, sample, **folders)
     assert not serving.exists()
     lists = retrain_and_promote(spark, sample, **folders).toPandas()
-    assert {write.name[:8] for write in tmp_path.rglob("*-full*")} == {"00000001"}
+    assert {write.name for write in tmp_path.rglob("edition=*")} == {"edition=1"}
     assert serving.read().first().model == f"{tmp_path}/run/new_model"
 
     current = sql_result("merge_rating_feed", sample)

@@ -4,12 +4,14 @@ Two bag-of-n-gram models over hashed buckets are counted, one on target document
 whole raw corpus. The log ratio of their probabilities is a document's log importance weight.
 Adding Gumbel noise and taking the top k samples k documents by weight without replacement.
 
-The n-grams are tokens, pairs of tokens and the first characters of tokens. Only buckets that
-rejected examples favour keep their own probability, and the others are pooled into one. Otherwise
-a clean text would lose weight merely for having many copies in the raw corpus.
+The n-grams are tokens, pairs of tokens and the first characters of tokens. In both models a crowd
+of copies or near copies counts like one text, so that no text loses weight for being copied. The
+target is a small sample, so its model is smoothed towards the raw one and its deviations are shrunk
+(Eisenstein, Ahmed and Xing 2011); else a language that it happens to hold less of would be dropped.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from reelrank.llm.expressions import row_key, text_of
 from reelrank.llm.hashing import GOLDEN, WORDS_AND_PUNCTUATION, find_tokens, hash_spans
 from reelrank.llm.labels import with_sampled_labels
 from reelrank.llm.selection import kth_largest
+from reelrank.llm.shingles import shingle_sets
 from reelrank.runtime import store_with_totals
 
 STEM_BYTES = 5
@@ -44,6 +47,13 @@ _FIRST_BUCKETS = offsets_of(2 ** BUCKET_BITS.astype(int))
 _ECHO = int(_FIRST_BUCKETS[-1])
 _N_BUCKETS = _ECHO + 1
 
+# The target is taken to have this many more occurrences in each bucket, just as the raw text has.
+PRIOR_OCCURRENCES = 4.0
+
+# Texts are near copies of each other if their lowest shingles fall into the same of so many bins.
+_COPY_BINS = 2**18
+_SHINGLE_WORDS = 5
+
 # A sample favours a bucket if it uses it this many times as often as another, and the G statistic
 # of the document counts is significant. Smaller differences are those of language, topic or length.
 MIN_LIFT = 5.0
@@ -53,12 +63,7 @@ PSEUDO_COUNT = 0.5
 # Log ratios are multiples of this, so that a text's sum is the same in any batch and order.
 _PRECISION = 2.0**-20
 
-_SAMPLES = {
-    "target": "is_good",
-    "rejected": "NOT is_good",
-    "toxic": "is_toxic",
-    "harmless": "NOT is_toxic",
-}
+_SAMPLES = {"target": "is_good", "toxic": "is_toxic", "harmless": "NOT is_toxic"}
 
 
 @dataclass(frozen=True)
@@ -101,35 +106,38 @@ class Resample:
 
 
 def fit_importance_model(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 50_000
+    docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, shrinkage: float = 2.0
 ) -> ImportanceModel:
     """Count the n-grams of all documents, and of a sample of ``max_labels`` labelled ones.
 
-    The target is the documents with ``quality`` 1. Toxic words are too few to outweigh the rest of
-    a text, so documents with ``toxic`` 1 and 0 give a second ratio of the same kind. Without
-    labels of both sorts a ratio is 1 for every text.
+    The target is the documents with ``quality`` 1; without any, every text has the weight 1. Each
+    bucket's ratio moves towards 1 by the factor ``shrinkage``. Toxic words are too few to outweigh
+    the rest of a text, so documents with ``toxic`` 1 and 0, if there are both, give a second ratio.
     """
     marks = [F.expr(f"coalesce({rule}, false)").alias(name) for name, rule in _SAMPLES.items()]
     marked = with_sampled_labels(docs, labels, max_labels).select("text", *marks)
-    counts = sum_over_partitions(marked, _count, (_N_BUCKETS + 1, 1 + 2 * len(_SAMPLES)))
-    raw, (target, rejected, toxic, harmless) = counts[:-1, 0], np.hsplit(counts[:, 1:], 4)
+    crowds = sum_over_partitions(docs.select(text_of()), _count_copies, (_COPY_BINS, 1))[:, 0]
+    by_chance = max(1.0, 2 * crowds.mean())
+    shares = (by_chance / np.maximum(crowds, by_chance)).astype(np.float32)
+    counts = sum_over_partitions(marked, partial(_count, shares=shares), (_N_BUCKETS + 1, 6))
+    (raw, target), toxic, harmless = counts[:-1, :2].T, counts[:, 2:4], counts[:, 4:]
     # Repeated tokens say nothing about toxicity, however many a few toxic texts have.
     is_toxic = _favoured(toxic, harmless) & (np.arange(_N_BUCKETS) != _ECHO)
     return ImportanceModel(
-        _log_ratios(target[:-1, 0], raw, _favoured(rejected, target)),
+        _target_log_ratios(target, raw, shrinkage),
         _log_ratios(toxic[:-1, 0], harmless[:-1, 0], is_toxic),
         min(0.0, float(np.log((toxic[-1, 1] + 1) / (harmless[-1, 1] + 1)))),
     )
 
 
 def resample(
-    docs: DataFrame, model: ImportanceModel, k: int | None = None, seed: int = 0
+    docs: DataFrame, model: ImportanceModel, k: int | float | None = None, seed: int = 0
 ) -> Resample:
-    """Draw ``k`` rows by weight; by default as many as have a weight of a half or more.
+    """Draw ``k`` rows by weight, or that share; by default as many as weigh a half or more.
 
     The noise comes from each row's id and text, so the draw is repeatable, and repeated rows stay
     or go together even if that exceeds ``k``. Null and blank texts have no weight and are never
-    drawn. Other columns are ignored, and an empty table gives no rows.
+    drawn. Long texts are weighed whole, other columns are ignored and an empty table gives no rows.
     """
     weights = docs.select("doc_id", _weigh(model, seed).alias("row")).select("doc_id", "row.*")
     weights, totals = store_with_totals(
@@ -137,6 +145,7 @@ def resample(
         weighed=F.count("key"),
         like_target=F.count_if(F.col("log_weight") >= np.log(0.5)),
     )
+    k = round(k * totals["weighed"]) if isinstance(k, float) else k
     k = min(totals["like_target"] if k is None else k, totals["weighed"])
     least_key = kth_largest(weights, "key", k)
     return Resample(model, seed, weights, float("inf") if least_key is None else least_key)
@@ -169,13 +178,29 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.ravel(), 3 * offsets
 
 
-def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Add raw occurrences, then each sample's occurrences and documents; totals go last."""
+def _copy_bins(texts: pa.Array) -> np.ndarray:
+    shingles, offsets = shingle_sets(texts, _SHINGLE_WORDS)
+    return np.append(shingles.view(np.int64), 0)[offsets[:-1]] % _COPY_BINS * (np.diff(offsets) > 0)
+
+
+def _count_copies(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+    for rows in slices(batch[0]):
+        np.add.at(counts[:, 0], _copy_bins(batch[0][rows]), 1.0)
+
+
+def _count(counts: np.ndarray, batch: pa.RecordBatch, shares: np.ndarray) -> None:
+    """Add raw and target occurrences, each by its text's share in a crowd of copies.
+
+    Then come the occurrences and documents of the toxic and the harmless sample; totals go last.
+    """
     for rows in slices(batch["text"]):
         buckets, offsets = _features(batch["text"][rows])
         owners = owners_of(offsets)
-        np.add.at(counts[:, 0], buckets, 1.0)
-        for name, sample in zip(_SAMPLES, np.hsplit(counts[:, 1:], len(_SAMPLES))):
+        weights = shares[_copy_bins(batch["text"][rows])].astype(float)[owners]
+        in_target = np.flatnonzero(batch["target"][rows].to_numpy(zero_copy_only=False)[owners])
+        np.add.at(counts[:, 0], buckets, weights)
+        np.add.at(counts[:, 1], buckets[in_target], weights[in_target])
+        for name, sample in zip(("toxic", "harmless"), np.hsplit(counts[:, 2:], 2)):
             is_member = batch[name][rows].to_numpy(zero_copy_only=False)
             if is_member.any():
                 own = np.flatnonzero(np.repeat(is_member, np.diff(offsets)))
@@ -186,6 +211,16 @@ def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
                 sample[-1, 1] += is_member.sum()
 
 
+def _target_log_ratios(target: np.ndarray, raw: np.ndarray, shrinkage: float) -> np.ndarray:
+    """The log ratio of the smoothed target distribution to the raw one, for every bucket."""
+    if not target.any():
+        return np.zeros(len(raw))
+    expected = raw * target.sum() / raw.sum()
+    ratios = (target + PRIOR_OCCURRENCES) / (expected + PRIOR_OCCURRENCES)
+    ratios /= ratios.clip(1 / shrinkage, shrinkage)
+    return np.round(np.log(ratios / np.average(ratios, weights=raw)) / _PRECISION) * _PRECISION
+
+
 def _favoured(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Which buckets the first of two samples, as ``_count`` gives them, clearly favours."""
     both = np.stack([first, second])

@@ -1,6 +1,9 @@
 """Importance resampling by held-out accuracy, and Gumbel top-k by its sampling odds."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm import importance
@@ -28,6 +31,35 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
     assert kept[1, 0] > 0.98 and kept[0, 0] < 0.03 and kept[1, 1] < 0.05
 
 
+def test_target_labels_alone_rank_held_out_junk_below_clean_text(spark, sample):
+    docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    target = labels.where("doc_id % 2 = 0 AND quality = 1").drop("toxic")
+    decided = importance.resample(docs, importance.fit_importance_model(docs, target)).decisions()
+    held_out = decided.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    assert (held_out.kept == held_out.quality).mean() > 0.97
+
+
+@pytest.mark.parametrize("shrinkage", [1.0, 2.0])
+def test_log_weights_are_the_ratio_of_two_models_over_all_buckets(spark, shrinkage):
+    texts = [prose(at, 30, "zu pe wy fa" if at < 30 else "ka lo mi nu re") for at in range(60)]
+    grams = [importance._features(pa.array([text]))[0].tolist() for text in texts]
+    raw, target = Counter(sum(grams, [])), Counter(sum(grams[:20], []))
+
+    def lift(bucket):
+        ratio = (target[bucket] + 4) / (raw[bucket] * target.total() / raw.total() + 4)
+        return max(ratio / shrinkage, 1) * min(ratio * shrinkage, 1)
+
+    scale = raw.total() / sum(count * lift(bucket) for bucket, count in raw.items())
+    docs = documents(spark, enumerate([*texts, *[texts[-1]] * 7]))
+    labels = frame(spark, [(at, 1) for at in range(20)], TABLES["labels"])
+    model = importance.fit_importance_model(docs, labels, shrinkage=shrinkage)
+    decided = importance.resample(docs, model, 0.3).decisions()
+    found = rows_of(decided, "doc_id", "log_weight", "kept")
+    expected = [sum(np.log(scale * lift(bucket)) for bucket in own) for own in grams]
+    assert [weight for _, weight, _ in found[:60]] == pytest.approx(expected, abs=1e-3)
+    assert sum(kept for *_, kept in found) == 20
+
+
 def test_a_clean_text_survives_making_up_a_third_of_the_corpus(spark, sample):
     known = table(sample, "documents").merge(table(sample, "labels"))
     text = known.query("quality == 1 and toxic == 0 and n_chars > 1000").text.iloc[0]

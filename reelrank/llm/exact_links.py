@@ -3,8 +3,10 @@
 Each set is reduced to its difference from the consensus of its neighbourhood, which is small for a
 near copy and leaves the difference between any two sets unchanged. Sets so close to the consensus
 that any two of them must be linked form its core and are only counted, so a tight group of near
-copies takes linear work however large it is. The other sets are compared with all in tiles of
-bounded size. A tile reports link counts and enough edges to connect its links.
+copies takes linear work however large it is. Sets with so many differences of their own that no two
+of them can be linked, such as texts that merely share a passage, are not compared with each other
+either. All other pairs meet in tiles of bounded size. A tile reports link counts and enough edges
+to connect its links.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from reelrank.llm.batches import bytes_of, map_groups
 from reelrank.llm.shingles import overlaps, shingle_sets
 from reelrank.operators.graph import lowest_connected
 from reelrank.operators.joins import lookup
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize, store_with_count
 
 # A task holds one or two blocks of a neighbourhood, each of about this size at most.
 SETS_PER_BLOCK = 1_024
@@ -28,6 +30,9 @@ SHINGLES_PER_BLOCK = 2**20
 # The consensus is the shingles that most of about this many random members have.
 N_VOTERS = 16
 
+_OUTER, _CORE, _DISTANT = _KINDS = range(3)
+_N_DIFFERENCES = "length(difference) / 8"
+
 
 def deal_into_blocks(sets: DataFrame) -> DataFrame:
     """Add the ``blocks`` that need the text of each ``(node, component, size)``, its own first."""
@@ -68,15 +73,45 @@ def _within_cores(differences: DataFrame) -> DataFrame:
     return linked.selectExpr("node", "all_copies - copies n_links", "partner").where("n_links > 0")
 
 
-def _beyond_cores(differences: DataFrame, threshold: float) -> DataFrame:
-    """Pair every outer block with every block; outer blocks count up from 0 and core ones down."""
-    counts = differences.groupBy("component").agg(
-        _n_blocks("length(difference) / 8", "NOT is_core").alias("n_outer"),
-        _n_blocks("length(difference) / 8", "is_core").alias("n_core"),
+def _with_kinds(differences: DataFrame, threshold: float) -> DataFrame:
+    """Give each set that can have a link its ``kind``; only large neighbourhoods have distant ones.
+
+    Two linked sets differ in at most a fixed share of their summed sizes, and a difference that a
+    set alone has counts against each of its pairs. A set's ``slack`` is its part of that allowance
+    less those differences, so two sets can be linked only if their slacks add up to 0 or more.
+    """
+    plain = f"if(is_core, {_CORE}, {_OUTER})"
+    counts = differences.groupBy("component").agg(_n_blocks(_N_DIFFERENCES, "NOT is_core"))
+    large, n_large = store_with_count(counts.where("n_blocks > 1").select("component"))
+    if not n_large:
+        return differences.withColumn("kind", F.expr(plain))
+    members = lookup(differences, large, "component")
+    places = members.where("length(difference) > 0").selectExpr(
+        "*", "explode(sequence(1, length(difference), 8)) AS at"
     )
-    block = "if(is_core, -1 - pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_outer)) AS block"
-    others = "explode(sequence(if(is_core, 0, -n_core), n_outer - 1)) AS other"
-    paired = lookup(differences, materialize(counts.where("n_outer > 0")), "component")
+    holders = places.groupBy("component", F.expr("xxhash64(substr(difference, at, 8))"))
+    lone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    allowance = F.col("size") * ((1 - threshold) / (1 + threshold)) + 1e-6
+    slacks = members["node", "component", "size"].join(lone.groupBy("node").count(), "node", "left")
+    slacks = materialize(slacks.withColumn("slack", allowance - F.zeroifnull("count")))
+    most = materialize(slacks.groupBy("component").agg(F.max("slack").alias("most")))
+    return (
+        differences.join(lookup(slacks, most, "component")["node", "slack", "most"], "node", "left")
+        .where("slack IS NULL OR slack + most >= 0")
+        .withColumn("kind", F.expr(f"if(slack < 0 AND NOT is_core, {_DISTANT}, {plain})"))
+    )
+
+
+def _beyond_cores(differences: DataFrame, threshold: float) -> DataFrame:
+    """Pair the blocks of a neighbourhood, but no two of the core and no two distant ones."""
+    sets = _with_kinds(differences, threshold)
+    per_kind = (_n_blocks(_N_DIFFERENCES, f"kind = {kind}") for kind in _KINDS)
+    counts = materialize(sets.groupBy("component").agg(F.array(*per_kind).alias("n_blocks")))
+    met = F.posexplode("n_blocks").alias("met", "n_met")
+    paired = lookup(sets, counts, "component").select("*", met)
+    paired = paired.where(f"n_met > 0 AND (met != kind OR kind = {_OUTER})")
+    block = f"kind + {len(_KINDS)} * pmod(xxhash64(node), n_blocks[kind]) AS block"
+    others = f"explode(sequence(met, {len(_KINDS)} * n_met - 1, {len(_KINDS)})) AS other"
     tiles = paired.selectExpr("*", block, others).selectExpr(
         "xxhash64(component, least(block, other), greatest(block, other)) AS tile",
         "int(sign(block - other)) AS side",

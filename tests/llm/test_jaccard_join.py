@@ -107,6 +107,21 @@ def test_a_tight_group_of_near_copies_is_counted_without_comparing_pairs(spark,
     assert rows_of(found) == [(0, 4_999, 5_000)]
 
 
+def test_texts_that_merely_share_a_passage_are_not_compared(spark, monkeypatch):
+    compared, with_kinds = [], exact_links._with_kinds
+
+    def recording(differences, threshold):
+        compared.extend([differences, with_kinds(differences, threshold)])
+        return compared[-1]
+
+    monkeypatch.setattr(exact_links, "_with_kinds", recording)
+    texts = [f"{numbered('a', 79)} {numbered(at, 25)}" for at in range(3_000)]
+    docs = documents(spark, enumerate([*texts, texts[0] + " too"]))
+    linked = jaccard_join.similarity_classes(docs).where("n_links > 0")
+    assert rows_of(linked) == [(0, 0, 1), (3_000, 0, 1)]
+    assert compared[0].count() > 2_900 and compared[1].count() == 2
+
+
 @pytest.mark.parametrize("sieve_bits", [sieve.SIEVE_BITS, 1])
 def test_rows_that_pass_the_sieve_needlessly_stay(spark, monkeypatch, sieve_bits):
     monkeypatch.setattr(sieve, "SIEVE_BITS", sieve_bits)

@@ -63,11 +63,20 @@ def test_rules_are_learned_from_junk_that_an_earlier_stage_removed(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [10, 6, 13, 13, 14]))
+    ("name", "removed"),
+    [
+        ("quality_classifier", [None, 0, 1, 2]),
+        ("quality_rules", [None, 0, 1, 2, 3, 4, 5, 6]),
+        ("near_duplicates", [20]),
+        ("decontamination", [3, 20]),
+        ("bpe_encoding", []),
+    ],
 )
-def test_every_stage_takes_odd_rows(spark, odd_texts, stage, n_rows):
+def test_every_stage_takes_odd_rows(spark, odd_texts, name, removed):
     docs = with_clashing_columns(queries.read_table(spark, odd_texts, "documents"))
-    assert materialize(stage(spark, docs, odd_texts)).count() == n_rows
+    kept = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, odd_texts)).select("doc_id")
+    assert rows_of(docs.select("doc_id").exceptAll(kept)) == [(doc_id,) for doc_id in removed]
+    assert kept.count() == docs.count() - len(removed)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -26,6 +26,7 @@ from reelrank.llm.batches import bytes_of, map_groups, offsets_of, owners_of, ra
 from reelrank.llm.hashing import GOLDEN, mix
 from reelrank.llm.shingles import SKETCH_SIZE, SKETCH_VALUE
 from reelrank.operators.graph import lowest_connected
+from reelrank.operators.joins import lookup
 from reelrank.operators.tiles import expand_ranges
 from reelrank.runtime import materialize, store_with_totals
 
@@ -130,12 +131,13 @@ def _tiles(members: DataFrame, small_bucket: int) -> DataFrame:
     buckets = members.groupBy("path").agg(
         size.alias("size"), F.when(size > small_bucket, F.array(*extremes)).alias("probes")
     )
+    shared = materialize(buckets.where("size > 1"))
     is_probe = F.arrays_overlap("probes", F.array(*draws))
     n_tiles = F.ceil(F.col("size") / small_bucket)
     tiles = F.when(is_probe, F.sequence(F.lit(0), n_tiles - 1))
     tiles = tiles.otherwise(F.array(F.pmod(F.xxhash64("node"), n_tiles)))
     return (
-        members.join(buckets.where("size > 1"), "path")
+        lookup(members, shared, "path")
         .select("node", "path", is_probe.alias("is_probe"), F.explode(tiles).alias("tile"))
         .withColumn("tile", F.xxhash64("path", "tile"))
     )

@@ -54,9 +54,12 @@ MIN_FIXED_WORDS = 3
 # The combining grapheme joiner is an invisible mark, so a token runs on across it.
 _JOINER = "\u034f"
 _ANY_NUMBER = f"(?i:{'|'.join(NUMBER_WORDS)})"
+
+# Three letter classes rule out most words before all number words are tried.
+_LIKE_NUMBER = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
 _SLOT_GAP = (
     r"[ -](?:(?=\p{Lu}\p{Ll})(?<=\p{Lu}\p{Ll}{1,24}.)"
-    rf"|(?=[a-z]{{3,9}}+(?!\p{{L}}))(?={_ANY_NUMBER}(?!\p{{L}}))(?<=(?<!\p{{L}}){_ANY_NUMBER}.))"
+    rf"|(?={_LIKE_NUMBER})(?={_ANY_NUMBER}(?!\p{{L}}))(?<=(?<!\p{{L}}){_ANY_NUMBER}.))"
 )
 
 _WORD, _NUMBER, _NAME, _UNIT, _PRONOUN = range(5)

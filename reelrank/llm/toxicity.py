@@ -156,8 +156,8 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     texts = materialize(sample.select("*", F.xxhash64("text", "is_toxic").alias("id"), lowest))
     holders = texts.select("id", "is_toxic", F.explode("lowest").alias("shingle")).distinct()
     later = holders.subtract(dedupe_first(holders, ["is_toxic", "shingle"], ["id"]))
-    firsts = texts.join(later, "id", "left_anti").repartition(parallelism(texts.sparkSession), "id")
-    return materialize(firsts.dropDuplicates(["id"])["text", "is_toxic"])
+    firsts = dedupe_first(texts, "id", ["is_toxic"]).join(later, "id", "left_anti")
+    return materialize(firsts.repartition(parallelism(texts.sparkSession))["text", "is_toxic"])
 
 
 def _cues(sample: DataFrame) -> pa.Array:

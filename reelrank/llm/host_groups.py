@@ -27,7 +27,6 @@ SAMPLE_STEP = 64
 HOT_IN_SAMPLE = 4
 
 MIN_GROUP_PAGES = 100
-GROUPS_PER_TASK = 4
 
 
 def deal_pages(
@@ -64,8 +63,7 @@ def deal_pages(
         "nvl(first = row, true) AS is_counted",
         "xxhash64(host, pmod(if(first IS NULL, xxhash64(key), row), n_groups)) AS group",
     )
-    by_size = (totals["size"] or 0) // (GROUPS_PER_TASK * group_bytes)
-    return dealt, min(max(tasks, by_size), MAX_TASKS)
+    return dealt, min(max(tasks, (totals["size"] or 0) // group_bytes), MAX_TASKS)
 
 
 def groups_of_host() -> Column:

@@ -19,6 +19,7 @@ from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.ranking import first_free_positions, top_k, with_position
 from reelrank.operators.search.pairs import similarity_matrix
 from reelrank.operators.search.sparse import sparse_top_k
+from reelrank.operators.spelling import correct_titles
 from reelrank.operators.tfidf import fit_idf, unit_vectors
 from reelrank.runtime import materialize, materialize_all, spread, store_with_count, together
 
@@ -142,6 +143,16 @@ def find_seeds(model: ContentModel, requests: DataFrame) -> DataFrame:
     return materialize(resolved.drop("n_matches").withColumnRenamed("movie_id", "seed_id"))
 
 
+def find_nearest_seeds(model: ContentModel, requests: DataFrame) -> DataFrame:
+    """``find_seeds`` that forgives typing errors, as ``correct_titles`` does.
+
+    It adds that function's ``outcome`` and ``distance``, and the catalog's title as ``seed_title``.
+    """
+    corrected, keys = correct_titles(model.movies, requests), model.movies["movie_id", "text_key"]
+    seeds = lookup(corrected, keys, "movie_id", "left", costly=True)
+    return materialize(seeds.withColumnsRenamed({"movie_id": "seed_id", "title": "seed_title"}))
+
+
 def recommend_by_seed(model: ContentModel, seeds: DataFrame, k: int = 10) -> DataFrame:
     """``recommend_by_title`` for the result of ``find_seeds``."""
     lists = _without_first(_lists_per_text(model, seeds, k + 1, METADATA, keep_zeros=True))

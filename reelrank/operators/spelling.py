@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.catalog import resolve_titles
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.runtime import materialize, materialize_all, spread, store_with_totals
@@ -41,6 +42,20 @@ def folded(title: str) -> Column:
     return F.nullif(F.trim(spaced), F.lit(""))
 
 
+def correct_titles(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Replace each request's ``title`` by the catalog's, with its ``movie_id`` and ``distance``.
+
+    The ``outcome`` is ``exact`` where ``resolve_titles`` finds the title, even if an earlier movie
+    folds to the same text. Otherwise it is ``corrected``, to the first of ``nearest_titles``, or
+    ``unknown``, with nulls. Every request keeps exactly one row.
+    """
+    resolved = materialize(resolve_titles(catalog, requests))
+    exact = resolved.where("n_matches > 0").selectExpr("*", "0 AS distance", "'exact' AS outcome")
+    nearest = nearest_titles(catalog, resolved.where("n_matches = 0")[requests.columns], k=1)
+    others = nearest.selectExpr("*", "if(rank > 0, 'corrected', 'unknown') AS outcome")
+    return exact.drop("n_matches").unionByName(others.drop("rank"))
+
+
 def nearest_titles(catalog: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Replace each request's ``title`` by the ``k`` nearest movies within two edits of it.
 
@@ -55,7 +70,11 @@ def nearest_titles(catalog: DataFrame, requests: DataFrame, k: int = 10) -> Data
         top_k(movies.dropna(subset="known"), "known", ["row_id"], k),
         requests.select("typed").dropna().distinct(),
     )
-    pairs = candidate_pairs(typed, leaders.where("rank = 1")["known", "row_id"], k)
+    # A title whose own namesakes fill its list needs no search.
+    full = leaders.where(F.col("rank") == k).selectExpr("known AS typed", "known")
+    searched = typed.join(full, "typed", "left_anti")
+    pairs = candidate_pairs(searched, leaders.where("rank = 1")["known", "row_id"], k)
+    pairs = pairs.union(typed.join(full, "typed"))
     close = pairs.withColumn("distance", F.levenshtein("typed", "known", MAX_EDITS))
     close = materialize(close.where("distance >= 0").distinct())
     lists = top_k(lookup(close, leaders.drop("rank"), "known"), "typed", ["distance", "row_id"], k)

@@ -60,6 +60,34 @@ def recommend_by_title(
     )[0]
 
 
+def recommend_by_typed_title(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    title: str | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """Answer each requested title by genre, taking a mistyped one for the nearest catalog title.
+
+    Every row tells the ``outcome`` of the lookup: exact, corrected within two edits, or unknown. A
+    request without an answer keeps one row, with rank 0. ``title_corrections`` is published beside
+    the answers, and counts the requests that each misspelling sent to a movie.
+    """
+    inputs = Inputs(spark, data_dir)
+    model = genre_model(inputs)
+    requests = inputs.title_requests(title).selectExpr("request_id", "title", "title AS as_typed")
+    seeds = content.find_nearest_seeds(model, requests)
+    seed = ["seed_id", "seed_title", "distance"]
+    answers = content.recommend_by_seed(model, seeds, k)
+    corrections = seeds.where("outcome = 'corrected'").groupBy("as_typed", *seed)
+    return Outputs(spark, output_dir).publish_all(
+        typed_title_recommendations=answers.select(
+            "request_id", "rank", "outcome", *seed, "movie_id", "title", "score"
+        ),
+        title_corrections=corrections.agg(F.count("*").alias("n_requests")),
+    )[0]
+
+
 def recommend_popular_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requested titles from the 15,000 most rated movies; other titles get a rank-0 row."""
     inputs = Inputs(spark, data_dir)
@@ -118,6 +146,26 @@ def approx_similar_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.similar_items(model, exclude="self", min_score=MIN_OVERVIEW_SCORE).drop("rank")
 
 
+def similar_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    min_score: float = MIN_OVERVIEW_SCORE,
+) -> DataFrame:
+    """Publish for every long text the ``k`` others that are closest by TF-IDF, for further reading.
+
+    Texts count whole, and the lists are exact among the matches that reach ``min_score``; ties go
+    to the lower id. A null text, or one without terms, has no list and is in none.
+    """
+    inputs = Inputs(spark, data_dir)
+    items = inputs.table("documents").selectExpr("doc_id AS movie_id", "doc_id AS row_id", "text")
+    model = content.fit_content_model(items, inputs.stop_words(), text="text")
+    lists = content.similar_items(model, k=k, exclude="self", keep_zeros=False, min_score=min_score)
+    lists = lists.toDF("doc_id", "rank", "similar_id", "score")
+    return Outputs(spark, output_dir).publish("similar_documents", lists)
+
+
 def _overview_model(inputs: Inputs) -> ContentModel:
     movies = catalog.clean_catalog(inputs.table("movies"), ["title", "overview"])
     return content.fit_content_model(movies, inputs.stop_words(), text="overview")

@@ -23,6 +23,7 @@ WITH_LARGE_PATHS = [
     "recommend_by_overview",
     "recommend_by_title",
     "recommend_with_fallback",
+    "similar_documents",
     "similar_movies_by_factors",
     "stream_prediction_error",
     "stream_request_outcomes",

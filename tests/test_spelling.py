@@ -6,7 +6,9 @@ import pytest
 
 from reelrank.operators import spelling
 from reelrank.operators.spelling import candidate_pairs, nearest_titles
-from tests.support import frame, rows_of
+from reelrank.plans.content import recommend_by_typed_title
+from reelrank.sources.outputs import Outputs
+from tests.support import compare_with_sql, frame, rows_of, write_tables
 
 LETTERS = "abé\U0001f600"
 
@@ -75,3 +77,28 @@ def test_candidates_grow_linearly_with_the_episodes_of_a_series(spark):
 
     few, many = per_request(1_000), per_request(4_000)
     assert few <= many < 100
+
+
+def test_mistyped_titles_lead_to_the_neighbours_of_the_nearest_movie(spark, tmp_path):
+    titles = ["NIGHT TRAIN", "Night Train", "Light Rain", None]
+    typed = ["Night Train", " night  train", "Lihgt Rain", "Lihgt Rain", "Day Boat", "", None]
+    folder = write_tables(
+        tmp_path / "tables",
+        movies=[
+            {"row_id": at, "id": str(10 + at), "title": title, "genres": f"drama kind{at % 2}"}
+            for at, title in enumerate(titles)
+        ],
+        title_requests=[{"request_id": at, "title": title} for at, title in enumerate(typed)],
+    )
+    answers = recommend_by_typed_title(spark, folder, str(tmp_path / "out"), k=1)
+    assert rows_of(answers, "request_id", "rank", "outcome", "seed_id", "distance", "movie_id") == [
+        (0, 1, "exact", 11, 0, 13),
+        (1, 1, "corrected", 10, 0, 12),
+        (2, 1, "corrected", 12, 2, 12),
+        (3, 1, "corrected", 12, 2, 12),
+        (4, 0, "unknown", None, None, None),
+        (5, 0, "unknown", None, None, None),
+        (6, 1, "exact", 13, 0, 13),
+    ]
+    corrections = Outputs(spark, str(tmp_path / "out")).table("title_corrections").read()
+    compare_with_sql(corrections, "title_corrections", folder)

@@ -7,6 +7,7 @@ from reelrank.operators import ratings
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize, store_with_totals, together
 from reelrank.sources.csv import parse_catalog_files, parse_rating_lines, read_catalog_records
+from reelrank.sources.csv_records import MAX_RECORD_LINES
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 from reelrank.sources.schemas import RATING_FIELDS
@@ -19,14 +20,16 @@ def ingest_catalog_files(
     data_dir: str,
     output_dir: str | None = None,
     catalog_csv: str | None = None,
+    max_record_lines: int | None = MAX_RECORD_LINES,
 ) -> DataFrame:
     """Load delivered catalog CSV files, and tell the outcome of every record.
 
     Records with a valid id are added to ``delivered_movies`` and all others to a quarantine table.
     A record is known by its file and number, so running again adds only new deliveries. The files
-    are those at ``catalog_csv``, or else the rows of ``movie_files``.
+    are those at ``catalog_csv``, where a quote counts as unclosed after ``max_record_lines``, or
+    else the rows of ``movie_files``.
     """
-    records = materialize(catalog_records(Inputs(spark, data_dir), catalog_csv))
+    records = materialize(catalog_records(Inputs(spark, data_dir), catalog_csv, max_record_lines))
     key = ["file_name", "record_no"]
     _load(Outputs(spark, output_dir), "delivered_movies", records, key, "record_text")
     return records.select(*key, "id", "title", "genres", "overview", "outcome", "movie_id")
@@ -45,10 +48,12 @@ def ingest_rating_lines(
     return lines.drop("line_text")
 
 
-def catalog_records(inputs: Inputs, catalog_csv: str | None = None) -> DataFrame:
+def catalog_records(
+    inputs: Inputs, catalog_csv: str | None = None, max_record_lines: int | None = MAX_RECORD_LINES
+) -> DataFrame:
     """The parsed records of the files at a location, or else of the table of delivered files."""
     if catalog_csv:
-        return read_catalog_records(inputs.spark, catalog_csv).drop("row_id")
+        return read_catalog_records(inputs.spark, catalog_csv, max_record_lines).drop("row_id")
     return parse_catalog_files(inputs.table("movie_files"))
 
 

@@ -141,11 +141,8 @@ def test_catalog_deliveries_are_read_in_splits_with_the_same_records(spark, sett
     ]
 
 
-def test_a_large_file_is_read_by_many_tasks_and_a_bad_quote_costs_one_record(
-    spark, setting, monkeypatch, tmp_path
-):
+def test_a_large_file_is_read_by_many_tasks_and_a_bad_quote_costs_one_record(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", "4000")
-    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 400)
     plain = [["no", "", "0", "x" * 20, "", str(at)] for at in range(1_500)]
     for record in plain[:600:7]:
         record += ['line, one\n"two"\n\nthree']
@@ -157,19 +154,32 @@ def test_a_large_file_is_read_by_many_tasks_and_a_bad_quote_costs_one_record(
     path = tmp_path / "catalog.csv"
     path.write_text(to_csv([]) + text)
 
-    movies = read_catalog_csv(spark, str(path))
+    movies = read_catalog_csv(spark, str(path), max_record_lines=400)
     assert len(movies.inputFiles()) > 10
     assert rows_of(movies, "row_id", "id", "external_ref") == [
         (at, None, None) if at in broken else (at, *record[ID:], None)[:3]
         for at, record in enumerate(plain)
     ]
-    ingestion.ingest_catalog_files(spark, "unused", f"{tmp_path}/out", catalog_csv=str(path))
+    ingestion.ingest_catalog_files(
+        spark, "unused", f"{tmp_path}/out", catalog_csv=str(path), max_record_lines=400
+    )
     quarantine = Table(spark, f"{tmp_path}/out/delivered_movies_quarantine").read()
     assert rows_of(quarantine, "record_no", "record_text", "outcome") == [
         (at + 1, line, "unclosed_quote") for at, line in broken.items()
     ]
 
 
+@pytest.mark.parametrize(
+    ("limit", "outcomes"),
+    [(None, ["ok", "ok"]), (3, ["ok", "ok"]), (2, ["unclosed_quote", "bad_id", "bad_id", "ok"])],
+)
+def test_the_lines_that_a_field_may_span_can_be_set(spark, tmp_path, limit, outcomes):
+    records = [["no", "", "0", "one\ntwo\nthree", "", "1"], ["no", "", "0", "", "", "2"]]
+    (tmp_path / "catalog.csv").write_text(to_csv(records))
+    found = read_catalog_records(spark, str(tmp_path), limit)
+    assert rows_of(found, "row_id", "outcome") == list(enumerate(outcomes))
+
+
 def test_rating_files_keep_their_order_across_splits(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     rows = [(2**40 - at, at % 7, 0.5 + at % 10 / 2, at) for at in range(900)]

@@ -8,7 +8,7 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -51,11 +51,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the enclosed work's intermediate results in a new folder, and remove that afterwards."""
     folder = new_folder(spark, "scratch")
+    outer = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE)
     spark.sparkContext.setLocalProperty(_SCRATCH_SCOPE, folder)
     try:
         yield
     finally:
-        spark.sparkContext.setLocalProperty(_SCRATCH_SCOPE, None)
+        spark.sparkContext.setLocalProperty(_SCRATCH_SCOPE, outer)
         filesystem.delete_now(spark, folder)
 
 
@@ -78,6 +79,25 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
+def in_stages(frame: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply stages in turn, each to the result of the one before as written to Parquet and reread.
+
+    Once a result is written, the stage's intermediate tables and the result before it are removed,
+    so the space needed is that of the largest stage. The first input is never touched.
+    """
+    spark, earlier = frame.sparkSession, None
+    for stage in stages:
+        path = new_folder(spark, "scratch")
+        with scratch_scope(spark):
+            result = stage(frame)
+            result.write.parquet(path)
+        filesystem.delete_on_exit(spark, path)
+        if earlier:
+            filesystem.delete_now(spark, earlier)
+        frame, earlier = spark.read.schema(result.schema).parquet(path), path
+    return frame
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint; cheaper than Parquet for long arrays."""
     if frame.sparkSession.sparkContext.getLocalProperty(_SCRATCH_SCOPE):

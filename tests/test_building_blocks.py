@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from reelrank.operators import graph, ranking, sampling
 from reelrank.operators.joins import lookup
 from reelrank.plans import audience
-from reelrank.runtime import checkpoint, materialize, scratch_scope, shared_folder, together
+from reelrank.runtime import (
+    checkpoint,
+    in_stages,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    together,
+)
 from reelrank.sources import filesystem
 from tests.support import frame, on_tables, rows_of, table
 
@@ -131,6 +138,28 @@ def test_a_scratch_scope_removes_only_what_was_stored_within_it(spark):
     assert outside.count() == 3
 
 
+def test_an_inner_scratch_scope_hands_back_to_the_outer_one(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark):
+            materialize(spark.range(3))
+        files = materialize(spark.range(3)).inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+
+
+def test_stages_leave_only_their_input_and_the_last_result(spark):
+    start, made, alive = materialize(spark.range(3)), [], []
+
+    def double(rows):
+        doubled = materialize(rows.selectExpr("2 * id AS id"))
+        made.extend([rows.inputFiles()[0], doubled.inputFiles()[0]])
+        alive.append(sum(filesystem.exists(spark, file) for file in made))
+        return doubled
+
+    result = in_stages(start, [double] * 3)
+    assert sorted(row.id for row in result.collect()) == [0, 8, 16] and alive == [2, 3, 3]
+    assert [filesystem.exists(spark, file) for file in made] == [True] + [False] * 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

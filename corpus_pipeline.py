@@ -2,15 +2,19 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. The filters return rows unchanged. Null and blank texts go in the first stage,
-repeated rows in the third, and an empty table passes through all of them.
+repeated rows in the third, and an empty table passes through all of them. Every stage reads a very
+long text whole, in one task. Extra columns never affect a decision, whatever their names: the
+filters pass them on and the last stage leaves them out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import bpe, decontamination, importance, jaccard_join, quality_rules
 from reelrank.llm.queries import read_table
-from reelrank.runtime import materialize, spread
+from reelrank.runtime import in_stages, spread
 
 
 def resample_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +65,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents; each result is stored until the next one is."""
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)

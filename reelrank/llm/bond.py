@@ -2,25 +2,34 @@
 
 A block keeps its vectors column by column. A scan reads the columns in the order of the anchor's
 largest magnitudes, and only for the rows still in the running. What the unread columns can add lies
-between their least and greatest contributions, which gives every row an interval for its score. A
-row leaves once that interval misses every window, or lies below ``k`` rows that are surely inside.
-Scores are integers, so the rows that remain after the last column are ranked exactly.
+between their least and greatest contributions, and within the product of the unread lengths of the
+anchor and the row. That gives every row an interval for its score. A row leaves once that interval
+misses every window, or lies below ``k`` rows that are surely inside. To know such rows early, the
+few that lead after the first columns are read to their end at once. Scores are integers, so the
+rows that remain after the last column are ranked exactly.
 """
 
 import numpy as np
 
 COLUMNS_PER_STEP = 8
 
+# Rows are first judged once the columns read hold this share of the anchor's squared length.
+TELLING_SHARE = 0.75
+
+# For each row that a window wants, so many leading rows are then read to their end.
+LEADERS_PER_PLACE = 8
+
 # Scores and their bounds stay below this in magnitude, so it also serves as an open window's end.
 MAX_SCORE = 2**62
 
 
 class ColumnBlock:
-    """Integer vectors as the rows of ``columns.T``, with the extremes of each column."""
+    """Integer vectors as the rows of ``columns.T``, with column extremes and squared lengths."""
 
     def __init__(self, columns: np.ndarray):
         self.columns = columns
         self._extremes = np.stack([columns.min(axis=1), columns.max(axis=1)]).astype(np.int64)
+        self._squares = np.einsum("ij,ij->j", columns, columns, dtype=np.int64)
         self.cells_read = 0
 
     def scan(
@@ -32,31 +41,75 @@ class ColumnBlock:
         """
         anchor = anchor[: len(self.columns)]
         order = np.argsort(-np.abs(anchor), kind="stable")[: np.count_nonzero(anchor)]
-        contributions = np.sort(self._extremes[:, order] * anchor[order], axis=0)
-        unread = contributions.sum(axis=1)
+        weights = anchor[order]
+        contributions = np.sort(self._extremes[:, order] * weights, axis=0)
         rows = np.flatnonzero(is_candidate)
-        scores = np.zeros(len(rows), np.int64)
+        scores, squares, raised = np.zeros(len(rows), np.int64), self._squares[rows], None
         for start in range(0, len(order), COLUMNS_PER_STEP):
             step = slice(start, start + COLUMNS_PER_STEP)
-            for column in order[step]:
-                scores += self.columns[column].take(rows) * anchor[column]
-                self.cells_read += len(rows)
-            unread -= contributions[:, step].sum(axis=1)
-            can_place = _can_place(scores, unread, windows, k)
-            rows, scores = rows[can_place], scores[can_place]
+            unread = slice(step.stop, None)
+            cells = self._read(order[step], rows)
+            scores += _weighted_sums(weights[step], cells)
+            squares -= np.einsum("ij,ij->j", cells, cells)
+            unread_square = weights[unread] @ weights[unread]
+            if unread_square > (1 - TELLING_SHARE) * (weights @ weights):
+                continue
+            if raised is None:
+                leaders = _largest(scores, LEADERS_PER_PLACE * k * len(windows))
+                rest = _weighted_sums(weights[unread], self._read(order[unread], rows[leaders]))
+                exact = scores[leaders] + rest
+                raised = _raised_windows(windows, exact, exact, k)
+            least, greatest = contributions[:, unread].sum(axis=1)
+            reach = _product_of_lengths(squares, unread_square)
+            lowest = scores + np.maximum(least, -reach)
+            highest = scores + np.minimum(greatest, reach)
+            raised = _raised_windows(raised, lowest, highest, k)
+            staying = np.flatnonzero(_can_place(lowest, highest, raised))
+            rows, scores, squares = rows[staying], scores[staying], squares[staying]
         by_score = np.argsort(-scores, kind="stable")
         rows, scores = rows[by_score], scores[by_score]
         firsts = (np.flatnonzero((low <= scores) & (scores <= high))[:k] for low, high in windows)
         return [(rows[first], scores[first]) for first in firsts]
 
+    def _read(self, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        cells = np.empty((len(columns), len(rows)), np.int64)
+        for at, column in enumerate(columns):
+            cells[at] = self.columns[column].take(rows)
+        self.cells_read += cells.size
+        return cells
 
-def _can_place(scores: np.ndarray, unread: np.ndarray, windows: np.ndarray, k: int) -> np.ndarray:
-    """The bitmap of the partial scores that the range ``unread`` can still make one of ``k``."""
-    bitmap = np.zeros(len(scores), bool)
-    lowest, highest = scores + unread[:, None]
-    for low, high in windows:
-        surely_inside = lowest[(lowest >= low) & (highest <= high)]
+
+def _weighted_sums(weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return np.einsum("i,ij->j", weights, cells)
+
+
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` largest values, or of all, in no order."""
+    return np.argpartition(-values, n)[:n] if n < len(values) else np.arange(len(values))
+
+
+def _product_of_lengths(squares: np.ndarray, square: int) -> np.ndarray:
+    """From squared lengths; rounded up by more than floating point can lose."""
+    return (np.sqrt(squares * (float(square) * (1 + 1e-12))) + 1).astype(np.int64)
+
+
+def _raised_windows(
+    windows: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int
+) -> np.ndarray:
+    """The windows, each starting at the score that ``k`` rows inside it surely reach, if any do."""
+    raised = windows.copy()
+    near = np.flatnonzero(lowest >= windows[:, 0].min(initial=MAX_SCORE))
+    lowest, highest = lowest[near], highest[near]
+    for window in raised:
+        surely_inside = lowest[(lowest >= window[0]) & (highest <= window[1])]
         if len(surely_inside) >= k:
-            low = np.partition(surely_inside, -k)[-k]
+            window[0] = np.partition(surely_inside, -k)[-k]
+    return raised
+
+
+def _can_place(lowest: np.ndarray, highest: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The bitmap of the score intervals that meet a window."""
+    bitmap = np.zeros(len(lowest), bool)
+    for low, high in windows:
         bitmap |= (highest >= low) & (lowest <= high)
     return bitmap

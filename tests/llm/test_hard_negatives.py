@@ -70,6 +70,34 @@ def test_the_scan_skips_most_cells_where_a_few_components_dominate():
     assert block.cells_read < 0.15 * vectors.size
 
 
+def test_unread_lengths_prune_unit_vectors_without_structure():
+    vectors = np.random.default_rng(2).normal(size=(20_000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.int64)
+    block, anchor = ColumnBlock(vectors[1:].T.astype(np.int16)), vectors[0]
+    ((rows, _),) = block.scan(anchor, np.ones(19_999, bool), np.array([[-MAX_SCORE, MAX_SCORE]]), 5)
+    assert rows.tolist() == np.argsort(-(vectors[1:] @ anchor), kind="stable")[:5].tolist()
+    assert block.cells_read < 0.5 * vectors.size
+
+
+@pytest.mark.parametrize(("peak", "kind"), [(1, np.int8), (127, np.int8), (2**27, np.int32)])
+def test_the_bounds_lose_no_row_of_any_window(peak, kind):
+    draw = np.random.default_rng(peak)
+    for _ in range(300):
+        n_rows, width, k = draw.integers(1, [200, 40, 7])
+        vectors = draw.integers(-peak, peak + 1, (n_rows, width))
+        anchor = vectors[0] * draw.choice([0, 1, 1, 1, -1])
+        # Copies of the anchor and of its opposite meet the bound on lengths exactly.
+        vectors[::5], vectors[1::7] = anchor, -anchor
+        scores, is_candidate = vectors @ anchor, draw.random(n_rows) < draw.random()
+        windows = np.vstack([draw.choice(scores, (3, 2)), [-MAX_SCORE, MAX_SCORE]])
+        ranked = [row for row in np.argsort(-scores, kind="stable") if is_candidate[row]]
+        found = ColumnBlock(vectors.T.astype(kind)).scan(anchor, is_candidate, windows, k)
+        assert [list(zip(*window)) for window in found] == [
+            [(row, scores[row]) for row in ranked if low <= scores[row] <= high][:k]
+            for low, high in windows
+        ]
+
+
 def test_the_sample_matches_sql(spark, sample):
     found = rows_of(queries.hard_negative_triples(spark, sample))
     assert found and found == sql_rows("hard_negative_triples", sample)

@@ -91,7 +91,12 @@ def encode(
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add the ``ids`` of ``encode`` and the ``decoded_bytes`` of those ids, in one pass."""
+    """Add the ``ids`` of ``encode`` and the ``decoded_bytes`` of those ids, in one pass.
+
+    A null or empty text has no ids and no bytes. A very long text is encoded whole, by one task.
+    Every row stays, repeated ones too; columns of these two names are replaced and all others are
+    passed on. An empty table gives no rows.
+    """
 
     def round_trip(texts: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
         ids = _encode(texts, vocabulary, with_offsets=False).field("ids")

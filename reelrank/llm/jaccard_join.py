@@ -32,7 +32,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, search: Search = Search(
 
     A text shorter than a shingle is one shingle. Null and wordless texts are linked to nothing. A
     null id names a class only if the class has no other. Other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. A very long text is shingled whole, by one task.
     """
     rows = _classify(docs, width, search)
     return rows.select("identity.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")

@@ -107,7 +107,8 @@ def identify_languages(identifier: LanguageIdentifier, docs: DataFrame) -> DataF
     that the text is beyond that language's limit and probably in none of them.
 
     A null text or one without a letter, and any text when no language was learned, is ``und`` with
-    score 0 and is rejected. Other columns are ignored, and an empty table gives no rows.
+    score 0 and is rejected. A very long text counts whole. Repeated rows each get the same answer,
+    whatever their ids. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", text_of().alias("text"))
     rows = _entropies(texts, identifier.models, identifier.rare, identifier.order)

@@ -128,7 +128,8 @@ def score_documents(model: LanguageModel, docs: DataFrame) -> DataFrame:
     - ``score``: the model's log10 probability of the text, and its ``perplexity`` per token.
 
     Null and empty texts are the end token alone. Null and repeated ids are scored like any other,
-    other columns are ignored, and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows. A very long text is scored whole,
+    by one task, at one small matrix step per token.
     """
     common, mass, states = model.common, model.symbol_mass, model.states
     fields = "n_tokens long, n_known long, log_counts double, log_rest double, rare array<string>"

@@ -55,7 +55,8 @@ def judge(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     ``base_failed`` tells whether a fixed rule rejects the text, as one does every null or empty
     text, and ``rule`` words the first rule that rejects it. Each row is judged on its own, whatever
-    its id. Other columns are ignored, and an empty table gives no rows.
+    its id. A very long text counts whole, at the cost of sorting its windows. Other columns are
+    ignored, and an empty table gives no rows.
     """
     statistics = F.col("statistics")
     rule = first_broken_rule(rules, statistics)

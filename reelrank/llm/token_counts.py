@@ -28,7 +28,7 @@ def length_histogram(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
     - ``truncated_tokens``: the tokens left when every document is cut to that length.
 
     Null and empty texts have length 0, repeated rows count each time, other columns are ignored,
-    and an empty table gives no rows.
+    and an empty table gives no rows. A very long text is counted whole, by one task.
     """
     lengths = docs.select(token_count(docs.sparkSession, vocabulary, text).alias("n_tokens"))
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))

@@ -85,6 +85,15 @@ def test_odd_rows_each_get_a_prediction(spark, identifier):
     assert len(found) == docs.count() and found.score.between(0, 1).all()
 
 
+def test_long_texts_count_whole_and_repeated_rows_agree(spark, identifier):
+    mostly_later = f"{prose(0, 5_000, TONGUES['aa'])} {prose(0, 50_000, TONGUES['bb'])}"
+    short = prose(1, 20, TONGUES["aa"])
+    docs = documents(spark, [(None, short), (1, short), (1, short), (2, mostly_later)])
+    found = rows_of(language_id.identify_languages(identifier, docs))
+    assert [row[:2] for row in found] == [(None, "aa"), (1, "aa"), (1, "aa"), (2, "bb")]
+    assert [row[1:] for row in found[:2]] == [pytest.approx(found[2][1:])] * 2
+
+
 @pytest.mark.parametrize(
     ("training", "expected"),
     [([], ("und", 0)), ([(1, "same", "yy"), (2, "same", "xx")], ("xx", 0.5))],

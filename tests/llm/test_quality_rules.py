@@ -1,12 +1,22 @@
-"""Text statistics against SQL, and learned rules by planted ones and held-out accuracy."""
+"""Statistics and learned rules against SQL, plain Python, planted rules and held-out labels."""
+
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 
 from reelrank.llm import quality_rules, queries
 from reelrank.llm.rule_learning import Condition, Rule, learn_rules
-from tests.llm.support import TABLES, documents, prose, sql_rows, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.llm import plain_rules
+from tests.llm.support import (
+    TABLES,
+    documents,
+    odd_documents,
+    prose,
+    sql_rows,
+    with_clashing_columns,
+)
+from tests.support import data_folder, frame, rows_of, table
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd_texts"])
@@ -24,6 +34,29 @@ def test_statistics_of_a_worked_example(spark):
     assert (row.base_failed, row.kept, row.rule) == (True, False, "repeated_word_share > 0.3")
 
 
+def test_all_statistics_equal_plain_python(spark):
+    texts = [*table(data_folder("sf0.001"), "documents").text, *(row[1] for row in odd_documents())]
+    expected = [plain_rules.statistics(text) for text in texts]
+    judged = quality_rules.judge(documents(spark, enumerate(texts)), [])
+    assert rows_of(judged, "doc_id", *expected[0]) == [
+        (at, *counts.values()) for at, counts in enumerate(expected)
+    ]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_learner_equals_one_that_tries_every_threshold(seed):
+    draw = np.random.default_rng(seed)
+    x, y, z = draw.integers(0, 9, (3, 400)).astype(float)
+    is_bad = (((x > 5) & (y < 4)) | (z > 7)) ^ (draw.random(400) < 0.05)
+    features = {"x": x, "y": y, "z": z}
+    examples = [dict(zip([*features, "is_bad"], row)) for row in zip(x, y, z, is_bad.tolist())]
+    found = [
+        ([astuple(test) for test in rule.conditions], rule.n_bad, rule.n_good)
+        for rule in learn_rules(features, is_bad)
+    ]
+    assert found and found == plain_rules.decision_list(examples, features)
+
+
 def test_planted_conjunctions_are_recovered_from_noisy_labels():
     draw = np.random.default_rng(0)
     x, y, z, noise = draw.random((4, 6_000))

@@ -1,13 +1,14 @@
 """The pipeline on planted cases, and every text job on odd and empty tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from reelrank.jobs import jobs_in
 from reelrank.llm import queries
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize, shared_folder
 from tests.llm.support import (
     documents,
     independent_encoder,
@@ -15,7 +16,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_tables,
 )
-from tests.support import rows_of, table
+from tests.support import data_folder, rows_of, table
 
 JOBS = jobs_in(queries) | {"pipeline": corpus_pipeline.run}
 
@@ -53,6 +54,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample, tmp_path):
     ]
 
 
+def test_a_whole_run_leaves_only_its_result_in_the_shared_folder(spark):
+    shared, folder = Path(shared_folder(spark).removeprefix("file:")), data_folder("sf0.001")
+    before = set(shared.glob("reelrank-scratch/*"))
+    found = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids")
+    assert len(set(shared.glob("reelrank-scratch/*")) - before) == 1
+    texts = table(folder, "documents").set_index("doc_id").text
+    assert len(texts) / 2 < len(found) < len(texts)
+    assert all(ids == independent_encoder().encode_ordinary(texts[at]) for at, ids in found)
+
+
 def test_rules_are_learned_from_junk_that_an_earlier_stage_removed(spark, tmp_path):
     # Made up for the test: the junk is prose in upper case.
     corpus = [(at, prose(at) if at % 2 else prose(at).upper()) for at in range(102)]

@@ -141,7 +141,9 @@ def test_catalog_deliveries_are_read_in_splits_with_the_same_records(spark, sett
     ]
 
 
-def test_a_large_file_is_read_by_many_tasks_and_a_bad_quote_costs_one_record(spark, setting, tmp_path):
+def test_a_large_file_is_read_by_many_tasks_and_a_bad_quote_costs_one_record(
+    spark, setting, tmp_path
+):
     setting("spark.sql.files.maxPartitionBytes", "4000")
     plain = [["no", "", "0", "x" * 20, "", str(at)] for at in range(1_500)]
     for record in plain[:600:7]:

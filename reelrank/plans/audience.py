@@ -8,6 +8,7 @@ from reelrank.operators.co_liking import co_liked, recommend_by_neighbours
 from reelrank.operators.factors import stack_sides
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialize
+from reelrank.sources.by_user import UserStore
 from reelrank.sources.inputs import Inputs
 
 
@@ -20,10 +21,19 @@ def liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return liked.join(seeds, ["user_id", "movie_id"], "left").fillna("relevant", ["role"])
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the movies that each requesting user has rated, with the latest rating of each."""
+def user_history(
+    spark: SparkSession, data_dir: str, user_id: int | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """List the movies that each requesting user has rated, with the latest rating of each.
+
+    A ``user_id`` is answered instead of the table of requests. With a ``store_dir`` the log is
+    kept there partitioned by user, and only the partitions of those who ask are read.
+    """
     inputs = Inputs(spark, data_dir)
-    return ratings.user_history(inputs.table("ratings"), inputs.requesting_users())
+    users = inputs.requesting_users(user_id)
+    if store_dir:
+        return UserStore(inputs, store_dir).history(users)
+    return ratings.user_history(inputs.table("ratings"), users)
 
 
 def unseen_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:

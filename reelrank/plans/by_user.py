@@ -1,29 +1,21 @@
 """Jobs that keep the log stored by user in ``store_dir``, so that repeating them costs little.
 
-The first run writes the layout that it needs. A store holds the log and the model as they were
-then; give a new folder once they have changed.
+The first run writes the layouts that it needs, and so does the first after the log or the model has
+changed. Scoring and history jobs that are given the same ``store_dir`` share them.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import factors, ratings
-from reelrank.sources.by_user import ALIGNED_KEY, LogByUser
+from reelrank.operators import catalog
+from reelrank.sources.by_user import UserStore
 from reelrank.sources.inputs import Inputs
-from reelrank.sources.models import stored_model
-from reelrank.sources.outputs import Outputs
 
 
 def predict_from_buckets(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Estimate every logged rating from bucketed tables, with no shuffle for the user join."""
-    inputs = Inputs(spark, data_dir)
-    store, model = _store(inputs, store_dir, buckets), stored_model(inputs)
-    model = replace(model, users=store.bucketed_beside("user_factors", model.users))
-    predictions = factors.predict_aligned(model, store.bucketed_ratings(), ALIGNED_KEY)
-    return predictions.drop("shard", "rated_epoch")
+    return UserStore(Inputs(spark, data_dir), store_dir, buckets).predictions()
 
 
 def history_from_partitions(
@@ -35,11 +27,23 @@ def history_from_partitions(
 ) -> DataFrame:
     """List what the requesting users, or one ``user_id``, rated, reading only their partitions."""
     inputs = Inputs(spark, data_dir)
-    theirs = _store(inputs, store_dir, buckets).ratings_of(inputs.requesting_users(user_id))
-    return ratings.latest_per_pair(theirs)
+    return UserStore(inputs, store_dir, buckets).history(inputs.requesting_users(user_id))
+
 
+def recommend_from_partitions(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    buckets: int | None = None,
+    user_id: int | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """Give the requesting users, or one ``user_id``, their top ``k`` without scanning the log.
 
-def _store(inputs: Inputs, folder: str | None, buckets: int | None) -> LogByUser:
-    outputs = Outputs(inputs.spark, folder)
-    outputs.claim(inputs.folder)
-    return LogByUser(outputs, inputs.table("ratings"), buckets)
+    The lists are those of ``recommend_for_users``. Only the users' partitions of the log and of
+    the user factors are read, and the candidates come from a stored list of the rated movies.
+    """
+    inputs = Inputs(spark, data_dir)
+    best = UserStore(inputs, store_dir, buckets).best_unseen(inputs.requesting_users(user_id), k)
+    lists = catalog.attach_metadata(best, catalog.clean_catalog(inputs.table("movies")), ["title"])
+    return lists["user_id", "rank", "movie_id", "est", "title"]

@@ -89,13 +89,18 @@ def precision_at_k(
     )
 
 
-def user_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each user's Precision@10 and recall under the stored model."""
+def user_precision_at_k(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Compute each user's Precision@10 and recall under the stored model.
+
+    With a ``store_dir`` the estimates come from the bucketed tables that are kept there.
+    """
     inputs = Inputs(spark, data_dir)
     log = inputs.table("ratings")
     relevant = ratings.rating_counts(log, "user_id", n_rel=F.count_if(is_liked()))
-    scored = evaluation.user_precision_at_k(stored_predictions(inputs)).join(relevant, "user_id")
-    return scored.selectExpr(
+    scored = evaluation.user_precision_at_k(stored_predictions(inputs, store_dir))
+    return scored.join(relevant, "user_id").selectExpr(
         "user_id",
         "n_rel",
         "n_rec_k",
@@ -112,9 +117,14 @@ def ranking_metric_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_metric_grid(stored_model(inputs), log, LIST_LENGTHS, THRESHOLDS)
 
 
-def prediction_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the stored model errs: known or unknown ids, rare or popular movies."""
-    return evaluation.error_by_segment(stored_predictions(Inputs(spark, data_dir)))
+def prediction_error_by_segment(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Show where the stored model errs: known or unknown ids, rare or popular movies.
+
+    With a ``store_dir`` the estimates come from the bucketed tables that are kept there.
+    """
+    return evaluation.error_by_segment(stored_predictions(Inputs(spark, data_dir), store_dir))
 
 
 def content_precision(

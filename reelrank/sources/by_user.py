@@ -2,17 +2,24 @@
 
 For joins, the log and any table with a row per user are Spark's bucketed tables on the same key. A
 user with too many ratings for one bucket is cut into shards, and the other tables repeat that
-user's row for each shard, so buckets stay even. For lookups, the log is partitioned by user.
+user's row for each shard, so buckets stay even. For lookups, they are partitioned by user.
+
+Layouts of input tables are named after the version of the files they came from, so none is ever
+stale. A new model has just its own users laid out, beside the log that is already there.
 """
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.ratings import rating_counts
-from reelrank.runtime import parallelism
+from reelrank.operators import factors
+from reelrank.operators.ratings import distinct_items, latest_per_pair, rating_counts
+from reelrank.runtime import materialize, parallelism, together
+from reelrank.sources.inputs import Inputs
 from reelrank.sources.keyed import KeyedTable
+from reelrank.sources.models import stored_model
 from reelrank.sources.outputs import Outputs
 
 ALIGNED_KEY = ["user_id", "shard"]
@@ -33,10 +40,18 @@ class LogByUser:
 
     def ratings_of(self, users: DataFrame) -> DataFrame:
         """The rows of some users, from their partitions alone."""
-        table = KeyedTable(self._outputs.table("partitioned_ratings"), "user_id", self._n_buckets)
+        return self.partitioned("ratings", self._ratings).read(users)
+
+    def rated_movies(self) -> DataFrame:
+        """Every ``movie_id`` of the log, without reading the log again."""
+        return self._outputs.publish_once("rated_movies", lambda: distinct_items(self._ratings))
+
+    def partitioned(self, name: str, rows: DataFrame) -> KeyedTable:
+        """Rows with a ``user_id``, partitioned for lookups and kept as ``name``."""
+        table = KeyedTable(self._outputs.table(f"partitioned_{name}"), "user_id", self._n_buckets)
         if not table.exists():
-            table.create(self._ratings)
-        return table.read(users)
+            table.create(rows)
+        return table
 
     def bucketed_ratings(self) -> DataFrame:
         """The log with each row's ``shard``, bucketed on ``ALIGNED_KEY``."""
@@ -77,5 +92,40 @@ class LogByUser:
         return hot.select("user_id", n_shards.alias("n_shards", metadata=layout))
 
 
+class UserStore:
+    """Estimates, histories and lists from layouts of the input log and model, kept in ``folder``."""
+
+    def __init__(self, inputs: Inputs, folder: str | None, n_buckets: int | None = None):
+        layouts = Outputs(inputs.spark, folder).path(f"log_{inputs.version('ratings')}")
+        self._log = LogByUser(Outputs(inputs.spark, layouts), inputs.table("ratings"), n_buckets)
+        self._inputs = inputs
+
+    def predictions(self) -> DataFrame:
+        """Every logged rating with its estimate; neither side of the user join is shuffled."""
+        model, name = self._model()
+        model = replace(model, users=self._log.bucketed_beside(name, model.users))
+        predictions = factors.predict_aligned(model, self._log.bucketed_ratings(), ALIGNED_KEY)
+        return predictions.drop("shard", "rated_epoch")
+
+    def history(self, users: DataFrame) -> DataFrame:
+        """Each movie that one of the users rated, from their partitions alone."""
+        return latest_per_pair(self._log.ratings_of(users))
+
+    def best_unseen(self, users: DataFrame, k: int = 10) -> DataFrame:
+        """The best unseen movies of distinct users, from their partitions of log and model."""
+        (model, name), users = self._model(), materialize(users)
+        tastes, seen, candidates = together(
+            self._inputs.spark,
+            lambda: self._log.partitioned(name, model.users).read(users),
+            lambda: self._log.ratings_of(users),
+            self._log.rated_movies,
+        )
+        return factors.best_unseen(replace(model, users=tastes), users, candidates, seen, k)
+
+    def _model(self) -> tuple[factors.FactorModel, str]:
+        """The stored model, and the name under which its users are laid out."""
+        return stored_model(self._inputs), f"user_factors_{self._inputs.version('user_factors')}"
+
+
 def _catalog_name(folder: str) -> str:
     return f"reelrank_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"

@@ -28,6 +28,13 @@ class Inputs:
         """One table, read with its declared schema."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def version(self, name: str) -> str:
+        """A checksum of the names, sizes and times of a table's files; no file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(f"{self.folder}/{name}.parquet")
+        checksum = "ifnull(bit_xor(xxhash64(path, length, modificationTime)), 0)"
+        return files.selectExpr(f"lower(hex({checksum}))").first()[0]
+
     def stream(self, name: str) -> DataFrame:
         """One table as a stream that picks up files as they arrive."""
         reader = self.spark.readStream.schema(TABLES[name])

@@ -1,15 +1,25 @@
 """The log stored by user: joins without an exchange, even buckets, and pruned lookups."""
 
 import re
+import shutil
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from reelrank.jobs import all_jobs
 from reelrank.plans import by_user
 from reelrank.sources.by_user import ALIGNED_KEY, LogByUser
+from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 from tests.support import compare_with_sql, rows_of, sql_result
 
 
+@pytest.fixture(scope="module")
+def store_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("store"))
+
+
 def test_the_user_join_has_no_exchange_also_with_a_new_catalog(spark, odd, tmp_path, capsys):
     before = {table.name for table in spark.catalog.listTables()}
     by_user.predict_from_buckets(spark, odd, str(tmp_path), buckets=3)
@@ -44,3 +54,61 @@ def test_one_user_is_read_through_a_partition_filter(spark, odd, tmp_path, capsy
     assert f"LessThanOrEqual(user_id,{user_id})" in plan
     own = expected[expected.user_id == user_id]
     assert rows_of(history) == sorted(own.itertuples(index=False, name=None))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "predict_ratings",
+        "prediction_error_by_segment",
+        "top_predictions_per_user",
+        "user_history",
+        "user_precision_at_k",
+    ],
+)
+def test_jobs_give_the_same_from_a_shared_store(spark, odd, store_dir, name):
+    compare_with_sql(all_jobs()[name](spark, odd, store_dir=store_dir), name, odd)
+
+
+def test_a_filled_store_answers_without_the_log_and_the_users(spark, odd, store_dir, monkeypatch):
+    lists = rows_of(by_user.recommend_from_partitions(spark, odd, store_dir))
+    user_id, read = lists[0][0], Inputs.table
+
+    def guarded(inputs, name):
+        rows = read(inputs, name)
+        is_laid_out = name in ("ratings", "user_factors")
+        return rows.where(f"boolean(raise_error('{name} was read'))") if is_laid_out else rows
+
+    monkeypatch.setattr(Inputs, "table", guarded)
+    own = by_user.recommend_from_partitions(spark, odd, store_dir, user_id=user_id)
+    assert rows_of(own) == [row for row in lists if row[0] == user_id]
+    with pytest.raises(Exception, match="ratings was read"):
+        all_jobs()["user_history"](spark, odd, user_id=user_id).collect()
+
+
+def test_a_store_follows_changes_and_keeps_the_log_for_a_new_model(spark, odd, tmp_path):
+    tables, store = str(shutil.copytree(odd, tmp_path / "tables")), tmp_path / "store"
+
+    def layouts_after_halving(*names):
+        for name in names:
+            rows = pq.read_table(f"{tables}/{name}.parquet")
+            pq.write_table(rows[::2], f"{tables}/{name}.parquet")
+        predictions = by_user.predict_from_buckets(spark, tables, str(store))
+        compare_with_sql(predictions, "predict_ratings", tables)
+        kinds = ("ratings", "user_factors")
+        return [len(list(store.glob(f"*/bucketed_{kind}*/edition=*"))) for kind in kinds]
+
+    assert layouts_after_halving() == [1, 1]
+    assert layouts_after_halving("movie_factors") == [1, 1]
+    assert layouts_after_halving("user_factors") == [1, 2]
+    assert layouts_after_halving("ratings") == [2, 3]
+
+
+def test_the_version_of_a_folder_changes_with_its_data_files_only(spark, odd, tmp_path):
+    inputs, folder = Inputs(spark, str(tmp_path)), tmp_path / "ratings.parquet"
+    (folder / "day=2").mkdir(parents=True)
+    versions = [inputs.version("ratings")]
+    for name in ("first.parquet", "day=2/second.parquet", "_SUCCESS"):
+        shutil.copy(f"{odd}/ratings.parquet", folder / name)
+        versions.append(inputs.version("ratings"))
+    assert len(set(versions)) == 3 and versions[-1] == versions[-2]

@@ -3,6 +3,9 @@
 Vectors are quantized and packed once into column blocks of bounded size. Anchors meet the blocks in
 bounded batches, twice: to find their positives, and to fill the score window of each positive. Only
 the first few rows per window leave a task.
+
+The blocks are scanned in growing waves. After each, a window that is full starts at its last score,
+so later blocks are pruned harder and send only rows that can still take a place.
 """
 
 import math
@@ -20,7 +23,10 @@ from reelrank.llm.batches import lists_of, offsets_of, owners_of
 from reelrank.llm.bond import MAX_SCORE, ColumnBlock
 from reelrank.operators.ranking import dedupe_first, top_k
 from reelrank.operators.tiles import deal, expand_ranges, flat, map_tiles
-from reelrank.runtime import materialize, number_of_pieces, store_with_count
+from reelrank.runtime import materialize, number_of_pieces, parallelism, store_with_count
+
+# A wave multiplies the number of scanned blocks by this.
+WAVE_GROWTH = 8
 
 _MIN_BLOCK_ROWS = 2_048
 _MATCHES = "anchor_id bigint, place bigint, vec_id bigint, score bigint"
@@ -76,19 +82,28 @@ def mine_hard_negatives(
     )
     n_batches = max(1, math.ceil(n_anchors / batch_anchors))
 
-    def first_in_windows(asking: DataFrame, same_label: bool, k: int) -> DataFrame:
-        """The ``rank``, ``vec_id`` and ``score`` of the first rows per ``place`` in ``windows``."""
-        batch = F.pmod(F.xxhash64("anchor_id"), F.lit(n_batches))
-        its_tiles = F.sequence(batch * n_blocks, (batch + 1) * n_blocks - 1)
-        their_tiles = F.sequence("block", F.lit(n_batches * n_blocks - 1), F.lit(n_blocks))
-        matches = map_tiles(
+    def scan(asking: DataFrame, wave: range, same_label: bool, k: int) -> DataFrame:
+        batch, n_tiles = F.pmod(F.xxhash64("anchor_id"), F.lit(n_batches)), n_batches * len(wave)
+        its_tiles = F.sequence(batch * len(wave), (batch + 1) * len(wave) - 1)
+        their_tiles = F.sequence(F.col("block") - wave.start, F.lit(n_tiles - 1), F.lit(len(wave)))
+        in_wave = blocks.where(F.col("block").between(wave[0], wave[-1]))
+        return map_tiles(
             asking.withColumn("tile", F.explode(its_tiles)),
-            blocks.withColumn("tile", F.explode(their_tiles)),
+            in_wave.withColumn("tile", F.explode(their_tiles)),
             lambda some, block: _scan_tile(some, block, same_label, k, mining.scale),
             _MATCHES,
-            n_batches * n_blocks,
+            n_tiles,
         )
-        return top_k(matches, ["anchor_id", "place"], [F.desc("score"), "vec_id"], k)
+
+    def first_in_windows(asking: DataFrame, same_label: bool, k: int) -> DataFrame:
+        """The ``rank``, ``vec_id`` and ``score`` of the first rows per ``place`` in ``windows``."""
+        first, *later = _waves(n_blocks, math.ceil(parallelism(corpus.sparkSession) / n_batches))
+        leading = _leading(scan(asking, first, same_label, k), k)
+        for wave in later:
+            leading = materialize(leading)
+            narrowed = _raise_floors(asking, leading.where(F.col("rank") == k))
+            leading = _leading(leading.drop("rank").union(scan(narrowed, wave, same_label, k)), k)
+        return leading
 
     anywhere = anchors.withColumn("windows", F.lit([-MAX_SCORE, MAX_SCORE]))
     nearest = first_in_windows(anywhere, True, mining.n_positives).groupBy("anchor_id")
@@ -108,6 +123,25 @@ def mine_hard_negatives(
     )
 
 
+def _waves(n_blocks: int, n_first: int) -> Iterator[range]:
+    start, stop = 0, n_first
+    while start < n_blocks:
+        yield range(start, min(stop, n_blocks))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _leading(matches: DataFrame, k: int) -> DataFrame:
+    return top_k(matches, ["anchor_id", "place"], [F.desc("score"), "vec_id"], k)
+
+
+def _raise_floors(asking: DataFrame, lasts: DataFrame) -> DataFrame:
+    """Start each full window at the score of its last row, which a lower id can still tie."""
+    floors = F.expr("map_from_entries(collect_list(struct(int(2 * place), score))) AS floors")
+    floored = asking.join(lasts.groupBy("anchor_id").agg(floors), "anchor_id", "left")
+    raised = F.transform("windows", lambda end, at: F.coalesce(F.try_element_at("floors", at), end))
+    return floored.withColumn("windows", raised).drop("floors")
+
+
 def _usable(rows: DataFrame, scale: float) -> DataFrame:
     """The rows that take part. NaN sorts above all numbers, so the bound on the peak removes it."""
     typed = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", "label")

@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from reelrank.llm import queries
+from reelrank.llm import hard_negatives, queries
 from reelrank.llm.bond import MAX_SCORE, ColumnBlock
 from reelrank.llm.hard_negatives import Mining, mine_hard_negatives
+from reelrank.operators.tiles import map_tiles
+from reelrank.runtime import store_with_count
 from tests.llm.support import TABLES, sql_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -46,6 +48,26 @@ def test_triples_equal_brute_force_with_ties_and_a_hot_vector(spark, mining, siz
     assert len(expected) > 200 and mined(spark, rows[::20], rows, mining, **sizes) == expected
 
 
+def test_later_waves_send_only_rows_that_can_still_take_a_place(spark, monkeypatch):
+    rows_per_tile = []
+
+    def counted(*arguments):
+        matches, n_rows = store_with_count(map_tiles(*arguments))
+        rows_per_tile.append(n_rows / arguments[-1])
+        return matches
+
+    monkeypatch.setattr(hard_negatives, "map_tiles", counted)
+    monkeypatch.setattr(hard_negatives, "parallelism", lambda _: 1)
+    draw = np.random.default_rng(3)
+    vectors, labels = draw.integers(-9, 10, (12_000, 8)) / 16, draw.integers(0, 3, 12_000)
+    rows = list(zip(range(12_000), vectors.tolist(), labels.tolist()))
+    expected = list(brute_force(rows[::1_000], rows, Mining()))
+    assert mined(spark, rows[::1_000], rows, block_rows=1_000) == expected
+    assert len(rows_per_tile) == 6
+    for first, second, third in (rows_per_tile[:3], rows_per_tile[3:]):
+        assert first > second > third and third < first / 3
+
+
 def test_odd_rows_take_no_part_or_count_once(spark):
     sound = [(0, [1.0, 1.0], "a"), (1, [1.0], "a"), (2, [0.5, 0.375, 9.0], "b"), (3, [], "b")]
     sound += [(4, [-1.0, 1.0], "a"), (5, [-1.0, 0.0], "a"), (6, [-0.875, 0.0], "b")]

@@ -18,6 +18,16 @@ def predict_from_buckets(
     return UserStore(Inputs(spark, data_dir), store_dir, buckets).predictions()
 
 
+def predict_from_tiles(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Estimate every logged rating from stored tiles, with no shuffle and no broadcast.
+
+    ``predict_from_buckets`` takes this way by itself once the movie factors outgrow a broadcast.
+    """
+    return UserStore(Inputs(spark, data_dir), store_dir, buckets).tiled_predictions()
+
+
 def history_from_partitions(
     spark: SparkSession,
     data_dir: str,

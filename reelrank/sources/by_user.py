@@ -2,21 +2,25 @@
 
 For joins, the log and any table with a row per user are Spark's bucketed tables on the same key. A
 user with too many ratings for one bucket is cut into shards, and the other tables repeat that
-user's row for each shard, so buckets stay even. For lookups, they are partitioned by user.
+user's row for each shard, so buckets stay even. Where the movies are too many to broadcast, the log
+and the vectors of both sides are bucketed by tile instead. For lookups, tables are partitioned by
+user.
 
 Layouts of input tables are named after the version of the files they came from, so none is ever
-stale. A new model has just its own users laid out, beside the log that is already there.
+stale. A new model has just its own vectors laid out, beside the log that is already there.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators import factors
+from reelrank.operators import factors, tiled_scoring
 from reelrank.operators.ratings import distinct_items, latest_per_pair, rating_counts
-from reelrank.runtime import materialize, parallelism, together
+from reelrank.runtime import is_small, materialize, parallelism, together
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.models import stored_model
@@ -55,26 +59,34 @@ class LogByUser:
 
     def bucketed_ratings(self) -> DataFrame:
         """The log with each row's ``shard``, bucketed on ``ALIGNED_KEY``."""
-        return self._bucketed("ratings", self._ratings, "pmod(xxhash64(row_id), n_shards)")
+        return self._sharded("ratings", self._ratings, "pmod(xxhash64(row_id), n_shards)")
 
     def bucketed_beside(self, name: str, users: DataFrame) -> DataFrame:
         """A table of users with a row per ``shard``, bucketed like the log and kept as ``name``."""
-        return self._bucketed(name, users, "explode(sequence(0, n_shards - 1))")
+        return self._sharded(name, users, "explode(sequence(0, n_shards - 1))")
 
-    def _bucketed(self, name: str, rows: DataFrame, shard: str) -> DataFrame:
+    def tiles(self, name: str, model: factors.FactorModel) -> tuple[DataFrame, DataFrame]:
+        """The log and the vectors that it needs, kept as ``name``; both are bucketed by tile."""
+        log = self._bucketed("tiles", lambda: tiled_scoring.deal_by_user(self._ratings), ["tile"])
+        vectors = self._bucketed(name, lambda: tiled_scoring.vectors_by_tile(model, log), ["tile"])
+        return log, vectors
+
+    def _sharded(self, name: str, rows: DataFrame, shard: str) -> DataFrame:
+        counted = rows.join(F.broadcast(self._hot), "user_id", "left").fillna(1, ["n_shards"])
+        placed = counted.select(*rows.columns, F.expr(shard).alias("shard"))
+        return self._bucketed(name, lambda: placed, ALIGNED_KEY)
+
+    def _bucketed(self, name: str, build: Callable[[], DataFrame], on: list[str]) -> DataFrame:
         spark, table = self._outputs.spark, self._outputs.table(f"bucketed_{name}")
-        hot = self._outputs.publish_once("hot_users", self._hot_users)
-        n_buckets = hot.schema["n_shards"].metadata["buckets"]
+        n_buckets = self._hot.schema["n_shards"].metadata["buckets"]
         if not table.exists():
-            counted = rows.join(F.broadcast(hot), "user_id", "left").fillna(1, ["n_shards"])
-            placed = counted.select(*rows.columns, F.expr(shard).alias("shard"))
-            writer = placed.repartition(n_buckets, *ALIGNED_KEY).write.format("parquet")
+            writer = build().repartition(n_buckets, *on).write.format("parquet")
             table.write(
-                writer.bucketBy(n_buckets, ALIGNED_KEY).sortBy(ALIGNED_KEY),
+                writer.bucketBy(n_buckets, on).sortBy(on),
                 lambda ready, folder: ready.saveAsTable(_catalog_name(folder), path=folder),
             )
         # Bucketing is known to the catalog only, which may not have outlived an earlier session.
-        folder, key = table.folder(), ", ".join(ALIGNED_KEY)
+        folder, key = table.folder(), ", ".join(on)
         if not spark.catalog.tableExists(_catalog_name(folder)):
             spark.sql(
                 f"CREATE TABLE {_catalog_name(folder)} ({table.read().schema.toDDL()}) "
@@ -83,6 +95,11 @@ class LogByUser:
             )
         return spark.table(_catalog_name(folder))
 
+    @cached_property
+    def _hot(self) -> DataFrame:
+        """The stored hot users, whose ``n_shards`` column also knows the number of buckets."""
+        return self._outputs.publish_once("hot_users", self._hot_users)
+
     def _hot_users(self) -> DataFrame:
         """The users with several shards: fewer than ``_SHARDS_PER_BUCKET`` for every bucket."""
         shard_rows = max(1.0, self._ratings.count() / (_SHARDS_PER_BUCKET * self._n_buckets))
@@ -101,12 +118,21 @@ class UserStore:
         self._inputs = inputs
 
     def predictions(self) -> DataFrame:
-        """Every logged rating with its estimate; neither side of the user join is shuffled."""
+        """Every logged rating with its estimate, without a shuffle however large the model is."""
         model, name = self._model()
+        if not is_small(model.movies):
+            return self.tiled_predictions()
         model = replace(model, users=self._log.bucketed_beside(name, model.users))
         predictions = factors.predict_aligned(model, self._log.bucketed_ratings(), ALIGNED_KEY)
         return predictions.drop("shard", "rated_epoch")
 
+    def tiled_predictions(self) -> DataFrame:
+        """The same estimates without a broadcast either: each tile has the vectors it needs."""
+        versions = (self._inputs.version(name) for name in ("user_factors", "movie_factors"))
+        model = stored_model(self._inputs)
+        log, vectors = self._log.tiles("_".join(["vectors", *versions]), model)
+        return tiled_scoring.predict_in_tiles(model, log.drop("rated_epoch"), vectors)
+
     def history(self, users: DataFrame) -> DataFrame:
         """Each movie that one of the users rated, from their partitions alone."""
         return latest_per_pair(self._log.ratings_of(users))

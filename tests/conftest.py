@@ -47,6 +47,7 @@ def at_scale(setting, monkeypatch):
         "search.pairs.VECTORS_PER_STRIPE": 16,
         "ridge.ROWS_PER_TILE": 1_000,
         "ridge.MAX_ROWS_PER_ID": 50,
+        "tiled_scoring.ROWS_PER_TILE": 500,
         "co_liking.HEAVY_USER_LIKES": 12,
         "co_liking.BASKET_SIZE": 4,
         "co_liking.PARTNERS_PER_TILE": 300,

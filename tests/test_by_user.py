@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.jobs import all_jobs
+from reelrank.operators import factors, tiled_scoring
 from reelrank.plans import by_user
 from reelrank.sources.by_user import ALIGNED_KEY, LogByUser
 from reelrank.sources.inputs import Inputs
@@ -44,6 +45,37 @@ def test_a_user_with_a_third_of_the_log_is_spread_over_buckets(spark, tmp_path):
     assert sum(sizes) == 30_000 and max(sizes) < 2.2 * 30_000 / 16
 
 
+def test_a_model_beyond_any_broadcast_is_applied_without_an_exchange(
+    spark, odd, tmp_path, at_scale, capsys
+):
+    predictions = by_user.predict_from_buckets(spark, odd, str(tmp_path), buckets=3)
+    predictions.explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "Exchange" not in plan
+    compare_with_sql(predictions, "predict_ratings", odd)
+
+
+@pytest.mark.parametrize("n_factors", [0, 5])
+def test_tiles_stay_bounded_and_exact_with_a_hot_user_and_movie(spark, at_scale, n_factors):
+    log = spark.range(9_000).selectExpr(
+        "id AS row_id", "if(id % 3 = 0, 1, id div 10) user_id", "if(id % 2 = 0, 7, id % 50) movie_id"
+    )
+
+    def side(key, n):
+        features = F.slice(F.array(*(F.sin(F.col("id") + at) for at in range(5))), 1, n_factors)
+        return spark.range(n).select("id", F.cos("id"), features).toDF(key, "bias", "features")
+
+    model = factors.FactorModel(3.5, side("user_id", 700), side("movie_id", 40), n_factors)
+    tiled = tiled_scoring.deal_by_user(log)
+    vectors = tiled_scoring.vectors_by_tile(model, tiled)
+    sizes = [size for _, size in rows_of(tiled.groupBy("tile").count())]
+    assert max(sizes) < 1.5 * tiled_scoring.ROWS_PER_TILE
+    assert vectors.where("side = 'movie' AND id = 7").count() == len(sizes)
+    assert vectors.where("side = 'user' AND id != 1").count() == 699
+    estimates = tiled_scoring.predict_in_tiles(model, tiled, vectors)
+    assert rows_of(estimates) == rows_of(factors.predict_ratings(model, log))
+
+
 def test_one_user_is_read_through_a_partition_filter(spark, odd, tmp_path, capsys):
     expected = sql_result("user_history", odd)
     user_id = int(expected.user_id.iloc[0])
@@ -93,15 +125,15 @@ def test_a_store_follows_changes_and_keeps_the_log_for_a_new_model(spark, odd, t
         for name in names:
             rows = pq.read_table(f"{tables}/{name}.parquet")
             pq.write_table(rows[::2], f"{tables}/{name}.parquet")
-        predictions = by_user.predict_from_buckets(spark, tables, str(store))
-        compare_with_sql(predictions, "predict_ratings", tables)
-        kinds = ("ratings", "user_factors")
+        for predict in (by_user.predict_from_buckets, by_user.predict_from_tiles):
+            compare_with_sql(predict(spark, tables, str(store)), "predict_ratings", tables)
+        kinds = ("ratings", "user_factors", "tiles", "vectors")
         return [len(list(store.glob(f"*/bucketed_{kind}*/edition=*"))) for kind in kinds]
 
-    assert layouts_after_halving() == [1, 1]
-    assert layouts_after_halving("movie_factors") == [1, 1]
-    assert layouts_after_halving("user_factors") == [1, 2]
-    assert layouts_after_halving("ratings") == [2, 3]
+    assert layouts_after_halving() == [1, 1, 1, 1]
+    assert layouts_after_halving("movie_factors") == [1, 1, 1, 2]
+    assert layouts_after_halving("user_factors") == [1, 2, 1, 3]
+    assert layouts_after_halving("ratings") == [2, 3, 2, 4]
 
 
 def test_the_version_of_a_folder_changes_with_its_data_files_only(spark, odd, tmp_path):

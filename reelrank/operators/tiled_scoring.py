@@ -72,7 +72,7 @@ def predict_in_tiles(model: FactorModel, tiled: DataFrame, vectors: DataFrame) -
 
 
 def _side(pairs: pa.Table, given: pa.Table, side: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column of bias and features per id, and each pair's; unknown ids get a last one of zeros."""
+    """Bias and features, a column per id, and each pair's column; -1, all zeros, if unknown."""
     own = given.filter(pc.field("side") == side)
     numbers = np.zeros((1 + width, len(own) + 1))
     numbers[0, :-1] = own["bias"].to_numpy()

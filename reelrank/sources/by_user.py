@@ -110,7 +110,7 @@ class LogByUser:
 
 
 class UserStore:
-    """Estimates, histories and lists from layouts of the input log and model, kept in ``folder``."""
+    """Estimates, histories and lists from layouts of the log and the model in ``folder``."""
 
     def __init__(self, inputs: Inputs, folder: str | None, n_buckets: int | None = None):
         layouts = Outputs(inputs.spark, folder).path(f"log_{inputs.version('ratings')}")

@@ -39,7 +39,7 @@ class Follower:
         """The stream of valid rating events, each once; the invalid ones go to a quarantine."""
         feed, identity = self.timed("rating_feed", "received_at"), ["event_id", "event_time"]
         invalid = feed.where(~is_valid_event()).dropDuplicates(identity).drop("event_time")
-        self._side_outputs["event_quarantine"] = self._file_sink(invalid, "event_quarantine")
+        self.append_beside(invalid, "event_quarantine")
         return feed.where(is_valid_event()).dropDuplicates(identity)
 
     def events_with(self, movies: DataFrame, how: str) -> DataFrame:
@@ -52,6 +52,10 @@ class Follower:
         self._run(name, self._file_sink(rows, name))
         return self.outputs.spark.read.schema(rows.schema).parquet(self.outputs.path(name))
 
+    def append_beside(self, rows: DataFrame, name: str) -> None:
+        """Append a further stream to the Parquet folder of that name while the main one runs."""
+        self._side_outputs[name] = self._file_sink(rows, name)
+
     def upsert(self, totals: DataFrame, table: KeyedTable, merge: Merge) -> DataFrame:
         """Merge the changed rows of a streaming aggregate into a table, and return that table."""
         if not table.exists():

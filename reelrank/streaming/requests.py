@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.times import MICROS_PER_SECOND
 from reelrank.functions.values import is_liked, title_key
+from reelrank.operators.catalog import clean_catalog, title_index
 from reelrank.operators.content import answers_by_title
-from reelrank.operators.joins import SkewedFacts
+from reelrank.operators.joins import SkewedFacts, lookup
+from reelrank.operators.merging import replacing
+from reelrank.operators.spelling import nearest_titles
 from reelrank.plans.content import genre_model
+from reelrank.runtime import materialize, small_table
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.outputs import Outputs
 from reelrank.streaming.delivery import Follower
 
 OUTCOME_SECONDS = 3_600
 
+_SUGGESTION = "rank int, movie_id bigint, title string, distance int"
+
 
 def stream_title_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -30,6 +37,44 @@ def stream_title_recommendations(
     return Follower(inputs, outputs, every, max_delay=None).append(answers, "title_answers")
 
 
+def stream_title_suggestions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """Offer the nearest catalog titles for arriving requests whose title is not found.
+
+    Each such request is appended once to ``missed_requests``. A misspelling is searched only when
+    it first arrives, however often it comes again; its list is kept in ``suggestions_by_title``.
+    The two tables join on ``title_key``. The catalog stays as it was at the first start.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    outputs.claim(k)
+    raw = inputs.table("movies")
+    movies = outputs.publish_once("titles", lambda: clean_catalog(raw, ["title"]))
+    index = outputs.publish_once("title_index", lambda: title_index(movies))
+    arriving, so_far = (
+        read("title_requests").select("request_id", "title", title_key())
+        for read in (inputs.stream, inputs.table)
+    )
+    missed = SkewedFacts(arriving, "title_key", so_far).join(index, "left_anti")
+    lists = KeyedTable(outputs.table("suggestions_by_title"), "title_key")
+    if not lists.exists():
+        lists.create(small_table(spark, [], _SUGGESTION).select(title_key(), "*"))
+
+    def search(new_titles: DataFrame, _: int) -> None:
+        found = materialize(nearest_titles(movies, new_titles, k))
+        lists.upsert(found, replacing("title_key", "rank"))
+
+    job, requests = Follower(inputs, outputs, every, max_delay=None), missed.drop("title")
+    job.append_beside(requests, "missed_requests")
+    job.each_batch(missed["title_key", "title"].dropDuplicates(["title_key"]), search)
+    requests = spark.read.schema(requests.schema).parquet(outputs.path("missed_requests"))
+    return lookup(requests, lists.read(), "title_key").drop("title_key")
+
+
 def stream_request_outcomes(
     spark: SparkSession,
     data_dir: str,

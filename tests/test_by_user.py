@@ -58,7 +58,9 @@ def test_a_model_beyond_any_broadcast_is_applied_without_an_exchange(
 @pytest.mark.parametrize("n_factors", [0, 5])
 def test_tiles_stay_bounded_and_exact_with_a_hot_user_and_movie(spark, at_scale, n_factors):
     log = spark.range(9_000).selectExpr(
-        "id AS row_id", "if(id % 3 = 0, 1, id div 10) user_id", "if(id % 2 = 0, 7, id % 50) movie_id"
+        "id AS row_id",
+        "if(id % 3 = 0, 1, id div 10) AS user_id",
+        "if(id % 2 = 0, 7, id % 50) AS movie_id",
     )
 
     def side(key, n):

@@ -22,12 +22,14 @@ WITH_LARGE_PATHS = [
     "recommend_all_users",
     "recommend_by_overview",
     "recommend_by_title",
+    "recommend_from_partitions",
     "recommend_with_fallback",
     "similar_documents",
     "similar_movies_by_factors",
     "stream_prediction_error",
     "stream_request_outcomes",
     "stream_title_recommendations",
+    "stream_title_suggestions",
     "train_test_split",
 ]
 

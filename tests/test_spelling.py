@@ -2,13 +2,23 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelrank.operators import spelling
 from reelrank.operators.spelling import candidate_pairs, nearest_titles
 from reelrank.plans.content import recommend_by_typed_title
 from reelrank.sources.outputs import Outputs
-from tests.support import compare_with_sql, frame, rows_of, write_tables
+from reelrank.sources.schemas import TABLES
+from reelrank.streaming import requests as live
+from tests.support import (
+    arrow_table,
+    compare_with_sql,
+    frame,
+    rows_of,
+    stopped_before,
+    write_tables,
+)
 
 LETTERS = "abé\U0001f600"
 
@@ -102,3 +112,30 @@ def test_mistyped_titles_lead_to_the_neighbours_of_the_nearest_movie(spark, tmp_
     ]
     corrections = Outputs(spark, str(tmp_path / "out")).table("title_corrections").read()
     compare_with_sql(corrections, "title_corrections", folder)
+
+
+def test_a_stream_searches_each_misspelling_once_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    titles = ["Night Train", "Light Train", "Day Boat"]
+    movies = [{"row_id": at, "id": str(at), "title": title} for at, title in enumerate(titles)]
+    typed = ["Day Boat", "ight train", "ight train", None, "ight train", "Dya Boat", "Other", None]
+    requests = [{"request_id": at, "title": title} for at, title in enumerate(typed)]
+    arrivals, searched = tmp_path / "live" / "title_requests.parquet", []
+    arrivals.mkdir(parents=True)
+    pq.write_table(arrow_table(movies, TABLES["movies"]), arrivals.with_name("movies.parquet"))
+
+    def recorded(catalog, new_titles, k):
+        searched.append([title for (title,) in rows_of(new_titles, "title")])
+        return nearest_titles(catalog, new_titles, k)
+
+    def follow(name, rows):
+        pq.write_table(arrow_table(rows, TABLES["title_requests"]), arrivals / f"{name}.parquet")
+        return live.stream_title_suggestions(spark, str(arrivals.parent), str(tmp_path / "out"))
+
+    monkeypatch.setattr(live, "nearest_titles", recorded)
+    follow("first", requests[:4])
+    with stopped_before("suggestions_by_title"):
+        follow("second", requests[4:])
+    answers = follow("third", [])
+    assert searched == [[None, "ight train"], *[["Dya Boat", "Other"]] * 2]
+    whole = write_tables(tmp_path / "whole", movies=movies, title_requests=requests)
+    compare_with_sql(answers, "suggest_titles", whole)

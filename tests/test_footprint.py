@@ -78,6 +78,7 @@ def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_o
     ("name", "options", "n_needed"),
     [
         ("fit_factor_model", BRIEFLY, 0),
+        ("fit_joint_factor_model", BRIEFLY, 0),
     ],
 )
 def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_needed):

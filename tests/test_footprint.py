@@ -10,6 +10,8 @@ from reelrank import runtime
 from reelrank.jobs import all_jobs
 from reelrank.operators import factors, ridge, training
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.models import stored_model
+from tests.support import rows_of
 
 JOBS = all_jobs()
 BRIEFLY = {"max_sweeps": 1}
@@ -86,3 +88,12 @@ def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_nee
     result = JOBS[name](spark, odd, **options)
     assert len(scratch_tables(spark) - before) <= n_needed
     assert result.collect()
+
+
+def test_estimates_in_waves_equal_those_made_at_once(spark, odd, setting, waves_of):
+    inputs, counts = Inputs(spark, odd), waves_of(factors)
+    model, log = stored_model(inputs), inputs.table("ratings")
+    expected = rows_of(factors.predict_ratings(model, log))
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert rows_of(factors.predict_in_waves(model, log)) == expected
+    assert counts == [2]

@@ -3,15 +3,18 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
 from reelrank import runtime
 from reelrank.jobs import all_jobs
 from reelrank.operators import factors, ridge, training
+from reelrank.operators.search import dense, scan
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
 from tests.support import rows_of
+from tests.test_search import K, assert_ranked_like, exclusions, vectors
 
 JOBS = all_jobs()
 BRIEFLY = {"max_sweeps": 1}
@@ -81,6 +84,7 @@ def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_o
     [
         ("fit_factor_model", BRIEFLY, 0),
         ("fit_joint_factor_model", BRIEFLY, 0),
+        ("train_and_recommend", BRIEFLY, 1),
     ],
 )
 def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_needed):
@@ -97,3 +101,15 @@ def test_estimates_in_waves_equal_those_made_at_once(spark, odd, setting, waves_
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert rows_of(factors.predict_in_waves(model, log)) == expected
     assert counts == [2]
+
+
+@pytest.mark.parametrize("queries_per_tile", [10, 1_000])
+def test_dense_search_in_waves_is_exact(spark, monkeypatch, waves_of, queries_per_tile):
+    monkeypatch.setattr(dense, "BLOCK_NUMBERS", 400)
+    monkeypatch.setattr(scan, "QUERIES_PER_TILE", queries_per_tile)
+    rng, counts = np.random.default_rng(0), waves_of(scan)
+    queries, items = rng.normal(size=(30, 4)), rng.normal(size=(300, 4))
+    banned, excluded = exclusions(spark, rng, (30, 300))
+    sides = vectors(spark, "query_id", queries), vectors(spark, "item_id", items)
+    assert_ranked_like(dense.dense_top_k(*sides, K, excluded=excluded), queries @ items.T, ~banned)
+    assert set(counts) == {2}

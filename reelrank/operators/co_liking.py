@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import SCORE_DECIMALS, best_first
@@ -26,10 +26,13 @@ from reelrank.operators.search.sparse import sparse_top_k
 from reelrank.operators.tiles import expand_ranges, flat, map_tiles
 from reelrank.runtime import (
     checkpoint,
+    in_waves,
     materialize,
+    materialize_all,
     number_of_pieces,
     store_with_count,
     store_with_totals,
+    waves_of_tiles,
 )
 
 # Users with more likes than this are heavy. Of N likes in all, the sqrt(N) most active users are
@@ -39,6 +42,9 @@ HEAVY_USER_LIKES = 2_000
 BASKET_SIZE = 4_096
 PARTNERS_PER_TILE = 4_000_000
 
+# A basket is copied to every tile with one of its movies, so tiles run in waves of so many a core.
+TILES_PER_CORE = 4
+
 _PAIR = ["seed_id", "seed_fans", "movie_id", "n_fans"]
 _COUNTS = [*_PAIR, "in_baskets", "in_lists"]
 _SCORE = "n_common / sqrt(double(seed_fans) * n_fans)"
@@ -63,7 +69,7 @@ def co_liked(likes: DataFrame, k: int = 10) -> DataFrame:
         has_lists=F.bool_or("has_list"),
     )
     listed = movies.where("has_list")
-    light = checkpoint(lookup(likes.where("NOT is_heavy"), movies.drop("heavy_fans"), "movie_id"))
+    light = materialize(lookup(likes.where("NOT is_heavy"), movies.drop("heavy_fans"), "movie_id"))
     pairs = _through_baskets(light, listed, totals["n_partners"] or 0, k)
     if totals["has_lists"]:
         both = pairs.unionByName(_through_lists(listed, k))
@@ -99,22 +105,32 @@ def _through_baskets(likes: DataFrame, listed: DataFrame, n_partners: int, k: in
     )
     piece = F.expr(f"pmod(xxhash64(movie_id), ceil(n_likes / {BASKET_SIZE}))").alias("piece")
 
-    def baskets(of_seeds: DataFrame, contents: DataFrame) -> DataFrame:
+    def pack(contents: DataFrame) -> DataFrame:
         lists = (F.collect_list(name).alias(name) for name in ("movie_id", "n_fans"))
-        packed = contents.groupBy("user_id", piece).agg(*lists)
+        return contents.groupBy("user_id", piece).agg(*lists)
+
+    def baskets(of_seeds: DataFrame, packed: DataFrame) -> DataFrame:
         return of_seeds["tile", "user_id"].distinct().join(packed.hint("merge"), "user_id")
 
-    # A tile gets one copy of the heavy fans of each movie that it pairs with a seed that has some.
-    paired = baskets(seeds.where("has_list"), likes.where("has_list"))
-    needed = paired.selectExpr("tile", "explode(movie_id) AS movie_id").distinct()
-    fan_lists = lookup(needed, listed["movie_id", "heavy_fans"], "movie_id", costly=True)
-    counted = map_tiles(
-        seeds.unionByName(fan_lists, allowMissingColumns=True),
-        baskets(seeds, likes),
-        partial(_count_partners, k=k),
-        ", ".join(f"{name} bigint" for name in _COUNTS),
-        n_tiles,
-    )
+    waves = waves_of_tiles(likes.sparkSession, n_tiles, TILES_PER_CORE)
+    tables = seeds, pack(likes), pack(likes.where("has_list"))
+    seeds, of_all, of_listed = materialize_all(*tables) if len(waves) > 1 else tables
+
+    def count(is_due: Column) -> DataFrame:
+        due = seeds.where(is_due)
+        # A tile gets one copy of the heavy fans of each movie that it pairs with a seed with some.
+        paired = baskets(due.where("has_list"), of_listed)
+        needed = paired.selectExpr("tile", "explode(movie_id) AS movie_id").distinct()
+        fan_lists = lookup(needed, listed["movie_id", "heavy_fans"], "movie_id", costly=True)
+        return map_tiles(
+            due.unionByName(fan_lists, allowMissingColumns=True),
+            baskets(due, of_all),
+            partial(_count_partners, k=k),
+            ", ".join(f"{name} bigint" for name in _COUNTS),
+            n_tiles,
+        )
+
+    counted = in_waves(likes.sparkSession, waves, count)
     return counted.groupBy(_PAIR).agg(F.expr("sum(in_baskets) + max(in_lists) AS n_common"))
 
 

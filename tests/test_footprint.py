@@ -9,11 +9,11 @@ from numpy.testing import assert_allclose
 
 from reelrank import runtime
 from reelrank.jobs import all_jobs
-from reelrank.operators import factors, ridge, training
+from reelrank.operators import co_liking, factors, ridge, training
 from reelrank.operators.search import dense, scan
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
-from tests.support import rows_of
+from tests.support import compare_with_sql, rows_of
 from tests.test_search import K, assert_ranked_like, exclusions, vectors
 
 JOBS = all_jobs()
@@ -113,3 +113,12 @@ def test_dense_search_in_waves_is_exact(spark, monkeypatch, waves_of, queries_pe
     sides = vectors(spark, "query_id", queries), vectors(spark, "item_id", items)
     assert_ranked_like(dense.dense_top_k(*sides, K, excluded=excluded), queries @ items.T, ~banned)
     assert set(counts) == {2}
+
+
+def test_shared_fans_counted_in_waves_match_sql(spark, odd, monkeypatch, waves_of):
+    monkeypatch.setattr(co_liking, "HEAVY_USER_LIKES", 12)
+    monkeypatch.setattr(co_liking, "number_of_pieces", lambda *_: 8)
+    monkeypatch.setattr(co_liking, "TILES_PER_CORE", 1)
+    counts = waves_of(co_liking)
+    compare_with_sql(JOBS["recommend_by_co_likes"](spark, odd), "recommend_by_co_likes", odd)
+    assert counts == [2]

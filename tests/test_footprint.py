@@ -10,11 +10,11 @@ from numpy.testing import assert_allclose
 from reelrank import runtime
 from reelrank.jobs import all_jobs
 from reelrank.operators import co_liking, factors, ridge, training
-from reelrank.operators.search import dense, scan
+from reelrank.operators.search import dense, scan, sparse
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
 from tests.support import compare_with_sql, rows_of
-from tests.test_search import K, assert_ranked_like, exclusions, vectors
+from tests.test_search import K, assert_ranked_like, exclusions, term_vectors, vectors
 
 JOBS = all_jobs()
 BRIEFLY = {"max_sweeps": 1}
@@ -122,3 +122,19 @@ def test_shared_fans_counted_in_waves_match_sql(spark, odd, monkeypatch, waves_o
     counts = waves_of(co_liking)
     compare_with_sql(JOBS["recommend_by_co_likes"](spark, odd), "recommend_by_co_likes", odd)
     assert counts == [2]
+
+
+def assert_exact_indexed_search(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "ONE_BLOCK_ENTRIES", 0)
+    rng = np.random.default_rng(1)
+    queries, items = term_vectors(rng, 30), term_vectors(rng, 200)
+    banned, excluded = exclusions(spark, rng, (30, 200))
+    sides = vectors(spark, "query_id", queries, True), vectors(spark, "item_id", items, True)
+    scores, found = queries @ items.T, sparse.sparse_top_k(*sides, K, excluded=excluded)
+    assert_ranked_like(found, scores, ~banned & (scores > 0))
+
+
+def test_short_texts_searched_in_waves_are_exact(spark, monkeypatch, waves_of):
+    of_floors, of_visits = waves_of(sparse), waves_of(scan)
+    assert_exact_indexed_search(spark, monkeypatch)
+    assert of_floors == of_visits == [2]

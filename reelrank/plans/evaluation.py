@@ -8,7 +8,7 @@ from reelrank.operators import catalog, content, evaluation, factors, ratings, s
 from reelrank.operators.joins import lookup
 from reelrank.plans.content import genre_model
 from reelrank.plans.scoring import stored_predictions
-from reelrank.runtime import checkpoint, materialize, spread, together
+from reelrank.runtime import checkpoint, materialize, scratch_scope, spread, together
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
 from reelrank.sources.outputs import Outputs
@@ -34,9 +34,10 @@ def holdout_evaluation(
     log, outputs = Inputs(spark, data_dir).table("ratings"), Outputs(spark, output_dir)
     n_ratings = log.count()
     train, test = sampling.train_test_split(log, test_size, n_rows=n_ratings)
-    model = training.fit_factor_model(train, stopping=training.Stopping(max_sweeps, tolerance))
-    predictions = evaluation.holdout_predictions(model, test)
-    predictions = outputs.publish("holdout_predictions", predictions)
+    with scratch_scope(spark):
+        model = training.fit_factor_model(train, stopping=training.Stopping(max_sweeps, tolerance))
+        predictions = evaluation.holdout_predictions(model, test)
+        predictions = outputs.publish("holdout_predictions", predictions)
     metrics = evaluation.holdout_metrics(predictions, k, threshold)
     metrics = metrics.withColumn("n_train", n_ratings - F.col("n_test"))
     metrics = outputs.publish("holdout_metrics", metrics)

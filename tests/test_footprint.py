@@ -86,6 +86,7 @@ def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_o
         ("fit_joint_factor_model", BRIEFLY, 0),
         ("train_and_recommend", BRIEFLY, 1),
         ("full_analysis_run", BRIEFLY, 0),
+        ("holdout_evaluation", BRIEFLY, 0),
     ],
 )
 def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_needed):

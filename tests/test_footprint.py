@@ -9,8 +9,9 @@ from numpy.testing import assert_allclose
 
 from reelrank import runtime
 from reelrank.jobs import all_jobs
-from reelrank.operators import co_liking, factors, ridge, training
+from reelrank.operators import co_liking, factors, hybrid, ridge, training
 from reelrank.operators.search import dense, scan, sparse
+from reelrank.plans.content import genre_model
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
 from tests.support import compare_with_sql, rows_of
@@ -87,6 +88,7 @@ def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_o
         ("train_and_recommend", BRIEFLY, 1),
         ("full_analysis_run", BRIEFLY, 0),
         ("holdout_evaluation", BRIEFLY, 0),
+        ("learned_hybrid_ranker", BRIEFLY, 3),
     ],
 )
 def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_needed):
@@ -140,3 +142,13 @@ def test_short_texts_searched_in_waves_are_exact(spark, monkeypatch, waves_of):
     of_floors, of_visits = waves_of(sparse), waves_of(scan)
     assert_exact_indexed_search(spark, monkeypatch)
     assert of_floors == of_visits == [2]
+
+
+def test_signals_described_in_waves_equal_those_made_at_once(spark, odd, monkeypatch, waves_of):
+    inputs, counts = Inputs(spark, odd), waves_of(hybrid)
+    log = inputs.table("ratings")
+    signals = hybrid.Signals(genre_model(inputs), stored_model(inputs), log)
+    found = rows_of(signals.describe(log["user_id", "movie_id"]))
+    monkeypatch.setattr(runtime, "MAX_WAVES", 1)
+    assert found == rows_of(signals.describe(log["user_id", "movie_id"]))
+    assert counts == [2, 1]

@@ -89,6 +89,7 @@ def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_o
         ("full_analysis_run", BRIEFLY, 0),
         ("holdout_evaluation", BRIEFLY, 0),
         ("learned_hybrid_ranker", BRIEFLY, 3),
+        ("retrain_and_promote", {}, 0),
     ],
 )
 def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_needed):

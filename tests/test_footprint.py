@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 from reelrank import runtime
 from reelrank.jobs import all_jobs
 from reelrank.operators import co_liking, factors, hybrid, ridge, training
-from reelrank.operators.search import dense, scan, sparse
+from reelrank.operators.search import accumulate, dense, scan, sparse
 from reelrank.plans.content import genre_model
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
@@ -148,6 +148,14 @@ def test_short_texts_searched_in_waves_are_exact(spark, monkeypatch, waves_of):
     assert of_floors == of_visits == [2]
 
 
+def test_long_texts_visit_one_block_at_a_time(spark, monkeypatch, waves_of):
+    monkeypatch.setattr(runtime, "MAX_WAVES", 1)
+    monkeypatch.setattr(accumulate, "MAX_SHORT_TERMS", 3)
+    counts = waves_of(accumulate)
+    assert_exact_indexed_search(spark, monkeypatch)
+    assert counts == [2]
+
+
 def test_signals_described_in_waves_equal_those_made_at_once(spark, odd, monkeypatch, waves_of):
     inputs, counts = Inputs(spark, odd), waves_of(hybrid)
     log = inputs.table("ratings")

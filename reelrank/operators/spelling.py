@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.catalog import resolve_titles
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
-from reelrank.runtime import materialize, materialize_all, spread, store_with_totals
+from reelrank.runtime import is_small, materialize, materialize_all, spread, store_with_totals
 
 MAX_EDITS = 2
 PARTS_PER_HOLE = 4
@@ -94,7 +94,7 @@ def candidate_pairs(typed: DataFrame, known: DataFrame, k: int) -> DataFrame:
         asking, offered = _narrowed(asking, "typed"), _narrowed(offered, "known")
         probes, totals = store_with_totals(_probes(asking, offered, few), more=F.bool_or("goes_on"))
         wanted = materialize(probes["signature", "goes_on"].distinct())
-        members = materialize(lookup(offered, wanted, "signature"))
+        members = materialize(_by_signature(offered, wanted))
         firsts = top_k(members.where("NOT goes_on"), "signature", ["row_id"], few)
         # Within one hole only the sum of the growths matters.
         settled = probes.where("NOT goes_on AND (from1 < from2 OR growth1 - growth2 IN (0, 1))")
@@ -158,10 +158,19 @@ def _probes(asking: DataFrame, offered: DataFrame, few: int) -> DataFrame:
     crowds = offered.groupBy("signature").agg(F.count("*").alias("crowd"), *map(F.expr, extremes))
     has_edits = " AND ".join(f"(filling{n} != min{n} OR filling{n} != max{n})" for n in "12")
     goes_on = f"crowd > {few} AND (to1 - from1 > 1 OR to2 - from2 > 1) AS goes_on"
-    matching = lookup(asking, materialize(crowds), "signature").where(has_edits)
+    matching = _by_signature(asking, materialize(crowds)).where(has_edits)
     return matching.selectExpr(*asking.columns, goes_on)
 
 
+def _by_signature(patterns: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Join patterns to a stored table of signatures without ever broadcasting the patterns.
+
+    Spark takes the patterns to be as few as their titles, though a title has up to ninety.
+    """
+    keyed = signatures if is_small(signatures) else signatures.hint("merge")
+    return lookup(patterns, keyed, "signature")
+
+
 def _pairs_of(values: range | list[int], names: str) -> str:
     rows = ", ".join(f"struct{pair}" for pair in product(values, repeat=2))
     return f"inline(array({rows})) AS ({names})"

@@ -9,12 +9,12 @@ from numpy.testing import assert_allclose
 
 from reelrank import runtime
 from reelrank.jobs import all_jobs
-from reelrank.operators import co_liking, factors, hybrid, ridge, training
+from reelrank.operators import co_liking, factors, hybrid, ridge, spelling, training
 from reelrank.operators.search import accumulate, dense, scan, sparse
 from reelrank.plans.content import genre_model
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
-from tests.support import compare_with_sql, rows_of
+from tests.support import compare_with_sql, frame, rows_of
 from tests.test_search import K, assert_ranked_like, exclusions, term_vectors, vectors
 
 JOBS = all_jobs()
@@ -165,3 +165,15 @@ def test_signals_described_in_waves_equal_those_made_at_once(spark, odd, monkeyp
     monkeypatch.setattr(runtime, "MAX_WAVES", 1)
     assert found == rows_of(signals.describe(log["user_id", "movie_id"]))
     assert counts == [2, 1]
+
+
+def test_the_patterns_of_typed_titles_are_not_broadcast(spark, setting, capsys):
+    def patterns(text, n_titles, growths):
+        titles = frame(spark, ((f"title {at}",) for at in range(n_titles)), f"{text} string")
+        stored = runtime.materialize(titles.coalesce(1))
+        return spelling._narrowed(spelling._whole_patterns(stored, text, growths), text)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "64k")
+    asking, offered = patterns("typed", 1_000, [-1, 0, 1]), patterns("known", 10_000, [0])
+    spelling._probes(asking, offered, spelling.CROWD).explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -11,7 +11,7 @@ from reelrank.operators.joins import SkewedFacts, lookup
 from reelrank.operators.merging import replacing
 from reelrank.operators.spelling import nearest_titles
 from reelrank.plans.content import genre_model
-from reelrank.runtime import materialize, small_table
+from reelrank.runtime import materialize, scratch_scope, small_table
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.outputs import Outputs
@@ -65,8 +65,9 @@ def stream_title_suggestions(
         lists.create(small_table(spark, [], _SUGGESTION).select(title_key(), "*"))
 
     def search(new_titles: DataFrame, _: int) -> None:
-        found = materialize(nearest_titles(movies, new_titles, k))
-        lists.upsert(found, replacing("title_key", "rank"))
+        with scratch_scope(spark):
+            found = materialize(nearest_titles(movies, new_titles, k))
+            lists.upsert(found, replacing("title_key", "rank"))
 
     job, requests = Follower(inputs, outputs, every, max_delay=None), missed.drop("title")
     job.append_beside(requests, "missed_requests")

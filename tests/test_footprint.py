@@ -94,6 +94,7 @@ def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_o
         ("serve_saved_recommenders", {}, 5),
         ("tune_factor_model", BRIEFLY, 0),
         ("implicit_recommendations", BRIEFLY, 0),
+        ("stream_title_suggestions", {}, 1),
     ],
 )
 def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_needed):

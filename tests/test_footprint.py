@@ -10,6 +10,7 @@ from numpy.testing import assert_allclose
 from reelrank import runtime
 from reelrank.jobs import all_jobs
 from reelrank.operators import co_liking, factors, hybrid, ridge, spelling, training
+from reelrank.operators.ranking import first_free_positions
 from reelrank.operators.search import accumulate, dense, scan, sparse
 from reelrank.plans.content import genre_model
 from reelrank.sources.inputs import Inputs
@@ -178,3 +179,15 @@ def test_the_patterns_of_typed_titles_are_not_broadcast(spark, setting, capsys):
     asking, offered = patterns("typed", 1_000, [-1, 0, 1]), patterns("known", 10_000, [0])
     spelling._probes(asking, offered, spelling.CROWD).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_texts_behind_enough_closer_movies_are_not_expanded(spark, odd, monkeypatch):
+    sizes = []
+
+    def counting(lists, *rest):
+        sizes.append(lists.selectExpr("count(*) / count(DISTINCT query_id)").first()[0])
+        return first_free_positions(lists, *rest)
+
+    monkeypatch.setattr("reelrank.operators.content.first_free_positions", counting)
+    compare_with_sql(JOBS["leave_last_out_hit_rate"](spark, odd), "leave_last_out_hit_rate", odd)
+    assert sizes[0] < 10

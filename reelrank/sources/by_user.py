@@ -11,6 +11,7 @@ stale. A new model has just its own vectors laid out, beside the log that is alr
 """
 
 import hashlib
+import math
 from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property
@@ -28,19 +29,26 @@ from reelrank.sources.outputs import Outputs
 
 ALIGNED_KEY = ["user_id", "shard"]
 
+# A task sorts a whole bucket, so there are enough buckets to give each about this many ratings.
+ROWS_PER_BUCKET = 400_000
+
 # No shard is much larger than this part of an average bucket.
 _SHARDS_PER_BUCKET = 4
 
+# Spark refuses tables with more buckets.
+_MAX_BUCKETS = 100_000
+
 
 class LogByUser:
     """The layouts of one log in an output folder. Each is written when it is first needed.
 
-    ``n_buckets``, by default one per core, counts only for the first bucketed table.
+    ``n_buckets`` counts only for the first bucketed table. By default there is one bucket per core,
+    and bucketed tables get more as the log grows.
     """
 
     def __init__(self, outputs: Outputs, ratings: DataFrame, n_buckets: int | None = None):
         self._outputs, self._ratings = outputs, ratings
-        self._n_buckets = n_buckets or parallelism(outputs.spark)
+        self._n_buckets, self._can_grow = n_buckets or parallelism(outputs.spark), not n_buckets
 
     def ratings_of(self, users: DataFrame) -> DataFrame:
         """The rows of some users, from their partitions alone."""
@@ -102,10 +110,13 @@ class LogByUser:
 
     def _hot_users(self) -> DataFrame:
         """The users with several shards: fewer than ``_SHARDS_PER_BUCKET`` for every bucket."""
-        shard_rows = max(1.0, self._ratings.count() / (_SHARDS_PER_BUCKET * self._n_buckets))
+        n_ratings, n_buckets = self._ratings.count(), self._n_buckets
+        if self._can_grow:
+            n_buckets = max(n_buckets, min(math.ceil(n_ratings / ROWS_PER_BUCKET), _MAX_BUCKETS))
+        shard_rows = max(1.0, n_ratings / (_SHARDS_PER_BUCKET * n_buckets))
         hot = rating_counts(self._ratings, "user_id").where(F.col("n_ratings") > shard_rows)
         n_shards = F.ceil(F.col("n_ratings") / shard_rows)
-        layout = {"buckets": self._n_buckets}
+        layout = {"buckets": n_buckets}
         return hot.select("user_id", n_shards.alias("n_shards", metadata=layout))
 
 

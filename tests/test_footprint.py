@@ -13,6 +13,7 @@ from reelrank.operators import co_liking, factors, hybrid, ridge, spelling, trai
 from reelrank.operators.ranking import first_free_positions
 from reelrank.operators.search import accumulate, dense, scan, sparse
 from reelrank.plans.content import genre_model
+from reelrank.sources import by_user
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import stored_model
 from tests.support import compare_with_sql, frame, rows_of
@@ -191,3 +192,13 @@ def test_texts_behind_enough_closer_movies_are_not_expanded(spark, odd, monkeypa
     monkeypatch.setattr("reelrank.operators.content.first_free_positions", counting)
     compare_with_sql(JOBS["leave_last_out_hit_rate"](spark, odd), "leave_last_out_hit_rate", odd)
     assert sizes[0] < 10
+
+
+@pytest.mark.parametrize("name", ["predict_from_buckets"])
+def test_the_number_of_buckets_grows_with_the_log(spark, odd, monkeypatch, capsys, name):
+    n_ratings = Inputs(spark, odd).table("ratings").count()
+    monkeypatch.setattr(by_user, "ROWS_PER_BUCKET", n_ratings / 8.5)
+    predictions = JOBS[name](spark, odd)
+    predictions.explain()
+    assert "SelectedBucketsCount: 9 out of 9" in capsys.readouterr().out
+    compare_with_sql(predictions, "predict_ratings", odd)

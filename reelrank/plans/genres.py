@@ -11,12 +11,16 @@ from reelrank.operators.biases import MOVIE_DAMPING
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.ratings import rating_counts
-from reelrank.runtime import materialize, spread
+from reelrank.runtime import materialize, number_of_pieces, spread
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.outputs import Outputs
 
 NO_GENRE = -1
 
+# Distinct users are counted in tasks of about this many ratings.
+RATINGS_PER_TASK = 400_000
+MIN_RATINGS_PER_TASK = 10_000
+
 
 def movie_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the genre lists into one row per movie and genre, and report the unreadable ones."""
@@ -30,12 +34,14 @@ def movie_genres(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much and how well each genre is rated per year; -1 stands for no genre."""
     inputs = Inputs(spark, data_dir)
-    genres = materialize(catalog.movie_genres(_catalog(inputs))["movie_id", "genre_id"])
+    listed = catalog.movie_genres(_catalog(inputs)).groupBy("movie_id")
+    genres = materialize(listed.agg(F.collect_list("genre_id").alias("genre_ids")))
     log = inputs.table("ratings").withColumn("rated_year", utc_year(F.col("rated_epoch")))
+    tasks = number_of_pieces(spark, log.count(), MIN_RATINGS_PER_TASK, RATINGS_PER_TASK)
     group = ["genre_id", "rated_year"]
 
     def by_genre(rows: DataFrame) -> GroupedData:
-        labelled = lookup(rows, genres, "movie_id", "left")
+        labelled = rows.withColumn("genre_id", F.explode_outer("genre_ids"))
         return labelled.fillna(NO_GENRE, ["genre_id"]).groupBy(group)
 
     per_movie = log.groupBy("movie_id", "rated_year").agg(
@@ -43,13 +49,14 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("rating").alias("stars"),
         F.count_if(is_liked()).alias("likes"),
     )
-    totals = by_genre(per_movie).agg(
+    totals = by_genre(lookup(per_movie, genres, "movie_id", "left")).agg(
         F.sum("n").alias("n_ratings"),
         F.count("*").alias("n_movies"),
         (F.sum("stars") / F.sum("n")).alias("mean_rating"),
         (F.sum("likes") / F.sum("n")).alias("liked_share"),
     )
-    audiences = by_genre(log).agg(F.count_distinct("user_id").alias("n_users"))
+    by_user = lookup(log, genres, "movie_id", "left").repartition(tasks, "user_id", "rated_year")
+    audiences = by_genre(by_user).agg(F.count_distinct("user_id").alias("n_users"))
     return totals.join(audiences, group).select(
         *group, "n_ratings", "n_users", "n_movies", "mean_rating", "liked_share"
     )

@@ -202,3 +202,12 @@ def test_the_number_of_buckets_grows_with_the_log(spark, odd, monkeypatch, capsy
     predictions.explain()
     assert "SelectedBucketsCount: 9 out of 9" in capsys.readouterr().out
     compare_with_sql(predictions, "predict_ratings", odd)
+
+
+def test_distinct_raters_are_counted_in_tasks_of_bounded_size(spark, odd, monkeypatch, capsys):
+    n_ratings = Inputs(spark, odd).table("ratings").count()
+    monkeypatch.setattr("reelrank.plans.genres.RATINGS_PER_TASK", n_ratings / 8.5)
+    stats = JOBS["genre_rating_stats"](spark, odd)
+    stats.explain()
+    assert ", 9), REPARTITION_BY_NUM" in capsys.readouterr().out
+    compare_with_sql(stats, "genre_rating_stats", odd)

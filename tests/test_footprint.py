@@ -194,7 +194,7 @@ def test_texts_behind_enough_closer_movies_are_not_expanded(spark, odd, monkeypa
     assert sizes[0] < 10
 
 
-@pytest.mark.parametrize("name", ["predict_from_buckets"])
+@pytest.mark.parametrize("name", ["predict_from_buckets", "predict_from_tiles"])
 def test_the_number_of_buckets_grows_with_the_log(spark, odd, monkeypatch, capsys, name):
     n_ratings = Inputs(spark, odd).table("ratings").count()
     monkeypatch.setattr(by_user, "ROWS_PER_BUCKET", n_ratings / 8.5)

@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose
 
 from reelrank import runtime
 from reelrank.jobs import all_jobs
-from reelrank.operators import co_liking, factors, hybrid, ridge, spelling, training
+from reelrank.operators import co_liking, factors, hybrid, ridge, spelling, tfidf, training
 from reelrank.operators.ranking import first_free_positions
 from reelrank.operators.search import accumulate, dense, scan, sparse
 from reelrank.plans.content import genre_model
@@ -211,3 +211,13 @@ def test_distinct_raters_are_counted_in_tasks_of_bounded_size(spark, odd, monkey
     stats.explain()
     assert ", 9), REPARTITION_BY_NUM" in capsys.readouterr().out
     compare_with_sql(stats, "genre_rating_stats", odd)
+
+
+def test_only_rare_terms_are_shuffled_to_a_large_vocabulary(spark, odd, setting, monkeypatch):
+    shuffled, lookup = [], tfidf.lookup
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(tfidf, "COMMON_TERMS", 3)
+    monkeypatch.setattr(tfidf, "lookup", lambda *a: shuffled.append(a[0]) or lookup(*a))
+    weights = JOBS["document_tfidf"](spark, odd)
+    compare_with_sql(weights, "document_tfidf", odd)
+    assert len({*rows_of(weights, "term")} - {*rows_of(shuffled[0], "term")}) == 3

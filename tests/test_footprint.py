@@ -23,9 +23,13 @@ JOBS = all_jobs()
 BRIEFLY = {"max_sweeps": 1}
 
 
-def scratch_tables(spark):
-    folder = Path(urlparse(runtime.shared_folder(spark)).path)
-    return {*folder.glob("reelrank-scratch/*"), *folder.glob("rdd-*"), *folder.glob("*/rdd-*")}
+@pytest.fixture
+def scratch_tables(spark, tmp_path, monkeypatch):
+    """Lists this session's intermediate tables, kept apart from those of any other session."""
+    runtime.shared_folder(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    return lambda: {*tmp_path.glob("reelrank-scratch/*"), *checkpoints.glob("rdd-*")}
 
 
 @pytest.fixture
@@ -56,15 +60,15 @@ def test_shuffle_files_are_dropped_only_for_stored_tables(spark, monkeypatch, st
     assert changes == [(name, True), (name, False)]
 
 
-def test_an_iteration_keeps_only_its_last_steps(spark):
-    before, rows = scratch_tables(spark), spark.range(3)
+def test_an_iteration_keeps_only_its_last_steps(spark, scratch_tables):
+    before, rows = scratch_tables(), spark.range(3)
     with runtime.iteration(spark, kept=2) as advance:
         for _ in range(4):
             rows = advance(lambda: runtime.checkpoint(rows).selectExpr("id + 1 AS id"))
-        (folder,) = scratch_tables(spark) - before
+        (folder,) = scratch_tables() - before
         assert len(list(folder.iterdir())) == 2
         assert sorted(row.id for row in rows.collect()) == [4, 5, 6]
-    assert scratch_tables(spark) <= before
+    assert scratch_tables() <= before
 
 
 def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_of):
@@ -99,10 +103,12 @@ def test_training_in_waves_gives_the_same_model(spark, odd, monkeypatch, waves_o
         ("stream_title_suggestions", {}, 1),
     ],
 )
-def test_jobs_release_their_intermediate_tables(spark, odd, name, options, n_needed):
-    before = scratch_tables(spark)
+def test_jobs_release_their_intermediate_tables(
+    spark, odd, scratch_tables, name, options, n_needed
+):
+    before = scratch_tables()
     result = JOBS[name](spark, odd, **options)
-    assert len(scratch_tables(spark) - before) <= n_needed
+    assert len(scratch_tables() - before) <= n_needed
     assert result.collect()
 
 

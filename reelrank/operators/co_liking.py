@@ -1,34 +1,36 @@
 """Movies that the same users like, scored by the cosine of their sets of fans.
 
-The pairs within a user's likes are never listed. A task takes some seeds and the baskets of their
-fans, counts partners in memory and returns ``k`` per seed. Hot keys are treated apart, exactly:
+The pairs within a user's likes are never listed. Movies are stored once, with their fans, in packs
+of bounded size. A task reads two packs, counts partners in memory and returns only those that can
+place. Hot keys are treated apart, exactly:
 
-* A blockbuster's fans are split over many tasks, whose counts Spark adds up.
+* A blockbuster's fans are split over many packs, whose counts Spark adds up.
 * The most active users get no basket. Each movie lists its heavy fans instead, and movies that only
   they connect are found by a pruned search in which movies with equal lists count once.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import SCORE_DECIMALS, best_first
 from reelrank.operators.joins import lookup
+from reelrank.operators.packs import Arrays, map_pack_pairs, numbers_of, pack_tiles
 from reelrank.operators.ranking import top_k
 from reelrank.operators.ratings import liked_items
-from reelrank.operators.search.scan import places_in_runs
+from reelrank.operators.search.scan import SCORE_SLACK, places_in_runs
 from reelrank.operators.search.sparse import sparse_top_k
-from reelrank.operators.tiles import expand_ranges, flat, map_tiles
+from reelrank.operators.tiles import expand_ranges, flat, slices_of_runs
 from reelrank.runtime import (
     checkpoint,
     in_waves,
     materialize,
-    materialize_all,
     number_of_pieces,
     store_with_count,
     store_with_totals,
@@ -39,12 +41,18 @@ from reelrank.runtime import (
 # enough: no list is longer than that, and no other user can have more likes than that.
 HEAVY_USER_LIKES = 2_000
 
+# A tile is a pair of packs. It meets at least the partners of one large basket.
 BASKET_SIZE = 4_096
-PARTNERS_PER_TILE = 4_000_000
+PARTNERS_PER_TILE = 16_000_000
+LIKES_PER_PACK = 2_000_000
 
-# A basket is copied to every tile with one of its movies, so tiles run in waves of so many a core.
+# Tiles run in waves of at least so many a core, each of which is cut to ``k`` rows per seed.
 TILES_PER_CORE = 4
 
+# A movie's fans are cut into parts that fill about this part of a full pack at most.
+_PARTS_PER_PACK = 2
+_PARTNERS_PER_SLICE = 2**19
+
 _PAIR = ["seed_id", "seed_fans", "movie_id", "n_fans"]
 _COUNTS = [*_PAIR, "in_baskets", "in_lists"]
 _SCORE = "n_common / sqrt(double(seed_fans) * n_fans)"
@@ -94,44 +102,43 @@ def recommend_by_neighbours(neighbours: DataFrame, ratings: DataFrame, k: int =
 
 
 def _through_baskets(likes: DataFrame, listed: DataFrame, n_partners: int, k: int) -> DataFrame:
-    """Candidates that share an ordinary user, with their full count of common fans."""
-    n_tiles = number_of_pieces(likes.sparkSession, n_partners, BASKET_SIZE, PARTNERS_PER_TILE)
-    parts = f"ceil(2 * n_partners / {PARTNERS_PER_TILE})"
-    part = f"pmod(xxhash64(user_id), {parts})"
-    seeds = likes.selectExpr(
-        f"(pmod(xxhash64(movie_id), {n_tiles}) + {part}) % {n_tiles} AS tile",
-        f"{parts} > 1 AS is_split",
-        *("movie_id", "has_list", "user_id"),
+    """The best candidates that share an ordinary user, with their full count of common fans."""
+    spark = likes.sparkSession
+    n_tiles = number_of_pieces(spark, n_partners, BASKET_SIZE, PARTNERS_PER_TILE)
+    n_packs = math.ceil(max(math.sqrt(n_tiles), likes.count() / LIKES_PER_PACK))
+    tile = f"(pmod(xxhash64(movie_id), {n_packs}) + part) % {n_packs} AS tile"
+    parts, seed_parts = (
+        f"least(ceil({_PARTS_PER_PACK} * {fans} / {LIKES_PER_PACK}), {n_packs})"
+        for fans in ("n_fans", "seed_fans")
     )
-    piece = F.expr(f"pmod(xxhash64(movie_id), ceil(n_likes / {BASKET_SIZE}))").alias("piece")
-
-    def pack(contents: DataFrame) -> DataFrame:
-        lists = (F.collect_list(name).alias(name) for name in ("movie_id", "n_fans"))
-        return contents.groupBy("user_id", piece).agg(*lists)
 
-    def baskets(of_seeds: DataFrame, packed: DataFrame) -> DataFrame:
-        return of_seeds["tile", "user_id"].distinct().join(packed.hint("merge"), "user_id")
+    # Each movie of a basket shares a fan with k others that have at most ``rival_fans`` fans.
+    basket = Window.partitionBy("user_id").orderBy("n_fans")
+    basket = basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fans = likes.withColumn("rival_fans", F.nth_value("n_fans", k + 1).over(basket).cast("double"))
+    fans = fans.withColumn("part", F.expr(f"pmod(xxhash64(user_id), {parts})")).selectExpr(
+        tile, "movie_id", "user_id", "n_fans", "rival_fans", f"{parts} > 1 AS is_split"
+    )
+    lists = listed.withColumn("part", F.expr(f"explode(sequence(0, {parts} - 1))"))
+    lists = lists.selectExpr(tile, "movie_id", "heavy_fans")
+    packs = pack_tiles(fans.unionByName(lists, allowMissingColumns=True), n_packs, _pack_fans)
 
-    waves = waves_of_tiles(likes.sparkSession, n_tiles, TILES_PER_CORE)
-    tables = seeds, pack(likes), pack(likes.where("has_list"))
-    seeds, of_all, of_listed = materialize_all(*tables) if len(waves) > 1 else tables
+    n_waves = min(n_packs, len(waves_of_tiles(spark, n_packs**2, TILES_PER_CORE)))
+    schema, tasks = ", ".join(f"{name} bigint" for name in _COUNTS), math.ceil(n_tiles / n_waves)
+    totals = F.sum("in_baskets").alias("in_baskets"), F.max("in_lists").alias("in_lists")
+    n_common = F.col("in_baskets") + F.col("in_lists")
 
     def count(is_due: Column) -> DataFrame:
-        due = seeds.where(is_due)
-        # A tile gets one copy of the heavy fans of each movie that it pairs with a seed with some.
-        paired = baskets(due.where("has_list"), of_listed)
-        needed = paired.selectExpr("tile", "explode(movie_id) AS movie_id").distinct()
-        fan_lists = lookup(needed, listed["movie_id", "heavy_fans"], "movie_id", costly=True)
-        return map_tiles(
-            due.unionByName(fan_lists, allowMissingColumns=True),
-            baskets(due, of_all),
-            partial(_count_partners, k=k),
-            ", ".join(f"{name} bigint" for name in _COUNTS),
-            n_tiles,
-        )
-
-    counted = in_waves(likes.sparkSession, waves, count)
-    return counted.groupBy(_PAIR).agg(F.expr("sum(in_baskets) + max(in_lists) AS n_common"))
+        counted = map_pack_pairs(packs.where(is_due), packs, partial(_count_partners, k=k), schema)
+        # Other waves may add to the counts of a split seed, so none of its pairs is cut yet.
+        apart = F.when(F.expr(f"{seed_parts} > 1"), F.col("movie_id"))
+        dealt = counted.withColumn("apart", apart).repartition(tasks, "seed_id", "apart")
+        summed = dealt.groupBy(*_PAIR, "apart").agg(*totals)
+        scored = summed.withColumn("n_common", n_common).withColumn("score", F.expr(_SCORE))
+        return top_k(scored, ["seed_id", "apart"], best_first("score", "movie_id"), k)[_COUNTS]
+
+    best = in_waves(spark, [F.col("tile") % n_waves == wave for wave in range(n_waves)], count)
+    return best.groupBy(_PAIR).agg(*totals).select(*_PAIR, n_common.alias("n_common"))
 
 
 def _through_lists(movies: DataFrame, k: int) -> DataFrame:
@@ -150,46 +157,89 @@ def _through_lists(movies: DataFrame, k: int) -> DataFrame:
     return found.selectExpr(*_PAIR, "bigint(round(score * sqrt(n_fans))) AS n_common")
 
 
-def _count_partners(seeds_and_lists: pa.Table, baskets: pa.Table, k: int) -> pa.Table:
-    """Each seed's ``k`` best partners in the tile; all of them for a part of a split seed."""
-    is_list = pc.field("heavy_fans").is_valid()
-    seeds, baskets = seeds_and_lists.filter(~is_list), baskets.sort_by("user_id")
-    ids, contents = np.unique(flat(baskets["movie_id"]), return_inverse=True)
-    seed_rows = ids.searchsorted(seeds["movie_id"].to_numpy())
-    fans, is_split = np.empty_like(ids), np.zeros(len(ids), bool)
-    fans[contents], is_split[seed_rows] = flat(baskets["n_fans"]), seeds["is_split"].to_numpy()
-
-    owners, users = baskets["user_id"].to_numpy(), seeds["user_id"].to_numpy()
-    bounds = np.r_[0, pc.list_value_length(baskets["movie_id"]).to_numpy().cumsum()]
-    starts = bounds[owners.searchsorted(users)]
-    lengths = bounds[owners.searchsorted(users, "right")] - starts
-    visits = np.repeat(seed_rows * len(ids), lengths) + contents[expand_ranges(starts, lengths)]
-    pairs, in_baskets = np.unique(visits, return_counts=True)
-    own, met = np.divmod(pairs, len(ids))
-    in_lists = _shared_heavy_fans(seeds_and_lists.filter(is_list), ids, own, met)
-
-    # Pairs are in the order of ids, which a stable sort keeps among equal scores.
-    scores = (in_baskets + in_lists) / np.sqrt(fans[own] * fans[met].astype(float))
-    order = np.argsort((own << 32) - np.rint(scores * 10**SCORE_DECIMALS).astype(int), stable=True)
-    order = order[own[order] != met[order]]
-    kept = order[(places_in_runs(own[order]) <= k) | is_split[own[order]]]
-    own, met = own[kept], met[kept]
-    columns = [ids[own], fans[own], ids[met], fans[met], in_baskets[kept], in_lists[kept]]
-    return pa.table(columns, names=_COUNTS)
+def _pack_fans(rows: pa.Table) -> Arrays:
+    """A pack's likes by movie (``liked``, ``fans``) and by user (``baskets``), and its lists."""
+    likes = rows.filter(pc.field("user_id").is_valid())
+    ids, movie = np.unique(likes["movie_id"].to_numpy().astype(np.int64), return_inverse=True)
+    users, user = np.unique(likes["user_id"].to_numpy(), return_inverse=True)
+    n_fans, is_split = np.empty_like(ids), np.empty(len(ids), bool)
+    n_fans[movie], is_split[movie] = likes["n_fans"].to_numpy(), likes["is_split"].to_numpy()
+    rival_fans = np.full(len(ids), np.inf)
+    np.minimum.at(rival_fans, movie, likes["rival_fans"].fill_null(np.inf).to_numpy())
+    liked, fans = np.divmod(np.sort(movie * len(users) + user), max(1, len(users)))
+
+    lists = rows.filter(pc.field("user_id").is_null() & pc.field("movie_id").isin(ids))
+    lengths = pc.list_value_length(lists["heavy_fans"]).to_numpy()
+    return {
+        "ids": ids,
+        "n_fans": n_fans,
+        "is_split": is_split,
+        "floors": 1 / np.sqrt(n_fans * rival_fans) - SCORE_SLACK,
+        "liked": liked.astype(np.int32),
+        "fans": fans.astype(np.int32),
+        "users": users,
+        "basket_sizes": np.bincount(user).astype(np.int32),
+        "baskets": liked[np.argsort(fans, stable=True)].astype(np.int32),
+        "listed": np.repeat(ids.searchsorted(lists["movie_id"].to_numpy()), lengths),
+        "heavy_fans": flat(lists["heavy_fans"]),
+    }
+
+
+def _count_partners(
+    of_seeds: pa.BinaryScalar, of_partners: pa.BinaryScalar, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Of the partners that can reach a seed's floor: the ``k`` best, and all counted in parts."""
+    seeds, partners = numbers_of(of_seeds), numbers_of(of_partners)
+    bounds = np.r_[0, partners["basket_sizes"].cumsum()]
+    starts = bounds[partners["users"].searchsorted(seeds["users"])]
+    sizes = bounds[partners["users"].searchsorted(seeds["users"], "right")] - starts
+    is_shared = sizes[seeds["fans"]] > 0
+    liked, fans = seeds["liked"][is_shared].astype(np.int64), seeds["fans"][is_shared]
+    n_listed = [np.bincount(x["listed"], minlength=len(x["ids"])) for x in (seeds, partners)]
+    heavy, n_ids = np.intersect1d(seeds["heavy_fans"], partners["heavy_fans"]), len(partners["ids"])
+
+    for some in slices_of_runs(liked, sizes[fans], _PARTNERS_PER_SLICE):
+        firsts, lengths = starts[fans[some]], sizes[fans[some]]
+        visits = np.repeat(liked[some] * n_ids, lengths)
+        visits += partners["baskets"][expand_ranges(firsts, lengths)]
+        pairs, in_baskets = np.unique(visits, return_counts=True)
+        own, met = np.divmod(pairs, n_ids)
+        seed_id, seed_fans = seeds["ids"][own], seeds["n_fans"][own]
+        movie_id, n_fans = partners["ids"][met], partners["n_fans"][met]
+        roots = np.sqrt(seed_fans * n_fans.astype(float))
+        needed = seeds["floors"][own] * roots
+        is_part = seeds["is_split"][own] | partners["is_split"][met]
+        in_lists = np.minimum(n_listed[0][own], n_listed[1][met])
+        at_most = np.where(is_part, np.minimum(seed_fans, n_fans), in_baskets + in_lists)
+        can_place = (at_most >= needed) & (seed_id != movie_id)
+        both = np.flatnonzero(can_place & (in_lists > 0))
+        in_lists[both] = _shared_heavy_fans(heavy, seeds, own[both], partners, met[both])
+
+        # Pairs are in the order of ids, which a stable sort keeps among equal scores.
+        whole = np.flatnonzero(can_place & ~is_part & (in_baskets + in_lists >= needed))
+        scores = (in_baskets[whole] + in_lists[whole]) / roots[whole]
+        keys = (own[whole] << 32) - np.rint(scores * 10**SCORE_DECIMALS).astype(int)
+        order = whole[np.argsort(keys, stable=True)]
+        kept = np.r_[order[places_in_runs(own[order]) <= k], np.flatnonzero(can_place & is_part)]
+        columns = seed_id, seed_fans, movie_id, n_fans, in_baskets, in_lists
+        yield pa.record_batch([column[kept] for column in columns], names=_COUNTS)
 
 
 def _shared_heavy_fans(
-    lists: pa.Table, ids: np.ndarray, own: np.ndarray, met: np.ndarray
+    heavy: np.ndarray, seeds: Arrays, own: np.ndarray, partners: Arrays, met: np.ndarray
 ) -> np.ndarray:
-    """Intersect the lists of pairs of movies, given as places in ``ids``, 64 users at a time."""
-    lengths = pc.list_value_length(lists["heavy_fans"]).to_numpy()
-    movies = np.repeat(ids.searchsorted(lists["movie_id"].to_numpy()), lengths)
-    words, bits = np.divmod(np.unique(flat(lists["heavy_fans"]), return_inverse=True)[1], 64)
-    has_list = np.bincount(movies, minlength=len(ids)) > 0
-    both = np.flatnonzero(has_list[own] & has_list[met])
+    """Intersect the lists of pairs of movies, 64 of the ``heavy`` users of both packs at a time."""
+
+    def masks(pack: Arrays) -> Iterator[np.ndarray]:
+        counts = np.isin(pack["heavy_fans"], heavy)
+        movies = pack["listed"][counts]
+        words, bits = np.divmod(heavy.searchsorted(pack["heavy_fans"][counts]), 64)
+        for word in range(math.ceil(len(heavy) / 64)):
+            mask, in_word = np.zeros(len(pack["ids"]), np.uint64), words == word
+            np.bitwise_or.at(mask, movies[in_word], 1 << bits[in_word].astype(np.uint64))
+            yield mask
+
     shared = np.zeros_like(own)
-    for word in np.unique(words):
-        masks, in_word = np.zeros(len(ids), np.uint64), words == word
-        np.bitwise_or.at(masks, movies[in_word], 1 << bits[in_word].astype(np.uint64))
-        shared[both] += np.bitwise_count(masks[own[both]] & masks[met[both]])
+    for ours, theirs in zip(masks(seeds), masks(partners)):
+        shared += np.bitwise_count(ours[own] & theirs[met])
     return shared

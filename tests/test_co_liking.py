@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from reelrank.operators import co_liking
 from tests.support import rows_of
@@ -28,3 +29,31 @@ def test_hundreds_of_heavy_users_give_the_exact_lists_without_their_pairs(spark,
         (seed, rank + 1, movie, common[seed, movie]) for (seed, rank), movie in np.ndenumerate(best)
     ]
     assert sum(visits) < 0.01 * (liked.sum(axis=1) ** 2).sum()
+
+
+@pytest.mark.parametrize("heavy_user_likes", [30, 2_000])
+def test_likes_are_packed_once_and_blockbusters_in_parts(spark, monkeypatch, heavy_user_likes):
+    rng = np.random.default_rng(1)
+    liked = rng.random((900, 200)) < np.outer(rng.lognormal(size=900), 1 / np.arange(1, 201))
+    stored, pack_tiles = [], co_liking.pack_tiles
+
+    def recording(rows, *rest):
+        stored.append(rows.where("user_id IS NOT NULL").toPandas())
+        return pack_tiles(rows, *rest)
+
+    monkeypatch.setattr(co_liking, "pack_tiles", recording)
+    monkeypatch.setattr(co_liking, "LIKES_PER_PACK", 800)
+    monkeypatch.setattr(co_liking, "HEAVY_USER_LIKES", heavy_user_likes)
+    monkeypatch.setattr(co_liking, "_PARTNERS_PER_SLICE", 500)
+    likes = spark.createDataFrame(pa.table(list(np.nonzero(liked)), ["user_id", "movie_id"]))
+    found = rows_of(co_liking.co_liked(likes, 3), "seed_id", "rank", "movie_id", "n_common")
+
+    common = liked.T.astype(float) @ liked
+    scores = common / np.sqrt(np.outer(common.diagonal(), common.diagonal())) - 2 * np.eye(200)
+    best = np.argsort(-scores.round(9), kind="stable")[:, :3]
+    assert found == [
+        (seed, rank + 1, movie, common[seed, movie]) for (seed, rank), movie in np.ndenumerate(best)
+    ]
+    (packed,) = stored
+    assert len(packed) == liked.sum()
+    assert packed[packed.movie_id == 0].tile.nunique() == 2

@@ -5,7 +5,7 @@ in tiles of bounded size, and a tile gets one copy of each vector that it needs.
 costs one row per tile, and a user one row in all, unless they fill much of a tile by themselves.
 """
 
-import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,66 +16,78 @@ from pyspark.sql import functions as F
 from reelrank.functions.scores import clip
 from reelrank.operators.factors import FactorModel, stack_sides
 from reelrank.operators.joins import lookup
-from reelrank.operators.ratings import rating_counts
 from reelrank.operators.tiles import flat
-from reelrank.runtime import materialize, number_of_pieces
+from reelrank.operators.user_tiles import UserTiles
 
 ROWS_PER_TILE = 200_000
-MIN_ROWS_PER_TILE = 10_000
 
-# A user is cut into shards that fill about this part of a full tile at most.
-_SHARDS_PER_TILE = 8
+_ADDED = "est double, known_user boolean, known_movie boolean"
 
 
 def deal_by_user(ratings: DataFrame) -> DataFrame:
     """Add each rating's ``tile``; all but the busiest users lie in a single one."""
-    spark = ratings.sparkSession
-    n_tiles = number_of_pieces(spark, ratings.count(), MIN_ROWS_PER_TILE, ROWS_PER_TILE)
-    n_shards = F.ceil(F.col("n_ratings") * _SHARDS_PER_TILE / ROWS_PER_TILE).alias("n_shards")
-    hot = rating_counts(ratings, "user_id").select("user_id", n_shards).where("n_shards > 1")
-    shard = F.expr("pmod(xxhash64(row_id), ifnull(n_shards, 1))")
-    tile = (F.pmod(F.xxhash64("user_id"), F.lit(n_tiles)) + shard) % n_tiles
-    counted = lookup(ratings, materialize(hot), "user_id", "left")
-    return counted.select(*ratings.columns, tile.alias("tile"))
+    return UserTiles(ratings, ROWS_PER_TILE).rows.drop("is_split")
 
 
-def vectors_by_tile(model: FactorModel, tiled: DataFrame) -> DataFrame:
-    """``(side, tile, id, bias, features)`` for the users and movies that each tile needs."""
+def vectors_by_tile(
+    model: FactorModel, tiled: DataFrame, movies: DataFrame | None = None
+) -> DataFrame:
+    """``(side, tile, id, bias, features)`` for the users and movies that each tile needs.
 
-    def needed(table: DataFrame, key: str) -> DataFrame:
-        found = lookup(tiled["tile", key].distinct(), table, key, costly=True)
+    ``movies`` names them as ``(tile, movie_id)`` if they are not the rated ones.
+    """
+
+    def needed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        found = lookup(rows["tile", key].distinct(), table, key, costly=True)
         return found["tile", key, "bias", "features"]
 
-    return stack_sides(needed(model.users, "user_id"), needed(model.movies, "movie_id"))
+    of_users = needed(tiled, model.users, "user_id")
+    return stack_sides(of_users, needed(movies or tiled, model.movies, "movie_id"))
 
 
 def predict_in_tiles(model: FactorModel, tiled: DataFrame, vectors: DataFrame) -> DataFrame:
     """``predict_ratings`` tile by tile; tables that are bucketed on ``tile`` are not shuffled."""
-    mean, width = model.global_mean, model.n_factors
+    step = partial(_estimate_tile, mean=model.global_mean, width=model.n_factors)
 
     def estimate(pairs: pa.Table, given: pa.Table) -> pa.Table:
-        (users, user), (movies, movie) = (_side(pairs, given, s, width) for s in ("user", "movie"))
-        # Factor by factor, so that a sum does not depend on its row's place in the tile.
-        product = sum(taste[user] * trait[movie] for taste, trait in zip(users[1:], movies[1:]))
-        added = {
-            "est": mean + users[0, user] + movies[0, movie] + product,
-            "known_user": user >= 0,
-            "known_movie": movie >= 0,
-        }
-        return pa.table(dict(zip(pairs.column_names, pairs.columns)) | added)
-
-    schema = f"{tiled.schema.toDDL()}, est double, known_user boolean, known_movie boolean"
+        return step(pairs, given)
+
     # Fresh aliases: a cogroup confuses the columns of two sides that share their lineage.
     ours, theirs = (side.toDF(*side.columns).groupBy("tile") for side in (tiled, vectors))
-    estimates = ours.cogroup(theirs).applyInArrow(estimate, schema)
-    return estimates.withColumn("est", clip(F.col("est"), model.scale)).drop("tile")
+    found = ours.cogroup(theirs).applyInArrow(estimate, f"{tiled.schema.toDDL()}, {_ADDED}")
+    return found.withColumn("est", clip(F.col("est"), model.scale)).drop("tile")
+
+
+def side_numbers(
+    ids: pa.ChunkedArray | pa.Array, given: pa.Table, side: str, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bias and features, a column per given id, and each id's column; -1, all zeros, if unknown."""
+    own_ids = given["id"].filter(pc.equal(given["side"], side))
+    numbers, start = np.zeros((1 + width, len(own_ids) + 1)), 0
+    for batch in given.select(["side", "bias", "features"]).to_batches():
+        own = batch.filter(pc.equal(batch["side"], side))
+        numbers[0, start : start + len(own)] = own["bias"].to_numpy(zero_copy_only=False)
+        numbers[1:, start : start + len(own)] = flat(own["features"]).reshape(len(own), width).T
+        start += len(own)
+    places = pc.index_in(ids, own_ids.combine_chunks())
+    return numbers, places.fill_null(-1).to_numpy()
 
 
-def _side(pairs: pa.Table, given: pa.Table, side: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bias and features, a column per id, and each pair's column; -1, all zeros, if unknown."""
-    own = given.filter(pc.field("side") == side)
-    numbers = np.zeros((1 + width, len(own) + 1))
-    numbers[0, :-1] = own["bias"].to_numpy()
-    numbers[1:, :-1] = flat(own["features"]).reshape(len(own), width).T
-    places = pc.index_in(pairs[f"{side}_id"], own["id"].combine_chunks())
-    return numbers, places.fill_null(-1).to_numpy()
+def estimates(
+    mean: float, users: np.ndarray, user: np.ndarray, movies: np.ndarray, movie: np.ndarray
+) -> np.ndarray:
+    """Unclipped estimates for pairs of columns of the ``side_numbers`` of users and of movies."""
+    # Factor by factor, so that a sum does not depend on its row's place in the tile.
+    product = sum(taste[user] * trait[movie] for taste, trait in zip(users[1:], movies[1:]))
+    return mean + users[0, user] + movies[0, movie] + product
+
+
+def _estimate_tile(pairs: pa.Table, given: pa.Table, mean: float, width: int) -> pa.Table:
+    users, user = side_numbers(pairs["user_id"], given, "user", width)
+    movies, movie = side_numbers(pairs["movie_id"], given, "movie", width)
+    added = {
+        "est": estimates(mean, users, user, movies, movie),
+        "known_user": user >= 0,
+        "known_movie": movie >= 0,
+    }
+    return pa.table(dict(zip(pairs.column_names, pairs.columns)) | added)

@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import clip
-from reelrank.operators.factors import FactorModel, stack_sides
+from reelrank.operators.factors import FactorModel, predict_ratings, stack_sides
 from reelrank.operators.joins import lookup
-from reelrank.operators.tiles import flat
+from reelrank.operators.tiles import flat, map_tiles
 from reelrank.operators.user_tiles import UserTiles
+from reelrank.runtime import is_small, spread
 
 ROWS_PER_TILE = 200_000
 
+# A tile that has a task to itself can be larger, and then needs fewer vectors per rating.
+ROWS_PER_TASK = 1_000_000
+
 _ADDED = "est double, known_user boolean, known_movie boolean"
 
 
@@ -58,6 +62,21 @@ def predict_in_tiles(model: FactorModel, tiled: DataFrame, vectors: DataFrame) -
     return found.withColumn("est", clip(F.col("est"), model.scale)).drop("tile")
 
 
+def predict_log(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """``predict_ratings`` for a whole log, which is shuffled once at most and without vectors."""
+    if is_small(model.movies):
+        return predict_ratings(model, spread(ratings, "row_id"))
+    tiles = UserTiles(ratings, ROWS_PER_TASK)
+    tiled, schema = tiles.rows.drop("is_split"), f"{ratings.schema.toDDL()}, {_ADDED}"
+    step = partial(_estimate_tile, mean=model.global_mean, width=model.n_factors)
+
+    def estimate(pairs: pa.Table, given: pa.Table) -> pa.Table:
+        return step(pairs.drop_columns(["tile", "task"]), given)
+
+    found = map_tiles(tiled, vectors_by_tile(model, tiled), estimate, schema, tiles.n_tiles)
+    return found.withColumn("est", clip(F.col("est"), model.scale))
+
+
 def side_numbers(
     ids: pa.ChunkedArray | pa.Array, given: pa.Table, side: str, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

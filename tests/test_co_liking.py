@@ -55,5 +55,5 @@ def test_likes_are_packed_once_and_blockbusters_in_parts(spark, monkeypatch, hea
         (seed, rank + 1, movie, common[seed, movie]) for (seed, rank), movie in np.ndenumerate(best)
     ]
     (packed,) = stored
-    assert len(packed) == liked.sum()
+    assert len(packed) == liked[liked.sum(axis=1) <= heavy_user_likes].sum()
     assert packed[packed.movie_id == 0].tile.nunique() == 2

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import clip
 from reelrank.operators.factors import FactorModel, predict_ratings, stack_sides
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import bounded_lookup
 from reelrank.operators.tiles import flat, map_tiles
 from reelrank.operators.user_tiles import UserTiles
-from reelrank.runtime import is_small, spread
+from reelrank.runtime import bucket_keys, is_small, spread
 
 ROWS_PER_TILE = 200_000
 
@@ -28,9 +28,15 @@ ROWS_PER_TASK = 1_000_000
 _ADDED = "est double, known_user boolean, known_movie boolean"
 
 
-def deal_by_user(ratings: DataFrame) -> DataFrame:
-    """Add each rating's ``tile``; all but the busiest users lie in a single one."""
-    return UserTiles(ratings, ROWS_PER_TILE).rows.drop("is_split")
+def deal_by_user(ratings: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """Add each rating's ``tile``; all but the busiest users lie in a single one.
+
+    The tiles get numbers that fill ``n_buckets`` buckets evenly. Consecutive ones would pile up in
+    some buckets and leave others empty.
+    """
+    tiles = UserTiles(ratings, ROWS_PER_TILE, n_buckets)
+    numbers = F.lit(bucket_keys(ratings.sparkSession, tiles.n_tiles)).cast("array<bigint>")
+    return tiles.rows.withColumn("tile", numbers[F.col("tile").cast("int")]).drop("is_split")
 
 
 def vectors_by_tile(
@@ -42,7 +48,7 @@ def vectors_by_tile(
     """
 
     def needed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        found = lookup(rows["tile", key].distinct(), table, key, costly=True)
+        found = bounded_lookup(rows["tile", key].distinct(), table, key)
         return found["tile", key, "bias", "features"]
 
     of_users = needed(tiled, model.users, "user_id")

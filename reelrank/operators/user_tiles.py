@@ -1,5 +1,7 @@
 """Deals a rating log to tiles of bounded size, so that all but the busiest users stay whole."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,16 @@ _SHARDS_PER_TILE = 8
 class UserTiles:
     """``rows`` are the ratings with their ``tile``, below ``n_tiles``, and ``is_split``.
 
-    That marks the rows of users who lie in several tiles, and the rows without a user.
+    That marks the rows of users who lie in several tiles, and the rows without a user. With
+    ``n_buckets``, there are equally many tiles for each bucket instead of for each core.
     """
 
-    def __init__(self, ratings: DataFrame, rows_per_tile: int):
-        spark = ratings.sparkSession
-        self.n_tiles = number_of_pieces(spark, ratings.count(), MIN_ROWS_PER_TILE, rows_per_tile)
+    def __init__(self, ratings: DataFrame, rows_per_tile: int, n_buckets: int | None = None):
+        spark, n_ratings = ratings.sparkSession, ratings.count()
+        if n_buckets:
+            self.n_tiles = n_buckets * max(1, math.ceil(n_ratings / (n_buckets * rows_per_tile)))
+        else:
+            self.n_tiles = number_of_pieces(spark, n_ratings, MIN_ROWS_PER_TILE, rows_per_tile)
         n_shards = F.ceil(F.col("n_ratings") * _SHARDS_PER_TILE / rows_per_tile).alias("n_shards")
         users = rating_counts(ratings, "user_id").select("user_id", n_shards)
         hot = materialize(users.where("n_shards > 1 OR user_id IS NULL"))

@@ -14,7 +14,7 @@ import hashlib
 import math
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +75,8 @@ class LogByUser:
 
     def tiles(self, name: str, model: factors.FactorModel) -> tuple[DataFrame, DataFrame]:
         """The log and the vectors that it needs, kept as ``name``; both are bucketed by tile."""
-        log = self._bucketed("tiles", lambda: tiled_scoring.deal_by_user(self._ratings), ["tile"])
+        deal = partial(tiled_scoring.deal_by_user, self._ratings, self._stored_buckets)
+        log = self._bucketed("tiles", deal, ["tile"])
         vectors = self._bucketed(name, lambda: tiled_scoring.vectors_by_tile(model, log), ["tile"])
         return log, vectors
 
@@ -86,7 +87,7 @@ class LogByUser:
 
     def _bucketed(self, name: str, build: Callable[[], DataFrame], on: list[str]) -> DataFrame:
         spark, table = self._outputs.spark, self._outputs.table(f"bucketed_{name}")
-        n_buckets = self._hot.schema["n_shards"].metadata["buckets"]
+        n_buckets = self._stored_buckets
         if not table.exists():
             writer = build().repartition(n_buckets, *on).write.format("parquet")
             table.write(
@@ -103,6 +104,10 @@ class LogByUser:
             )
         return spark.table(_catalog_name(folder))
 
+    @property
+    def _stored_buckets(self) -> int:
+        return self._hot.schema["n_shards"].metadata["buckets"]
+
     @cached_property
     def _hot(self) -> DataFrame:
         """The stored hot users, whose ``n_shards`` column also knows the number of buckets."""

@@ -78,6 +78,31 @@ def test_tiles_stay_bounded_and_exact_with_a_hot_user_and_movie(spark, at_scale,
     assert rows_of(estimates) == rows_of(factors.predict_ratings(model, log))
 
 
+def even_log_and_model(spark):
+    log = spark.range(24_000).selectExpr("id AS row_id", "id div 2 user_id", "id % 6000 movie_id")
+    side = spark.range(12_000, numPartitions=1).selectExpr("id", "0d bias", "array(1d) features")
+    users, movies = (side.withColumnRenamed("id", key) for key in ("user_id", "movie_id"))
+    return log, factors.FactorModel(3.5, users, movies, 1)
+
+
+@pytest.mark.parametrize("n_buckets", [7, 12])
+def test_stored_tiles_fill_their_buckets_evenly(spark, tmp_path, monkeypatch, n_buckets):
+    monkeypatch.setattr(tiled_scoring, "ROWS_PER_TILE", 1_000)
+    log, model = even_log_and_model(spark)
+    for stored in LogByUser(Outputs(spark, str(tmp_path)), log, n_buckets).tiles("vectors", model):
+        sizes = [size for _, size in rows_of(stored.groupBy(F.input_file_name()).count())]
+        assert len(sizes) == n_buckets and max(sizes) < 1.15 * sum(sizes) / n_buckets
+
+
+def test_vectors_are_looked_up_in_tasks_of_bounded_size(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("reelrank.operators.joins.ROWS_PER_TASK", 2_000)
+    log, model = even_log_and_model(spark)
+    vectors = tiled_scoring.vectors_by_tile(model, log.selectExpr("*", "row_id div 1000 AS tile"))
+    sizes = [size for _, size in rows_of(vectors.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 12_000 + 24_000 and max(sizes) <= 2_000
+
+
 def test_one_user_is_read_through_a_partition_filter(spark, odd, tmp_path, capsys):
     expected = sql_result("user_history", odd)
     user_id = int(expected.user_id.iloc[0])
